@@ -1,6 +1,8 @@
 """The aggregates and ratios that reports are made of."""
 
-from pyspark.sql import Column
+from fractions import Fraction
+
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions import ColumnOrName, as_column, named
@@ -37,6 +39,18 @@ def percent_change(value: ColumnOrName, earlier: ColumnOrName) -> Column:
     return percent(as_column(value) - as_column(earlier), earlier)
 
 
+def reaches(part: ColumnOrName, whole: ColumnOrName, share: float) -> Column:
+    """Whether one count is at least a share of another, judged in whole numbers."""
+    exact = Fraction(share).limit_denominator(1_000_000)
+    part, whole = as_column(part).cast("bigint"), as_column(whole).cast("bigint")
+    return part * exact.denominator >= whole * exact.numerator
+
+
+def share_of_all(column: ColumnOrName, *within: str) -> Column:
+    """A group's percentage of all groups. It is a window, so it suits a few groups only."""
+    return percent(column, F.sum(column).over(Window.partitionBy(*within)))
+
+
 def mean(column: ColumnOrName) -> Column:
     """The unrounded mean of the non-null values; `avg` would round decimals to six places."""
     return ratio(F.sum(column), F.count(column))

@@ -75,7 +75,7 @@ def ingest_feed(spark: SparkSession, source: str, feed: Feed, lake: Lake) -> Dat
     Its quarantine and load report go to `loads/<dataset>`, clear of those of the other feeds.
     """
     records = feed.read(delivered_files(spark, source, [feed]))
-    own = Lake(spark, f"{lake.root}/loads/{feed.dataset}")
+    own = lake.within(f"loads/{feed.dataset}")
 
     def write(table: Table, rows: DataFrame) -> DataFrame:
         return (own if table in (QUARANTINE, LOAD_REPORT) else lake).write(table, rows)

@@ -36,6 +36,10 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "output")
 
+    def within(self, folder: str) -> "Lake":
+        """The lake in a subfolder."""
+        return Lake(self.spark, f"{self.root}/{folder}")
+
     def path(self, table: Table) -> str:
         """Where a table lies."""
         return f"{self.root}/{table.name}.parquet"
@@ -89,8 +93,14 @@ class Lake:
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        rows.write.parquet(self.path(table), mode="append", partitionBy=table.partition_by)
+        """Add rows to a table.
+
+        Each append takes an attempt number of its own. Under the default one, Hadoop would also
+        commit whatever an append that was killed has left in the table's temporary folder.
+        """
+        attempt = uuid.uuid4().int % 2**31
+        writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(self.path(table), mode="append", partitionBy=table.partition_by)
 
     def update(self, changes: Mapping[Table, DataFrame]) -> None:
         """Replace tables, all or none, by rows that were derived from those same tables.
@@ -98,8 +108,12 @@ class Lake:
         Of a partitioned table only the partitions that occur in its rows are replaced. The rows
         are staged in full before any table is touched, so `resume` can finish the work.
         """
-        staging = Lake(self.spark, f"{self.root}/_staging/{uuid.uuid4().hex}")
-        concurrently(self.spark, *(partial(staging.write, *change) for change in changes.items()))
+        staging = self.within(f"_staging/{uuid.uuid4().hex}")
+        writes = (
+            partial(staging.write, table, rows.select(*table.columns))
+            for table, rows in changes.items()
+        )
+        concurrently(self.spark, *writes)
         files.write_text(self.spark, f"{staging.root}/{_STAGED}")
         self._publish(staging, changes)
         for table in changes:
@@ -110,7 +124,7 @@ class Lake:
         parent = f"{self.root}/_staging"
         staged = set(files.folders_marked(self.spark, parent, _STAGED))
         for name in staged - set(files.folders_marked(self.spark, parent, _PUBLISHED)):
-            staging = Lake(self.spark, f"{parent}/{name}")
+            staging = self.within(f"_staging/{name}")
             self._publish(staging, [table for table in tables if staging.holds(table)])
 
     def _publish(self, staging: "Lake", tables: Iterable[Table]) -> None:
@@ -139,7 +153,9 @@ class BatchTable:
         return self.batch(number)
 
     def batch(self, number: int) -> DataFrame:
-        """The rows of one batch."""
+        """The rows of one batch; batch -1, the one before the first, has none."""
+        if number < 0:
+            return self._no_rows()
         return self.spark.read.schema(self.table.ddl).parquet(self._folder(number))
 
     def last_number(self) -> int:
@@ -148,11 +164,16 @@ class BatchTable:
         return max((int(name.removeprefix("batch=")) for name in names), default=-1)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below `before`."""
+        """The rows of all finished batches, or of those numbered below `before`."""
+        before = self.last_number() + 1 if before is None else before
+        if before == 0:
+            return self._no_rows()
         rows = self.spark.read.schema(f"{self.table.ddl}, batch bigint").parquet(self.path)
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        return rows.drop("batch")
+        return rows.where(F.col("batch") < before).drop("batch")
+
+    def _no_rows(self) -> DataFrame:
+        nulls = {name: F.lit(None).cast(kind) for name, kind in self.table.columns.items()}
+        return self.spark.range(1).limit(0).select(*named(**nulls))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"

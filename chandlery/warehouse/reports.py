@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions import named
-from chandlery.functions.measures import mean, percent, percent_change
+from chandlery.functions.measures import mean, percent_change, share_of_all
 from chandlery.operators.ranking import top_k
 from chandlery.operators.reshape import one_row_each, union_all, with_row
 from chandlery.sources.scratch import materialize
@@ -46,7 +46,7 @@ def _with_change(months: DataFrame) -> DataFrame:
 
 
 def _with_share(groups: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
-    return groups.withColumn("pct", percent("net", F.sum("net").over(Window.partitionBy(*within))))
+    return groups.withColumn("pct", share_of_all("net", *within))
 
 
 _EVERYTHING = Grouping("'all'")

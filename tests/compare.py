@@ -16,7 +16,7 @@ def run_twin(name: str, source: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(source).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        return connection.execute(twin_sql(name)).to_arrow_table()
+        return connection.sql(twin_sql(name)).to_arrow_table()
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
