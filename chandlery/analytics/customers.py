@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions import named
-from chandlery.functions.measures import mean, money_total, percent, ratio, sales_totals
+from chandlery.functions.measures import mean, money_total, or_zero, percent, ratio, sales_totals
 from chandlery.operators.ranking import ranked, top_k
 from chandlery.operators.reshape import union_all
 from chandlery.operators.statistics import describe
@@ -47,6 +47,17 @@ def customer_value_pareto(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def unreachable_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customers without a valid e-mail address, ranked by the revenue that is at stake."""
+    totals = fact.groupBy("customer_id").agg(*sales_totals())
+    invalid = (
+        customers.where("NOT email_valid")
+        .join(totals, "customer_id", "left")
+        .select(*_CUSTOMER, "email", *named(net=or_zero("net"), n_sales=or_zero("n_sales")))
+    )
+    return ranked(invalid, [F.desc("net"), "customer_id"])
+
+
 def activity(sales: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """Each buyer's `n_sales`, `net`, first and last date and `idle_days`, with any `details`.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chandlery.analytics import customers, facets, products, report, revenue, sketches
 from chandlery.layers.gold import dashboard_frame
 from chandlery.layers.model import Layers
+from chandlery.operators.statistics import histograms
 from chandlery.sources.lake import Lake
 from chandlery.sources.tables import Table
 
@@ -125,6 +126,19 @@ def customer_base_summary(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_base_summary(frequency)
 
 
+def customer_histograms(spark: SparkSession, source: str, bins: int = 15) -> DataFrame:
+    """Count customers in equal-width bins of their number of sales and of their active days."""
+    layers = Layers(spark, source)
+    frequency = customers.customer_frequency(layers.sales, layers.customers)
+    return histograms(frequency, {"n_sales": bins, "active_days": bins})
+
+
+def unreachable_customers(spark: SparkSession, source: str) -> DataFrame:
+    """List the customers whose e-mail address needs mending, the most valuable first."""
+    layers = Layers(spark, source)
+    return customers.unreachable_customers(layers.fact, layers.customers)
+
+
 def facet_filter(
     spark: SparkSession,
     source: str,

@@ -1,6 +1,6 @@
 """Jobs that forecast revenue and plan stock."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -120,10 +120,15 @@ def stock_cover(spark: SparkSession, source: str, months: int = stock.COVER_MONT
     return stock.stock_cover(completed(office.lines), office.products, months)
 
 
-def stock_optimisation(spark: SparkSession, source: str, **policy: float) -> DataFrame:
-    """Choose each product's reorder point and order quantity; see `StockPolicy` for options."""
+def stock_optimisation(
+    spark: SparkSession, source: str, policy: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Choose each product's reorder point and order quantity.
+
+    `policy` overrides planning figures of `StockPolicy`, such as the service level.
+    """
     office = BackOffice(spark, source)
     landed = landed_costs(office.lake.read(ERP_IMPORTS), office.products)
     return stock.reorder_plan(
-        completed(office.lines), office.products, landed, stock.StockPolicy(**policy)
+        completed(office.lines), office.products, landed, stock.StockPolicy(**(policy or {}))
     )
