@@ -1,10 +1,10 @@
 """What customers are worth and how they buy. Sales are summed per customer before any join."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions import named
-from chandlery.functions.measures import mean, money_total, or_zero, percent, ratio, sales_totals
+from chandlery.functions.measures import SALES_TOTALS, mean, money_total, percent, ratio
 from chandlery.operators.ranking import ranked, top_k
 from chandlery.operators.reshape import union_all
 from chandlery.operators.statistics import describe
@@ -15,14 +15,14 @@ INACTIVE_AFTER_DAYS = 90
 _CUSTOMER = ("customer_id", "full_name", "city", "state")
 
 
-def _valued(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    totals = fact.groupBy("customer_id").agg(*sales_totals(), mean("net").alias("avg_ticket"))
-    return customers.select(*_CUSTOMER).join(totals, "customer_id")
+def _per_customer(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("customer_id").agg(*named(**SALES_TOTALS, avg_ticket=mean("net")))
 
 
 def top_customers(fact: DataFrame, customers: DataFrame, length: int = 10) -> DataFrame:
     """The most valuable known customers in each `scope`: 'all', and every state."""
-    scoped = _valued(fact, customers).withColumn("scope", F.explode(F.array(F.lit("all"), "state")))
+    buyers = customers.join(_per_customer(fact), "customer_id")
+    scoped = buyers.selectExpr("*", "explode(array('all', state)) AS scope")
     return top_k(scoped, length, [F.desc("net"), "customer_id"], by=["scope"]).select(
         "scope", "rank", *_CUSTOMER, "net", "profit", "n_sales", "quantity"
     )
@@ -30,32 +30,28 @@ def top_customers(fact: DataFrame, customers: DataFrame, length: int = 10) -> Da
 
 def customer_value_pareto(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Every known buyer's value and rank, and the share of revenue reached at that rank."""
-    order = [F.desc("net"), "customer_id"]
-    return ranked(_valued(fact, customers), order, reached=F.col("net")).select(
+    buyers = customers.select(*_CUSTOMER).join(_per_customer(fact), "customer_id")
+    return ranked(buyers, [F.desc("net"), "customer_id"], reached="net").selectExpr(
         *_CUSTOMER,
         "net",
         "profit",
         "n_sales",
         "quantity",
         "avg_ticket",
-        *named(
-            margin_pct=percent("profit", "net"),
-            rank="rank",
-            share_pct=percent("net", "reached_all"),
-            cumulative_pct=percent("reached", "reached_all"),
-        ),
+        f"{percent('profit', 'net')} AS margin_pct",
+        "rank",
+        f"{percent('net', 'reached_all')} AS share_pct",
+        f"{percent('reached', 'reached_all')} AS cumulative_pct",
     )
 
 
 def unreachable_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """The customers without a valid e-mail address, ranked by the revenue that is at stake."""
-    totals = fact.groupBy("customer_id").agg(*sales_totals())
-    invalid = (
-        customers.where("NOT email_valid")
-        .join(totals, "customer_id", "left")
-        .select(*_CUSTOMER, "email", *named(net=or_zero("net"), n_sales=or_zero("n_sales")))
+    invalid = customers.where("NOT email_valid").join(_per_customer(fact), "customer_id", "left")
+    valued = invalid.selectExpr(
+        *_CUSTOMER, "email", "coalesce(net, 0) AS net", "coalesce(n_sales, 0) AS n_sales"
     )
-    return ranked(invalid, [F.desc("net"), "customer_id"])
+    return ranked(valued, [F.desc("net"), "customer_id"])
 
 
 def activity(sales: DataFrame, details: DataFrame | None = None) -> DataFrame:
@@ -65,40 +61,34 @@ def activity(sales: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """
     buyers = sales.groupBy("customer_id").agg(
         *named(
-            n_sales=F.count("*"),
+            n_sales="count(*)",
             net=money_total("gross"),
-            first_date=F.min("sale_date"),
-            last_date=F.max("sale_date"),
+            first_date="min(sale_date)",
+            last_date="max(sale_date)",
         )
     )
     buyers = materialize(buyers if details is None else buyers.join(details, "customer_id", "left"))
-    latest = buyers.agg(F.max("last_date")).scalar()
-    idle = F.datediff(latest, "last_date")
+    idle = F.datediff(buyers.selectExpr("max(last_date)").scalar(), "last_date")
     return buyers.where("customer_id IS NOT NULL").withColumn("idle_days", idle)
 
 
 def customer_frequency(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """How long and how often each known customer has bought, beside `net` and `email_valid`."""
-    details = customers.select("customer_id", "email_valid", F.lit(True).alias("known"))
-    active_days, n_sales = F.datediff("last_date", "first_date"), F.col("n_sales")
-    return (
-        activity(sales, details)
-        .where("known")
-        .select(
-            "customer_id",
-            "n_sales",
-            "first_date",
-            "last_date",
-            *named(
-                active_days=active_days,
-                sales_per_30_days=ratio(n_sales * 30, active_days),
-                one_time=n_sales == 1,
-                idle_days="idle_days",
-                inactive=F.col("idle_days") > INACTIVE_AFTER_DAYS,
-            ),
-            "net",
-            "email_valid",
-        )
+    details = customers.selectExpr("customer_id", "email_valid", "true AS known")
+    active_days = "datediff(last_date, first_date)"
+    known = activity(sales, details).where("known")
+    return known.selectExpr(
+        "customer_id",
+        "n_sales",
+        "first_date",
+        "last_date",
+        f"{active_days} AS active_days",
+        f"{ratio('n_sales * 30', active_days)} AS sales_per_30_days",
+        "n_sales = 1 AS one_time",
+        "idle_days",
+        f"idle_days > {INACTIVE_AFTER_DAYS} AS inactive",
+        "net",
+        "email_valid",
     )
 
 
@@ -106,33 +96,26 @@ def customer_base_summary(frequency: DataFrame) -> DataFrame:
     """One row on the customers of `customer_frequency`: concentration, attrition and medians."""
     totals = frequency.agg(
         *named(
-            n_customers=F.count("*"),
-            all_net=F.sum("net"),
-            n_one_time=F.count_if("one_time"),
-            n_inactive=F.count_if("inactive"),
+            n_customers="count(*)",
+            all_net="sum(net)",
+            n_one_time="count_if(one_time)",
+            n_inactive="count_if(inactive)",
             mean_sales=mean("n_sales"),
         )
     )
     leaders = top_k(frequency.select("net"), 10, [F.desc("net")])
     medians = describe(frequency.select("n_sales", "active_days", "sales_per_30_days"))
-
-    def share_of_top(count: int) -> Column:
-        return percent(F.sum(F.when(F.col("rank") <= count, F.col("net"))), F.max("all_net"))
-
-    def median(measure: str) -> Column:
-        return F.max(F.when(F.col("measure") == measure, F.col("p50")))
-
     return union_all([totals, leaders, medians]).agg(
         *named(
-            n_customers=F.max("n_customers"),
-            top5_pct=share_of_top(5),
-            top10_pct=share_of_top(10),
-            n_one_time=F.max("n_one_time"),
-            one_time_pct=percent(F.max("n_one_time"), F.max("n_customers")),
-            n_inactive=F.max("n_inactive"),
-            mean_sales=F.max("mean_sales"),
-            median_sales=median("n_sales"),
-            median_active_days=median("active_days"),
-            median_sales_per_30_days=median("sales_per_30_days"),
+            n_customers="max(n_customers)",
+            top5_pct=percent("sum(net) FILTER (WHERE rank <= 5)", "max(all_net)"),
+            top10_pct=percent("sum(net)", "max(all_net)"),
+            n_one_time="max(n_one_time)",
+            one_time_pct=percent("max(n_one_time)", "max(n_customers)"),
+            n_inactive="max(n_inactive)",
+            mean_sales="max(mean_sales)",
+            median_sales="max(p50) FILTER (WHERE measure = 'n_sales')",
+            median_active_days="max(p50) FILTER (WHERE measure = 'active_days')",
+            median_sales_per_30_days="max(p50) FILTER (WHERE measure = 'sales_per_30_days')",
         )
     )

@@ -6,13 +6,11 @@ row with null in an enabled facet never passes.
 
 from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chandlery.functions import named
-from chandlery.functions.measures import money_total, total
+from chandlery.functions import literal, literals, named, quoted
+from chandlery.functions.measures import money_total, only_if, total
 from chandlery.operators.reshape import one_row_each, with_row
 
 FACETS = ("year", "month", "channel", "category", "state")
@@ -32,33 +30,33 @@ def offered_values(
 ) -> DataFrame:
     """Each facet's values with their rows and revenue, and a 'result' row for what passes all."""
     *reached, passed = _passed_before(selection, facets)
-    result = {"facet": "result", "value": "all", "selected": True}
     offers = [
         {
-            "facet": facet,
-            "value": F.when(still_in, F.col(facet).cast("string")),
+            "facet": literal(facet),
+            "value": only_if(still_in, f"string({quoted(facet)})"),
             "selected": _selected(facet, selection),
         }
         for facet, still_in in zip(facets, reached)
     ]
-    offers.append(result | {"value": F.when(passed, result["value"])})
-    cells = frame.groupBy(*facets).agg(*named(n_rows=F.count("*"), net=F.sum("net")))
-    offered = cells.select(one_row_each(offers), "n_rows", "net").where("value IS NOT NULL")
+    offers.append({"facet": "'result'", "value": only_if(passed, "'all'"), "selected": "true"})
+    cells = frame.groupBy(*facets).agg(*named(n_rows="count(*)", net="sum(net)"))
+    offered = cells.selectExpr(one_row_each(offers), "n_rows", "net").where("value IS NOT NULL")
     return (
-        with_row(offered, **result)
-        .groupBy(*result)
+        with_row(offered, facet="result", value="all", selected=True)
+        .groupBy("facet", "value", "selected")
         .agg(*named(n_rows=total("n_rows"), net=money_total("net")))
     )
 
 
-def _selected(facet: str, selection: Selection) -> Column:
-    column = F.col(facet)
-    return column.isin(list(selection[facet])) if facet in selection else column.isNotNull()
+def _selected(facet: str, selection: Selection) -> str:
+    if facet not in selection:
+        return f"{quoted(facet)} IS NOT NULL"
+    return f"{quoted(facet)} IN ({literals(selection[facet])})" if selection[facet] else "false"
 
 
-def _passed_before(selection: Selection, facets: Sequence[str]) -> list[Column]:
+def _passed_before(selection: Selection, facets: Sequence[str]) -> list[str]:
     """Whether a row passes no facet yet, the first, the first two, and so on up to all."""
     if disabled := set(selection) - set(facets):
         raise ValueError(f"the selection names facets that are not enabled: {sorted(disabled)}")
     tests = (_selected(facet, selection) for facet in facets)
-    return list(accumulate(tests, and_, initial=F.lit(True)))
+    return list(accumulate(tests, "{} AND {}".format, initial="true"))

@@ -1,6 +1,6 @@
 """Jobs that answer business questions. `source` holds the bronze tables or the built layers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,8 @@ from chandlery.sources.tables import Table
 ANALYSIS_REPORT = Table("analysis_report")
 BUYER_SKETCHES = Table("buyer_sketches")
 
+CUSTOMER_BINS = {"n_sales": 20, "sales_per_30_days": 15}
+
 # What the dashboard opens with: the two leading categories in the high season of 2024.
 OPENING_SELECTION = {
     "year": (2024,),
@@ -126,11 +128,13 @@ def customer_base_summary(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_base_summary(frequency)
 
 
-def customer_histograms(spark: SparkSession, source: str, bins: int = 15) -> DataFrame:
-    """Count customers in equal-width bins of their number of sales and of their active days."""
+def customer_histograms(
+    spark: SparkSession, source: str, bins: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Count customers in equal-width bins of how much and how often they buy."""
     layers = Layers(spark, source)
     frequency = customers.customer_frequency(layers.sales, layers.customers)
-    return histograms(frequency, {"n_sales": bins, "active_days": bins})
+    return histograms(frequency, bins or CUSTOMER_BINS)
 
 
 def unreachable_customers(spark: SparkSession, source: str) -> DataFrame:

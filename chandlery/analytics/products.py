@@ -5,16 +5,16 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import named
+from chandlery.functions import computed, literal, named
 from chandlery.functions.measures import (
+    SALES_TOTALS,
     mean,
     money_total,
     percent,
     ratio,
-    sales_totals,
     share_of_all,
 )
-from chandlery.functions.money import MONEY_TOTAL, total_margin_pct
+from chandlery.functions.money import to_money_total, total_margin_pct
 from chandlery.operators.ranking import ranked, top_k
 from chandlery.operators.reshape import one_row_each
 
@@ -35,19 +35,23 @@ def best_by_criteria(
     if not criteria or set(criteria) - set(known):
         raise ValueError(f"choose criteria from {', '.join(known)}; got {criteria}")
     scores = one_row_each(
-        {"criterion": name, "score": F.col(known[name]).cast(MONEY_TOTAL)} for name in criteria
-    )
-    return top_k(
-        products.select("*", scores), length, [F.desc("score"), "product_id"], by=["criterion"]
+        {"criterion": literal(name), "score": to_money_total(known[name])} for name in criteria
     )
+    order = [F.desc("score"), "product_id"]
+    return top_k(products.selectExpr("*", scores), length, order, by=["criterion"])
+
+
+def _per_product(fact: DataFrame, **aggregates: str) -> DataFrame:
+    products = fact.where("product_id IS NOT NULL").groupBy("product_id")
+    return products.agg(*named(**SALES_TOTALS, **aggregates))
 
 
 def product_margins(fact: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every known product that sold, ranked by revenue and, worst first, by margin."""
     products = (
         catalogue.select(*_PRODUCT)
-        .join(fact.groupBy("product_id").agg(*sales_totals()), "product_id")
-        .withColumn("margin_pct", total_margin_pct("profit", "net"))
+        .join(_per_product(fact), "product_id")
+        .withColumns(computed(margin_pct=total_margin_pct("profit", "net")))
     )
     by_revenue = ranked(products, [F.desc("net"), "product_id"], "revenue_rank")
     return ranked(by_revenue, [F.asc_nulls_last("margin_pct"), "product_id"], "margin_rank")
@@ -56,21 +60,19 @@ def product_margins(fact: DataFrame, catalogue: DataFrame) -> DataFrame:
 def loss_products(fact: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The products that lose money over the whole period, worst first, and their total loss."""
     losing = (
-        fact.where("product_id IS NOT NULL")
-        .groupBy("product_id")
-        .agg(*sales_totals(), mean("margin_pct").alias("avg_margin_pct"))
+        _per_product(fact, avg_margin_pct=mean("margin_pct"))
         .where("profit < 0")
         .join(catalogue.select(*_PRODUCT), "product_id", "left")
     )
-    return ranked(losing, ["profit", "product_id"], loss=F.col("profit")).select(
+    return ranked(losing, ["profit", "product_id"], loss="profit").selectExpr(
         *_PRODUCT,
         "net",
         "profit",
         "quantity",
-        percent("profit", "net").alias("margin_pct"),
+        f"{percent('profit', 'net')} AS margin_pct",
         "avg_margin_pct",
         "rank",
-        F.col("loss_all").cast(MONEY_TOTAL).alias("total_loss"),
+        f"{to_money_total('loss_all')} AS total_loss",
     )
 
 
@@ -81,9 +83,8 @@ def product_rankings(
     length: int = 10,
 ) -> DataFrame:
     """The best products by each criterion, with their names where the catalogue has them."""
-    products = fact.where("product_id IS NOT NULL").groupBy("product_id").agg(*sales_totals())
     return (
-        best_by_criteria(products, criteria, RANKING_CRITERIA, length)
+        best_by_criteria(_per_product(fact), criteria, RANKING_CRITERIA, length)
         .join(catalogue, "product_id", "left")
         .select("criterion", "rank", *_PRODUCT, "score")
     )
@@ -91,21 +92,18 @@ def product_rankings(
 
 def category_performance(fact: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each category's totals and share, with its weighted and its plain mean margin."""
-    margins = named(margins=F.sum("margin_pct"), n_margins=F.count("margin_pct"))
+    figures = named(
+        n_products="count(*)",
+        quantity="sum(quantity)",
+        net=money_total("net"),
+        profit=money_total("profit"),
+        margin_pct=percent("sum(profit)", "sum(net)"),
+        avg_margin_pct=ratio("sum(margins)", "sum(n_margins)"),
+    )
     return (
-        fact.groupBy("product_id")
-        .agg(*sales_totals(), *margins)
+        _per_product(fact, margins="sum(margin_pct)", n_margins="count(margin_pct)")
         .join(catalogue, "product_id")
         .groupBy("category")
-        .agg(
-            *named(
-                n_products=F.count("*"),
-                quantity=F.sum("quantity"),
-                net=money_total("net"),
-                profit=money_total("profit"),
-                margin_pct=percent(F.sum("profit"), F.sum("net")),
-                avg_margin_pct=ratio(F.sum("margins"), F.sum("n_margins")),
-            )
-        )
-        .withColumn("share_pct", share_of_all("net"))
+        .agg(*figures)
+        .withColumns(computed(share_pct=share_of_all("net")))
     )

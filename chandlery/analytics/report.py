@@ -1,10 +1,10 @@
 """The management report: totals, recent months, channels, weekdays, leaders and losses."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import dates, named
-from chandlery.functions.measures import money_total, percent, ratio, sales_totals, total
+from chandlery.functions import computed, dates, named
+from chandlery.functions.measures import SALES_TOTALS, money_total, percent, ratio, total
 from chandlery.operators.ranking import ranked, top_k
 from chandlery.operators.reshape import one_row_each, union_all, with_row
 from chandlery.sources.scratch import materialize
@@ -16,49 +16,50 @@ def analysis_report(fact: DataFrame, length: int = 5) -> DataFrame:
     `length` is the number of recent months, best products and best customers to show.
     """
     groupings = [["sale_date", "channel"], ["product_id"], ["customer_id"]]
-    cells = materialize(
-        fact.groupingSets(groupings, "sale_date", "channel", "product_id", "customer_id").agg(
-            *sales_totals(), F.count("net").alias("n_priced")
-        )
+    cells = fact.groupingSets(groupings, "sale_date", "channel", "product_id", "customer_id")
+    cells = materialize(cells.agg(*named(**SALES_TOTALS, n_priced="count(net)")))
+
+    by_id = cells.selectExpr(
+        "*",
+        "if(product_id IS NULL, 'customer', 'product') AS section",
+        "coalesce(product_id, customer_id) AS id",
     )
-    section = F.when(F.isnotnull("product_id"), "product").otherwise("customer")
-    by_id = cells.withColumns({"section": section, "id": F.coalesce("product_id", "customer_id")})
     best = top_k(by_id.where("id IS NOT NULL"), length, [F.desc("net"), "id"], by=["section"])
     losing = by_id.where("product_id IS NOT NULL AND profit < 0")
-    losses = ranked(losing.withColumn("section", F.lit("loss")), ["profit", "id"])
-    lists = best.unionByName(losses).withColumn("label", F.col("id").cast("string"))
+    losses = ranked(losing.withColumns(computed(section="'loss'")), ["profit", "id"])
     overview = _overview(cells.where("sale_date IS NOT NULL"), length)
-    return union_all([overview, lists]).select(
+    return union_all([overview, best, losses]).selectExpr(
         "section",
-        F.col("rank").alias("position"),
-        "label",
+        "rank AS position",
+        "coalesce(label, string(id)) AS label",
         "n_sales",
         "quantity",
         "net",
         "profit",
-        *named(avg_ticket=ratio("net", "n_priced"), margin_pct=percent("profit", "net")),
+        f"{ratio('net', 'n_priced')} AS avg_ticket",
+        f"{percent('profit', 'net')} AS margin_pct",
     )
 
 
 def _overview(days: DataFrame, n_months: int) -> DataFrame:
     """The sections with only a few groups, summed from the totals per day and channel."""
-    month, weekday = dates.year_month("sale_date"), F.weekday("sale_date").cast("string")
-    summary = {"section": "summary", "label": "all", "order": "all"}
-    sections = one_row_each(
-        [
-            summary,
-            {"section": "month", "label": month, "order": month},
-            {"section": "channel", "label": F.col("channel"), "order": F.col("channel")},
-            {"section": "weekday", "label": dates.weekday_name("sale_date"), "order": weekday},
-        ]
+    labels = {
+        "summary": "'all'",
+        "month": dates.year_month("sale_date"),
+        "channel": "channel",
+        "weekday": dates.weekday_name("sale_date"),
+    }
+    sections = one_row_each({"section": f"'{name}'", "label": sql} for name, sql in labels.items())
+    sums = named(
+        **{name: total(name) for name in ("n_sales", "n_priced", "quantity")},
+        **{name: money_total(name) for name in ("net", "profit")},
+        place="if(section = 'weekday', string(weekday(min(sale_date))), label)",
     )
-    counts = {name: total(name) for name in ("n_sales", "n_priced", "quantity")}
-    section = Window.partitionBy("section")
     return (
-        with_row(days.select("*", sections), **summary)
-        .groupBy(*summary)
-        .agg(*named(**counts, net=money_total("net"), profit=money_total("profit")))
-        .withColumn("age", F.row_number().over(section.orderBy(F.desc("order"))))
-        .where((F.col("section") != "month") | (F.col("age") <= n_months))
-        .withColumn("rank", F.row_number().over(section.orderBy("order")))
+        with_row(days.selectExpr("*", sections), section="summary", label="all")
+        .groupBy("section", "label")
+        .agg(*sums)
+        .selectExpr("*", "row_number() OVER (PARTITION BY section ORDER BY place DESC) AS age")
+        .where(f"section <> 'month' OR age <= {n_months}")
+        .selectExpr("*", "row_number() OVER (PARTITION BY section ORDER BY place) AS rank")
     )

@@ -3,26 +3,29 @@
 The unpartitioned windows here run over finished groups: months, weekdays, channels or states.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import dates, named
+from chandlery.functions import computed, dates, named
 from chandlery.functions.measures import (
+    SALES_TOTALS,
     mean,
     money_total,
-    or_zero,
+    only_if,
     percent,
     percent_change,
     ratio,
-    sales_totals,
     share_of_all,
     total,
 )
-from chandlery.functions.money import MONEY_TOTAL
+from chandlery.functions.money import to_money_total
 from chandlery.sources.scratch import materialize
 
 LEADING_STATES = 8
 
+# What can be said of a group of sales without knowing their costs.
+_TAKINGS = {"net": money_total("gross"), "n_sales": "count(*)", "avg_ticket": mean("gross")}
+
 
 def executive_summary(fact: DataFrame) -> DataFrame:
     """The period's totals, mean margin and mean tickets, in one row."""
@@ -31,69 +34,66 @@ def executive_summary(fact: DataFrame) -> DataFrame:
         *named(
             **sums,
             quantity=total("quantity"),
-            n_sales=F.count("*"),
-            n_priced=F.count("net"),
-            margins=F.sum("margin_pct"),
-            n_margins=F.count("margin_pct"),
+            n_sales="count(*)",
+            n_priced="count(net)",
+            margins="sum(margin_pct)",
+            n_margins="count(margin_pct)",
         )
     )
     return customers.agg(
         *named(
             **sums,
-            avg_margin_pct=ratio(F.sum("margins"), F.sum("n_margins")),
+            avg_margin_pct=ratio("sum(margins)", "sum(n_margins)"),
             n_sales=total("n_sales"),
             quantity=total("quantity"),
-            ticket_per_sale=ratio(F.sum("net"), F.sum("n_priced")),
-            ticket_per_customer=mean(F.when(F.isnotnull("customer_id"), F.col("net"))),
+            ticket_per_sale=ratio("sum(net)", "sum(n_priced)"),
+            ticket_per_customer=mean(only_if("customer_id IS NOT NULL", "net")),
         )
     )
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Each month with sales: totals, margin, change on the last such month, and running total."""
-    in_time = Window.orderBy("year", "month")
-    return (
-        fact.groupBy("year", "month")
-        .agg(*sales_totals())
-        .select(
-            "year",
-            "month",
-            F.format_string("%04d-%02d", "year", "month").alias("year_month"),
-            "net",
-            "profit",
-            "n_sales",
-            "quantity",
-            *named(
-                margin_pct=percent("profit", "net"),
-                change_pct=percent_change("net", F.lag("net").over(in_time)),
-                cumulative_net=F.sum("net").over(in_time).cast(MONEY_TOTAL),
-            ),
-        )
+    in_time = "OVER (ORDER BY year, month)"
+    months = fact.groupBy("year", "month").agg(*named(**SALES_TOTALS))
+    return months.select(
+        "year",
+        "month",
+        *named(year_month=dates.year_month("make_date(year, month, 1)")),
+        "net",
+        "profit",
+        "n_sales",
+        "quantity",
+        *named(
+            margin_pct=percent("profit", "net"),
+            change_pct=percent_change("net", f"lag(net) {in_time}"),
+            cumulative_net=to_money_total(f"sum(net) {in_time}"),
+        ),
     )
 
 
 def yearly_revenue(fact: DataFrame) -> DataFrame:
     """Each year with sales: totals, margin and change on the last such year."""
-    change = percent_change("net", F.lag("net").over(Window.orderBy("year")))
-    years = fact.groupBy("year").agg(*sales_totals())
-    return years.withColumns({"margin_pct": percent("profit", "net"), "change_pct": change})
-
-
-def _takings() -> list[Column]:
-    return named(net=money_total("gross"), n_sales=F.count("*"), avg_ticket=mean("gross"))
+    change = percent_change("net", "lag(net) OVER (ORDER BY year)")
+    years = fact.groupBy("year").agg(*named(**SALES_TOTALS))
+    return years.withColumns(computed(margin_pct=percent("profit", "net"), change_pct=change))
 
 
 def month_year_cells(sales: DataFrame) -> DataFrame:
     """Revenue for every month that ever had a sale in every year that had one, 0 where none."""
-    cells = sales.groupBy("year", "month").agg(*_takings())
-    by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct("net", "n_sales"))))
-    years = cells.groupBy("year").agg(by_month.alias("cells"))
-    all_months = F.flatten(F.collect_list(F.map_keys("cells")).over(Window.partitionBy()))
-    cell = F.try_element_at("cells", "month")
     return (
-        years.withColumn("months", F.array_distinct(all_months))
-        .withColumn("month", F.explode("months"))
-        .select("month", "year", *named(net=or_zero(cell.net), n_sales=or_zero(cell.n_sales)))
+        sales.groupBy("year", "month")
+        .agg(*named(**_TAKINGS))
+        .groupBy("year")
+        .agg(*named(cells="map_from_entries(collect_list((month, (net, n_sales))))"))
+        .selectExpr("*", "array_distinct(flatten(collect_list(map_keys(cells)) OVER ())) AS months")
+        .selectExpr("*", "explode(months) AS month")
+        .selectExpr(
+            "month",
+            "year",
+            "coalesce(cells[month].net, 0) AS net",
+            "coalesce(cells[month].n_sales, 0) AS n_sales",
+        )
     )
 
 
@@ -105,42 +105,45 @@ def month_year_pivot(sales: DataFrame) -> DataFrame:
 
 def weekday_sales(sales: DataFrame) -> DataFrame:
     """Revenue per day of the week; a day is `busy` if it has more sales than the median day."""
-    weekday = F.weekday("sale_date").alias("weekday")
-    name = dates.weekday_name(F.min("sale_date")).alias("weekday_name")
-    busy = F.col("n_sales") > F.median("n_sales").over(Window.partitionBy())
-    return sales.groupBy(weekday).agg(name, *_takings()).withColumn("busy", busy)
+    return (
+        sales.groupBy(*named(weekday="weekday(sale_date)"))
+        .agg(*named(weekday_name=dates.weekday_name("min(sale_date)"), **_TAKINGS))
+        .selectExpr("*", "n_sales > median(n_sales) OVER () AS busy")
+    )
 
 
 def seasonality(sales: DataFrame) -> DataFrame:
     """Revenue per month of the year, all years together."""
-    months = sales.groupBy("month", "quarter").agg(*_takings())
-    return months.withColumn("high_season", dates.in_high_season("month"))
+    months = sales.groupBy("month", "quarter")
+    return months.agg(*named(**_TAKINGS, high_season=dates.in_high_season("month")))
 
 
 def channel_performance(fact: DataFrame) -> DataFrame:
     """Each channel's revenue, margin, share and ticket, and how often its customers buy."""
-    channels = fact.groupBy("channel").agg(
-        *sales_totals(), *named(n_customers=F.count_distinct("customer_id"), avg_ticket=mean("net"))
+    figures = named(
+        net=money_total("net"),
+        profit=money_total("profit"),
+        n_sales="count(*)",
+        n_customers="count(DISTINCT customer_id)",
+        avg_ticket=mean("net"),
     )
-    return channels.drop("quantity").withColumns(
-        {
-            "margin_pct": percent("profit", "net"),
-            "share_pct": share_of_all("net"),
-            "sales_per_customer": ratio("n_sales", "n_customers"),
-        }
+    ratios = computed(
+        margin_pct=percent("profit", "net"),
+        share_pct=share_of_all("net"),
+        sales_per_customer=ratio("n_sales", "n_customers"),
     )
+    return fact.groupBy("channel").agg(*figures).withColumns(ratios)
 
 
 def state_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, sales and buyers per state, over the sales of known customers."""
-    rank = F.row_number().over(Window.orderBy(F.desc("net"), "state"))
+    rank = "row_number() OVER (ORDER BY net DESC, state)"
     return (
         sales.groupBy("customer_id")
-        .agg(*_takings())
+        .agg(*named(**_TAKINGS))
         .join(customers, "customer_id")
         .groupBy("state")
-        .agg(*named(net=money_total("net"), n_sales=F.sum("n_sales"), n_customers=F.count("*")))
-        .withColumns(
-            {"share_pct": share_of_all("net"), "rank": rank, "top_eight": rank <= LEADING_STATES}
-        )
+        .agg(*named(net=money_total("net"), n_sales="sum(n_sales)", n_customers="count(*)"))
+        .withColumns(computed(share_pct=share_of_all("net"), rank=rank))
+        .selectExpr("*", f"rank <= {LEADING_STATES} AS top_eight")
     )

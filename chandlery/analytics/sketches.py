@@ -1,9 +1,8 @@
 """Estimates from summaries of fixed size, for volumes at which exact answers cost too much."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chandlery.functions import dates, named
+from chandlery.functions import dates, literals, named
 from chandlery.operators.joins import lookup
 from chandlery.operators.statistics import QUARTILES
 
@@ -19,36 +18,32 @@ def buyer_sketches(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     categories = catalogue.select("product_id", "category")
     return (
         lookup(sales.where("customer_id IS NOT NULL"), categories, "product_id", "inner")
-        .groupBy("category", F.trunc("sale_date", "month").alias("month"))
-        .agg(*named(n_sales=F.count("*"), buyers=F.hll_sketch_agg("customer_id", SKETCH_BITS)))
+        .groupBy("category", *named(month="trunc(sale_date, 'month')"))
+        .agg(*named(n_sales="count(*)", buyers=f"hll_sketch_agg(customer_id, {SKETCH_BITS})"))
     )
 
 
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
     """Estimated buyers per category for each month, each year and 'all', from the sketches."""
-    periods = F.array(dates.year_month("month"), F.year("month").cast("string"), F.lit("all"))
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
+    periods = f"array({dates.year_month('month')}, string(year(month)), 'all')"
+    estimate = "hll_sketch_estimate(hll_union_agg(buyers))"
     return (
-        sketches.withColumn("period", F.explode(periods))
+        sketches.selectExpr("*", f"explode({periods}) AS period")
         .groupBy("category", "period")
-        .agg(*named(n_sales=F.sum("n_sales"), n_customers=estimate))
+        .agg(*named(n_sales="sum(n_sales)", n_customers=estimate))
     )
 
 
 def ticket_quantiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per state and year, the exact extremes and the estimated quartiles of the sale amounts."""
     states = customers.select("customer_id", "state")
-    estimates = F.percentile_approx("gross", list(QUARTILES.values()), QUANTILE_ACCURACY)
+    fractions = f"array({literals(QUARTILES.values())})"
+    estimates = f"percentile_approx(gross, {fractions}, {QUANTILE_ACCURACY})"
+    quartiles = {name: f"{estimates}[{place}]" for place, name in enumerate(QUARTILES)}
+    figures = named(n_sales="count(gross)", minimum="min(gross)", **quartiles, maximum="max(gross)")
     return (
         lookup(sales, states, "customer_id", "inner")
         .groupBy("state", "year")
-        .agg(
-            *named(
-                n_sales=F.count("gross"),
-                minimum=F.min("gross"),
-                **{name: estimates[place] for place, name in enumerate(QUARTILES)},
-                maximum=F.max("gross"),
-            )
-        )
+        .agg(*figures)
         .where("n_sales > 0")
     )

@@ -5,7 +5,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import named
 from chandlery.functions.money import to_money
 from chandlery.layers.silver import EXCHANGE_RATE, in_reais, priced_entries
 from chandlery.operators.dedup import first_per_key
@@ -17,22 +16,18 @@ def price_periods(records: DataFrame, exchange_rate: Decimal = EXCHANGE_RATE) ->
 
     Periods never overlap: of several prices for one day only the last gets one.
     """
-    dated = F.filter(priced_entries("historic_data"), lambda entry: entry.day.isNotNull())
-    histories = first_per_key(
-        records.select("product_id", "row_no", F.sort_array(dated).alias("history")),
-        "product_id",
-        F.col("row_no"),
-    )
+    dated = f"filter({priced_entries('historic_data')}, entry -> entry.day IS NOT NULL)"
+    histories = records.selectExpr("product_id", "row_no", f"sort_array({dated}) AS history")
     return (
-        histories.select("*", F.posexplode("history").alias("index", "entry"))
-        .select(
+        first_per_key(histories, "product_id", "row_no")
+        .selectExpr("*", f"{in_reais('try_element_at(history, -1).usd', exchange_rate)} AS latest")
+        .selectExpr("*", "posexplode(history) AS (index, entry)")
+        .selectExpr(
             "product_id",
-            *named(
-                price_date="entry.day",
-                next_date=F.get("history", F.col("index") + 1).day,
-                unit_cost_brl=in_reais("entry.usd", exchange_rate),
-                latest_cost_brl=in_reais(F.element_at("history", -1).usd, exchange_rate),
-            ),
+            "entry.day AS price_date",
+            "get(history, index + 1).day AS next_date",
+            f"{in_reais('entry.usd', exchange_rate)} AS unit_cost_brl",
+            "latest AS latest_cost_brl",
         )
         .where("NOT price_date <=> next_date")
     )
@@ -48,20 +43,17 @@ def cost_as_of_sale(sales: DataFrame, periods: DataFrame) -> DataFrame:
         "product_id = priced_id AND sale_date >= price_date"
         " AND (next_date IS NULL OR sale_date < next_date)"
     )
-    quantity, cost = F.col("quantity"), F.col("cost")
     return (
         lookup(sales, periods.withColumnRenamed("product_id", "priced_id"), in_force)
-        .withColumn("cost", to_money(quantity * F.col("unit_cost_brl")))
-        .select(
+        .selectExpr("*", f"{to_money('quantity * unit_cost_brl')} AS cost")
+        .selectExpr(
             "sale_id",
             "product_id",
             "sale_date",
             "price_date",
             "unit_cost_brl",
             "cost",
-            *named(
-                profit=to_money(F.col("gross") - cost),
-                profit_shift=to_money(quantity * F.col("latest_cost_brl") - cost),
-            ),
+            f"{to_money('gross - cost')} AS profit",
+            f"{to_money('quantity * latest_cost_brl - cost')} AS profit_shift",
         )
     )

@@ -1,12 +1,11 @@
 """Landed unit costs: goods, freight and insurance in reais, plus taxes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chandlery.functions import named
+from chandlery.functions import literal, named
 from chandlery.functions.dates import parse_sale_date
-from chandlery.functions.measures import mean, or_zero
-from chandlery.functions.money import MONEY_TOTAL
+from chandlery.functions.measures import mean
+from chandlery.functions.money import to_money_total
 from chandlery.layers.silver import EXCHANGE_RATE
 
 
@@ -15,17 +14,16 @@ def shipments(ledger: DataFrame) -> DataFrame:
 
     The total booked by hand is ignored, because it rarely matches its parts.
     """
-    usd = F.col("custo_produto_usd") + or_zero("custo_frete_usd") + or_zero("custo_seguro_usd")
-    rate = F.coalesce("taxa_cambio", F.lit(EXCHANGE_RATE))
+    usd = "custo_produto_usd + coalesce(custo_frete_usd, 0) + coalesce(custo_seguro_usd, 0)"
+    rate = f"coalesce(taxa_cambio, {literal(EXCHANGE_RATE)})"
+    landed = to_money_total(f"({usd}) * {rate} + coalesce(custo_impostos_brl, 0)")
     return (
         ledger.where("id_produto IS NOT NULL")
-        .select(
-            *named(
-                shipment_id="id_importacao",
-                product_id="id_produto",
-                day=parse_sale_date("data_importacao"),
-                landed=(usd * rate + or_zero("custo_impostos_brl")).cast(MONEY_TOTAL),
-            )
+        .selectExpr(
+            "id_importacao AS shipment_id",
+            "id_produto AS product_id",
+            f"{parse_sale_date('data_importacao')} AS day",
+            f"{landed} AS landed",
         )
         .distinct()
     )
@@ -33,20 +31,18 @@ def shipments(ledger: DataFrame) -> DataFrame:
 
 def landed_costs(ledger: DataFrame, products: DataFrame) -> DataFrame:
     """Per imported product, its mean and last landed cost, and the gap to the master's cost."""
-    usable = F.isnotnull("day") & F.isnotnull("landed")
-    last = F.max(F.when(usable, F.struct("day", "shipment_id", "landed")))
+    last = "max(if(day IS NOT NULL AND landed IS NOT NULL, struct(day, shipment_id, landed), NULL))"
+    figures = named(
+        n_shipments="count(*)",
+        n_priced="count(landed)",
+        avg_landed=mean("landed"),
+        last_date=f"{last}.day",
+        last_landed=f"{last}.landed",
+    )
     return (
         shipments(ledger)
         .groupBy("product_id")
-        .agg(
-            *named(
-                n_shipments=F.count("*"),
-                n_priced=F.count("landed"),
-                avg_landed=mean("landed"),
-                last_date=last.day,
-                last_landed=last.landed,
-            )
-        )
+        .agg(*figures)
         .join(products.selectExpr("product_id", "unit_cost AS master_cost"), "product_id", "left")
-        .withColumn("gap", (F.col("last_landed") - F.col("master_cost")).cast(MONEY_TOTAL))
+        .selectExpr("*", f"{to_money_total('last_landed - master_cost')} AS gap")
     )

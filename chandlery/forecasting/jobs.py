@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from chandlery.costing.landed import landed_costs
 from chandlery.forecasting import seasonal, stock, trend
@@ -108,8 +107,8 @@ def seasonal_forecast_model(
     tested = observe(
         seasonal.hold_out_test(_series(spark, source, by), by),
         audit,
-        model_error=F.expr("sum(abs(forecast - actual))"),
-        baseline_error=F.expr("sum(abs(baseline - actual))"),
+        model_error="sum(abs(forecast - actual))",
+        baseline_error="sum(abs(baseline - actual))",
     )
     return Lake(spark, target).write(SEASONAL_FORECAST, tested, audit)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.forecasting.series import (
@@ -13,8 +13,8 @@ from chandlery.forecasting.series import (
     with_line,
     without_gaps,
 )
-from chandlery.functions import named
-from chandlery.functions.measures import money_total, or_zero, ratio
+from chandlery.functions import literal, named, over
+from chandlery.functions.measures import money_total, only_if, ratio
 from chandlery.sources.scratch import materialize
 
 TEST_MONTHS = 6
@@ -30,25 +30,23 @@ def decompose(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The trend is the centred twelve-month average. Effects need two full years, add up to 0 over
     a year, and are null for a shorter series.
     """
-    inner, outer = in_time(by).rowsBetween(-5, 5), in_time(by).rowsBetween(-6, 6)
-    centred = ratio(F.sum("actual").over(inner) + F.sum("actual").over(outer), F.lit(24))
-    detrended = F.col("actual").cast("double") - F.col("trend")
-    first_year = F.when(F.col("place") <= 12, F.col("effect"))
+    inner = in_time(by, "5 PRECEDING AND 5 FOLLOWING")
+    outer = in_time(by, "6 PRECEDING AND 6 FOLLOWING")
+    centred = f"double(sum(actual) {inner} + sum(actual) {outer}) / 24"
     everything = whole_series(by)
-    seasonal = F.when(
-        F.count("*").over(everything) >= 24, F.col("effect") - F.avg(first_year).over(everything)
-    )
+    mean_effect = f"avg(if(place <= 12, effect, NULL)) {everything}"
+    seasonal = only_if(f"count(*) {everything} >= 24", f"effect - {mean_effect}")
     return (
         without_gaps(series, by)
-        .withColumns(
-            {
-                "trend": F.when(F.count("*").over(outer) == 13, centred),
-                "place": F.row_number().over(in_time(by)),
-            }
+        .selectExpr(
+            "*",
+            f"if(count(*) {outer} = 13, {centred}, NULL) AS trend",
+            f"row_number() {in_time(by)} AS place",
+            "month(month) AS month_of_year",
         )
-        .withColumn("effect", F.avg(detrended).over(Window.partitionBy(*by, F.month("month"))))
-        .select(*by, "month", "actual", "trend", seasonal.alias("seasonal"))
-        .withColumn("remainder", detrended - F.col("seasonal"))
+        .selectExpr("*", f"avg(actual - trend) {over([*by, 'month_of_year'])} AS effect")
+        .select(*by, "month", "actual", "trend", *named(seasonal=seasonal))
+        .selectExpr("*", "actual - trend - seasonal AS remainder")
     )
 
 
@@ -59,43 +57,38 @@ def seasonal_forecast(history: DataFrame, by: Sequence[str], horizon: int) -> Da
     learnt from the sum of all series. Each series' `forecast` is that curve times the share of
     it that the series has lately held. `baseline` is the series' own straight line.
     """
-    curve = _company_curve(history, horizon)
-    age = F.expr("n - 1 - position")
-    weight = F.when(F.isnotnull("actual") & F.isnotnull("curve"), F.pow(MONTHLY_DECAY, age))
-    share = ratio(
-        F.sum(weight * F.col("actual")).over(whole_series(by)),
-        F.sum(weight * F.col("curve")).over(whole_series(by)),
-    )
+    decay = f"pow({literal(MONTHLY_DECAY)}, n - 1 - position)"
+    weight = only_if("actual IS NOT NULL AND curve IS NOT NULL", decay)
+    series = whole_series(by)
+    share = ratio(f"sum({weight} * actual) {series}", f"sum({weight} * curve) {series}")
     return (
         with_future(with_line(history, by), horizon)
         # The curve has one row per training or forecast month.
-        .join(F.broadcast(curve), "month", "left")
-        .withColumn("forecast", F.greatest(share * F.col("curve"), F.lit(0.0)))
+        .join(F.broadcast(_company_curve(history, horizon)), "month", "left")
+        .selectExpr("*", f"{line_at()} AS baseline", f"greatest({share} * curve, 0) AS forecast")
         .where("ahead > 0")
-        .select(*by, "month", line_at().alias("baseline"), "forecast")
+        .select(*by, "month", "baseline", "forecast")
     )
 
 
 def _company_curve(history: DataFrame, horizon: int) -> DataFrame:
     """The trend of the summed series times its month-of-year factors, observed and ahead."""
-    company = history.groupBy("month").agg(money_total("actual").alias("actual"))
+    company = history.groupBy("month").agg(*named(actual=money_total("actual")))
     recent = company.orderBy(F.desc("month")).limit(TRAINING_MONTHS)
-    line = F.greatest(line_at(), F.lit(0.0))
-    same_month = Window.partitionBy(F.month("month"))
-    factor = ratio(
-        F.sum("actual").over(same_month), F.sum(F.when(F.col("ahead") == 0, line)).over(same_month)
-    )
-    curve = line * F.coalesce(factor, F.lit(1.0))
-    return with_future(with_line(recent, ()), horizon).select("month", curve.alias("curve"))
+    line = f"greatest({line_at()}, 0)"
+    same_month = "OVER (PARTITION BY month(month))"
+    factor = ratio(f"sum(actual) {same_month}", f"sum(if(ahead = 0, {line}, 0)) {same_month}")
+    continued = with_future(with_line(recent, ()), horizon)
+    return continued.selectExpr("month", f"{line} * coalesce({factor}, 1) AS curve")
 
 
 def hold_out_test(series: DataFrame, by: Sequence[str], months: int = TEST_MONTHS) -> DataFrame:
     """The last `months` of the data, forecast from the earlier ones, beside what happened."""
     series = materialize(series)
-    last_training = series.agg(F.add_months(F.max("month"), -months)).scalar()
-    history = without_gaps(series.where(F.col("month") <= last_training), by, last_training)
+    cutoff = series.selectExpr(f"add_months(max(month), -{months})").scalar()
+    training = series.withColumn("cutoff", cutoff).where("month <= cutoff")
     return (
-        seasonal_forecast(history, by, months)
+        seasonal_forecast(without_gaps(training, by, until="cutoff"), by, months)
         .join(series, [*by, "month"], "left")
-        .select(*by, "month", *named(actual=or_zero("actual")), "baseline", "forecast")
+        .select(*by, "month", *named(actual="coalesce(actual, 0)"), "baseline", "forecast")
     )

@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chandlery.functions import ColumnOrName, as_column
+from chandlery.functions import computed, named, over
 from chandlery.functions.measures import money_total, or_zero, ratio
 
 
@@ -13,48 +12,44 @@ def monthly_series(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Revenue as `actual` per series and `month`. Months without sales are absent, not zero."""
     return (
         sales.dropna(subset=list(by))
-        .groupBy(*by, F.trunc("sale_date", "month").alias("month"))
-        .agg(money_total("gross").alias("actual"))
+        .groupBy(*by, *named(month="trunc(sale_date, 'month')"))
+        .agg(*named(actual=money_total("gross")))
     )
 
 
-def in_time(by: Sequence[str]) -> WindowSpec:
-    """The window of one series, in the order of its months."""
-    return Window.partitionBy(*by).orderBy("month")
+def in_time(by: Sequence[str], between: str = "") -> str:
+    """The window of one series in the order of its months, or of the rows `between` two bounds."""
+    return over(by, "month", between and f"ROWS BETWEEN {between}")
 
 
-def whole_series(by: Sequence[str]) -> WindowSpec:
+def whole_series(by: Sequence[str]) -> str:
     """All months of a series. It keeps their order, so it shares its sort with `in_time`."""
-    return in_time(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return in_time(by, "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
 
-def without_gaps(series: DataFrame, by: Sequence[str], until: ColumnOrName = "month") -> DataFrame:
+def without_gaps(series: DataFrame, by: Sequence[str], until: str = "month") -> DataFrame:
     """Fill each series with months of 0, between its own months and after them up to `until`."""
-    before_next = F.add_months(F.lead("month").over(in_time(by)), -1)
-    observed = F.col("filled") == F.col("month")
+    gap_end = f"coalesce(add_months(lead(month) {in_time(by)}, -1), {until})"
     return (
-        series.withColumn("gap_end", F.coalesce(before_next, until))
-        .withColumn("filled", F.expr("explode(sequence(month, gap_end, INTERVAL 1 MONTH))"))
-        .withColumns({"actual": or_zero(F.when(observed, F.col("actual"))), "month": F.col("filled")})
-        .drop("gap_end", "filled")
+        series.selectExpr("*", f"{gap_end} AS gap_end")
+        .selectExpr("*", "explode(sequence(0, int(months_between(gap_end, month)))) AS step")
+        .select(*by, *named(month="add_months(month, step)", actual="if(step = 0, actual, 0)"))
     )
 
 
 def with_positions(series: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each month's `position`, from 0, and its series' length `n` and sum `series_total`."""
-    return series.withColumns(
-        {
-            "position": F.row_number().over(in_time(by)) - 1,
-            "n": F.count("*").over(whole_series(by)).cast("int"),
-            "series_total": F.sum("actual").over(whole_series(by)),
-        }
+    return series.selectExpr(
+        "*",
+        f"row_number() {in_time(by)} - 1 AS position",
+        f"int(count(*) {whole_series(by)}) AS n",
+        f"sum(actual) {whole_series(by)} AS series_total",
     )
 
 
-def slope_of(tilt: ColumnOrName, n: ColumnOrName) -> Column:
+def slope_of(tilt: str) -> str:
     """The least-squares slope of `n` values whose sum of (2 position - n + 1) * value is `tilt`."""
-    n = as_column(n).cast("double")
-    return or_zero(ratio(tilt, n * (n * n - 1) / 6))
+    return or_zero(ratio(tilt, "n * (pow(n, 2) - 1) / 6"))
 
 
 def with_line(series: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -63,24 +58,18 @@ def with_line(series: DataFrame, by: Sequence[str]) -> DataFrame:
     The sums behind the line are decimal, so the slope has exactly the right sign and a constant
     series has residuals of exactly 0.
     """
-    tilt = F.sum(F.expr("(2 * position - n + 1) * actual")).over(whole_series(by))
-    deviation = ratio(F.expr("actual * n - series_total"), "n")
-    return (
-        with_positions(series, by)
-        .withColumns(
-            {
-                "mean": ratio("series_total", "n"),
-                "slope": slope_of(tilt, "n"),
-                "deviation": deviation,
-            }
-        )
-        .withColumn("residual", F.expr("deviation - slope * (position - (n - 1) / 2)"))
+    line = computed(
+        mean=ratio("series_total", "n"),
+        slope=slope_of(f"sum((2 * position - n + 1) * actual) {whole_series(by)}"),
+        deviation=ratio("actual * n - series_total", "n"),
     )
+    residual = "deviation - slope * (position - (n - 1) / 2) AS residual"
+    return with_positions(series, by).withColumns(line).selectExpr("*", residual)
 
 
-def line_at(position: ColumnOrName = "position") -> Column:
+def line_at(position: str = "position") -> str:
     """The value at a position of the line that `with_line` fitted."""
-    return F.col("mean") + F.col("slope") * (as_column(position) - (F.col("n") - 1) / 2)
+    return f"(mean + slope * ({position} - (n - 1) / 2))"
 
 
 def with_future(series: DataFrame, horizon: int) -> DataFrame:
@@ -91,12 +80,11 @@ def with_future(series: DataFrame, horizon: int) -> DataFrame:
     """
     if horizon < 0:
         raise ValueError(f"the horizon cannot be negative: {horizon}")
-    ahead = F.col("ahead")
-    reach = F.when(F.expr("position = n - 1"), horizon).otherwise(0)
-    return series.withColumn("ahead", F.explode(F.sequence(F.lit(0), reach))).withColumns(
-        {
-            "month": F.add_months("month", ahead),
-            "position": F.col("position") + ahead,
-            "actual": F.when(ahead == 0, F.col("actual")),
-        }
+    ahead = f"explode(sequence(0, if(position = n - 1, {horizon}, 0))) AS ahead"
+    return series.selectExpr("*", ahead).withColumns(
+        computed(
+            month="add_months(month, ahead)",
+            position="position + ahead",
+            actual="if(ahead = 0, actual, NULL)",
+        )
     )

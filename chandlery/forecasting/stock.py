@@ -3,16 +3,17 @@
 from dataclasses import dataclass
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chandlery.functions import dates, named
-from chandlery.functions.measures import or_zero, ratio, total
-from chandlery.functions.money import MONEY_TOTAL
+from chandlery.functions import dates, literal, named
+from chandlery.functions.measures import ratio, total
+from chandlery.functions.money import to_money_total
 from chandlery.sources.scratch import materialize
 
 COVER_MONTHS = 3
 
+_ON_HAND = "greatest(stock, 0)"
+
 
 @dataclass(frozen=True)
 class StockPolicy:
@@ -26,48 +27,44 @@ class StockPolicy:
     yearly_holding_rate: float = 0.25
 
 
-def _at_least_zero(value: Column) -> Column:
-    return F.greatest(value, F.lit(0))
-
-
 def _monthly_units(lines: DataFrame) -> DataFrame:
     """`units` per product and month; a month's `age` is 0 for that of the latest line."""
-    month = dates.month_index(dates.month_of_key("date_key")).alias("month")
-    units = materialize(lines.groupBy("product_id", month).agg(F.sum("quantity").alias("units")))
-    return units.withColumn("age", units.agg(F.max("month")).scalar() - F.col("month"))
+    months = lines.groupBy("product_id", *named(month=dates.month_of_key("date_key")))
+    units = materialize(months.agg(*named(units="sum(quantity)")))
+    dated = units.withColumn("latest", units.selectExpr("max(month)").scalar())
+    return dated.selectExpr("product_id", "units", "int(months_between(latest, month)) AS age")
 
 
 def stock_cover(lines: DataFrame, products: DataFrame, months: int = COVER_MONTHS) -> DataFrame:
     """Each product's stock against its last `months` of completed lines, and what is missing."""
-    recent = _monthly_units(lines).where(F.col("age") < months)
-    sold = recent.groupBy("product_id").agg(F.sum("units").alias("units"))
-    units, on_hand = or_zero("units"), _at_least_zero(F.col("stock"))
-    demand, shortfall = _at_least_zero(units) / months, _at_least_zero(units - on_hand)
+    recent = _monthly_units(lines).where(f"age < {months}")
+    sold = recent.groupBy("product_id").agg(*named(units="sum(units)"))
+    demand, shortfall = f"greatest(units, 0) / {months}", f"greatest(units - {_ON_HAND}, 0)"
     return products.join(sold, "product_id", "left").select(
         "product_id",
         "stock",
         *named(
-            recent_units=units,
+            recent_units="coalesce(units, 0)",
             monthly_demand=demand,
-            months_of_cover=ratio(on_hand, demand),
+            months_of_cover=ratio(_ON_HAND, demand),
             shortfall=shortfall,
-            purchase_cost=(shortfall * F.col("unit_cost")).try_cast(MONEY_TOTAL),
+            purchase_cost=to_money_total(f"{shortfall} * unit_cost"),
         ),
     )
 
 
 def _demand(lines: DataFrame, history_months: int) -> DataFrame:
-    """The mean and deviation of each product's monthly units; months without sales count as 0."""
-    recent = _monthly_units(lines).where(F.col("age") < history_months)
-    n_months = recent.agg(F.max("age") + 1).scalar()
-    sums = recent.groupBy("product_id").agg(
-        *named(units=total("units"), squares=F.sum(F.pow("units", 2)))
-    )
-    average = F.col("units") / n_months
-    variance = F.try_divide(F.col("squares") - average * F.col("units"), n_months - 1)
-    return sums.select(
-        "product_id",
-        *named(monthly_demand=_at_least_zero(average), demand_std=F.sqrt(_at_least_zero(variance))),
+    """The `mean` and `variance` of each product's monthly units; idle months count as 0."""
+    recent = _monthly_units(lines).where(f"age < {history_months}")
+    return (
+        recent.groupBy("product_id")
+        .agg(*named(units=total("units"), squares="sum(pow(units, 2))"))
+        .withColumn("n", recent.selectExpr("max(age) + 1").scalar())
+        .selectExpr(
+            "product_id",
+            "units / n AS mean",
+            "try_divide(squares - pow(units, 2) / n, n - 1) AS variance",
+        )
     )
 
 
@@ -81,35 +78,32 @@ def reorder_plan(
     but no more than a year's demand; without a unit cost it is one month's demand. A product with
     shipments in `landed` is costed at its last landed cost and takes the import lead time.
     """
-    imported = F.isnotnull("n_shipments")
-    lead = F.when(imported, policy.import_lead_months).otherwise(policy.domestic_lead_months)
-    costs = [F.when(F.col(name) > 0, F.col(name)) for name in ("last_landed", "unit_cost")]
+    lead_times = f"{policy.domestic_lead_months}, {policy.import_lead_months}"
     known = (
         products.join(_demand(lines, policy.history_months), "product_id", "left")
         .join(landed, "product_id", "left")
-        .select(
+        .selectExpr(
             "product_id",
             "stock",
-            *named(
-                monthly_demand=or_zero("monthly_demand"),
-                demand_std=or_zero("demand_std"),
-                unit_cost=F.coalesce(*costs),
-                lead_months=lead.cast("double"),
-            ),
+            "greatest(mean, 0) AS monthly_demand",
+            "sqrt(greatest(variance, 0)) AS demand_std",
+            "if(last_landed > 0, last_landed, if(unit_cost > 0, unit_cost, NULL)) AS unit_cost",
+            f"double(if(n_shipments IS NULL, {lead_times})) AS lead_months",
         )
     )
-    demand, lead, point = F.col("monthly_demand"), F.col("lead_months"), F.col("reorder_point")
-    z_score = NormalDist().inv_cdf(policy.service_level)
-    safety = F.when(demand > 0, F.ceil(z_score * F.col("demand_std") * F.sqrt(lead)))
-    holding = F.col("unit_cost") * policy.yearly_holding_rate
-    economic = F.sqrt(ratio(2 * 12 * policy.cost_per_order * demand, holding))
-    quantity = F.ceil(F.least(F.coalesce(economic, demand), 12 * demand))
-    on_hand = _at_least_zero(F.col("stock"))
-    order_now = F.when(on_hand <= point, point + F.col("order_quantity") - on_hand).otherwise(0)
+    z_score = max(NormalDist().inv_cdf(policy.service_level), 0.0)
+    safety = f"if(monthly_demand > 0, ceil({literal(z_score)} * demand_std * sqrt(lead_months)), 0)"
+    yearly = "12 * monthly_demand"
+    holding = f"unit_cost * {policy.yearly_holding_rate}"
+    economic = f"sqrt(try_divide(2 * {yearly} * {policy.cost_per_order}, {holding}))"
+    order_now = f"if({_ON_HAND} <= reorder_point, reorder_point + order_quantity - {_ON_HAND}, 0)"
     return (
-        known.withColumn("safety_stock", _at_least_zero(safety))
-        .withColumn("reorder_point", F.ceil(demand * lead) + F.col("safety_stock"))
-        .withColumn("order_quantity", quantity)
-        .withColumn("order_now", order_now)
-        .withColumn("order_cost", (F.col("order_now") * F.col("unit_cost")).try_cast(MONEY_TOTAL))
+        known.selectExpr("*", f"{safety} AS safety_stock")
+        .selectExpr(
+            "*",
+            "ceil(monthly_demand * lead_months) + safety_stock AS reorder_point",
+            f"ceil(least(coalesce({economic}, monthly_demand), {yearly})) AS order_quantity",
+        )
+        .selectExpr("*", f"{order_now} AS order_now")
+        .selectExpr("*", f"{to_money_total('order_now * unit_cost')} AS order_cost")
     )

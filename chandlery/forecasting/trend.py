@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from chandlery.forecasting.series import (
     in_time,
@@ -13,8 +12,8 @@ from chandlery.forecasting.series import (
     with_line,
     with_positions,
 )
-from chandlery.functions import named
-from chandlery.functions.measures import mean, percent, ratio
+from chandlery.functions import literal, named
+from chandlery.functions.measures import mean, only_if, percent, ratio
 from chandlery.operators.reshape import one_row_each
 
 # How rows and trends are labelled in the reports.
@@ -28,9 +27,7 @@ TREND_HORIZON = 6
 # Half the width of the uncertainty band, in standard deviations of the residuals.
 BAND_WIDTH = 1.5
 
-
-def _kind() -> Column:
-    return F.when(F.col("ahead") == 0, OBSERVED).otherwise(FORECAST).alias("kind")
+_KIND = f"if(ahead = 0, {literal(OBSERVED)}, {literal(FORECAST)})"
 
 
 def _check_positive(**months: int) -> None:
@@ -47,19 +44,18 @@ def moving_average(
 ) -> DataFrame:
     """Each series smoothed over `window` observed months, and carried on flat."""
     _check_positive(window=window)
-    recent = in_time(by).rowsBetween(1 - window, 0)
-    average = ratio(F.sum("actual").over(recent), F.count("*").over(recent))
-    smoothed = with_positions(series, by).withColumn("average", average)
-    observed, value = F.col("ahead") == 0, F.col("average")
+    recent = in_time(by, f"{window - 1} PRECEDING AND CURRENT ROW")
+    average = ratio(f"sum(actual) {recent}", f"count(*) {recent}")
+    smoothed = with_positions(series, by).selectExpr("*", f"{average} AS average")
     return with_future(smoothed, horizon).select(
         *by,
         "month",
-        _kind(),
-        "actual",
         *named(
-            moving_average=F.when(observed & (F.col("position") >= window - 1), value),
-            partial_average=F.when(observed, value),
-            forecast=F.when(~observed, value),
+            kind=_KIND,
+            actual="actual",
+            moving_average=only_if(f"ahead = 0 AND position >= {window - 1}", "average"),
+            partial_average=only_if("ahead = 0", "average"),
+            forecast=only_if("ahead > 0", "average"),
         ),
     )
 
@@ -69,33 +65,27 @@ def linear_trend(
 ) -> DataFrame:
     """Each series' least-squares line, over its observed months and `horizon` further ones."""
     continued = with_future(with_line(series, by), horizon)
-    return continued.select(*by, "month", _kind(), "actual", line_at().alias("fitted"))
+    return continued.select(*by, "month", *named(kind=_KIND, actual="actual", fitted=line_at()))
 
 
 def _fits(series: DataFrame, by: Sequence[str], window: int = AVERAGE_WINDOW) -> DataFrame:
     """One row per series: its line, how well that fits, and the mean of its last months."""
-    unexplained, variation = F.expr("sum(residual * residual)"), F.expr("sum(pow(deviation, 2))")
-    recent = F.when(F.col("position") >= F.col("n") - window, F.col("actual"))
-    return (
-        with_line(series, by)
-        .groupBy(*by, "n", "mean", "slope")
-        .agg(
-            *named(
-                last_month=F.max("month"),
-                recent_mean=mean(recent),
-                std=F.sqrt(F.try_divide(variation, F.col("n") - 1)),
-                mae=F.avg(F.abs("residual")),
-                rmse=F.sqrt(unexplained / F.col("n")),
-                r2=F.coalesce(1 - F.try_divide(unexplained, variation), F.lit(1.0)),
-            )
-        )
+    unexplained, variation = "sum(residual * residual)", "sum(deviation * deviation)"
+    figures = named(
+        last_month="max(month)",
+        recent_mean=mean(only_if(f"position >= n - {window}", "actual")),
+        std=f"sqrt(try_divide({variation}, n - 1))",
+        mae="avg(abs(residual))",
+        rmse=f"sqrt({unexplained} / n)",
+        r2=f"coalesce(1 - try_divide({unexplained}, {variation}), 1)",
     )
+    return with_line(series, by).groupBy(*by, "n", "mean", "slope").agg(*figures)
 
 
-def _projected(fits: DataFrame, horizon: Column) -> DataFrame:
+def _projected(fits: DataFrame, horizon: str) -> DataFrame:
     """One row per fit and future `month`, with the line's value there as `trend`."""
-    return fits.withColumn("ahead", F.explode(F.sequence(F.lit(1), horizon))).withColumns(
-        {"month": F.add_months("last_month", "ahead"), "trend": line_at(F.expr("n - 1 + ahead"))}
+    return fits.selectExpr("*", f"explode(sequence(1, {horizon})) AS ahead").selectExpr(
+        "*", "add_months(last_month, ahead) AS month", f"{line_at('n - 1 + ahead')} AS trend"
     )
 
 
@@ -110,11 +100,11 @@ def model_metrics(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             std="std",
             cv_pct=percent("std", "mean"),
             slope="slope",
-            intercept=line_at(F.lit(0)),
+            intercept=line_at("0"),
             mae="mae",
             rmse="rmse",
             r2="r2",
-            direction=F.when(F.col("slope") > 0, RISING).otherwise(FALLING),
+            direction=f"if(slope > 0, {literal(RISING)}, {literal(FALLING)})",
         ),
     )
 
@@ -127,16 +117,13 @@ def trend_band(
 ) -> DataFrame:
     """Each series' trend for the coming months, in a band whose lower bound stops at 0."""
     _check_positive(horizon=horizon)
-    trend, spread = F.col("trend"), F.col("rmse") * width
-    return _projected(_fits(series, by), F.lit(horizon)).select(
-        *by,
-        "month",
-        *named(
-            forecast=trend,
-            lower_bound=F.greatest(trend - spread, F.lit(0.0)),
-            upper_bound=trend + spread,
-        ),
+    spread = f"rmse * {literal(width)}"
+    band = named(
+        forecast="trend",
+        lower_bound=f"greatest(trend - {spread}, 0)",
+        upper_bound=f"trend + {spread}",
     )
+    return _projected(_fits(series, by), literal(horizon)).select(*by, "month", *band)
 
 
 def both_forecasts(
@@ -150,46 +137,36 @@ def both_forecasts(
     _check_positive(window=window, average_horizon=average_horizon, trend_horizon=trend_horizon)
     models = one_row_each(
         [
-            {"model": "moving_average", "horizon": average_horizon},
-            {"model": "linear", "horizon": trend_horizon},
+            {"model": "'moving_average'", "horizon": literal(average_horizon)},
+            {"model": "'linear'", "horizon": literal(trend_horizon)},
         ]
     )
-    linear = F.col("model") == "linear"
-    return _projected(_fits(series, by, window).select("*", models), F.col("horizon")).select(
-        *by,
-        "model",
-        "month",
-        F.when(linear, F.col("trend")).otherwise(F.col("recent_mean")).alias("forecast"),
-        *(F.when(linear, F.col(name)).alias(name) for name in ("slope", "mae", "r2")),
+    fit = {name: only_if("model = 'linear'", name) for name in ("slope", "mae", "r2")}
+    return _projected(_fits(series, by, window).selectExpr("*", models), "horizon").select(
+        *by, "model", "month", *named(forecast="if(model = 'linear', trend, recent_mean)", **fit)
     )
 
 
 def backtest(series: DataFrame, by: Sequence[str] = (), window: int = AVERAGE_WINDOW) -> DataFrame:
     """Both models' errors when each month is predicted from the months before it alone."""
     _check_positive(window=window)
-    earlier = in_time(by).rowsBetween(Window.unboundedPreceding, -1)
-    known = series.withColumn("n", F.row_number().over(in_time(by)) - 1).withColumns(
-        {
-            "recent": F.sum("actual").over(in_time(by).rowsBetween(-window, -1)),
-            "plain": F.sum("actual").over(earlier),
-            "weighted": F.sum(F.expr("n * actual")).over(earlier),
-        }
+    earlier = in_time(by, "UNBOUNDED PRECEDING AND 1 PRECEDING")
+    recent = in_time(by, f"{window} PRECEDING AND 1 PRECEDING")
+    # A month's position is also the number `n` of months that are known before it.
+    known = series.selectExpr("*", f"row_number() {in_time(by)} - 1 AS n").selectExpr(
+        "*",
+        f"sum(actual) {recent} AS recent",
+        f"sum(actual) {earlier} AS plain",
+        f"sum(n * actual) {earlier} AS weighted",
     )
-    n, actual = F.col("n"), F.col("actual").cast("double")
-    slope = slope_of(F.expr("2 * weighted - (n - 1) * plain"), n)
-    average_error = ratio("recent", F.lit(window)) - actual
-    linear_error = ratio("plain", n) + slope * (n + 1) / 2 - actual
-    return (
-        known.where(n >= window)
-        .groupBy(*by)
-        .agg(
-            *named(
-                n_tests=F.count("*").cast("int"),
-                average_mae=F.avg(F.abs(average_error)),
-                linear_mae=F.avg(F.abs(linear_error)),
-                average_bias=F.avg(average_error),
-                linear_bias=F.avg(linear_error),
-            )
-        )
-        .where("n_tests > 0")
+    slope = slope_of("2 * weighted - (n - 1) * plain")
+    average_error = f"double(recent) / {window} - actual"
+    linear_error = f"double(plain) / n + {slope} * (n + 1) / 2 - actual"
+    errors = named(
+        n_tests="int(count(*))",
+        average_mae=f"avg(abs({average_error}))",
+        linear_mae=f"avg(abs({linear_error}))",
+        average_bias=f"avg({average_error})",
+        linear_bias=f"avg({linear_error})",
     )
+    return known.where(f"n >= {window}").groupBy(*by).agg(*errors).where("n_tests > 0")

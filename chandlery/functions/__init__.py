@@ -1,16 +1,55 @@
-"""Column expressions shared by all jobs. They run inside the JVM; there is no Python UDF."""
+"""Builders of Spark SQL expressions, shared by all jobs. There is no Python UDF.
+
+A builder takes SQL text, of which a column name is the simplest, and returns SQL text that is
+safe to use as an operand. So the same rule works in `selectExpr`, in `where` and in a SQL user's
+query, and it reaches the JVM in one call where `Column` objects take a dozen per operator.
+"""
+
+from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+
+def literal(value: str | bool | int | float | Decimal | None) -> str:
+    """A Python value as a SQL constant of the matching type."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+    if isinstance(value, float):
+        return f"{float(value)!r}D"
+    if isinstance(value, Decimal):
+        return f"{value:f}BD"
+    if isinstance(value, int):
+        return str(value)
+    raise TypeError(f"{value!r} has no SQL constant")
+
+
+def literals(values: Iterable) -> str:
+    """Constants separated by commas, for `IN (...)` and `array(...)`."""
+    return ", ".join(map(literal, values))
+
+
+def quoted(name: str) -> str:
+    """Any name as a SQL identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def over(by: Iterable[str] = (), order: str = "", frame: str = "") -> str:
+    """The OVER clause of a window that is partitioned by the named columns."""
+    partition = ", ".join(map(quoted, by))
+    clauses = [partition and f"PARTITION BY {partition}", order and f"ORDER BY {order}", frame]
+    return f"OVER ({' '.join(filter(None, clauses))})"
 
 
-def as_column(column: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(column) if isinstance(column, str) else column
+def named(**expressions: str) -> list[Column]:
+    """Expressions as columns named by their keywords, for `select` and `agg`."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
-def named(**columns: ColumnOrName) -> list[Column]:
-    """Columns named by their keywords, for `select`, `agg` and `struct`."""
-    return [as_column(column).alias(name) for name, column in columns.items()]
+def computed(**expressions: str) -> dict[str, Column]:
+    """Expressions as columns by name, for `withColumns`."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}

@@ -1,11 +1,8 @@
 """Rules that turn the free text of the source systems into typed, canonical values."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from chandlery.functions import ColumnOrName
+from chandlery.functions import literal, literals
 from chandlery.functions.money import to_money
-from chandlery.functions.text import SPACE, fold, title_case, trim
+from chandlery.functions.text import SPACE, fold, matches, substitute, title_case, trim
 
 # The canonical categories, each with the stems that give it away. The first match wins.
 CATEGORY_STEMS = {
@@ -24,58 +21,73 @@ STORE, ONLINE, REPRESENTATIVE = "loja_fisica", "ecommerce", "representante"
 COMPLETED, CANCELLED, RETURNED = "concluida", "cancelada", "devolvida"
 
 
-def parse_price(text: ColumnOrName) -> Column:
+def parse_price(text: str) -> str:
     """Read `R$ 1.234,50` or `1234.5`; a dot separates thousands only where a comma occurs."""
-    bare = F.replace(trim(F.replace(text, F.lit("R$"))), F.lit(" "))
-    number = F.when(bare.contains(","), F.translate(bare, ",.", ".")).otherwise(bare)
-    return F.when(number.rlike(r"^[+-]?(?:\d++\.?\d*|\.\d+)\z"), to_money(number))
+    amount = trim(f"replace({text}, 'R$')")
+    number = f"replace(if(contains({text}, ','), translate({amount}, ',.', '.'), {amount}), ' ')"
+    is_decimal = matches(number, r"^[+-]?(?:\d++\.?\d*|\.\d+)\z")
+    return f"if({is_decimal}, {to_money(number)}, NULL)"
 
 
-def canonical_category(spelling: ColumnOrName) -> Column:
+def canonical_category(spelling: str) -> str:
     """The canonical name behind a spelling; a category without one is kept, in title case."""
     text = trim(spelling)
-    spaced_out = text.rlike(rf"^[^{SPACE}]{{1,2}}(?:{SPACE}++[^{SPACE}]{{1,2}}){{2,}}+\z")
-    joined = F.when(spaced_out, F.regexp_replace(text, SPACE, "")).otherwise(text)
-    folded = fold(joined)
-    matches = [F.when(folded.rlike(stems), name) for name, stems in CATEGORY_STEMS.items()]
-    return F.coalesce(*matches, title_case(joined), F.lit(NO_CATEGORY))
-
-
-def is_valid_email(address: ColumnOrName) -> Column:
-    """Whether an address has the form `name@host.domain`; null is invalid."""
+    spaced_out = matches(text, rf"^[^{SPACE}]{{1,2}}(?:{SPACE}++[^{SPACE}]{{1,2}}){{2,}}+\z")
+    joined = f"if({spaced_out}, {substitute(text, SPACE)}, {text})"
+    cases = " ".join(
+        f"WHEN {matches('plain', stems)} THEN {literal(name)}"
+        for name, stems in CATEGORY_STEMS.items()
+    )
+    # The one-element array gives the folded text a name, so that it is computed only once.
+    canonical = f"transform(array({fold(joined)}), plain -> CASE {cases} END)[0]"
+    return f"coalesce({canonical}, {title_case(joined)}, {literal(NO_CATEGORY)})"
+
+
+def is_valid_email(address: str) -> str:
+    """Whether an address, padded or not, has the form `name@host.domain`; null is invalid."""
     part = f"[^@{SPACE}]"
-    shape = rf"^{part}++@(?={part}++\z){part}+\.{part}"
-    return F.coalesce(trim(address).rlike(shape), F.lit(False))
+    shape = rf"^{SPACE}*+{part}++@(?={part}++{SPACE}*+\z){part}+\.{part}"
+    return f"coalesce({matches(address, shape)}, false)"
 
 
-def person_name(name: ColumnOrName) -> Column:
+def person_name(name: str) -> str:
     """A name without padding, in title case."""
     return title_case(trim(name))
 
 
-def split_location(location: ColumnOrName, state_codes: ColumnOrName) -> tuple[Column, Column]:
+def split_location(location: str, state_codes: str) -> tuple[str, str]:
     """City and state of a location that names them in any order, such as `PB/Cabedelo`.
 
     `state_codes` is the array of valid codes. A hyphen separates only with white space on both
     sides, so hyphenated towns stay whole. Of several states the last one counts.
     """
+    separator = literal(rf"[/,|]|-(?<={SPACE}-)(?={SPACE})")
+    pieces = f"transform(split({trim(location)}, {separator}), piece -> {trim('piece')})"
+    is_state = f"length(piece) <= 2 AND array_contains({state_codes}, upper(piece))"
+    city = f"array_join(filter({pieces}, piece -> piece <> '' AND NOT ({is_state})), ', ')"
+    state = f"upper(try_element_at(filter({pieces}, piece -> {is_state}), -1))"
+    return (
+        f"coalesce(nullif({city}, ''), {literal(NO_CITY)})",
+        f"coalesce({state}, {literal(NO_STATE)})",
+    )
+
+
+def canonical_channel(spelling: str) -> str:
+    """A channel reduced to its plain letters, so `E-commerce` is `ecommerce`; null if none."""
+    letters = substitute(substitute(fold(spelling), "[^a-z]+"), "^lojafisica$", STORE)
+    return _unless_clean(spelling, (STORE, ONLINE, REPRESENTATIVE), f"nullif({letters}, '')")
 
-    def is_state(piece: Column) -> Column:
-        return F.array_contains(state_codes, F.upper(piece))
 
-    cut = F.split(trim(location), rf"[/,|]|-(?<={SPACE}-)(?={SPACE})")
-    pieces = F.array_remove(F.transform(cut, trim), "")
-    city = F.array_join(F.filter(pieces, lambda piece: ~is_state(piece)), ", ")
-    state = F.upper(F.try_element_at(F.filter(pieces, is_state), F.lit(-1)))
-    return F.coalesce(F.nullif(city, F.lit("")), F.lit(NO_CITY)), F.coalesce(state, F.lit(NO_STATE))
+def canonical_status(spelling: str) -> str:
+    """A status without padding, in lower case."""
+    return _unless_clean(spelling, (COMPLETED, CANCELLED, RETURNED), f"lower({trim(spelling)})")
 
 
-def canonical_channel(spelling: ColumnOrName) -> Column:
-    """A channel reduced to its plain letters, so `E-commerce` is `ecommerce`; null if none."""
-    letters = F.regexp_replace(fold(spelling), "[^a-z]+", "")
-    return F.nullif(F.regexp_replace(letters, "^lojafisica$", STORE), F.lit(""))
+def _unless_clean(text: str, clean_values: tuple[str, ...], cleaned: str) -> str:
+    """Spare the great majority of rows, which need no cleaning, the cost of it."""
+    return f"if({text} IN ({literals(clean_values)}), {text}, {cleaned})"
 
 
-def is_finite(value: ColumnOrName) -> Column:
+def is_finite(value: str) -> str:
     """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(value) < float("inf")
+    return f"(abs({value}) < double('infinity'))"

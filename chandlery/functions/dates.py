@@ -1,12 +1,9 @@
 """Reading dates and labelling them, independent of the session's locale and time zone."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from chandlery.functions import ColumnOrName, as_column
-from chandlery.functions.text import SPACE
+from chandlery.functions import literals
+from chandlery.functions.text import SPACE, matches, substitute
 
 # Calendar labels as the reports show them.
 MONTH_NAMES = (
@@ -21,73 +18,83 @@ HIGH_SEASON_MONTHS = (12, 1, 2, 7)
 
 _YEAR = r"((?!0000)\d{4})"
 _DAY_OR_MONTH = r"(\d\d?)"
-_SECONDS_PER_DAY = 86_400
 
 
-def parse_sale_date(text: ColumnOrName) -> Column:
+def parse_sale_date(text: str) -> str:
     """Read `2024-03-09` or `09-03-2024`, padded or without leading zeros; else null.
 
     The two tidy layouts, which are nearly all of the feed, skip the costlier general rewrite.
     """
-    text = as_column(text)
     year_first = f"{_YEAR}-{_DAY_OR_MONTH}-{_DAY_OR_MONTH}"
     day_first = f"{_DAY_OR_MONTH}-{_DAY_OR_MONTH}-{_YEAR}"
     either = rf"^{SPACE}*(?:{year_first}|{day_first}){SPACE}*\z"
-    swapped = F.concat(F.substring(text, 7, 4), F.substring(text, 3, 4), F.substring(text, 1, 2))
-    return (
-        F.when(text.rlike(r"^[1-9]\d\d\d-\d\d-\d\d\z"), text)
-        .when(text.rlike(r"^\d\d-\d\d-[1-9]\d\d\d\z"), swapped)
-        .when(text.rlike(either), F.regexp_replace(text, either, "$1$6-$2$5-$3$4"))
-        .try_cast("date")
+    return _read_date(
+        text,
+        {
+            r"^[1-9]\d\d\d-\d\d-\d\d\z": text,
+            r"^\d\d-\d\d-[1-9]\d\d\d\z": _year_to_front(text),
+            either: substitute(text, either, "$1$6-$2$5-$3$4"),
+        },
     )
 
 
-def parse_price_date(text: Column) -> Column:
+def parse_price_date(text: str) -> str:
     """Read exactly `31/12/2023`, with or without leading zeros; else null."""
     layout = rf"^{_DAY_OR_MONTH}/{_DAY_OR_MONTH}/{_YEAR}\z"
-    return F.when(text.rlike(layout), F.regexp_replace(text, layout, "$3-$2-$1")).try_cast("date")
+    return _read_date(
+        text,
+        {
+            r"^\d\d/\d\d/[1-9]\d\d\d\z": _year_to_front(text),
+            layout: substitute(text, layout, "$3-$2-$1"),
+        },
+    )
+
+
+def _read_date(text: str, as_year_first: Mapping[str, str]) -> str:
+    """The date by the first pattern that matches, each given with its rewrite of the text."""
+    cases = (f"WHEN {matches(text, pattern)} THEN {iso}" for pattern, iso in as_year_first.items())
+    return f"try_cast(CASE {' '.join(cases)} END AS date)"
 
 
-def utc_day(timestamp: ColumnOrName) -> Column:
+def _year_to_front(text: str) -> str:
+    return f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))"
+
+
+def utc_day(timestamp: str) -> str:
     """The day in UTC on which a moment falls."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
 
 
-def date_key(day: ColumnOrName) -> Column:
+def date_key(day: str) -> str:
     """The day as the number yyyymmdd."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
 
-def month_of_key(key: ColumnOrName) -> Column:
+def month_of_key(key: str) -> str:
     """The first day of the month of a yyyymmdd number."""
-    key = as_column(key)
-    return F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, F.lit(1))
+    return f"make_date(int({key} DIV 10000), int({key} DIV 100 % 100), 1)"
 
 
-def month_index(day: ColumnOrName) -> Column:
+def month_index(day: str) -> str:
     """A number that rises by one with each calendar month."""
-    return F.year(day) * 12 + F.month(day)
+    return f"(year({day}) * 12 + month({day}))"
 
 
-def year_month(day: ColumnOrName) -> Column:
+def year_month(day: str) -> str:
     """The month as text, like `2024-03`."""
-    return F.substring(as_column(day).cast("string"), 1, 7)
+    return f"substr(string({day}), 1, 7)"
 
 
-def month_name(day: ColumnOrName) -> Column:
+def month_name(day: str) -> str:
     """The Portuguese name of the day's month."""
-    return _pick(MONTH_NAMES, F.month(day))
+    return f"element_at(array({literals(MONTH_NAMES)}), month({day}))"
 
 
-def weekday_name(day: ColumnOrName, names: Sequence[str] = WEEKDAY_NAMES) -> Column:
+def weekday_name(day: str, names: Sequence[str] = WEEKDAY_NAMES) -> str:
     """The name of the day of the week, from `names` that start on Monday."""
-    return _pick(names, F.weekday(day) + 1)
+    return f"element_at(array({literals(names)}), weekday({day}) + 1)"
 
 
-def in_high_season(month: ColumnOrName) -> Column:
+def in_high_season(month: str) -> str:
     """Whether a month number lies in the boating season."""
-    return as_column(month).isin(*HIGH_SEASON_MONTHS)
-
-
-def _pick(names: Sequence[str], number: Column) -> Column:
-    return F.element_at(F.lit(list(names)), number)
+    return f"({month} IN ({literals(HIGH_SEASON_MONTHS)}))"

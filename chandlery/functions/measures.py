@@ -2,65 +2,65 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, Window
-from pyspark.sql import functions as F
-
-from chandlery.functions import ColumnOrName, as_column, named
+from chandlery.functions import over
 from chandlery.functions.money import MONEY_TOTAL
 
 
-def or_zero(value: ColumnOrName) -> Column:
+def or_zero(value: str) -> str:
     """The value, with 0 in place of null."""
-    return F.coalesce(value, F.lit(0))
+    return f"coalesce({value}, 0)"
+
 
+def only_if(condition: str, value: str) -> str:
+    """The value where the condition holds, else null, which aggregates skip."""
+    return f"if({condition}, {value}, NULL)"
 
-def total(column: ColumnOrName) -> Column:
+
+def total(value: str) -> str:
     """A sum that is 0, not null, when there is nothing to add."""
-    return or_zero(F.sum(column))
+    return or_zero(f"sum({value})")
 
 
-def money_total(column: ColumnOrName) -> Column:
+def money_total(value: str) -> str:
     """`total` of money, in the one type that all reports use for it."""
-    return total(column).cast(MONEY_TOTAL)
+    return f"CAST({total(value)} AS {MONEY_TOTAL})"
 
 
-def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def ratio(part: str, whole: str) -> str:
     """An unrounded quotient; null if the divisor is 0."""
-    return F.try_divide(as_column(part).cast("double"), whole)
+    return f"try_divide(double({part}), {whole})"
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def percent(part: str, whole: str) -> str:
     """An unrounded percentage; null if the base is 0."""
-    return ratio(part, whole) * 100
+    return f"({ratio(part, whole)} * 100)"
 
 
-def percent_change(value: ColumnOrName, earlier: ColumnOrName) -> Column:
+def percent_change(value: str, earlier: str) -> str:
     """The change since an earlier value, as a percentage of that value."""
-    return percent(as_column(value) - as_column(earlier), earlier)
+    return percent(f"{value} - ({earlier})", earlier)
 
 
-def reaches(part: ColumnOrName, whole: ColumnOrName, share: float) -> Column:
-    """Whether one count is at least a share of another, judged in whole numbers."""
-    exact = Fraction(share).limit_denominator(1_000_000)
-    part, whole = as_column(part).cast("bigint"), as_column(whole).cast("bigint")
-    return part * exact.denominator >= whole * exact.numerator
+def share_of_all(value: str, *within: str) -> str:
+    """A group's percentage of all groups. It is a window, so it suits a few groups only."""
+    return percent(value, f"sum({value}) {over(within)}")
 
 
-def share_of_all(column: ColumnOrName, *within: str) -> Column:
-    """A group's percentage of all groups. It is a window, so it suits a few groups only."""
-    return percent(column, F.sum(column).over(Window.partitionBy(*within)))
+def reaches(part: str, whole: str, share: float | Fraction) -> str:
+    """Whether one count is at least a share of another, judged in whole numbers."""
+    exact = Fraction(share).limit_denominator(10_000_000)
+    return f"(bigint({part}) * {exact.denominator} >= bigint({whole}) * {exact.numerator})"
 
 
-def mean(column: ColumnOrName) -> Column:
-    """The unrounded mean of the non-null values; `avg` would round decimals to six places."""
-    return ratio(F.sum(column), F.count(column))
+def mean(value: str) -> str:
+    """The unrounded mean of the non-null values; `avg` would cut decimals to six places."""
+    return ratio(f"sum({value})", f"count({value})")
 
 
-def sales_totals() -> list[Column]:
-    """`net`, `profit`, `quantity` and `n_sales` of a group of fact rows."""
-    return named(
-        net=money_total("net"),
-        profit=money_total("profit"),
-        quantity=total("quantity"),
-        n_sales=F.count("*"),
-    )
+# What nearly every report shows of a group of fact rows.
+SALES_TOTALS = {
+    "net": money_total("net"),
+    "profit": money_total("profit"),
+    "quantity": total("quantity"),
+    "n_sales": "count(*)",
+}

@@ -1,32 +1,31 @@
-"""Money is decimal, rounds half away from zero, and becomes null where it does not fit."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from chandlery.functions import ColumnOrName, as_column
+"""Money is decimal, is rounded half away from zero, and becomes null where it does not fit."""
 
 MONEY = "decimal(14,2)"
 MONEY_TOTAL = "decimal(24,2)"
 
 
-def to_money(value: ColumnOrName) -> Column:
+def to_money(value: str) -> str:
     """Whole cents; a double counts as it is written in decimal, so 2.675 becomes 2.68."""
-    return as_column(value).try_cast(MONEY)
+    return f"try_cast({value} AS {MONEY})"
+
+
+def to_money_total(value: str) -> str:
+    """Whole cents, in the wider type that reports use for summed amounts."""
+    return f"try_cast({value} AS {MONEY_TOTAL})"
 
 
-def margin_pct(profit: ColumnOrName, revenue: ColumnOrName) -> Column:
+def margin_pct(profit: str, revenue: str) -> str:
     """One amount as a percentage of another, to two places; null if the revenue is 0.
 
-    Spark keeps 17 places of this quotient, which is enough to round any two amounts correctly.
+    Spark keeps 17 places of this quotient, which is enough to get any two amounts right.
     """
-    return to_money(F.try_divide(as_column(profit) * 100, revenue))
+    return to_money(f"try_divide(({profit}) * 100, {revenue})")
 
 
-def total_margin_pct(profit: ColumnOrName, revenue: ColumnOrName) -> Column:
-    """`margin_pct` for summed amounts, whose quotient Spark would round twice.
+def total_margin_pct(profit: str, revenue: str) -> str:
+    """`margin_pct` for summed amounts, of whose quotient Spark keeps too few places.
 
-    Taking off the remainder first cuts the percentage after its third place without rounding.
+    Taking off the remainder first cuts the percentage after its third place, exactly.
     """
-    scaled = as_column(profit) * 100_000
-    thousandths = F.try_divide(scaled - F.try_mod(scaled, revenue), revenue)
-    return (thousandths / 1000).try_cast(MONEY_TOTAL)
+    scaled = f"({profit}) * 100000"
+    return to_money_total(f"try_divide({scaled} - try_mod({scaled}, {revenue}), {revenue}) / 1000")

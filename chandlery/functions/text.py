@@ -2,10 +2,7 @@
 
 import unicodedata
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from chandlery.functions import ColumnOrName
+from chandlery.functions import literal
 
 # The characters with Unicode's White_Space property, and the same set as a pattern.
 WHITE_SPACE = (
@@ -22,28 +19,35 @@ _PLAIN_LETTERS = {
 }
 
 
-def trim(text: ColumnOrName) -> Column:
-    """Remove Unicode white space from both ends; Spark's own `trim` only knows the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def matches(text: str, pattern: str) -> str:
+    """Whether a Java regular expression occurs in the text."""
+    return f"regexp_like({text}, {literal(pattern)})"
 
 
-def fold(text: ColumnOrName) -> Column:
-    """Lower-case text and drop its accents, composed or not, so that spellings compare equal."""
-    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.regexp_replace(plain, r"\p{Mn}", "")
+def substitute(text: str, pattern: str, replacement: str = "") -> str:
+    """The text with every match of a Java regular expression replaced."""
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
-def title_case(text: ColumnOrName) -> Column:
-    """Capitalise each run of letters, also after hyphens and apostrophes, unlike `initcap`."""
+def trim(text: str) -> str:
+    """Remove Unicode white space from both ends; Spark's own `trim` only knows the plain space."""
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
+
 
-    def capitalise(run: Column) -> Column:
-        word = F.concat(F.upper(F.substring(run, 1, 1)), F.substr(F.lower(run), _second(run)))
-        return F.when(run.rlike(r"^\p{L}"), word).otherwise(run)
+def fold(text: str) -> str:
+    """Lower-case text and drop its accents, composed or not, so that spellings compare equal."""
+    accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
+    return substitute(f"translate(lower({text}), '{accented}', '{plain}')", r"\p{Mn}")
 
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(F.transform(runs, capitalise), "")
 
+def title_case(text: str) -> str:
+    """Capitalise each run of letters, also after hyphens and apostrophes.
 
-def _second(word: Column) -> Column:
-    """Where the second letter starts once the word is lower case; one letter may become two."""
-    return F.length(F.lower(F.substring(word, 1, 1))) + 1
+    The much faster `initcap` does the same where there are only common letters and spaces.
+    """
+    simple = matches(text, r"^[A-Za-zÀ-ÖØ-Þà-öø-þ ]*+\z")
+    runs = literal(r"\p{L}+|\P{L}+")
+    is_word = matches("run", r"^\p{L}")
+    word = "upper(left(run, 1)) || substr(lower(run), length(lower(left(run, 1))) + 1)"
+    pieces = f"transform(regexp_extract_all({text}, {runs}, 0), run -> if({is_word}, {word}, run))"
+    return f"if({simple}, initcap({text}), array_join({pieces}, ''))"

@@ -3,8 +3,8 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from chandlery.functions import computed
 from chandlery.incremental import tables
 from chandlery.ingest.feeds import DELIVERY_ORDER
 from chandlery.layers import gold, silver
@@ -14,6 +14,8 @@ from chandlery.operators.reshape import union_all
 from chandlery.sources.lake import Lake
 from chandlery.sources.scratch import materialize
 
+_DETAILS = f"struct({', '.join(tables.CUSTOMER_DETAILS)})"
+
 
 def unseen_sales(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered sales, cleaned and with their `file_id`, whose `sale_id` is not yet stored."""
@@ -38,29 +40,26 @@ def upsert_customers(lake: Lake, delivered: DataFrame, states: DataFrame) -> Non
     A row remembers its record, so the order of loads does not matter, and its `original` details.
     """
     updates = silver.clean_customers(delivered, states, DELIVERY_ORDER).drop("raw_location")
-    untouched = F.when(F.isnull("file_id"), F.struct(*tables.CUSTOMER_DETAILS))
-    stored = lake.read(tables.DIM_CUSTOMERS)
-    stored = stored.withColumn("first_seen", untouched.otherwise(F.col("original"))).drop("original")
+    stored = lake.read(tables.DIM_CUSTOMERS).selectExpr(
+        "* EXCEPT (original)", f"if(file_id IS NULL, {_DETAILS}, original) AS first_seen"
+    )
     merged = last_per_key(
         union_all([stored, updates]),
         "customer_id",
         sort_key(DELIVERY_ORDER),
-        original=F.max("first_seen"),
+        original="max(first_seen)",
     )
     lake.update({tables.DIM_CUSTOMERS: merged})
 
 
 def customer_changes(customers: DataFrame) -> DataFrame:
     """The stored dimension, with the `change` of each customer since it was built."""
-    change = (
-        F.when(F.isnull("file_id"), "unchanged")
-        .when(F.isnull("original"), "inserted")
-        .when(F.col("original") == F.struct(*tables.CUSTOMER_DETAILS), "unchanged")
-        .otherwise("updated")
-    )
-    return customers.select(
-        "customer_id", *tables.CUSTOMER_DETAILS, change.alias("change"), "file_id"
-    )
+    change = f"""CASE
+        WHEN file_id IS NULL OR original = {_DETAILS} THEN 'unchanged'
+        WHEN original IS NULL THEN 'inserted'
+        ELSE 'updated'
+    END AS change"""
+    return customers.selectExpr("customer_id", *tables.CUSTOMER_DETAILS, change, "file_id")
 
 
 def restate_costs(
@@ -71,25 +70,23 @@ def restate_costs(
     Only the years with such sales are rewritten. The sales whose cost changed are kept in
     `restated_sales` until the next load that brings a newer cost.
     """
-    usd = silver.latest_usd_price("historic_data").alias("unit_cost_usd")
+    usd = silver.latest_usd_price("historic_data")
     offers = (
-        delivered.select("product_id", usd, *DELIVERY_ORDER)
-        .withColumn("unit_cost_brl", silver.in_reais("unit_cost_usd", exchange_rate))
+        delivered.selectExpr("product_id", f"{usd} AS unit_cost_usd", *DELIVERY_ORDER)
+        .withColumns(computed(unit_cost_brl=silver.in_reais("unit_cost_usd", exchange_rate)))
         .where("unit_cost_brl IS NOT NULL")
     )
-    stored = lake.read(tables.SILVER_COSTS).withColumn("stored", F.lit(True))
-    costs = materialize(
-        last_per_key(
-            union_all([stored, offers]), "product_id", sort_key([*DELIVERY_ORDER, "stored"])
-        )
-    )
+    stored = lake.read(tables.SILVER_COSTS).selectExpr("*", "true AS stored")
+    # A stored cost outranks the very record that it came from.
+    order = sort_key([*DELIVERY_ORDER, "stored"])
+    costs = materialize(last_per_key(union_all([stored, offers]), "product_id", order))
     newer = costs.where("stored IS NULL").select("product_id", "unit_cost_brl")
     if lake.holds(tables.RESTATED_SALES) and newer.isEmpty():
         return
 
     fact = lake.read(tables.FACT_SALES)
     affected = lookup(fact, newer, "product_id", "left_semi")
-    before = {"old_cost": F.col("cost"), "old_profit": F.col("profit")}
+    before = computed(old_cost="cost", old_profit="profit")
     restated = gold.with_profit(affected.withColumns(before), newer)
     others = lookup(fact, newer, "product_id", "left_anti")
     others = lookup(others, affected.select("year").distinct(), "year", "left_semi")

@@ -1,13 +1,12 @@
 """Stored counts of the customers who bought each pair of products, kept current load by load."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chandlery.functions import named
-from chandlery.functions.measures import or_zero, total
+from chandlery.functions import computed, literal, named
+from chandlery.functions.measures import total
 from chandlery.incremental.merge import unseen_sales
 from chandlery.operators.joins import lookup
-from chandlery.operators.reshape import constant_rows, union_all
+from chandlery.operators.reshape import union_all
 from chandlery.recommend import pairs
 from chandlery.recommend.pairs import PAIR
 from chandlery.recommend.purchases import PURCHASE
@@ -45,9 +44,9 @@ class PairCounts:
         """Count the pairs of the sales so far."""
         purchases = self.purchases.write(0, _purchases(self.sales.write(0, sales)))
         largest = next(iter(pairs.largest_baskets(purchases, self.block)), None)
-        customer = {"customer_id": F.lit(largest).cast("bigint")}
-        self.lake.write(SET_ASIDE, constant_rows(self.lake.spark, [customer]))
-        everything = purchases.withColumn("fresh", F.lit(True))
+        customer = self.lake.spark.sql(f"SELECT bigint({literal(largest)}) AS customer_id")
+        self.lake.write(SET_ASIDE, customer)
+        everything = purchases.selectExpr("*", "true AS fresh")
         self._merge(0, everything, everything, largest)
 
     def add(self, delivered: DataFrame) -> None:
@@ -59,7 +58,8 @@ class PairCounts:
         old = self.purchases.read(before=load)
         fresh = self.purchases.write(load, _purchases(sales).join(old, PURCHASE, "left_anti"))
         purchases = old.selectExpr("*", "false AS fresh").union(fresh.selectExpr("*", "true"))
-        touched = lookup(purchases, fresh.select("customer_id").distinct(), "customer_id", "left_semi")
+        buyers = fresh.select("customer_id").distinct()
+        touched = lookup(purchases, buyers, "customer_id", "left_semi")
         self._merge(load, touched, purchases, self.lake.read(SET_ASIDE).first().customer_id)
 
     def current(self) -> DataFrame:
@@ -69,24 +69,23 @@ class PairCounts:
     def _merge(
         self, load: int, touched: DataFrame, purchases: DataFrame, set_aside: int | None
     ) -> None:
-        listed = touched.where(~F.col("customer_id").eqNullSafe(set_aside))
         gains = (
-            pairs.list_pairs(listed, self.block)
+            pairs.list_pairs(pairs.all_but(touched, set_aside), self.block)
             .where("a.fresh OR b.fresh")
             .selectExpr("a.product_id AS product_a", "b.product_id AS product_b", "1 AS gain")
         )
         merged = (
             union_all([self.counts.batch(load - 1), gains])
             .groupBy(*PAIR)
-            .agg(*named(stored=F.max("customers_after"), gain=total("gain")))
+            .agg(*named(stored="max(customers_after)", gain=total("gain")))
         )
-        before, gain = or_zero("stored"), F.col("gain")
+        before, gain = "coalesce(stored, 0)", "gain"
         if set_aside is not None:
             merged = pairs.look_up_pairs(merged, purchases, set_aside)
-            had_both = or_zero(F.expr("int(NOT a.fresh) * int(NOT b.fresh)"))
-            has_both = F.expr("int(a IS NOT NULL AND b IS NOT NULL)")
-            before, gain = F.coalesce("stored", had_both), gain + has_both - had_both
-        counts = {"customers_before": before, "customers_after": before + gain}
+            had_both = "if(NOT a.fresh AND NOT b.fresh, 1, 0)"
+            has_both = "if(a IS NOT NULL AND b IS NOT NULL, 1, 0)"
+            before, gain = f"coalesce(stored, {had_both})", f"gain + {has_both} - {had_both}"
+        counts = computed(customers_before=before, customers_after=f"{before} + {gain}")
         self.counts.write(load, merged.withColumns(counts))
 
 

@@ -6,77 +6,78 @@ read exactly as it was written or refused with a reason, and can be traced to it
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chandlery.functions import named
+from chandlery.functions import literal
 from chandlery.functions.cleaning import is_finite
+from chandlery.functions.measures import only_if
+from chandlery.functions.text import matches
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_LINE_END = r"\r?\n"
+_NUMBERS = {"int": r"^-?\d++\z", "bigint": r"^-?\d++\z", "double": r"^-?\d++(?:\.\d++)?\z"}
 
 
 def read_lines(files: DataFrame, fields: Mapping[str, str], key: str) -> DataFrame:
     """Replace each file's `content` by its lines; see `Feed.read` for the columns added."""
-    header = rf"^\x{{FEFF}}?{','.join(fields)}(?:\r?\n|\z)"
+    header = rf"^\x{{FEFF}}?{','.join(fields)}(?:{_LINE_END}|\z)"
+    lines = only_if("sound", f"split(content, {literal(_LINE_END)})")
     passed = [name for name in files.columns if name != "content"]
-    lines = (
-        files.withColumn("sound", F.col("content").rlike(header))
-        .select(*passed, "sound", F.posexplode_outer(_lines_of_sound_file()).alias("index", "line"))
+    return (
+        files.selectExpr("*", f"{matches('content', header)} AS sound")
+        .selectExpr(*passed, "sound", f"posexplode_outer({lines}) AS (index, line)")
         .where("index IS NULL OR line <> ''")
-        # The header's row stays, emptied, so that a file without records is still seen.
-        .withColumn("line", F.when(F.col("index") > 0, F.col("line")))
-        .withColumn("cells", _split(F.col("line")))
-        .withColumns({f"text_{name}": _unquote(place) for place, name in enumerate(fields)})
-        .withColumns({name: _typed(F.col(f"text_{name}"), kind) for name, kind in fields.items()})
-        .withColumn("reason", _fault(fields, key))
+        # The header's row stays, without a number, so that a file without records is still seen.
+        .selectExpr("*", "if(index > 0, index + 1, NULL) AS record_no", f"{_cells()} AS cells")
+        .selectExpr("*", *(f"{_text(place)} AS text_{name}" for place, name in enumerate(fields)))
+        .selectExpr("*", *(f"{_typed(name, kind)} AS {name}" for name, kind in fields.items()))
+        .selectExpr("*", f"{_fault(fields, key)} AS reason")
+        .selectExpr(
+            *passed,
+            "sound",
+            "record_no",
+            f"struct({', '.join(fields)}) AS record",
+            "reason",
+            "if(reason IS NOT NULL, line, NULL) AS raw",
+        )
     )
-    return lines.select(
-        *passed,
-        "sound",
-        *named(
-            record_no=F.when(F.col("index") > 0, F.col("index") + 1),
-            record=F.struct(*fields),
-            reason="reason",
-            raw=F.when(F.col("reason").isNotNull(), F.col("line")),
-        ),
-    )
-
 
-def _lines_of_sound_file() -> Column:
-    return F.when(F.col("sound"), F.split("content", r"\r?\n"))
 
-
-def _split(line: Column) -> Column:
+def _cells() -> str:
     """The fields of a line, still in their quotes; null if a quote is out of place."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    well_formed = line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted)
+    well_formed = matches("line", rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    next_field = literal(rf"\G({_FIELD}),")
+    return f"""CASE
+        WHEN NOT contains(line, '"') THEN split(line, ',')
+        WHEN {well_formed} THEN regexp_extract_all(line || ',', {next_field}, 1)
+    END"""
 
 
-def _unquote(place: int) -> Column:
-    cell = F.get("cells", place)
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
+def _text(place: int) -> str:
+    cell = f"get(cells, {place})"
+    return f"""CASE
+        WHEN {cell} IN ('', '""') THEN NULL
+        WHEN startswith({cell}, '"') THEN replace(substr({cell}, 2, length({cell}) - 2), '""', '"')
+        ELSE {cell}
+    END"""
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _typed(name: str, kind: str) -> str:
+    text = f"text_{name}"
     if kind == "string":
         return text
-    number = text.try_cast(kind)
-    if kind == "double":
-        return F.when(text.rlike(r"^-?\d++(?:\.\d++)?\z") & is_finite(number), number)
-    return F.when(text.rlike(r"^-?\d++\z"), number)
+    number = f"try_cast({text} AS {kind})"
+    fits = is_finite(number) if kind == "double" else "true"
+    return only_if(f"{matches(text, _NUMBERS[kind])} AND {fits}", number)
 
 
-def _fault(fields: Mapping[str, str], key: str) -> Column:
+def _fault(fields: Mapping[str, str], key: str) -> str:
     unread = " OR ".join(f"text_{name} IS NOT NULL AND {name} IS NULL" for name in fields)
-    return F.expr(
-        f"""CASE
-            WHEN NOT sound THEN 'wrong_header'
-            WHEN line IS NULL THEN NULL
-            WHEN cells IS NULL THEN 'stray_quote'
-            WHEN size(cells) <> {len(fields)} THEN 'wrong_field_count'
-            WHEN {unread} THEN 'bad_number'
-            WHEN {key} IS NULL THEN 'missing_key'
-        END"""
-    )
+    return f"""CASE
+        WHEN NOT sound THEN 'wrong_header'
+        WHEN record_no IS NULL THEN NULL
+        WHEN cells IS NULL THEN 'stray_quote'
+        WHEN size(cells) <> {len(fields)} THEN 'wrong_field_count'
+        WHEN {unread} THEN 'bad_number'
+        WHEN {key} IS NULL THEN 'missing_key'
+    END"""

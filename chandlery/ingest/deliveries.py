@@ -4,12 +4,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chandlery.functions import named
+from chandlery.functions import literal
 from chandlery.ingest.feeds import FEEDS, LOAD_REPORT, QUARANTINE, Feed, load_report, refused
 from chandlery.operators.ranking import ranked
-from chandlery.operators.reshape import constant_rows, union_all
+from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
 from chandlery.sources import files
 from chandlery.sources.lake import Lake
@@ -33,25 +32,21 @@ def delivered_files(spark: SparkSession, source: str, feeds: Sequence[Feed] = FE
 
 
 def _plain_files(spark: SparkSession, root: str, feed: Feed, alone: bool) -> DataFrame:
+    dataset = f"{literal(feed.dataset)} AS dataset"
     folder = f"{root}/{feed.dataset}"
     if not files.exists(spark, folder):
         if not alone:
-            missing = {
-                "dataset": feed.dataset,
-                "file_name": folder,
-                "dropped_at": F.current_timestamp(),
-                "content": F.lit(None).cast("string"),
-            }
-            return constant_rows(spark, [missing])
+            return spark.sql(
+                f"SELECT {dataset}, {literal(folder)} AS file_name, now() AS dropped_at,"
+                " string(NULL) AS content"
+            )
         folder = root
     reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{feed.extension}")
-    return reader.load(folder).select(
-        *named(
-            dataset=F.lit(feed.dataset),
-            file_name="path",
-            dropped_at="modificationTime",
-            content=F.make_valid_utf8(F.col("content").cast("string")),
-        )
+    return reader.load(folder).selectExpr(
+        dataset,
+        "path AS file_name",
+        "modificationTime AS dropped_at",
+        "make_valid_utf8(string(content)) AS content",
     )
 
 

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chandlery.functions import named
+from chandlery.functions import literal, literals, named
 from chandlery.ingest.csv_files import read_lines
 from chandlery.ingest.json_files import read_elements
 from chandlery.operators.reshape import union_all
@@ -67,13 +66,13 @@ class Feed:
         file alone. A refused record or file has a `reason`, a refused record also its `raw`
         text. The typed values are in a column named after the dataset.
         """
-        own = files.where(F.col("dataset") == self.dataset).select(*_FILE, "content")
+        own = files.where(f"dataset = {literal(self.dataset)}").selectExpr(*_FILE, "content")
         return self.parse(own, self.fields, self.key).withColumnRenamed("record", self.dataset)
 
     def good_rows(self, records: DataFrame) -> DataFrame:
         """This feed's accepted records, as rows of its bronze table."""
-        own = records.where(F.col("dataset") == self.dataset).where(_IS_GOOD)
-        return own.select(*DELIVERY_ORDER, f"{self.dataset}.*")
+        own = records.where(f"dataset = {literal(self.dataset)} AND {_IS_GOOD}")
+        return own.selectExpr(*DELIVERY_ORDER, f"{self.dataset}.*")
 
 
 SALES = Feed("sales", tables.SALE_FIELDS, "id", "csv", read_lines)
@@ -85,23 +84,25 @@ FEEDS = (SALES, PRODUCTS, CUSTOMERS, COSTS)
 
 def read_all(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The records of all files, as `Feed.read` gives them. A file of no known feed is refused."""
-    came = F.col("content").isNotNull()
-    strangers = files.where(~F.col("dataset").isin([feed.dataset for feed in feeds])).select(
-        *_FILE, *named(sound=F.when(came, False), reason=F.when(came, "unknown_dataset"))
+    known = literals(feed.dataset for feed in feeds)
+    strangers = files.where(f"dataset NOT IN ({known})").selectExpr(
+        *_FILE,
+        "if(content IS NOT NULL, false, NULL) AS sound",
+        "if(content IS NOT NULL, 'unknown_dataset', NULL) AS reason",
     )
     return union_all([*(feed.read(files) for feed in feeds), strangers])
 
 
 def refused(records: DataFrame) -> DataFrame:
     """The quarantine's rows: each missing or broken file, and each bad record of a sound one."""
-    reason = F.when(F.col("sound").isNull(), "missing_file").otherwise(F.col("reason"))
-    explained = records.withColumn("reason", reason).where("reason IS NOT NULL")
-    return explained.select(*QUARANTINE.columns)
+    return records.where("sound IS NULL OR reason IS NOT NULL").selectExpr(
+        "file_id", "dataset", "record_no", "coalesce(reason, 'missing_file') AS reason", "raw"
+    )
 
 
 def load_report(records: DataFrame) -> DataFrame:
     """One row per file: whether it `loaded`, `failed` or is `missing`, and its record counts."""
-    status = F.expr("CASE WHEN sound THEN 'loaded' WHEN NOT sound THEN 'failed' ELSE 'missing' END")
-    return records.groupBy(*_FILE, status.alias("status")).agg(
-        *named(n_records=F.count("record_no"), n_good=F.count_if(F.expr(_IS_GOOD)))
+    status = "CASE WHEN sound THEN 'loaded' WHEN NOT sound THEN 'failed' ELSE 'missing' END"
+    return records.groupBy(*_FILE, *named(status=status)).agg(
+        *named(n_records="count(record_no)", n_good=f"count_if({_IS_GOOD})")
     )

@@ -5,10 +5,7 @@ writes a quarantine and a load report, and no missing or broken file stops it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chandlery.functions import named
-from chandlery.functions.measures import or_zero
 from chandlery.ingest import feeds
 from chandlery.ingest.deliveries import delivered_files, ingest_feed, store_records
 from chandlery.sources.lake import Lake
@@ -45,9 +42,11 @@ def ingest_costs_json(spark: SparkSession, source: str, target: str | None = Non
     A record without entries is listed once, as entry 0.
     """
     costs = ingest_feed(spark, source, feeds.COSTS, Lake(spark, target))
-    return costs.select("*", F.posexplode_outer("historic_data").alias("index", "entry")).select(
+    entries = costs.selectExpr("*", "posexplode_outer(historic_data) AS (index, entry)")
+    return entries.selectExpr(
         "file_id",
-        *named(position="record_no", entry_no=or_zero(F.col("index") + 1)),
+        "record_no AS position",
+        "coalesce(index + 1, 0) AS entry_no",
         "product_id",
         "entry.*",
     )

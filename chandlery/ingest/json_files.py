@@ -6,11 +6,11 @@ Parsing into variants keeps each value's own type, so each record and member is
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from chandlery.functions import named
+from chandlery.functions.measures import only_if
+from chandlery.functions.text import matches
 
 # The variant types that a member of each declared type may have.
 _ACCEPTED = {"string": "^STRING", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
@@ -22,67 +22,57 @@ def read_elements(files: DataFrame, fields: Mapping[str, str], key: str) -> Data
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     passed = [name for name in files.columns if name != "content"]
-    fault = F.expr(
-        f"""CASE
-            WHEN NOT sound THEN 'invalid_json'
-            WHEN index IS NULL OR record.{key} IS NOT NULL THEN NULL
-            WHEN startswith(to_json(element), '{{') THEN 'missing_key'
-            ELSE 'not_an_object'
-        END"""
-    )
+    fault = f"""CASE
+        WHEN NOT sound THEN 'invalid_json'
+        WHEN index IS NULL OR record.{key} IS NOT NULL THEN NULL
+        WHEN startswith(to_json(element), '{{') THEN 'missing_key'
+        ELSE 'not_an_object'
+    END"""
     return (
-        files.withColumn("elements", _elements(F.col("content")))
-        .select(
-            *passed,
-            F.when(F.col("content").isNotNull(), F.col("elements").isNotNull()).alias("sound"),
-            "elements",
-        )
-        .select(*passed, "sound", F.posexplode_outer("elements").alias("index", "element"))
-        .withColumn("record", _typed(F.col("element"), schema))
-        .withColumn("reason", fault)
-        .select(
+        _with_elements(files)
+        .selectExpr("*", "if(content IS NOT NULL, elements IS NOT NULL, NULL) AS sound")
+        .selectExpr(*passed, "sound", "posexplode_outer(elements) AS (index, element)")
+        .selectExpr("*", f"{_typed('element', schema)} AS record")
+        .selectExpr("*", f"{fault} AS reason")
+        .selectExpr(
             *passed,
             "sound",
-            *named(
-                record_no=F.col("index") + 1,
-                record="record",
-                reason="reason",
-                raw=F.when(F.col("reason").isNotNull(), F.to_json("element")),
-            ),
+            "index + 1 AS record_no",
+            "record",
+            "reason",
+            "if(reason IS NOT NULL, to_json(element), NULL) AS raw",
         )
     )
 
 
-def _elements(content: Column) -> Column:
-    """The elements of an array, or a lone object as the only one; null for any other content.
+def _with_elements(files: DataFrame) -> DataFrame:
+    """Add the `elements` of an array, or a lone object as the only one; null for other content.
 
     The parser stops after the first value and ignores what follows. So the content is parsed
-    with a checksum of itself behind it, and is whole only if the parser arrives at that.
+    with a checksum of itself behind it, and is one whole value only if that comes next.
     """
-    listed = F.when(content.rlike(r"^\s*\["), content).when(
-        content.rlike(r"^\s*\{"), F.concat(F.lit("["), content, F.lit("]"))
-    )
-    checksum = F.xxhash64(content).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), listed, F.lit(","), checksum, F.lit("]")))
-    elements = F.try_variant_get(sealed, "$[0]", "array<variant>")
-    whole = F.try_variant_get(sealed, "$[1]", "string") == checksum
-    one_value = content.rlike(r"^\s*\[") | (F.size(elements) == 1)
-    return F.when(whole & one_value, elements)
+    is_array, is_object = matches("content", r"^\s*\["), matches("content", r"^\s*\{")
+    elements = f"""CASE
+        WHEN NOT try_variant_get(sealed, '$[1]', 'bigint') <=> xxhash64(content) THEN NULL
+        WHEN {is_array} THEN try_variant_get(sealed, '$[0]', 'array<variant>')
+        WHEN {is_object} THEN array(try_variant_get(sealed, '$[0]'))
+    END"""
+    sealed = "try_parse_json(concat('[', content, ',', xxhash64(content), ']')) AS sealed"
+    return files.selectExpr("*", sealed).selectExpr("*", f"{elements} AS elements")
 
 
-def _typed(value: Column, kind: DataType) -> Column:
+def _typed(value: str, kind: DataType) -> str:
     """A variant in its declared type; any part that has another type becomes null."""
     if isinstance(kind, StructType):
-        members = {
-            member.name: _typed(
-                F.try_variant_get(value, f"$.{member.name}", "variant"), member.dataType
-            )
+        members = (
+            _typed(f"try_variant_get({value}, '$.{member.name}')", member.dataType)
+            + f" AS {member.name}"
             for member in kind
-        }
-        return F.when(~F.is_variant_null(value), F.struct(*named(**members)))
+        )
+        return only_if(f"NOT is_variant_null({value})", f"struct({', '.join(members)})")
     if isinstance(kind, ArrayType):
-        items = F.try_variant_get(value, "$", "array<variant>")
-        return F.transform(items, lambda item: _typed(item, kind.elementType))
+        items = f"try_variant_get({value}, '$', 'array<variant>')"
+        return f"transform({items}, item -> {_typed('item', kind.elementType)})"
     name = kind.simpleString()
-    accepted = F.schema_of_variant(value).rlike(_ACCEPTED[name])
-    return F.when(accepted, F.try_variant_get(value, "$", name))
+    accepted = matches(f"schema_of_variant({value})", _ACCEPTED[name])
+    return only_if(accepted, f"try_variant_get({value}, '$', '{name}')")

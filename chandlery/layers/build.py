@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from chandlery.layers import gold, silver, tables
 from chandlery.session import concurrently
@@ -36,8 +35,7 @@ def write_silver(
 def write_fact(lake: Lake, fact: DataFrame) -> DataFrame:
     """Store the sales fact and report how many of its sales lose money."""
     audit = Observation()
-    losses = F.expr("count_if(profit < 0)")
-    counted = observe(fact, audit, sales=F.count("*"), loss_making_sales=losses)
+    counted = observe(fact, audit, sales="count(*)", loss_making_sales="count_if(profit < 0)")
     return lake.write(tables.FACT_SALES, counted, audit)
 
 

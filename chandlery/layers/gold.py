@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chandlery.functions import dates, named
-from chandlery.functions.cleaning import ONLINE, STORE
-from chandlery.functions.money import MONEY, margin_pct, to_money
+from chandlery.functions import computed, dates, literal
+from chandlery.functions.cleaning import ONLINE, STORE, canonical_status
+from chandlery.functions.money import margin_pct, to_money
 from chandlery.functions.text import trim
 from chandlery.layers.silver import ROW_ORDER
 from chandlery.layers.tables import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
@@ -20,34 +19,35 @@ STORE_STATE = "SC"
 
 def dim_customers(customers: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
     """Exactly one row per customer: the first silver row, taken whole."""
-    return first_per_key(customers, "customer_id", sort_key(order)).select(*DIM_CUSTOMERS.columns)
+    first_rows = first_per_key(customers, "customer_id", sort_key(order))
+    return first_rows.selectExpr(*DIM_CUSTOMERS.columns)
 
 
 def dim_products(products: DataFrame, costs: DataFrame) -> DataFrame:
     """The catalogue with each product's latest import cost and its margin at list price."""
-    margin = margin_pct(F.col("list_price") - F.col("unit_cost_brl"), "list_price")
+    margin = margin_pct("list_price - unit_cost_brl", "list_price")
     return (
         products.join(costs, "product_id", "left")
-        .withColumn("unit_margin_pct", margin)
-        .select(*DIM_PRODUCTS.columns)
+        .withColumns(computed(unit_margin_pct=margin))
+        .selectExpr(*DIM_PRODUCTS.columns)
     )
 
 
 def with_channel(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `channel`. The feed has none, so buyers from the store's state count as store sales."""
-    channel = F.when(F.col("state") == STORE_STATE, STORE).otherwise(ONLINE)
+    channel = f"if(state = {literal(STORE_STATE)}, {literal(STORE)}, {literal(ONLINE)})"
     located = lookup(sales, customers.select("customer_id", "state"), "customer_id")
-    return located.withColumn("channel", channel).drop("state")
+    return located.selectExpr("* EXCEPT (state)", f"{channel} AS channel")
 
 
 def with_profit(sales: DataFrame, costs: DataFrame) -> DataFrame:
     """Set `net`, `cost`, `profit` and `margin_pct` from each product's latest unit cost."""
-    cost = to_money(F.col("quantity") * F.col("unit_cost_brl"))
+    cost = to_money("quantity * unit_cost_brl")
     return (
         lookup(sales, costs.select("product_id", "unit_cost_brl"), "product_id")
-        .withColumns({"discount_value": F.lit(0).cast(MONEY), "net": F.col("gross"), "cost": cost})
-        .withColumn("profit", to_money(F.col("net") - F.col("cost")))
-        .withColumn("margin_pct", margin_pct("profit", "net"))
+        .withColumns(computed(discount_value=to_money("0"), net="gross", cost=cost))
+        .withColumns(computed(profit=to_money("net - cost")))
+        .withColumns(computed(margin_pct=margin_pct("profit", "net")))
         .drop("unit_cost_brl")
     )
 
@@ -56,7 +56,8 @@ def fact_sales(
     sales: DataFrame, customers: DataFrame, costs: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One fact row per silver sale. `customers` is the dimension; `keep` names further columns."""
-    return with_profit(with_channel(sales, customers), costs).select(*FACT_SALES.columns, *keep)
+    enriched = with_profit(with_channel(sales, customers), costs)
+    return enriched.selectExpr(*FACT_SALES.columns, *keep)
 
 
 def with_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -66,19 +67,18 @@ def with_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame)
 
 def dashboard_frame(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The star as one table with display labels. Channel and status are tidied on the way."""
-    return with_dimensions(fact, customers, products).select(
+    return with_dimensions(fact, customers, products).selectExpr(
         "sale_id",
         "sale_date",
         "year",
         "month",
-        *named(
-            year_month=dates.year_month("sale_date"),
-            month_name=F.substring(dates.month_name("sale_date"), 1, 3),
-            weekday_name=dates.weekday_name("sale_date"),
-        ),
+        f"{dates.year_month('sale_date')} AS year_month",
+        f"left({dates.month_name('sale_date')}, 3) AS month_name",
+        f"{dates.weekday_name('sale_date')} AS weekday_name",
         "customer_id",
         "product_id",
-        *named(channel=trim("channel"), status=F.lower(trim("status"))),
+        f"{trim('channel')} AS channel",
+        f"{canonical_status('status')} AS status",
         "quantity",
         "net",
         "profit",

@@ -7,11 +7,11 @@ cleaning removed or flagged while the result is being written.
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chandlery.functions import ColumnOrName, cleaning, dates, named
-from chandlery.functions.measures import total
+from chandlery.functions import cleaning, dates, literal
+from chandlery.functions.measures import only_if, total
 from chandlery.functions.money import to_money
 from chandlery.functions.text import trim
 from chandlery.operators.dedup import first_per_key, sort_key
@@ -22,6 +22,8 @@ ROW_ORDER = ("row_no",)
 # Reais per US dollar, averaged over 2023 and 2024.
 EXCHANGE_RATE = Decimal("5.10")
 
+_COPIES = {"rows_read": total("n_copies"), "repeats_removed": total("n_copies - 1")}
+
 
 def clean_sales(
     bronze: DataFrame,
@@ -34,74 +36,64 @@ def clean_sales(
     `keep` names bronze columns to carry along. The feed holds only completed sales without
     discounts, so status and discount are constants.
     """
-    copies = bronze.select(
+    copies = bronze.selectExpr(
         "id",
         "id_client",
         "id_product",
         "qtd",
         "total",
-        dates.parse_sale_date("sale_date").alias("sale_date"),
+        f"{dates.parse_sale_date('sale_date')} AS sale_date",
         *dict.fromkeys([*order, *keep]),
     )
     # Filtering unreadable rows first would make Spark parse every date twice.
-    readable = F.col("sale_date").isNotNull()
+    readable = "sale_date IS NOT NULL"
     sales = first_per_key(
         copies,
         "id",
-        F.when(readable, sort_key(order)),
-        n_copies=F.count("*"),
-        n_readable=F.count("sale_date"),
+        only_if(readable, sort_key(order)),
+        n_copies="count(*)",
+        n_readable="count(sale_date)",
     )
     sales = observe(
         sales,
         audit,
         rows_read=total("n_copies"),
-        unreadable_dates=total("n_copies") - total("n_readable"),
-        repeats_removed=total("n_readable") - F.count("sale_date"),
+        unreadable_dates=total("n_copies - n_readable"),
+        repeats_removed=total("greatest(n_readable - 1, 0)"),
     )
-    return sales.where(readable).select(
-        *named(
-            sale_id="id",
-            sale_date="sale_date",
-            customer_id="id_client",
-            product_id="id_product",
-            quantity="qtd",
-            gross=to_money("total"),
-            status=F.lit(cleaning.COMPLETED),
-            discount_pct=F.lit(0).cast("decimal(5,2)"),
-            year=F.year("sale_date"),
-            month=F.month("sale_date"),
-            quarter=F.quarter("sale_date"),
-            weekday=dates.weekday_name("sale_date", dates.ENGLISH_WEEKDAYS),
-        ),
+    return sales.where(readable).selectExpr(
+        "id AS sale_id",
+        "sale_date",
+        "id_client AS customer_id",
+        "id_product AS product_id",
+        "qtd AS quantity",
+        f"{to_money('total')} AS gross",
+        f"{literal(cleaning.COMPLETED)} AS status",
+        "CAST(0 AS decimal(5,2)) AS discount_pct",
+        "year(sale_date) AS year",
+        "month(sale_date) AS month",
+        "quarter(sale_date) AS quarter",
+        f"{dates.weekday_name('sale_date', dates.ENGLISH_WEEKDAYS)} AS weekday",
         *keep,
     )
 
 
 def undated_sales(bronze: DataFrame) -> DataFrame:
     """The bronze rows that `clean_sales` cannot use, as they are, with the `reason`."""
-    unreadable = dates.parse_sale_date("sale_date").isNull()
-    return bronze.where(unreadable).withColumn("reason", F.lit("unreadable_date"))
+    unreadable = f"{dates.parse_sale_date('sale_date')} IS NULL"
+    return bronze.where(unreadable).selectExpr("*", "'unreadable_date' AS reason")
 
 
 def clean_products(
     bronze: DataFrame, order: Sequence[str] = ROW_ORDER, audit: Observation | None = None
 ) -> DataFrame:
     """One row per product code, from its first row, with a numeric price and a clean category."""
-    products = first_per_key(bronze, "code", sort_key(order), n_copies=F.count("*"))
-    products = observe(
-        products,
-        audit,
-        rows_read=total("n_copies"),
-        repeats_removed=total("n_copies") - F.count("*"),
-    )
-    return products.select(
-        *named(
-            product_id="code",
-            product_name=trim("name"),
-            list_price=cleaning.parse_price("price"),
-            category=cleaning.canonical_category("actual_category"),
-        )
+    products = first_per_key(bronze, "code", sort_key(order), n_copies="count(*)")
+    return observe(products, audit, **_COPIES).selectExpr(
+        "code AS product_id",
+        f"{trim('name')} AS product_name",
+        f"{cleaning.parse_price('price')} AS list_price",
+        f"{cleaning.canonical_category('actual_category')} AS category",
     )
 
 
@@ -114,45 +106,39 @@ def clean_customers(
     """Every register row with a tidy name, city and state. A bad e-mail is flagged, not dropped."""
     codes = states.agg(F.collect_set("uf")).scalar()
     city, state = cleaning.split_location("location", "state_codes")
-    customers = bronze.withColumn("state_codes", codes).select(
+    customers = bronze.withColumn("state_codes", codes).selectExpr(
         *order,
-        *named(
-            customer_id="code",
-            full_name=cleaning.person_name("full_name"),
-            email="email",
-            email_valid=cleaning.is_valid_email("email"),
-            city=city,
-            state=state,
-            raw_location="location",
-        ),
-    )
-    return observe(
-        customers, audit, rows_read=F.count("*"), invalid_emails=F.expr("count_if(NOT email_valid)")
+        "code AS customer_id",
+        f"{cleaning.person_name('full_name')} AS full_name",
+        "email",
+        f"{cleaning.is_valid_email('email')} AS email_valid",
+        f"{city} AS city",
+        f"{state} AS state",
+        "location AS raw_location",
     )
+    invalid = "count_if(NOT email_valid)"
+    return observe(customers, audit, rows_read="count(*)", invalid_emails=invalid)
 
 
-def priced_entries(history: ColumnOrName) -> Column:
+def priced_entries(history: str) -> str:
     """The usable entries of a price history as `day`, `place` and `usd`, so they sort by age.
 
     An unreadable date is null, which is older than any other.
     """
-    entries = F.transform(
-        history,
-        lambda entry, place: F.struct(
-            *named(day=dates.parse_price_date(entry.start_date), place=place, usd=entry.usd_price)
-        ),
-    )
-    return F.filter(entries, lambda entry: cleaning.is_finite(entry.usd))
+    day = dates.parse_price_date("entry.start_date")
+    entry = f"named_struct('day', {day}, 'place', place, 'usd', entry.usd_price)"
+    entries = f"transform({history}, (entry, place) -> {entry})"
+    return f"filter({entries}, entry -> {cleaning.is_finite('entry.usd')})"
 
 
-def latest_usd_price(history: ColumnOrName) -> Column:
+def latest_usd_price(history: str) -> str:
     """The newest usable price of a history, in whole cents."""
-    return to_money(F.array_max(priced_entries(history)).usd)
+    return to_money(f"array_max({priced_entries(history)}).usd")
 
 
-def in_reais(usd: ColumnOrName, exchange_rate: Decimal = EXCHANGE_RATE) -> Column:
+def in_reais(usd: str, exchange_rate: Decimal = EXCHANGE_RATE) -> str:
     """A dollar price, taken in whole cents, converted to reais."""
-    return to_money(to_money(usd) * F.lit(Decimal(str(exchange_rate))))
+    return to_money(f"{to_money(usd)} * {literal(Decimal(str(exchange_rate)))}")
 
 
 def clean_costs(
@@ -162,15 +148,10 @@ def clean_costs(
     audit: Observation | None = None,
 ) -> DataFrame:
     """One row per product, with the latest price of its first cost record in both currencies."""
-    prices = bronze.select(
-        "product_id", latest_usd_price("historic_data").alias("unit_cost_usd"), *order
-    )
-    costs = first_per_key(prices, "product_id", sort_key(order), n_copies=F.count("*"))
-    costs = observe(
-        costs.withColumn("unit_cost_brl", in_reais("unit_cost_usd", exchange_rate)),
-        audit,
-        rows_read=total("n_copies"),
-        repeats_removed=total("n_copies") - F.count("*"),
-        without_cost=F.expr("count_if(unit_cost_brl IS NULL)"),
-    )
-    return costs.select("product_id", "unit_cost_usd", "unit_cost_brl")
+    usd = f"{latest_usd_price('historic_data')} AS unit_cost_usd"
+    brl = f"{in_reais('unit_cost_usd', exchange_rate)} AS unit_cost_brl"
+    prices = bronze.selectExpr("product_id", usd, *order)
+    costs = first_per_key(prices, "product_id", sort_key(order), n_copies="count(*)")
+    costs = costs.selectExpr("product_id", "unit_cost_usd", brl, "n_copies")
+    without_cost = "count_if(unit_cost_brl IS NULL)"
+    return observe(costs, audit, **_COPIES, without_cost=without_cost).drop("n_copies")

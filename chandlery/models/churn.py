@@ -1,77 +1,67 @@
 """Predicting which customers will buy nothing in the coming days."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import named
-from chandlery.functions.measures import ratio
+from chandlery.functions import literal, literals, named
 from chandlery.sources.scratch import materialize
 
 HORIZON_DAYS = 90
 
-# Features are logarithms, cut into this many steps per unit.
-_STEPS = 4
+# Logarithms in steps of a quarter. Idle time enters twice, since its effect is not linear.
+_N_SALES, _N_RECENT, _TENURE, _IDLE = (
+    f"rint(log1p({name}) * 4) / 4" for name in ("n_sales", "n_recent", "tenure_days", "idle_days")
+)
+_FEATURES = (_N_SALES, _N_RECENT, _TENURE, _IDLE, f"pow({_IDLE}, 2)")
 
 
-def snapshots(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """What was known of each customer on three days, and whether they then `churned`.
+def snapshots(sales: DataFrame, backs: Sequence[int], horizon: int = HORIZON_DAYS) -> DataFrame:
+    """What was known of each customer at some cutoffs, and whether they then `churned`.
 
-    `back` counts horizons before the latest sale: 2, 1, and 0, whose outcome is still open.
+    A cutoff lies `back` horizons before the latest sale. At 0 the outcome is still open.
     """
-    day = F.unix_date("sale_date").alias("day")
-    dated = materialize(sales.select("customer_id", day))
-    age, back = F.col("age"), F.col("back")
-    ages = dated.where("customer_id IS NOT NULL").select(
-        "customer_id", (dated.agg(F.max("day")).scalar() - F.col("day")).alias("age")
+    dated = materialize(sales.select("customer_id", "sale_date"))
+    ages = (
+        dated.where("customer_id IS NOT NULL")
+        .withColumn("age", F.datediff(dated.selectExpr("max(sale_date)").scalar(), "sale_date"))
+        # Every cutoff and window ends on a period's edge, so sales can be summed per period first.
+        .groupBy("customer_id", *named(period=f"least(age DIV {horizon}, {max(backs) + 2})"))
+        .agg(*named(n="count(*)", newest="min(age)", oldest="max(age)"))
+    )
+    known = named(
+        n_sales="sum(if(period >= back, n, 0))",
+        n_recent="sum(if(period IN (back, back + 1), n, 0))",
+        idle_days=f"min(if(period >= back, newest, NULL)) - back * {horizon}",
+        tenure_days=f"max(oldest) - back * {horizon}",
+        churned="if(back > 0, NOT bool_or(period = back - 1), NULL)",
     )
-    # Every cutoff and window ends on a period's edge, so sales can be summed per period first.
-    periods = ages.groupBy("customer_id", F.least(F.floor(age / horizon), F.lit(4)).alias("period"))
-    periods = periods.agg(*named(n=F.count("*"), newest=F.min(age), oldest=F.max(age)))
-    before = F.col("period") - back
     return (
-        periods.withColumn("back", F.explode(F.lit([0, 1, 2])))
+        ages.selectExpr("*", f"explode(array({literals(backs)})) AS back")
         .groupBy("customer_id", "back")
-        .agg(
-            *named(
-                n_sales=F.sum(F.when(before >= 0, F.col("n"))),
-                n_recent=F.sum(F.when(before.isin(0, 1), F.col("n")).otherwise(0)),
-                idle_days=F.min(F.when(before >= 0, F.col("newest"))) - back * horizon,
-                tenure_days=F.max("oldest") - back * horizon,
-                churned=F.when(back > 0, ~F.bool_or(before == -1)),
-            )
-        )
+        .agg(*known)
         .where("n_sales > 0")
     )
 
 
-def _features() -> list[Column]:
-    n_sales, n_recent, tenure, idle = (
-        F.rint(F.log1p(name) * _STEPS) / _STEPS
-        for name in ("n_sales", "n_recent", "tenure_days", "idle_days")
-    )
-    return [n_sales, n_recent, tenure, idle, idle * idle]
-
-
-def learn_score(training: DataFrame) -> Column:
+def learn_score(training: DataFrame) -> str:
     """A logistic model of `churned`, as an expression that scores any snapshot."""
     cells = materialize(
-        training.groupBy(F.array(*_features()).alias("point"), "churned")
+        training.groupBy(*named(point=f"array({', '.join(_FEATURES)})", label="double(churned)"))
         .count()
         .repartition(1)
-        .sortWithinPartitions("point", "churned")
-    )
-    outcomes = cells.agg(F.min("churned"), F.max("churned")).first()
-    if outcomes[0] == outcomes[1]:
-        return F.lit(0.5 if outcomes[0] is None else float(outcomes[0]))
-    examples = cells.select(
-        *named(features=array_to_vector(F.col("point")), label=F.col("churned").cast("double")),
-        "count",
+        .sortWithinPartitions("point", "label")
     )
+    lowest, highest = cells.selectExpr("min(label)", "max(label)").first()
+    if lowest == highest:
+        return literal(0.5 if lowest is None else lowest)
+    examples = cells.withColumn("features", array_to_vector(F.col("point")))
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(examples)
-    terms = (feature * float(weight) for feature, weight in zip(_features(), model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    terms = (f"{x} * {literal(float(weight))}" for x, weight in zip(_FEATURES, model.coefficients))
+    return f"1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)})))"
 
 
 def churn_scores(
@@ -82,40 +72,34 @@ def churn_scores(
     The cutoff is the latest sale or, with `hold_out`, one horizon before it, so that the outcome
     is known. The model learns from one horizon earlier still, whose outcomes end at the cutoff.
     """
-    known = materialize(snapshots(sales, horizon))
     back = int(hold_out)
-    score = learn_score(known.where(F.col("back") == back + 1))
-    return known.where(F.col("back") == back).select(
-        "customer_id", "n_sales", "idle_days", "churned", score.alias("score")
+    known = materialize(snapshots(sales, [back, back + 1], horizon))
+    score = learn_score(known.where(f"back = {back + 1}"))
+    return known.where(f"back = {back}").selectExpr(
+        "customer_id", "n_sales", "idle_days", "churned", f"{score} AS score"
     )
 
 
-def area_under_roc(scores: DataFrame, column: str) -> DataFrame:
-    """One value: how often a churner is above a stayer in `column`, ties counting half.
+def model_quality(scores: DataFrame) -> DataFrame:
+    """One row that sets the model against ranking by idle days and against the best constant.
 
-    The window runs over the column's distinct values, which are grid cells or days.
+    The area under the ROC curve is how often a churner ranks above a stayer, ties counting half.
+    Its window runs over the distinct scores or idle days, which are grid cells or calendar days.
     """
-    churned = F.col("churned")
-    levels = scores.groupBy(column).agg(*named(gone=F.count_if(churned), kept=F.count_if(~churned)))
-    below = F.sum("kept").over(Window.orderBy(column)) - F.col("kept") / 2
-    return levels.withColumn("wins", F.col("gone") * below).agg(
-        ratio(ratio(F.sum("wins"), F.sum("gone")), F.sum("kept"))
+    rankings = "stack(2, true, score, false, double(idle_days)) AS (model, x)"
+    levels = (
+        scores.selectExpr("churned", rankings)
+        .groupBy("model", "x")
+        .agg(*named(gone="double(count_if(churned))", kept="double(count_if(NOT churned))"))
+        .selectExpr("*", "sum(kept) OVER (PARTITION BY model ORDER BY x) - kept / 2 AS beaten")
     )
-
-
-def model_quality(scores: DataFrame) -> DataFrame:
-    """One row that sets the model against ranking by idle days and against the best constant."""
-    outcome = F.col("churned").cast("int")
-    errors = scores.agg(
+    gone, kept = "sum(if(model, gone, 0))", "sum(if(model, kept, 0))"
+    squares = "sum(if(model, gone * pow(1 - x, 2) + kept * pow(x, 2), 0))"
+    return levels.agg(
         *named(
-            customers=F.count("*"),
-            model_squared_error=F.avg(F.pow(F.col("score") - outcome, 2)),
-            constant_squared_error=F.var_pop(outcome),
+            model_auc=f"try_divide(sum(if(model, gone * beaten, 0)), {gone} * {kept})",
+            idle_days_auc=f"try_divide(sum(if(model, 0, gone * beaten)), {gone} * {kept})",
+            model_squared_error=f"try_divide({squares}, {gone} + {kept})",
+            constant_squared_error=f"try_divide({gone} * {kept}, pow({gone} + {kept}, 2))",
         )
     )
-    return errors.withColumns(
-        {
-            "model_auc": area_under_roc(scores, "score").scalar(),
-            "idle_days_auc": area_under_roc(scores, "idle_days").scalar(),
-        }
-    )

@@ -2,10 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import named
+from chandlery.functions import literal, named
 from chandlery.functions.measures import mean
 from chandlery.sources.scratch import materialize
 
@@ -17,29 +17,29 @@ _MEASURES = ("n_sales", "net", "idle_days")
 _CELL_WIDTHS = [0.2 / 8**refinement for refinement in range(8)]
 
 
-def _standardised(customers: DataFrame) -> list[Column]:
+def _standardised(customers: DataFrame) -> list[str]:
     """The logarithms of the three measures, scaled to mean 0 and deviation 1; 0 if constant."""
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
-    scales = customers.agg(
-        *(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)
-    ).first()
+    logs = [f"log1p(greatest(double({name}), 0))" for name in _MEASURES]
+    figures = (f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in logs)
+    scales = customers.selectExpr(*figures)
     return [
-        (x - centre) / spread if varies else F.lit(0.0)
-        for x, (centre, spread, varies) in zip(logs, scales)
+        f"({x} - {literal(centre)}) / {literal(deviation)}" if varies else "double(0)"
+        for x, (centre, deviation, varies) in zip(logs, scales.first())
     ]
 
 
-def _grid(customers: DataFrame, point: list[Column], min_cells: int) -> DataFrame:
+def _grid(customers: DataFrame, point: list[str], min_cells: int) -> DataFrame:
     """The occupied cells, in a fixed order, each with its customers' mean point and number."""
-    centre = F.array(*(F.round(F.avg(x), 9) for x in point))
+    centre = ", ".join(f"round(avg({x}), 9)" for x in point)
     for width in _CELL_WIDTHS:
+        cell = ", ".join(f"floor({x} / {literal(width)})" for x in point)
         cells = materialize(
-            customers.groupBy(F.array(*(F.floor(x / width) for x in point)).alias("cell"))
-            .agg(*named(centre=centre, weight=F.count("*")))
+            customers.groupBy(*named(cell=f"array({cell})"))
+            .agg(*named(centre=f"array({centre})", weight="count(*)"))
             .repartition(1)
             .sortWithinPartitions("cell")
         )
-        n_cells, fullest = cells.agg(F.count("*"), F.max("weight")).first()
+        n_cells, fullest = cells.selectExpr("count(*)", "max(weight)").first()
         if n_cells >= min_cells or fullest == 1:
             break
     return cells
@@ -57,14 +57,16 @@ def segment_customers(customers: DataFrame, n_segments: int = N_SEGMENTS) -> Dat
     examples = cells.select(array_to_vector(F.col("centre")).alias("features"), "weight")
     model = KMeans(k=n_segments, weightCol="weight", seed=1, maxIter=100, tol=0.005).fit(examples)
     centres = sorted(model.clusterCenters(), key=lambda centre: -centre[_MEASURES.index("net")])
-    distances = F.array(
-        *(sum(F.pow(x - float(c), 2) for x, c in zip(point, centre)) for centre in centres)
+    distances = ", ".join(
+        " + ".join(f"pow({x} - {literal(float(c))}, 2)" for x, c in zip(point, centre))
+        for centre in centres
+    )
+    return customers.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        "* EXCEPT (distances)", "int(array_position(distances, array_min(distances))) AS segment"
     )
-    nearest = F.array_position(distances, F.array_min(distances))
-    return customers.withColumn("segment", nearest.cast("int"))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's size and its centre, given as the mean sales, revenue and idle days."""
     means = {f"mean_{name}": mean(name) for name in _MEASURES}
-    return segmented.groupBy("segment").agg(*named(n_customers=F.count("*"), **means))
+    return segmented.groupBy("segment").agg(*named(n_customers="count(*)", **means))

@@ -1,7 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chandlery.functions import named
 from chandlery.operators.joins import lookup
@@ -23,30 +22,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     leaders = merges.pop()
     for earlier in reversed(merges):
-        leaders = lookup(earlier, leaders.toDF("leader", "final"), "leader").select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
+        followed = lookup(earlier, leaders.toDF("leader", "final"), "leader")
+        leaders = followed.selectExpr("node", "coalesce(final, leader) AS leader")
     leaders = materialize(leaders)
-    components = leaders.groupBy("leader").agg(*named(component=F.min("node"), size=F.count("*")))
+    components = leaders.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
     return lookup(leaders, components, "leader").drop("leader")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For every node, whichever of itself and its neighbours has the lowest hash."""
-    salt = F.lit(seed)
-    a_leads = F.xxhash64(salt, "a") < F.xxhash64(salt, "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("offer"),
+    offers = edges.selectExpr(
+        "explode(array(a, b)) AS node",
+        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS offer",
     )
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(salt, "offer")).alias("leader"))
+    return offers.groupBy("node").agg(*named(leader=f"min_by(offer, xxhash64({seed}, offer))"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, leaders.toDF(end, f"new_{end}"), end)
-    return (
-        edges.where("NOT new_a <=> new_b")
-        .select(*named(a=F.least("new_a", "new_b"), b=F.greatest("new_a", "new_b")))
-        .distinct()
-    )
+    apart = edges.where("NOT new_a <=> new_b")
+    return apart.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

@@ -2,29 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chandlery.functions import named
+from chandlery.functions import named, quoted
 
 
-def sort_key(order: Sequence[str]) -> Column:
-    """One value that sorts like the given columns."""
-    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+def sort_key(order: Sequence[str]) -> str:
+    """One value that sorts like the named columns."""
+    names = ", ".join(map(quoted, order))
+    return names if len(order) == 1 else f"struct({names})"
 
 
-def first_per_key(rows: DataFrame, key: str, order: Column, **aggregates: Column) -> DataFrame:
+def first_per_key(rows: DataFrame, key: str, order: str, **aggregates: str) -> DataFrame:
     """Per key, the whole row with the lowest `order`, plus `aggregates` over all its copies.
 
     `order` must not repeat within a key; rows where it is null are never chosen. This is an
     aggregation rather than a window: copies collapse before the shuffle, however many there
     are, and columns that nobody asks for are never read.
     """
-    kept = [F.min_by(name, order).alias(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(*kept, *named(**aggregates))
+    return _one_per_key(rows, key, "min_by", order, aggregates)
 
 
-def last_per_key(rows: DataFrame, key: str, order: Column, **aggregates: Column) -> DataFrame:
+def last_per_key(rows: DataFrame, key: str, order: str, **aggregates: str) -> DataFrame:
     """Like `first_per_key`, but the row with the highest `order` is kept."""
-    kept = [F.max_by(name, order).alias(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(*kept, *named(**aggregates))
+    return _one_per_key(rows, key, "max_by", order, aggregates)
+
+
+def _one_per_key(
+    rows: DataFrame, key: str, pick: str, order: str, aggregates: dict[str, str]
+) -> DataFrame:
+    kept = {name: f"{pick}({quoted(name)}, {order})" for name in rows.columns if name != key}
+    return rows.groupBy(key).agg(*named(**kept, **aggregates))

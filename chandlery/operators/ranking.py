@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chandlery.functions import ColumnOrName
-from chandlery.functions.measures import or_zero
+from chandlery.functions import computed, named, over
 from chandlery.sources.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def top_k(
-    rows: DataFrame, k: int, order: Sequence[ColumnOrName], by: Sequence[str] = ()
-) -> DataFrame:
+
+def top_k(rows: DataFrame, k: int, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows of each group, or of all rows, with their `rank` from 1.
 
     Every task passes on only its own first `k` rows per group, so a hot group stays harmless.
@@ -22,11 +21,11 @@ def top_k(
     if not by:
         rows = rows.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("rank", place).where(F.col("rank") <= k)
+    return rows.withColumn("rank", place).where(f"rank <= {k}")
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), **amounts: Column
+    rows: DataFrame, order: Order, by: Sequence[str] = (), **amounts: str
 ) -> DataFrame:
     """Add each amount's sum up to and including the row as `<name>`, and in all as `<name>_all`.
 
@@ -34,31 +33,20 @@ def running_totals(
     even slices of the sort order; each slice is summed on its own and then shifted by the totals
     of the slices before it. Only those totals, one row per slice, meet in a single task.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumns(
-            {"_slice": F.spark_partition_id(), **amounts}
-        )
-    )
-    slices = Window.partitionBy(*by).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sliced.groupBy(*by, "_slice").agg(
-        *(F.sum(F.sum(name)).over(earlier).alias(f"_{name}_before") for name in amounts),
-        *(F.sum(F.sum(name)).over(every).alias(f"{name}_all") for name in amounts),
-    )
-    so_far = (
-        Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    sums = {name: F.sum(name).over(so_far) + or_zero(f"_{name}_before") for name in amounts}
-    return (
-        sliced.join(offsets, [*by, "_slice"])
-        .withColumns(sums)
-        .drop("_slice", *(f"_{name}_before" for name in amounts))
-    )
+    in_slices = rows.repartitionByRange(*by, *order)
+    sliced = materialize(in_slices.withColumns(computed(_slice="spark_partition_id()", **amounts)))
 
+    earlier = over(by, "_slice", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    shifts = {f"_{name}_before": f"coalesce(sum(sum({name})) {earlier}, 0)" for name in amounts}
+    totals = {f"{name}_all": f"sum(sum({name})) {over(by)}" for name in amounts}
+    offsets = sliced.groupBy(*by, "_slice").agg(*named(**shifts, **totals))
 
-def ranked(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "rank", **amounts: Column
-) -> DataFrame:
+    one_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
+    so_far = one_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.sum(name).over(so_far) + F.col(f"_{name}_before") for name in amounts}
+    return sliced.join(offsets, [*by, "_slice"]).withColumns(sums).drop("_slice", *shifts)
+
+
+def ranked(rows: DataFrame, order: Order, name: str = "rank", **amounts: str) -> DataFrame:
     """Number all rows from 1 in a total order, with any `running_totals` along the way."""
-    return running_totals(rows, order, **{name: F.lit(1)}, **amounts).drop(f"{name}_all")
+    return running_totals(rows, order, **{name: "1"}, **amounts).drop(f"{name}_all")

@@ -1,31 +1,40 @@
 """Turning one row into several, so that one pass over a table can serve many groupings."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from chandlery.functions import literal, literals, named, quoted
 
-def one_row_each(variants: Iterable[Mapping[str, object]]) -> Column:
-    """For `select`: one output row per variant, with the variant's keys as columns.
 
-    Values are columns or constants. All variants have the same keys in the same order.
+def one_row_each(variants: Iterable[Mapping[str, str]]) -> str:
+    """For `selectExpr`: one output row per variant, which gives an expression for each column.
+
+    All variants name the same columns in the same order.
     """
-    rows = [
-        F.named_struct(*(F.lit(part) for item in variant.items() for part in item))
-        for variant in variants
-    ]
-    return F.inline(F.array(*rows))
+
+    def row(variant: Mapping[str, str]) -> str:
+        fields = ", ".join(f"{literal(name)}, {sql}" for name, sql in variant.items())
+        return f"named_struct({fields})"
+
+    return f"inline(array({', '.join(map(row, variants))}))"
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, which Spark would merge for their small size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """A few fixed rows, made inside the JVM."""
-    return spark.range(1, numPartitions=1).select(one_row_each(rows))
+    rows = list(rows)
+    values = ", ".join(f"({literals(row.values())})" for row in rows)
+    return spark.sql(f"VALUES {values} AS constants({', '.join(map(quoted, rows[0]))})")
 
 
 def with_row(rows: DataFrame, **values: object) -> DataFrame:
     """Add a row that is null but for `values`, so that its group exists even without data."""
-    return rows.unionByName(constant_rows(rows.sparkSession, [values]), allowMissingColumns=True)
+    return union_all([rows, constant_rows(rows.sparkSession, [values])])
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -34,3 +43,20 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     for other in others:
         rows = rows.unionByName(other, allowMissingColumns=True)
     return rows
+
+
+def distinct_counts(rows: DataFrame, by: Sequence[str], **ids: str) -> DataFrame:
+    """Per group, the exact number of distinct non-null values of several id columns of one type.
+
+    Kept apart from a group's sums, the many rows that this must shuffle stay narrow.
+    """
+    seen = rows.selectExpr(*by, f"posexplode(array({', '.join(ids.values())})) AS (kind, id)")
+    counts = {name: f"count_if(kind = {kind} AND id IS NOT NULL)" for kind, name in enumerate(ids)}
+    return seen.distinct().groupBy(*by).agg(*named(**counts))
+
+
+def side_by_side(by: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """Merge parts that each hold other columns of the same groups; null is a key like any other."""
+    rows = union_all(parts)
+    values = {name: f"max({quoted(name)})" for name in rows.columns if name not in by}
+    return rows.groupBy(*by).agg(*named(**values))

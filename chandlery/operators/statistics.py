@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import named
+from chandlery.functions import computed, literal, named, over, quoted
 from chandlery.functions.cleaning import is_finite
-from chandlery.functions.measures import or_zero
 from chandlery.functions.money import to_money
 from chandlery.operators.ranking import running_totals
 from chandlery.operators.reshape import one_row_each, union_all
@@ -15,8 +14,8 @@ from chandlery.operators.reshape import one_row_each, union_all
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 FIGURES = ("mean", "std", "minimum", *QUARTILES, "maximum")
 
-# Bands per factor e: each is 0.4% wide, and all doubles together fill fewer than 400,000.
-_BAND_DENSITY = 256
+# Bands per factor e: each is 1.6% wide, and all doubles together fill fewer than 100,000.
+_BAND_DENSITY = 64
 
 
 def describe(*tables: DataFrame) -> DataFrame:
@@ -29,69 +28,60 @@ def describe(*tables: DataFrame) -> DataFrame:
     values in narrow bands, which locates each quartile, and a second pass orders only the values
     of those bands.
     """
-    values = union_all(map(_banded_values, tables))
-    bands = _bands_with_summary(values)
-    holds_quartile = F.exists(
-        F.lit(list(QUARTILES.values())),
-        lambda q: (F.ceil(_position(q)) >= F.col("below"))
-        & (F.floor(_position(q)) < F.col("below") + F.col("in_band")),
+    positions = {name: f"{literal(q)} * (n - 1)" for name, q in QUARTILES.items()}
+    holds_quartile = " OR ".join(
+        f"ceil({position}) >= below AND floor({position}) < below + in_band"
+        for position in positions.values()
     )
+    values = union_all(map(_banded_values, tables))
     # At most two bands per quartile and measure remain.
-    wanted = F.broadcast(bands.where(holds_quartile))
+    wanted = F.broadcast(_bands_with_summary(values).where(holds_quartile))
     summary = ["measure", "n", "mean", "std", "minimum", "maximum"]
     counted = (
-        values.join(wanted, ["measure", "band"])
-        .groupBy(*summary, "band", "below", "value")
-        .agg(F.count("*").alias("copies"))
+        values.join(wanted, ["measure", "band"]).groupBy(*summary, "band", "below", "value").count()
     )
-    placed = running_totals(counted, ["value"], by=["measure", "band"], reached=F.col("copies"))
-    quartiles = {name: _interpolate(_position(F.lit(q))) for name, q in QUARTILES.items()}
+    placed = running_totals(counted, ["value"], by=["measure", "band"], reached="count")
+    quartiles = {name: _interpolate(position) for name, position in positions.items()}
     return placed.groupBy(*summary).agg(*named(**quartiles))
 
 
 def _banded_values(table: DataFrame) -> DataFrame:
-    value = F.col("value")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_DENSITY)
-    measures = ({"measure": name, "value": F.col(name).cast("double")} for name in table.columns)
-    return table.select(one_row_each(measures)).where(is_finite(value)).withColumn("band", band)
+    measures = (
+        {"measure": literal(name), "value": f"double({quoted(name)})"} for name in table.columns
+    )
+    # Declared never null, the band is not computed a second time as a join's null check.
+    band = f"coalesce(floor(signum(value) * log1p(abs(value)) * {_BAND_DENSITY}), 0) AS band"
+    return table.selectExpr(one_row_each(measures)).where(is_finite("value")).selectExpr("*", band)
 
 
 def _bands_with_summary(values: DataFrame) -> DataFrame:
     """Each band's size and the count `below` it, beside the statistics of its whole measure."""
     bands = values.groupBy("measure", "band").agg(
         *named(
-            in_band=F.count("*"),
-            band_sum=F.sum("value"),
-            band_variance=F.var_pop("value"),
-            lowest=F.min("value"),
-            highest=F.max("value"),
+            in_band="count(*)",
+            band_sum="sum(value)",
+            band_variance="var_pop(value)",
+            lowest="min(value)",
+            highest="max(value)",
         )
     )
-    measure = Window.partitionBy("measure")
-    size, n = F.col("in_band"), F.sum("in_band").over(measure)
-    off_centre = F.col("band_sum") / size - F.col("mean")
-    squares = F.sum(size * (F.col("band_variance") + off_centre * off_centre)).over(measure)
+    measure = over(["measure"])
+    squares = f"sum(in_band * (band_variance + pow(band_sum / in_band - mean, 2))) {measure}"
     return bands.withColumns(
-        {
-            "below": F.sum(size).over(measure.orderBy("band")) - size,
-            "n": n,
-            "mean": F.sum("band_sum").over(measure) / n,
-            "minimum": F.min("lowest").over(measure),
-            "maximum": F.max("highest").over(measure),
-        }
-    ).withColumn("std", F.sqrt(F.try_divide(squares, F.col("n") - 1)))
-
-
-def _position(fraction: Column) -> Column:
-    return fraction * (F.col("n") - 1)
-
+        computed(
+            below=f"sum(in_band) {over(['measure'], 'band')} - in_band",
+            n=f"sum(in_band) {measure}",
+            mean=f"sum(band_sum) {measure} / sum(in_band) {measure}",
+            minimum=f"min(lowest) {measure}",
+            maximum=f"max(highest) {measure}",
+        )
+    ).selectExpr("*", f"sqrt(try_divide({squares}, n - 1)) AS std")
 
-def _interpolate(position: Column) -> Column:
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("below") + F.col("reached") > index, F.col("value")))
 
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    return lower + (upper - lower) * (position - F.floor(position))
+def _interpolate(position: str) -> str:
+    lower = f"min(if(below + reached > floor({position}), value, NULL))"
+    upper = f"min(if(below + reached > ceil({position}), value, NULL))"
+    return f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
 
 
 def histograms(table: DataFrame, bins: Mapping[str, int]) -> DataFrame:
@@ -102,34 +92,33 @@ def histograms(table: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """
     if not bins or min(bins.values()) < 1:
         raise ValueError("name at least one column, each with at least one bin")
-    values = table.select(
-        one_row_each(
-            {"measure": name, "bins": count, "cents": (to_money(name) * 100).cast("bigint")}
-            for name, count in bins.items()
-        )
-    ).where("cents IS NOT NULL")
-    low, high = F.min("cents"), F.max("cents")
-    padding = F.when(low == high, 50).otherwise(0)
-    # One row per column.
+    measures = (
+        {
+            "measure": literal(name),
+            "bins": literal(count),
+            "cents": f"bigint({to_money(quoted(name))} * 100)",
+        }
+        for name, count in bins.items()
+    )
+    values = table.selectExpr(one_row_each(measures)).where("cents IS NOT NULL")
+    padding = "if(min(cents) = max(cents), 50, 0)"
     ranges = values.groupBy("measure", "bins").agg(
-        *named(low=low - padding, span=high - low + 2 * padding)
+        *named(low=f"min(cents) - {padding}", span=f"max(cents) - min(cents) + 2 * {padding}")
+    )
+    counts = (
+        # There is one range per column.
+        values.join(F.broadcast(ranges), ["measure", "bins"])
+        .groupBy("measure", *named(bin="int(least((cents - low) * bins DIV span + 1, bins))"))
+        .count()
     )
-    place = F.expr("CAST(least((cents - low) * bins DIV span + 1, bins) AS int) AS bin")
-    counts = values.join(F.broadcast(ranges), ["measure", "bins"]).groupBy("measure", place).count()
-
-    def edge(number: Column) -> Column:
-        return (F.col("low") * F.col("bins") + F.col("span") * number) / (F.col("bins") * 100)
-
     return (
-        ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), "bins")))
+        ranges.selectExpr("*", "explode(sequence(1, bins)) AS bin")
         .join(counts, ["measure", "bin"], "left")
-        .select(
+        .selectExpr(
             "measure",
             "bin",
-            *named(
-                lower_edge=edge(F.col("bin") - 1),
-                upper_edge=edge(F.col("bin")),
-                n_rows=or_zero("count"),
-            ),
+            "(low * bins + span * (bin - 1)) / (bins * 100) AS lower_edge",
+            "(low * bins + span * bin) / (bins * 100) AS upper_edge",
+            "coalesce(count, 0) AS n_rows",
         )
     )

@@ -6,11 +6,9 @@ Every output is replaced, never added to, so a stopped run is simply started aga
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chandlery.analytics.jobs import analysis_report
 from chandlery.forecasting.jobs import forecast_report
-from chandlery.functions import named
 from chandlery.incremental.tables import open_for_update
 from chandlery.ingest import feeds
 from chandlery.ingest.deliveries import delivered_files, store_records
@@ -57,7 +55,7 @@ def staged_run(
         *((name, job.__name__, rows) for (name, job), rows in zip(chosen.items(), reports)),
     ]
     return union_all(
-        rows.agg(*named(stage=F.lit(name), output=F.lit(output), n_rows=F.count("*")))
+        rows.selectExpr(f"'{name}' AS stage", f"'{output}' AS output", "count(*) AS n_rows")
         for name, output, rows in outputs
     )
 

@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from chandlery.functions import literal, literals
 from chandlery.functions.dates import parse_sale_date
 from chandlery.operators.joins import lookup
 from chandlery.operators.reshape import one_row_each, union_all
@@ -13,51 +13,51 @@ from chandlery.warehouse.dimensions import PRESET_YEARS
 PRODUCT_NAME_LIMIT = 150
 
 # Aggregates that count violations, by column and rule.
-Checks = Mapping[tuple[str, str], Column]
+Checks = Mapping[tuple[str, str], str]
 
 
 def not_null(*columns: str) -> Checks:
     """Each null is a violation; blank text is not."""
-    return {(name, "not_null"): F.count_if(F.isnull(name)) for name in columns}
+    return {(name, "not_null"): f"count_if({name} IS NULL)" for name in columns}
 
 
 def unique(*columns: str) -> Checks:
     """Each further copy of a non-null value is a violation."""
-    return {(name, "unique"): F.count(name) - F.count_distinct(name) for name in columns}
+    return {(name, "unique"): f"count({name}) - count(DISTINCT {name})" for name in columns}
 
 
-def refers(column: str, found: Column) -> Checks:
+def refers(column: str, found: str) -> Checks:
     """Each non-null value whose counterpart was not `found` is a violation."""
-    return {(column, "reference"): F.count_if(F.isnotnull(column) & ~found.eqNullSafe(True))}
+    return {(column, "reference"): f"count_if({column} IS NOT NULL AND ({found}) IS NOT TRUE)"}
 
 
 def no_longer_than(column: str, limit: int) -> Checks:
     """Each text of more than `limit` code points is a violation."""
-    return {(column, "length"): F.count_if(F.length(column) > limit)}
+    return {(column, "length"): f"count_if(length({column}) > {limit})"}
 
 
 def audit(rows: DataFrame, table_name: str, *checks: Checks) -> DataFrame:
     """One row per check, all counted in one pass over the table."""
     findings = one_row_each(
         {
-            "table_name": table_name,
-            "column_name": column,
-            "rule": rule,
-            "n_rows": F.count("*"),
+            "table_name": literal(table_name),
+            "column_name": literal(column),
+            "rule": literal(rule),
+            "n_rows": "count(*)",
             "n_violations": violations,
         }
         for group in checks
         for (column, rule), violations in group.items()
     )
-    return rows.select(findings).withColumn("passed", F.col("n_violations") == 0)
+    return rows.selectExpr(findings).selectExpr("*", "n_violations = 0 AS passed")
 
 
 def audit_exports(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """All warehouse constraints, checked on the three raw exports."""
     for master, key in ((customers, "id_cliente"), (products, "id_produto")):
-        ids = master.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
+        ids = master.select(key).distinct().selectExpr(key, f"true AS known_{key}")
         lines = lookup(lines, ids, key)
-    in_calendar = F.year(parse_sale_date("data_venda")).isin(*PRESET_YEARS)
+    in_calendar = f"year({parse_sale_date('data_venda')}) IN ({literals(PRESET_YEARS)})"
     return union_all(
         [
             audit(customers, "erp_customers", not_null("nome_completo"), unique("id_cliente")),
@@ -72,8 +72,8 @@ def audit_exports(lines: DataFrame, customers: DataFrame, products: DataFrame) -
                 lines,
                 "erp_order_lines",
                 not_null("id_venda", "quantidade", "preco_unitario", "status_venda"),
-                refers("id_cliente", F.col("known_id_cliente")),
-                refers("id_produto", F.col("known_id_produto")),
+                refers("id_cliente", "known_id_cliente"),
+                refers("id_produto", "known_id_produto"),
                 refers("data_venda", in_calendar),
             ),
         ]

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.functions.measures import or_zero
 from chandlery.layers.jobs import gold_fact_sales
 from chandlery.layers.model import Layers
 from chandlery.layers.silver import ROW_ORDER
@@ -110,8 +109,8 @@ def describe_measures(spark: SparkSession, source: str) -> DataFrame:
         spark,
         ({"layer": layer, "measure": name} for layer, names in DESCRIBED.items() for name in names),
     )
-    return expected.join(described, "measure", "left").select(
-        "layer", "measure", or_zero("n").alias("n"), *statistics.FIGURES
+    return expected.join(described, "measure", "left").selectExpr(
+        "layer", "measure", "coalesce(n, 0) AS n", *statistics.FIGURES
     )
 
 

@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructField, VariantType
 
-from chandlery.functions import cleaning, named
+from chandlery.functions import cleaning, computed, literal, literals, named, quoted
 from chandlery.functions.measures import percent, total
+from chandlery.functions.text import matches
 from chandlery.layers.silver import priced_entries
 from chandlery.operators.joins import lookup
 from chandlery.operators.ranking import ranked
-from chandlery.operators.reshape import one_row_each, union_all
-from chandlery.sources.scratch import materialize
+from chandlery.operators.reshape import one_row_each
 
 
 def profile_table(
@@ -24,87 +24,72 @@ def profile_table(
     distinct count.
     """
     fields = [field for field in rows.schema if field.name not in skip]
-    column = {field.name: F.col(f"`{field.name}`") for field in fields}
-    n_rows = F.count("*")
-    figures = rows.select(
-        one_row_each(
-            {
-                "table_name": table_name,
-                "column_name": field.name,
-                "data_type": field.dataType.simpleString(),
-                "n_rows": n_rows,
-                "n_columns": len(fields),
-                "n_null": n_rows - F.count(column[field.name]),
-                "n_distinct": F.count_distinct(column[field.name])
-                if isinstance(field.dataType, AtomicType)
-                else F.lit(None).cast("bigint"),
-            }
-            for field in fields
-        )
-    )
+
+    def figures(field: StructField) -> dict[str, str]:
+        column, kind = quoted(field.name), field.dataType
+        is_plain = isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
+        return {
+            "table_name": literal(table_name),
+            "column_name": literal(field.name),
+            "data_type": literal(kind.simpleString()),
+            "n_rows": "count(*)",
+            "n_columns": literal(len(fields)),
+            "n_null": f"count(*) - count({column})",
+            "null_pct": percent(f"count(*) - count({column})", "count(*)"),
+            "n_distinct": f"count(DISTINCT {column})" if is_plain else "bigint(NULL)",
+        }
+
+    def example(field: StructField) -> dict[str, str]:
+        return {"column_name": literal(field.name), "example": f"string({quoted(field.name)})"}
+
+    profile = rows.selectExpr(one_row_each(map(figures, fields)))
     first_row = (rows.orderBy(*order) if order else rows).limit(1)
-    examples = first_row.select(
-        one_row_each(
-            {"column_name": name, "example": value.cast("string")} for name, value in column.items()
-        )
-    )
-    return figures.join(examples, "column_name", "left").select(
-        "table_name",
-        "column_name",
-        "data_type",
-        "n_rows",
-        "n_columns",
-        "n_null",
-        percent("n_null", "n_rows").alias("null_pct"),
-        "n_distinct",
-        "example",
-    )
+    examples = first_row.selectExpr(one_row_each(map(example, fields)))
+    return profile.join(examples, "column_name", "left").selectExpr(*profile.columns, "example")
 
 
-def pattern_census(rows: DataFrame, patterns: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+def pattern_census(rows: DataFrame, patterns: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Count in one pass the rows that meet each condition, given by column and pattern name."""
-    counts = one_row_each(
+    counts = (
         {
-            "column_name": column,
-            "pattern": pattern,
-            "n_rows": F.count_if(condition),
-            "of_rows": F.count("*"),
+            "column_name": literal(column),
+            "pattern": literal(pattern),
+            "n_rows": f"count_if({condition})",
+            "pct": percent(f"count_if({condition})", "count(*)"),
         }
         for column, conditions in patterns.items()
         for pattern, condition in conditions.items()
     )
-    return rows.select(counts).withColumn("pct", percent("n_rows", "of_rows")).drop("of_rows")
+    return rows.selectExpr(one_row_each(counts))
 
 
 def format_census(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """How the raw dates are laid out, how locations are separated, and how many e-mails work."""
-    date, location = F.col("sale_date"), F.col("location")
-    iso, day_first = date.rlike(r"^\d{4}-\d\d-\d\d\z"), date.rlike(r"^\d\d-\d\d-\d{4}\z")
-    valid = cleaning.is_valid_email("email")
-    dates = {"iso": iso, "day_first": day_first, "other": date.isNull() | ~(iso | day_first)}
+    iso = matches("sale_date", r"^\d{4}-\d\d-\d\d\z")
+    day_first = matches("sale_date", r"^\d\d-\d\d-\d{4}\z")
+    dates = {"iso": iso, "day_first": day_first, "other": f"({iso} OR {day_first}) IS NOT TRUE"}
     separators = {"comma": ",", "slash": "/", "dash": " - "}
+    valid = cleaning.is_valid_email("email")
     register = {
-        "location": {name: location.contains(text) for name, text in separators.items()},
-        "email": {"valid": valid, "invalid": ~valid},
+        "location": {name: f"contains(location, '{text}')" for name, text in separators.items()},
+        "email": {"valid": valid, "invalid": f"NOT {valid}"},
     }
     return pattern_census(sales, {"sale_date": dates}).union(pattern_census(customers, register))
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null value of a column with its `n_rows` and its `rank`, most frequent first."""
-    counts = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("n_rows"))
+    counts = rows.dropna(subset=[column]).groupBy(column).agg(*named(n_rows="count(*)"))
     return ranked(counts, [F.desc("n_rows"), column])
 
 
 def category_spellings(products: DataFrame) -> DataFrame:
     """Every raw spelling of a category, how often it occurs, and what cleaning makes of it."""
     spellings = value_counts(products.selectExpr("actual_category AS spelling"), "spelling")
-    spellings = materialize(
-        spellings.withColumn("category", cleaning.canonical_category("spelling"))
-    )
-    variety = spellings.groupBy("category").agg(F.count("*").alias("n_spellings"))
-    canonical = F.col("category").isin(*cleaning.CATEGORY_STEMS).alias("canonical")
-    return lookup(spellings, variety, "category").select(
+    spellings = spellings.withColumns(computed(category=cleaning.canonical_category("spelling")))
+    variety = spellings.groupBy("category").agg(*named(n_spellings="count(*)"))
+    canonical = f"category IN ({literals(cleaning.CATEGORY_STEMS)}) AS canonical"
+    return lookup(spellings, variety, "category").selectExpr(
         "spelling", "n_rows", "category", canonical, "n_spellings", "rank"
     )
 
@@ -113,9 +98,9 @@ def duplicate_product_codes(products: DataFrame, sales: DataFrame) -> DataFrame:
     """The catalogue rows that share a code, and the false sales rows each would add to a join."""
     repeated = (
         products.groupBy("code")
-        .agg(*named(n_copies=F.count("*"), first_row=F.min("row_no")))
+        .agg(*named(n_copies="count(*)", first_row="min(row_no)"))
         .where("n_copies > 1")
-        .join(sales.groupBy(F.col("id_product").alias("code")).count(), "code", "left")
+        .join(sales.groupBy(*named(code="id_product")).count(), "code", "left")
     )
     return lookup(products, repeated, "code", "inner").selectExpr(
         "row_no",
@@ -130,29 +115,23 @@ def duplicate_product_codes(products: DataFrame, sales: DataFrame) -> DataFrame:
 
 def cost_history_stats(records: DataFrame, costs: DataFrame, products: DataFrame) -> DataFrame:
     """One row on the raw price histories, the silver `costs` and the products they leave out."""
-    entries = priced_entries("historic_data")
-    histories = records.select(
-        *named(
-            length=F.array_size("historic_data"),
-            priced=F.array_size(entries),
-            undated=F.array_size(F.filter(entries, lambda entry: entry.day.isNull())),
-        )
+    histories = records.selectExpr(
+        "array_size(historic_data) AS length", f"{priced_entries('historic_data')} AS priced"
+    )
+    unrecorded = products.selectExpr("code AS product_id").distinct()
+    unrecorded = unrecorded.join(costs, "product_id", "left_anti")
+    figures = named(
+        n_records="count(*)",
+        n_null_lists="count_if(length IS NULL)",
+        min_entries="min(length)",
+        avg_entries="avg(length)",
+        max_entries="max(length)",
+        n_unpriced=total("length - array_size(priced)"),
+        n_undated=total("array_size(filter(priced, entry -> entry.day IS NULL))"),
     )
-    codes = products.selectExpr("code AS product_id").distinct()
-    unrecorded = codes.join(costs, "product_id", "left_anti")
-    return histories.agg(
-        *named(
-            n_records=F.count("*"),
-            n_null_lists=F.count_if(F.isnull("length")),
-            min_entries=F.min("length"),
-            avg_entries=F.avg("length"),
-            max_entries=F.max("length"),
-            n_unpriced=total("length") - total("priced"),
-            n_undated=total("undated"),
-        )
-    ).withColumns(
+    return histories.agg(*figures).withColumns(
         {
-            "n_without_cost": costs.agg(F.count_if(F.isnull("unit_cost_brl"))).scalar(),
-            "n_without_record": unrecorded.agg(F.count("*")).scalar(),
+            "n_without_cost": costs.selectExpr("count_if(unit_cost_brl IS NULL)").scalar(),
+            "n_without_record": unrecorded.selectExpr("count(*)").scalar(),
         }
     )

@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chandlery.functions import named
+from chandlery.functions import literal, literals, named
 from chandlery.functions.dates import parse_sale_date
-from chandlery.functions.measures import or_zero
 from chandlery.operators.joins import lookup
-from chandlery.operators.reshape import one_row_each, union_all
+from chandlery.operators.reshape import union_all
 from chandlery.sources import tables
 from chandlery.sources.tables import Table
 
@@ -31,27 +29,24 @@ def _steps(table: Table) -> tuple[str, ...]:
 
 def rejected_rows(table: Table, rows: DataFrame) -> DataFrame:
     """A bronze table's dropped rows, with the reason, the row kept instead, and the raw values."""
-    usable = F.lit(True)
-    if UNREADABLE_DATE in _steps(table):
-        usable = parse_sale_date("sale_date").isNotNull()
-    keyed = rows.withColumn("record_id", F.col(RECORD_KEYS[table]))
+    dated = UNREADABLE_DATE in _steps(table)
+    usable = f"{parse_sale_date('sale_date')} IS NOT NULL" if dated else "true"
+    keyed = rows.selectExpr("*", f"{RECORD_KEYS[table]} AS record_id")
     troubled = (
         keyed.groupBy("record_id")
-        .agg(*named(kept=F.min(F.when(usable, F.col("row_no"))), n_copies=F.count("*")))
+        .agg(*named(kept=f"min(if({usable}, row_no, NULL))", n_copies="count(*)"))
         .where("n_copies > 1 OR kept IS NULL")
     )
     return (
         lookup(keyed, troubled, "record_id", "inner")
         .where("NOT row_no <=> kept")
-        .select(
-            *named(
-                table_name=F.lit(table.name),
-                row_no="row_no",
-                record_id="record_id",
-                reason=F.when(usable, REPEATED_KEY).otherwise(UNREADABLE_DATE),
-                kept_row_no=F.when(usable, F.col("kept")),
-                raw=F.to_json(F.struct(*rows.columns), {"timeZone": "UTC"}),
-            )
+        .selectExpr(
+            f"{literal(table.name)} AS table_name",
+            "row_no",
+            "record_id",
+            f"if({usable}, '{REPEATED_KEY}', '{UNREADABLE_DATE}') AS reason",
+            f"if({usable}, kept, NULL) AS kept_row_no",
+            f"to_json(struct({', '.join(table.columns)}), map('timeZone', 'UTC')) AS raw",
         )
     )
 
@@ -59,17 +54,18 @@ def rejected_rows(table: Table, rows: DataFrame) -> DataFrame:
 def cleaning_steps(bronze: Mapping[Table, DataFrame], rejects: DataFrame) -> DataFrame:
     """Each table's row count before and after each step of its cleaning."""
     steps = union_all(
-        rows.select(
-            one_row_each(
-                {"table_name": table.name, "step": step, "reason": reason, "n_read": F.count("*")}
-                for step, reason in enumerate(_steps(table), start=1)
-            )
+        rows.selectExpr(f"{literal(table.name)} AS table_name", "count(*) AS n_read").selectExpr(
+            "*", f"posexplode(array({literals(_steps(table))})) AS (index, reason)"
         )
         for table, rows in bronze.items()
     )
-    dropped = or_zero("count")
-    left = F.col("n_read") - F.sum(dropped).over(Window.partitionBy("table_name").orderBy("step"))
+    dropped = "coalesce(count, 0)"
+    left = f"n_read - sum({dropped}) OVER (PARTITION BY table_name ORDER BY index)"
     counts = rejects.groupBy("table_name", "reason").count()
-    return steps.join(counts, ["table_name", "reason"], "left").select(
-        "table_name", "step", "reason", *named(rows_before=left + dropped, rows_after=left)
+    return steps.join(counts, ["table_name", "reason"], "left").selectExpr(
+        "table_name",
+        "index + 1 AS step",
+        "reason",
+        f"{left} + {dropped} AS rows_before",
+        f"{left} AS rows_after",
     )

@@ -1,10 +1,10 @@
 """The checks that a gold fact must pass before dashboards are pointed at it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chandlery.functions import named
-from chandlery.functions.measures import mean, money_total, percent
+from chandlery.functions.measures import mean, money_total, only_if, percent
+from chandlery.operators.reshape import distinct_counts, side_by_side
 
 # The columns that must not hold nulls, by the name of the count that reports them.
 CRITICAL_COLUMNS = {
@@ -18,23 +18,21 @@ CRITICAL_COLUMNS = {
 
 def validate_fact(fact: DataFrame) -> DataFrame:
     """One row with the fact's nulls, coverage, totals and sales of negative margin."""
-    nulls = {name: F.count_if(F.isnull(column)) for name, column in CRITICAL_COLUMNS.items()}
-    negative = F.col("margin_pct") < 0
-    return fact.agg(
-        *named(
-            n_sales=F.count("*"),
-            **nulls,
-            passed=F.greatest(*nulls.values()) == 0,
-            n_customers=F.count_distinct("customer_id"),
-            n_products=F.count_distinct("product_id"),
-            first_date=F.min("sale_date"),
-            last_date=F.max("sale_date"),
-            net=money_total("net"),
-            profit=money_total("profit"),
-            avg_margin_pct=mean("margin_pct"),
-            negative_sales=F.count_if(negative),
-            negative_pct=percent(F.count_if(negative), F.count("*")),
-            negative_net=money_total(F.when(negative, F.col("net"))),
-            negative_profit=money_total(F.when(negative, F.col("profit"))),
-        )
-    )
+    nulls = {name: f"count_if({column} IS NULL)" for name, column in CRITICAL_COLUMNS.items()}
+    negative = "margin_pct < 0"
+    checks = {"n_sales": "count(*)", **nulls, "passed": f"{' + '.join(nulls.values())} = 0"}
+    coverage = {"n_customers": "customer_id", "n_products": "product_id"}
+    totals = {
+        "first_date": "min(sale_date)",
+        "last_date": "max(sale_date)",
+        "net": money_total("net"),
+        "profit": money_total("profit"),
+        "avg_margin_pct": mean("margin_pct"),
+        "negative_sales": f"count_if({negative})",
+        "negative_pct": percent(f"count_if({negative})", "count(*)"),
+        "negative_net": money_total(only_if(negative, "net")),
+        "negative_profit": money_total(only_if(negative, "profit")),
+    }
+    figures = fact.agg(*named(**checks, **totals))
+    merged = side_by_side([], figures, distinct_counts(fact, [], **coverage))
+    return merged.selectExpr(*checks, *coverage, *totals)

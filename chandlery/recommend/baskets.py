@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import named
-from chandlery.functions.measures import money_total, or_zero, percent, reaches, total
+from chandlery.functions import computed, literal, named
+from chandlery.functions.measures import money_total, percent, reaches, total
 from chandlery.operators.components import connected_components
 from chandlery.operators.joins import lookup
 from chandlery.operators.ranking import top_k
 from chandlery.operators.reshape import union_all
-from chandlery.recommend.pairs import PAIR, both_ways, count_pairs
+from chandlery.recommend.pairs import PAIR, both_ways, count_pairs, with_both_ends
 from chandlery.recommend.purchases import Purchases
 from chandlery.sources.scratch import materialize
 
@@ -18,11 +18,13 @@ def basket_pairs(sales: DataFrame, catalogue: DataFrame, min_customers: int = 2)
     """Every pair of products with enough common buyers, with names and support."""
     purchases = Purchases(sales)
     pairs = count_pairs(purchases.rows(), min_customers)
-    names = catalogue.select("product_id", "product_name")
-    for side in ("a", "b"):
-        pairs = lookup(pairs, names.toDF(f"product_{side}", f"name_{side}"), f"product_{side}")
-    support = percent("common_customers", F.lit(purchases.n_customers()))
-    return pairs.select(*PAIR, "name_a", "name_b", "common_customers", support.alias("support_pct"))
+    pairs = with_both_ends(pairs, catalogue.select("product_id", "product_name"), "name_{side}")
+    support = f"{_support(purchases)} AS support_pct"
+    return pairs.selectExpr(*PAIR, "name_a", "name_b", "common_customers", support)
+
+
+def _support(purchases: Purchases) -> str:
+    return percent("common_customers", literal(purchases.n_customers()))
 
 
 def top_pairs(
@@ -39,28 +41,24 @@ def top_pairs(
         return top_k(counts, length, [F.desc("common_customers"), *PAIR])
 
     best_sellers = products.orderBy(F.desc("n_customers"), "product_id").limit(2 * length)
-    last_place = best(best_sellers, min_customers).where(F.col("rank") == length).first()
+    last_place = best(best_sellers, min_customers).where(f"rank = {length}").first()
     floor = last_place.common_customers if last_place else min_customers
-    return best(products.where(F.col("n_customers") >= floor), floor)
+    return best(products.where(f"n_customers >= {floor}"), floor)
 
 
 def recommendation_report(sales: DataFrame, length: int = 10, min_customers: int = 2) -> DataFrame:
     """The products with the most revenue ('popular') and the most widely shared pairs ('pair')."""
-    purchases = Purchases(sales, net=F.sum("gross"))
+    purchases = Purchases(sales, net="sum(gross)")
     products = materialize(
         purchases.cells.where("product_id IS NOT NULL")
         .groupBy("product_id")
-        .agg(*named(n_customers=F.count("customer_id"), net=money_total("net")))
+        .agg(*named(n_customers="count(customer_id)", net=money_total("net")))
     )
     popular = top_k(products, length, [F.desc("net"), "product_id"]).withColumns(
-        {"section": F.lit("popular"), "product_a": F.col("product_id")}
+        computed(section="'popular'", product_a="product_id")
     )
     pairs = top_pairs(purchases.rows(), products, length, min_customers).withColumns(
-        {
-            "section": F.lit("pair"),
-            "n_customers": F.col("common_customers"),
-            "support_pct": percent("common_customers", F.lit(purchases.n_customers())),
-        }
+        computed(section="'pair'", n_customers="common_customers", support_pct=_support(purchases))
     )
     return union_all([popular, pairs]).select(
         "section", "rank", *PAIR, "n_customers", "net", "support_pct"
@@ -73,25 +71,21 @@ def cooccurrence_cells(sales: DataFrame, size: int = 10) -> DataFrame:
     A customer owns a product if more of it was bought than returned. The diagonal is 0.
     """
     purchases = Purchases(sales, quantity=total("quantity"))
-    sold = purchases.cells.where("product_id IS NOT NULL").groupBy("product_id").sum("n_sales")
-    leaders = materialize(
-        top_k(sold, size, [F.desc("sum(n_sales)"), "product_id"]).select("product_id", "rank")
-    )
+    sold = purchases.cells.where("product_id IS NOT NULL").groupBy("product_id")
+    sold = sold.agg(*named(n_sales="sum(n_sales)"))
+    leaders = materialize(top_k(sold, size, [F.desc("n_sales"), "product_id"]))
     owned = purchases.rows("quantity").where("quantity > 0").drop("quantity")
     counts = both_ways(count_pairs(owned.join(leaders, "product_id", "left_semi"), 1))
-    columns = leaders.agg(F.collect_list(F.struct("product_id", "rank"))).scalar()
     return (
-        leaders.withColumn("columns", columns)
-        .select("product_id", "rank", F.inline("columns").alias("related_id", "rank_b"))
+        leaders.withColumn("heads", leaders.selectExpr("collect_list((product_id, rank))").scalar())
+        .selectExpr("product_id", "rank", "inline(heads) AS (related_id, rank_b)")
         .join(counts, ["product_id", "related_id"], "left")
-        .select(
-            *named(
-                product_a="product_id",
-                product_b="related_id",
-                rank_a="rank",
-                rank_b="rank_b",
-                common_customers=or_zero("common_customers"),
-            )
+        .selectExpr(
+            "product_id AS product_a",
+            "related_id AS product_b",
+            "rank AS rank_a",
+            "rank_b",
+            "coalesce(common_customers, 0) AS common_customers",
         )
     )
 
@@ -112,16 +106,14 @@ def product_families(
     """
     purchases = Purchases(sales).rows()
     products = purchases.groupBy("product_id").count()
-    pairs = count_pairs(purchases, min_customers)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, products.toDF(f"product_{side}", f"buyers_{side}"), f"product_{side}")
-    either = F.expr("buyers_a + buyers_b - common_customers")
-    links = materialize(pairs.where(reaches("common_customers", either, min_overlap)).select(*PAIR))
-    degrees = links.select(F.explode(F.array(*PAIR)).alias("node")).groupBy("node").count()
-    linked = connected_components(links).join(degrees, "node")
+    pairs = with_both_ends(count_pairs(purchases, min_customers), products, "buyers_{side}")
+    overlaps = reaches("common_customers", "buyers_a + buyers_b - common_customers", min_overlap)
+    links = materialize(pairs.where(overlaps).select(*PAIR))
+    ends = links.selectExpr("explode(array(product_a, product_b)) AS node")
+    linked = connected_components(links).join(ends.groupBy("node").count(), "node")
     return (
         products.select("product_id")
-        .join(linked, F.col("product_id") == F.col("node"), "left")
+        .join(linked.withColumnRenamed("node", "product_id"), "product_id", "left")
         .selectExpr(
             "product_id",
             "coalesce(component, product_id) AS family_id",

@@ -143,6 +143,5 @@ def collaborative_recommendations(
     recommender = collaborative.Recommender(training, length)
     lake = Lake(spark, target)
     lists = lake.write(PERSONAL_LISTS, recommender.personal_lists())
-    rates = recommender.hit_rates(later, model=lists, baseline=recommender.popular_lists())
-    lake.report(PERSONAL_LISTS, rates.first().asDict())
+    lake.report(PERSONAL_LISTS, recommender.hit_rates(lists, later).first().asDict())
     return lists

@@ -4,14 +4,13 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chandlery.functions import named
-from chandlery.functions.measures import percent, ratio, reaches
+from chandlery.functions import literal, named
+from chandlery.functions.measures import percent, reaches
 from chandlery.operators.joins import lookup
 from chandlery.operators.reshape import union_all
-from chandlery.recommend.pairs import count_pairs
+from chandlery.recommend.pairs import count_pairs, with_both_ends
 from chandlery.recommend.purchases import Purchases
 from chandlery.sources.scratch import materialize
 
@@ -40,8 +39,8 @@ def frequent_sets(purchases: DataFrame, min_customers: int, max_size: int) -> Da
     """
 
     def frequent(rows: DataFrame, key: str) -> DataFrame:
-        counts = rows.groupBy(key).agg(F.count("*").alias("n_customers"))
-        return materialize(counts.where(F.col("n_customers") >= min_customers))
+        counts = rows.groupBy(key).agg(*named(n_customers="count(*)"))
+        return materialize(counts.where(f"n_customers >= {min_customers}"))
 
     products = frequent(purchases, "product_id")
     steps = materialize(_frequent_steps(purchases, products, min_customers))
@@ -60,23 +59,21 @@ def frequent_sets(purchases: DataFrame, min_customers: int, max_size: int) -> Da
         )
         levels.append(frequent(longer, "kit"))
         owned = lookup(longer, levels[-1], "kit", "left_semi")
-    return union_all(levels[:max_size]).withColumn("kit", F.sort_array("kit"))
+    return union_all(levels[:max_size]).selectExpr("sort_array(kit) AS kit", "n_customers")
 
 
 def _frequent_steps(purchases: DataFrame, products: DataFrame, min_customers: int) -> DataFrame:
     """The frequent pairs, each leading from its rarer product, `last`, to the other, `next`."""
     pairs = count_pairs(lookup(purchases, products, "product_id", "left_semi"), min_customers)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, products.toDF(f"product_{side}", f"buyers_{side}"), f"product_{side}")
-    return pairs.selectExpr(
+    return with_both_ends(pairs, products, "buyers_{side}").selectExpr(
         "if(buyers_a <= buyers_b, product_a, product_b) AS last",
         "if(buyers_a <= buyers_b, product_b, product_a) AS next",
         "common_customers AS n_customers",
     )
 
 
-def _as_text(kit: str) -> Column:
-    return F.array_join(F.col(kit).cast("array<string>"), ",")
+def _as_text(kit: str) -> str:
+    return f"array_join(CAST({kit} AS array<string>), ',')"
 
 
 def frequent_kits(
@@ -88,9 +85,9 @@ def frequent_kits(
     return kits.where("size(kit) > 1").select(
         *named(
             kit=_as_text("kit"),
-            n_products=F.size("kit"),
+            n_products="size(kit)",
             n_customers="n_customers",
-            support_pct=percent("n_customers", F.lit(everyone)),
+            support_pct=percent("n_customers", literal(everyone)),
         )
     )
 
@@ -104,21 +101,19 @@ def association_rules(
     """The rules 'who bought the rest of a kit also buys this product' that hold often enough."""
     everyone = purchases.n_customers()
     kits = frequent_sets(purchases.rows(), support.among(everyone), max_size)
-    products = kits.where("size(kit) = 1").selectExpr("kit[0] AS consequent", "n_customers AS n_then")
+    singles = kits.where("size(kit) = 1").selectExpr("kit[0]", "n_customers")
     rules = (
         kits.where("size(kit) > 1")
-        .withColumn("consequent", F.explode("kit"))
-        .withColumn("antecedent", F.expr("array_remove(kit, consequent)"))
+        .selectExpr("*", "explode(kit) AS consequent")
+        .selectExpr("*", "array_remove(kit, consequent) AS antecedent")
     )
-    rules = lookup(lookup(rules, kits.toDF("antecedent", "n_if"), "antecedent"), products, "consequent")
-    confidence = ratio("n_customers", "n_if")
-    return rules.where(reaches("n_customers", "n_if", min_confidence)).select(
-        _as_text("antecedent").alias("antecedent"),
+    rules = lookup(rules, kits.toDF("antecedent", "n_if"), "antecedent")
+    rules = lookup(rules, singles.toDF("consequent", "n_then"), "consequent")
+    return rules.where(reaches("n_customers", "n_if", min_confidence)).selectExpr(
+        f"{_as_text('antecedent')} AS antecedent",
         "consequent",
         "n_customers",
-        *named(
-            support_pct=percent("n_customers", F.lit(everyone)),
-            confidence=confidence,
-            lift=confidence / ratio("n_then", F.lit(everyone)),
-        ),
+        f"{percent('n_customers', literal(everyone))} AS support_pct",
+        "n_customers / n_if AS confidence",
+        f"n_customers / n_if / (n_then / {everyone}) AS lift",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.analytics.products import best_by_criteria
-from chandlery.functions import named
+from chandlery.functions import computed, named
 from chandlery.functions.measures import money_total, percent, total
 from chandlery.operators.joins import lookup
 from chandlery.operators.ranking import ranked, top_k
@@ -21,8 +21,8 @@ def _product_totals(sales: DataFrame) -> DataFrame:
         *named(
             quantity=total("quantity"),
             net=money_total("gross"),
-            n_sales=F.count("*"),
-            n_customers=F.count_distinct("customer_id"),
+            n_sales="count(*)",
+            n_customers="count(DISTINCT customer_id)",
         )
     )
 
@@ -39,14 +39,14 @@ def popular_products(
 
 def popularity_ranking(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every known product that sold, ranked by units, with its share of all units sold."""
-    names = catalogue.select("product_id", "product_name", "category", F.lit(True).alias("known"))
+    names = catalogue.selectExpr("product_id", "product_name", "category", "true AS known")
     products = names.join(_product_totals(sales), "product_id", "right")
     # Unknown products count towards the total, so they are ranked last and dropped afterwards.
     order = [F.desc_nulls_last("known"), F.desc("quantity"), "product_id"]
     return (
-        ranked(products, order, units=F.col("quantity"))
+        ranked(products, order, units="quantity")
         .where("known")
-        .withColumn("share_pct", percent("quantity", F.expr("if(units_all = 0, 1, units_all)")))
+        .withColumns(computed(share_pct=percent("quantity", "if(units_all = 0, 1, units_all)")))
         .drop("known", "units", "units_all")
     )
 
@@ -59,25 +59,22 @@ def related_in_category(sales: DataFrame, catalogue: DataFrame, length: int = 5)
     """
     totals = _product_totals(sales).select("product_id", "net", "quantity")
     sold = materialize(totals.join(catalogue.drop("list_price"), "product_id"))
-    leader = F.struct(
-        "rank", *named(related_id="product_id", related_name="product_name"), "net", "quantity"
-    )
+    leader = "struct(rank, product_id, product_name, net, quantity)"
     leaders = (
         top_k(sold, length + 1, [F.desc("net"), "product_id"], by=["category"])
         .groupBy("category")
-        .agg(F.sort_array(F.collect_list(leader)).alias("leaders"))
+        .agg(*named(leaders=f"sort_array(collect_list({leader}))"))
     )
-    others = F.filter("leaders", lambda other: other.related_id != F.col("product_id"))
-    suggestions = F.posexplode(F.slice(others, 1, length)).alias("place", "other")
+    others = f"slice(filter(leaders, other -> other.product_id <> product_id), 1, {length})"
     return (
         lookup(sold, leaders, "category")
-        .select("product_id", "category", suggestions)
+        .selectExpr("product_id", "category", f"posexplode({others}) AS (place, other)")
         .selectExpr(
             "product_id",
             "place + 1 AS rank",
             "category",
-            "other.related_id",
-            "other.related_name",
+            "other.product_id AS related_id",
+            "other.product_name AS related_name",
             "other.net",
             "other.quantity",
         )

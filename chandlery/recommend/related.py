@@ -26,13 +26,13 @@ def related_products(purchases: DataFrame, length: int = 5, min_customers: int =
     `purchases` must have `n_sales`. Most pairs have a single buyer and matter only to products
     that lack better ones, so they are added for those products alone.
     """
-    times = {"times_a": F.col("a.n_sales"), "times_b": F.col("b.n_sales")}
+    times = {"times_a": "a.n_sales", "times_b": "b.n_sales"}
     pairs = count_pairs(purchases, max(min_customers, 2), **times)
     lists = _best(both_ways(pairs, times_bought=tuple(times)), length)
     if min_customers > 1:
         return lists
     lists = materialize(lists)
-    full = lists.where(F.col("rank") == length)
+    full = lists.where(f"rank = {length}")
     # Single-buyer pairs tie and go by id, so only the first products of a basket can be listed.
     firsts = top_k(purchases, length + 1, ["product_id"], by=["customer_id"]).selectExpr(
         "customer_id", "product_id AS related_id", "n_sales AS times_bought"
@@ -56,9 +56,9 @@ def related_to(
     candidates = (
         lookup(others, buyers, "customer_id", "inner")
         .groupBy(*_LINK)
-        .agg(*named(common_customers=F.count("*"), times_bought=F.sum("n_sales")))
+        .agg(*named(common_customers="count(*)", times_bought="sum(n_sales)"))
     )
-    return _best(candidates.where(F.col("common_customers") >= min_customers), length)
+    return _best(candidates.where(f"common_customers >= {min_customers}"), length)
 
 
 def reactivation_offers(purchases: DataFrame, frequency: DataFrame, length: int = 5) -> DataFrame:
@@ -67,8 +67,8 @@ def reactivation_offers(purchases: DataFrame, frequency: DataFrame, length: int
     bought = lookup(purchases, inactive, "customer_id", "left_semi")
     candidates = (
         lookup(bought, related_products(purchases), "product_id", "inner")
-        .groupBy("customer_id", F.col("related_id").alias("product_id"))
-        .agg(F.sum("common_customers").alias("score"))
+        .groupBy("customer_id", *named(product_id="related_id"))
+        .agg(*named(score="sum(common_customers)"))
         .join(purchases, PURCHASE, "left_anti")
     )
     return (

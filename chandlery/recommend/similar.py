@@ -12,15 +12,16 @@ found in the way that is cheap for it:
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions import named
-from chandlery.functions.measures import ratio, reaches
+from chandlery.functions.measures import reaches
 from chandlery.operators.joins import lookup
 from chandlery.operators.ranking import top_k
-from chandlery.operators.reshape import union_all
+from chandlery.operators.reshape import spread, union_all
 from chandlery.sources.scratch import materialize
 
 _AS_NEIGHBOUR = {
@@ -28,7 +29,9 @@ _AS_NEIGHBOUR = {
     "size": "other_size",
     "items": "other_items",
     "place": "other_place",
+    "bits": "other_bits",
 }
+_MEETING = ("customer_id", "size", "items", "neighbour_id", "other_size", "other_items")
 
 
 @dataclass(frozen=True)
@@ -44,22 +47,21 @@ class NeighbourSearch:
 
     def run(self, purchases: DataFrame) -> DataFrame:
         """Each customer's most similar others, with `rank`, `common_products` and `similarity`."""
-        sizes = purchases.groupBy("customer_id").agg(F.count("*").cast("int").alias("size"))
-        sized = lookup(
-            purchases, sizes.where(F.col("size") >= self.min_products), "customer_id", "inner"
-        )
+        sizes = purchases.groupBy("customer_id").agg(*named(size="int(count(*))"))
+        sizes = sizes.where(f"size >= {self.min_products}")
+        sized = lookup(purchases, sizes, "customer_id", "inner")
         baskets = materialize(self._baskets(sized, purchases))
-        common = F.size(F.array_intersect("items", "other_items"))
-        met = [self._on_products(baskets), self._on_sets(baskets)]
-        pairs = union_all(
-            [*(part.withColumn("common_products", common) for part in met), self._row_by_row(sized)]
-        )
-        either = F.expr("size + other_size - common_products")
+        met = union_all([self._on_products(baskets), self._on_sets(baskets)])
+        common = "size(array_intersect(items, other_items)) AS common_products"
         neighbours = (
-            pairs.where("customer_id <> neighbour_id")
-            .where(reaches("common_products", either, self.min_similarity))
-            .withColumn("similarity", ratio("common_products", either))
-            .select("customer_id", "neighbour_id", "common_products", "similarity")
+            union_all([met.selectExpr("*", common), self._row_by_row(sized)])
+            .where(f"customer_id <> neighbour_id AND {self._suffice('common_products')}")
+            .selectExpr(
+                "customer_id",
+                "neighbour_id",
+                "common_products",
+                "common_products / (size + other_size - common_products) AS similarity",
+            )
             .distinct()
         )
         order = [F.desc("similarity"), "neighbour_id"]
@@ -67,55 +69,75 @@ class NeighbourSearch:
             "customer_id", "neighbour_id", "rank", "common_products", "similarity"
         )
 
+    def _suffice(self, common: str) -> str:
+        """Whether so many common products make two baskets neighbours."""
+        similarity = Fraction(str(self.min_similarity))
+        return reaches(common, "size + other_size", similarity / (1 + similarity))
+
+    def _could_suffice(self, common: str) -> str:
+        """Whether so many common products could make a basket the neighbour of any other."""
+        return reaches(common, "size", self.min_similarity)
+
     def _baskets(self, sized: DataFrame, purchases: DataFrame) -> DataFrame:
-        """Baskets as arrays of `items`, rarest first; the last `n_popular` are the popular ones."""
-        buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-        items = F.sort_array(F.collect_list(F.struct("buyers", "product_id"))).product_id
-        n_popular = F.count_if(F.col("buyers") > self.rare_buyers).cast("int")
-        return (
-            lookup(sized.where(F.col("size") <= self.array_products), buyers, "product_id")
-            .groupBy("customer_id", "size")
-            .agg(*named(items=items, n_popular=n_popular))
+        """Baskets as arrays of `items`, rarest first; the last `n_popular` are the popular ones.
+
+        Each product also sets one of 64 `bits`. Two baskets differ in at least as many products
+        as bits, which rules out most pairs before their arrays are compared.
+        """
+        buyers = purchases.groupBy("product_id").agg(*named(buyers="count(*)"))
+        small = lookup(sized.where(f"size <= {self.array_products}"), buyers, "product_id")
+        contents = named(
+            items="sort_array(collect_list((buyers, product_id))).product_id",
+            n_popular=f"int(count_if(buyers > {self.rare_buyers}))",
+            bits="bit_or(shiftleft(1L, pmod(hash(product_id), 64)))",
         )
+        return spread(small, "customer_id").groupBy("customer_id", "size").agg(*contents)
 
     def _on_products(self, baskets: DataFrame) -> DataFrame:
-        rare = F.expr("place < size - n_popular")
-        unlisted = F.col("n_popular") > self.listed_products
+        rare, unlisted = "place < size - n_popular", f"n_popular > {self.listed_products}"
 
-        def prefixes(rows: DataFrame) -> DataFrame:
+        def prefixes(rows: DataFrame, to_all: str) -> DataFrame:
             """The products that can be the first which a basket shares with a neighbour."""
-            entries = rows.select("*", F.posexplode("items").alias("place", "product_id"))
-            return entries.where(reaches(F.expr("size - place"), "size", self.min_similarity))
+            entries = rows.selectExpr("*", "posexplode(items) AS (place, product_id)")
+            entries = entries.where(self._could_suffice("size - place"))
+            return entries.selectExpr("* EXCEPT (n_popular)", f"{to_all} AS to_all")
 
         # Of many equal baskets only the first few can be on anyone's list.
         distinct = top_k(baskets, self.length + 1, ["customer_id"], by=["items"]).drop("rank")
-        offered = prefixes(distinct).withColumn("to_all", rare | unlisted).drop("n_popular")
-        wanted = F.when(unlisted & ~rare, F.lit([True, False])).otherwise(F.lit([True]))
-        seeking = prefixes(baskets).withColumn("to_all", F.explode(wanted))
-        at_most = F.expr("least(size - place, other_size - other_place)")
-        return lookup(
-            seeking, offered.withColumnsRenamed(_AS_NEIGHBOUR), ["product_id", "to_all"], "inner"
-        ).where(reaches(at_most, F.expr("size + other_size") - at_most, self.min_similarity))
+        offered = prefixes(distinct, f"{rare} OR {unlisted}").withColumnsRenamed(_AS_NEIGHBOUR)
+        seeking = prefixes(baskets, f"explode(if({unlisted}, array(true, false), array(true)))")
+        at_most = (
+            "least(size - place, other_size - other_place,"
+            " (size + other_size - bit_count(bits ^ other_bits)) DIV 2)"
+        )
+        met = lookup(seeking, offered, ["product_id", "to_all"], "inner")
+        return met.where(self._suffice(at_most)).select(*_MEETING)
 
     def _on_sets(self, baskets: DataFrame) -> DataFrame:
-        popular = F.slice("items", -F.col("n_popular"), F.col("n_popular"))
-        chosen = F.filter(popular, lambda _, place: F.bit_get("choice", place) == 1)
+        popular = "slice(items, -n_popular, n_popular)"
         sets = (
-            baskets.where(F.col("n_popular").between(1, self.listed_products))
-            .where(reaches("n_popular", "size", self.min_similarity))
-            .withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, n_popular) - 1))"))
-            .where(reaches(F.bit_count("choice"), "size", self.min_similarity))
-            .select("customer_id", "size", "items", chosen.alias("shared"))
+            baskets.where(f"n_popular BETWEEN 1 AND {self.listed_products}")
+            .where(self._could_suffice("n_popular"))
+            .selectExpr("*", "explode(sequence(1, shiftleft(1, n_popular) - 1)) AS choice")
+            .where(self._could_suffice("bit_count(choice)"))
+            .selectExpr(
+                "customer_id",
+                "size",
+                "items",
+                f"filter({popular}, (item, place) -> getbit(choice, place) = 1) AS shared",
+            )
         )
         smallest = top_k(sets, self.length + 1, ["size", "customer_id"], by=["shared"])
-        return lookup(sets, smallest.withColumnsRenamed(_AS_NEIGHBOUR), "shared", "inner")
+        met = lookup(sets, smallest.withColumnsRenamed(_AS_NEIGHBOUR), "shared", "inner")
+        return met.select(*_MEETING)
 
     def _row_by_row(self, sized: DataFrame) -> DataFrame:
-        large = sized.where(reaches("size", F.lit(self.array_products), self.min_similarity))
-        smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
+        large = sized.where(reaches("size", str(self.array_products), self.min_similarity))
+        smaller, larger = "least(size, other_size)", "greatest(size, other_size)"
         return (
             lookup(large, large.withColumnsRenamed(_AS_NEIGHBOUR), "product_id", "inner")
-            .where((larger > self.array_products) & reaches(smaller, larger, self.min_similarity))
+            .where(f"{larger} > {self.array_products}")
+            .where(reaches(smaller, larger, self.min_similarity))
             .groupBy("customer_id", "neighbour_id", "size", "other_size")
-            .agg(F.count("*").cast("int").alias("common_products"))
+            .agg(*named(common_products="int(count(*))"))
         )

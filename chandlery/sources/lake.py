@@ -9,10 +9,9 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from chandlery.functions import named
+from chandlery.functions import named, quoted
 from chandlery.session import concurrently
 from chandlery.sources import files
 from chandlery.sources.scratch import fresh_folder
@@ -24,7 +23,7 @@ AUDIT_FILE = "_audit.json"
 _STAGED, _PUBLISHED = "_STAGED", "_PUBLISHED"
 
 
-def observe(rows: DataFrame, audit: Observation | None, **counts: Column) -> DataFrame:
+def observe(rows: DataFrame, audit: Observation | None, **counts: str) -> DataFrame:
     """Have `audit`, if there is one, gather counts while the rows are being written."""
     return rows if audit is None else rows.observe(audit, *named(**counts))
 
@@ -53,7 +52,7 @@ class Lake:
         if not table.columns:
             return self.spark.read.parquet(self.path(table))
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
-        return rows.select(*table.columns) if table.partition_by else rows
+        return rows.selectExpr(*table.columns) if table.partition_by else rows
 
     def read_checked(self, table: Table) -> DataFrame:
         """`read`, but raising `SchemaMismatch` where a missing column would pass for nulls."""
@@ -78,7 +77,7 @@ class Lake:
         if audit is not None:
             self.report(table, audit.get)
         stored = self.spark.read.schema(rows.schema).parquet(path)
-        return stored.select(*rows.columns) if table.partition_by else stored
+        return stored.selectExpr(*map(quoted, rows.columns)) if table.partition_by else stored
 
     def report(self, table: Table, figures: Mapping[str, object]) -> None:
         """Log figures about a stored table and keep them in its `_audit.json`."""
@@ -110,7 +109,7 @@ class Lake:
         """
         staging = self.within(f"_staging/{uuid.uuid4().hex}")
         writes = (
-            partial(staging.write, table, rows.select(*table.columns))
+            partial(staging.write, table, rows.selectExpr(*table.columns))
             for table, rows in changes.items()
         )
         concurrently(self.spark, *writes)
@@ -149,7 +148,7 @@ class BatchTable:
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a batch and return its stored rows."""
-        rows.select(*self.table.columns).write.parquet(self._folder(number), mode="overwrite")
+        rows.selectExpr(*self.table.columns).write.parquet(self._folder(number), mode="overwrite")
         return self.batch(number)
 
     def batch(self, number: int) -> DataFrame:
@@ -169,11 +168,11 @@ class BatchTable:
         if before == 0:
             return self._no_rows()
         rows = self.spark.read.schema(f"{self.table.ddl}, batch bigint").parquet(self.path)
-        return rows.where(F.col("batch") < before).drop("batch")
+        return rows.where(f"batch < {before}").drop("batch")
 
     def _no_rows(self) -> DataFrame:
-        nulls = {name: F.lit(None).cast(kind) for name, kind in self.table.columns.items()}
-        return self.spark.range(1).limit(0).select(*named(**nulls))
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.table.columns.items())
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"

@@ -1,7 +1,6 @@
 """Ingesting source files as they are dropped."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chandlery.functions import named
 from chandlery.functions.dates import utc_day
@@ -28,17 +27,13 @@ class FileStream(Stream):
 
     def daily_report(self) -> DataFrame:
         """Files and records so far, per dataset and UTC day of the drop."""
-        statuses = ("loaded", "failed", "missing")
-        return (
-            BatchTable(self.lake, feeds.LOAD_REPORT)
-            .read()
-            .groupBy("dataset", utc_day("dropped_at").alias("drop_date"))
-            .agg(
-                *named(
-                    n_files=F.count("*"),
-                    **{f"n_{name}": F.count_if(F.col("status") == name) for name in statuses},
-                    n_good=F.sum("n_good"),
-                    n_quarantined=F.sum("n_records") - F.sum("n_good"),
-                )
-            )
+        counts = named(
+            n_files="count(*)",
+            n_loaded="count_if(status = 'loaded')",
+            n_failed="count_if(status = 'failed')",
+            n_missing="count_if(status = 'missing')",
+            n_good="sum(n_good)",
+            n_quarantined="sum(n_records - n_good)",
         )
+        files = BatchTable(self.lake, feeds.LOAD_REPORT).read()
+        return files.groupBy("dataset", *named(drop_date=utc_day("dropped_at"))).agg(*counts)

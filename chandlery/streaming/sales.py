@@ -2,13 +2,12 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chandlery.functions import named
+from chandlery.functions import computed, named
 from chandlery.functions.dates import utc_day
-from chandlery.functions.measures import money_total, or_zero, total
-from chandlery.functions.money import MONEY_TOTAL
+from chandlery.functions.measures import money_total, total
+from chandlery.functions.money import MONEY_TOTAL, to_money_total
 from chandlery.layers import gold, silver
 from chandlery.layers.tables import FACT_SALES
 from chandlery.operators.joins import absent_from
@@ -101,8 +100,8 @@ class DailyRevenueStream(FactStream):
         self.days = BatchTable(lake, DAILY_REVENUE)
 
     def follow_up(self, sales: DataFrame, number: int) -> None:
-        late = (utc_day("received_at") > F.col("sale_date")).cast("int")
-        added = sales.withColumns({"n_sales": F.lit(1), "n_late": late})
+        late = f"int({utc_day('received_at')} > sale_date)"
+        added = sales.withColumns(computed(n_sales="1", n_late=late))
         counts = {name: total(name) for name in ("n_sales", "quantity", "n_late")}
         days = (
             union_all([self.days.batch(number - 1), added])
@@ -133,7 +132,7 @@ class LossAlertStream(SalesStream):
     def follow_up(self, sales: DataFrame, number: int) -> None:
         # An opening balance has no row number, so it sorts before its product's sales.
         entries = union_all([self.balances.batch(number - 1), sales.dropna()])
-        closing = entries.groupBy("product_id").agg(money_total("profit").alias("profit"))
+        closing = entries.groupBy("product_id").agg(*named(profit=money_total("profit")))
         concurrently(
             sales.sparkSession,
             lambda: self.balances.write(number, closing),
@@ -141,10 +140,10 @@ class LossAlertStream(SalesStream):
         )
 
     def _alerts(self, entries: DataFrame, number: int) -> DataFrame:
-        balances = running_totals(entries, ["row_no"], by=["product_id"], balance=F.col("profit"))
+        balances = running_totals(entries, ["row_no"], by=["product_id"], balance="profit")
         turns = balances.where("sale_id IS NOT NULL AND balance < 0 AND balance - profit >= 0")
         earlier = self.alerts.read(before=number).groupBy("product_id").count()
-        place = F.row_number().over(Window.partitionBy("product_id").orderBy("row_no"))
+        place = "row_number() OVER (PARTITION BY product_id ORDER BY row_no)"
         return turns.join(earlier, "product_id", "left").withColumns(
-            {"alert_no": or_zero("count") + place, "balance": F.col("balance").cast(MONEY_TOTAL)}
+            computed(alert_no=f"coalesce(count, 0) + {place}", balance=to_money_total("balance"))
         )

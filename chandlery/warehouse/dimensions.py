@@ -1,10 +1,9 @@
 """The rows of the four warehouse dimensions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions import cleaning, dates, named
-from chandlery.functions.measures import or_zero
 from chandlery.functions.money import margin_pct
 from chandlery.functions.text import fold, trim
 from chandlery.operators.reshape import constant_rows, union_all
@@ -17,27 +16,24 @@ PRESET_CHANNELS = {cleaning.STORE: 1, cleaning.ONLINE: 2}
 def calendar(export: DataFrame) -> DataFrame:
     """One row for every day of the preset years and of each year with a readable order date."""
     presets = constant_rows(export.sparkSession, ({"year": year} for year in PRESET_YEARS))
-    order_year = F.year(dates.parse_sale_date("data_venda"))
-    years = presets.union(export.select("data_venda").distinct().select(order_year)).distinct()
-    day = F.col("calendar_date")
-    days = F.expr("explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31)))")
-    return years.select(days.alias("calendar_date")).select(
-        *named(
-            date_key=dates.date_key(day),
-            calendar_date=day,
-            year=F.year(day),
-            half=F.when(F.month(day) <= 6, 1).otherwise(2),
-            quarter=F.quarter(day),
-            month=F.month(day),
-            month_name=dates.month_name(day),
-            # The number of Mondays so far, which is not the ISO week.
-            week_of_year=((F.dayofyear(day) + 6 - F.weekday(day)) / 7).cast("int"),
-            day_of_month=F.dayofmonth(day),
-            weekday=F.weekday(day),
-            weekday_name=dates.weekday_name(day),
-            weekend=F.weekday(day) >= 5,
-            high_season=dates.in_high_season(F.month(day)),
-        )
+    order_year = f"year({dates.parse_sale_date('data_venda')})"
+    years = presets.union(export.select("data_venda").distinct().selectExpr(order_year)).distinct()
+    days = "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS day"
+    return years.selectExpr(days).selectExpr(
+        f"{dates.date_key('day')} AS date_key",
+        "day AS calendar_date",
+        "year(day) AS year",
+        "if(month(day) <= 6, 1, 2) AS half",
+        "quarter(day) AS quarter",
+        "month(day) AS month",
+        f"{dates.month_name('day')} AS month_name",
+        # The number of Mondays so far, which is not the ISO week.
+        "int((dayofyear(day) + 6 - weekday(day)) DIV 7) AS week_of_year",
+        "dayofmonth(day) AS day_of_month",
+        "weekday(day) AS weekday",
+        f"{dates.weekday_name('day')} AS weekday_name",
+        "weekday(day) >= 5 AS weekend",
+        f"{dates.in_high_season('month(day)')} AS high_season",
     )
 
 
@@ -48,69 +44,64 @@ def new_channels(export: DataFrame, known: DataFrame) -> DataFrame:
     """
     presets = ({"channel": name, "channel_id": number} for name, number in PRESET_CHANNELS.items())
     spellings = export.select("canal_venda").distinct()
-    channels = (
-        union_all(
-            [
-                known.select("channel", "channel_id", F.lit(True).alias("known")),
-                constant_rows(export.sparkSession, presets),
-                spellings.select(cleaning.canonical_channel("canal_venda").alias("channel")),
-            ]
-        )
+    mentions = [
+        known.selectExpr("channel", "channel_id", "true AS known"),
+        constant_rows(export.sparkSession, presets),
+        spellings.selectExpr(f"{cleaning.canonical_channel('canal_venda')} AS channel"),
+    ]
+    # These windows see one row per channel, so they are as small as the dimension.
+    next_id = "max(id) OVER () + row_number() OVER (ORDER BY id NULLS FIRST, channel)"
+    return (
+        union_all(mentions)
         .groupBy("channel")
-        .agg(*named(id=F.max("channel_id"), known=F.max("known"), mentions=F.count("channel")))
+        .agg(*named(id="max(channel_id)", known="max(known)", mentions="count(channel)"))
         # Filtering on the count, not the name, keeps Spark from cleaning every single line.
         .where("mentions > 0")
-    )
-    # One row per channel is left, so these windows are as small as the dimension.
-    new_first = Window.orderBy(F.asc_nulls_first("id"), "channel")
-    next_id = F.max("id").over(Window.partitionBy()) + F.row_number().over(new_first)
-    return (
-        channels.withColumns({"channel_id": F.coalesce("id", next_id), "preset": F.isnotnull("id")})
+        .selectExpr("*", f"coalesce(id, {next_id}) AS channel_id")
         .where("known IS NULL")
-        .select("channel", "channel_id", "preset")
+        .selectExpr("channel", "channel_id", "id IS NOT NULL AS preset")
     )
 
 
 def customers(export: DataFrame, states: DataFrame) -> DataFrame:
     """One row per customer. A state may be given by its code or its name, in any spelling."""
     codes = (
-        states.select("uf", F.explode(F.array(fold("uf"), fold("state_name"))).alias("spelling"))
+        states.selectExpr("uf", f"explode(array({fold('uf')}, {fold('state_name')})) AS spelling")
         .groupBy("spelling")
-        .agg(F.min("uf").alias("uf"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("spelling", "uf"))))
-        .scalar()
+        .agg(*named(uf="min(uf)"))
+        .agg(F.expr("map_from_entries(collect_list((spelling, uf)))"))
     )
-    return export.dropDuplicates(["id_cliente"]).select(
-        *named(
-            customer_id="id_cliente",
-            full_name=cleaning.person_name("nome_completo"),
-            email="email",
-            email_valid=cleaning.is_valid_email("email"),
-            city=trim("cidade"),
-            state=F.try_element_at(codes, fold(trim("estado"))),
-            segment="segmento_cliente",
-            acquisition_channel="canal_aquisicao",
-            registered_on=dates.parse_sale_date("data_cadastro"),
-            active=F.lit(True),
+    return (
+        export.dropDuplicates(["id_cliente"])
+        .withColumn("codes", codes.scalar())
+        .selectExpr(
+            "id_cliente AS customer_id",
+            f"{cleaning.person_name('nome_completo')} AS full_name",
+            "email",
+            f"{cleaning.is_valid_email('email')} AS email_valid",
+            f"{trim('cidade')} AS city",
+            f"try_element_at(codes, {fold(trim('estado'))}) AS state",
+            "segmento_cliente AS segment",
+            "canal_aquisicao AS acquisition_channel",
+            f"{dates.parse_sale_date('data_cadastro')} AS registered_on",
+            "true AS active",
         )
     )
 
 
 def products(export: DataFrame) -> DataFrame:
     """One row per product, with its stock and its margin at list price."""
-    return export.dropDuplicates(["id_produto"]).select(
-        *named(
-            product_id="id_produto",
-            sku="sku",
-            product_name=trim("nome_produto"),
-            category=trim("categoria"),
-            subcategory=trim("subcategoria"),
-            unit_cost="preco_custo",
-            list_price="preco_venda",
-            unit_margin_pct=margin_pct(F.col("preco_venda") - F.col("preco_custo"), "preco_venda"),
-            stock=or_zero("estoque_atual"),
-            supplier="fornecedor",
-            unit="unidade",
-            active=F.lit(True),
-        )
+    return export.dropDuplicates(["id_produto"]).selectExpr(
+        "id_produto AS product_id",
+        "sku",
+        f"{trim('nome_produto')} AS product_name",
+        f"{trim('categoria')} AS category",
+        f"{trim('subcategoria')} AS subcategory",
+        "preco_custo AS unit_cost",
+        "preco_venda AS list_price",
+        f"{margin_pct('preco_venda - preco_custo', 'preco_venda')} AS unit_margin_pct",
+        "coalesce(estoque_atual, 0) AS stock",
+        "fornecedor AS supplier",
+        "unidade AS unit",
+        "true AS active",
     )

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
@@ -94,7 +93,7 @@ def warehouse_report_pack(
 def measure_catalog(spark: SparkSession, source: str, by: Sequence[str] = ()) -> DataFrame:
     """Evaluate the dashboard's measures per year and overall, split by any further columns."""
     lines = completed(BackOffice(spark, source).wide)
-    periods = measures.per_period_and_overall(lines, F.col("year"))
+    periods = measures.per_period_and_overall(lines, "year")
     return measures.evaluate_measures(periods, ["period", *by])
 
 

@@ -1,81 +1,69 @@
 """The order-line fact: which exported lines it takes, and what each one earned."""
 
-from decimal import Decimal
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from chandlery.functions import dates, named
-from chandlery.functions.cleaning import COMPLETED, canonical_channel
-from chandlery.functions.measures import or_zero
+from chandlery.functions import computed, dates, literal
+from chandlery.functions.cleaning import COMPLETED, canonical_channel, canonical_status
 from chandlery.functions.money import margin_pct, to_money
-from chandlery.functions.text import SPACE, trim
 from chandlery.operators.joins import lookup
 from chandlery.warehouse.tables import FACT_LINES
 
-
-def _refusal() -> Column:
-    """Why an exported line cannot be loaded; null if it can."""
-    has_status = F.col("status_venda").rlike(f"[^{SPACE}]").eqNullSafe(True)
-    return (
-        F.when(dates.parse_sale_date("data_venda").isNull(), "unreadable_date")
-        .when(F.isnull("quantidade"), "missing_quantity")
-        .when(F.isnull("preco_unitario"), "missing_unit_price")
-        .when(~has_status, "missing_status")
-    )
+# Why an exported line cannot be loaded; null if it can.
+_REFUSAL = f"""CASE
+    WHEN {dates.parse_sale_date('data_venda')} IS NULL THEN 'unreadable_date'
+    WHEN quantidade IS NULL THEN 'missing_quantity'
+    WHEN preco_unitario IS NULL THEN 'missing_unit_price'
+    WHEN coalesce({canonical_status('status_venda')}, '') = '' THEN 'missing_status'
+END"""
 
 
 def refused_lines(export: DataFrame) -> DataFrame:
     """Each distinct line that cannot be loaded, as it was exported, with the `reason`."""
-    return export.where(_refusal().isNotNull()).distinct().withColumn("reason", _refusal())
+    refused = export.where(f"{_REFUSAL} IS NOT NULL").distinct()
+    return refused.selectExpr("*", f"{_REFUSAL} AS reason")
 
 
 def priced_lines(export: DataFrame, products: DataFrame) -> DataFrame:
-    """Each distinct line that can be loaded, with every amount rounded to cents before its use.
+    """Each distinct line that can be loaded, with every amount in whole cents before its use.
 
     The export has no line numbers, so only rows equal in all raw columns count as repeats.
     """
-    lines = (
-        export.where(_refusal().isNull())
-        .distinct()
-        .select(
-            *named(
-                order_id="id_venda",
-                order_date=dates.parse_sale_date("data_venda"),
-                customer_id="id_cliente",
-                product_id="id_produto",
-                channel=canonical_channel("canal_venda"),
-                status=F.lower(trim("status_venda")),
-                quantity="quantidade",
-                unit_price="preco_unitario",
-                discount_pct=or_zero("desconto_pct").cast("decimal(5,2)"),
-            )
-        )
+    accepted = export.where(f"{_REFUSAL} IS NULL").distinct()
+    lines = accepted.selectExpr(
+        "id_venda AS order_id",
+        f"{dates.parse_sale_date('data_venda')} AS order_date",
+        "id_cliente AS customer_id",
+        "id_produto AS product_id",
+        f"{canonical_channel('canal_venda')} AS channel",
+        f"{canonical_status('status_venda')} AS status",
+        "quantidade AS quantity",
+        "preco_unitario AS unit_price",
+        "coalesce(desconto_pct, 0.00) AS discount_pct",
+        f"{to_money('quantidade * preco_unitario')} AS gross",
     )
-    quantity, gross = F.col("quantity"), F.col("gross")
     return (
         lookup(lines, products.select("product_id", "unit_cost"), "product_id")
-        .withColumns(
-            {
-                "date_key": dates.date_key("order_date"),
-                "gross": to_money(quantity * F.col("unit_price")),
-                "cost": to_money(quantity * F.col("unit_cost")),
-            }
+        .selectExpr(
+            "* EXCEPT (order_date, unit_cost)",
+            f"{dates.date_key('order_date')} AS date_key",
+            f"{to_money('gross * discount_pct * 0.01')} AS discount_value",
+            f"{to_money('quantity * unit_cost')} AS cost",
         )
-        .withColumn("discount_value", to_money(gross * F.col("discount_pct") * Decimal("0.01")))
-        .withColumn("net", to_money(gross - F.col("discount_value")))
-        .withColumn("profit", to_money(F.col("net") - F.col("cost")))
-        .withColumn("margin_pct", margin_pct("profit", "net"))
-        .drop("order_date", "unit_cost")
+        .selectExpr("*", f"{to_money('gross - discount_value')} AS net")
+        .selectExpr("*", f"{to_money('net - cost')} AS profit")
+        .selectExpr("*", f"{margin_pct('profit', 'net')} AS margin_pct")
     )
 
 
 def with_surrogate_keys(lines: DataFrame, channels: DataFrame) -> DataFrame:
     """Priced lines as rows of the fact table, each with its own id and that of its channel."""
-    keyed = lookup(lines, channels.select("channel", "channel_id"), "channel")
-    return keyed.withColumn("fact_id", F.monotonically_increasing_id()).select(*FACT_LINES.columns)
+    return (
+        lookup(lines, channels.select("channel", "channel_id"), "channel")
+        .withColumns(computed(fact_id="monotonically_increasing_id()"))
+        .selectExpr(*FACT_LINES.columns)
+    )
 
 
 def completed(lines: DataFrame) -> DataFrame:
     """The lines that count as revenue."""
-    return lines.where(F.col("status") == COMPLETED)
+    return lines.where(f"status = {literal(COMPLETED)}")

@@ -4,11 +4,10 @@ import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chandlery.functions import named
+from chandlery.functions import literal, quoted
 from chandlery.functions.measures import money_total
-from chandlery.functions.money import MONEY_TOTAL
+from chandlery.functions.money import to_money_total
 from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
 from chandlery.sources import tables as sources
@@ -34,10 +33,10 @@ class Warehouse:
         self.exports = Lake(spark, source)
         self.lake = Lake(spark, target)
         digest = hashlib.sha256(self.lake.root.encode()).hexdigest()
-        self.database = database or f"warehouse_{digest[:12]}"
-        self.view = f"`{self.database}`.{tables.WIDE_VIEW}"
-        location = _quoted(self.lake.root)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
+        self.database = quoted(database or f"warehouse_{digest[:12]}")
+        self.view = f"{self.database}.{tables.WIDE_VIEW}"
+        location = literal(self.lake.root)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
 
     def load(self) -> None:
         """Load the dimensions, then the fact and its quarantine, and put the view over them."""
@@ -109,33 +108,25 @@ class Warehouse:
         objects = {table.name: self.read(table) for table in tables.TABLES}
         objects["quarantine"] = objects.pop(tables.QUARANTINE.name)
         objects[tables.WIDE_VIEW] = self.spark.table(self.view)
-        no_amount = F.lit(None).cast(MONEY_TOTAL)
         return union_all(
-            rows.agg(
-                *named(
-                    object_name=F.lit(name),
-                    n_rows=F.count("*"),
-                    net=money_total("net") if "net" in rows.columns else no_amount,
-                )
+            rows.selectExpr(
+                f"{literal(name)} AS object_name",
+                "count(*) AS n_rows",
+                f"{money_total('net') if 'net' in rows.columns else to_money_total('NULL')} AS net",
             )
             for name, rows in objects.items()
         )
 
     def _name(self, table: Table) -> str:
-        return f"`{self.database}`.{table.name}"
+        return f"{self.database}.{table.name}"
 
     def _create(self, table: Table) -> DataFrame:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}) "
-            f"USING parquet LOCATION {_quoted(self.lake.path(table))}"
+            f"USING parquet LOCATION {literal(self.lake.path(table))}"
         )
         return self.read(table)
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool = False) -> DataFrame:
-        rows.select(*table.columns).write.insertInto(self._name(table), overwrite)
+        rows.selectExpr(*table.columns).write.insertInto(self._name(table), overwrite)
         return self.read(table)
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

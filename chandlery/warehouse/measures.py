@@ -2,21 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chandlery.functions import cleaning, dates, named
+from chandlery.functions import cleaning, dates, literal, named, over, quoted
 from chandlery.functions.measures import (
-    mean,
     money_total,
+    only_if,
     or_zero,
     percent,
     percent_change,
     ratio,
     total,
 )
-from chandlery.functions.money import MONEY_TOTAL
-from chandlery.operators.reshape import union_all, with_row
+from chandlery.functions.money import to_money_total
+from chandlery.operators.reshape import distinct_counts, side_by_side, union_all, with_row
 
 SLICERS = ("year", "month", "channel", "category")
 WHOLE_PERIOD = "all"
@@ -28,10 +27,10 @@ _CHANNEL_MEASURES = {
 }
 
 
-def per_period_and_overall(lines: DataFrame, period: Column) -> DataFrame:
-    """Each line under its own `period` and under 'all', which exists even without lines."""
-    both = F.explode(F.array(period.cast("string"), F.lit(WHOLE_PERIOD)))
-    return with_row(lines.withColumn("period", both), period=WHOLE_PERIOD)
+def per_period_and_overall(rows: DataFrame, period: str) -> DataFrame:
+    """Each row under its own `period` and under 'all', which exists even without rows."""
+    both = f"explode(array(string({period}), {literal(WHOLE_PERIOD)})) AS period"
+    return with_row(rows.selectExpr("*", both), period=WHOLE_PERIOD)
 
 
 def evaluate_measures(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -42,58 +41,66 @@ def evaluate_measures(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     sums = {name: money_total(name) for name in ("gross", "net", "cost", "profit")}
     channel_sums = {
-        name: F.sum(F.when(F.col("channel") == channel, F.col("net")))
+        name: f"sum(net) FILTER (WHERE channel = {literal(channel)})"
         for name, channel in _CHANNEL_MEASURES.items()
     }
     customers = lines.groupBy(*dict.fromkeys([*by, "customer_id", "customer_name"])).agg(
-        *named(**sums, **channel_sums, quantity=total("quantity"), n_priced=F.count("net"))
+        *named(**sums, **channel_sums, quantity=total("quantity"), n_priced="count(net)")
     )
-    orders = lines.groupBy(*by).agg(F.count_distinct("order_id").alias("n_orders"))
-
-    standing = F.struct((-F.col("net")).alias("shortfall"), "customer_id", "customer_name")
-    top = F.min(F.when(F.isnotnull("customer_id"), standing))
-    net, n_orders, n_customers = sums["net"], total("n_orders"), F.count("customer_id")
-    return (
-        union_all([customers, orders])
-        .groupBy(*by)
-        .agg(
-            *named(
-                **sums,
-                margin_pct=or_zero(percent(sums["profit"], net)),
-                avg_ticket=or_zero(ratio(net, total("n_priced"))),
-                n_orders=n_orders,
-                quantity=total("quantity"),
-                n_customers=n_customers,
-                net_per_customer=or_zero(ratio(net, n_customers)),
-                orders_per_customer=or_zero(ratio(n_orders, n_customers)),
-                **{name: money_total(name) for name in _CHANNEL_MEASURES},
-                top_customer_id=top.customer_id,
-                top_customer_name=top.customer_name,
-            )
-        )
+    orders = lines.groupBy(*by).agg(*named(n_orders="count(DISTINCT order_id)"))
+
+    standing = only_if("customer_id IS NOT NULL", "struct(-net, customer_id, customer_name)")
+    measures = named(
+        **sums,
+        margin_pct=or_zero(percent("sum(profit)", "sum(net)")),
+        avg_ticket=or_zero(ratio("sum(net)", "sum(n_priced)")),
+        n_orders=total("n_orders"),
+        quantity=total("quantity"),
+        n_customers="count(customer_id)",
+        net_per_customer=or_zero(ratio("sum(net)", "count(customer_id)")),
+        orders_per_customer=or_zero(ratio("sum(n_orders)", "count(customer_id)")),
+        **{name: money_total(name) for name in _CHANNEL_MEASURES},
+        top_customer_id=f"min({standing}).customer_id",
+        top_customer_name=f"min({standing}).customer_name",
     )
+    return union_all([customers, orders]).groupBy(*by).agg(*measures)
 
 
 def slicer_cube(lines: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
     """The dashboard's figures for every combination of slicers.
 
-    `level` names the slicers in force, which tells a null value from a slicer left open.
+    `level` names the slicers in force, which tells a null value from a slicer left open. Sums
+    roll up from the finest cells; only the distinct counts need the lines at every level.
     """
-    in_force = F.concat_ws("+", *(F.when(F.grouping(name) == 0, name) for name in slicers))
-    figures = dict(
-        net=money_total("net"),
-        profit=money_total("profit"),
-        quantity=total("quantity"),
-        n_orders=F.count_distinct("order_id"),
-        n_customers=F.count_distinct("customer_id"),
-        margin_pct=or_zero(percent(F.sum("profit"), F.sum("net"))),
-        avg_ticket=or_zero(mean("net")),
+    in_force = {name: f"getbit(level, {place}) = 1" for place, name in enumerate(slicers)}
+    cell = ["level", *slicers]
+
+    def at_every_level(rows: DataFrame, *carried: str) -> DataFrame:
+        levels = rows.selectExpr("*", f"explode(sequence(0, {2 ** len(slicers) - 1})) AS level")
+        values = {name: only_if(test, quoted(name)) for name, test in in_force.items()}
+        return levels.select("level", *named(**values), *carried)
+
+    ids = {"n_orders": "order_id", "n_customers": "customer_id"}
+    counts = distinct_counts(at_every_level(lines, *ids.values()), cell, **ids)
+    sums = {name: f"sum({name})" for name in ("net", "profit", "quantity")}
+    finest = lines.groupBy(*slicers).agg(*named(**sums, n_priced="count(net)"))
+    totals = (
+        at_every_level(finest, *sums, "n_priced")
+        .groupBy(*cell)
+        .agg(*named(**sums, n_priced="sum(n_priced)"))
+    )
+    names = ", ".join(only_if(test, literal(name)) for name, test in in_force.items())
+    return side_by_side(cell, with_row(counts, level=0), totals).select(
+        *named(level=f"if(level = 0, {literal(WHOLE_PERIOD)}, concat_ws('+', {names}))"),
+        *slicers,
+        *named(
+            net=to_money_total(or_zero("net")),
+            profit=to_money_total(or_zero("profit")),
+            **{name: or_zero(name) for name in ("quantity", *ids)},
+            margin_pct=or_zero(percent("profit", "net")),
+            avg_ticket=or_zero(ratio("net", "n_priced")),
+        ),
     )
-    level = F.coalesce(F.nullif(in_force, F.lit("")), F.lit(WHOLE_PERIOD))
-    # The blank line keeps the overall cell alive; its other cells hold no order and are dropped.
-    cells = with_row(lines, order_id=None).cube(*slicers).agg(*named(level=level, **figures))
-    occurring = cells.where((F.col("n_orders") > 0) | (F.col("level") == WHOLE_PERIOD))
-    return occurring.select("level", *slicers, *figures)
 
 
 def cancellation_stats(lines: DataFrame) -> DataFrame:
@@ -101,30 +108,29 @@ def cancellation_stats(lines: DataFrame) -> DataFrame:
 
     An order counts as cancelled, or as returned, if any one of its lines is.
     """
-    status, net = F.col("status"), F.col("net")
-    cancelled, returned = status == cleaning.CANCELLED, status == cleaning.RETURNED
-    orders = (
-        per_period_and_overall(lines, dates.year_month(dates.month_of_key("date_key")))
-        .groupBy("period", "order_id")
-        .agg(
-            *named(
-                cancelled=F.bool_or(cancelled),
-                returned=F.bool_or(returned),
-                cancelled_net=F.sum(F.when(cancelled, net)),
-                returned_net=F.sum(F.when(returned, net)),
-            )
-        )
-    )
-    return orders.groupBy("period").agg(
+    cancelled = f"status = {literal(cleaning.CANCELLED)}"
+    returned = f"status = {literal(cleaning.RETURNED)}"
+    # A null month stands for the whole period.
+    months = f"explode(array({dates.month_of_key('date_key')}, NULL)) AS month"
+    periods = lines.selectExpr("*", months)
+    orders = periods.groupBy("month", "order_id").agg(
         *named(
-            n_orders=F.count("order_id"),
-            n_cancelled=F.count_if("cancelled"),
-            cancelled_net=money_total("cancelled_net"),
-            cancel_rate_pct=or_zero(percent(F.count_if("cancelled"), F.count("order_id"))),
-            n_returned=F.count_if("returned"),
-            returned_net=money_total("returned_net"),
+            cancelled=f"bool_or({cancelled})",
+            returned=f"bool_or({returned})",
+            cancelled_net=f"sum(net) FILTER (WHERE {cancelled})",
+            returned_net=f"sum(net) FILTER (WHERE {returned})",
         )
     )
+    figures = named(
+        period=f"coalesce({dates.year_month('month')}, {literal(WHOLE_PERIOD)})",
+        n_orders="count(order_id)",
+        n_cancelled="count_if(cancelled)",
+        cancelled_net=money_total("cancelled_net"),
+        cancel_rate_pct=or_zero(percent("count_if(cancelled)", "count(order_id)")),
+        n_returned="count_if(returned)",
+        returned_net=money_total("returned_net"),
+    )
+    return with_row(orders, month=None).groupBy("month").agg(*figures).drop("month")
 
 
 def time_intelligence(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -132,30 +138,29 @@ def time_intelligence(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The comparisons go by the calendar, so a month without lines gives null, never an older one.
     """
-    months = (
+
+    def net_before(months: int) -> str:
+        frame = f"RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING"
+        return f"max(net) {over(by, 'index', frame)}"
+
+    change = to_money_total("net - coalesce(prev_month_net, 0)")
+    return (
         lines.dropna(subset=list(by))
-        .groupBy(*by, dates.month_of_key("date_key").alias("month"))
-        .agg(money_total("net").alias("net"))
-        .withColumn("index", dates.month_index("month"))
-    )
-    series = Window.partitionBy(*by).orderBy("index")
-    this_year = Window.partitionBy(*by, F.year("month")).orderBy("index")
-    change = (F.col("net") - or_zero("prev_month_net")).cast(MONEY_TOTAL)
-    return months.withColumns(
-        {
-            "prev_month_net": F.max("net").over(series.rangeBetween(-1, -1)),
-            "prev_year_net": F.max("net").over(series.rangeBetween(-12, -12)),
-        }
-    ).select(
-        *by,
-        "month",
-        "net",
-        *named(
-            ytd_net=F.sum("net").over(this_year).cast(MONEY_TOTAL),
-            prev_month_net="prev_month_net",
-            mom_change=change,
-            mom_pct=percent(change, "prev_month_net"),
-            prev_year_net="prev_year_net",
-            yoy_pct=percent_change("net", "prev_year_net"),
-        ),
+        .groupBy(*by, *named(month=dates.month_of_key("date_key")))
+        .agg(*named(net=money_total("net")))
+        .selectExpr("*", f"{dates.month_index('month')} AS index", "year(month) AS year")
+        .select("*", *named(prev_month_net=net_before(1), prev_year_net=net_before(12)))
+        .select(
+            *by,
+            "month",
+            "net",
+            *named(
+                ytd_net=to_money_total(f"sum(net) {over([*by, 'year'], 'index')}"),
+                prev_month_net="prev_month_net",
+                mom_change=change,
+                mom_pct=percent(change, "prev_month_net"),
+                prev_year_net="prev_year_net",
+                yoy_pct=percent_change("net", "prev_year_net"),
+            ),
+        )
     )

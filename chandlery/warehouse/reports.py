@@ -4,13 +4,20 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import named
+from chandlery.functions import computed, literal, named
+from chandlery.functions.dates import year_month
 from chandlery.functions.measures import mean, percent_change, share_of_all
 from chandlery.operators.ranking import top_k
-from chandlery.operators.reshape import one_row_each, union_all, with_row
+from chandlery.operators.reshape import (
+    distinct_counts,
+    one_row_each,
+    side_by_side,
+    union_all,
+    with_row,
+)
 from chandlery.sources.scratch import materialize
 
 
@@ -41,12 +48,11 @@ def _losing(groups: DataFrame) -> DataFrame:
 
 
 def _with_change(months: DataFrame) -> DataFrame:
-    previous = F.lag("net").over(Window.orderBy("label"))
-    return months.withColumn("pct", percent_change("net", previous))
+    return months.withColumns(computed(pct=percent_change("net", "lag(net) OVER (ORDER BY label)")))
 
 
 def _with_share(groups: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
-    return groups.withColumn("pct", share_of_all("net", *within))
+    return groups.withColumns(computed(pct=share_of_all("net", *within)))
 
 
 _EVERYTHING = Grouping("'all'")
@@ -55,7 +61,7 @@ _CUSTOMER = Grouping("customer_id", name="customer_name")
 
 REPORTS = {
     "total": Report(_EVERYTHING),
-    "month": Report(Grouping("concat(lpad(year, 4, '0'), '-', lpad(month, 2, '0'))"), _with_change),
+    "month": Report(Grouping(year_month("order_date")), _with_change),
     "year": Report(Grouping("year")),
     "best_products": Report(_PRODUCT, partial(_best, length=15)),
     "losing_products": Report(_PRODUCT, _losing),
@@ -82,32 +88,34 @@ def run_reports(lines: DataFrame, names: Iterable[str] = REPORTS) -> DataFrame:
     groups = materialize(_sum_groups(lines, groupings))
 
     def report(name: str) -> DataFrame:
-        own = groups.where(F.col("grouping") == groupings.index(REPORTS[name].grouping))
-        return REPORTS[name].finish(own).select(F.lit(name).alias("report"), "*")
+        own = groups.where(f"number = {groupings.index(REPORTS[name].grouping)}")
+        return REPORTS[name].finish(own).selectExpr(f"{literal(name)} AS report", "*")
 
-    return union_all(map(report, names)).drop("grouping")
+    return union_all(map(report, names)).drop("number")
 
 
 def _sum_groups(lines: DataFrame, groupings: list[Grouping]) -> DataFrame:
+    """The figures of every group, with the `number` of its grouping."""
     memberships = one_row_each(
-        {"grouping": number}
-        | {part: F.expr(f"string({sql})") for part, sql in vars(grouping).items()}
+        {"number": literal(number)}
+        | {part: f"string({sql})" for part, sql in vars(grouping).items()}
         for number, grouping in enumerate(groupings)
     )
-    ids = ("order_id", "customer_id", "product_id")
-    members = lines.select(memberships, *ids, "quantity", "net", "profit", "margin_pct")
+    members = lines.selectExpr("*", memberships)
+    group = ["number", "label", "label2"]
+    counts = distinct_counts(
+        members, group, n_orders="order_id", n_customers="customer_id", n_products="product_id"
+    )
     if _EVERYTHING in groupings:
-        members = with_row(members, grouping=groupings.index(_EVERYTHING), label="all")
-    return members.groupBy("grouping", "label", "label2", "name").agg(
+        none = {"n_orders": 0, "n_customers": 0, "n_products": 0}
+        counts = with_row(counts, number=groupings.index(_EVERYTHING), label="all", **none)
+    sums = members.groupBy(*group, "name").agg(
         *named(
-            n_orders=F.count_distinct("order_id"),
-            n_customers=F.count_distinct("customer_id"),
-            n_products=F.count_distinct("product_id"),
-            quantity=F.sum("quantity"),
-            net=F.sum("net"),
-            profit=F.sum("profit"),
+            quantity="sum(quantity)",
+            net="sum(net)",
+            profit="sum(profit)",
             avg_ticket=mean("net"),
             avg_margin_pct=mean("margin_pct"),
-            pct=F.lit(None).cast("double"),
         )
     )
+    return side_by_side(group, counts, sums).selectExpr("*", "double(NULL) AS pct")
