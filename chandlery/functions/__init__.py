@@ -17,7 +17,8 @@ def literal(value: str | bool | int | float | Decimal | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        # Spark would take `${name}` for a setting, even inside quotes.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
         return f"'{escaped}'"
     if isinstance(value, float):
         return f"{float(value)!r}D"

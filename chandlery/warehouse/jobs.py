@@ -1,9 +1,11 @@
 """Jobs that load the warehouse under `target` from the exports in `source`, and report on it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
 from chandlery.sources.scratch import materialize
@@ -15,7 +17,6 @@ from chandlery.warehouse.model import BackOffice
 from chandlery.warehouse.reports import REPORTS, run_reports
 from chandlery.warehouse.tables import WIDE_VIEW
 
-REPORT_PACK = Table("warehouse_reports", partition_by=("report",))
 SLICER_CUBE = Table("slicer_cube")
 
 
@@ -82,12 +83,14 @@ def warehouse_report_pack(
     target: str | None = None,
     reports: Sequence[str] = tuple(REPORTS),
 ) -> DataFrame:
-    """Run the standard reports, or some of them, and write each to a folder of its own.
+    """Run the standard reports, or some of them, and write each as a table under `reports`.
 
     The written reports also carry the `name` behind each product and customer id.
     """
-    rows = run_reports(completed(BackOffice(spark, source).wide), reports)
-    return Lake(spark, target).write(REPORT_PACK, rows).drop("name")
+    results = run_reports(completed(warehouse_wide_view(spark, source)), reports)
+    lake = Lake(spark, target).within("reports")
+    writes = (partial(lake.write, Table(name), rows) for name, rows in results.items())
+    return union_all(concurrently(spark, *writes)).drop("name")
 
 
 def measure_catalog(spark: SparkSession, source: str, by: Sequence[str] = ()) -> DataFrame:

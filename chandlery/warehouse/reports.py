@@ -11,13 +11,7 @@ from chandlery.functions import computed, literal, named
 from chandlery.functions.dates import year_month
 from chandlery.functions.measures import mean, percent_change, share_of_all
 from chandlery.operators.ranking import top_k
-from chandlery.operators.reshape import (
-    distinct_counts,
-    one_row_each,
-    side_by_side,
-    union_all,
-    with_row,
-)
+from chandlery.operators.reshape import distinct_counts, one_row_each, side_by_side, with_row
 from chandlery.sources.scratch import materialize
 
 
@@ -76,8 +70,8 @@ REPORTS = {
 }
 
 
-def run_reports(lines: DataFrame, names: Iterable[str] = REPORTS) -> DataFrame:
-    """The named reports, one row per `report` and group, from a single pass over `lines`.
+def run_reports(lines: DataFrame, names: Iterable[str] = REPORTS) -> dict[str, DataFrame]:
+    """The named reports, each with one row per group. They are summed together, not one by one.
 
     As in SQL, null is a group like any other and a sum of nothing is null.
     """
@@ -89,9 +83,9 @@ def run_reports(lines: DataFrame, names: Iterable[str] = REPORTS) -> DataFrame:
 
     def report(name: str) -> DataFrame:
         own = groups.where(f"number = {groupings.index(REPORTS[name].grouping)}")
-        return REPORTS[name].finish(own).selectExpr(f"{literal(name)} AS report", "*")
+        return REPORTS[name].finish(own).selectExpr(f"'{name}' AS report", "* EXCEPT (number)")
 
-    return union_all(map(report, names)).drop("number")
+    return {name: report(name) for name in names}
 
 
 def _sum_groups(lines: DataFrame, groupings: list[Grouping]) -> DataFrame:

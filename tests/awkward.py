@@ -25,7 +25,8 @@ PRICES = [
 ]
 CATEGORIES = [
     None, "", " \t", "E L E T R Ô N I C O S", f"PR{NBSP}OP U", f"propulsa{TILDE}o", "Prop",
-    "uso impróprio", "Encoragem", "ÂNCORAS", "P I N T U R A", "a b", "bombas d'água", "eletro ancor",
+    "uso impróprio", "Encoragem", "ÂNCORAS", "P I N T U R A", "a b", "bombas d'água",
+    "eletro ancor",
 ]
 NAMES = [None, "", f"{EM_SPACE}ana  MARIA\t", "joão d'ÁGUA-viva", f"jose{ACUTE}lia 2x", "x" * 200]
 LOCATIONS = [
@@ -134,7 +135,8 @@ class _Maker(Random):
             return self.mostly(f'"{text}"' if "," in text else text, CSV_FIELDS, 0.04)
 
         lines = [",".join(map(field, record())) for _ in range(self.randint(0, 20))]
-        return self.choice(["\n", "\r\n"]).join([header, *(self.mostly(x, ["", " "]) for x in lines)])
+        line_end = self.choice(["\n", "\r\n"])
+        return line_end.join([header, *(self.mostly(line, ["", " "]) for line in lines)])
 
     def json(self, names, record):
         def element():
@@ -160,7 +162,8 @@ class _Maker(Random):
 
     def erp_product(self, number):
         category = self.choice([None, "Energia", " Energia\t", "energia", "Casco"])
-        stock, sku = self.mostly(self.randint(0, 40), [None, -5]), self.choice([None, "A", "a", "B"])
+        stock = self.mostly(self.randint(0, 40), [None, -5])
+        sku = self.choice([None, "A", "a", "B"])
         named = (f"P{number}", self.choice(NAMES), category, self.choice(NAMES))
         return (*named, self.money(), self.money(), stock, "Fábrica", sku, NAN, "un")
 

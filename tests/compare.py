@@ -31,9 +31,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         if actual[name].equals(expected[name]):
             continue
         for row, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _equal(*pair), (
-                f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
-            )
+            assert _equal(*pair), (name, *(t.slice(row, 1).to_pylist() for t in (actual, expected)))
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

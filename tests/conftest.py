@@ -12,7 +12,6 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -1,11 +1,13 @@
 """Writing small source tables for tests. All names and addresses in tests are made up."""
 
 import json
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,12 +33,21 @@ def write_source(folder: Path, **rows: list[tuple]) -> str:
     """Write every source table; one that is not given is empty, except for the states."""
     rows = {"state_names": STATES, **rows}
     for table in SOURCES:
-        records = [dict(zip(table.columns, row, strict=True)) for row in rows.get(table.name, [])]
-        schema = to_arrow_schema(StructType.fromDDL(table.ddl))
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table.name}.parquet")
+        content = _to_arrow(rows.get(table.name, []), table.ddl)
+        pq.write_table(content, Path(folder, f"{table.name}.parquet"))
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return spark.createDataFrame(_to_arrow(rows, ddl))
+
+
+def _to_arrow(rows: Iterable[tuple], ddl: str) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def sales(*rows: tuple) -> list[tuple]:
     """Bronze sales from (id, customer, product, quantity, total, date), numbered in order."""
     return [(number, *row, NOON) for number, row in enumerate(rows, 1)]
