@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chandlery.incremental import merge, tables
 from chandlery.incremental.pair_counts import PairCounts
 from chandlery.ingest import feeds
-from chandlery.ingest.deliveries import ingest_feed
+from chandlery.ingest.load import ingest_feed
 from chandlery.layers import silver
 from chandlery.layers.model import Layers
 from chandlery.layers.tables import SALE_SUMMARY
@@ -28,7 +28,7 @@ UNDATED_SALES = Table("undated_sales")
 def _receive(lake: Lake, source: str, feed: feeds.Feed) -> DataFrame:
     run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     delivery = lake.within(f"deliveries/{run}")
-    records = ingest_feed(lake.spark, source, feed, delivery)
+    records = ingest_feed(source, feed, delivery)
     if feed is feeds.SALES:
         delivery.write(UNDATED_SALES, silver.undated_sales(records))
     return records

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chandlery.functions import computed
 from chandlery.incremental import tables
@@ -88,8 +89,8 @@ def restate_costs(
     affected = lookup(fact, newer, "product_id", "left_semi")
     before = computed(old_cost="cost", old_profit="profit")
     restated = gold.with_profit(affected.withColumns(before), newer)
-    others = lookup(fact, newer, "product_id", "left_anti")
-    others = lookup(others, affected.select("year").distinct(), "year", "left_semi")
+    years = F.broadcast(affected.select("year").distinct())
+    others = lookup(fact.join(years, "year", "left_semi"), newer, "product_id", "left_anti")
     lake.update(
         {
             tables.SILVER_COSTS: costs,

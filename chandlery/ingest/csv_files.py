@@ -12,28 +12,24 @@ from chandlery.functions import literal
 from chandlery.functions.cleaning import is_finite
 from chandlery.functions.measures import only_if
 from chandlery.functions.text import matches
+from chandlery.ingest.deliveries import FILE, Deliveries
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINE_END = r"\r?\n"
 _NUMBERS = {"int": r"^-?\d++\z", "bigint": r"^-?\d++\z", "double": r"^-?\d++(?:\.\d++)?\z"}
 
 
-def read_lines(files: DataFrame, fields: Mapping[str, str], key: str) -> DataFrame:
-    """Replace each file's `content` by its lines; see `Feed.read` for the columns added."""
-    header = rf"^\x{{FEFF}}?{','.join(fields)}(?:{_LINE_END}|\z)"
-    lines = only_if("sound", f"split(content, {literal(_LINE_END)})")
-    passed = [name for name in files.columns if name != "content"]
+def read_lines(files: Deliveries, dataset: str, fields: Mapping[str, str], key: str) -> DataFrame:
+    """The lines of a dataset's files as records; `Feed.read` describes the columns."""
     return (
-        files.selectExpr("*", f"{matches('content', header)} AS sound")
-        .selectExpr(*passed, "sound", f"posexplode_outer({lines}) AS (index, line)")
-        .where("index IS NULL OR line <> ''")
+        files.lines(dataset, header=",".join(fields))
         # The header's row stays, without a number, so that a file without records is still seen.
+        .where("coalesce(index, 0) = 0 OR sound AND line <> ''")
         .selectExpr("*", "if(index > 0, index + 1, NULL) AS record_no", f"{_cells()} AS cells")
         .selectExpr("*", *(f"{_text(place)} AS text_{name}" for place, name in enumerate(fields)))
         .selectExpr("*", *(f"{_typed(name, kind)} AS {name}" for name, kind in fields.items()))
         .selectExpr("*", f"{_fault(fields, key)} AS reason")
         .selectExpr(
-            *passed,
+            *FILE,
             "sound",
             "record_no",
             f"struct({', '.join(fields)}) AS record",

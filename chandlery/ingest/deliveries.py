@@ -1,78 +1,119 @@
-"""Finding delivered files, and storing their records in bronze and the quarantine."""
+"""Delivered files, whether they come as rows of a table or as plain files in folders."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.functions import literal
-from chandlery.ingest.feeds import FEEDS, LOAD_REPORT, QUARANTINE, Feed, load_report, refused
+from chandlery.functions import literal, literals, named
+from chandlery.functions.text import substitute
+from chandlery.operators.joins import lookup
 from chandlery.operators.ranking import ranked
 from chandlery.operators.reshape import union_all
-from chandlery.session import concurrently
 from chandlery.sources import files
-from chandlery.sources.lake import Lake
-from chandlery.sources.tables import LANDING_FILES, Table
+from chandlery.sources.scratch import materialize
 
+# The columns that say which file a row belongs to.
+FILE = ("file_id", "dataset", "dropped_at")
 
-def delivered_files(spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The files delivered to `source`, one row each, in the columns of `landing_files`.
 
-    That is the table itself if `source` holds it. Otherwise `source` has a folder of plain files
-    per dataset, or is that folder if there is only one feed. Plain files are numbered in the
-    order in which they were dropped, and a dataset without a folder counts as one missing file.
+class Deliveries:
+    """Files as rows of `landing_files`, each with its whole content."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    def documents(self, dataset: str) -> DataFrame:
+        """One row per file of a dataset, with its `content`, or null if it never came."""
+        return self.rows.where(f"dataset = {literal(dataset)}").selectExpr(*FILE, "content")
+
+    def strangers(self, datasets: list[str]) -> DataFrame:
+        """Like `documents`, for the files that belong to none of the datasets."""
+        others = self.rows.where(f"dataset NOT IN ({literals(datasets)})")
+        return others.selectExpr(*FILE, "content")
+
+    def lines(self, dataset: str, header: str) -> DataFrame:
+        """Each `line` of a dataset's files with its `index`, from 0; a missing file has one row.
+
+        A file is `sound` if its first line, but for a byte order mark, is the header.
+        """
+        line_end = literal(r"\r?\n")
+        return (
+            self.documents(dataset)
+            .selectExpr(*FILE, f"split(content, {line_end}) AS lines")
+            .selectExpr("*", f"{_is_header('lines[0]', header)} AS sound")
+            .selectExpr(*FILE, "sound", "posexplode_outer(lines) AS (index, line)")
+        )
+
+
+class PlainFiles(Deliveries):
+    """Files in a folder per dataset under `root`, or in `root` itself if there is one dataset.
+
+    `extensions` gives each dataset's file name extension. Files are numbered in the order in
+    which they were dropped, and a dataset without a folder counts as one missing file. Spark does
+    not list files of zero bytes, so those go unreported.
     """
-    lake = Lake(spark, source)
-    if files.exists(spark, lake.path(LANDING_FILES)):
-        return lake.read(LANDING_FILES)
-    found = union_all(_plain_files(spark, lake.root, feed, alone=len(feeds) == 1) for feed in feeds)
-    listing = found.select("file_name", "dropped_at")
-    numbers = ranked(listing, ["dropped_at", "file_name"], "file_id").drop("dropped_at")
-    return found.join(numbers, "file_name").select(*LANDING_FILES.columns)
-
-
-def _plain_files(spark: SparkSession, root: str, feed: Feed, alone: bool) -> DataFrame:
-    dataset = f"{literal(feed.dataset)} AS dataset"
-    folder = f"{root}/{feed.dataset}"
-    if not files.exists(spark, folder):
-        if not alone:
-            return spark.sql(
-                f"SELECT {dataset}, {literal(folder)} AS file_name, now() AS dropped_at,"
-                " string(NULL) AS content"
+
+    def __init__(self, spark: SparkSession, root: str, extensions: Mapping[str, str]):
+        self.spark = spark
+        self.extensions = extensions
+        self.folders = {
+            dataset: f"{root}/{dataset}"
+            for dataset in extensions
+            if files.exists(spark, f"{root}/{dataset}")
+        }
+        if len(extensions) == 1 and not self.folders:
+            self.folders = dict.fromkeys(extensions, root)
+        found = union_all(map(self._whole_files, extensions))
+        listing = found.select("dataset", "file_name", "dropped_at")
+        self.numbers = ranked(listing, ["dropped_at", "file_name"], "file_id")
+        super().__init__(lookup(found, self.numbers.select("file_name", "file_id"), "file_name"))
+
+    def lines(self, dataset: str, header: str) -> DataFrame:
+        """As for a table, but a file is read in blocks, so it may have any size.
+
+        Lines are numbered within their block and then shifted by the lines of earlier blocks.
+        """
+        if dataset not in self.folders:
+            return super().lines(dataset, header)
+        text = self._scan(dataset, "text").selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            substitute("make_valid_utf8(value)", r"\r\z") + " AS line",
+        )
+        # A second scan might cut the files at other places.
+        text = materialize(text)
+        first_header = f"min(if({_is_header('line', header)}, serial, NULL))"
+        in_file = "OVER (PARTITION BY file_name ORDER BY block)"
+        blocks = (
+            text.groupBy("file_name", "block")
+            .agg(*named(start="min(serial)", n="count(*)", header=first_header))
+            .selectExpr(
+                "file_name",
+                "block",
+                f"sum(n) {in_file} - n - start AS shift",
+                f"first(header <=> start) {in_file} AS sound",
             )
-        folder = root
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{feed.extension}")
-    return reader.load(folder).selectExpr(
-        dataset,
-        "path AS file_name",
-        "modificationTime AS dropped_at",
-        "make_valid_utf8(string(content)) AS content",
-    )
-
-
-def store_records(
-    records: DataFrame, feeds: Sequence[Feed], write: Callable[[Table, DataFrame], DataFrame]
-) -> dict[Table, DataFrame]:
-    """Write each feed's bronze table, the quarantine and the load report, parsing only once."""
-    records = records.persist()
-    outputs = {feed.table: feed.good_rows(records) for feed in feeds}
-    outputs |= {QUARANTINE: refused(records), LOAD_REPORT: load_report(records)}
-    try:
-        writes = (partial(write, table, rows) for table, rows in outputs.items())
-        return dict(zip(outputs, concurrently(records.sparkSession, *writes)))
-    finally:
-        records.unpersist()
-
-
-def ingest_feed(spark: SparkSession, source: str, feed: Feed, lake: Lake) -> DataFrame:
-    """Load one feed's delivered files into a lake and return its stored bronze rows.
-
-    Its quarantine and load report go to `loads/<dataset>`, clear of those of the other feeds.
-    """
-    records = feed.read(delivered_files(spark, source, [feed]))
-    own = lake.within(f"loads/{feed.dataset}")
+            .join(self.numbers, "file_name")
+        )
+        numbered = lookup(text, blocks, ["file_name", "block"])
+        return numbered.selectExpr(*FILE, "sound", "int(serial + shift) AS index", "line")
+
+    def _scan(self, dataset: str, source_format: str) -> DataFrame:
+        options = {"pathGlobFilter": f"*.{self.extensions[dataset]}", "lineSep": "\n"}
+        return self.spark.read.load(self.folders[dataset], source_format, **options)
+
+    def _whole_files(self, dataset: str) -> DataFrame:
+        name = literal(dataset)
+        if dataset in self.folders:
+            found = self._scan(dataset, "binaryFile").selectExpr(
+                name, "_metadata.file_path", "modificationTime", "make_valid_utf8(string(content))"
+            )
+        else:
+            found = self.spark.sql(f"SELECT {name}, {name}, now(), string(NULL)")
+        return found.toDF("dataset", "file_name", "dropped_at", "content")
 
-    def write(table: Table, rows: DataFrame) -> DataFrame:
-        return (own if table in (QUARANTINE, LOAD_REPORT) else lake).write(table, rows)
 
-    return store_records(records, [feed], write)[feed.table]
+def _is_header(line: str, header: str) -> str:
+    with_mark = "\N{ZERO WIDTH NO-BREAK SPACE}" + header
+    return f"{line} IN ({literals([header, with_mark])})"

@@ -1,13 +1,14 @@
 """The four feeds, and reading their delivered files into records."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from chandlery.functions import literal, literals, named
+from chandlery.functions import literal, named
 from chandlery.ingest.csv_files import read_lines
+from chandlery.ingest.deliveries import FILE, Deliveries
 from chandlery.ingest.json_files import read_elements
 from chandlery.operators.reshape import union_all
 from chandlery.sources import tables
@@ -38,7 +39,6 @@ LOAD_REPORT = Table(
     },
 )
 
-_FILE = ("file_id", "dataset", "dropped_at")
 _IS_GOOD = "record_no IS NOT NULL AND reason IS NULL"
 
 
@@ -50,7 +50,7 @@ class Feed:
     fields: Mapping[str, str]
     key: str
     extension: str
-    parse: Callable[[DataFrame, Mapping[str, str], str], DataFrame]
+    parse: Callable[[Deliveries, str, Mapping[str, str], str], DataFrame]
 
     @cached_property
     def table(self) -> Table:
@@ -58,7 +58,7 @@ class Feed:
         columns = {"file_id": "bigint", "record_no": "int", **self.fields}
         return Table(f"bronze/{self.dataset}", columns)
 
-    def read(self, files: DataFrame) -> DataFrame:
+    def read(self, files: Deliveries) -> DataFrame:
         """The records of this feed's files; every file gives at least one row.
 
         `sound` says whether the file could be read, and is null if it never came. `record_no`
@@ -66,8 +66,8 @@ class Feed:
         file alone. A refused record or file has a `reason`, a refused record also its `raw`
         text. The typed values are in a column named after the dataset.
         """
-        own = files.where(f"dataset = {literal(self.dataset)}").selectExpr(*_FILE, "content")
-        return self.parse(own, self.fields, self.key).withColumnRenamed("record", self.dataset)
+        records = self.parse(files, self.dataset, self.fields, self.key)
+        return records.withColumnRenamed("record", self.dataset)
 
     def good_rows(self, records: DataFrame) -> DataFrame:
         """This feed's accepted records, as rows of its bronze table."""
@@ -82,15 +82,14 @@ COSTS = Feed("costs", tables.COST_FIELDS, "product_id", "json", read_elements)
 FEEDS = (SALES, PRODUCTS, CUSTOMERS, COSTS)
 
 
-def read_all(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def read_all(files: Deliveries) -> DataFrame:
     """The records of all files, as `Feed.read` gives them. A file of no known feed is refused."""
-    known = literals(feed.dataset for feed in feeds)
-    strangers = files.where(f"dataset NOT IN ({known})").selectExpr(
-        *_FILE,
+    strangers = files.strangers([feed.dataset for feed in FEEDS]).selectExpr(
+        *FILE,
         "if(content IS NOT NULL, false, NULL) AS sound",
         "if(content IS NOT NULL, 'unknown_dataset', NULL) AS reason",
     )
-    return union_all([*(feed.read(files) for feed in feeds), strangers])
+    return union_all([*(feed.read(files) for feed in FEEDS), strangers])
 
 
 def refused(records: DataFrame) -> DataFrame:
@@ -103,6 +102,6 @@ def refused(records: DataFrame) -> DataFrame:
 def load_report(records: DataFrame) -> DataFrame:
     """One row per file: whether it `loaded`, `failed` or is `missing`, and its record counts."""
     status = "CASE WHEN sound THEN 'loaded' WHEN NOT sound THEN 'failed' ELSE 'missing' END"
-    return records.groupBy(*_FILE, *named(status=status)).agg(
+    return records.groupBy(*FILE, *named(status=status)).agg(
         *named(n_records="count(record_no)", n_good=f"count_if({_IS_GOOD})")
     )

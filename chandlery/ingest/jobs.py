@@ -1,38 +1,37 @@
 """Jobs that load delivered files into bronze tables under `target`.
 
-`source` holds the `landing_files` table or plain files; see `delivered_files`. Every job also
+`source` holds the `landing_files` table or plain files; see `PlainFiles`. Every job also
 writes a quarantine and a load report, and no missing or broken file stops it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.ingest import feeds
-from chandlery.ingest.deliveries import delivered_files, ingest_feed, store_records
+from chandlery.ingest.load import ingest_all, ingest_feed
 from chandlery.sources.lake import Lake
 
 
 def ingest_sources(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the files of all four feeds and report which loaded, failed or never came."""
-    records = feeds.read_all(delivered_files(spark, source))
-    stored = store_records(records, feeds.FEEDS, Lake(spark, target).write)
+    stored = ingest_all(source, Lake(spark, target))
     return stored[feeds.LOAD_REPORT].select("file_id", "dataset", "status", "n_records")
 
 
 def ingest_sales_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the sales files as typed rows that name their file and line."""
-    sales = ingest_feed(spark, source, feeds.SALES, Lake(spark, target))
+    sales = ingest_feed(source, feeds.SALES, Lake(spark, target))
     return sales.withColumnRenamed("record_no", "line_no")
 
 
 def ingest_products_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the catalogue files, leaving names, prices and categories exactly as written."""
-    products = ingest_feed(spark, source, feeds.PRODUCTS, Lake(spark, target))
+    products = ingest_feed(source, feeds.PRODUCTS, Lake(spark, target))
     return products.withColumnRenamed("record_no", "line_no")
 
 
 def ingest_customers_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the customer files as typed rows that name their file and their place in it."""
-    customers = ingest_feed(spark, source, feeds.CUSTOMERS, Lake(spark, target))
+    customers = ingest_feed(source, feeds.CUSTOMERS, Lake(spark, target))
     return customers.withColumnRenamed("record_no", "position")
 
 
@@ -41,7 +40,7 @@ def ingest_costs_json(spark: SparkSession, source: str, target: str | None = Non
 
     A record without entries is listed once, as entry 0.
     """
-    costs = ingest_feed(spark, source, feeds.COSTS, Lake(spark, target))
+    costs = ingest_feed(source, feeds.COSTS, Lake(spark, target))
     entries = costs.selectExpr("*", "posexplode_outer(historic_data) AS (index, entry)")
     return entries.selectExpr(
         "file_id",

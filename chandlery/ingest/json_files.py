@@ -11,17 +11,20 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from chandlery.functions.measures import only_if
 from chandlery.functions.text import matches
+from chandlery.ingest.deliveries import FILE, Deliveries
 
 # The variant types that a member of each declared type may have.
 _ACCEPTED = {"string": "^STRING", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 
 
-def read_elements(files: DataFrame, fields: Mapping[str, str], key: str) -> DataFrame:
-    """Replace each file's `content` by its elements; see `Feed.read` for the columns added."""
+def read_elements(
+    files: Deliveries, dataset: str, fields: Mapping[str, str], key: str
+) -> DataFrame:
+    """The elements of a dataset's files as records; `Feed.read` describes the columns."""
+    documents = files.documents(dataset)
     # An object that repeats a member is still valid JSON; the last one counts.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in fields.items()))
-    passed = [name for name in files.columns if name != "content"]
     fault = f"""CASE
         WHEN NOT sound THEN 'invalid_json'
         WHEN index IS NULL OR record.{key} IS NOT NULL THEN NULL
@@ -29,13 +32,13 @@ def read_elements(files: DataFrame, fields: Mapping[str, str], key: str) -> Data
         ELSE 'not_an_object'
     END"""
     return (
-        _with_elements(files)
+        _with_elements(documents)
         .selectExpr("*", "if(content IS NOT NULL, elements IS NOT NULL, NULL) AS sound")
-        .selectExpr(*passed, "sound", "posexplode_outer(elements) AS (index, element)")
+        .selectExpr(*FILE, "sound", "posexplode_outer(elements) AS (index, element)")
         .selectExpr("*", f"{_typed('element', schema)} AS record")
         .selectExpr("*", f"{fault} AS reason")
         .selectExpr(
-            *passed,
+            *FILE,
             "sound",
             "index + 1 AS record_no",
             "record",
@@ -45,7 +48,7 @@ def read_elements(files: DataFrame, fields: Mapping[str, str], key: str) -> Data
     )
 
 
-def _with_elements(files: DataFrame) -> DataFrame:
+def _with_elements(documents: DataFrame) -> DataFrame:
     """Add the `elements` of an array, or a lone object as the only one; null for other content.
 
     The parser stops after the first value and ignores what follows. So the content is parsed
@@ -58,7 +61,7 @@ def _with_elements(files: DataFrame) -> DataFrame:
         WHEN {is_object} THEN array(try_variant_get(sealed, '$[0]'))
     END"""
     sealed = "try_parse_json(concat('[', content, ',', xxhash64(content), ']')) AS sealed"
-    return files.selectExpr("*", sealed).selectExpr("*", f"{elements} AS elements")
+    return documents.selectExpr("*", sealed).selectExpr("*", f"{elements} AS elements")
 
 
 def _typed(value: str, kind: DataType) -> str:

@@ -56,7 +56,9 @@ class Layers:
         return self.lake.read_or(tables.FACT_SALES, self.build_fact)
 
     def build_customers(self) -> DataFrame:
-        """The customer dimension, made anew from the register."""
+        """The customer dimension, made anew from the silver table."""
+        if self.lake.holds(tables.SILVER_CUSTOMERS):
+            return gold.dim_customers(self.lake.read(tables.SILVER_CUSTOMERS), [*tables.ORIGIN])
         register = self.lake.read(sources.BRONZE_CUSTOMERS)
         states = self.lake.read(sources.STATE_NAMES)
         return gold.dim_customers(silver.clean_customers(register, states))

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from chandlery.functions import cleaning, dates, literal
 from chandlery.functions.measures import only_if, total
@@ -104,7 +103,7 @@ def clean_customers(
     audit: Observation | None = None,
 ) -> DataFrame:
     """Every register row with a tidy name, city and state. A bad e-mail is flagged, not dropped."""
-    codes = states.agg(F.collect_set("uf")).scalar()
+    codes = states.coalesce(1).selectExpr("collect_set(uf)").scalar()
     city, state = cleaning.split_location("location", "state_codes")
     customers = bronze.withColumn("state_codes", codes).selectExpr(
         *order,

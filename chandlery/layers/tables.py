@@ -14,6 +14,9 @@ _CUSTOMER = {
     "state": "string",
 }
 
+# Where a row came from: its place in a bronze table, or else in a delivered file.
+ORIGIN = {"row_no": "bigint", "file_id": "bigint", "record_no": "int"}
+
 SILVER_SALES = Table(
     "silver_sales",
     {
@@ -29,9 +32,7 @@ SILVER_PRODUCTS = Table(
     "silver_products",
     {"product_id": "bigint", "product_name": "string", "list_price": MONEY, "category": "string"},
 )
-SILVER_CUSTOMERS = Table(
-    "silver_customers", {"row_no": "bigint", **_CUSTOMER, "raw_location": "string"}
-)
+SILVER_CUSTOMERS = Table("silver_customers", {**ORIGIN, **_CUSTOMER, "raw_location": "string"})
 SILVER_COSTS = Table(
     "silver_costs", {"product_id": "bigint", "unit_cost_usd": MONEY, "unit_cost_brl": MONEY}
 )

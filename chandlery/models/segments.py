@@ -55,7 +55,7 @@ def segment_customers(customers: DataFrame, n_segments: int = N_SEGMENTS) -> Dat
     point = _standardised(customers)
     cells = _grid(customers, point, min_cells=4 * n_segments)
     examples = cells.select(array_to_vector(F.col("centre")).alias("features"), "weight")
-    model = KMeans(k=n_segments, weightCol="weight", seed=1, maxIter=100, tol=0.005).fit(examples)
+    model = KMeans(k=n_segments, weightCol="weight", seed=1, maxIter=100, tol=0.015).fit(examples)
     centres = sorted(model.clusterCenters(), key=lambda centre: -centre[_MEASURES.index("net")])
     distances = ", ".join(
         " + ".join(f"pow({x} - {literal(float(c))}, 2)" for x, c in zip(point, centre))

@@ -11,7 +11,7 @@ from chandlery.analytics.jobs import analysis_report
 from chandlery.forecasting.jobs import forecast_report
 from chandlery.incremental.tables import open_for_update
 from chandlery.ingest import feeds
-from chandlery.ingest.deliveries import delivered_files, store_records
+from chandlery.ingest.load import ingest_all
 from chandlery.layers import gold, tables
 from chandlery.layers.build import Bronze, write_layers
 from chandlery.operators.reshape import union_all
@@ -63,7 +63,7 @@ def staged_run(
 def files_to_gold(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn the delivered files into silver and gold tables, and return the stored star, joined."""
     lake = open_for_update(spark, target)
-    loaded = store_records(feeds.read_all(delivered_files(spark, source)), feeds.FEEDS, lake.write)
+    loaded = ingest_all(source, lake)
     bronze = Bronze(
         sales=loaded[feeds.SALES.table],
         products=loaded[feeds.PRODUCTS.table],

@@ -1,6 +1,6 @@
 """Jobs that examine the tables in `source`. They report findings and change no source."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,14 +25,20 @@ DESCRIBED = {
     "gold": ("quantity", "gross", "net", "cost", "profit", "margin_pct"),
 }
 
+_BRONZE = {table.name: table for table in tables.BRONZE_TABLES}
 
-def bronze_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profile every source column of the four bronze tables."""
-    lake = Lake(spark, source)
-    return union_all(
-        profiles.profile_table(lake.read(table), table.name, ROW_ORDER, ("row_no", "received_at"))
-        for table in tables.BRONZE_TABLES
-    )
+
+def bronze_profile(
+    spark: SparkSession, source: str, names: Sequence[str] = tuple(_BRONZE)
+) -> DataFrame:
+    """Profile every source column of the four bronze tables, or of any tables named."""
+
+    def profile(name: str) -> DataFrame:
+        rows = Lake(spark, source).read(_BRONZE.get(name, Table(name)))
+        order = [column for column in ROW_ORDER if column in rows.columns]
+        return profiles.profile_table(rows, name, order, skip=("row_no", "received_at"))
+
+    return union_all(map(profile, names))
 
 
 def format_census(spark: SparkSession, source: str) -> DataFrame:

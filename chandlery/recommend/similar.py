@@ -8,7 +8,7 @@ found in the way that is cheap for it:
 * Pairs that share only popular products meet on the very set they share. Among the owners of a
   set, those with the smallest baskets are everyone's best matches, so only those few are offered.
 * A basket with too many popular products to list their sets meets others on single products.
-* A basket too large to be held as an array is compared row by row with those of its own size.
+* A basket too large for an array also meets others on single products, but is compared by a join.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chandlery.functions import named
 from chandlery.functions.measures import reaches
 from chandlery.operators.joins import lookup
-from chandlery.operators.ranking import top_k
+from chandlery.operators.ranking import running_totals, top_k
 from chandlery.operators.reshape import spread, union_all
 from chandlery.sources.scratch import materialize
 
@@ -43,24 +43,28 @@ class NeighbourSearch:
     min_products: int = 3
     rare_buyers: int = 256
     listed_products: int = 8
-    array_products: int = 256
+    array_products: int = 1024
 
     def run(self, purchases: DataFrame) -> DataFrame:
         """Each customer's most similar others, with `rank`, `common_products` and `similarity`."""
         sizes = purchases.groupBy("customer_id").agg(*named(size="int(count(*))"))
-        sizes = sizes.where(f"size >= {self.min_products}")
-        sized = lookup(purchases, sizes, "customer_id", "inner")
-        baskets = materialize(self._baskets(sized, purchases))
-        met = union_all([self._on_products(baskets), self._on_sets(baskets)])
-        common = "size(array_intersect(items, other_items)) AS common_products"
+        sizes = materialize(sizes.where(f"size >= {self.min_products}"))
+        buyers = purchases.groupBy("product_id").agg(*named(buyers="count(*)"))
+        rows = lookup(lookup(purchases, sizes, "customer_id", "inner"), buyers, "product_id")
+
+        baskets = materialize(self._baskets(rows.where(f"size <= {self.array_products}")))
+        met = self._on_products(baskets).union(self._on_sets(baskets))
+        compared = met.selectExpr("*", "size(array_intersect(items, other_items)) AS common")
+        if not sizes.where(f"size > {self.array_products}").isEmpty():
+            compared = union_all([compared, self._by_joins(rows)])
+
         neighbours = (
-            union_all([met.selectExpr("*", common), self._row_by_row(sized)])
-            .where(f"customer_id <> neighbour_id AND {self._suffice('common_products')}")
+            compared.where(f"customer_id <> neighbour_id AND {self._suffice('common')}")
             .selectExpr(
                 "customer_id",
                 "neighbour_id",
-                "common_products",
-                "common_products / (size + other_size - common_products) AS similarity",
+                "common AS common_products",
+                "common / (size + other_size - common) AS similarity",
             )
             .distinct()
         )
@@ -78,20 +82,18 @@ class NeighbourSearch:
         """Whether so many common products could make a basket the neighbour of any other."""
         return reaches(common, "size", self.min_similarity)
 
-    def _baskets(self, sized: DataFrame, purchases: DataFrame) -> DataFrame:
+    def _baskets(self, rows: DataFrame) -> DataFrame:
         """Baskets as arrays of `items`, rarest first; the last `n_popular` are the popular ones.
 
         Each product also sets one of 64 `bits`. Two baskets differ in at least as many products
         as bits, which rules out most pairs before their arrays are compared.
         """
-        buyers = purchases.groupBy("product_id").agg(*named(buyers="count(*)"))
-        small = lookup(sized.where(f"size <= {self.array_products}"), buyers, "product_id")
         contents = named(
             items="sort_array(collect_list((buyers, product_id))).product_id",
             n_popular=f"int(count_if(buyers > {self.rare_buyers}))",
             bits="bit_or(shiftleft(1L, pmod(hash(product_id), 64)))",
         )
-        return spread(small, "customer_id").groupBy("customer_id", "size").agg(*contents)
+        return spread(rows, "customer_id").groupBy("customer_id", "size").agg(*contents)
 
     def _on_products(self, baskets: DataFrame) -> DataFrame:
         rare, unlisted = "place < size - n_popular", f"n_popular > {self.listed_products}"
@@ -131,13 +133,23 @@ class NeighbourSearch:
         met = lookup(sets, smallest.withColumnsRenamed(_AS_NEIGHBOUR), "shared", "inner")
         return met.select(*_MEETING)
 
-    def _row_by_row(self, sized: DataFrame) -> DataFrame:
-        large = sized.where(reaches("size", str(self.array_products), self.min_similarity))
-        smaller, larger = "least(size, other_size)", "greatest(size, other_size)"
+    def _by_joins(self, rows: DataFrame) -> DataFrame:
+        large = rows.where(reaches("size", str(self.array_products), self.min_similarity))
+        placed = running_totals(large, ["buyers", "product_id"], by=["customer_id"], place="1")
+        prefixes = placed.where(self._could_suffice("size - place + 1"))
+        prefixes = prefixes.select("customer_id", "size", "product_id")
+        pair = ("customer_id", "neighbour_id", "size", "other_size")
+        candidates = (
+            lookup(prefixes, prefixes.withColumnsRenamed(_AS_NEIGHBOUR), "product_id", "inner")
+            .where(f"greatest(size, other_size) > {self.array_products}")
+            .where(f"customer_id <> neighbour_id AND {self._suffice('least(size, other_size)')}")
+            .select(*pair)
+            .distinct()
+        )
+        theirs = large.selectExpr("customer_id AS neighbour_id", "product_id")
         return (
-            lookup(large, large.withColumnsRenamed(_AS_NEIGHBOUR), "product_id", "inner")
-            .where(f"{larger} > {self.array_products}")
-            .where(reaches(smaller, larger, self.min_similarity))
-            .groupBy("customer_id", "neighbour_id", "size", "other_size")
-            .agg(*named(common_products="int(count(*))"))
+            lookup(large, candidates, ["customer_id", "size"], "inner")
+            .join(theirs, ["neighbour_id", "product_id"], "left_semi")
+            .groupBy(*pair)
+            .agg(*named(common="int(count(*))"))
         )

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def folders_marked(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders directly under `parent` that hold a file called `marker`."""
     system, pattern = _locate(spark, f"{parent}/*/{marker}")
@@ -34,5 +40,5 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

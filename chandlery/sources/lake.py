@@ -72,7 +72,8 @@ class Lake:
         The counts that `audit` gathered are logged and kept in the table's `_audit.json`.
         """
         path = self.path(table)
-        rows.write.parquet(path, mode="overwrite", partitionBy=table.partition_by)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy=table.partition_by)
         log.info("wrote %s", path)
         if audit is not None:
             self.report(table, audit.get)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from chandlery.functions import named
 from chandlery.functions.dates import utc_day
 from chandlery.ingest import feeds
-from chandlery.ingest.deliveries import store_records
+from chandlery.ingest.deliveries import Deliveries
+from chandlery.ingest.load import store_records
 from chandlery.sources.lake import BatchTable
 from chandlery.sources.tables import LANDING_FILES
 from chandlery.streaming.runner import Stream
@@ -18,7 +19,7 @@ class FileStream(Stream):
     order = "file_id"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return feeds.read_all(arrivals)
+        return feeds.read_all(Deliveries(arrivals))
 
     def process(self, batch: DataFrame, number: int) -> None:
         store_records(

@@ -1,7 +1,6 @@
 """The rows of the four warehouse dimensions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chandlery.functions import cleaning, dates, named
 from chandlery.functions.money import margin_pct
@@ -66,10 +65,11 @@ def new_channels(export: DataFrame, known: DataFrame) -> DataFrame:
 def customers(export: DataFrame, states: DataFrame) -> DataFrame:
     """One row per customer. A state may be given by its code or its name, in any spelling."""
     codes = (
-        states.selectExpr("uf", f"explode(array({fold('uf')}, {fold('state_name')})) AS spelling")
+        states.coalesce(1)
+        .selectExpr("uf", f"explode(array({fold('uf')}, {fold('state_name')})) AS spelling")
         .groupBy("spelling")
         .agg(*named(uf="min(uf)"))
-        .agg(F.expr("map_from_entries(collect_list((spelling, uf)))"))
+        .selectExpr("map_from_entries(collect_list((spelling, uf)))")
     )
     return (
         export.dropDuplicates(["id_cliente"])

@@ -10,6 +10,7 @@ from chandlery.functions.measures import money_total
 from chandlery.functions.money import to_money_total
 from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
+from chandlery.sources import files
 from chandlery.sources import tables as sources
 from chandlery.sources.lake import Lake
 from chandlery.sources.tables import Table
@@ -31,7 +32,8 @@ class Warehouse:
     ):
         self.spark = spark
         self.exports = Lake(spark, source)
-        self.lake = Lake(spark, target)
+        # The catalog would look for a relative path under its own folder.
+        self.lake = Lake(spark, target and files.qualified(spark, str(target)))
         digest = hashlib.sha256(self.lake.root.encode()).hexdigest()
         self.database = quoted(database or f"warehouse_{digest[:12]}")
         self.view = f"{self.database}.{tables.WIDE_VIEW}"

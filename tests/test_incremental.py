@@ -11,9 +11,10 @@ import pytest
 from chandlery.incremental import jobs, tables
 from chandlery.incremental.pair_counts import PAIR_COUNTS, PairCounts
 from chandlery.ingest import feeds
+from chandlery.ingest.load import ingest_feed
 from chandlery.layers.model import Layers
 from chandlery.sources.lake import BatchTable, Lake
-from chandlery.sources.tables import LANDING_FILES, Table
+from chandlery.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, rows_of, run_twin
 from tests.stops import stopped_at
@@ -119,7 +120,7 @@ def test_stored_pair_counts_equal_a_recount_with_large_baskets(spark, awkward, h
     counts = PairCounts(Lake(spark, target), block=5)
     counts.start(Layers(spark, awkward).sales)
     for half in halves:
-        counts.add(feeds.SALES.good_rows(feeds.SALES.read(Lake(spark, half).read(LANDING_FILES))))
+        counts.add(ingest_feed(half, feeds.SALES, Lake(spark)))
 
     def recount(source):
         baskets = defaultdict(set)

@@ -114,3 +114,17 @@ def test_plain_files_load_in_the_order_of_their_drop(spark, tmp_path):
         ("sales", "loaded", 1),
         ("sales", "loaded", 1),
     ]
+
+
+def test_a_large_plain_file_is_numbered_across_its_blocks(spark, tmp_path, configure, target):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    lines = ["" if number % 7 == 0 else f"{number},1,1,1,1.0,x" for number in range(2, 1000)]
+    folder = tmp_path / "drop zone"
+    folder.mkdir()
+    Path(folder, "large 100%.csv").write_bytes("\r\n".join([SALES_HEADER, *lines]).encode())
+    Path(folder, "late header.csv").write_bytes("\n".join([*lines, SALES_HEADER, *lines]).encode())
+
+    sales = jobs.ingest_sales_csv(spark, str(folder), target)
+    assert rows_of(sales, "line_no", "id") == [(n, n) for n in range(2, 1000) if n % 7]
+    assert len(sales.inputFiles()) > 5
+    assert [row[2] for row in quarantine(spark, target, "sales")] == ["wrong_header"]

@@ -9,7 +9,7 @@ import pytest
 
 from chandlery import cli
 from chandlery.analytics.jobs import monthly_revenue
-from chandlery.layers.jobs import silver_costs
+from chandlery.layers import jobs as layers
 from chandlery.layers.tables import FACT_SALES, SALE_SUMMARY, SILVER_CUSTOMERS
 from chandlery.plans.jobs import files_to_gold, staged_run
 from chandlery.quality.jobs import gold_validation
@@ -63,6 +63,12 @@ def test_one_stage_runs_alone_and_reports_read_the_built_layers(spark, sample, t
     assert_same(gold_validation(spark, target), run_twin("gold_validation", sample))
 
 
+def test_gold_can_be_built_from_stored_silver_alone(spark, awkward, target):
+    for job in (layers.silver_sales, layers.silver_customers, layers.silver_costs):
+        job(spark, awkward, target)
+    assert_same(layers.gold_fact_sales(spark, target, target), run_twin("gold_fact_sales", awkward))
+
+
 def test_bad_requests_are_refused_before_anything_is_written(spark, shop, target):
     with pytest.raises(ValueError, match="stage"):
         staged_run(spark, shop, target, "everything")
@@ -80,7 +86,7 @@ def test_validation_refuses_a_fact_without_its_columns(spark, target):
 
 
 def test_the_exchange_rate_is_a_parameter(spark, shop):
-    costs = silver_costs(spark, shop, exchange_rate=4.0005)
+    costs = layers.silver_costs(spark, shop, exchange_rate=4.0005)
     assert rows_of(costs, "unit_cost_brl") == [(None,), (Decimal("40.01"),)]
 
 
