@@ -1,50 +1,40 @@
-"""Costing each sale at the import price that was in force on its date."""
+"""Costing each sale at the import price that was in force on its date.
+
+This is an equi-join of sales with price periods, filtered by date, so a best-seller's sales are
+never sorted in one task as they would be in a window. A long history is cut into months that join
+on their own, so no sale is compared with more than a few dozen periods.
+"""
 
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chandlery.functions.dates import month_index
 from chandlery.functions.money import to_money
 from chandlery.layers.silver import EXCHANGE_RATE, in_reais, priced_entries
 from chandlery.operators.dedup import first_per_key
 from chandlery.operators.joins import lookup
 
+_IS_LONG = "size(history) > 32"
 
-def price_periods(records: DataFrame, exchange_rate: Decimal = EXCHANGE_RATE) -> DataFrame:
-    """Each product's dated prices as periods, from `price_date` until `next_date` or for good.
 
-    Periods never overlap: of several prices for one day only the last gets one.
-    """
-    dated = f"filter({priced_entries('historic_data')}, entry -> entry.day IS NOT NULL)"
-    histories = records.selectExpr("product_id", "row_no", f"sort_array({dated}) AS history")
-    return (
-        first_per_key(histories, "product_id", "row_no")
-        .selectExpr("*", f"{in_reais('try_element_at(history, -1).usd', exchange_rate)} AS latest")
-        .selectExpr("*", "posexplode(history) AS (index, entry)")
-        .selectExpr(
-            "product_id",
-            "entry.day AS price_date",
-            "get(history, index + 1).day AS next_date",
-            f"{in_reais('entry.usd', exchange_rate)} AS unit_cost_brl",
-            "latest AS latest_cost_brl",
-        )
-        .where("NOT price_date <=> next_date")
+def cost_as_of_sale(
+    sales: DataFrame, records: DataFrame, exchange_rate: Decimal = EXCHANGE_RATE
+) -> DataFrame:
+    """Every sale with its cost on its own date, and the profit that the latest price hides."""
+    histories = _histories(records)
+    long_histories = histories.where(_IS_LONG).selectExpr(
+        "product_id", f"{month_index('try_element_at(history, -1).day')} AS last_month"
     )
-
-
-def cost_as_of_sale(sales: DataFrame, periods: DataFrame) -> DataFrame:
-    """Every sale with its cost on its own date, and the profit that the latest price hides.
-
-    The join is by product alone, with the period as a filter, so the sales of a best-seller are
-    never sorted in one task as they would be in a window.
-    """
+    part = f"if(last_month IS NULL, 0, least({month_index('sale_date')}, last_month)) AS part"
+    sales = lookup(sales, long_histories, "product_id").selectExpr("*", part)
     in_force = F.expr(
-        "product_id = priced_id AND sale_date >= price_date"
-        " AND (next_date IS NULL OR sale_date < next_date)"
+        "product_id = priced_id AND part = priced_part"
+        " AND sale_date >= price_date AND (next_date IS NULL OR sale_date < next_date)"
     )
     return (
-        lookup(sales, periods.withColumnRenamed("product_id", "priced_id"), in_force)
+        lookup(sales, _periods(histories, exchange_rate), in_force)
         .selectExpr("*", f"{to_money('quantity * unit_cost_brl')} AS cost")
         .selectExpr(
             "sale_id",
@@ -54,6 +44,36 @@ def cost_as_of_sale(sales: DataFrame, periods: DataFrame) -> DataFrame:
             "unit_cost_brl",
             "cost",
             f"{to_money('gross - cost')} AS profit",
-            f"{to_money('quantity * latest_cost_brl - cost')} AS profit_shift",
+            f"{to_money('quantity * latest_cost - cost')} AS profit_shift",
         )
     )
+
+
+def _histories(records: DataFrame) -> DataFrame:
+    """Each product's dated prices from its first record, oldest first."""
+    dated = f"filter({priced_entries('historic_data')}, entry -> entry.day IS NOT NULL)"
+    histories = records.selectExpr("product_id", "row_no", f"sort_array({dated}) AS history")
+    return first_per_key(histories, "product_id", "row_no")
+
+
+def _periods(histories: DataFrame, exchange_rate: Decimal) -> DataFrame:
+    """Prices in force from `price_date` until `next_date`; of several for one day, the last.
+
+    A period of a long history is listed under every month that it touches, any other under 0.
+    """
+    first, last = month_index("price_date"), month_index("coalesce(next_date, price_date)")
+    parts = f"if(is_long, sequence({first}, {last}), array(0))"
+    latest = in_reais("try_element_at(history, -1).usd", exchange_rate)
+    return (
+        histories.selectExpr("*", f"{latest} AS latest_cost", "posexplode(history) AS (i, entry)")
+        .selectExpr(
+            "product_id AS priced_id",
+            "entry.day AS price_date",
+            "get(history, i + 1).day AS next_date",
+            f"{in_reais('entry.usd', exchange_rate)} AS unit_cost_brl",
+            "latest_cost",
+            f"{_IS_LONG} AS is_long",
+        )
+        .where("NOT price_date <=> next_date")
+        .selectExpr("*", f"explode({parts}) AS priced_part")
+    )

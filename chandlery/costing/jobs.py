@@ -16,8 +16,7 @@ def cost_as_of_sale(
 ) -> DataFrame:
     """Cost each sale at the import price of its date, beside the error of the latest price."""
     layers = Layers(spark, source)
-    periods = as_of.price_periods(layers.lake.read(BRONZE_COSTS), exchange_rate)
-    return as_of.cost_as_of_sale(layers.sales, periods)
+    return as_of.cost_as_of_sale(layers.sales, layers.lake.read(BRONZE_COSTS), exchange_rate)
 
 
 def landed_import_costs(spark: SparkSession, source: str) -> DataFrame:

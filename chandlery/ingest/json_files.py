@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from chandlery.functions.measures import only_if
 from chandlery.functions.text import matches
 from chandlery.ingest.deliveries import FILE, Deliveries
+from chandlery.session import switch_on
 
 # The variant types that a member of each declared type may have.
 _ACCEPTED = {"string": "^STRING", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
@@ -23,7 +24,7 @@ def read_elements(
     """The elements of a dataset's files as records; `Feed.read` describes the columns."""
     documents = files.documents(dataset)
     # An object that repeats a member is still valid JSON; the last one counts.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    switch_on(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys")
     schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     fault = f"""CASE
         WHEN NOT sound THEN 'invalid_json'

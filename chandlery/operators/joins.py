@@ -2,6 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 
+from chandlery.session import switch_on
+
 _MORE_THAN_ANY_SHUFFLE_HAS = 1 << 24
 
 
@@ -19,6 +21,8 @@ def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | list[str] | Column, how: str = "left"
 ) -> DataFrame:
     """Join a dimension to facts in which one key, or null, may fill any share of the rows."""
+    # By default Spark leaves a hot key whole if the next step groups or joins by the same key.
+    switch_on(facts.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin")
     return facts.join(splittable(dimension), on, how)
 
 

@@ -66,7 +66,7 @@ def reactivation_offers(purchases: DataFrame, frequency: DataFrame, length: int
     inactive = frequency.where("inactive").select("customer_id", "idle_days", "email_valid")
     bought = lookup(purchases, inactive, "customer_id", "left_semi")
     candidates = (
-        lookup(bought, related_products(purchases), "product_id", "inner")
+        lookup(bought, materialize(related_products(purchases)), "product_id", "inner")
         .groupBy("customer_id", *named(product_id="related_id"))
         .agg(*named(score="sum(common_customers)"))
         .join(purchases, PURCHASE, "left_anti")

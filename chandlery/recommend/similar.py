@@ -106,6 +106,7 @@ class NeighbourSearch:
 
         # Of many equal baskets only the first few can be on anyone's list.
         distinct = top_k(baskets, self.length + 1, ["customer_id"], by=["items"]).drop("rank")
+        distinct = spread(distinct, "customer_id")
         offered = prefixes(distinct, f"{rare} OR {unlisted}").withColumnsRenamed(_AS_NEIGHBOUR)
         seeking = prefixes(baskets, f"explode(if({unlisted}, array(true, false), array(true)))")
         at_most = (

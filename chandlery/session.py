@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and running independent actions side by side."""
+"""Spark sessions: their settings, and running independent actions side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,6 +24,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("chandlery").config(map=chosen).getOrCreate()
 
 
+def switch_on(spark: SparkSession, setting: str) -> None:
+    """Enable a setting that a step relies on, unless the session's owner has made a choice."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "true")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from decimal import Decimal
 from random import Random
 
-from tests.tables import NOON, PRODUCTS_HEADER, SALES_HEADER
+from tests.tables import NOON, PRODUCTS_HEADER, SALES_HEADER, history
 
 NBSP, EM_SPACE, BOM = "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"
 TILDE, ACUTE = "\N{COMBINING TILDE}", "\N{COMBINING ACUTE ACCENT}"
@@ -55,7 +55,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "bronze_sales": [(3 * n, *maker.sale(1500), maker.moment()) for n in range(1500)],
         "bronze_products": [(-n, *maker.product()) for n in range(90)],
         "bronze_customers": [(n, *maker.customer()) for n in range(150)],
-        "bronze_costs": [(n, *maker.cost()) for n in range(60)],
+        "bronze_costs": [(n, *maker.cost()) for n in range(60)] + [(-1, *maker.long_cost())],
         "landing_files": [maker.file(7 * n - 20) for n in range(120)],
         "erp_order_lines": maker.with_repeats([maker.order_line() for _ in range(600)]),
         "erp_products": maker.with_repeats([maker.erp_product(n) for n in range(25)]),
@@ -114,6 +114,11 @@ class _Maker(Random):
         ]
         return (self.randint(1, 45), "Peça", None, self.mostly(entries, [None], 0.05))
 
+    def long_cost(self):
+        days = [self.moment() - timedelta(days=200) for _ in range(150)]
+        prices = history(*((f"{day:%d/%m/%Y}", self.randint(1, 6000) / 100) for day in days))
+        return (1, None, None, [entry for entry in prices if "/07/" not in entry["start_date"]])
+
     def file(self, file_id):
         dataset = self.choice(["sales", "sales", "products", "customers", "costs"])
         if dataset == "sales":

@@ -54,7 +54,6 @@ def test_hot_customers_and_products_are_split_when_dimensions_are_large(spark, c
         NO_BROADCASTS
         | {
             "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
@@ -70,7 +69,8 @@ def test_hot_customers_and_products_are_split_when_dimensions_are_large(spark, c
     unique = first_per_key(copies, "key", "id")
     customers = unique.selectExpr("key AS customer_id", "string(id) AS state")
     costs = unique.selectExpr("key AS product_id", "CAST(id AS decimal(14,2)) AS unit_cost_brl")
-    plan = final_plan(gold.with_profit(gold.with_channel(sales, customers), costs))
+    fact = gold.with_profit(gold.with_channel(sales, customers), costs)
+    plan = final_plan(fact.groupBy("product_id", "channel").agg({"profit": "sum", "note": "max"}))
     assert plan.count("SortMergeJoin(skew=true)") == 2
 
 
