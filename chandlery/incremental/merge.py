@@ -85,16 +85,15 @@ def restate_costs(
     if lake.holds(tables.RESTATED_SALES) and newer.isEmpty():
         return
 
-    fact = lake.read(tables.FACT_SALES)
-    affected = lookup(fact, newer, "product_id", "left_semi")
-    before = computed(old_cost="cost", old_profit="profit")
-    restated = gold.with_profit(affected.withColumns(before), newer)
-    years = F.broadcast(affected.select("year").distinct())
-    others = lookup(fact.join(years, "year", "left_semi"), newer, "product_id", "left_anti")
+    fact = lake.read(tables.FACT_SALES).withColumns(computed(old_cost="cost", old_profit="profit"))
+    cost = f"if(unit_cost_brl IS NULL, old_cost, {gold.SALE_COST})"
+    fact = gold.at_cost(lookup(fact, newer, "product_id"), cost)
+    restated = fact.where("unit_cost_brl IS NOT NULL AND NOT cost <=> old_cost")
+    years = F.broadcast(restated.select("year").distinct())
     lake.update(
         {
             tables.SILVER_COSTS: costs,
-            tables.FACT_SALES: others.unionByName(restated.drop(*before)),
-            tables.RESTATED_SALES: restated.where("NOT cost <=> old_cost"),
+            tables.FACT_SALES: fact.join(years, "year", "left_semi"),
+            tables.RESTATED_SALES: restated,
         }
     )

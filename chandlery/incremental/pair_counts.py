@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from chandlery.functions import computed, literal, named
-from chandlery.functions.measures import total
 from chandlery.incremental.merge import unseen_sales
 from chandlery.operators.joins import lookup
 from chandlery.operators.reshape import union_all
@@ -25,15 +24,15 @@ class PairCounts:
     """Pair counts in a lake, with the sales and purchases that they have taken in.
 
     Each load is a numbered batch whose counts are written last, so a stopped load is redone under
-    the same number. As in `count_pairs`, the customer who starts with an outsized basket is only
-    looked up: every stored count is exact, and a pair that nobody else bought is not stored.
+    the same number. As in `count_pairs`, the largest basket is only looked up: every stored count
+    is exact, and a pair that nobody else has bought need not be stored.
     """
 
     def __init__(self, lake: Lake, block: int = pairs.BLOCK):
-        self.lake = lake
         self.block = block
         self.sales = BatchTable(lake, COUNTED_SALES)
         self.purchases = BatchTable(lake, PURCHASES)
+        self.set_aside = BatchTable(lake, SET_ASIDE)
         self.counts = BatchTable(lake, PAIR_COUNTS)
 
     def is_started(self) -> bool:
@@ -43,11 +42,7 @@ class PairCounts:
     def start(self, sales: DataFrame) -> None:
         """Count the pairs of the sales so far."""
         purchases = self.purchases.write(0, _purchases(self.sales.write(0, sales)))
-        largest = next(iter(pairs.largest_baskets(purchases, self.block)), None)
-        customer = self.lake.spark.sql(f"SELECT bigint({literal(largest)}) AS customer_id")
-        self.lake.write(SET_ASIDE, customer)
-        everything = purchases.selectExpr("*", "true AS fresh")
-        self._merge(0, everything, everything, largest)
+        self._merge(0, purchases.selectExpr("*", "true AS fresh", "true AS unlisted"))
 
     def add(self, delivered: DataFrame) -> None:
         """Merge in the pairs gained from the delivered sales that have not been counted yet."""
@@ -55,37 +50,40 @@ class PairCounts:
         sales = self.sales.write(load, unseen_sales(delivered, self.sales.read(before=load)))
         if load > 1 and sales.isEmpty():
             return
-        old = self.purchases.read(before=load)
+        was_set_aside = f"customer_id <=> {literal(self.set_aside.batch(load - 1).first()[0])}"
+        customers = sales.select("customer_id").union(self.set_aside.batch(load - 1)).distinct()
+        old = lookup(self.purchases.read(before=load), customers, "customer_id", "left_semi")
         fresh = self.purchases.write(load, _purchases(sales).join(old, PURCHASE, "left_anti"))
-        purchases = old.selectExpr("*", "false AS fresh").union(fresh.selectExpr("*", "true"))
-        buyers = fresh.select("customer_id").distinct()
-        touched = lookup(purchases, buyers, "customer_id", "left_semi")
-        self._merge(load, touched, purchases, self.lake.read(SET_ASIDE).first().customer_id)
+        baskets = old.selectExpr("*", "false AS fresh").union(fresh.selectExpr("*", "true"))
+        self._merge(load, baskets.selectExpr("*", f"fresh OR {was_set_aside} AS unlisted"))
 
     def current(self) -> DataFrame:
         """Every stored pair, with its customers before and after the last load of new sales."""
         return self.counts.batch(self.counts.last_number())
 
-    def _merge(
-        self, load: int, touched: DataFrame, purchases: DataFrame, set_aside: int | None
-    ) -> None:
-        gains = (
-            pairs.list_pairs(pairs.all_but(touched, set_aside), self.block)
-            .where("a.fresh OR b.fresh")
-            .selectExpr("a.product_id AS product_a", "b.product_id AS product_b", "1 AS gain")
+    def _merge(self, load: int, baskets: DataFrame) -> None:
+        """Store the counts after a load, given the whole baskets of the customers it concerns.
+
+        A pair with a `fresh` purchase gains a customer. One with an `unlisted` purchase may not
+        be stored yet, which is also true of old pairs in a basket that was set aside until now.
+        """
+        listed, set_aside = pairs.list_pairs(baskets, self.block)
+        found = listed.where("a.unlisted OR b.unlisted").selectExpr(
+            "a.product_id AS product_a", "b.product_id AS product_b", "a.fresh OR b.fresh AS gained"
         )
-        merged = (
-            union_all([self.counts.batch(load - 1), gains])
-            .groupBy(*PAIR)
-            .agg(*named(stored="max(customers_after)", gain=total("gain")))
+        tallies = named(
+            stored="max(customers_after)", had="count_if(NOT gained)", gain="count_if(gained)"
         )
-        before, gain = "coalesce(stored, 0)", "gain"
+        merged = union_all([self.counts.batch(load - 1), found]).groupBy(*PAIR).agg(*tallies)
         if set_aside is not None:
-            merged = pairs.look_up_pairs(merged, purchases, set_aside)
-            had_both = "if(NOT a.fresh AND NOT b.fresh, 1, 0)"
-            has_both = "if(a IS NOT NULL AND b IS NOT NULL, 1, 0)"
-            before, gain = f"coalesce(stored, {had_both})", f"gain + {has_both} - {had_both}"
-        counts = computed(customers_before=before, customers_after=f"{before} + {gain}")
+            gained = "if(a IS NULL OR b IS NULL, NULL, a.fresh OR b.fresh)"
+            merged = pairs.look_up_pairs(merged, baskets, set_aside).withColumns(
+                computed(had=f"had + int({gained} IS FALSE)", gain=f"gain + int({gained} IS TRUE)")
+            )
+        customer = baskets.sparkSession.sql(f"SELECT bigint({literal(set_aside)}) AS customer_id")
+        self.set_aside.write(load, customer)
+        before = "coalesce(stored, had)"
+        counts = computed(customers_before=before, customers_after=f"{before} + gain")
         self.counts.write(load, merged.withColumns(counts))
 
 

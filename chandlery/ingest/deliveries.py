@@ -65,7 +65,7 @@ class PlainFiles(Deliveries):
             self.folders = dict.fromkeys(extensions, root)
         found = union_all(map(self._whole_files, extensions))
         listing = found.select("dataset", "file_name", "dropped_at")
-        self.numbers = ranked(listing, ["dropped_at", "file_name"], "file_id")
+        self.numbers = materialize(ranked(listing, ["dropped_at", "file_name"], "file_id"))
         super().__init__(lookup(found, self.numbers.select("file_name", "file_id"), "file_name"))
 
     def lines(self, dataset: str, header: str) -> DataFrame:
@@ -96,7 +96,7 @@ class PlainFiles(Deliveries):
             )
             .join(self.numbers, "file_name")
         )
-        numbered = lookup(text, blocks, ["file_name", "block"])
+        numbered = lookup(text, materialize(blocks), ["file_name", "block"])
         return numbered.selectExpr(*FILE, "sound", "int(serial + shift) AS index", "line")
 
     def _scan(self, dataset: str, source_format: str) -> DataFrame:

@@ -16,6 +16,8 @@ from chandlery.operators.joins import lookup
 # The state in which the physical store stands.
 STORE_STATE = "SC"
 
+SALE_COST = to_money("quantity * unit_cost_brl")
+
 
 def dim_customers(customers: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
     """Exactly one row per customer: the first silver row, taken whole."""
@@ -42,13 +44,17 @@ def with_channel(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def with_profit(sales: DataFrame, costs: DataFrame) -> DataFrame:
     """Set `net`, `cost`, `profit` and `margin_pct` from each product's latest unit cost."""
-    cost = to_money("quantity * unit_cost_brl")
+    priced = lookup(sales, costs.select("product_id", "unit_cost_brl"), "product_id")
+    undiscounted = priced.withColumns(computed(discount_value=to_money("0"), net="gross"))
+    return at_cost(undiscounted, SALE_COST).drop("unit_cost_brl")
+
+
+def at_cost(sales: DataFrame, cost: str) -> DataFrame:
+    """Set `cost`, and the `profit` and `margin_pct` that follow from it."""
     return (
-        lookup(sales, costs.select("product_id", "unit_cost_brl"), "product_id")
-        .withColumns(computed(discount_value=to_money("0"), net="gross", cost=cost))
+        sales.withColumns(computed(cost=cost))
         .withColumns(computed(profit=to_money("net - cost")))
         .withColumns(computed(margin_pct=margin_pct("profit", "net")))
-        .drop("unit_cost_brl")
     )
 
 

@@ -73,8 +73,9 @@ def warehouse_fact_lines(spark: SparkSession, source: str, target: str | None =
 
 def warehouse_wide_view(spark: SparkSession, source: str) -> DataFrame:
     """Register `warehouse_wide_view`, the lines with all their dimensions, for SQL users."""
-    BackOffice(spark, source).wide.createOrReplaceTempView(WIDE_VIEW)
-    return spark.table(WIDE_VIEW)
+    view = BackOffice(spark, source).wide
+    view.createOrReplaceTempView(WIDE_VIEW)
+    return view
 
 
 def warehouse_report_pack(

@@ -5,20 +5,20 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from chandlery.incremental import jobs, tables
 from chandlery.incremental.pair_counts import PAIR_COUNTS, PairCounts
 from chandlery.ingest import feeds
-from chandlery.ingest.load import ingest_feed
-from chandlery.layers.model import Layers
+from chandlery.layers.silver import clean_sales
 from chandlery.sources.lake import BatchTable, Lake
 from chandlery.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, rows_of, run_twin
 from tests.stops import stopped_at
-from tests.tables import delivery, history, sales
+from tests.tables import delivery, frame, history, sales
 
 
 @pytest.fixture
@@ -116,20 +116,28 @@ def test_pair_gains_are_not_counted_twice(spark, awkward, target):
         assert_same(gained, run_twin("incremental_basket_pairs", awkward))
 
 
-def test_stored_pair_counts_equal_a_recount_with_large_baskets(spark, awkward, halves, target):
-    counts = PairCounts(Lake(spark, target), block=5)
-    counts.start(Layers(spark, awkward).sales)
-    for half in halves:
-        counts.add(ingest_feed(half, feeds.SALES, Lake(spark)))
+def test_stored_pair_counts_equal_a_recount_while_baskets_outgrow_each_other(spark, target):
+    random, bought = Random(4), []
+
+    def deliver(customer, products):
+        new = [(customer, product) for product in products]
+        new += [(random.randint(1, 12), random.randint(1, 20)) for _ in range(15)]
+        rows = [(1, n, n, *sale, 1, 1.0, "2025-01-01") for n, sale in enumerate(new, len(bought))]
+        bought.extend(new)
+        return frame(spark, rows, feeds.SALES.table.ddl)
 
-    def recount(source):
+    def recount():
         baskets = defaultdict(set)
-        for sale in run_twin("incremental_sales_load", source).to_pylist():
-            if sale["customer_id"] is not None and sale["product_id"] is not None:
-                baskets[sale["customer_id"]].add(sale["product_id"])
+        for customer, product in bought:
+            baskets[customer].add(product)
         return Counter(pair for ids in baskets.values() for pair in combinations(sorted(ids), 2))
 
-    before, after = recount(halves[0]), recount(awkward)
-    stored = rows_of(counts.current())
-    assert stored == [(a, b, before[a, b], after[a, b]) for a, b, *_ in stored]
-    assert {pair for pair, n in after.items() if n > 1} <= {row[:2] for row in stored}
+    counts = PairCounts(Lake(spark, target), block=5)
+    counts.start(clean_sales(deliver(1, range(3)), feeds.DELIVERY_ORDER))
+    for customer, products in [(1, range(30)), (3, range(8)), (2, range(20, 70))]:
+        before = recount()
+        counts.add(deliver(customer, products))
+        after, stored = recount(), rows_of(counts.current())
+        assert stored == [(a, b, before[a, b], after[a, b]) for a, b, *_ in stored]
+        assert {pair for pair, n in after.items() if n > 1} <= {row[:2] for row in stored}
+        assert len(stored) < len(after) / 2

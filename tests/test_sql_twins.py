@@ -1,8 +1,11 @@
 """Every job against plain SQL, on generated, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from chandlery.registry import all_jobs
+from chandlery.session import concurrently
 from chandlery.sql_twins import twin_files
 from tests.compare import assert_same, run_twin
 
@@ -18,14 +21,23 @@ PARTIAL_TWINS = {
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_twin(spark, request, name, tables):
-    source = request.getfixturevalue(tables)
-    result = JOBS[name](spark, source)
-    rows = result.toArrow()
+@pytest.fixture(scope="module", params=JOBS)
+def outcomes(request, spark, sample, awkward, empty):
+    """A job's name, and its source, rows and final plan for each kind of tables."""
+    sources = {"sample": sample, "awkward": awkward, "empty": empty}
+
+    def run(source):
+        result = JOBS[request.param](spark, source)
+        return source, result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    runs = concurrently(spark, *(partial(run, source) for source in sources.values()))
+    return request.param, dict(zip(sources, runs))
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_twin(outcomes, tables):
+    name, runs = outcomes
+    source, rows, plan = runs[tables]
     assert not [step for step in UNSCALABLE if step in plan]
     if name in twin_files():
         assert_same(rows, run_twin(name, source))
