@@ -45,16 +45,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return rows
 
 
-def distinct_counts(rows: DataFrame, by: Sequence[str], **ids: str) -> DataFrame:
-    """Per group, the exact number of distinct non-null values of several id columns of one type.
-
-    Kept apart from a group's sums, the many rows that this must shuffle stay narrow.
-    """
-    seen = rows.selectExpr(*by, f"posexplode(array({', '.join(ids.values())})) AS (kind, id)")
-    counts = {name: f"count_if(kind = {kind} AND id IS NOT NULL)" for kind, name in enumerate(ids)}
-    return seen.distinct().groupBy(*by).agg(*named(**counts))
-
-
 def side_by_side(by: Sequence[str], *parts: DataFrame) -> DataFrame:
     """Merge parts that each hold other columns of the same groups; null is a key like any other."""
     rows = union_all(parts)

@@ -3,6 +3,7 @@
 Every output is replaced, never added to, so a stopped run is simply started again.
 """
 
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from chandlery.ingest import feeds
 from chandlery.ingest.load import ingest_all
 from chandlery.layers import gold, tables
 from chandlery.layers.build import Bronze, write_layers
+from chandlery.layers.silver import EXCHANGE_RATE
 from chandlery.operators.reshape import union_all
 from chandlery.recommend.jobs import recommendation_report
 from chandlery.session import concurrently
@@ -29,7 +31,11 @@ STAGES = ("all", "ingestion", "transformation", *REPORT_STAGES)
 
 
 def staged_run(
-    spark: SparkSession, source: str, target: str | None = None, stage: str = "all"
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    stage: str = "all",
+    exchange_rate: Decimal = EXCHANGE_RATE,
 ) -> DataFrame:
     """Run every stage from the bronze tables on, or one chosen stage, and list the outputs.
 
@@ -42,7 +48,7 @@ def staged_run(
     *bronze, states = concurrently(spark, *checks)
 
     lake = open_for_update(spark, target)
-    layers = write_layers(lake, Bronze(*bronze, states))
+    layers = write_layers(lake, Bronze(*bronze, states), exchange_rate)
 
     chosen = {name: job for name, job in REPORT_STAGES.items() if stage in ("all", name)}
     reports = concurrently(
@@ -60,7 +66,12 @@ def staged_run(
     )
 
 
-def files_to_gold(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def files_to_gold(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    exchange_rate: Decimal = EXCHANGE_RATE,
+) -> DataFrame:
     """Turn the delivered files into silver and gold tables, and return the stored star, joined."""
     lake = open_for_update(spark, target)
     loaded = ingest_all(source, lake)
@@ -72,7 +83,7 @@ def files_to_gold(spark: SparkSession, source: str, target: str | None = None) -
         states=Lake(spark, source).read(STATE_NAMES),
         order=feeds.DELIVERY_ORDER,
     )
-    star = write_layers(lake, bronze)
+    star = write_layers(lake, bronze, exchange_rate)
     return gold.with_dimensions(
         star[tables.FACT_SALES], star[tables.DIM_CUSTOMERS], star[tables.DIM_PRODUCTS]
     ).select(*tables.SALE_SUMMARY, "state", "category")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from chandlery.functions import named
 from chandlery.functions.measures import mean, money_total, only_if, percent
-from chandlery.operators.reshape import distinct_counts, side_by_side
+from chandlery.operators.distinct import distinct_counts
+from chandlery.operators.reshape import side_by_side
 
 # The columns that must not hold nulls, by the name of the count that reports them.
 CRITICAL_COLUMNS = {

@@ -28,6 +28,12 @@ def observe(rows: DataFrame, audit: Observation | None, **counts: str) -> DataFr
     return rows if audit is None else rows.observe(audit, *named(**counts))
 
 
+def _save(rows: DataFrame, table: Table, path: str, mode: str, **options: str | int) -> None:
+    # Restarts go by the success marker, which some clusters switch off.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.options(**options).parquet(path, mode=mode, partitionBy=table.partition_by)
+
+
 class Lake:
     """The tables under `root`, each at `<name>.parquet`. Without a root, a new folder is used."""
 
@@ -72,8 +78,7 @@ class Lake:
         The counts that `audit` gathered are logged and kept in the table's `_audit.json`.
         """
         path = self.path(table)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=table.partition_by)
+        _save(rows, table, path, "overwrite", partitionOverwriteMode="static")
         log.info("wrote %s", path)
         if audit is not None:
             self.report(table, audit.get)
@@ -98,9 +103,8 @@ class Lake:
         Each append takes an attempt number of its own. Under the default one, Hadoop would also
         commit whatever an append that was killed has left in the table's temporary folder.
         """
-        attempt = uuid.uuid4().int % 2**31
-        writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(self.path(table), mode="append", partitionBy=table.partition_by)
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        _save(rows, table, self.path(table), "append", **attempt)
 
     def update(self, changes: Mapping[Table, DataFrame]) -> None:
         """Replace tables, all or none, by rows that were derived from those same tables.
@@ -129,8 +133,8 @@ class Lake:
 
     def _publish(self, staging: "Lake", tables: Iterable[Table]) -> None:
         def copy(table: Table) -> None:
-            writer = staging.read(table).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition_by)
+            rows = staging.read(table)
+            _save(rows, table, self.path(table), "overwrite", partitionOverwriteMode="dynamic")
 
         concurrently(self.spark, *(partial(copy, table) for table in tables))
         files.write_text(self.spark, f"{staging.root}/{_PUBLISHED}")
@@ -149,7 +153,7 @@ class BatchTable:
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a batch and return its stored rows."""
-        rows.selectExpr(*self.table.columns).write.parquet(self._folder(number), mode="overwrite")
+        _save(rows.selectExpr(*self.table.columns), self.table, self._folder(number), "overwrite")
         return self.batch(number)
 
     def batch(self, number: int) -> DataFrame:

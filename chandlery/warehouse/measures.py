@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chandlery.functions import cleaning, dates, literal, named, over, quoted
+from chandlery.functions import cleaning, computed, dates, literal, named, over, quoted
 from chandlery.functions.measures import (
     money_total,
     only_if,
@@ -15,7 +15,8 @@ from chandlery.functions.measures import (
     total,
 )
 from chandlery.functions.money import to_money_total
-from chandlery.operators.reshape import distinct_counts, side_by_side, union_all, with_row
+from chandlery.operators.distinct import overlapping_distinct_counts
+from chandlery.operators.reshape import side_by_side, union_all, with_row
 
 SLICERS = ("year", "month", "channel", "category")
 WHOLE_PERIOD = "all"
@@ -70,25 +71,21 @@ def slicer_cube(lines: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame
     """The dashboard's figures for every combination of slicers.
 
     `level` names the slicers in force, which tells a null value from a slicer left open. Sums
-    roll up from the finest cells; only the distinct counts need the lines at every level.
+    roll up from the finest cells; distinct counts cannot, and are counted at every level.
     """
     in_force = {name: f"getbit(level, {place}) = 1" for place, name in enumerate(slicers)}
     cell = ["level", *slicers]
 
-    def at_every_level(rows: DataFrame, *carried: str) -> DataFrame:
+    def at_every_level(rows: DataFrame) -> DataFrame:
         levels = rows.selectExpr("*", f"explode(sequence(0, {2 ** len(slicers) - 1})) AS level")
         values = {name: only_if(test, quoted(name)) for name, test in in_force.items()}
-        return levels.select("level", *named(**values), *carried)
+        return levels.withColumns(computed(**values))
 
     ids = {"n_orders": "order_id", "n_customers": "customer_id"}
-    counts = distinct_counts(at_every_level(lines, *ids.values()), cell, **ids)
+    counts = overlapping_distinct_counts(lines, slicers, at_every_level, cell, **ids)
     sums = {name: f"sum({name})" for name in ("net", "profit", "quantity")}
     finest = lines.groupBy(*slicers).agg(*named(**sums, n_priced="count(net)"))
-    totals = (
-        at_every_level(finest, *sums, "n_priced")
-        .groupBy(*cell)
-        .agg(*named(**sums, n_priced="sum(n_priced)"))
-    )
+    totals = at_every_level(finest).groupBy(*cell).agg(*named(**sums, n_priced="sum(n_priced)"))
     names = ", ".join(only_if(test, literal(name)) for name, test in in_force.items())
     return side_by_side(cell, with_row(counts, level=0), totals).select(
         *named(level=f"if(level = 0, {literal(WHOLE_PERIOD)}, concat_ws('+', {names}))"),

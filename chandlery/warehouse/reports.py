@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from chandlery.functions import computed, literal, named
 from chandlery.functions.dates import year_month
 from chandlery.functions.measures import mean, percent_change, share_of_all
+from chandlery.operators.distinct import distinct_counts, overlapping_distinct_counts
 from chandlery.operators.ranking import top_k
-from chandlery.operators.reshape import distinct_counts, one_row_each, side_by_side, with_row
+from chandlery.operators.reshape import constant_rows, one_row_each, side_by_side
 from chandlery.sources.scratch import materialize
 
 
@@ -49,13 +50,21 @@ def _with_share(groups: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     return groups.withColumns(computed(pct=share_of_all("net", *within)))
 
 
+_GROUP = ("number", "label", "label2")
+_IDS = {"n_orders": "order_id", "n_customers": "customer_id", "n_products": "product_id"}
+
+# All that the groupings other than by product and by customer look at.
+_ATTRIBUTES = (
+    "year", "month", "weekday_name", "high_season", "channel", "category", "state", "segment",
+)
+
 _EVERYTHING = Grouping("'all'")
 _PRODUCT = Grouping("product_id", name="product_name")
 _CUSTOMER = Grouping("customer_id", name="customer_name")
 
 REPORTS = {
     "total": Report(_EVERYTHING),
-    "month": Report(Grouping(year_month("order_date")), _with_change),
+    "month": Report(Grouping(year_month("make_date(year, month, 1)")), _with_change),
     "year": Report(Grouping("year")),
     "best_products": Report(_PRODUCT, partial(_best, length=15)),
     "losing_products": Report(_PRODUCT, _losing),
@@ -90,26 +99,31 @@ def run_reports(lines: DataFrame, names: Iterable[str] = REPORTS) -> dict[str, D
 
 def _sum_groups(lines: DataFrame, groupings: list[Grouping]) -> DataFrame:
     """The figures of every group, with the `number` of its grouping."""
-    memberships = one_row_each(
-        {"number": literal(number)}
-        | {part: f"string({sql})" for part, sql in vars(grouping).items()}
-        for number, grouping in enumerate(groupings)
-    )
-    members = lines.selectExpr("*", memberships)
-    group = ["number", "label", "label2"]
-    counts = distinct_counts(
-        members, group, n_orders="order_id", n_customers="customer_id", n_products="product_id"
-    )
-    if _EVERYTHING in groupings:
-        none = {"n_orders": 0, "n_customers": 0, "n_products": 0}
-        counts = with_row(counts, number=groupings.index(_EVERYTHING), label="all", **none)
-    sums = members.groupBy(*group, "name").agg(
-        *named(
-            quantity="sum(quantity)",
-            net="sum(net)",
-            profit="sum(profit)",
-            avg_ticket=mean("net"),
-            avg_margin_pct=mean("margin_pct"),
+
+    def into(chosen: list[Grouping], rows: DataFrame) -> DataFrame:
+        memberships = (
+            {"number": literal(groupings.index(grouping))}
+            | {part: f"string({sql})" for part, sql in vars(grouping).items()}
+            for grouping in chosen
         )
+        return rows.selectExpr("*", one_row_each(memberships))
+
+    counts = []
+    if by_id := [grouping for grouping in groupings if grouping in (_PRODUCT, _CUSTOMER)]:
+        counts.append(distinct_counts(into(by_id, lines), _GROUP, **_IDS))
+    if broad := [grouping for grouping in groupings if grouping not in by_id]:
+        expand = partial(into, broad)
+        counts.append(overlapping_distinct_counts(lines, _ATTRIBUTES, expand, _GROUP, **_IDS))
+    if _EVERYTHING in groupings:
+        nothing = {"number": groupings.index(_EVERYTHING), "label": "all"} | dict.fromkeys(_IDS, 0)
+        counts.append(constant_rows(lines.sparkSession, [nothing]))
+
+    figures = named(
+        quantity="sum(quantity)",
+        net="sum(net)",
+        profit="sum(profit)",
+        avg_ticket=mean("net"),
+        avg_margin_pct=mean("margin_pct"),
     )
-    return side_by_side(group, counts, sums).selectExpr("*", "double(NULL) AS pct")
+    sums = into(groupings, lines).groupBy(*_GROUP, "name").agg(*figures)
+    return side_by_side(_GROUP, *counts, sums).selectExpr("*", "double(NULL) AS pct")

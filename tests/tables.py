@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from chandlery.sources import tables
 from chandlery.sources.lake import AUDIT_FILE
+from tests.compare import run_twin
 
 SOURCES = (
     *tables.BRONZE_TABLES,
@@ -70,6 +72,28 @@ def history(*entries: tuple) -> list[dict]:
     return [{"start_date": day, "usd_price": price} for day, price in entries]
 
 
+def delivered_as_bronze(source):
+    """The good records of all delivered files, as bronze rows numbered in their order."""
+
+    def records(name):
+        rows = [tuple(row.values()) for row in run_twin(name, source).to_pylist()]
+        return sorted(rows, key=lambda row: row[:3] if name == "ingest_costs_json" else row[:2])
+
+    def numbered(name, *extra):
+        return [(number, *row[2:], *extra) for number, row in enumerate(records(name))]
+
+    costs = groupby(records("ingest_costs_json"), key=lambda row: (*row[:2], row[3]))
+    return {
+        "bronze_sales": numbered("ingest_sales_csv", NOON),
+        "bronze_products": numbered("ingest_products_csv"),
+        "bronze_customers": numbered("ingest_customers_json"),
+        "bronze_costs": [
+            (number, key[2], None, None, history(*(entry[4:] for entry in entries)))
+            for number, (key, entries) in enumerate(costs)
+        ],
+    }
+
+
 def audit_of(target: str, table_name: str) -> dict:
     """The figures that a job reported on a table."""
     return json.loads(Path(target, f"{table_name}.parquet", AUDIT_FILE).read_text())

@@ -18,7 +18,7 @@ from chandlery.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, rows_of, run_twin
 from tests.stops import stopped_at
-from tests.tables import delivery, frame, history, sales
+from tests.tables import delivered_as_bronze, delivery, frame, history, sales
 
 
 @pytest.fixture
@@ -49,6 +49,20 @@ def test_an_append_ignores_what_a_killed_one_left(spark, target):
     assert rows_of(lake.read(table)) == [(0,), (1,)]
 
 
+def test_the_last_delivered_record_of_each_customer_wins(spark, awkward, make_source):
+    def values(name, source):
+        return [tuple(row.values()) for row in run_twin(name, source).to_pylist()]
+
+    start = {code: details for code, *details in values("gold_dim_customers", awkward)}
+    expected = {code: (code, *details, "unchanged", None) for code, details in start.items()}
+    cleaned = sorted(values("silver_customers", make_source(**delivered_as_bronze(awkward))))
+    file_ids = sorted(row[0] for row in values("ingest_customers_json", awkward))
+    for file_id, (_, code, *details) in zip(file_ids, cleaned, strict=True):
+        known = "unchanged" if start.get(code) == details else "updated"
+        expected[code] = (code, *details, known if code in start else "inserted", file_id)
+    assert rows_of(jobs.customer_upsert(spark, awkward)) == sorted(expected.values())
+
+
 def test_customer_updates_apply_in_any_order(spark, make_source, target):
     def record(code, email):
         return {"code": code, "full_name": "ana", "location": "Vila/SC", "email": email}

@@ -1,7 +1,6 @@
 """The end-to-end runs and the command line."""
 
 from decimal import Decimal
-from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +17,7 @@ from chandlery.sources.lake import Lake
 from chandlery.sources.tables import SchemaMismatch
 from tests.compare import assert_same, rows_of, run_twin
 from tests.stops import stopped_at
-from tests.tables import NOON, audit_of, history, sales
+from tests.tables import audit_of, delivered_as_bronze, history, sales
 
 
 @pytest.fixture
@@ -90,28 +89,6 @@ def test_the_exchange_rate_is_a_parameter(spark, shop):
     assert rows_of(costs, "unit_cost_brl") == [(None,), (Decimal("40.01"),)]
 
 
-def delivered_as_bronze(source):
-    """The good records of all delivered files, as bronze rows numbered in their order."""
-
-    def records(name):
-        rows = [tuple(row.values()) for row in run_twin(name, source).to_pylist()]
-        return sorted(rows, key=lambda row: row[:3] if name == "ingest_costs_json" else row[:2])
-
-    def numbered(name, *extra):
-        return [(number, *row[2:], *extra) for number, row in enumerate(records(name))]
-
-    costs = groupby(records("ingest_costs_json"), key=lambda row: (*row[:2], row[3]))
-    return {
-        "bronze_sales": numbered("ingest_sales_csv", NOON),
-        "bronze_products": numbered("ingest_products_csv"),
-        "bronze_customers": numbered("ingest_customers_json"),
-        "bronze_costs": [
-            (number, key[2], None, None, history(*(entry[4:] for entry in entries)))
-            for number, (key, entries) in enumerate(costs)
-        ],
-    }
-
-
 def test_files_give_the_star_that_the_same_records_give_from_bronze(
     spark, awkward, make_source, target
 ):

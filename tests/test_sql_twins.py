@@ -11,9 +11,15 @@ from tests.compare import assert_same, run_twin
 
 JOBS = all_jobs()
 
-# Jobs with columns that may take any form, and the twins of their other columns.
+# Jobs with estimated, learnt or free-form columns, and the twins of their other columns.
 PARTIAL_TWINS = {
+    "approx_distinct_customers": "category_period_sales",
+    "approx_ticket_quantiles": "ticket_extremes",
     "bronze_profile": "bronze_column_counts",
+    "churn_scores": "churn_outcomes",
+    "collaborative_recommendations": "personal_list_places",
+    "customer_segments": "customer_activity",
+    "seasonal_forecast_model": "held_out_state_months",
     "warehouse_fact_lines": "priced_order_lines",
 }
 
@@ -41,6 +47,6 @@ def test_job_matches_its_twin(outcomes, tables):
     assert not [step for step in UNSCALABLE if step in plan]
     if name in twin_files():
         assert_same(rows, run_twin(name, source))
-    elif name in PARTIAL_TWINS and tables != "empty":
+    elif name in PARTIAL_TWINS:
         expected = run_twin(PARTIAL_TWINS[name], source)
         assert_same(rows.select(expected.column_names), expected)
