@@ -13,10 +13,10 @@ from chandlery.sources.scratch import materialize
 HORIZON_DAYS = 90
 
 # Logarithms in steps of a quarter. Idle time enters twice, since its effect is not linear.
-_N_SALES, _N_RECENT, _TENURE, _IDLE = (
-    f"rint(log1p({name}) * 4) / 4" for name in ("n_sales", "n_recent", "tenure_days", "idle_days")
+_N_SALES, _TENURE, _IDLE = (
+    f"rint(log1p({name}) * 4) / 4" for name in ("n_sales", "tenure_days", "idle_days")
 )
-_FEATURES = (_N_SALES, _N_RECENT, _TENURE, _IDLE, f"pow({_IDLE}, 2)")
+_FEATURES = (_N_SALES, _TENURE, _IDLE, f"pow({_IDLE}, 2)")
 
 
 def snapshots(sales: DataFrame, backs: Sequence[int], horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -28,13 +28,12 @@ def snapshots(sales: DataFrame, backs: Sequence[int], horizon: int = HORIZON_DAY
     ages = (
         dated.where("customer_id IS NOT NULL")
         .withColumn("age", F.datediff(dated.selectExpr("max(sale_date)").scalar(), "sale_date"))
-        # Every cutoff and window ends on a period's edge, so sales can be summed per period first.
-        .groupBy("customer_id", *named(period=f"least(age DIV {horizon}, {max(backs) + 2})"))
+        # Every cutoff lies on a period's edge, so sales can be summed per period first.
+        .groupBy("customer_id", *named(period=f"least(age DIV {horizon}, {max(backs)})"))
         .agg(*named(n="count(*)", newest="min(age)", oldest="max(age)"))
     )
     known = named(
         n_sales="sum(if(period >= back, n, 0))",
-        n_recent="sum(if(period IN (back, back + 1), n, 0))",
         idle_days=f"min(if(period >= back, newest, NULL)) - back * {horizon}",
         tenure_days=f"max(oldest) - back * {horizon}",
         churned="if(back > 0, NOT bool_or(period = back - 1), NULL)",
@@ -48,7 +47,10 @@ def snapshots(sales: DataFrame, backs: Sequence[int], horizon: int = HORIZON_DAY
 
 
 def learn_score(training: DataFrame) -> str:
-    """A logistic model of `churned`, as an expression that scores any snapshot."""
+    """A logistic model of `churned`, as an expression that scores any snapshot.
+
+    Without both outcomes there is nothing to learn, and the score just grows with idle time.
+    """
     cells = materialize(
         training.groupBy(*named(point=f"array({', '.join(_FEATURES)})", label="double(churned)"))
         .count()
@@ -57,7 +59,7 @@ def learn_score(training: DataFrame) -> str:
     )
     lowest, highest = cells.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
-        return literal(0.5 if lowest is None else lowest)
+        return f"idle_days / (idle_days + {HORIZON_DAYS})"
     examples = cells.withColumn("features", array_to_vector(F.col("point")))
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(examples)
     terms = (f"{x} * {literal(float(weight))}" for x, weight in zip(_FEATURES, model.coefficients))
@@ -74,7 +76,7 @@ def churn_scores(
     """
     back = int(hold_out)
     known = materialize(snapshots(sales, [back, back + 1], horizon))
-    score = learn_score(known.where(f"back = {back + 1}"))
+    score = learn_score(known.where(f"back > {back}"))
     return known.where(f"back = {back}").selectExpr(
         "customer_id", "n_sales", "idle_days", "churned", f"{score} AS score"
     )

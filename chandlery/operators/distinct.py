@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from chandlery.functions import named
-from chandlery.operators.reshape import spread
 
 
 def distinct_counts(rows: DataFrame, by: Sequence[str], **ids: str) -> DataFrame:
@@ -29,7 +28,7 @@ def overlapping_distinct_counts(
     of an id is first brought to one task, so those repeats are never shuffled. Even a hot id
     brings only one row per combination of the attributes.
     """
-    by_id = spread(_sightings(rows, attributes, ids), "kind", "id")
+    by_id = _sightings(rows, attributes, ids).repartition("kind", "id")
     return _count(into_groups(by_id).select(*by, "kind", "id").distinct(), by, ids)
 
 

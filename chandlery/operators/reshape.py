@@ -22,7 +22,9 @@ def one_row_each(variants: Iterable[Mapping[str, str]]) -> str:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply, which Spark would merge for their small size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None) or 0
+    return rows.repartition(max(int(chosen), spark.sparkContext.defaultParallelism), *keys)
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:

@@ -93,7 +93,7 @@ class NeighbourSearch:
             n_popular=f"int(count_if(buyers > {self.rare_buyers}))",
             bits="bit_or(shiftleft(1L, pmod(hash(product_id), 64)))",
         )
-        return spread(rows, "customer_id").groupBy("customer_id", "size").agg(*contents)
+        return rows.repartition("customer_id").groupBy("customer_id", "size").agg(*contents)
 
     def _on_products(self, baskets: DataFrame) -> DataFrame:
         rare, unlisted = "place < size - n_popular", f"n_popular > {self.listed_products}"
