@@ -61,8 +61,10 @@ def split_location(location: str, state_codes: str) -> tuple[str, str]:
     `state_codes` is the array of valid codes. A hyphen separates only with white space on both
     sides, so hyphenated towns stay whole. Of several states the last one counts.
     """
-    separator = literal(rf"[/,|]|-(?<={SPACE}-)(?={SPACE})")
-    pieces = f"transform(split({trim(location)}, {separator}), piece -> {trim('piece')})"
+    separator = rf"[/,|]|-(?<={SPACE}-)(?={SPACE})"
+    # Starting only at the first of a run of white space keeps the search linear.
+    with_padding = rf"(?:{SPACE}(?<!{SPACE}{SPACE}){SPACE}*+)?(?:{separator}){SPACE}*+"
+    pieces = f"split({trim(location)}, {literal(with_padding)})"
     is_state = f"length(piece) <= 2 AND array_contains({state_codes}, upper(piece))"
     city = f"array_join(filter({pieces}, piece -> piece <> '' AND NOT ({is_state})), ', ')"
     state = f"upper(try_element_at(filter({pieces}, piece -> {is_state}), -1))"

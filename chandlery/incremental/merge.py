@@ -89,6 +89,7 @@ def restate_costs(
     cost = f"if(unit_cost_brl IS NULL, old_cost, {gold.SALE_COST})"
     fact = gold.at_cost(lookup(fact, newer, "product_id"), cost)
     restated = fact.where("unit_cost_brl IS NOT NULL AND NOT cost <=> old_cost")
+    # Years have four digits, so there are fewer than 10,000.
     years = F.broadcast(restated.select("year").distinct())
     lake.update(
         {

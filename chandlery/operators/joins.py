@@ -32,5 +32,5 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str, offered: DataFrame
     `offered` lists at least the keys of `rows` and should be cheap to read. The stored keys are
     narrowed to those first, so a small delivery scans the stored table without shuffling it.
     """
-    known = stored.select(key).join(offered.select(key), key, "left_semi")
+    known = stored.select(key).join(offered.select(key).distinct(), key, "left_semi")
     return rows.join(known, key, "left_anti")

@@ -15,6 +15,7 @@ def top_k(rows: DataFrame, k: int, order: Order, by: Sequence[str] = ()) -> Data
     """The first `k` rows of each group, or of all rows, with their `rank` from 1.
 
     Every task passes on only its own first `k` rows per group, so a hot group stays harmless.
+    Spark does that for lists up to `spark.sql.optimizer.windowGroupLimitThreshold`, 1,000 places.
     """
     if k < 1:
         raise ValueError(f"a list must have at least one place, not {k}")
@@ -36,15 +37,19 @@ def running_totals(
     in_slices = rows.repartitionByRange(*by, *order)
     sliced = materialize(in_slices.withColumns(computed(_slice="spark_partition_id()", **amounts)))
 
+    one_slice = Window.partitionBy(*by, "_slice")
+    so_far = one_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.sum(name).over(so_far) for name in amounts}
+    if len(sliced.inputFiles()) == 1:
+        totals = {f"{name}_all": F.sum(name).over(one_slice) for name in amounts}
+        return sliced.withColumns(sums | totals).drop("_slice")
+
     earlier = over(by, "_slice", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     shifts = {f"_{name}_before": f"coalesce(sum(sum({name})) {earlier}, 0)" for name in amounts}
     totals = {f"{name}_all": f"sum(sum({name})) {over(by)}" for name in amounts}
     offsets = sliced.groupBy(*by, "_slice").agg(*named(**shifts, **totals))
-
-    one_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    so_far = one_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.sum(name).over(so_far) + F.col(f"_{name}_before") for name in amounts}
-    return sliced.join(offsets, [*by, "_slice"]).withColumns(sums).drop("_slice", *shifts)
+    shifted = {name: sums[name] + F.col(f"_{name}_before") for name in amounts}
+    return sliced.join(offsets, [*by, "_slice"]).withColumns(shifted).drop("_slice", *shifts)
 
 
 def ranked(rows: DataFrame, order: Order, name: str = "rank", **amounts: str) -> DataFrame:

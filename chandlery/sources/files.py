@@ -23,6 +23,12 @@ def folders_marked(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder if it is absent."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file, such as a marker."""
     system, location = _locate(spark, path)

@@ -96,9 +96,7 @@ def warehouse_report_pack(
 
 def measure_catalog(spark: SparkSession, source: str, by: Sequence[str] = ()) -> DataFrame:
     """Evaluate the dashboard's measures per year and overall, split by any further columns."""
-    lines = completed(BackOffice(spark, source).wide)
-    periods = measures.per_period_and_overall(lines, "year")
-    return measures.evaluate_measures(periods, ["period", *by])
+    return measures.measure_catalog(completed(BackOffice(spark, source).wide), by)
 
 
 def slicer_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -123,6 +123,7 @@ class Warehouse:
         return f"{self.database}.{table.name}"
 
     def _create(self, table: Table) -> DataFrame:
+        files.make_folder(self.spark, self.lake.path(table))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}) "
             f"USING parquet LOCATION {literal(self.lake.path(table))}"

@@ -19,7 +19,7 @@ from chandlery.operators.distinct import overlapping_distinct_counts
 from chandlery.operators.reshape import side_by_side, union_all, with_row
 
 SLICERS = ("year", "month", "channel", "category")
-WHOLE_PERIOD = "all"
+OVERALL = "all"
 
 _CHANNEL_MEASURES = {
     "store_net": cleaning.STORE,
@@ -28,10 +28,10 @@ _CHANNEL_MEASURES = {
 }
 
 
-def per_period_and_overall(rows: DataFrame, period: str) -> DataFrame:
-    """Each row under its own `period` and under 'all', which exists even without rows."""
-    both = f"explode(array(string({period}), {literal(WHOLE_PERIOD)})) AS period"
-    return with_row(rows.selectExpr("*", both), period=WHOLE_PERIOD)
+def measure_catalog(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`evaluate_measures` per `period`: each year, and 'all', which exists even without lines."""
+    periods = lines.selectExpr("*", f"explode(array(string(year), {literal(OVERALL)})) AS period")
+    return evaluate_measures(periods if by else with_row(periods, period=OVERALL), ["period", *by])
 
 
 def evaluate_measures(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,7 +88,7 @@ def slicer_cube(lines: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame
     totals = at_every_level(finest).groupBy(*cell).agg(*named(**sums, n_priced="sum(n_priced)"))
     names = ", ".join(only_if(test, literal(name)) for name, test in in_force.items())
     return side_by_side(cell, with_row(counts, level=0), totals).select(
-        *named(level=f"if(level = 0, {literal(WHOLE_PERIOD)}, concat_ws('+', {names}))"),
+        *named(level=f"if(level = 0, {literal(OVERALL)}, concat_ws('+', {names}))"),
         *slicers,
         *named(
             net=to_money_total(or_zero("net")),
@@ -119,7 +119,7 @@ def cancellation_stats(lines: DataFrame) -> DataFrame:
         )
     )
     figures = named(
-        period=f"coalesce({dates.year_month('month')}, {literal(WHOLE_PERIOD)})",
+        period=f"coalesce({dates.year_month('month')}, {literal(OVERALL)})",
         n_orders="count(order_id)",
         n_cancelled="count_if(cancelled)",
         cancelled_net=money_total("cancelled_net"),

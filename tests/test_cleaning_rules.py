@@ -107,6 +107,8 @@ def test_long_texts_are_cleaned_whole(check):
     dots, letters = "a@" + "." * 100_000, "x " * 100_000
     check(cleaning.is_valid_email("x"), {dots + "b": True, dots + "@": False})
     check(cleaning.canonical_category("x"), {letters + "e l e t r": "Eletrônicos"})
+    _, state = cleaning.split_location("x", "array('SC')")
+    check(state, {"Vila" + " " * 1_000_000 + "Nova - SC": "SC"})
 
 
 def test_channels_and_statuses_lose_their_spelling(check):

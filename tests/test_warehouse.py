@@ -82,6 +82,8 @@ def test_measures_follow_the_chosen_grouping(spark, awkward):
     figures = ("channel", "net", "n_orders", "n_customers")
     by_channel = jobs.measure_catalog(spark, awkward, by=["channel"]).where("period = 'all'")
     assert rows_of(by_channel, *figures) == rows_of(cube.where("level = 'channel'"), *figures)
+    by_status = jobs.measure_catalog(spark, awkward, by=["status"])
+    assert set(rows_of(by_status, "status")) == {("concluida",)}
 
     company = jobs.time_intelligence(spark, awkward, by=[])
     assert rows_of(company, "net") == rows_of(cube.where("level = 'year+month'"), "net")
