@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from chandlery.analytics import jobs, sketches
+from chandlery.quality.jobs import bronze_profile
 from chandlery.quality.profiles import profile_table
 from chandlery.recommend.jobs import popular_products
 from tests.compare import rows_of, run_twin
@@ -51,6 +52,11 @@ def test_any_table_can_be_profiled(spark):
     ]
 
 
+def test_a_stored_table_is_profiled_by_its_name(spark, awkward):
+    profile = bronze_profile(spark, awkward, ["state_names"])
+    assert rows_of(profile, "column_name", "n_distinct") == [("state_name", 4), ("uf", 4)]
+
+
 def test_buyer_estimates_are_close(spark, larger_sample):
     buyers = defaultdict(list)
     for sale in run_twin("dashboard_frame", larger_sample).to_pylist():

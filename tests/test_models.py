@@ -139,6 +139,21 @@ def test_personal_lists_beat_the_best_sellers(
     assert rows_of(collaborative_recommendations(spark, other_future)) == rows
 
 
+def test_personal_lists_can_learn_from_all_sales(spark, make_source):
+    baskets = {1: [1, 2, 3], 2: [1, 2, 9], 3: [1, 9], 4: [5], 5: [5], 6: [5]}
+    bought = [(customer, product) for customer, basket in baskets.items() for product in basket]
+    rows = sales(*((n, *purchase, 1, 1.0, "2024-01-01") for n, purchase in enumerate(bought)))
+    lists = collaborative_recommendations(spark, make_source(bronze_sales=rows), hold_out_days=0)
+    assert rows_of(lists, "customer_id", "rank", "product_id") == [
+        (1, 1, 5),
+        (1, 2, 9),
+        (2, 1, 5),
+        (2, 2, 3),
+    ]
+    linked = lists.where("product_id = 9").first().score
+    assert linked == pytest.approx(2 / 6 + (2 - 3 * 2 / 6) / (3 + 5))
+
+
 def test_the_seasonal_model_beats_the_line(spark, larger_sample, other_future, sold, target):
     series = defaultdict(Counter)
     for sale in sold:
