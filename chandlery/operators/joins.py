@@ -4,9 +4,21 @@ from pyspark.sql import Column, DataFrame
 
 from chandlery.session import switch_on
 
+BROADCAST_BYTES = 16 << 20
 _MORE_THAN_ANY_SHUFFLE_HAS = 1 << 24
 
 
+def broadcast_if_small(rows: DataFrame, row_bytes: str | None = None) -> DataFrame:
+    """Rows marked for broadcast if they measure at most `BROADCAST_BYTES`, else left to shuffle.
+
+    Adaptive execution finds a side small only after it has shuffled the other one; this spares
+    a wide table that shuffle. `row_bytes` is SQL for the size of a row whose columns are not all
+    of fixed width. Measuring reads the rows, so they should be stored.
+    """
+    size = rows.selectExpr(f"sum({row_bytes or 8 * len(rows.columns)} + 16L)").first()[0]
+    return rows.hint("broadcast") if (size or 0) <= BROADCAST_BYTES else rows
+
+
 def splittable(dimension: DataFrame) -> DataFrame:
     """A dimension in the form in which Spark can split a skewed join with it.
 

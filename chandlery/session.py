@@ -1,7 +1,8 @@
 """Spark sessions: their settings, and running independent actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,18 @@ def switch_on(spark: SparkSession, setting: str) -> None:
         spark.conf.set(setting, "true")
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Like `switch_on`, but only until the block ends."""
+    is_chosen = spark.conf.get(setting, None) is not None
+    switch_on(spark, setting)
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(setting)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

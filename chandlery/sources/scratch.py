@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chandlery.session import switched_on
 from chandlery.sources import files
 
 
@@ -29,10 +30,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for results that are read several times or would grow a long lineage.
 
     They are written to the shared folder, so they outlive any executor. Parquet also lets later
-    steps skip columns and tells Spark their true size when it chooses a join.
+    steps skip columns and tells Spark their true size when it chooses a join. Nothing reads the
+    shuffles behind them again, so Spark frees that disk space at once.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
+    with switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
+        rows.write.parquet(path)
     files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
