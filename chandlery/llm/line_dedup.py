@@ -112,7 +112,7 @@ def _rewritten(documents: DataFrame, tolerance: Tolerance, how: str) -> DataFram
     rows = identified(documents).selectExpr("doc_id", "struct(*) AS row")
     blank = f"transform(lines, (line, n) -> if(line RLIKE {literal(WORD)}, NULL, n))"
     return (
-        rows.join(broadcast_if_small(kept, "32 + 4 * size(kept)"), "doc_id", how)
+        rows.join(kept, "doc_id", how)
         .withColumns(computed(lines="split(row.text, '\\n')"))
         .withColumns(computed(kept=f"concat(coalesce(kept, array()), array_compact({blank}))"))
         .selectExpr(
