@@ -56,7 +56,7 @@ def remove_repeats(
         "(a, b) -> string(substring(text, a + 1, b - a)))"
     )
     return (
-        texts.join(broadcast_if_small(removed, "32 + 32 * size(spans)"), "doc_id", "left")
+        texts.join(removed, "doc_id", "left")
         .withColumns(computed(spans="coalesce(spans, array())"))
         .selectExpr(
             "doc_id",
