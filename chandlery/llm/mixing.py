@@ -6,6 +6,7 @@ tokens of each domain, summed over all documents, come as close as possible to t
 """
 
 import logging
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -42,11 +43,12 @@ def domain_posteriors(
     seen = _features(examples, "domain").where("feature IS NOT NULL")
     counts = materialize(seen.groupBy("feature").agg(*named(**tallies)))
 
-    used, *totals = counts.selectExpr("count(*)", *(f"sum({n})" for n in tallies)).first()
+    totals = counts.selectExpr(*(f"sum({n})" for n in tallies)).first()
     learned = {n: total for n, total in zip(tallies, totals) if total}
-    model = counts.select(
-        "feature", *named(**{n: f"ln(({n} + 1) / {total + used}D)" for n, total in learned.items()})
-    )
+    # Smoothing towards all domains together favours none of them for a word that it never had.
+    pooled = f"({' + '.join(tallies)}) / {sum(learned.values())}"
+    logs = {n: f"ln(0.9D * {n} / {total} + 0.1D * {pooled})" for n, total in learned.items()}
+    model = counts.select("feature", *named(**logs))
     # Words are not independent; dividing by the root of their number keeps posteriors soft.
     scores = [
         f"coalesce(sum({n}) / sqrt(greatest(count(feature), 1)), 0)" if n in learned else "NULL"
@@ -141,8 +143,9 @@ def draw_mixture(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _features(texts: DataFrame, key: str) -> DataFrame:
     """One row per word with its `feature`, or one with a null for a text without words."""
-    return texts.selectExpr(key, f"explode_outer({words('text')}) AS word").selectExpr(
-        key, f"if(word IS NULL, NULL, pmod(hash(word), {FEATURES})) AS feature"
+    feature = f"pmod(hash(trim(TRAILING {literal(string.punctuation)} FROM word)), {FEATURES})"
+    return texts.selectExpr(key, f"explode_outer({words('lower(text)')}) AS word").selectExpr(
+        key, f"if(word IS NULL, NULL, {feature}) AS feature"
     )
 
 
