@@ -146,17 +146,17 @@ def text_signals(texts: DataFrame) -> DataFrame:
         "text",
         f"{words('text')} AS words",
         f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)}) AS lines",
-    )
+    ).selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes")
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
         "n_symbols": matches(r"[#*$%&|<>]"),
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_repeat_words": _repeated_words("words", REPEAT_WINDOW),
+        "n_repeat_words": _repeated_words("words", "hashes", REPEAT_WINDOW),
         "n_lines": "size(lines)",
-        "n_distinct_words": "size(array_distinct(words))",
+        "n_distinct_words": "size(array_distinct(hashes))",
         "n_function_words": f"size(filter(words, word -> word IN ({literals(FUNCTION_WORDS)})))",
-        "n_stutters": "size(filter(words, (word, place) -> word = get(words, place + 1)))",
+        "n_stutters": "size(filter(hashes, (word, place) -> word = get(hashes, place + 1)))",
         "n_sentences": matches(r"[.!?](?<=\p{L}.)\s+\p{Lu}\p{Ll}* \p{Ll}"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_non_letters": matches(r"[^\p{L}\s\p{M}]"),
@@ -164,21 +164,26 @@ def text_signals(texts: DataFrame) -> DataFrame:
     return split.select("doc_id", *named(**{name: f"bigint({n})" for name, n in counts.items()}))
 
 
-def _repeated_words(words: str, width: int) -> str:
+def _repeated_words(words: str, hashes: str, width: int) -> str:
     """SQL for the number of words inside windows of `width` words that occur twice or more.
 
     Sorting puts equal windows side by side. Texts whose windows all hash apart skip the sort.
     """
     starts = f"sequence(1, size({words}) - {width - 1})"
     window = f"concat_ws(' ', slice({words}, at, {width}))"
-    hashes = f"array_distinct(transform({starts}, at -> xxhash64({window})))"
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        pairs = f"slice(short, 1, size(short) - {step}), slice(short, {step + 1}, size(short))"
+        hashes = let("short", hashes, f"zip_with({pairs}, (a, b) -> a ^ shiftleft(b, {covered}))")
+        covered += step
     repeated = let(
         "ordered",
         f"sort_array(transform({starts}, at -> struct({window} AS phrase, at AS start)))",
         "filter(ordered, (own, n) -> own.phrase = get(ordered, n - 1).phrase "
         "OR own.phrase = get(ordered, n + 1).phrase).start",
     )
-    covered = let(
+    counted = let(
         "hits",
         f"sort_array({repeated})",
         f"aggregate(transform(hits, (hit, n) -> least({width}, get(hits, n + 1) - hit)), "
@@ -186,7 +191,8 @@ def _repeated_words(words: str, width: int) -> str:
     )
     return (
         f"CASE WHEN size({words}) <= {width} THEN 0 "
-        f"WHEN size({hashes}) = size({words}) - {width - 1} THEN 0 ELSE {covered} END"
+        f"WHEN size(array_distinct({hashes})) = size({words}) - {width - 1} THEN 0 "
+        f"ELSE {counted} END"
     )
 
 
