@@ -4,7 +4,9 @@ Spark's own CSV reader repairs stray quotes and cannot number lines. Here every
 read exactly as it was written or refused with a reason, and can be traced to its file.
 """
 
+import re
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -14,18 +16,37 @@ from chandlery.functions.measures import only_if
 from chandlery.functions.text import matches
 from chandlery.ingest.deliveries import FILE, Deliveries
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _NUMBERS = {"int": r"^-?\d++\z", "bigint": r"^-?\d++\z", "double": r"^-?\d++(?:\.\d++)?\z"}
 
 
-def read_lines(files: Deliveries, dataset: str, fields: Mapping[str, str], key: str) -> DataFrame:
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a CSV file is written. The decimal mark is always the dot."""
+
+    separator: str = ","
+    quote: str = '"'
+    encoding: str = "utf-8"
+
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:
+            raise ValueError("separator and quote must be two different characters")
+
+
+def read_lines(
+    files: Deliveries,
+    dataset: str,
+    fields: Mapping[str, str],
+    key: str,
+    form: CsvFormat = CsvFormat(),
+) -> DataFrame:
     """The lines of a dataset's files as records; `Feed.read` describes the columns."""
+    texts = (f"{_text(place, form.quote)} AS text_{name}" for place, name in enumerate(fields))
     return (
-        files.lines(dataset, header=",".join(fields))
+        files.lines(dataset, form.separator.join(fields), form.encoding)
         # The header's row stays, without a number, so that a file without records is still seen.
         .where("coalesce(index, 0) = 0 OR sound AND line <> ''")
-        .selectExpr("*", "if(index > 0, index + 1, NULL) AS record_no", f"{_cells()} AS cells")
-        .selectExpr("*", *(f"{_text(place)} AS text_{name}" for place, name in enumerate(fields)))
+        .selectExpr("*", "if(index > 0, index + 1, NULL) AS record_no", f"{_cells(form)} AS cells")
+        .selectExpr("*", *texts)
         .selectExpr("*", *(f"{_typed(name, kind)} AS {name}" for name, kind in fields.items()))
         .selectExpr("*", f"{_fault(fields, key)} AS reason")
         .selectExpr(
@@ -39,21 +60,26 @@ def read_lines(files: Deliveries, dataset: str, fields: Mapping[str, str], key:
     )
 
 
-def _cells() -> str:
+def _cells(form: CsvFormat) -> str:
     """The fields of a line, still in their quotes; null if a quote is out of place."""
-    well_formed = matches("line", rf"^{_FIELD}(?:,{_FIELD})*+\z")
-    next_field = literal(rf"\G({_FIELD}),")
+    gap, quote = (rf"\x{{{ord(mark):x}}}" for mark in (form.separator, form.quote))
+    field = f"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|[^{quote}{gap}]*+)"
+    well_formed = matches("line", rf"^{field}(?:{gap}{field})*+\z")
+    next_field = literal(rf"\G({field}){gap}")
     return f"""CASE
-        WHEN NOT contains(line, '"') THEN split(line, ',')
-        WHEN {well_formed} THEN regexp_extract_all(line || ',', {next_field}, 1)
+        WHEN NOT contains(line, {literal(form.quote)})
+        THEN split(line, {literal(re.escape(form.separator))})
+        WHEN {well_formed}
+        THEN regexp_extract_all(line || {literal(form.separator)}, {next_field}, 1)
     END"""
 
 
-def _text(place: int) -> str:
-    cell = f"get(cells, {place})"
+def _text(place: int, quote: str) -> str:
+    cell, one, two = f"get(cells, {place})", literal(quote), literal(2 * quote)
     return f"""CASE
-        WHEN {cell} IN ('', '""') THEN NULL
-        WHEN startswith({cell}, '"') THEN replace(substr({cell}, 2, length({cell}) - 2), '""', '"')
+        WHEN {cell} IN ('', {two}) THEN NULL
+        WHEN startswith({cell}, {one})
+        THEN replace(substr({cell}, 2, length({cell}) - 2), {two}, {one})
         ELSE {cell}
     END"""
 

@@ -1,15 +1,18 @@
 """Delivered files, whether they come as rows of a table or as plain files in folders."""
 
-from collections.abc import Mapping
+import time
+from collections.abc import Collection
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from chandlery.functions import literal, literals, named
-from chandlery.functions.text import substitute
+from chandlery.functions.text import decoded, substitute
+from chandlery.ingest.register import register_files
 from chandlery.operators.joins import lookup
-from chandlery.operators.ranking import ranked
 from chandlery.operators.reshape import union_all
 from chandlery.sources import files
+from chandlery.sources.lake import Lake
 from chandlery.sources.scratch import materialize
 
 # The columns that say which file a row belongs to.
@@ -31,10 +34,11 @@ class Deliveries:
         others = self.rows.where(f"dataset NOT IN ({literals(datasets)})")
         return others.selectExpr(*FILE, "content")
 
-    def lines(self, dataset: str, header: str) -> DataFrame:
+    def lines(self, dataset: str, header: str, encoding: str) -> DataFrame:
         """Each `line` of a dataset's files with its `index`, from 0; a missing file has one row.
 
-        A file is `sound` if its first line, but for a byte order mark, is the header.
+        A file is `sound` if its first line, but for a byte order mark, is the header. A table
+        holds text that is already decoded, so `encoding` concerns plain files only.
         """
         line_end = literal(r"\r?\n")
         return (
@@ -48,38 +52,53 @@ class Deliveries:
 class PlainFiles(Deliveries):
     """Files in a folder per dataset under `root`, or in `root` itself if there is one dataset.
 
-    `extensions` gives each dataset's file name extension. Files are numbered in the order in
-    which they were dropped, and a dataset without a folder counts as one missing file. Spark does
-    not list files of zero bytes, so those go unreported.
+    Every file of such a folder is judged by its content, whatever its name or size; only hidden
+    markers such as `_SUCCESS` are passed over. A dataset without a folder counts as one missing
+    file, and CSV or JSON files that lie elsewhere belong to no dataset. Files get their ids from
+    the register in `lake`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, extensions: Mapping[str, str]):
-        self.spark = spark
-        self.extensions = extensions
-        self.folders = {
-            dataset: f"{root}/{dataset}"
-            for dataset in extensions
-            if files.exists(spark, f"{root}/{dataset}")
-        }
-        if len(extensions) == 1 and not self.folders:
-            self.folders = dict.fromkeys(extensions, root)
-        found = union_all(map(self._whole_files, extensions))
-        listing = found.select("dataset", "file_name", "dropped_at")
-        self.numbers = materialize(ranked(listing, ["dropped_at", "file_name"], "file_id"))
-        super().__init__(lookup(found, self.numbers.select("file_name", "file_id"), "file_name"))
-
-    def lines(self, dataset: str, header: str) -> DataFrame:
+    def __init__(self, root: str, datasets: Collection[str], lake: Lake):
+        self.spark = lake.spark
+        folders = {unquote(e.name): e.path for e in files.entries(self.spark, root) if e.is_folder}
+        if len(datasets) > 1:
+            folders[""] = root
+        else:
+            folders = {dataset: folders.get(dataset, root) for dataset in datasets}
+        listed = [
+            (dataset, entry)
+            for dataset, folder in folders.items()
+            for entry in files.entries(self.spark, folder)
+            if _is_delivery(entry, is_expected=dataset in datasets)
+        ]
+        self.folders = {dataset: folders[dataset] for dataset, _ in listed if dataset in datasets}
+        absent = (name for name in datasets if name not in folders)
+        now = time.time_ns() // 1_000_000
+        listed += [(name, files.Entry(f"{root}/{name}", "", False, now, 0)) for name in absent]
+        self.numbers = materialize(register_files(lake, listed))
+        super().__init__(self.numbers.selectExpr("*", "if(file_name = '', NULL, '') AS content"))
+
+    def documents(self, dataset: str) -> DataFrame:
+        if dataset not in self.folders:
+            return super().documents(dataset)
+        contents = self._scan(dataset, "binaryFile").selectExpr(
+            "_metadata.file_name", f"{decoded('content')} AS content"
+        )
+        found = contents.join(self._numbers(dataset), "file_name", "right")
+        return found.selectExpr(*FILE, "coalesce(content, '') AS content")
+
+    def lines(self, dataset: str, header: str, encoding: str) -> DataFrame:
         """As for a table, but a file is read in blocks, so it may have any size.
 
         Lines are numbered within their block and then shifted by the lines of earlier blocks.
         """
         if dataset not in self.folders:
-            return super().lines(dataset, header)
+            return super().lines(dataset, header, encoding)
         text = self._scan(dataset, "text").selectExpr(
-            "_metadata.file_path AS file_name",
+            "_metadata.file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
-            substitute("make_valid_utf8(value)", r"\r\z") + " AS line",
+            substitute(decoded("binary(value)", encoding), r"\r\z") + " AS line",
         )
         # A second scan might cut the files at other places.
         text = materialize(text)
@@ -94,24 +113,27 @@ class PlainFiles(Deliveries):
                 f"sum(n) {in_file} - n - start AS shift",
                 f"first(header <=> start) {in_file} AS sound",
             )
-            .join(self.numbers, "file_name")
+            .join(self._numbers(dataset), "file_name", "right")
         )
-        numbered = lookup(text, materialize(blocks), ["file_name", "block"])
-        return numbered.selectExpr(*FILE, "sound", "int(serial + shift) AS index", "line")
+        blocks = materialize(blocks)
+        numbered = lookup(text, blocks, ["file_name", "block"], "inner").selectExpr(
+            *FILE, "sound", "int(serial + shift) AS index", "line"
+        )
+        empty = blocks.where("block IS NULL").selectExpr(*FILE, "false AS sound")
+        return union_all([numbered, empty])
 
     def _scan(self, dataset: str, source_format: str) -> DataFrame:
-        options = {"pathGlobFilter": f"*.{self.extensions[dataset]}", "lineSep": "\n"}
-        return self.spark.read.load(self.folders[dataset], source_format, **options)
-
-    def _whole_files(self, dataset: str) -> DataFrame:
-        name = literal(dataset)
-        if dataset in self.folders:
-            found = self._scan(dataset, "binaryFile").selectExpr(
-                name, "_metadata.file_path", "modificationTime", "make_valid_utf8(string(content))"
-            )
-        else:
-            found = self.spark.sql(f"SELECT {name}, {name}, now(), string(NULL)")
-        return found.toDF("dataset", "file_name", "dropped_at", "content")
+        return self.spark.read.load(self.folders[dataset], source_format, lineSep="\n")
+
+    def _numbers(self, dataset: str) -> DataFrame:
+        return self.numbers.where(f"dataset = {literal(dataset)}")
+
+
+def _is_delivery(entry: files.Entry, is_expected: bool) -> bool:
+    is_data = entry.name.lower().endswith((".csv", ".json"))
+    is_hidden = entry.name.startswith((".", "_"))
+    counts = (is_data and is_expected) if is_hidden else (is_data or is_expected)
+    return counts and not entry.is_folder
 
 
 def _is_header(line: str, header: str) -> str:

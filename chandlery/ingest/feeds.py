@@ -1,13 +1,13 @@
 """The four feeds, and reading their delivered files into records."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from chandlery.functions import literal, named
-from chandlery.ingest.csv_files import read_lines
+from chandlery.ingest.csv_files import CsvFormat, read_lines
 from chandlery.ingest.deliveries import FILE, Deliveries
 from chandlery.ingest.json_files import read_elements
 from chandlery.operators.reshape import union_all
@@ -49,7 +49,6 @@ class Feed:
     dataset: str
     fields: Mapping[str, str]
     key: str
-    extension: str
     parse: Callable[[Deliveries, str, Mapping[str, str], str], DataFrame]
 
     @cached_property
@@ -69,16 +68,20 @@ class Feed:
         records = self.parse(files, self.dataset, self.fields, self.key)
         return records.withColumnRenamed("record", self.dataset)
 
+    def written_as(self, form: CsvFormat) -> "Feed":
+        """The same CSV feed, read with another separator, quote or encoding."""
+        return replace(self, parse=partial(read_lines, form=form))
+
     def good_rows(self, records: DataFrame) -> DataFrame:
         """This feed's accepted records, as rows of its bronze table."""
         own = records.where(f"dataset = {literal(self.dataset)} AND {_IS_GOOD}")
         return own.selectExpr(*DELIVERY_ORDER, f"{self.dataset}.*")
 
 
-SALES = Feed("sales", tables.SALE_FIELDS, "id", "csv", read_lines)
-PRODUCTS = Feed("products", tables.PRODUCT_FIELDS, "code", "csv", read_lines)
-CUSTOMERS = Feed("customers", tables.CUSTOMER_FIELDS, "code", "json", read_elements)
-COSTS = Feed("costs", tables.COST_FIELDS, "product_id", "json", read_elements)
+SALES = Feed("sales", tables.SALE_FIELDS, "id", read_lines)
+PRODUCTS = Feed("products", tables.PRODUCT_FIELDS, "code", read_lines)
+CUSTOMERS = Feed("customers", tables.CUSTOMER_FIELDS, "code", read_elements)
+COSTS = Feed("costs", tables.COST_FIELDS, "product_id", read_elements)
 FEEDS = (SALES, PRODUCTS, CUSTOMERS, COSTS)
 
 

@@ -4,10 +4,13 @@
 writes a quarantine and a load report, and no missing or broken file stops it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.ingest import feeds
-from chandlery.ingest.load import ingest_all, ingest_feed
+from chandlery.ingest.csv_files import CsvFormat
+from chandlery.ingest.load import ingest_all, ingest_feed, reload_failed
 from chandlery.sources.lake import Lake
 
 
@@ -17,16 +20,65 @@ def ingest_sources(spark: SparkSession, source: str, target: str | None = None)
     return stored[feeds.LOAD_REPORT].select("file_id", "dataset", "status", "n_records")
 
 
-def ingest_sales_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ingest_sales_csv(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    separator: str = CsvFormat.separator,
+    quote: str = CsvFormat.quote,
+    encoding: str = CsvFormat.encoding,
+) -> DataFrame:
     """Load the sales files as typed rows that name their file and line."""
-    sales = ingest_feed(source, feeds.SALES, Lake(spark, target))
-    return sales.withColumnRenamed("record_no", "line_no")
+    feed = feeds.SALES.written_as(CsvFormat(separator, quote, encoding))
+    return ingest_feed(source, feed, Lake(spark, target)).withColumnRenamed("record_no", "line_no")
 
 
-def ingest_products_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ingest_products_csv(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    separator: str = CsvFormat.separator,
+    quote: str = CsvFormat.quote,
+    encoding: str = CsvFormat.encoding,
+) -> DataFrame:
     """Load the catalogue files, leaving names, prices and categories exactly as written."""
-    products = ingest_feed(source, feeds.PRODUCTS, Lake(spark, target))
-    return products.withColumnRenamed("record_no", "line_no")
+    feed = feeds.PRODUCTS.written_as(CsvFormat(separator, quote, encoding))
+    return ingest_feed(source, feed, Lake(spark, target)).withColumnRenamed("record_no", "line_no")
+
+
+def reload_failed_csv(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    separator: str = ";",
+    quote: str = CsvFormat.quote,
+    encoding: str = CsvFormat.encoding,
+    datasets: Sequence[str] = ("sales", "products"),
+) -> DataFrame:
+    """Reload the CSV files that failed with other reader options, and account for every line.
+
+    A line is `loaded`, once, or `quarantined`. A file that has `failed` again is listed as line 0.
+    """
+    known = (feeds.SALES, feeds.PRODUCTS)
+    wanted = [feed for feed in known if feed.dataset in datasets]
+    if not wanted or len(wanted) < len(set(datasets)):
+        raise ValueError(f"only sales and products come as CSV; got {list(datasets)}")
+    form = CsvFormat(separator, quote, encoding)
+    records = reload_failed(source, wanted, form, Lake(spark, target))
+    values = (
+        f"if(reason IS NULL, {feed.dataset}.{name}, NULL) AS {name}"
+        if feed in wanted
+        else f"CAST(NULL AS {kind}) AS {name}"
+        for feed in known
+        for name, kind in feed.fields.items()
+    )
+    return records.where("NOT sound OR record_no IS NOT NULL").selectExpr(
+        "file_id",
+        "coalesce(record_no, 0) AS line_no",
+        "dataset",
+        "if(sound, if(reason IS NULL, 'loaded', 'quarantined'), 'failed') AS outcome",
+        *values,
+    )
 
 
 def ingest_customers_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

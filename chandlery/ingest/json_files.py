@@ -7,6 +7,7 @@ Parsing into variants keeps each value's own type, so each record and member is
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from chandlery.functions.measures import only_if
@@ -16,6 +17,8 @@ from chandlery.session import switch_on
 
 # The variant types that a member of each declared type may have.
 _ACCEPTED = {"string": "^STRING", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_ELEMENTS_TOGETHER = 4096
 
 
 def read_elements(
@@ -36,6 +39,8 @@ def read_elements(
         _with_elements(documents)
         .selectExpr("*", "if(content IS NOT NULL, elements IS NOT NULL, NULL) AS sound")
         .selectExpr(*FILE, "sound", "posexplode_outer(elements) AS (index, element)")
+        # Typing costs more than parsing, so the elements of a large file are spread first.
+        .repartition("file_id", F.expr(f"index DIV {_ELEMENTS_TOGETHER}"))
         .selectExpr("*", f"{_typed('element', schema)} AS record")
         .selectExpr("*", f"{fault} AS reason")
         .selectExpr(
@@ -44,7 +49,7 @@ def read_elements(
             "index + 1 AS record_no",
             "record",
             "reason",
-            "if(reason IS NOT NULL, to_json(element), NULL) AS raw",
+            "if(sound AND reason IS NOT NULL, coalesce(to_json(element), 'null'), NULL) AS raw",
         )
     )
 
@@ -52,16 +57,17 @@ def read_elements(
 def _with_elements(documents: DataFrame) -> DataFrame:
     """Add the `elements` of an array, or a lone object as the only one; null for other content.
 
+    Each element is a variant of its own, so Spark's limit on a variant's size is not the file's.
     The parser stops after the first value and ignores what follows. So the content is parsed
     with a checksum of itself behind it, and is one whole value only if that comes next.
     """
     is_array, is_object = matches("content", r"^\s*\["), matches("content", r"^\s*\{")
-    elements = f"""CASE
-        WHEN NOT try_variant_get(sealed, '$[1]', 'bigint') <=> xxhash64(content) THEN NULL
-        WHEN {is_array} THEN try_variant_get(sealed, '$[0]', 'array<variant>')
-        WHEN {is_object} THEN array(try_variant_get(sealed, '$[0]'))
-    END"""
-    sealed = "try_parse_json(concat('[', content, ',', xxhash64(content), ']')) AS sealed"
+    listed = f"if({is_array}, content, concat('[', content, ']'))"
+    text = f"concat('[', {listed}, ',[', xxhash64(content), ']]')"
+    sealed = f"from_json({text}, 'array<array<variant>>', {_STRICT}) AS sealed"
+    is_whole = "try_variant_get(get(get(sealed, 1), 0), '$', 'bigint') = xxhash64(content)"
+    is_one = f"{is_array} OR {is_object} AND size(get(sealed, 0)) = 1"
+    elements = only_if(f"{is_whole} AND ({is_one})", "get(sealed, 0)")
     return documents.selectExpr("*", sealed).selectExpr("*", f"{elements} AS elements")
 
 

@@ -3,23 +3,27 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from chandlery.ingest import feeds
+from chandlery.ingest.csv_files import CsvFormat
 from chandlery.ingest.deliveries import Deliveries, PlainFiles
-from chandlery.ingest.feeds import FEEDS, LOAD_REPORT, QUARANTINE, Feed
+from chandlery.ingest.feeds import DELIVERY_ORDER, FEEDS, LOAD_REPORT, QUARANTINE, Feed
+from chandlery.operators.joins import lookup
+from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
 from chandlery.sources import files
 from chandlery.sources.lake import Lake
+from chandlery.sources.scratch import materialize
 from chandlery.sources.tables import LANDING_FILES, Table
 
 
-def deliveries_in(spark: SparkSession, source: str, wanted: Sequence[Feed]) -> Deliveries:
+def deliveries_in(source: str, wanted: Sequence[Feed], lake: Lake) -> Deliveries:
     """The rows of `landing_files` if `source` holds that table, else the plain files in it."""
-    lake = Lake(spark, source)
-    if files.exists(spark, lake.path(LANDING_FILES)):
-        return Deliveries(lake.read(LANDING_FILES))
-    return PlainFiles(spark, lake.root, {feed.dataset: feed.extension for feed in wanted})
+    given = Lake(lake.spark, source)
+    if files.exists(lake.spark, given.path(LANDING_FILES)):
+        return Deliveries(given.read(LANDING_FILES))
+    return PlainFiles(given.root, [feed.dataset for feed in wanted], lake)
 
 
 def store_records(
@@ -36,21 +40,47 @@ def store_records(
         records.unpersist()
 
 
-def ingest_all(source: str, lake: Lake) -> dict[Table, DataFrame]:
-    """Load all files delivered to `source` into a lake and return the stored tables."""
-    records = feeds.read_all(deliveries_in(lake.spark, source, FEEDS))
+def ingest_all(source: str, lake: Lake, register: Lake | None = None) -> dict[Table, DataFrame]:
+    """Load all files delivered to `source` into a lake and return the stored tables.
+
+    Plain files are entered in the register of that lake, or of another that outlasts it.
+    """
+    records = feeds.read_all(deliveries_in(source, FEEDS, register or lake))
     return store_records(records, FEEDS, lake.write)
 
 
-def ingest_feed(source: str, feed: Feed, lake: Lake) -> DataFrame:
+def ingest_feed(source: str, feed: Feed, lake: Lake, register: Lake | None = None) -> DataFrame:
     """Load one feed's delivered files into a lake and return its stored bronze rows.
 
     Its quarantine and load report go to `loads/<dataset>`, clear of those of the other feeds.
     """
-    records = feed.read(deliveries_in(lake.spark, source, [feed]))
+    records = feed.read(deliveries_in(source, [feed], register or lake))
     own = lake.within(f"loads/{feed.dataset}")
 
     def write(table: Table, rows: DataFrame) -> DataFrame:
         return (lake if table is feed.table else own).write(table, rows)
 
     return store_records(records, [feed], write)[feed.table]
+
+
+def reload_failed(source: str, wanted: Sequence[Feed], form: CsvFormat, lake: Lake) -> DataFrame:
+    """Read in another format the CSV files that fail in the usual one, and return their records.
+
+    Good lines that bronze lacks are added to it. The quarantine and report go to `loads/reload`.
+    """
+    delivered = deliveries_in(source, wanted, lake)
+
+    def second_reading(feed: Feed) -> DataFrame:
+        failed = feed.read(delivered).where("NOT sound").select("file_id")
+        return lookup(feed.written_as(form).read(delivered), failed, "file_id", "left_semi")
+
+    def write(table: Table, rows: DataFrame) -> DataFrame:
+        if table in (QUARANTINE, LOAD_REPORT):
+            return lake.within("loads/reload").write(table, rows)
+        stored = lake.ensure(table, lambda: rows.limit(0))
+        lake.append(table, rows.join(stored, list(DELIVERY_ORDER), "left_anti"))
+        return rows
+
+    records = materialize(union_all(map(second_reading, wanted)))
+    store_records(records, wanted, write)
+    return records

@@ -1,10 +1,22 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 SUCCESS = "_SUCCESS"
 
 
+class Entry(NamedTuple):
+    """A file or folder. `name` is URL-encoded, as Spark's `_metadata.file_name` is."""
+
+    path: str
+    name: str
+    is_folder: bool
+    modified_ms: int
+    size: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = _locate(spark, path)
@@ -17,6 +29,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What lies directly in a folder, empty files included; nothing if there is no such folder."""
+    system, location = _locate(spark, folder)
+    return [
+        Entry(
+            found.getPath().toString(),
+            found.getPath().toUri().getRawPath().rpartition("/")[2],
+            found.isDirectory(),
+            found.getModificationTime(),
+            found.getLen(),
+        )
+        for found in (system.listStatus(location) if system.exists(location) else [])
+    ]
+
+
 def folders_marked(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders directly under `parent` that hold a file called `marker`."""
     system, pattern = _locate(spark, f"{parent}/*/{marker}")
@@ -39,6 +66,13 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application made."""
+    system, location = _locate(spark, path)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this application made removed when the application ends."""
     system, location = _locate(spark, path)

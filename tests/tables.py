@@ -1,6 +1,7 @@
 """Writing small source tables for tests. All names and addresses in tests are made up."""
 
 import json
+import os
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from itertools import groupby
@@ -31,15 +32,28 @@ SALES_HEADER = "id,id_client,id_product,qtd,total,sale_date"
 PRODUCTS_HEADER = "name,price,code,actual_category"
 
 
-def write_source(folder: Path, **rows: list[tuple]) -> str:
-    """Write every source table; one that is not given is empty, except for the states."""
+def write_source(folder: Path, plain_files: bool = False, **rows: list[tuple]) -> str:
+    """Write every source table; one that is not given is empty, except for the states.
+
+    With `plain_files` there is no table of landing files, and deliveries can be `drop`ped instead.
+    """
     rows = {"state_names": STATES, **rows}
     for table in SOURCES:
+        if plain_files and table is tables.LANDING_FILES:
+            continue
         content = _to_arrow(rows.get(table.name, []), table.ddl)
         pq.write_table(content, Path(folder, f"{table.name}.parquet"))
     return str(folder)
 
 
+def drop(folder: Path | str, name: str, content: str | bytes, second: int) -> None:
+    """Deliver a plain file, so many seconds after the start of 1970."""
+    path = Path(folder, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+    os.utime(path, (second, second))
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     """A DataFrame of the given rows."""
     return spark.createDataFrame(_to_arrow(rows, ddl))

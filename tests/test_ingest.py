@@ -1,14 +1,13 @@
 """Reading delivered files. Their contents, the corrupted ones too, are made up."""
 
 import json
-import os
 from pathlib import Path
 
 from chandlery.ingest import feeds, jobs
 from chandlery.sources.lake import Lake
 from tests.awkward import BOM
 from tests.compare import rows_of
-from tests.tables import PRODUCTS_HEADER, SALES_HEADER, delivery, sales_file
+from tests.tables import PRODUCTS_HEADER, SALES_HEADER, delivery, drop, sales_file
 
 
 def quarantine(spark, target, dataset):
@@ -72,6 +71,7 @@ def test_histories_are_stored_nested_and_in_order(spark, make_source, target):
 
 def test_only_whole_files_load(spark, make_source, target):
     broken = ["", '[{"code": 1}', '[{"code": 1}] x', "[] []", "[],[]", "[]]", "{}{}", "7", "['a']"]
+    broken += ["{},{}", "{}],[1", '[{"code": NaN}]', '[{"code": 1},]', '[{"code": 01}]', "null"]
     files = [
         *(delivery(number, "customers", content) for number, content in enumerate(broken, 10)),
         delivery(1, "customers", " [ ]\n"),
@@ -100,13 +100,13 @@ def test_plain_files_load_in_the_order_of_their_drop(spark, tmp_path):
         "customers/c.json": json.dumps([{"code": 2, "full_name": "Zé"}], indent=2),
     }
     for dropped, (name, content) in enumerate(contents.items(), 1):
-        path = Path(tmp_path, name)
-        path.parent.mkdir(exist_ok=True)
-        path.write_bytes(content.encode())
-        os.utime(path, (dropped, dropped))
+        drop(tmp_path, name, content, dropped)
 
     sales = jobs.ingest_sales_csv(spark, str(tmp_path / "sales"))
-    assert rows_of(sales, "file_id", "id", "sale_date") == [(1, 1, "às três"), (2, 2, None)]
+    assert rows_of(sales, "file_id", "id", "sale_date") == [
+        (1_000_000_001, 1, "às três"),
+        (2_000_000_001, 2, None),
+    ]
     assert rows_of(jobs.ingest_sources(spark, str(tmp_path)), "dataset", "status", "n_records") == [
         ("costs", "missing", 0),
         ("customers", "loaded", 1),
@@ -128,3 +128,58 @@ def test_a_large_plain_file_is_numbered_across_its_blocks(spark, tmp_path, confi
     assert rows_of(sales, "line_no", "id") == [(n, n) for n in range(2, 1000) if n % 7]
     assert len(sales.inputFiles()) > 5
     assert [row[2] for row in quarantine(spark, target, "sales")] == ["wrong_header"]
+
+
+def test_every_file_of_a_folder_is_reported(spark, tmp_path):
+    contents = {
+        "sales/a.csv": f"{SALES_HEADER}\n1,1,1,1,1,x",
+        "sales/B.CSV": f"{SALES_HEADER}\n2,1,1,1,1,x",
+        "sales/empty.csv": "",
+        "sales/ação+1.txt": f"{SALES_HEADER}\n3,1,1,1,1,x",
+        "customers/empty.json": "",
+        "customers/C 1.JSON": "[{}, {}]",
+        "Costs/misplaced.json": "[]",
+        "loose.csv": SALES_HEADER,
+        "products/_SUCCESS": "",
+    }
+    for dropped, (name, content) in enumerate(contents.items()):
+        drop(tmp_path, name, content, dropped)
+    assert [row[1:] for row in rows_of(jobs.ingest_sources(spark, str(tmp_path)))] == [
+        ("sales", "loaded", 1),
+        ("sales", "loaded", 1),
+        ("sales", "failed", 0),
+        ("sales", "loaded", 1),
+        ("customers", "failed", 0),
+        ("customers", "loaded", 2),
+        ("Costs", "failed", 0),
+        ("", "failed", 0),
+        ("costs", "missing", 0),
+    ]
+
+
+def test_a_json_array_larger_than_any_variant_loads(spark, tmp_path):
+    records = [{"code": code, "note": "x" * 4096} for code in range(135 * 256)]
+    drop(tmp_path, "customers/large.json", json.dumps(records), 1)
+    customers = jobs.ingest_customers_json(spark, str(tmp_path))
+    assert customers.where("position = code + 1").count() == len(records)
+
+
+def test_failed_files_are_recovered_once_with_other_options(spark, tmp_path, target):
+    header = PRODUCTS_HEADER.replace(",", ";")
+    export = f"{header}\n'Âncora; 5 €';1,50;7;'d''água'\n\nsem;código;;x\n".encode("cp1252")
+    drop(tmp_path, "in/products/export.csv", export, 1)
+    drop(tmp_path, "in/products/usual.csv", f"{PRODUCTS_HEADER}\na,1,8,b", 2)
+    drop(tmp_path, "in/sales/empty.csv", "", 3)
+    source = str(tmp_path / "in")
+    jobs.ingest_sources(spark, source, target)
+    for _ in range(2):
+        result = jobs.reload_failed_csv(spark, source, target, quote="'", encoding="cp1252")
+        assert rows_of(result, "line_no", "outcome", "name", "price", "actual_category") == [
+            (0, "failed", None, None, None),
+            (2, "loaded", "Âncora; 5 €", "1,50", "d'água"),
+            (4, "quarantined", None, None, None),
+        ]
+        assert rows_of(Lake(spark, target).read(feeds.PRODUCTS.table), "code") == [(7,), (8,)]
+    assert quarantine(spark, target, "reload")[0][1:] == (4, "missing_key", "sem;código;;x")
+    loaded = jobs.ingest_products_csv(spark, source, None, ";", "'", "latin-1")
+    assert rows_of(loaded, "actual_category") == [("d'água",)]
