@@ -70,6 +70,11 @@ def date_key(day: str) -> str:
     return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
 
+def date_of_key(key: str) -> str:
+    """The day of a yyyymmdd number."""
+    return f"make_date(int({key} DIV 10000), int({key} DIV 100 % 100), {key} % 100)"
+
+
 def month_of_key(key: str) -> str:
     """The first day of the month of a yyyymmdd number."""
     return f"make_date(int({key} DIV 10000), int({key} DIV 100 % 100), 1)"

@@ -21,6 +21,11 @@ def total(value: str) -> str:
     return or_zero(f"sum({value})")
 
 
+def steady_sum(value: str) -> str:
+    """A `total` of doubles that does not depend on the order of the rows."""
+    return f"double({total(f'CAST({value} AS decimal(38, 16))')})"
+
+
 def money_total(value: str) -> str:
     """`total` of money, in the one type that all reports use for it."""
     return f"CAST({total(value)} AS {MONEY_TOTAL})"
@@ -42,7 +47,7 @@ def percent_change(value: str, earlier: str) -> str:
 
 
 def share_of_all(value: str, *within: str) -> str:
-    """A group's percentage of all groups. It is a window, so it suits a few groups only."""
+    """A group's percentage of all groups. It is a window, for groups of a fixed number only."""
     return percent(value, f"sum({value}) {over(within)}")
 
 

@@ -6,25 +6,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chandlery.functions import computed, named, over
+from chandlery.operators.reshape import spread
 from chandlery.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Up to this length Spark cuts lists before the shuffle by itself.
+_SHORT_LIST = 1000
+_PLACES_PER_ROW = 1024
+
 
 def top_k(rows: DataFrame, k: int, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows of each group, or of all rows, with their `rank` from 1.
 
     Every task passes on only its own first `k` rows per group, so a hot group stays harmless.
-    Spark does that for lists up to `spark.sql.optimizer.windowGroupLimitThreshold`, 1,000 places.
+    For long lists, which Spark would not cut early, the rows of each task are ranked first.
     """
     if k < 1:
         raise ValueError(f"a list must have at least one place, not {k}")
     if not by:
         rows = rows.orderBy(*order).limit(k)
+    elif k > _SHORT_LIST:
+        in_task = F.row_number().over(Window.partitionBy(*by, "_task").orderBy(*order))
+        rows = rows.withColumn("_task", F.spark_partition_id()).withColumn("rank", in_task)
+        rows = rows.where(f"rank <= {k}").drop("_task")
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("rank", place).where(f"rank <= {k}")
 
 
+def first_places(rows: DataFrame, count: str, key: str) -> DataFrame:
+    """Repeat each row with `place` from 1 to a positive `count`; a long run is split among tasks."""
+    runs = rows.selectExpr("*", f"explode(sequence(1, {count}, {_PLACES_PER_ROW})) AS _start")
+    places = f"explode(sequence(_start, least(_start + {_PLACES_PER_ROW - 1}, {count}))) AS place"
+    return spread(runs, key, "_start").selectExpr("* EXCEPT (_start)", places)
+
+
 def running_totals(
     rows: DataFrame, order: Order, by: Sequence[str] = (), **amounts: str
 ) -> DataFrame:

@@ -151,9 +151,10 @@ class BatchTable:
         self.table = table
         self.path = lake.path(table)
 
-    def write(self, number: int, rows: DataFrame) -> DataFrame:
+    def write(self, number: int, rows: DataFrame, **options: str | int) -> DataFrame:
         """Store a batch and return its stored rows."""
-        _save(rows.selectExpr(*self.table.columns), self.table, self._folder(number), "overwrite")
+        declared = rows.selectExpr(*self.table.columns)
+        _save(declared, self.table, self._folder(number), "overwrite", **options)
         return self.batch(number)
 
     def batch(self, number: int) -> DataFrame:

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.session import switched_on
 from chandlery.sources import files
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -38,4 +43,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     with switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
         rows.write.parquet(path)
     files.remove_at_exit(spark, path)
+    _short_lived.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes in the block at its end, not when the application ends.
+
+    A stream that runs for months would otherwise leave folders behind with every batch.
+    """
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            files.remove_scratch(spark, path)
