@@ -9,13 +9,12 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chandlery.incremental import merge, tables
 from chandlery.incremental.pair_counts import PairCounts
 from chandlery.ingest import feeds
-from chandlery.ingest.load import ingest_feed
-from chandlery.layers import silver
+from chandlery.ingest.load import ingest_all, ingest_feed
+from chandlery.layers import gold, silver
 from chandlery.layers.model import Layers
 from chandlery.layers.tables import SALE_SUMMARY
 from chandlery.session import concurrently
@@ -25,15 +24,44 @@ from chandlery.sources.tables import STATE_NAMES, Table
 UNDATED_SALES = Table("undated_sales")
 
 
-def _receive(lake: Lake, source: str, feed: feeds.Feed) -> DataFrame:
+def _this_run(lake: Lake) -> Lake:
     run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    delivery = lake.within(f"deliveries/{run}")
-    records = ingest_feed(source, feed, delivery)
+    return lake.within(f"deliveries/{run}")
+
+
+def _receive(lake: Lake, source: str, feed: feeds.Feed) -> DataFrame:
+    delivery = _this_run(lake)
+    records = ingest_feed(source, feed, delivery, register=lake)
     if feed is feeds.SALES:
         delivery.write(UNDATED_SALES, silver.undated_sales(records))
     return records
 
 
+def incremental_gold_refresh(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    exchange_rate: Decimal = silver.EXCHANGE_RATE,
+) -> DataFrame:
+    """Apply all four delivered feeds to the stored star in one run, and return it joined."""
+    lake, layers = tables.open_for_update(spark, target), Layers(spark, source)
+    delivery = _this_run(lake)
+    delivered, *_ = concurrently(
+        spark,
+        lambda: ingest_all(source, delivery, register=lake),
+        lambda: lake.ensure(tables.FACT_SALES, lambda: layers.fact),
+        lambda: lake.ensure(tables.DIM_CUSTOMERS, lambda: layers.customers),
+        lambda: lake.ensure(tables.DIM_PRODUCTS, lambda: layers.products),
+        lambda: lake.ensure(tables.SILVER_PRODUCTS, lambda: layers.catalogue),
+        lambda: lake.ensure(tables.SILVER_COSTS, lambda: layers.costs),
+    )
+    delivery.write(UNDATED_SALES, silver.undated_sales(delivered[feeds.SALES.table]))
+    merge.refresh_star(lake, delivered, layers.lake.read(STATE_NAMES), exchange_rate)
+    star = Layers(spark, lake.root)
+    joined = gold.with_dimensions(star.fact, star.customers, star.products)
+    return joined.select(*SALE_SUMMARY, "state", "category", "unit_margin_pct").drop("quantity")
+
+
 def incremental_sales_load(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -85,12 +113,11 @@ def incremental_basket_pairs(
 ) -> DataFrame:
     """Update the stored pair counts with the delivered sales, and return the pairs that gained."""
     lake = Lake(spark, target)
-    counts = PairCounts(lake)
+    counts = PairCounts(lake, min_customers)
     delivered, _ = concurrently(
         spark,
         lambda: _receive(lake, source, feeds.SALES),
         lambda: counts.is_started() or counts.start(Layers(spark, source).sales),
     )
     counts.add(delivered)
-    after = F.col("customers_after")
-    return counts.current().where((after >= min_customers) & (after > F.col("customers_before")))
+    return counts.last_gains()

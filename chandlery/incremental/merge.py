@@ -1,19 +1,21 @@
-"""Merging delivered sales, customers and costs into the stored star."""
+"""Merging delivered sales, customers, products and costs into the stored star."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chandlery.functions import computed
+from chandlery.functions import computed, literals
 from chandlery.incremental import tables
-from chandlery.ingest.feeds import DELIVERY_ORDER
+from chandlery.ingest.feeds import COSTS, CUSTOMERS, DELIVERY_ORDER, PRODUCTS, SALES
 from chandlery.layers import gold, silver
 from chandlery.operators.dedup import last_per_key, sort_key
 from chandlery.operators.joins import absent_from, lookup
 from chandlery.operators.reshape import union_all
+from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
 from chandlery.sources.scratch import materialize
+from chandlery.sources.tables import Table
 
 _DETAILS = f"struct({', '.join(tables.CUSTOMER_DETAILS)})"
 
@@ -40,17 +42,20 @@ def upsert_customers(lake: Lake, delivered: DataFrame, states: DataFrame) -> Non
 
     A row remembers its record, so the order of loads does not matter, and its `original` details.
     """
+    lake.update({tables.DIM_CUSTOMERS: _merged_customers(lake, delivered, states)})
+
+
+def _merged_customers(lake: Lake, delivered: DataFrame, states: DataFrame) -> DataFrame:
     updates = silver.clean_customers(delivered, states, DELIVERY_ORDER).drop("raw_location")
     stored = lake.read(tables.DIM_CUSTOMERS).selectExpr(
         "* EXCEPT (original)", f"if(file_id IS NULL, {_DETAILS}, original) AS first_seen"
     )
-    merged = last_per_key(
+    return last_per_key(
         union_all([stored, updates]),
         "customer_id",
         sort_key(DELIVERY_ORDER),
         original="max(first_seen)",
     )
-    lake.update({tables.DIM_CUSTOMERS: merged})
 
 
 def customer_changes(customers: DataFrame) -> DataFrame:
@@ -71,16 +76,7 @@ def restate_costs(
     Only the years with such sales are rewritten. The sales whose cost changed are kept in
     `restated_sales` until the next load that brings a newer cost.
     """
-    usd = silver.latest_usd_price("historic_data")
-    offers = (
-        delivered.selectExpr("product_id", f"{usd} AS unit_cost_usd", *DELIVERY_ORDER)
-        .withColumns(computed(unit_cost_brl=silver.in_reais("unit_cost_usd", exchange_rate)))
-        .where("unit_cost_brl IS NOT NULL")
-    )
-    stored = lake.read(tables.SILVER_COSTS).selectExpr("*", "true AS stored")
-    # A stored cost outranks the very record that it came from.
-    order = sort_key([*DELIVERY_ORDER, "stored"])
-    costs = materialize(last_per_key(union_all([stored, offers]), "product_id", order))
+    costs = materialize(_merged_costs(lake, delivered, exchange_rate))
     newer = costs.where("stored IS NULL").select("product_id", "unit_cost_brl")
     if lake.holds(tables.RESTATED_SALES) and newer.isEmpty():
         return
@@ -89,12 +85,71 @@ def restate_costs(
     cost = f"if(unit_cost_brl IS NULL, old_cost, {gold.SALE_COST})"
     fact = gold.at_cost(lookup(fact, newer, "product_id"), cost)
     restated = fact.where("unit_cost_brl IS NOT NULL AND NOT cost <=> old_cost")
-    # Years have four digits, so there are fewer than 10,000.
-    years = F.broadcast(restated.select("year").distinct())
+    restated = materialize(restated.select("year", *tables.RESTATED_SALES.columns))
     lake.update(
         {
             tables.SILVER_COSTS: costs,
-            tables.FACT_SALES: fact.join(years, "year", "left_semi"),
+            tables.FACT_SALES: fact.where(_in_years_of(restated)),
             tables.RESTATED_SALES: restated,
         }
     )
+
+
+def refresh_star(
+    lake: Lake,
+    delivered: Mapping[Table, DataFrame],
+    states: DataFrame,
+    exchange_rate: Decimal = silver.EXCHANGE_RATE,
+) -> None:
+    """Apply the bronze rows of all four feeds, so that the fact agrees with the final dimensions.
+
+    Dimensions, costs and the years of the fact in which a sale changes are replaced in one
+    all-or-nothing update. New sales are then appended, priced by what was just stored.
+    """
+    customers, costs, catalogue = concurrently(
+        lake.spark,
+        lambda: materialize(_merged_customers(lake, delivered[CUSTOMERS.table], states)),
+        lambda: materialize(_merged_costs(lake, delivered[COSTS.table], exchange_rate)),
+        lambda: materialize(_merged_products(lake, delivered[PRODUCTS.table])),
+    )
+    stored = lake.read(tables.FACT_SALES).withColumnsRenamed(
+        {"channel": "old_channel", "cost": "old_cost"}
+    )
+    fact = gold.fact_sales(stored, customers, costs, keep=["file_id", "old_channel", "old_cost"])
+    changed = fact.where("channel <> old_channel OR NOT cost <=> old_cost")
+    lake.update(
+        {
+            tables.DIM_CUSTOMERS: customers,
+            tables.SILVER_COSTS: costs,
+            tables.SILVER_PRODUCTS: catalogue,
+            tables.DIM_PRODUCTS: gold.dim_products(catalogue, costs),
+            tables.FACT_SALES: fact.where(_in_years_of(changed)),
+        }
+    )
+    insert_sales(lake, delivered[SALES.table])
+
+
+def _merged_costs(lake: Lake, delivered: DataFrame, exchange_rate: Decimal) -> DataFrame:
+    """Each product's newest cost; `stored` is null where that has just been delivered."""
+    usd = silver.latest_usd_price("historic_data")
+    offers = (
+        delivered.selectExpr("product_id", f"{usd} AS unit_cost_usd", *DELIVERY_ORDER)
+        .withColumns(computed(unit_cost_brl=silver.in_reais("unit_cost_usd", exchange_rate)))
+        .where("unit_cost_brl IS NOT NULL")
+    )
+    stored = lake.read(tables.SILVER_COSTS).selectExpr("*", "true AS stored")
+    # A stored cost outranks the very record that it came from.
+    order = sort_key([*DELIVERY_ORDER, "stored"])
+    return last_per_key(union_all([stored, offers]), "product_id", order)
+
+
+def _merged_products(lake: Lake, delivered: DataFrame) -> DataFrame:
+    updates = silver.tidy_products(delivered, keep=DELIVERY_ORDER)
+    rows = union_all([lake.read(tables.SILVER_PRODUCTS), updates])
+    return last_per_key(rows, "product_id", sort_key(DELIVERY_ORDER))
+
+
+def _in_years_of(sales: DataFrame) -> str:
+    """A condition that prunes the fact to the years of some sales, of which there are under 10,000."""
+    years = [year for (year,) in sales.select("year").distinct().collect()]
+    return f"year IN ({literals(years)})" if years else "false"

@@ -2,37 +2,37 @@
 
 from pyspark.sql import DataFrame
 
-from chandlery.functions import computed, literal, named
+from chandlery.functions import named
 from chandlery.incremental.merge import unseen_sales
 from chandlery.operators.joins import lookup
-from chandlery.operators.reshape import union_all
 from chandlery.recommend import pairs
 from chandlery.recommend.pairs import PAIR
 from chandlery.recommend.purchases import PURCHASE
+from chandlery.sources.keyed_log import KeyedLog
 from chandlery.sources.lake import BatchTable, Lake
+from chandlery.sources.scratch import materialize
 from chandlery.sources.tables import Table
 
 COUNTED_SALES = Table("basket_sales", dict.fromkeys(["sale_id", *PURCHASE], "bigint"))
 PURCHASES = Table("basket_purchases", dict.fromkeys(PURCHASE, "bigint"))
-SET_ASIDE = Table("basket_set_aside", {"customer_id": "bigint"})
 PAIR_COUNTS = Table(
     "basket_pair_counts", dict.fromkeys([*PAIR, "customers_before", "customers_after"], "bigint")
 )
 
 
 class PairCounts:
-    """Pair counts in a lake, with the sales and purchases that they have taken in.
+    """Every pair with at least `min_customers` buyers, with the sales and purchases behind them.
 
-    Each load is a numbered batch whose counts are written last, so a stopped load is redone under
-    the same number. As in `count_pairs`, the largest basket is only looked up: every stored count
-    is exact, and a pair that nobody else has bought need not be stored.
+    Each load is a numbered batch that holds only the pairs which gained. Its counts are written
+    last, so a stopped load is redone under the same number. Each minimum has a store of its own.
     """
 
-    def __init__(self, lake: Lake, block: int = pairs.BLOCK):
-        self.block = block
+    def __init__(self, lake: Lake, min_customers: int = 2, block: int = pairs.BLOCK):
+        self.min_customers, self.block = min_customers, block
+        lake = lake if min_customers == 2 else lake.within(f"pairs_from_{min_customers}_customers")
         self.sales = BatchTable(lake, COUNTED_SALES)
+        self.sale_ids = KeyedLog(lake, self.sales, "sale_id")
         self.purchases = BatchTable(lake, PURCHASES)
-        self.set_aside = BatchTable(lake, SET_ASIDE)
         self.counts = BatchTable(lake, PAIR_COUNTS)
 
     def is_started(self) -> bool:
@@ -42,50 +42,44 @@ class PairCounts:
     def start(self, sales: DataFrame) -> None:
         """Count the pairs of the sales so far."""
         purchases = self.purchases.write(0, _purchases(self.sales.write(0, sales)))
-        self._merge(0, purchases.selectExpr("*", "true AS fresh", "true AS unlisted"))
+        self._store_gains(0, purchases.selectExpr("*", "true AS fresh"))
 
     def add(self, delivered: DataFrame) -> None:
         """Merge in the pairs gained from the delivered sales that have not been counted yet."""
         load = self.counts.last_number() + 1
-        sales = self.sales.write(load, unseen_sales(delivered, self.sales.read(before=load)))
+        counted = self.sale_ids.read(load, delivered.selectExpr("id AS sale_id"))
+        sales = self.sales.write(load, unseen_sales(delivered, counted))
         if load > 1 and sales.isEmpty():
             return
-        was_set_aside = f"customer_id <=> {literal(self.set_aside.batch(load - 1).first()[0])}"
-        customers = sales.select("customer_id").union(self.set_aside.batch(load - 1)).distinct()
-        old = lookup(self.purchases.read(before=load), customers, "customer_id", "left_semi")
-        fresh = self.purchases.write(load, _purchases(sales).join(old, PURCHASE, "left_anti"))
-        baskets = old.selectExpr("*", "false AS fresh").union(fresh.selectExpr("*", "true"))
-        self._merge(load, baskets.selectExpr("*", f"fresh OR {was_set_aside} AS unlisted"))
+        self.sale_ids.merge(load)
+        old = self.purchases.read(before=load)
+        owned = _sharing(old, sales, "customer_id")
+        fresh = self.purchases.write(load, _purchases(sales).join(owned, PURCHASE, "left_anti"))
+
+        # A pair that gains lies in a basket that grew, and all its buyers own a fresh product.
+        known = old.selectExpr("*", "false AS fresh").union(fresh.selectExpr("*", "true"))
+        grown, owners = _sharing(known, fresh, "customer_id"), _sharing(known, fresh, "product_id")
+        concerned = _sharing(_sharing(known, grown, "product_id"), owners, "customer_id")
+        self._store_gains(load, materialize(concerned))
 
     def current(self) -> DataFrame:
-        """Every stored pair, with its customers before and after the last load of new sales."""
+        """Every stored pair with its `common_customers`, just as a full recount gives them."""
+        return self.counts.read().groupBy(*PAIR).agg(*named(common_customers="max(customers_after)"))
+
+    def last_gains(self) -> DataFrame:
+        """The pairs that the last load of new sales raised, with their customers before and after."""
         return self.counts.batch(self.counts.last_number())
 
-    def _merge(self, load: int, baskets: DataFrame) -> None:
-        """Store the counts after a load, given the whole baskets of the customers it concerns.
-
-        A pair with a `fresh` purchase gains a customer. One with an `unlisted` purchase may not
-        be stored yet, which is also true of old pairs in a basket that was set aside until now.
-        """
-        listed, set_aside = pairs.list_pairs(baskets, self.block)
-        found = listed.where("a.unlisted OR b.unlisted").selectExpr(
-            "a.product_id AS product_a", "b.product_id AS product_b", "a.fresh OR b.fresh AS gained"
-        )
-        tallies = named(
-            stored="max(customers_after)", had="count_if(NOT gained)", gain="count_if(gained)"
-        )
-        merged = union_all([self.counts.batch(load - 1), found]).groupBy(*PAIR).agg(*tallies)
-        if set_aside is not None:
-            gained = "if(a IS NULL OR b IS NULL, NULL, a.fresh OR b.fresh)"
-            merged = pairs.look_up_pairs(merged, baskets, set_aside).withColumns(
-                computed(had=f"had + int({gained} IS FALSE)", gain=f"gain + int({gained} IS TRUE)")
-            )
-        customer = baskets.sparkSession.sql(f"SELECT bigint({literal(set_aside)}) AS customer_id")
-        self.set_aside.write(load, customer)
-        before = "coalesce(stored, had)"
-        counts = computed(customers_before=before, customers_after=f"{before} + gain")
-        self.counts.write(load, merged.withColumns(counts))
+    def _store_gains(self, load: int, purchases: DataFrame) -> None:
+        before = "int(NOT a.fresh AND NOT b.fresh)"
+        counts = pairs.count_pairs(purchases, self.min_customers, self.block, customers_before=before)
+        counts = counts.withColumnRenamed("common_customers", "customers_after")
+        self.counts.write(load, counts.where("customers_after > customers_before"))
 
 
 def _purchases(sales: DataFrame) -> DataFrame:
     return sales.select(*PURCHASE).dropna().distinct()
+
+
+def _sharing(purchases: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return lookup(purchases, others.select(key).distinct(), key, "left_semi")

@@ -15,6 +15,8 @@ SILVER_COSTS = layers.SILVER_COSTS.with_columns(file_id="bigint", record_no="int
 DIM_CUSTOMERS = layers.DIM_CUSTOMERS.with_columns(
     file_id="bigint", record_no="int", original=f"struct<{_DETAILS}>"
 )
+SILVER_PRODUCTS = layers.SILVER_PRODUCTS.with_columns(file_id="bigint", record_no="int")
+DIM_PRODUCTS = layers.DIM_PRODUCTS
 RESTATED_SALES = Table(
     "restated_sales",
     {"sale_id": "bigint", "product_id": "bigint"}
@@ -25,5 +27,7 @@ RESTATED_SALES = Table(
 def open_for_update(spark: SparkSession, target: str | None) -> Lake:
     """The lake at `target`, after finishing any update that an earlier run left half done."""
     lake = Lake(spark, target)
-    lake.resume([FACT_SALES, SILVER_COSTS, DIM_CUSTOMERS, RESTATED_SALES])
+    lake.resume(
+        [FACT_SALES, SILVER_COSTS, SILVER_PRODUCTS, DIM_CUSTOMERS, DIM_PRODUCTS, RESTATED_SALES]
+    )
     return lake

@@ -88,11 +88,17 @@ def clean_products(
 ) -> DataFrame:
     """One row per product code, from its first row, with a numeric price and a clean category."""
     products = first_per_key(bronze, "code", sort_key(order), n_copies="count(*)")
-    return observe(products, audit, **_COPIES).selectExpr(
+    return tidy_products(observe(products, audit, **_COPIES))
+
+
+def tidy_products(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Catalogue rows, repeats included, in the silver columns and any that `keep` names."""
+    return bronze.selectExpr(
         "code AS product_id",
         f"{trim('name')} AS product_name",
         f"{cleaning.parse_price('price')} AS list_price",
         f"{cleaning.canonical_category('actual_category')} AS category",
+        *keep,
     )
 
 

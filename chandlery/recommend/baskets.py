@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import computed, literal, named
+from chandlery.functions import computed, named
 from chandlery.functions.measures import money_total, percent, reaches, total
 from chandlery.operators.components import connected_components
 from chandlery.operators.joins import lookup
 from chandlery.operators.ranking import top_k
 from chandlery.operators.reshape import union_all
-from chandlery.recommend.pairs import PAIR, both_ways, count_pairs, with_both_ends
+from chandlery.recommend.pairs import (
+    BLOCK,
+    PAIR,
+    both_ways,
+    count_pairs,
+    count_pairs_among,
+    with_both_ends,
+)
 from chandlery.recommend.purchases import Purchases
 from chandlery.sources.scratch import materialize
 
@@ -19,12 +26,15 @@ def basket_pairs(sales: DataFrame, catalogue: DataFrame, min_customers: int = 2)
     purchases = Purchases(sales)
     pairs = count_pairs(purchases.rows(), min_customers)
     pairs = with_both_ends(pairs, catalogue.select("product_id", "product_name"), "name_{side}")
-    support = f"{_support(purchases)} AS support_pct"
-    return pairs.selectExpr(*PAIR, "name_a", "name_b", "common_customers", support)
+    return _with_support(pairs, purchases).select(
+        *PAIR, "name_a", "name_b", "common_customers", "support_pct"
+    )
 
 
-def _support(purchases: Purchases) -> str:
-    return percent("common_customers", literal(purchases.n_customers()))
+def _with_support(pairs: DataFrame, purchases: Purchases) -> DataFrame:
+    everyone = purchases.cells.selectExpr("count(DISTINCT customer_id)").scalar()
+    support = computed(support_pct=percent("common_customers", "everyone"))
+    return pairs.withColumn("everyone", everyone).withColumns(support)
 
 
 def top_pairs(
@@ -35,15 +45,17 @@ def top_pairs(
     The pairs among a few best-sellers show how many buyers it takes to make the list. A product
     with fewer buyers than that cannot be in a listed pair, which rules out nearly all of them.
     """
+    order = [F.desc("common_customers"), *PAIR]
+    leaders = products.orderBy(F.desc("n_customers"), "product_id").take(BLOCK + 1)
+    few = [row.product_id for row in leaders[: min(2 * length, BLOCK)]]
+    best = count_pairs_among(purchases, few, min_customers).orderBy(*order).take(length)
+    floor = best[-1].common_customers if len(best) == length > 0 else min_customers
 
-    def best(among: DataFrame, at_least: int) -> DataFrame:
-        counts = count_pairs(lookup(purchases, among, "product_id", "left_semi"), at_least)
-        return top_k(counts, length, [F.desc("common_customers"), *PAIR])
-
-    best_sellers = products.orderBy(F.desc("n_customers"), "product_id").limit(2 * length)
-    last_place = best(best_sellers, min_customers).where(f"rank = {length}").first()
-    floor = last_place.common_customers if last_place else min_customers
-    return best(products.where(f"n_customers >= {floor}"), floor)
+    contenders = [row.product_id for row in leaders if row.n_customers >= floor]
+    if len(contenders) <= BLOCK:
+        return top_k(count_pairs_among(purchases, contenders, floor), length, order)
+    popular = lookup(purchases, products.where(f"n_customers >= {floor}"), "product_id", "left_semi")
+    return top_k(count_pairs(popular, floor), length, order)
 
 
 def recommendation_report(sales: DataFrame, length: int = 10, min_customers: int = 2) -> DataFrame:
@@ -57,8 +69,9 @@ def recommendation_report(sales: DataFrame, length: int = 10, min_customers: int
     popular = top_k(products, length, [F.desc("net"), "product_id"]).withColumns(
         computed(section="'popular'", product_a="product_id")
     )
-    pairs = top_pairs(purchases.rows(), products, length, min_customers).withColumns(
-        computed(section="'pair'", n_customers="common_customers", support_pct=_support(purchases))
+    pairs = top_pairs(purchases.rows(), products, length, min_customers)
+    pairs = _with_support(pairs, purchases).withColumns(
+        computed(section="'pair'", n_customers="common_customers")
     )
     return union_all([popular, pairs]).select(
         "section", "rank", *PAIR, "n_customers", "net", "support_pct"

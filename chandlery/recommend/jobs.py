@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.analytics.customers import customer_frequency
 from chandlery.layers.model import Layers
-from chandlery.recommend import baskets, collaborative, kits, popularity, related
+from chandlery.recommend import baskets, collaborative, kits, popularity, profiles, related
 from chandlery.recommend.purchases import Purchases
 from chandlery.recommend.similar import NeighbourSearch
 from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
 from chandlery.sources.tables import Table
+from chandlery.warehouse.lines import completed
+from chandlery.warehouse.model import BackOffice
 
 RECOMMENDATION_REPORT = Table("recommendation_report")
 PERSONAL_LISTS = Table("personal_recommendations")
@@ -145,3 +147,13 @@ def collaborative_recommendations(
     lists = lake.write(PERSONAL_LISTS, recommender.personal_lists())
     lake.report(PERSONAL_LISTS, recommender.hit_rates(lists, later).first().asDict())
     return lists
+
+
+def profile_recommendations(spark: SparkSession, source: str, length: int = 10) -> DataFrame:
+    """Offer every customer the unbought products most popular in their segment and state.
+
+    Only the back office knows segments, so `source` holds its exports or the warehouse.
+    """
+    office = BackOffice(spark, source)
+    lines = completed(office.lines)
+    return profiles.profile_recommendations(lines, office.customers, office.products, length)

@@ -7,17 +7,20 @@ found in the way that is cheap for it:
   (prefix filtering: Xiao, Wang, Lin and Yu, WWW 2008).
 * Pairs that share only popular products meet on the very set they share. Among the owners of a
   set, those with the smallest baskets are everyone's best matches, so only those few are offered.
-* A basket with too many popular products to list their sets meets others on single products.
-* A basket too large for an array also meets others on single products, but is compared by a join.
+* A basket with too many popular products to list their sets meets others on a signature: the
+  first few products that the two share. Crowded signatures are lengthened by one product at a
+  time for as long as that saves comparisons, so crowds stay small as the customers grow.
+* A basket too large for an array meets others on single products, but is compared by a join.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.functions import named
+from chandlery.functions import computed, named
 from chandlery.functions.measures import reaches
 from chandlery.operators.joins import lookup
 from chandlery.operators.ranking import running_totals, top_k
@@ -32,6 +35,8 @@ _AS_NEIGHBOUR = {
     "bits": "other_bits",
 }
 _MEETING = ("customer_id", "size", "items", "neighbour_id", "other_size", "other_items")
+# Listing and shuffling one more signature costs about as much as this many comparisons.
+_SIGNATURE_COST = 16
 
 
 @dataclass(frozen=True)
@@ -96,25 +101,78 @@ class NeighbourSearch:
         return rows.repartition("customer_id").groupBy("customer_id", "size").agg(*contents)
 
     def _on_products(self, baskets: DataFrame) -> DataFrame:
-        rare, unlisted = "place < size - n_popular", f"n_popular > {self.listed_products}"
-
-        def prefixes(rows: DataFrame, to_all: str) -> DataFrame:
-            """The products that can be the first which a basket shares with a neighbour."""
-            entries = rows.selectExpr("*", "posexplode(items) AS (place, product_id)")
-            entries = entries.where(self._could_suffice("size - place"))
-            return entries.selectExpr("* EXCEPT (n_popular)", f"{to_all} AS to_all")
-
         # Of many equal baskets only the first few can be on anyone's list.
-        distinct = top_k(baskets, self.length + 1, ["customer_id"], by=["items"]).drop("rank")
-        distinct = spread(distinct, "customer_id")
-        offered = prefixes(distinct, f"{rare} OR {unlisted}").withColumnsRenamed(_AS_NEIGHBOUR)
-        seeking = prefixes(baskets, f"explode(if({unlisted}, array(true, false), array(true)))")
+        firsts = top_k(baskets, self.length + 1, ["customer_id"], by=["items"])
+        marked = baskets.join(firsts.selectExpr("customer_id", "true AS offered"), "customer_id", "left")
+        entries = self._lengthened(
+            spread(marked, "customer_id").selectExpr(
+                "*",
+                f"n_popular > {self.listed_products} AS unlisted",
+                "-1 AS place",
+                "0L AS signature",
+            ),
+            shared=0,
+        )
+        entries, is_rare = materialize(entries), "place < size - n_popular"
+        rare = entries.where(is_rare).withColumns(computed(unlisted="true"))
+        entries = union_all([rare, *self._uncrowded(entries.where(f"NOT {is_rare}"))])
+
+        # Two listed baskets need not meet here, so each basket seeks unlisted ones, and only
+        # unlisted ones seek the rest.
+        columns = ("signature", "customer_id", "size", "items", "place", "bits")
+        offered = entries.where("offered").select(*columns, "unlisted")
+        sought = "explode(if(unlisted, array(true, false), array(true))) AS unlisted"
         at_most = (
-            "least(size - place, other_size - other_place,"
+            "least(shared + size - place, shared + other_size - other_place,"
             " (size + other_size - bit_count(bits ^ other_bits)) DIV 2)"
         )
-        met = lookup(seeking, offered, ["product_id", "to_all"], "inner")
-        return met.where(self._suffice(at_most)).select(*_MEETING)
+        met = lookup(
+            entries.selectExpr(*columns, "shared", sought),
+            offered.withColumnsRenamed(_AS_NEIGHBOUR),
+            ["signature", "unlisted"],
+            "inner",
+        )
+        return met.where(f"customer_id <> neighbour_id AND {self._suffice(at_most)}").select(*_MEETING)
+
+    def _lengthened(self, entries: DataFrame, shared: int) -> DataFrame:
+        """Add to signatures of `shared` products each one that can be the next shared with anyone."""
+        return (
+            entries.selectExpr(
+                "* EXCEPT (place)", "place AS earlier", "posexplode(items) AS (place, product_id)"
+            )
+            .where(f"place > earlier AND {self._could_suffice(f'{shared} + size - place')}")
+            .withColumns(
+                computed(
+                    parent="signature", signature="xxhash64(signature, product_id)", shared=str(shared)
+                )
+            )
+            .drop("earlier", "product_id")
+        )
+
+    def _uncrowded(self, entries: DataFrame) -> list[DataFrame]:
+        """The entries, with every signature lengthened for as long as that makes less work."""
+        comparisons = "count_if(unlisted) * double(count(offered))"
+        settled = []
+        # No unlisted basket has a neighbour with fewer common products than this.
+        for shared in range(1, math.ceil(Fraction(str(self.min_similarity)) * (self.listed_products + 1))):
+            crowds = entries.groupBy("signature").agg(*named(work=comparisons, n="count(*)"))
+            crowds = materialize(crowds.where(f"work > {2 * _SIGNATURE_COST} * n"))
+            if crowds.isEmpty():
+                break
+            crowded = spread(lookup(entries, crowds, "signature", "left_semi"), "customer_id")
+            longer = materialize(self._lengthened(crowded, shared))
+            cheaper = materialize(
+                longer.groupBy("parent", "signature")
+                .agg(*named(work=f"{comparisons} + {_SIGNATURE_COST} * count(*)"))
+                .groupBy(*named(signature="parent"))
+                .agg(*named(work_then="sum(work)"))
+                .join(crowds, "signature")
+                .where("work_then < work")
+                .select("signature")
+            )
+            settled.append(lookup(entries, cheaper, "signature", "left_anti"))
+            entries = lookup(longer, cheaper.toDF("parent"), "parent", "left_semi")
+        return [*settled, entries]
 
     def _on_sets(self, baskets: DataFrame) -> DataFrame:
         popular = "slice(items, -n_popular, n_popular)"

@@ -1,8 +1,10 @@
 """Loads in several parts, repeated, out of order, and stopped midway."""
 
+import json
 import shutil
 from collections import Counter, defaultdict
 from decimal import Decimal
+from functools import partial
 from itertools import combinations
 from pathlib import Path
 from random import Random
@@ -13,12 +15,14 @@ from chandlery.incremental import jobs, tables
 from chandlery.incremental.pair_counts import PAIR_COUNTS, PairCounts
 from chandlery.ingest import feeds
 from chandlery.layers.silver import clean_sales
+from chandlery.layers.tables import SALE_SUMMARY
+from chandlery.session import concurrently
 from chandlery.sources.lake import BatchTable, Lake
 from chandlery.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, rows_of, run_twin
 from tests.stops import stopped_at
-from tests.tables import delivered_as_bronze, delivery, frame, history, sales
+from tests.tables import delivered_as_bronze, delivery, drop, frame, history, sales
 
 
 @pytest.fixture
@@ -130,7 +134,10 @@ def test_pair_gains_are_not_counted_twice(spark, awkward, target):
         assert_same(gained, run_twin("incremental_basket_pairs", awkward))
 
 
-def test_stored_pair_counts_equal_a_recount_while_baskets_outgrow_each_other(spark, target):
+@pytest.mark.parametrize("min_customers", [1, 2])
+def test_stored_pair_counts_equal_a_recount_while_baskets_outgrow_each_other(
+    spark, target, min_customers
+):
     random, bought = Random(4), []
 
     def deliver(customer, products):
@@ -146,12 +153,59 @@ def test_stored_pair_counts_equal_a_recount_while_baskets_outgrow_each_other(spa
             baskets[customer].add(product)
         return Counter(pair for ids in baskets.values() for pair in combinations(sorted(ids), 2))
 
-    counts = PairCounts(Lake(spark, target), block=5)
-    counts.start(clean_sales(deliver(1, range(3)), feeds.DELIVERY_ORDER))
-    for customer, products in [(1, range(30)), (3, range(8)), (2, range(20, 70))]:
+    counts = PairCounts(Lake(spark, target), min_customers)
+    counts.start(clean_sales(deliver(13, range(255)), feeds.DELIVERY_ORDER))
+    for customer, products in [(13, [255]), (13, [256, 257]), (2, range(200, 500))]:
         before = recount()
         counts.add(deliver(customer, products))
-        after, stored = recount(), rows_of(counts.current())
-        assert stored == [(a, b, before[a, b], after[a, b]) for a, b, *_ in stored]
-        assert {pair for pair, n in after.items() if n > 1} <= {row[:2] for row in stored}
-        assert len(stored) < len(after) / 2
+        after = sorted((*pair, n) for pair, n in recount().items() if n >= min_customers)
+        assert rows_of(counts.current()) == after
+        gains = [(a, b, before[a, b], n) for a, b, n in after if n > before[a, b]]
+        assert rows_of(counts.last_gains()) == gains
+
+
+def test_successive_drop_folders_give_what_one_folder_with_both_gives(spark, make_source, tmp_path):
+    def folder(*days):
+        source = make_source(bronze_sales=sales((1, 1, 1, 1, 90.0, "2024-01-05")), plain_files=True)
+        for day in days:
+            cost = {"product_id": 1, "historic_data": history(("01/01/2024", day + 1))}
+            drop(source, f"customers/{9 - day}.json", json.dumps({"code": 1, "email": str(day)}), day)
+            drop(source, f"costs/{9 - day}.json", json.dumps(cost), day)
+        return source
+
+    def after(name, *sources):
+        lake = Lake(spark, tmp_path / name)
+        for source in sources:
+            customers = jobs.customer_upsert(spark, source, lake.root)
+            jobs.cost_restatement(spark, source, lake.root)
+        return rows_of(customers, "email", "file_id"), rows_of(lake.read(tables.FACT_SALES), "cost")
+
+    monday, tuesday = folder(1), folder(2)
+    runs = {"both": [folder(1, 2)], "in_turn": [monday, tuesday, monday], "late": [tuesday, monday]}
+    both, *others = concurrently(spark, *(partial(after, name, *run) for name, run in runs.items()))
+    assert (both[0][0][0], both[1]) == ("2", [(Decimal("15.30"),)])
+    assert others == [both, both]
+
+
+def test_the_refreshed_star_is_the_one_built_from_the_final_records(
+    spark, awkward, halves, make_source, target
+):
+    old, new = awkward_tables(), delivered_as_bronze(awkward)
+    apart = make_source(bronze_costs=[(n, n, *rest) for n, _, *rest in new["bronze_costs"]])
+    costs = {row["product_id"]: row["unit_cost_brl"] for row in run_twin("silver_costs", apart).to_pylist()}
+    new["bronze_costs"] = [row for row in new["bronze_costs"] if costs[row[0]] is not None]
+    # The first copy of a sale counts, but the last delivered record of anything else.
+    bronze = make_source(
+        **{
+            name: old[name] + [((n + 10**6) * (1 if name == "bronze_sales" else -1), *rest) for n, *rest in rows]
+            for name, rows in new.items()
+        }
+    )
+    labels = run_twin("dashboard_frame", bronze).select(["sale_id", "state", "category", "unit_margin_pct"])
+    fact = run_twin("gold_fact_sales", bronze).select(SALE_SUMMARY).drop_columns("quantity")
+
+    jobs.incremental_gold_refresh(spark, halves[0], target)
+    with stopped_at(Lake, "_publish"):
+        jobs.incremental_gold_refresh(spark, halves[1], target)
+    assert_same(jobs.incremental_gold_refresh(spark, awkward, target), fact.join(labels, "sale_id"))
+    assert_same(Lake(spark, target).read(tables.DIM_PRODUCTS), run_twin("gold_dim_products", bronze))

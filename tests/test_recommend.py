@@ -5,6 +5,8 @@ from fractions import Fraction
 from itertools import combinations, permutations
 from random import Random
 
+import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from chandlery.recommend import jobs
@@ -12,7 +14,7 @@ from chandlery.recommend.kits import frequent_sets
 from chandlery.recommend.pairs import count_pairs
 from chandlery.recommend.related import related_products, related_to
 from chandlery.recommend.similar import NeighbourSearch
-from tests.compare import rows_of, run_twin
+from tests.compare import assert_same, rows_of, run_twin
 from tests.tables import frame, sales
 
 
@@ -72,6 +74,17 @@ def test_a_customer_who_bought_everything_yields_no_pairs_of_their_own(spark):
     ]
 
 
+def test_several_giant_baskets_expand_only_where_they_overlap(spark):
+    giants = spark.range(300_000).selectExpr(
+        "id DIV 100000 AS customer_id", "id - 300 * (id DIV 100000) AS product_id"
+    )
+    shared = [range(99_700, 100_000), range(199_400, 199_700)]
+    expected = [(*pair, 2) for overlap in shared for pair in combinations(overlap, 2)]
+    assert rows_of(count_pairs(giants)) == expected
+    twins = spark.range(200_000).selectExpr("id % 2 AS customer_id", "id DIV 2 AS product_id")
+    assert count_pairs(twins, min_customers=3).isEmpty()
+
+
 @pytest.mark.parametrize("length, min_customers", [(30, 1), (3, 4)])
 def test_related_products_are_exact(purchases, length, min_customers):
     times = defaultdict(list)
@@ -120,6 +133,26 @@ def test_neighbours_are_exact(purchases, search):
     assert rows_of(found, *columns) == best(candidates, search.length)
 
 
+def test_neighbours_stay_exact_where_every_product_is_crowded(spark):
+    random = Random(2)
+    baskets = [random.sample(range(60), random.choice([6, 9, 10])) for _ in range(5000)]
+    owns = np.zeros((len(baskets), 60), np.float32)
+    rows = [(customer, product) for customer, basket in enumerate(baskets) for product in basket]
+    owns[tuple(zip(*rows))] = 1
+    common = owns @ owns.T - np.diag(owns.sum(1))
+    similarity = common / (owns.sum(1) + owns.sum(1)[:, None] - common)
+    candidates = defaultdict(list)
+    for customer, other in np.argwhere(similarity >= 0.5).tolist():
+        candidates[customer].append((-similarity[customer, other], other))
+    found = NeighbourSearch().run(frame(spark, rows, "customer_id bigint, product_id bigint"))
+    assert rows_of(found, "customer_id", "rank", "neighbour_id") == best(candidates, 5) != []
+
+
+def test_profile_lists_have_the_length_asked_for(spark, awkward):
+    expected = run_twin("profile_recommendations", awkward).filter(pc.field("rank") <= 2)
+    assert_same(jobs.profile_recommendations(spark, awkward, length=2), expected)
+
+
 def test_family_thresholds_are_parameters(spark, make_source):
     bought = [(1, 10), (1, 11), (2, 11), (2, 12), (3, 12), (4, 13)]
     rows = sales(*((n, *purchase, 1, 1.0, "2024-01-01") for n, purchase in enumerate(bought)))
