@@ -3,4 +3,5 @@
 A copy or a late sale may arrive at any time, so no watermark could ever expire state. State is
 therefore kept in Parquet tables with a folder per micro-batch. A batch reads only earlier
 folders and replaces its own, so a batch that is run again after a failure counts once.
+Earlier sales and balances are looked up through sorted runs, so a batch does not scan them all.
 """

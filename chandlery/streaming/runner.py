@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chandlery.sources.lake import BatchTable, Lake
+from chandlery.sources.scratch import materialize
 from chandlery.sources.tables import Table
 
 REPLAY_BATCHES = 3
@@ -44,15 +45,15 @@ class Stream(ABC):
     def replay(self, rows: DataFrame, batches: int = REPLAY_BATCHES) -> None:
         """Stream the rows of a stored table, in order, that no earlier replay has delivered.
 
-        Each range of rows is written to an inbox in full before the stream is let at it.
+        A row that comes late is delivered whatever its place in the order. Each range of rows is
+        written to an inbox in full before the stream is let at it.
         """
         if batches < 1:
             raise ValueError(f"a replay needs at least one batch, not {batches}")
         inbox = BatchTable(self.lake, Table("inbox", self.source.columns))
         position = F.col(self.order)
-        delivered = inbox.read().agg(F.max(position)).first()[0]
-        if delivered is not None:
-            rows = rows.where(position > delivered)
+        if inbox.last_number() >= 0:
+            rows = materialize(rows.join(inbox.read(), self.order, "left_anti"))
         low, high = rows.agg(F.min(position), F.max(position)).first()
         # With nothing new, one empty range still lets a stopped stream finish.
         ranges = [(0, -1)] if low is None else _split(low, high, batches)

@@ -10,11 +10,13 @@ from chandlery.functions.measures import money_total, total
 from chandlery.functions.money import MONEY_TOTAL, to_money_total
 from chandlery.layers import gold, silver
 from chandlery.layers.tables import FACT_SALES
-from chandlery.operators.joins import absent_from
+from chandlery.operators.joins import absent_from, lookup
 from chandlery.operators.ranking import running_totals
 from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
+from chandlery.sources.keyed_log import KeyedLog
 from chandlery.sources.lake import BatchTable, Lake
+from chandlery.sources.scratch import materialize, short_lived_scratch
 from chandlery.sources.tables import BRONZE_SALES, Table
 from chandlery.streaming.runner import Stream
 
@@ -34,7 +36,8 @@ DAILY_REVENUE = Table(
         "n_late": "bigint",
     },
 )
-BALANCES = Table("balances", {"product_id": "bigint", "profit": MONEY_TOTAL})
+# What each batch adds to the balances and alert counts of the products that it concerns.
+BALANCES = Table("balances", {"product_id": "bigint", "profit": MONEY_TOTAL, "n_alerts": "bigint"})
 LOSS_ALERTS = Table(
     "loss_alerts",
     {
@@ -58,6 +61,7 @@ class SalesStream(Stream):
         super().__init__(lake)
         columns = {name: _STREAMED[name] for name in self.kept_columns}
         self.sales = BatchTable(lake, Table("sales", columns))
+        self.sale_ids = KeyedLog(lake, self.sales, "sale_id")
         self.undated = BatchTable(lake, UNDATED_SALES)
 
     @abstractmethod
@@ -69,13 +73,14 @@ class SalesStream(Stream):
 
     def process(self, batch: DataFrame, number: int) -> None:
         arrived = silver.clean_sales(batch, keep=tuple(_ARRIVAL))
-        stored = self.sales.read(before=number)
-        new = absent_from(arrived, stored, "sale_id", batch.selectExpr("id AS sale_id"))
+        offered = batch.selectExpr("id AS sale_id")
+        new = absent_from(arrived, self.sale_ids.read(number, offered), "sale_id", offered)
         concurrently(
             batch.sparkSession,
             lambda: self.follow_up(self.sales.write(number, self.enrich(new)), number),
             lambda: self.undated.write(number, silver.undated_sales(batch)),
         )
+        self.sale_ids.merge(number)
 
 
 class FactStream(SalesStream):
@@ -124,26 +129,34 @@ class LossAlertStream(SalesStream):
         super().__init__(lake)
         self.costs = costs
         self.balances = BatchTable(lake, BALANCES)
+        self.totals = KeyedLog(lake, self.balances, "product_id", sums=("profit", "n_alerts"))
         self.alerts = BatchTable(lake, LOSS_ALERTS)
 
     def enrich(self, sales: DataFrame) -> DataFrame:
         return gold.with_profit(sales, self.costs)
 
     def follow_up(self, sales: DataFrame, number: int) -> None:
-        # An opening balance has no row number, so it sorts before its product's sales.
-        entries = union_all([self.balances.batch(number - 1), sales.dropna()])
-        closing = entries.groupBy("product_id").agg(*named(profit=money_total("profit")))
-        concurrently(
-            sales.sparkSession,
-            lambda: self.balances.write(number, closing),
-            lambda: self.alerts.write(number, self._alerts(entries, number)),
-        )
-
-    def _alerts(self, entries: DataFrame, number: int) -> DataFrame:
-        balances = running_totals(entries, ["row_no"], by=["product_id"], balance="profit")
-        turns = balances.where("sale_id IS NOT NULL AND balance < 0 AND balance - profit >= 0")
-        earlier = self.alerts.read(before=number).groupBy("product_id").count()
-        place = "row_number() OVER (PARTITION BY product_id ORDER BY row_no)"
-        return turns.join(earlier, "product_id", "left").withColumns(
-            computed(alert_no=f"coalesce(count, 0) + {place}", balance=to_money_total("balance"))
-        )
+        sales = sales.dropna()
+        products = sales.select("product_id").distinct()
+        opening = lookup(self.totals.read(number, products), products, "product_id", "left_semi")
+        with short_lived_scratch(sales.sparkSession):
+            alerts = self.alerts.write(number, _alerts(_per_product(opening), sales))
+        raised = alerts.selectExpr("product_id", "1 AS n_alerts")
+        self.balances.write(number, _per_product(union_all([sales, raised])))
+        self.totals.merge(number)
+
+
+def _per_product(rows: DataFrame) -> DataFrame:
+    sums = named(profit=money_total("profit"), n_alerts=total("n_alerts"))
+    return rows.groupBy("product_id").agg(*sums)
+
+
+def _alerts(opening: DataFrame, sales: DataFrame) -> DataFrame:
+    """Balances and alert numbers are both running totals, so a hot product is split among tasks."""
+    # An opening row has no row number, so it sorts before its product's sales.
+    entries = union_all([opening, sales])
+    balances = running_totals(entries, ["row_no"], by=["product_id"], balance="profit")
+    turns = materialize(balances.where("sale_id IS NULL OR balance < 0 AND balance - profit >= 0"))
+    numbered = running_totals(turns, ["row_no"], by=["product_id"], alert_no="coalesce(n_alerts, 1)")
+    alerts = numbered.where("sale_id IS NOT NULL")
+    return alerts.withColumns(computed(balance=to_money_total("balance")))

@@ -1,11 +1,15 @@
 """Streams give the batch result for any batch size, and after a stop at any write."""
 
+from pathlib import Path
+
 import pytest
 
 from chandlery.ingest import feeds
 from chandlery.layers.model import Layers
+from chandlery.sources import keyed_log
 from chandlery.sources.lake import BatchTable, Lake
-from chandlery.sources.tables import BRONZE_SALES
+from chandlery.sources.scratch import shared_folder
+from chandlery.sources.tables import BRONZE_SALES, Table
 from chandlery.streaming import jobs
 from chandlery.streaming.sales import LossAlertStream
 from tests.awkward import awkward_tables
@@ -33,8 +37,8 @@ def test_a_stopped_stream_resumes(spark, awkward, target, job, table_name, after
     assert_same(job(spark, awkward, target, batches=1), run_twin(job.__name__, awkward))
 
 
-def test_a_second_replay_takes_in_only_new_files(spark, awkward, make_source, target):
-    earlier = make_source(landing_files=awkward_tables()["landing_files"][:50])
+def test_a_second_replay_takes_in_new_and_late_files_once(spark, awkward, make_source, target):
+    earlier = make_source(landing_files=awkward_tables()["landing_files"][:100:2])
     for source in (earlier, awkward, awkward):
         report = jobs.stream_file_ingest(spark, source, target, batches=1)
     assert_same(report, run_twin("stream_file_ingest", awkward))
@@ -70,3 +74,28 @@ def test_a_running_stream_alerts_as_sales_arrive(spark, make_source, tmp_path):
     finally:
         query.stop()
     assert rows_of(stream.undated.read(), "row_no", "reason") == [(1, "unreadable_date")]
+
+
+def test_alerts_survive_merged_runs_and_leave_no_scratch(spark, awkward, target, monkeypatch):
+    monkeypatch.setattr(keyed_log, "MERGED_AT_ONCE", 2)
+    stream = LossAlertStream(Lake(spark, target), Layers(spark, awkward).costs)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    stream.replay(Lake(spark, awkward).read(BRONZE_SALES), batches=5)
+    assert set(shared.iterdir()) == before
+    assert_same(stream.alerts.read(), run_twin("stream_loss_alerts", awkward))
+
+
+def test_a_small_late_batch_reads_only_part_of_the_store(spark, target):
+    lake = Lake(spark, target)
+    batches = BatchTable(lake, Table("ids", {"id": "bigint"}))
+    log = keyed_log.KeyedLog(lake, batches, "id")
+    for number in range(9):
+        batches.write(number, spark.range(100_000 * number, 100_000 * (number + 1), 1, 1))
+        log.merge(number)
+    found = log.read(9, spark.sql("VALUES (5L), (654321L), (-1L) AS late(id)"))
+    assert sorted(found.toArrow()["id"].to_pylist()) == [5, 654_321]
+    assert len({Path(path).parent for path in found.inputFiles()}) == 2
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    read = (scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+    assert sum(read) < 90_000
