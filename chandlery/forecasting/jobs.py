@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from chandlery.costing.landed import landed_costs
-from chandlery.forecasting import seasonal, stock, trend
+from chandlery.forecasting import demand, seasonal, stock, trend
 from chandlery.forecasting.series import monthly_series
 from chandlery.layers.model import Layers
 from chandlery.layers.tables import DIM_CUSTOMERS, SILVER_PRODUCTS
@@ -17,6 +17,7 @@ from chandlery.warehouse.model import BackOffice
 
 FORECAST_REPORT = Table("forecast_report")
 SEASONAL_FORECAST = Table("seasonal_forecast")
+DEMAND_FORECAST = Table("demand_forecast")
 
 PER_PRODUCT = ("product_id",)
 
@@ -113,6 +114,30 @@ def seasonal_forecast_model(
     return Lake(spark, target).write(SEASONAL_FORECAST, tested, audit)
 
 
+def product_demand_model(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    horizon: int = demand.HORIZON,
+    hold_out: bool = True,
+) -> DataFrame:
+    """Forecast each product's units for three months; report its error and the moving average's.
+
+    Without `hold_out` those are the months after the latest sale, for purchasing to act on.
+    """
+    forecast = demand.demand_forecast(Layers(spark, source).sales, horizon, hold_out)
+    audit = Observation()
+    tested = observe(
+        forecast,
+        audit,
+        model_error="sum(abs(forecast - actual))",
+        baseline_error="sum(abs(baseline - actual))",
+        model_squared_error="sum(pow(forecast - actual, 2))",
+        baseline_squared_error="sum(pow(baseline - actual, 2))",
+    )
+    return Lake(spark, target).write(DEMAND_FORECAST, tested, audit)
+
+
 def stock_cover(spark: SparkSession, source: str, months: int = stock.COVER_MONTHS) -> DataFrame:
     """Compare each product's stock with its recent demand to show what must be bought."""
     office = BackOffice(spark, source)

@@ -11,17 +11,19 @@ from chandlery.forecasting.series import (
     whole_series,
     with_future,
     with_line,
+    with_positions,
     without_gaps,
 )
 from chandlery.functions import literal, named, over
-from chandlery.functions.measures import money_total, only_if, ratio
+from chandlery.functions.measures import money_total, only_if, or_zero, ratio
 from chandlery.sources.scratch import materialize
 
 TEST_MONTHS = 6
 
-# The seasonal model learns from this many months, each counting this much less than the next.
-TRAINING_MONTHS = 36
+# Every month is learnt from, each counting this much less than the next: in a series' share, and
+# in the company's trend and seasons.
 MONTHLY_DECAY = 0.9
+COMPANY_DECAY = 0.98
 
 
 def decompose(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -64,21 +66,33 @@ def seasonal_forecast(history: DataFrame, by: Sequence[str], horizon: int) -> Da
     return (
         with_future(with_line(history, by), horizon)
         # The curve has one row per training or forecast month.
-        .join(F.broadcast(_company_curve(history, horizon)), "month", "left")
+        .join(F.broadcast(company_curve(history, horizon)), "month", "left")
         .selectExpr("*", f"{line_at()} AS baseline", f"greatest({share} * curve, 0) AS forecast")
         .where("ahead > 0")
         .select(*by, "month", "baseline", "forecast")
     )
 
 
-def _company_curve(history: DataFrame, horizon: int) -> DataFrame:
+def company_curve(history: DataFrame, horizon: int) -> DataFrame:
     """The trend of the summed series times its month-of-year factors, observed and ahead."""
     company = history.groupBy("month").agg(*named(actual=money_total("actual")))
-    recent = company.orderBy(F.desc("month")).limit(TRAINING_MONTHS)
-    line = f"greatest({line_at()}, 0)"
+    weight = f"pow({literal(COMPANY_DECAY)}, n - 1 - position) AS weight"
+
+    def mean(value: str) -> str:
+        return f"(sum(weight * {value}) {whole_series(())} / sum(weight) {whole_series(())})"
+
+    slope = ratio(mean("(position - middle) * actual"), mean("pow(position - middle, 2)"))
+    fitted = (
+        with_positions(company, ())
+        .selectExpr("*", weight)
+        .selectExpr("*", f"{mean('position')} AS middle", f"{mean('actual')} AS level")
+        .selectExpr("*", f"{or_zero(slope)} AS slope")
+    )
+    line = "greatest(level + slope * (position - middle), 0)"
     same_month = "OVER (PARTITION BY month(month))"
-    factor = ratio(f"sum(actual) {same_month}", f"sum(if(ahead = 0, {line}, 0)) {same_month}")
-    continued = with_future(with_line(recent, ()), horizon)
+    expected = f"sum(if(ahead = 0, weight * {line}, 0)) {same_month}"
+    factor = ratio(f"sum(weight * actual) {same_month}", expected)
+    continued = with_future(fitted, horizon)
     return continued.selectExpr("month", f"{line} * coalesce({factor}, 1) AS curve")
 
 

@@ -1,6 +1,5 @@
-"""Customer models learnt with MLlib: churn and segments.
+"""Customer models: churn and segments.
 
-Both learn from a grid over their few features, each cell weighted by its customers. Spark fills
-the grid in one pass, and its size does not grow with the data, so training costs the same for a
-thousand customers as for a billion and always gives the same model.
+Both are fitted on all customers by repeated Spark aggregations. Sums are taken as decimals, which
+add up the same in any order, so the same input gives the same model however it is partitioned.
 """

@@ -1,84 +1,70 @@
 """Predicting which customers will buy nothing in the coming days."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chandlery.functions import literal, literals, named
+from chandlery.functions import literals, named
+from chandlery.models.logistic import fit_logistic
+from chandlery.operators.ranking import running_totals
 from chandlery.sources.scratch import materialize
 
 HORIZON_DAYS = 90
 
-# Logarithms in steps of a quarter. Idle time enters twice, since its effect is not linear.
-_N_SALES, _TENURE, _IDLE = (
-    f"rint(log1p({name}) * 4) / 4" for name in ("n_sales", "tenure_days", "idle_days")
-)
-_FEATURES = (_N_SALES, _TENURE, _IDLE, f"pow({_IDLE}, 2)")
 
+def snapshots(days: DataFrame, cutoffs: Iterable[int]) -> DataFrame:
+    """What was known of each customer at each `cutoff`, and the `wait` until they bought again.
 
-def snapshots(sales: DataFrame, backs: Sequence[int], horizon: int = HORIZON_DAYS) -> DataFrame:
-    """What was known of each customer at some cutoffs, and whether they then `churned`.
-
-    A cutoff lies `back` horizons before the latest sale. At 0 the outcome is still open.
+    `days` has each customer's `n_sales` per `day`; days and cutoffs count from 1970.
     """
-    dated = materialize(sales.select("customer_id", "sale_date"))
-    ages = (
-        dated.where("customer_id IS NOT NULL")
-        .withColumn("age", F.datediff(dated.selectExpr("max(sale_date)").scalar(), "sale_date"))
-        # Every cutoff lies on a period's edge, so sales can be summed per period first.
-        .groupBy("customer_id", *named(period=f"least(age DIV {horizon}, {max(backs)})"))
-        .agg(*named(n="count(*)", newest="min(age)", oldest="max(age)"))
-    )
     known = named(
-        n_sales="sum(if(period >= back, n, 0))",
-        idle_days=f"min(if(period >= back, newest, NULL)) - back * {horizon}",
-        tenure_days=f"max(oldest) - back * {horizon}",
-        churned="if(back > 0, NOT bool_or(period = back - 1), NULL)",
+        n_sales="sum(if(day <= cutoff, n_sales, 0))",
+        idle_days="cutoff - max(if(day <= cutoff, day, NULL))",
+        tenure_days="cutoff - min(day)",
+        wait="min(if(day > cutoff, day, NULL)) - cutoff",
     )
     return (
-        ages.selectExpr("*", f"explode(array({literals(backs)})) AS back")
-        .groupBy("customer_id", "back")
+        days.where("customer_id IS NOT NULL")
+        .selectExpr("*", f"explode(array({literals(sorted(set(cutoffs)))})) AS cutoff")
+        .groupBy("customer_id", "cutoff")
         .agg(*known)
         .where("n_sales > 0")
     )
 
 
-def learn_score(training: DataFrame) -> str:
-    """A logistic model of `churned`, as an expression that scores any snapshot.
-
-    Without both outcomes there is nothing to learn, and the score just grows with idle time.
-    """
-    cells = materialize(
-        training.groupBy(*named(point=f"array({', '.join(_FEATURES)})", label="double(churned)"))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions("point", "label")
-    )
-    lowest, highest = cells.selectExpr("min(label)", "max(label)").first()
-    if lowest == highest:
-        return f"idle_days / (idle_days + {HORIZON_DAYS})"
-    examples = cells.withColumn("features", array_to_vector(F.col("point")))
-    model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(examples)
-    terms = (f"{x} * {literal(float(weight))}" for x, weight in zip(_FEATURES, model.coefficients))
-    return f"1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)})))"
-
-
 def churn_scores(
     sales: DataFrame, horizon: int = HORIZON_DAYS, hold_out: bool = True
 ) -> DataFrame:
     """Each customer's probability of buying nothing for `horizon` days after a cutoff.
 
     The cutoff is the latest sale or, with `hold_out`, one horizon before it, so that the outcome
-    is known. The model learns from one horizon earlier still, whose outcomes end at the cutoff.
+    is known. The model learns from three earlier cutoffs, and from silences of half and all of
+    the time that has passed since, up to one horizon. The length of the silence is a feature, so
+    a history shorter than the horizon still teaches how the probability falls with it.
     """
-    back = int(hold_out)
-    known = materialize(snapshots(sales, [back, back + 1], horizon))
-    score = learn_score(known.where(f"back > {back}"))
-    return known.where(f"back = {back}").selectExpr(
-        "customer_id", "n_sales", "idle_days", "churned", f"{score} AS score"
+    by_day = sales.groupBy("customer_id", *named(day="unix_date(sale_date)"))
+    days = materialize(by_day.agg(*named(n_sales="count(*)")))
+    first, last = days.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
+    cutoff = last - horizon if hold_out else last
+    backs = (min((cutoff - first) * n // 4, math.ceil(horizon * (n + 2) / 3)) for n in (1, 2, 3))
+    known = materialize(snapshots(days, [cutoff, *(cutoff - max(back, 1) for back in backs)]))
+
+    spans = (f"least(ceil(({cutoff} - cutoff) / {parts}), {horizon})" for parts in (1, 2))
+    examples = known.where(f"cutoff < {cutoff}").selectExpr(
+        "*", f"explode(array({', '.join(spans)})) AS span"
+    )
+    features = [
+        "ln(n_sales)",
+        f"log1p(tenure_days / {horizon})",
+        f"log1p(idle_days / {horizon})",
+        f"ln(span / {horizon})",
+    ]
+    score = fit_logistic(examples, features, label="coalesce(wait > span, true)")
+    return (
+        known.where(f"cutoff = {cutoff}")
+        .selectExpr("*", f"{horizon} AS span", f"if({hold_out}, wait IS NULL, NULL) AS churned")
+        .selectExpr("customer_id", "n_sales", "idle_days", "churned", f"{score} AS score")
     )
 
 
@@ -86,15 +72,15 @@ def model_quality(scores: DataFrame) -> DataFrame:
     """One row that sets the model against ranking by idle days and against the best constant.
 
     The area under the ROC curve is how often a churner ranks above a stayer, ties counting half.
-    Its window runs over the distinct scores or idle days, which are grid cells or calendar days.
     """
     rankings = "stack(2, true, score, false, double(idle_days)) AS (model, x)"
     levels = (
         scores.selectExpr("churned", rankings)
         .groupBy("model", "x")
         .agg(*named(gone="double(count_if(churned))", kept="double(count_if(NOT churned))"))
-        .selectExpr("*", "sum(kept) OVER (PARTITION BY model ORDER BY x) - kept / 2 AS beaten")
     )
+    levels = running_totals(levels, ["x"], by=["model"], reached="kept")
+    levels = levels.selectExpr("*", "reached - kept / 2 AS beaten")
     gone, kept = "sum(if(model, gone, 0))", "sum(if(model, kept, 0))"
     squares = "sum(if(model, gone * pow(1 - x, 2) + kept * pow(x, 2), 0))"
     return levels.agg(

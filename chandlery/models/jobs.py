@@ -41,6 +41,6 @@ def customer_segments(
     """Learn customer segments from recency, frequency and value; write their sizes and centres."""
     customers = activity(Layers(spark, source).sales).drop("first_date", "last_date")
     lake = Lake(spark, target)
-    segmented = lake.write(CUSTOMER_SEGMENTS, segments.segment_customers(customers, n_segments))
+    segmented = segments.segment_customers(customers, n_segments)
     lake.write(SEGMENT_PROFILES, segments.segment_profiles(segmented))
-    return segmented
+    return lake.write(CUSTOMER_SEGMENTS, segmented.drop(*segments.COORDINATES))

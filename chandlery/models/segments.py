@@ -1,72 +1,86 @@
-"""Customer segments by k-means on recency, frequency and value."""
+"""Customer segments by k-means on recency, frequency and value.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+The start is not random: the most scattered group is halved along its main axis until there are
+enough groups (Su and Dy, 2007). Lloyd's iteration then runs over all customers.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chandlery.functions import literal, named
-from chandlery.functions.measures import mean
+from chandlery.functions import computed, literal, named
+from chandlery.functions.measures import mean, steady_sum
 from chandlery.sources.scratch import materialize
 
 N_SEGMENTS = 5
+MAX_PASSES = 100
+# The iteration ends once no more than this share of the customers change segment.
+SETTLED_SHARE = 0.01
 
 _MEASURES = ("n_sales", "net", "idle_days")
+COORDINATES = tuple(f"z_{name}" for name in _MEASURES)
+
+
+def segment_customers(customers: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame:
+    """Add each customer's `COORDINATES` and `segment`, numbered from the most valuable.
+
+    `customers` has `n_sales`, `net` and `idle_days`, and is read twice.
+    """
+    points = materialize(customers.withColumns(computed(**_standardised(customers))))
+    centres, before = np.zeros((1, len(COORDINATES))), "0"
+    for _ in range(MAX_PASSES + n_segments):
+        sizes, moved, means, scatters = _groups(points, _nearest(centres), before)
+        if not len(sizes):
+            break
+        before, centres = _nearest(centres), means
+        spreads, axes = np.linalg.eigh(scatters)
+        widest = spreads[:, -1].argmax()
+        deviation = np.sqrt(max(spreads[widest, -1], 0) / sizes[widest])
+        if len(centres) < n_segments and deviation > 1e-7:
+            offset = deviation / 2 * axes[widest, :, -1]
+            halves = [means[widest] - offset, means[widest] + offset]
+            centres = np.vstack([np.delete(means, widest, 0), *halves])
+        elif moved.sum() <= SETTLED_SHARE * sizes.sum():
+            break
+    by_value = centres[np.argsort(-centres[:, _MEASURES.index("net")], kind="stable")]
+    return points.withColumns(computed(segment=_nearest(by_value)))
+
 
-# Cell widths in standard deviations. Finer ones serve only where customers are tightly bunched.
-_CELL_WIDTHS = [0.2 / 8**refinement for refinement in range(8)]
+def segment_profiles(segmented: DataFrame) -> DataFrame:
+    """Each segment's size, its `centre` in standardised logarithms, and its plain means."""
+    centre = {f"centre_{name}": f"avg({z})" for name, z in zip(_MEASURES, COORDINATES)}
+    means = {f"mean_{name}": mean(name) for name in _MEASURES}
+    return segmented.groupBy("segment").agg(*named(n_customers="count(*)", **centre, **means))
 
 
-def _standardised(customers: DataFrame) -> list[str]:
+def _standardised(customers: DataFrame) -> dict[str, str]:
     """The logarithms of the three measures, scaled to mean 0 and deviation 1; 0 if constant."""
     logs = [f"log1p(greatest(double({name}), 0))" for name in _MEASURES]
     figures = (f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in logs)
-    scales = customers.selectExpr(*figures)
-    return [
-        f"({x} - {literal(centre)}) / {literal(deviation)}" if varies else "double(0)"
-        for x, (centre, deviation, varies) in zip(logs, scales.first())
-    ]
-
-
-def _grid(customers: DataFrame, point: list[str], min_cells: int) -> DataFrame:
-    """The occupied cells, in a fixed order, each with its customers' mean point and number."""
-    centre = ", ".join(f"round(avg({x}), 9)" for x in point)
-    for width in _CELL_WIDTHS:
-        cell = ", ".join(f"floor({x} / {literal(width)})" for x in point)
-        cells = materialize(
-            customers.groupBy(*named(cell=f"array({cell})"))
-            .agg(*named(centre=f"array({centre})", weight="count(*)"))
-            .repartition(1)
-            .sortWithinPartitions("cell")
-        )
-        n_cells, fullest = cells.selectExpr("count(*)", "max(weight)").first()
-        if n_cells >= min_cells or fullest == 1:
-            break
-    return cells
+    scales = customers.selectExpr(*figures).first()
+    return {
+        name: f"({x} - {literal(centre)}) / {literal(deviation)}" if varies else "double(0)"
+        for name, x, (centre, deviation, varies) in zip(COORDINATES, logs, scales)
+    }
 
 
-def segment_customers(customers: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame:
-    """Add each customer's `segment`: that of the nearest centre, numbered from the most valuable.
-
-    `customers` has `n_sales`, `net` and `idle_days`, and is read several times.
-    """
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(1))
-    point = _standardised(customers)
-    cells = _grid(customers, point, min_cells=4 * n_segments)
-    examples = cells.select(array_to_vector(F.col("centre")).alias("features"), "weight")
-    model = KMeans(k=n_segments, weightCol="weight", seed=1, maxIter=100, tol=0.015).fit(examples)
-    centres = sorted(model.clusterCenters(), key=lambda centre: -centre[_MEASURES.index("net")])
+def _nearest(centres: np.ndarray) -> str:
+    """SQL for the number, from 1, of the centre nearest to a customer."""
     distances = ", ".join(
-        " + ".join(f"pow({x} - {literal(float(c))}, 2)" for x, c in zip(point, centre))
+        " + ".join(f"pow({z} - {literal(float(c))}, 2)" for z, c in zip(COORDINATES, centre))
         for centre in centres
     )
-    return customers.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        "* EXCEPT (distances)", "int(array_position(distances, array_min(distances))) AS segment"
-    )
+    return f"int(array_position(array({distances}), array_min(array({distances}))))"
 
 
-def segment_profiles(segmented: DataFrame) -> DataFrame:
-    """Each segment's size and its centre, given as the mean sales, revenue and idle days."""
-    means = {f"mean_{name}": mean(name) for name in _MEASURES}
-    return segmented.groupBy("segment").agg(*named(n_customers="count(*)", **means))
+def _groups(points: DataFrame, group: str, before: str) -> tuple[np.ndarray, ...]:
+    """Per group that has customers: how many, how many are new, their mean and scatter matrix."""
+    size = len(COORDINATES)
+    terms = [*COORDINATES, *(f"{a} * {b}" for a in COORDINATES for b in COORDINATES)]
+    sums = ", ".join(["count(*)", f"count_if(own <> {before})", *map(steady_sum, terms)])
+    grouped = points.withColumns(computed(own=group)).groupBy("own")
+    rows = sorted(grouped.agg(*named(sums=f"array({sums})")).collect())
+    table = np.array([row.sums for row in rows]).reshape(-1, 2 + len(terms))
+    sizes, totals = table[:, 0], table[:, 2 : 2 + size]
+    means = totals / sizes[:, None]
+    scatters = table[:, 2 + size :].reshape(-1, size, size) - totals[:, :, None] * means[:, None]
+    return sizes, table[:, 1], means, scatters

@@ -3,7 +3,7 @@
 import math
 import shutil
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,11 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from chandlery.forecasting import jobs as forecasting
+from chandlery.forecasting.seasonal import seasonal_forecast
+from chandlery.layers.model import Layers
+from chandlery.models import churn
 from chandlery.models.jobs import SEGMENT_PROFILES, churn_scores, customer_segments
+from chandlery.recommend.collaborative import Recommender
 from chandlery.recommend.jobs import collaborative_recommendations
 from chandlery.sources.lake import Lake
 from tests.compare import assert_same, rows_of, run_twin
-from tests.tables import audit_of, sales
+from tests.tables import audit_of, frame, sales
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +82,15 @@ def test_churn_scores_beat_the_baselines(spark, larger_sample, other_future, sol
     assert blind == [(row[0], row[4]) for row in rows]
 
 
+@pytest.mark.parametrize("first_day", [date(2024, 6, 25), date(2024, 9, 1)])
+def test_churn_scores_keep_their_bounds_on_short_histories(spark, larger_sample, first_day):
+    sales = Layers(spark, str(Path(larger_sample).with_name("sf0.1"))).sales
+    scores = churn.churn_scores(sales.where(sales.sale_date >= first_day))
+    quality = churn.model_quality(scores).first()
+    assert quality.model_auc > quality.idle_days_auc
+    assert quality.model_squared_error < quality.constant_squared_error
+
+
 def test_churn_can_be_scored_up_to_the_latest_sale(spark, sample):
     scores = churn_scores(spark, sample, hold_out=False).collect()
     assert min(row.idle_days for row in scores) == 0
@@ -96,6 +109,8 @@ def test_segments_are_compact_and_repeatable(spark, larger_sample, configure, ta
 
     profiles = Lake(spark, target).read(SEGMENT_PROFILES)
     assert rows_of(profiles, "segment", "n_customers") == sorted(Counter(segments).items())
+    reported = rows_of(profiles, "segment", "centre_n_sales", "centre_net", "centre_idle_days")
+    assert np.array(reported)[:, 1:] == pytest.approx(centres)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert rows_of(customer_segments(spark, larger_sample)) == rows
 
@@ -154,6 +169,40 @@ def test_personal_lists_can_learn_from_all_sales(spark, make_source):
     assert linked == pytest.approx(2 / 6 + (2 - 3 * 2 / 6) / (3 + 5))
 
 
+def test_every_link_votes_and_every_candidate_has_its_popularity(spark):
+    baskets = {1: [0, 50, 51], 2: range(20), 3: range(20)} | dict.fromkeys(range(4, 11), [60])
+    rows = [(customer, product) for customer, basket in baskets.items() for product in basket]
+    lists = Recommender(frame(spark, rows, "customer_id long, product_id long"), 20).personal_lists()
+    scores = dict(rows_of(lists.where("customer_id = 1"), "product_id", "score"))
+    linked = 2 / 10 + (2 - 3 * 2 / 10) / (3 + 5)
+    assert scores == pytest.approx({60: 7 / 10} | dict.fromkeys(range(1, 20), linked))
+
+
+def test_a_month_long_ago_still_informs_the_seasonal_forecast(spark):
+    def next_month(first):
+        months = [date(2020 + n // 12, n % 12 + 1, 1) for n in range(48)]
+        history = frame(spark, zip(months, [first] + [100] * 47), "month date, actual int")
+        return seasonal_forecast(history, (), 1).first().forecast
+
+    assert next_month(100) == pytest.approx(100)
+    assert next_month(200) > 110
+
+
+def test_the_demand_model_beats_the_moving_average(spark, larger_sample, other_future, target):
+    result = forecasting.product_demand_model(spark, larger_sample, target)
+    actual, baseline, forecast = np.array(rows_of(result, "actual", "baseline", "forecast")).T
+    errors = {
+        f"{name}_{kind}": (np.abs(values - actual) ** power).sum()
+        for name, values in {"model": forecast, "baseline": baseline}.items()
+        for kind, power in {"error": 1, "squared_error": 2}.items()
+    }
+    assert forecast.min() >= 0 and errors["model_error"] < 0.95 * errors["baseline_error"]
+    assert errors["model_squared_error"] < errors["baseline_squared_error"]
+    assert audit_of(target, "demand_forecast") == pytest.approx(errors)
+    blind = forecasting.product_demand_model(spark, other_future)
+    assert_same(blind.drop("actual"), result.drop("actual"))
+
+
 def test_the_seasonal_model_beats_the_line(spark, larger_sample, other_future, sold, target):
     series = defaultdict(Counter)
     for sale in sold:
