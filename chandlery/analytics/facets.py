@@ -1,7 +1,7 @@
 """The dashboard's cascading filters: each one offers only what the ones before it leave.
 
 A selection gives the chosen values by facet. A facet it leaves out selects every value, and a
-row with null in an enabled facet never passes.
+row with null in an enabled facet never passes. A facet whose column the rows lack is skipped.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -13,7 +13,7 @@ from chandlery.functions import literal, literals, named, quoted
 from chandlery.functions.measures import money_total, only_if, total
 from chandlery.operators.reshape import one_row_each, with_row
 
-FACETS = ("year", "month", "channel", "category", "state")
+FACETS = ("year", "month", "channel", "category", "segment", "state")
 
 Selection = Mapping[str, Collection[object]]
 
@@ -22,24 +22,24 @@ def filtered_rows(
     frame: DataFrame, selection: Selection, facets: Sequence[str] = FACETS
 ) -> DataFrame:
     """The rows that pass all enabled facets."""
-    return frame.where(_passed_before(selection, facets)[-1])
+    return frame.where(cascade(frame, selection, facets)[1])
 
 
 def offered_values(
     frame: DataFrame, selection: Selection, facets: Sequence[str] = FACETS
 ) -> DataFrame:
     """Each facet's values with their rows and revenue, and a 'result' row for what passes all."""
-    *reached, passed = _passed_before(selection, facets)
+    reached, passed = cascade(frame, selection, facets)
     offers = [
         {
             "facet": literal(facet),
             "value": only_if(still_in, f"string({quoted(facet)})"),
             "selected": _selected(facet, selection),
         }
-        for facet, still_in in zip(facets, reached)
+        for facet, still_in in reached.items()
     ]
     offers.append({"facet": "'result'", "value": only_if(passed, "'all'"), "selected": "true"})
-    cells = frame.groupBy(*facets).agg(*named(n_rows="count(*)", net="sum(net)"))
+    cells = frame.groupBy(*reached).agg(*named(n_rows="count(*)", net="sum(net)"))
     offered = cells.selectExpr(one_row_each(offers), "n_rows", "net").where("value IS NOT NULL")
     return (
         with_row(offered, facet="result", value="all", selected=True)
@@ -54,9 +54,20 @@ def _selected(facet: str, selection: Selection) -> str:
     return f"{quoted(facet)} IN ({literals(selection[facet])})" if selection[facet] else "false"
 
 
-def _passed_before(selection: Selection, facets: Sequence[str]) -> list[str]:
-    """Whether a row passes no facet yet, the first, the first two, and so on up to all."""
+def opening(selection: Selection | None, default: Selection, facets: Sequence[str]) -> Selection:
+    """The selection, or if there is none, as much of the default as concerns the enabled facets."""
+    if selection is not None:
+        return selection
+    return {facet: values for facet, values in default.items() if facet in facets}
+
+
+def cascade(
+    frame: DataFrame, selection: Selection, facets: Sequence[str]
+) -> tuple[dict[str, str], str]:
+    """By facet, whether a row passes all facets before it; and whether it passes them all."""
     if disabled := set(selection) - set(facets):
         raise ValueError(f"the selection names facets that are not enabled: {sorted(disabled)}")
-    tests = (_selected(facet, selection) for facet in facets)
-    return list(accumulate(tests, "{} AND {}".format, initial="true"))
+    present = [facet for facet in facets if facet in frame.columns]
+    tests = (_selected(facet, selection) for facet in present)
+    *reached, passed = accumulate(tests, "{} AND {}".format, initial="true")
+    return dict(zip(present, reached)), passed

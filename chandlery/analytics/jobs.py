@@ -10,6 +10,7 @@ from chandlery.layers.model import Layers
 from chandlery.operators.statistics import histograms
 from chandlery.sources.lake import Lake
 from chandlery.sources.tables import Table
+from chandlery.warehouse.model import BackOffice
 
 ANALYSIS_REPORT = Table("analysis_report")
 BUYER_SKETCHES = Table("buyer_sketches")
@@ -86,6 +87,12 @@ def loss_products(spark: SparkSession, source: str) -> DataFrame:
     return products.loss_products(layers.fact, layers.catalogue)
 
 
+def price_review(spark: SparkSession, source: str) -> DataFrame:
+    """Say why each loss-making product loses money, and at what list price it would break even."""
+    layers = Layers(spark, source)
+    return products.price_review(layers.fact, layers.catalogue, layers.costs)
+
+
 def product_rankings(
     spark: SparkSession,
     source: str,
@@ -149,12 +156,19 @@ def facet_filter(
     selection: facets.Selection | None = None,
     enabled: Sequence[str] = facets.FACETS,
     rows: bool = False,
+    warehouse: bool = False,
 ) -> DataFrame:
-    """List what each dashboard filter still offers or, if `rows`, the sales that pass them all."""
-    layers = Layers(spark, source)
-    frame = dashboard_frame(layers.fact, layers.customers, layers.products)
+    """List what each dashboard filter still offers or, if `rows`, the sales that pass them all.
+
+    With `warehouse` the filters run on its wide view, which alone has the segment facet.
+    """
+    if warehouse:
+        frame = BackOffice(spark, source).wide
+    else:
+        layers = Layers(spark, source)
+        frame = dashboard_frame(layers.fact, layers.customers, layers.products)
     answer = facets.filtered_rows if rows else facets.offered_values
-    return answer(frame, OPENING_SELECTION if selection is None else selection, enabled)
+    return answer(frame, facets.opening(selection, OPENING_SELECTION, enabled), enabled)
 
 
 def approx_distinct_customers(

@@ -10,13 +10,16 @@ from chandlery.functions.measures import (
     SALES_TOTALS,
     mean,
     money_total,
+    only_if,
     percent,
     ratio,
-    share_of_all,
+    total,
 )
-from chandlery.functions.money import to_money_total, total_margin_pct
+from chandlery.functions.money import to_money, to_money_total, total_margin_pct
 from chandlery.operators.ranking import ranked, top_k
 from chandlery.operators.reshape import one_row_each
+from chandlery.operators.shares import with_share
+from chandlery.sources.scratch import materialize
 
 # The criteria by which products can be ranked, and the total that each one stands for.
 RANKING_CRITERIA = {"receita": "net", "lucro": "profit", "volume": "quantity"}
@@ -76,6 +79,43 @@ def loss_products(fact: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def price_review(fact: DataFrame, catalogue: DataFrame, costs: DataFrame) -> DataFrame:
+    """The prices behind each of the `loss_products`, judged on its sales with units and revenue.
+
+    `break_even_price` is the list price, rounded up to cents, at which those sales would have
+    covered their cost with the same relative discounts.
+    """
+    is_paid = "quantity > 0 AND net > 0"
+    losing = _per_product(
+        fact,
+        units=total(only_if(is_paid, "quantity")),
+        paid=f"sum({only_if(is_paid, 'net')})",
+        n_below_cost=f"count_if({is_paid} AND profit < 0)",
+    ).where("profit < 0")
+    # In whole cents the quotient can be rounded up exactly.
+    price, cost, paid = (
+        f"CAST({name} * 100 AS decimal(38, 0))" for name in ("list_price", "unit_cost_brl", "paid")
+    )
+    needed = f"try_multiply({price} * {cost}, units)"
+    cents = f"try_divide({needed} - try_mod({needed}, {paid}), {paid})"
+    rounded_up = to_money(f"({cents} + int(try_mod({needed}, {paid}) > 0)) / 100")
+    cause = f"""CASE
+        WHEN list_price < unit_cost_brl THEN 'listed_below_cost'
+        WHEN {paid} < {cost} * units THEN 'sold_below_cost'
+        ELSE 'other'
+    END"""
+    priced = losing.join(catalogue, "product_id", "left").join(costs, "product_id", "left")
+    return priced.select(
+        *("product_id", "profit", "list_price", "unit_cost_brl", "units", "n_below_cost"),
+        *named(
+            avg_price=ratio("paid", "units"),
+            increase_pct=percent(f"{cost} * units - {paid}", paid),
+            break_even_price=only_if("list_price > 0 AND unit_cost_brl > 0", rounded_up),
+            cause=cause,
+        ),
+    )
+
+
 def product_rankings(
     fact: DataFrame,
     catalogue: DataFrame,
@@ -100,10 +140,10 @@ def category_performance(fact: DataFrame, catalogue: DataFrame) -> DataFrame:
         margin_pct=percent("sum(profit)", "sum(net)"),
         avg_margin_pct=ratio("sum(margins)", "sum(n_margins)"),
     )
-    return (
+    categories = (
         _per_product(fact, margins="sum(margin_pct)", n_margins="count(margin_pct)")
         .join(catalogue, "product_id")
         .groupBy("category")
         .agg(*figures)
-        .withColumns(computed(share_pct=share_of_all("net")))
     )
+    return with_share(materialize(categories), "net", "share_pct")

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.analytics.jobs import analysis_report
 from chandlery.forecasting.jobs import forecast_report
+from chandlery.functions import named
 from chandlery.incremental.tables import open_for_update
 from chandlery.ingest import feeds
 from chandlery.ingest.load import ingest_all
 from chandlery.layers import gold, tables
 from chandlery.layers.build import Bronze, write_layers
 from chandlery.layers.silver import EXCHANGE_RATE
-from chandlery.operators.reshape import union_all
+from chandlery.operators.reshape import constant_rows, union_all
 from chandlery.recommend.jobs import recommendation_report
 from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
@@ -60,10 +61,13 @@ def staged_run(
         *(("transformation", table.name, rows) for table, rows in layers.items()),
         *((name, job.__name__, rows) for (name, job), rows in zip(chosen.items(), reports)),
     ]
-    return union_all(
-        rows.selectExpr(f"'{name}' AS stage", f"'{output}' AS output", "count(*) AS n_rows")
+    # One aggregation counts them all, and reads nothing but the Parquet footers.
+    listed = constant_rows(spark, ({"stage": name, "output": output} for name, output, _ in outputs))
+    tagged = (
+        rows.selectExpr(f"'{name}' AS stage", f"'{output}' AS output", "1 AS one")
         for name, output, rows in outputs
     )
+    return union_all([*tagged, listed]).groupBy("stage", "output").agg(*named(n_rows="count(one)"))
 
 
 def files_to_gold(

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from chandlery.functions import cleaning, dates, named
 from chandlery.functions.money import margin_pct
 from chandlery.functions.text import fold, trim
+from chandlery.operators.ranking import ranked
 from chandlery.operators.reshape import constant_rows, union_all
+from chandlery.sources.scratch import materialize
 
 # What a new warehouse starts with.
 PRESET_YEARS = (2023, 2024)
@@ -48,17 +50,19 @@ def new_channels(export: DataFrame, known: DataFrame) -> DataFrame:
         constant_rows(export.sparkSession, presets),
         spellings.selectExpr(f"{cleaning.canonical_channel('canal_venda')} AS channel"),
     ]
-    # These windows see one row per channel, so they are as small as the dimension.
-    next_id = "max(id) OVER () + row_number() OVER (ORDER BY id NULLS FIRST, channel)"
-    return (
+    channels = materialize(
         union_all(mentions)
         .groupBy("channel")
         .agg(*named(id="max(channel_id)", known="max(known)", mentions="count(channel)"))
         # Filtering on the count, not the name, keeps Spark from cleaning every single line.
         .where("mentions > 0")
-        .selectExpr("*", f"coalesce(id, {next_id}) AS channel_id")
-        .where("known IS NULL")
-        .selectExpr("channel", "channel_id", "id IS NOT NULL AS preset")
+    )
+    return (
+        ranked(channels.where("known IS NULL"), ["id", "channel"])
+        .withColumn("highest", channels.selectExpr("max(id)").scalar())
+        .selectExpr(
+            "channel", "coalesce(id, int(highest + rank)) AS channel_id", "id IS NOT NULL AS preset"
+        )
     )
 
 

@@ -5,11 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chandlery.analytics import facets
 from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
 from chandlery.sources.scratch import materialize
 from chandlery.sources.tables import Table
+from chandlery.warehouse import customer_page as page
 from chandlery.warehouse import measures
 from chandlery.warehouse.lines import completed
 from chandlery.warehouse.load import Warehouse
@@ -105,6 +107,19 @@ def slicer_cube(spark: SparkSession, source: str, target: str | None = None) ->
     return Lake(spark, target).write(SLICER_CUBE, cube)
 
 
+def customer_page(
+    spark: SparkSession,
+    source: str,
+    selection: facets.Selection | None = None,
+    enabled: Sequence[str] = facets.FACETS,
+    rows: bool = False,
+) -> DataFrame:
+    """Serve the dashboard's customer page under its filters or, if `rows`, the lines that pass."""
+    answer = facets.filtered_rows if rows else page.customer_page
+    chosen = facets.opening(selection, page.OPENING_SELECTION, enabled)
+    return answer(BackOffice(spark, source).wide, chosen, enabled)
+
+
 def cancellation_stats(spark: SparkSession, source: str) -> DataFrame:
     """Measure cancelled and returned orders and the revenue lost to them."""
     return measures.cancellation_stats(BackOffice(spark, source).lines)

@@ -52,7 +52,6 @@ class Warehouse:
         self.load_lines()
         query = tables.WIDE_VIEW_QUERY.format(
             lines=self._name(tables.FACT_LINES),
-            calendar=self._name(tables.DIM_DATE),
             customers=self._name(tables.DIM_CUSTOMERS),
             products=self._name(tables.DIM_PRODUCTS),
         )

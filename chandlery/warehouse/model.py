@@ -17,13 +17,6 @@ class BackOffice:
     def __init__(self, spark: SparkSession, source: str):
         self.lake = Lake(spark, source)
 
-    @cached_property
-    def calendar(self) -> DataFrame:
-        """The calendar dimension."""
-        return self.lake.read_or(
-            tables.DIM_DATE, lambda: dimensions.calendar(self.lake.read(sources.ERP_ORDER_LINES))
-        )
-
     @cached_property
     def customers(self) -> DataFrame:
         """The customer dimension."""
@@ -55,7 +48,6 @@ class BackOffice:
         return self.lake.spark.sql(
             tables.WIDE_VIEW_QUERY,
             lines=self.lines,
-            calendar=self.calendar,
             customers=splittable(self.customers),
             products=splittable(self.products),
         )

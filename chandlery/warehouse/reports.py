@@ -1,5 +1,6 @@
 """The thirteen standard reports over the completed lines of the wide view."""
 
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from chandlery.functions import computed, literal, named
 from chandlery.functions.dates import year_month
-from chandlery.functions.measures import mean, percent_change, share_of_all
+from chandlery.functions.measures import percent_change, ratio
+from chandlery.functions.money import to_money_total
 from chandlery.operators.distinct import distinct_counts, overlapping_distinct_counts
 from chandlery.operators.ranking import top_k
-from chandlery.operators.reshape import constant_rows, one_row_each, side_by_side
+from chandlery.operators.reshape import constant_rows, one_row_each, side_by_side, union_all
+from chandlery.operators.shares import with_share
 from chandlery.sources.scratch import materialize
 
 
@@ -24,6 +27,10 @@ class Grouping:
     label2: str = "NULL"
     name: str = "NULL"
 
+    def reads(self, column: str) -> bool:
+        """Whether the grouping looks at a column of the lines."""
+        return any(column in re.findall(r"\w+", sql) for sql in vars(self).values())
+
 
 @dataclass(frozen=True)
 class Report:
@@ -47,16 +54,20 @@ def _with_change(months: DataFrame) -> DataFrame:
 
 
 def _with_share(groups: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
-    return groups.withColumns(computed(pct=share_of_all("net", *within)))
+    return with_share(groups, "net", "pct", within)
 
 
 _GROUP = ("number", "label", "label2")
 _IDS = {"n_orders": "order_id", "n_customers": "customer_id", "n_products": "product_id"}
 
-# All that the groupings other than by product and by customer look at.
-_ATTRIBUTES = (
-    "year", "month", "weekday_name", "high_season", "channel", "category", "state", "segment",
-)
+_SUMS = {
+    "quantity": "sum(quantity)",
+    "net": "sum(net)",
+    "profit": "sum(profit)",
+    "margins": "sum(margin_pct)",
+    "n_nets": "count(net)",
+    "n_margins": "count(margin_pct)",
+}
 
 _EVERYTHING = Grouping("'all'")
 _PRODUCT = Grouping("product_id", name="product_name")
@@ -98,7 +109,18 @@ def run_reports(lines: DataFrame, names: Iterable[str] = REPORTS) -> dict[str, D
 
 
 def _sum_groups(lines: DataFrame, groupings: list[Grouping]) -> DataFrame:
-    """The figures of every group, with the `number` of its grouping."""
+    """The figures of every group, with the `number` of its grouping.
+
+    The view behind the lines is evaluated once, for just the columns that the groupings need.
+    """
+    by_id = [grouping for grouping in groupings if grouping in (_PRODUCT, _CUSTOMER)]
+    broad = [grouping for grouping in groupings if grouping not in by_id]
+    attributes, names = (
+        [column for column in lines.columns if any(grouping.reads(column) for grouping in chosen)]
+        for chosen in (broad, by_id)
+    )
+    needed = {*attributes, *names, *_IDS.values(), "quantity", "net", "profit", "margin_pct"}
+    lines = materialize(lines.select(*sorted(needed)))
 
     def into(chosen: list[Grouping], rows: DataFrame) -> DataFrame:
         memberships = (
@@ -108,22 +130,28 @@ def _sum_groups(lines: DataFrame, groupings: list[Grouping]) -> DataFrame:
         )
         return rows.selectExpr("*", one_row_each(memberships))
 
-    counts = []
-    if by_id := [grouping for grouping in groupings if grouping in (_PRODUCT, _CUSTOMER)]:
+    def summed(rows: DataFrame) -> DataFrame:
+        figures = named(
+            quantity="sum(quantity)",
+            net=to_money_total("sum(net)"),
+            profit=to_money_total("sum(profit)"),
+            avg_ticket=ratio("sum(net)", "sum(n_nets)"),
+            avg_margin_pct=ratio("sum(margins)", "sum(n_margins)"),
+        )
+        return rows.groupBy(*_GROUP, "name").agg(*figures)
+
+    def cells(*by: str) -> DataFrame:
+        return lines.groupBy(*by).agg(*named(**_SUMS))
+
+    counts, sums = [], [into([one], cells(one.label, one.name)) for one in by_id]
+    if by_id:
         counts.append(distinct_counts(into(by_id, lines), _GROUP, **_IDS))
-    if broad := [grouping for grouping in groupings if grouping not in by_id]:
+    if broad:
         expand = partial(into, broad)
-        counts.append(overlapping_distinct_counts(lines, _ATTRIBUTES, expand, _GROUP, **_IDS))
+        counts.append(overlapping_distinct_counts(lines, attributes, expand, _GROUP, **_IDS))
+        sums.append(expand(cells(*attributes)))
     if _EVERYTHING in groupings:
         nothing = {"number": groupings.index(_EVERYTHING), "label": "all"} | dict.fromkeys(_IDS, 0)
         counts.append(constant_rows(lines.sparkSession, [nothing]))
-
-    figures = named(
-        quantity="sum(quantity)",
-        net="sum(net)",
-        profit="sum(profit)",
-        avg_ticket=mean("net"),
-        avg_margin_pct=mean("margin_pct"),
-    )
-    sums = into(groupings, lines).groupBy(*_GROUP, "name").agg(*figures)
-    return side_by_side(_GROUP, *counts, sums).selectExpr("*", "double(NULL) AS pct")
+    groups = side_by_side(_GROUP, *counts, summed(union_all(sums)))
+    return groups.selectExpr("*", "double(NULL) AS pct")

@@ -1,5 +1,6 @@
 """The warehouse's tables and its view."""
 
+from chandlery.functions import dates
 from chandlery.functions.money import MONEY
 from chandlery.sources.tables import ERP_ORDER_LINES, Table
 
@@ -83,16 +84,20 @@ QUARANTINE = Table("warehouse_quarantine", {**ERP_ORDER_LINES.columns, "reason":
 TABLES = (DIM_DATE, DIM_CHANNEL, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_LINES, QUARANTINE)
 
 WIDE_VIEW = "warehouse_wide_view"
-WIDE_VIEW_QUERY = """
-    SELECT line.order_id, day.calendar_date AS order_date, day.year, day.quarter, day.month,
-        day.month_name, day.weekday_name, day.high_season,
+
+# The calendar's columns follow from the date key alone, so the view need not join it.
+_DAY = dates.date_of_key("line.date_key")
+WIDE_VIEW_QUERY = f"""
+    SELECT line.order_id, {_DAY} AS order_date, year({_DAY}) AS year, quarter({_DAY}) AS quarter,
+        month({_DAY}) AS month, {dates.month_name(_DAY)} AS month_name,
+        {dates.weekday_name(_DAY)} AS weekday_name,
+        {dates.in_high_season(f'month({_DAY})')} AS high_season,
         line.customer_id, customer.full_name AS customer_name, customer.city, customer.state,
         customer.segment,
         line.product_id, product.product_name, product.category, product.subcategory,
         line.channel, line.status, line.quantity, line.unit_price, line.discount_pct,
         line.gross, line.net, line.cost, line.profit, line.margin_pct
-    FROM {lines} AS line
-    LEFT JOIN {calendar} AS day ON day.date_key = line.date_key
-    LEFT JOIN {customers} AS customer ON customer.customer_id = line.customer_id
-    LEFT JOIN {products} AS product ON product.product_id = line.product_id
+    FROM {{lines}} AS line
+    LEFT JOIN {{customers}} AS customer ON customer.customer_id = line.customer_id
+    LEFT JOIN {{products}} AS product ON product.product_id = line.product_id
 """

@@ -10,10 +10,12 @@ from chandlery.costing.jobs import cost_as_of_sale
 from chandlery.layers import gold
 from chandlery.layers.jobs import gold_fact_sales
 from chandlery.operators.dedup import first_per_key
+from chandlery.operators.joins import broadcast_if_small
 from chandlery.operators.ranking import top_k
 from chandlery.registry import all_jobs
 from chandlery.sources.scratch import materialize, shared_folder
 from tests.compare import assert_same, run_twin
+from tests.plans import written_plans
 
 NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -44,6 +46,36 @@ def test_sales_are_shuffled_once_and_never_sorted(spark, sample):
     assert "Window" not in plan and "SortMergeJoin" not in plan
 
 
+def test_the_report_pack_evaluates_the_view_once(spark, sample):
+    with written_plans() as plans:
+        all_jobs()["warehouse_report_pack"](spark, sample)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*_venda#\d+,id_cliente", "".join(plans))) == 1
+
+
+def test_a_staged_run_takes_few_spark_jobs(spark, sample):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "staged")
+    try:
+        all_jobs()["staged_run"](spark, sample).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("staged")) <= 55
+
+
+def test_a_side_is_broadcast_only_while_it_measures_small(spark, configure):
+    configure(NO_BROADCASTS)
+    for size, expected in ((1000, True), (1_000_000, False)):
+        joined = spark.range(10).join(broadcast_if_small(spark.range(size)), "id")
+        assert ("BroadcastHashJoin" in final_plan(joined)) == expected
+
+
+def test_long_lists_of_a_hot_group_are_ranked_in_many_tasks(spark):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id", "int(id > 9) AS key")
+    longest = top_k(rows, 1500, ["id"], by=["key"])
+    assert re.search(r"hashpartitioning\(key#\d+, _task", final_plan(longest))
+    assert longest.where("rank = id + 1 - 10 * key").count() == longest.count() == 1510
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark):
     rows = spark.range(1000, numPartitions=4).selectExpr("id", "id % 2 AS key")
     assert re.search("WindowGroupLimit .* Partial", final_plan(top_k(rows, 3, ["id"], by=["key"])))

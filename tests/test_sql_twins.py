@@ -8,6 +8,7 @@ from chandlery.registry import all_jobs
 from chandlery.session import concurrently
 from chandlery.sql_twins import twin_files
 from tests.compare import assert_same, run_twin
+from tests.plans import written_plans
 
 JOBS = all_jobs()
 
@@ -19,6 +20,7 @@ PARTIAL_TWINS = {
     "churn_scores": "churn_outcomes",
     "collaborative_recommendations": "personal_list_places",
     "customer_segments": "customer_activity",
+    "product_demand_model": "held_out_product_units",
     "seasonal_forecast_model": "held_out_state_months",
     "warehouse_fact_lines": "priced_order_lines",
 }
@@ -29,22 +31,23 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 @pytest.fixture(scope="module", params=JOBS)
 def outcomes(request, spark, sample, awkward, empty):
-    """A job's name, and its source, rows and final plan for each kind of tables."""
+    """A job's name, the plans of its writes, and its source, rows and final plan by kind of tables."""
     sources = {"sample": sample, "awkward": awkward, "empty": empty}
 
     def run(source):
         result = JOBS[request.param](spark, source)
         return source, result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    runs = concurrently(spark, *(partial(run, source) for source in sources.values()))
-    return request.param, dict(zip(sources, runs))
+    with written_plans() as writes:
+        runs = concurrently(spark, *(partial(run, source) for source in sources.values()))
+    return request.param, "".join(writes), dict(zip(sources, runs))
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_job_matches_its_twin(outcomes, tables):
-    name, runs = outcomes
+    name, writes, runs = outcomes
     source, rows, plan = runs[tables]
-    assert not [step for step in UNSCALABLE if step in plan]
+    assert not [step for step in UNSCALABLE if step in plan + writes]
     if name in twin_files():
         assert_same(rows, run_twin(name, source))
     elif name in PARTIAL_TWINS:
