@@ -4,7 +4,7 @@ One suffix array over the corpus would fit no task, so it is partitioned by cont
 of `min_length` bytes has an anchor, the least hash of the short strings in it, and equal windows
 have equal anchors. Texts are cut into overlapping segments of windows with one anchor; the
 segments of an anchor that recurs meet in one task, which sorts their suffixes (`suffix_array`).
-Hashes only route the segments: whether two strings are equal is decided on their bytes.
+Hashes route and name the segments; whether two strings are equal is decided on their bytes.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +24,8 @@ from chandlery.sources.scratch import materialize
 ANCHOR_SEGMENTS = 2048
 _SUFFIX_BYTES_AT_ONCE = 4 << 20
 _SCANNED_AT_ONCE = 1 << 17
+# The 64-bit digest only has to tell apart the few segments of one anchor.
+_SEGMENT = ["anchor", "digest"]
 
 # Given segments and their repeats: the segments' row numbers, then what is said about them.
 Report = Callable[[pa.RecordBatch, Repeats], list[np.ndarray]]
@@ -44,7 +46,7 @@ def remove_repeats(
     copies = materialize(_later_copies(texts, min_length))
     segments = _recurring_segments(without(texts, copies), min_length, anchor_segments)
     covers = _search(segments, min_length, _covers, "is_first boolean, a long, b long")
-    covered = lookup(segments.drop("text"), covers, "digest", "inner").where(
+    covered = lookup(segments.drop("text"), covers, _SEGMENT, "inner").where(
         "is_first = (doc_id = first_doc AND start = first_start)"
     )
     spans = _merged(covered.selectExpr("doc_id", "start + a AS start", "start + b AS end"), "doc_id")
@@ -81,7 +83,7 @@ def repeat_groups(
     columns = "offset long, length long, head_doc long, head_start long"
     members = _search(segments, min_length, _members, columns)
     pieces = materialize(
-        lookup(segments.drop("text"), members, "digest", "inner").selectExpr(
+        lookup(segments.drop("text"), members, _SEGMENT, "inner").selectExpr(
             "head_doc",
             "head_start AS start",
             "head_start + length AS end",
@@ -156,8 +158,9 @@ def _cut(texts: DataFrame, anchor_length: int, window: int) -> DataFrame:
     windows = texts.selectExpr(f"sum(length(text) - {window - 1})").first()[0] or 0
     expected = 2 * windows // (window - anchor_length + 2)
     shared = shared_keys(texts, list_anchors, ["doc_id", "start", "offset", "length"], expected)
-    cuts = named(cuts="sort_array(collect_set(struct(int(offset) offset, int(length) length, key)))")
-    marked = materialize(shared.groupBy("doc_id", "start").agg(*cuts))
+    cut = "struct(int(offset) AS offset, int(length) AS length, key)"
+    by_text = shared.where("length > 0").groupBy("doc_id", "start")
+    marked = materialize(by_text.agg(*named(cuts=f"sort_array(collect_list({cut}))")))
     pieces = "struct(cut.key, cut.offset, substring(text, cut.offset + 1, cut.length) AS text)"
     return (
         among(texts, marked)
@@ -168,7 +171,7 @@ def _cut(texts: DataFrame, anchor_length: int, window: int) -> DataFrame:
             "doc_id",
             "start + offset AS start",
             "text",
-            "substring(unhex(sha2(text, 256)), 1, 16) AS digest",
+            "xxhash64(text) AS digest",
         )
     )
 
@@ -178,7 +181,8 @@ def _segments(
 ) -> list[np.ndarray]:
     """The anchor, text number, offset and length of each run of windows with one anchor.
 
-    A run is at most `window` windows long. One whose anchor recurs inside it is listed twice.
+    A run is at most `window` windows long. One whose anchor recurs inside it is listed a second
+    time, with length 0, so that the anchor counts as recurring.
     """
     hashes, covered = arrays.mix(arrays.eight_bytes_at(data).copy()), 8
     while covered < anchor_length:
@@ -201,15 +205,16 @@ def _segments(
 
     # An anchor recurs if it leaves the window and the least hash stays the same.
     again = np.flatnonzero((hashes[: len(least) - 1] == least[:-1]) & ~begins[1:-1])
-    listed = 1 + (np.searchsorted(again, ends) > np.searchsorted(again, starts))
-    columns = (arrays.mix(least[starts]), rows, starts - bounds[rows], ends - starts + window - 1)
-    return [np.repeat(column, listed) for column in columns]
+    recurs = np.searchsorted(again, ends) > np.searchsorted(again, starts)
+    columns = (arrays.mix(least[starts]), rows, starts - bounds[rows])
+    lengths = np.pad(ends - starts + window - 1, (0, recurs.sum()))
+    return [*(np.append(column, column[recurs]) for column in columns), lengths]
 
 
 def _search(segments: DataFrame, min_length: int, report: Report, columns: str) -> DataFrame:
     """Sort the suffixes of each anchor's distinct segments, and `report` on their repeats.
 
-    Each row names a segment by its `digest` and the place of its first copy.
+    Each row names a segment by its `anchor` and `digest` and the place of its first copy.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,10 +228,10 @@ def _search(segments: DataFrame, min_length: int, report: Report, columns: str)
                 own_bytes = data[bounds[own.start] : bounds[own.stop]]
                 repeats = maximal_repeats(own_bytes, lengths[own], copies[own], min_length)
                 rows, *findings = report(batch[own], repeats)
-                about = batch[own].select(["digest", "doc_id", "start"]).take(rows)
+                about = batch[own].select([*_SEGMENT, "doc_id", "start"]).take(rows)
                 yield pa.record_batch([*about.columns, *findings], names)
 
-    schema = f"digest binary, first_doc long, first_start long, {columns}"
+    schema = f"anchor long, digest long, first_doc long, first_start long, {columns}"
     names = [column.split()[0] for column in schema.split(",")]
     distinct = (
         segments.groupBy("anchor", "digest", "text")
