@@ -1,12 +1,11 @@
-"""Removing lines that repeat an earlier line within a few edits (Li, Deng, Wang and Feng, 2011).
+"""Removing lines that repeat an earlier line within a few edits.
 
-A line that may differ by k edits is cut into k + 1 segments, one of which any partner must hold
-unchanged. Segments are indexed by the length of their line and their number in it, and a line
-probes only with those substrings that can be such a segment. What meets is then verified.
+Distinct lines meet under the keys of `line_segments`, and `edit_distance` verifies them. Under a
+crowded key all lines first meet only the earliest ones, which settles a crowd of lines that match.
+The others are parted by finer keys, and what crowd remains is compared in bounded tiles.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,57 +15,19 @@ from pyspark.sql import functions as F
 from chandlery.functions import computed, literal, named
 from chandlery.llm import arrays
 from chandlery.llm.corpus import WORD, identified, texts_of
-from chandlery.llm.edit_distance import MAX_EDITS, Lines, banded_distances
+from chandlery.llm.edit_distance import Lines, banded_distances
+from chandlery.llm.line_segments import SEGMENT, Tolerance, finer_keys, segment_keys
 from chandlery.llm.shared_keys import shared_keys
 from chandlery.operators.joins import broadcast_if_small, lookup
+from chandlery.operators.ranking import top_k
 from chandlery.sources.scratch import materialize
 
-TILE_LINES = 1024
+TILE_LINES = 1000
 _PAIRS_AT_ONCE = 1 << 20
 _VERIFIED_AT_ONCE = 1 << 13
-_BASE = 0x9E3779B97F4A7C15
 _PLACE = ["doc_id", "line_no"]
 
 
-@dataclass(frozen=True)
-class Tolerance:
-    """Two lines match within one edit per `chars_per_edit` of the shorter, up to `max_edits`."""
-
-    max_edits: int = 3
-    chars_per_edit: int = 20
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= MAX_EDITS or self.chars_per_edit < 2:
-            raise ValueError(f"allow 0 to {MAX_EDITS} edits, and one per two characters at most")
-
-    def edits(self, lengths: np.ndarray) -> np.ndarray:
-        """The edits allowed where the shorter line has each of these lengths."""
-        return np.minimum(lengths // self.chars_per_edit, self.max_edits)
-
-    def segment_keys(self, batch: pa.RecordBatch) -> list[np.ndarray]:
-        """The keys under which lines are indexed or probe, with their line and which it is."""
-        lines = Lines.of(batch["text"])
-        found = [np.empty((6, 0), np.int64)]
-        for longer_by in range(self.max_edits + 1):
-            for edits in range(max(longer_by, 1), self.max_edits + 1):
-                rows = np.flatnonzero(self.edits(lines.lengths - longer_by) == edits)
-                length = lines.lengths[rows] - longer_by
-                for segment in range(edits + 1):
-                    start, end = (length * n // (edits + 1) for n in (segment, segment + 1))
-                    # Some intact segment has no more edits on either side than it has segments.
-                    behind = edits - segment
-                    least, most = max(-segment, longer_by - behind), min(segment, longer_by + behind)
-                    for shift in range(least, most + 1):
-                        index = length * (MAX_EDITS + 1) + segment
-                        entry = (rows, index, start, end, shift, longer_by == shift == 0)
-                        found.append(np.stack(np.broadcast_arrays(*entry)))
-        rows, index, start, end, shift, is_segment = np.concatenate(found, axis=1)
-        origin = lines.starts[rows] + shift
-        hashes = _substring_hashes(lines.points, origin + start, origin + end)
-        keys = arrays.mix(hashes + arrays.mix(index.view(np.uint64)))
-        return [keys, *(batch[name].to_numpy()[rows] for name in _PLACE), is_segment]
-
-
 def distinct_lines(
     documents: DataFrame, tolerance: Tolerance = Tolerance(), tile_lines: int = TILE_LINES
 ) -> DataFrame:
@@ -85,8 +46,8 @@ def distinct_lines(
         .agg(*named(first="min(struct(doc_id, bigint(line_no) AS line_no))", copies="count(*)"))
         .select("first.*", "copies", "text")
     )
-    matches = _earliest_matches(distinct.drop("copies"), tolerance, tile_lines)
-    return distinct.drop("text").join(broadcast_if_small(materialize(matches), "48"), _PLACE, "left")
+    matches = materialize(_earliest_matches(distinct.drop("copies"), tolerance, tile_lines))
+    return distinct.drop("text").join(broadcast_if_small(matches, "48"), _PLACE, "left")
 
 
 def dedup_lines(documents: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -126,52 +87,102 @@ def _rewritten(documents: DataFrame, tolerance: Tolerance, how: str) -> DataFram
 
 
 def _earliest_matches(lines: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame:
-    keys_per_line = (tolerance.max_edits + 1) ** 3 // 2
-    entries = materialize(
-        shared_keys(
-            lines, tolerance.segment_keys, [*_PLACE, "is_segment"], lines.count() * keys_per_line
-        )
+    def list_keys(batch: pa.RecordBatch) -> list[np.ndarray]:
+        keys, rows, roles = segment_keys(Lines.of(batch["text"]), tolerance)
+        return [keys, *(batch[name].to_numpy()[rows] for name in _PLACE), roles - SEGMENT]
+
+    expected = lines.count() * (tolerance.max_edits + 1) ** 3 // 2
+    entries = materialize(shared_keys(lines, list_keys, [*_PLACE, "role"], expected))
+    earliest = top_k(entries, tile_lines, _PLACE, by=["key"]).where(f"rank = {tile_lines}")
+    limits = materialize(earliest.selectExpr("key", "struct(doc_id, line_no) AS last"))
+    is_early = "coalesce(struct(doc_id, line_no) <= last, true)"
+    entries = lookup(entries, limits, "key").withColumns(
+        computed(role=f"role + {SEGMENT}", seeks="true", offers=is_early)
+    )
+    found = _meet(lines, entries, tolerance, tile_lines, refine=True)
+    if not limits.isEmpty():
+        finer = found.where("key IS NOT NULL")
+        finer = finer.withColumns(computed(seeks="resembles IS NULL", offers="true"))
+        found = found.union(_meet(lines, finer, tolerance, tile_lines, refine=False))
+    matches = found.where("resembles IS NOT NULL")
+    return matches.groupBy(*_PLACE).agg(*named(resembles="min(resembles)"))
+
+
+def _meet(
+    lines: DataFrame, entries: DataFrame, tolerance: Tolerance, tile_lines: int, refine: bool
+) -> DataFrame:
+    """For each entry that `seeks`, the earliest that `offers` under its key and that it matches.
+
+    With `refine`, only a tile's worth of entries offer, and the others are listed under finer keys.
+    """
+    sizes = named(
+        rows=f"int(ceil(count_if(seeks) / {tile_lines}))",
+        columns="1" if refine else f"int(ceil(count_if(offers) / {tile_lines}))",
+        is_live=f"count(*) > 1 AND any(seeks) AND any(role = {SEGMENT})",
     )
-    # The lines under a crowded key are dealt into parts, and every two parts form a tile.
-    crowds = (
-        entries.groupBy("key")
-        .agg(*named(parts=f"int(ceil(count(*) / {tile_lines}))", segments="sum(is_segment)"))
-        .where("segments > 0")
+    grids = entries.groupBy("key").agg(*sizes).where("is_live")
+    # A key's tiles form a grid, in which an entry seeks along a row and offers down a column.
+    tiles = """array_union(
+        if(seeks, sequence(row * columns, row * columns + columns - 1), array()),
+        if(offers, sequence(col, (rows - 1L) * columns + col, bigint(columns)), array()))"""
+    seat = (
+        "struct(xxhash64(key, tile) AS tile, key, role, seeks AND tile DIV columns = row AS seeks, "
+        "offers AND tile % columns = col AS offers)"
     )
-    part = "pmod(hash(doc_id, line_no), parts)"
-    seats = (
-        lookup(entries, crowds, "key", "inner")
-        .selectExpr("*", f"{part} AS part", "explode(sequence(0, parts - 1)) AS other")
-        .selectExpr(
-            *_PLACE,
-            "struct(xxhash64(key, least(part, other), greatest(part, other)) AS tile, "
-            "int(sign(part - other)) AS side, is_segment) AS seat",
-        )
+    lot = "xxhash64(doc_id, line_no)"
+    seated = materialize(
+        lookup(entries, grids, "key", "inner")
+        .withColumns(computed(row=f"pmod({lot}, rows)", col=f"pmod({lot}, columns)"))
+        .selectExpr("*", f"explode({tiles}) AS tile")
+        .groupBy(*_PLACE)
+        .agg(*named(seats=f"collect_list({seat})"))
     )
-    seated = materialize(seats.groupBy(*_PLACE).agg(*named(seats="collect_list(seat)")))
     wanted = lines.join(broadcast_if_small(seated.select(*_PLACE)), _PLACE, "left_semi")
-    tiles = wanted.join(seated, _PLACE).selectExpr(*_PLACE, "text", "inline(seats)")
+    seats = wanted.join(seated, _PLACE).selectExpr(*_PLACE, "text", "inline(seats)")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(arrays.text_pieces(batches), "tile"):
             earliest = _match_in_tiles(batch, tolerance)
-            later = np.flatnonzero(earliest >= 0)
             places = batch.select(_PLACE)
-            original = places.take(earliest[later]).to_struct_array()
-            yield places.take(later).append_column("resembles", original)
-
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", *_PLACE)
-    matches = in_order.mapInArrow(
-        verify, "doc_id long, line_no long, resembles struct<doc_id: long, line_no: long>"
-    )
-    return matches.groupBy(*_PLACE).agg(*named(resembles="min(resembles)"))
+            original = places.to_struct_array().take(pa.array(earliest, mask=earliest < 0))
+            answers = places.append_column("resembles", original)
+            nothing = pa.nulls(np.count_nonzero(earliest >= 0), pa.int64())
+            yield _keyed(answers.filter(earliest >= 0), nothing, nothing)
+            if refine:
+                yield from _refined(batch, answers, tolerance)
+
+    in_order = seats.repartition("tile").sortWithinPartitions("tile", *_PLACE)
+    place = "doc_id long, line_no long"
+    schema = f"{place}, resembles struct<{place}>, key long, role long"
+    return materialize(in_order.mapInArrow(verify, schema))
+
+
+def _keyed(answers: pa.RecordBatch, keys: pa.Array, roles: pa.Array) -> pa.RecordBatch:
+    return answers.append_column("key", keys).append_column("role", roles)
+
+
+def _refined(
+    batch: pa.RecordBatch, answers: pa.RecordBatch, tolerance: Tolerance
+) -> Iterator[pa.RecordBatch]:
+    """The finer keys of rows that do not offer. All tiles of a key have the same examples."""
+    bounds = arrays.run_bounds(batch["tile"].to_numpy())
+    offers = batch["offers"].to_numpy(zero_copy_only=False)
+    for tile in np.unique(arrays.owners(np.diff(bounds))[~offers]):
+        own = slice(bounds[tile], bounds[tile + 1])
+        examples, crowd = batch[own].filter(offers[own]), batch[own].filter(~offers[own])
+        keys, rows, roles = finer_keys(
+            Lines.of(crowd["text"]), crowd["role"].to_numpy(), Lines.of(examples["text"]), tolerance
+        )
+        keys = keys.view(np.int64) ^ crowd["key"][0].as_py()
+        yield _keyed(answers[own].filter(~offers[own]).take(rows), pa.array(keys), pa.array(roles))
 
 
 def _match_in_tiles(batch: pa.RecordBatch, tolerance: Tolerance) -> np.ndarray:
     """For each row, the first row of its tile that it matches if that lies before it, else -1."""
     lines = Lines.of(batch["text"])
     signatures = lines.signatures()
-    tile, side, is_segment = (batch[name].to_numpy() for name in ("tile", "side", "is_segment"))
+    tile, is_segment = batch["tile"].to_numpy(), batch["role"].to_numpy() == SEGMENT
+    seeks, offers = (batch[name].to_numpy(zero_copy_only=False) for name in ("seeks", "offers"))
     tiles = arrays.run_bounds(tile)
     places = arrays.run_bounds(tile, *(batch[name].to_numpy() for name in _PLACE))
     cursor = np.repeat(tiles[:-1], np.diff(tiles))
@@ -181,7 +192,7 @@ def _match_in_tiles(batch: pa.RecordBatch, tolerance: Tolerance) -> np.ndarray:
     # that all match costs one comparison per line.
     earliest = np.full(len(tile), -1)
     stride = 1
-    while len(rows := np.flatnonzero((cursor < own_place) & (earliest < 0))):
+    while len(rows := np.flatnonzero(seeks & (cursor < own_place) & (earliest < 0))):
         counts = np.minimum(own_place[rows] - cursor[rows], stride)
         later, earlier = np.repeat(rows, counts), arrays.ranges(cursor[rows], counts)
         cursor[rows] += counts
@@ -190,8 +201,8 @@ def _match_in_tiles(batch: pa.RecordBatch, tolerance: Tolerance) -> np.ndarray:
         allowed = tolerance.edits(np.minimum(lines.lengths[later], lines.lengths[earlier]))
         plausible = np.flatnonzero(
             (np.bitwise_count(signatures[later] ^ signatures[earlier]) <= 4 * allowed)
-            & (side[later] == -side[earlier])
-            & (is_segment[later] + is_segment[earlier] > 0)
+            & offers[earlier]
+            & (is_segment[later] | is_segment[earlier])
         )
         for start in range(0, len(plausible), _VERIFIED_AT_ONCE):
             pairs = plausible[start : start + _VERIFIED_AT_ONCE]
@@ -201,10 +212,3 @@ def _match_in_tiles(batch: pa.RecordBatch, tolerance: Tolerance) -> np.ndarray:
             first = matched[arrays.begins_run(later[matched])]
             earliest[later[first]] = earlier[first]
     return earliest
-
-
-def _substring_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of substrings, from one running sum over all code points."""
-    powers = np.full(len(points), _BASE, np.uint64).cumprod()
-    sums = (powers * points).cumsum()
-    return (sums[ends - 1] - sums[starts - 1]) * powers[len(points) - starts]

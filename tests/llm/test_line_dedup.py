@@ -22,8 +22,9 @@ def levenshtein(a, b):
 
 def edited(line, edits, chance, letters="abé😀"):
     for _ in range(edits):
-        at = chance.choice([0, len(line), chance.randint(0, len(line)), chance.randint(0, len(line))])
-        line = line[:at] + chance.choice(letters)[: chance.randint(0, 1)] + line[at + chance.randint(0, 1) :]
+        at = chance.choice([0, len(line), *chance.choices(range(len(line) + 1), k=2)])
+        inserted = chance.choice(letters) * chance.randint(0, 1)
+        line = line[:at] + inserted + line[at + chance.randint(0, 1) :]
     return line
 
 
@@ -36,6 +37,8 @@ def odd_texts():
     chance = random.Random(7)
     bases = [prose(words, words) for words in (1, 3, 6, 9, 15)] + ["ab" * 30, "a" * 41]
     lines = [edited(base, chance.randint(0, 5), chance) for base in bases * 18] + ["", " \r"] * 6
+    codes = ["".join(chance.choices("0123456789abcdef", k=16)) for _ in range(25)] * 3
+    lines += [f"{bases[3]} Order {edited(code, chance.randint(0, 3), chance)}." for code in codes]
     chance.shuffle(lines)
     texts = ["\n".join(lines[at : at + 6]) for at in range(0, len(lines), 6)]
     return dict(enumerate([*texts, None, "", "\n\n", texts[0]], -3))
@@ -55,22 +58,31 @@ def test_banded_distances_equal_the_full_table_within_the_band(band):
     assert (np.bitwise_count(signatures[first] ^ signatures[second]) <= 4 * expected).all()
 
 
-@pytest.mark.parametrize("tolerance, tile", [(Tolerance(), 1024), (Tolerance(4, 3), 5)])
+@pytest.mark.parametrize("tolerance, tile", [(Tolerance(), 1000), (Tolerance(4, 3), 5)])
 def test_each_line_names_the_earliest_line_that_it_matches(spark, tolerance, tile):
     texts, firsts = odd_texts(), {}
     for doc_id, text in texts.items():
         for line_no, line in enumerate((text or "").split("\n")):
             if WORDS.search(line):
                 firsts.setdefault(line, (doc_id, line_no))
-    expected = {
-        place: next((p for o, p in firsts.items() if p < place and matches(o, line, tolerance)), None)
-        for line, place in firsts.items()
-    }
+    expected = {}
+    for line, place in firsts.items():
+        earliest = next(at for other, at in firsts.items() if matches(other, line, tolerance))
+        expected[place] = earliest if earliest < place else None
     found = distinct_lines(documents(spark, texts), tolerance, tile).collect()
     assert {(row.doc_id, row.line_no): row.resembles for row in found} == expected
     assert sum(map(bool, expected.values())) > 30
 
 
+def test_a_crowd_from_one_template_is_parted_or_settled_without_all_pairs(spark):
+    template = "All rights reserved by the made-up Example Shop. Your number is "
+    crowd = spark.range(60_000).selectExpr(
+        "id AS doc_id", f"'{template}' || if(id < 30000, md5(string(id)), string(id)) AS text"
+    )
+    kept = distinct_lines(crowd, tile_lines=200).where("resembles IS NULL")
+    assert kept.selectExpr("count(*)", "max(doc_id)").first() == (30_001, 30_000)
+
+
 def test_texts_lose_exactly_their_repeated_lines(spark):
     line, long = prose(20, 1), prose(15_000, 2)
     texts = {
