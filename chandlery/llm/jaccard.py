@@ -42,6 +42,7 @@ def jaccard_join(
     texts = texts_of(documents)
     members = _equal_sets(texts, width)
     sets = _ordered_sets(texts, _contenders(texts, members, width, percent), width, percent)
+    sets, members = _without_twins(sets, members, percent)
     found = materialize(_join_blocks(_in_blocks(sets, block_shingles), percent))
 
     # Each meeting of blocks names one root per group; only the roots remain to be connected.
@@ -151,6 +152,29 @@ def _ordered_sets(texts: DataFrame, contenders: DataFrame, width: int, percent:
     )
 
 
+def _without_twins(
+    sets: DataFrame, members: DataFrame, percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Treat as copies the sets that link and differ only in equally many shingles of their own.
+
+    They have the same answers, so a template that is filled in a million times is joined once.
+    """
+    are_linked = f"{100 + percent}L * size(shingles) >= {2 * percent} * n_shingles"
+    shapes = sets.where(are_linked).selectExpr(
+        "set_id", "copies", "struct(family, n_shingles, xxhash64(shingles)) AS shape"
+    )
+    classes = shapes.groupBy("shape").agg(*named(first="min(set_id)", total="sum(copies)"))
+    twins = lookup(shapes, classes, "shape").where("total > copies")
+    twins = materialize(twins.select("set_id", "first", "total"))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        updated = computed(set_id="coalesce(first, set_id)", copies="coalesce(total, copies)")
+        return rows.withColumns(updated).drop("first", "total")
+
+    firsts = sets.join(twins, "set_id", "left").where("coalesce(first, set_id) = set_id")
+    return materialize(merged(firsts)), merged(lookup(members, twins, "set_id"))
+
+
 def _in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
     """Give each set a `block`: its family, or an even part of a family that is too large."""
     parts = f"ceil(sum(n_shingles + {_SET_WEIGHT}) / {block_shingles})"

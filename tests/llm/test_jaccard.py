@@ -35,7 +35,8 @@ def edited(text, edits, chance):
     words = text.split()
     for _ in range(edits):
         at = chance.randrange(len(words))
-        words[at : at + chance.randint(0, 1)] = [f"edit{chance.randrange(3)}"][: chance.randint(0, 1)]
+        inserted = chance.choices(["edit0", "edit1", "edit2"], k=chance.randint(0, 1))
+        words[at : at + chance.randint(0, 1)] = inserted
     return " ".join(words)
 
 
@@ -49,6 +50,7 @@ def odd_texts():
         *(edited(base, chance.randint(0, 5), chance) for _ in range(120)),
         *chain,
         *(f"{base} {prose(n, n)}" for n in range(4, 40, 3)),
+        *(f"{base} own{n} " + "tail " * (n % 2) for n in [1, *range(12)]),
         *(prose(30, seed) for seed in range(100, 110)),
         *[None, None, "", "", " \n\t", "Two words", "two\tWORDS\n", "two words more", "É", "é"],
         *["a b c d e f g", "a b c d e f g h", "a b c d e f", "x " * 50, "x " * 5, "x " * 4],
@@ -72,12 +74,18 @@ def test_the_job_is_exact_on_the_sample(spark, sample, sample_texts):
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(200, 1)
-    table = documents(spark, {3: text, 2: f"{text} more", 5: text, 7: None, 8: None, 9: prose(9, 2)})
+    table = documents(spark, {3: text, 2: f"{text} more", 5: text, 7: None, 8: None, 9: "alone"})
     kept = drop_near_copies(table)
     assert kept.columns == table.columns
     assert sorted(by_id(kept, "text")) == [2, 7, 8, 9]
 
 
+def test_a_template_filled_in_many_times_is_one_group_with_all_its_links(spark):
+    filled = spark.range(50_000).selectExpr("id AS doc_id", f"'{prose(40, 1)} ' || id AS text")
+    groups = jaccard_join(filled).groupBy("component_id", "n_links").count()
+    assert groups.collect() == [(0, 49_999, 50_000)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(documents(spark, {})).count() == 0
 
@@ -90,8 +98,8 @@ def index_of(sets, own):
 @pytest.mark.parametrize("percent", [10, 50, 75, 90, 100])
 def test_skipping_and_deriving_lose_no_answer(percent):
     chance = random.Random(percent)
-    bases = [set(chance.sample(range(80), size)) for size in (1, 4, 12, 40, 45, 60)]
-    sets = [base ^ set(chance.sample(range(80), chance.randint(0, 6))) or {0} for base in bases * 25]
+    bases = [set(chance.sample(range(80), size)) for size in (1, 4, 12, 40, 45, 60)] * 25
+    sets = [base ^ set(chance.sample(range(80), chance.randint(0, 6))) or {0} for base in bases]
     own = np.array([chance.choice([0, 0, 1, 4]) for _ in sets])
     index = index_of(sets, own)
     found = {probe: partners.tolist() for probe, partners in answers(index, index, percent)}
