@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 
-from chandlery.registry import all_jobs
+from chandlery.registry import PACKAGES, all_jobs
 from chandlery.session import build_session
 
 
@@ -18,11 +18,11 @@ def _option_value(text: str) -> object:
         return text
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = PACKAGES) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="chandlery", description="Retail analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="chandlery", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -42,9 +42,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
+    """Run the job of the packages that the arguments name."""
+    options = vars(build_parser(packages).parse_args(arguments))
     job, output, output_format = options.pop("job"), options.pop("output"), options.pop("format")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chandlery").setLevel(logging.INFO)

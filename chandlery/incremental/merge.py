@@ -150,6 +150,6 @@ def _merged_products(lake: Lake, delivered: DataFrame) -> DataFrame:
 
 
 def _in_years_of(sales: DataFrame) -> str:
-    """A condition that prunes the fact to the years of some sales, of which there are under 10,000."""
+    """A condition that prunes the fact to the years of some sales; a year has four digits."""
     years = [year for (year,) in sales.select("year").distinct().collect()]
     return f"year IN ({literals(years)})" if years else "false"

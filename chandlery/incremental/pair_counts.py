@@ -64,16 +64,18 @@ class PairCounts:
 
     def current(self) -> DataFrame:
         """Every stored pair with its `common_customers`, just as a full recount gives them."""
-        return self.counts.read().groupBy(*PAIR).agg(*named(common_customers="max(customers_after)"))
+        versions = self.counts.read().groupBy(*PAIR)
+        return versions.agg(*named(common_customers="max(customers_after)"))
 
     def last_gains(self) -> DataFrame:
-        """The pairs that the last load of new sales raised, with their customers before and after."""
+        """The pairs that the last load of new sales raised, with their counts before and after."""
         return self.counts.batch(self.counts.last_number())
 
     def _store_gains(self, load: int, purchases: DataFrame) -> None:
         before = "int(NOT a.fresh AND NOT b.fresh)"
-        counts = pairs.count_pairs(purchases, self.min_customers, self.block, customers_before=before)
-        counts = counts.withColumnRenamed("common_customers", "customers_after")
+        counts = pairs.count_pairs(
+            purchases, self.min_customers, self.block, customers_before=before
+        ).withColumnRenamed("common_customers", "customers_after")
         self.counts.write(load, counts.where("customers_after > customers_before"))
 
 

@@ -35,7 +35,7 @@ def top_k(rows: DataFrame, k: int, order: Order, by: Sequence[str] = ()) -> Data
 
 
 def first_places(rows: DataFrame, count: str, key: str) -> DataFrame:
-    """Repeat each row with `place` from 1 to a positive `count`; a long run is split among tasks."""
+    """Repeat each row with `place` from 1 to a positive `count`; long runs are spread out."""
     runs = rows.selectExpr("*", f"explode(sequence(1, {count}, {_PLACES_PER_ROW})) AS _start")
     places = f"explode(sequence(_start, least(_start + {_PLACES_PER_ROW - 1}, {count}))) AS place"
     return spread(runs, key, "_start").selectExpr("* EXCEPT (_start)", places)

@@ -62,7 +62,7 @@ def staged_run(
         *((name, job.__name__, rows) for (name, job), rows in zip(chosen.items(), reports)),
     ]
     # One aggregation counts them all, and reads nothing but the Parquet footers.
-    listed = constant_rows(spark, ({"stage": name, "output": output} for name, output, _ in outputs))
+    listed = constant_rows(spark, ({"stage": row[0], "output": row[1]} for row in outputs))
     tagged = (
         rows.selectExpr(f"'{name}' AS stage", f"'{output}' AS output", "1 AS one")
         for name, output, rows in outputs

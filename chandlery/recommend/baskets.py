@@ -54,8 +54,9 @@ def top_pairs(
     contenders = [row.product_id for row in leaders if row.n_customers >= floor]
     if len(contenders) <= BLOCK:
         return top_k(count_pairs_among(purchases, contenders, floor), length, order)
-    popular = lookup(purchases, products.where(f"n_customers >= {floor}"), "product_id", "left_semi")
-    return top_k(count_pairs(popular, floor), length, order)
+    popular = products.where(f"n_customers >= {floor}")
+    counts = count_pairs(lookup(purchases, popular, "product_id", "left_semi"), floor)
+    return top_k(counts, length, order)
 
 
 def recommendation_report(sales: DataFrame, length: int = 10, min_customers: int = 2) -> DataFrame:

@@ -103,7 +103,8 @@ class NeighbourSearch:
     def _on_products(self, baskets: DataFrame) -> DataFrame:
         # Of many equal baskets only the first few can be on anyone's list.
         firsts = top_k(baskets, self.length + 1, ["customer_id"], by=["items"])
-        marked = baskets.join(firsts.selectExpr("customer_id", "true AS offered"), "customer_id", "left")
+        firsts = firsts.selectExpr("customer_id", "true AS offered")
+        marked = baskets.join(firsts, "customer_id", "left")
         entries = self._lengthened(
             spread(marked, "customer_id").selectExpr(
                 "*",
@@ -132,20 +133,18 @@ class NeighbourSearch:
             ["signature", "unlisted"],
             "inner",
         )
-        return met.where(f"customer_id <> neighbour_id AND {self._suffice(at_most)}").select(*_MEETING)
+        promising = f"customer_id <> neighbour_id AND {self._suffice(at_most)}"
+        return met.where(promising).select(*_MEETING)
 
     def _lengthened(self, entries: DataFrame, shared: int) -> DataFrame:
-        """Add to signatures of `shared` products each one that can be the next shared with anyone."""
+        """Add to signatures of `shared` products each one that may be shared next."""
         return (
             entries.selectExpr(
                 "* EXCEPT (place)", "place AS earlier", "posexplode(items) AS (place, product_id)"
             )
             .where(f"place > earlier AND {self._could_suffice(f'{shared} + size - place')}")
-            .withColumns(
-                computed(
-                    parent="signature", signature="xxhash64(signature, product_id)", shared=str(shared)
-                )
-            )
+            .withColumns(computed(parent="signature", shared=str(shared)))
+            .withColumns(computed(signature="xxhash64(parent, product_id)"))
             .drop("earlier", "product_id")
         )
 
@@ -154,7 +153,8 @@ class NeighbourSearch:
         comparisons = "count_if(unlisted) * double(count(offered))"
         settled = []
         # No unlisted basket has a neighbour with fewer common products than this.
-        for shared in range(1, math.ceil(Fraction(str(self.min_similarity)) * (self.listed_products + 1))):
+        longest = math.ceil(Fraction(str(self.min_similarity)) * (self.listed_products + 1))
+        for shared in range(1, longest):
             crowds = entries.groupBy("signature").agg(*named(work=comparisons, n="count(*)"))
             crowds = materialize(crowds.where(f"work > {2 * _SIGNATURE_COST} * n"))
             if crowds.isEmpty():

@@ -1,7 +1,7 @@
 """All jobs by name. A job takes a session and a source folder, and returns a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -22,9 +22,9 @@ PACKAGES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's `jobs` module."""
-    modules = [import_module(f"chandlery.{package}.jobs") for package in PACKAGES]
+def all_jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of each package's `jobs` module."""
+    modules = [import_module(f"chandlery.{package}.jobs") for package in packages]
     return {
         name: job
         for module in modules

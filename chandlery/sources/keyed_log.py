@@ -58,7 +58,7 @@ class KeyedLog:
         return table.batch(last).select(*self.runs.table.columns)
 
     def _near(self, keys: DataFrame) -> str:
-        """A condition that Parquet can skip by: a few narrow ranges of keys, or else one wide one."""
+        """A condition that Parquet can skip by: a few narrow ranges of keys, or a wide one."""
         ends = named(low=f"min({self.key})", high=f"max({self.key})")
         keys = keys.where(f"{self.key} IS NOT NULL")
         by_range = keys.groupBy(*named(part=f"{self.key} DIV {_KEYS_PER_RANGE}"))

@@ -157,6 +157,7 @@ def _alerts(opening: DataFrame, sales: DataFrame) -> DataFrame:
     entries = union_all([opening, sales])
     balances = running_totals(entries, ["row_no"], by=["product_id"], balance="profit")
     turns = materialize(balances.where("sale_id IS NULL OR balance < 0 AND balance - profit >= 0"))
-    numbered = running_totals(turns, ["row_no"], by=["product_id"], alert_no="coalesce(n_alerts, 1)")
+    raised = "coalesce(n_alerts, 1)"
+    numbered = running_totals(turns, ["row_no"], by=["product_id"], alert_no=raised)
     alerts = numbered.where("sale_id IS NOT NULL")
     return alerts.withColumns(computed(balance=to_money_total("balance")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.analytics.facets import Selection, cascade
-from chandlery.functions import literal, named
+from chandlery.functions import computed, literal, named
 from chandlery.functions.cleaning import COMPLETED
 from chandlery.functions.measures import money_total, only_if, percent
 from chandlery.operators.distinct import distinct_counts
@@ -32,8 +32,9 @@ def customer_page(
     reached, passed = cascade(lines, selection, facets)
     counted = f"{passed} AND status = {literal(COMPLETED)}"
     shown = [facet for facet in _SHOWN_FACETS if facet in lines.columns]
+    enabled = [facet for facet in shown if facet in reached]
     labels = {
-        **{f"{facet}_offered": only_if(reached[facet], facet) for facet in shown if facet in reached},
+        **{f"{facet}_offered": only_if(reached[facet], facet) for facet in enabled},
         **{facet: only_if(counted, facet) for facet in shown},
         "total": only_if(counted, "'all'"),
         "top_customer": only_if(counted, "customer_id"),
@@ -42,7 +43,7 @@ def customer_page(
     members = materialize(
         lines.selectExpr(sections, "order_id", "customer_id", "customer_name", "net")
         .where("label IS NOT NULL")
-        .withColumn("customer_name", F.expr(only_if("section = 'top_customer'", "customer_name")))
+        .withColumns(computed(customer_name=only_if("section = 'top_customer'", "customer_name")))
     )
     members = with_row(members.selectExpr("*", "1 AS line"), section="total", label="all")
     sums = members.groupBy(*_GROUP, "customer_name")
@@ -55,5 +56,6 @@ def customer_page(
     return (
         union_all([groups.where("section <> 'top_customer'"), best])
         .withColumn("total_net", groups.where("section = 'total'").select("net").scalar())
-        .select(*_GROUP, "customer_name", "n_lines", "n_orders", "n_customers", "net", *named(share_pct=share))
+        .withColumns(computed(share_pct=share))
+        .select(*_GROUP, "customer_name", "n_lines", "n_orders", "n_customers", "net", "share_pct")
     )

@@ -102,7 +102,11 @@ CASES = {
             ("2024-07", 400, 0, 3, 0, _, 800),
         ],
     ),
-    "yearly_revenue": ({}, "year net profit change_pct", [(2023, 100, -2, _), (2024, 700, -6, 600)]),
+    "yearly_revenue": (
+        {},
+        "year net profit change_pct",
+        [(2023, 100, -2, _), (2024, 700, -6, 600)],
+    ),
     "seasonality": (
         {},
         "month net avg_ticket high_season",
@@ -351,8 +355,11 @@ def test_rejected_rows_are_written_with_their_raw_values(spark, shop, target):
 
 
 def test_a_straight_line_with_a_december_peak_splits_exactly(spark, make_source):
-    months = [(10.0 * n + 12 * (n % 12 == 11), f"{2022 + n // 12}-{n % 12 + 1}-1") for n in range(24)]
-    source = make_source(bronze_sales=sales(*((n, 1, 1, 1, *sale) for n, sale in enumerate(months))))
+    rows = (
+        (n, 1, 1, 1, 10.0 * n + 12 * (n % 12 == 11), f"{2022 + n // 12}-{n % 12 + 1}-1")
+        for n in range(24)
+    )
+    source = make_source(bronze_sales=sales(*rows))
     parts = rows_of(seasonal_decomposition(spark, source, by=[]), "month", "trend", "seasonal")
     assert [row[1:] for row in parts] == [
         (10 * n + 1 if 6 <= n < 18 else None, 11 if n % 12 == 11 else -1) for n in range(24)

@@ -169,7 +169,8 @@ def test_successive_drop_folders_give_what_one_folder_with_both_gives(spark, mak
         source = make_source(bronze_sales=sales((1, 1, 1, 1, 90.0, "2024-01-05")), plain_files=True)
         for day in days:
             cost = {"product_id": 1, "historic_data": history(("01/01/2024", day + 1))}
-            drop(source, f"customers/{9 - day}.json", json.dumps({"code": 1, "email": str(day)}), day)
+            customer = {"code": 1, "email": str(day)}
+            drop(source, f"customers/{9 - day}.json", json.dumps(customer), day)
             drop(source, f"costs/{9 - day}.json", json.dumps(cost), day)
         return source
 
@@ -192,20 +193,20 @@ def test_the_refreshed_star_is_the_one_built_from_the_final_records(
 ):
     old, new = awkward_tables(), delivered_as_bronze(awkward)
     apart = make_source(bronze_costs=[(n, n, *rest) for n, _, *rest in new["bronze_costs"]])
-    costs = {row["product_id"]: row["unit_cost_brl"] for row in run_twin("silver_costs", apart).to_pylist()}
-    new["bronze_costs"] = [row for row in new["bronze_costs"] if costs[row[0]] is not None]
-    # The first copy of a sale counts, but the last delivered record of anything else.
-    bronze = make_source(
-        **{
-            name: old[name] + [((n + 10**6) * (1 if name == "bronze_sales" else -1), *rest) for n, *rest in rows]
-            for name, rows in new.items()
-        }
-    )
-    labels = run_twin("dashboard_frame", bronze).select(["sale_id", "state", "category", "unit_margin_pct"])
+    costed = run_twin("silver_costs", apart).drop_null()["product_id"].to_pylist()
+    new["bronze_costs"] = [row for row in new["bronze_costs"] if row[0] in costed]
+    for name, rows in new.items():
+        # The first copy of a sale counts, but the last delivered record of anything else.
+        direction = 1 if name == "bronze_sales" else -1
+        old[name] += [(direction * (number + 10**6), *rest) for number, *rest in rows]
+    bronze = make_source(**old)
+    labels = run_twin("dashboard_frame", bronze)
+    labels = labels.select(["sale_id", "state", "category", "unit_margin_pct"])
     fact = run_twin("gold_fact_sales", bronze).select(SALE_SUMMARY).drop_columns("quantity")
 
     jobs.incremental_gold_refresh(spark, halves[0], target)
     with stopped_at(Lake, "_publish"):
         jobs.incremental_gold_refresh(spark, halves[1], target)
     assert_same(jobs.incremental_gold_refresh(spark, awkward, target), fact.join(labels, "sale_id"))
-    assert_same(Lake(spark, target).read(tables.DIM_PRODUCTS), run_twin("gold_dim_products", bronze))
+    products = Lake(spark, target).read(tables.DIM_PRODUCTS)
+    assert_same(products, run_twin("gold_dim_products", bronze))

@@ -172,7 +172,8 @@ def test_personal_lists_can_learn_from_all_sales(spark, make_source):
 def test_every_link_votes_and_every_candidate_has_its_popularity(spark):
     baskets = {1: [0, 50, 51], 2: range(20), 3: range(20)} | dict.fromkeys(range(4, 11), [60])
     rows = [(customer, product) for customer, basket in baskets.items() for product in basket]
-    lists = Recommender(frame(spark, rows, "customer_id long, product_id long"), 20).personal_lists()
+    purchases = frame(spark, rows, "customer_id long, product_id long")
+    lists = Recommender(purchases, length=20).personal_lists()
     scores = dict(rows_of(lists.where("customer_id = 1"), "product_id", "score"))
     linked = 2 / 10 + (2 - 3 * 2 / 10) / (3 + 5)
     assert scores == pytest.approx({60: 7 / 10} | dict.fromkeys(range(1, 20), linked))

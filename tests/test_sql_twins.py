@@ -31,7 +31,7 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 @pytest.fixture(scope="module", params=JOBS)
 def outcomes(request, spark, sample, awkward, empty):
-    """A job's name, the plans of its writes, and its source, rows and final plan by kind of tables."""
+    """A job's name, the plans of its writes, and by kind of tables its source, rows and plan."""
     sources = {"sample": sample, "awkward": awkward, "empty": empty}
 
     def run(source):

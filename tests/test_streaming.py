@@ -93,7 +93,7 @@ def test_a_small_late_batch_reads_only_part_of_the_store(spark, target):
     for number in range(9):
         batches.write(number, spark.range(100_000 * number, 100_000 * (number + 1), 1, 1))
         log.merge(number)
-    found = log.read(9, spark.sql("VALUES (5L), (654321L), (-1L) AS late(id)"))
+    found = log.read(9, spark.sql("VALUES (5L), (654321L), (7000000L) AS late(id)"))
     assert sorted(found.toArrow()["id"].to_pylist()) == [5, 654_321]
     assert len({Path(path).parent for path in found.inputFiles()}) == 2
     scans = found._jdf.queryExecution().executedPlan().collectLeaves()
