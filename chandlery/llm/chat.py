@@ -51,7 +51,8 @@ class PartVisitor:
 
     def visit(self, part: str) -> str:
         """Dispatch on the part's type; one of no known type is taken for text."""
-        cases = (f"WHEN '{kind}' THEN {getattr(self, f'visit_{kind}')(part)}" for kind in PART_TYPES)
+        visits = {kind: getattr(self, f"visit_{kind}") for kind in PART_TYPES}
+        cases = (f"WHEN '{kind}' THEN {visit(part)}" for kind, visit in visits.items())
         return f"CASE {part}.type {' '.join(cases)} ELSE {self.visit_text(part)} END"
 
     def visit_text(self, part: str) -> str:
@@ -63,7 +64,8 @@ class PartVisitor:
     def visit_image(self, part: str) -> str:
         """One token per square patch."""
         across, down = (
-            f"ceil(greatest({part}.{side}, 1) / {self.patch_pixels})" for side in ("width", "height")
+            f"ceil(greatest({part}.{side}, 1) / {self.patch_pixels})"
+            for side in ("width", "height")
         )
         return self._placeholder("image", part, f"{across} * {down}")
 
@@ -96,7 +98,7 @@ def format_conversations(
     trained_role: str = "assistant",
     turns_per_row: int | None = None,
 ) -> DataFrame:
-    """Turn rows of `conv_id`, `turn`, `role` and `parts` into one `formatted` text per conversation.
+    """Turn rows of `conv_id`, `turn`, `role` and `parts` into a `formatted` text per conversation.
 
     `loss_spans` (`start` from 0 and `length`, in code points) cover the text parts of
     `trained_role`. `attachments` give each placeholder's `start`, `type`, `uri` and `tokens` in
@@ -132,16 +134,18 @@ def format_conversations(
         f"AS length, part.type, part.uri, part.tokens, role = {literal(trained_role)} AS trains))",
     )
     text = f"concat(header, concat_ws('', parts.shown), {literal(END)})"
+    one_turn = f"struct(start, {text} AS text, {placed} AS parts) AS one"
     grouped = (
         rendered.withColumns(computed(start=f"coalesce(sum({size}) {earlier}, 0)"))
-        .selectExpr("conv_id", "section", f"struct(start, {text} AS text, {placed} AS parts) AS one")
+        .selectExpr("conv_id", "section", one_turn)
         .groupBy("conv_id", "section")
         .agg(*named(turns="sort_array(collect_list(one))"))
     )
 
     def listed(condition: str, *fields: str) -> str:
         chosen = ", ".join(f"part.{name} AS {name}" for name in fields)
-        return f"transform(filter(flatten(turns.parts), part -> {condition}), part -> struct({chosen}))"
+        parts = f"filter(flatten(turns.parts), part -> {condition})"
+        return f"transform({parts}, part -> struct({chosen}))"
 
     return grouped.select(
         "conv_id",
@@ -169,7 +173,7 @@ def read_back(conversations: DataFrame) -> DataFrame:
 
 
 def digests(conversations: DataFrame) -> DataFrame:
-    """Sizes and SHA-256 digests of what `read_back` finds, to prove that formatting lost nothing."""
+    """Sizes and SHA-256 digests of what `read_back` finds, to show that nothing was lost."""
     listing = "concat_ws('', transform(turns, one -> concat(one.role, '\\n', one.text, '\\n')))"
     return read_back(conversations).selectExpr(
         "conv_id",

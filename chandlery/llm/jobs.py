@@ -7,14 +7,26 @@ compare between runs. Call the operator itself for the full output.
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.functions import named
-from chandlery.llm import chat, jaccard, line_dedup, mixing, neighbours, packing, quality
-from chandlery.llm import repeats, scoring, urls
+from chandlery.llm import (
+    chat,
+    jaccard,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    scoring,
+    urls,
+)
 from chandlery.llm.corpus import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, PAGES
 from chandlery.llm.recipe import HELD_OUT, LANGUAGE_WEIGHTS, URL_RULES, reviewed_languages
 from chandlery.sources.lake import Lake
 
 
-def near_copy_groups(spark: SparkSession, source: str, width: int = 5, percent: int = 75) -> DataFrame:
+def near_copy_groups(
+    spark: SparkSession, source: str, width: int = 5, percent: int = 75
+) -> DataFrame:
     """Group the documents whose word shingles overlap, and count each one's links."""
     return jaccard.jaccard_join(Lake(spark, source).read(DOCUMENTS), width, percent)
 
@@ -36,8 +48,8 @@ def packed_pieces(
     spark: SparkSession, source: str, capacity: int = 1024, tokenizer: str | None = None
 ) -> DataFrame:
     """Pack the documents into training sequences and list where every piece went."""
-    documents = Lake(spark, source).read(DOCUMENTS)
-    return packing.with_checksums(packing.pack_documents(documents, capacity, tokenizer)).drop("ids")
+    pieces = packing.pack_documents(Lake(spark, source).read(DOCUMENTS), capacity, tokenizer)
+    return packing.with_checksums(pieces).drop("ids")
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -79,7 +91,9 @@ def repeated_passages(spark: SparkSession, source: str, min_length: int = 100) -
     return repeats.repeat_groups(Lake(spark, source).read(DOCUMENTS), min_length)
 
 
-def nearest_embeddings(spark: SparkSession, source: str, k: int = 10, every: int = 100) -> DataFrame:
+def nearest_embeddings(
+    spark: SparkSession, source: str, k: int = 10, every: int = 100
+) -> DataFrame:
     """Index all embeddings, and find the nearest to those whose id is divisible by `every`."""
     embeddings = Lake(spark, source).read(EMBEDDINGS)
     queries = embeddings.where(f"vec_id % {every} = 0")

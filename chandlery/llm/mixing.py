@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions import computed, literal, literals, named
-from chandlery.llm.corpus import among, identified, texts_of, words
+from chandlery.llm.corpus import identified, texts_of, words
 from chandlery.operators.joins import broadcast_if_small
 from chandlery.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def domain_posteriors(
     known = labelled.select("doc_id", "domain").where(f"domain IN ({literals(domains)})").distinct()
     present = known.join(texts.select("doc_id"), "doc_id", "left_semi")
     sample = materialize(present.orderBy(F.xxhash64("doc_id"), "domain").limit(max_labelled))
-    examples = among(texts, sample).join(broadcast_if_small(sample, "16 + length(domain)"), "doc_id")
+    examples = texts.join(broadcast_if_small(sample, "16 + octet_length(domain)"), "doc_id")
     tallies = {f"n{k}": f"count_if(domain = {literal(name)})" for k, name in enumerate(domains)}
     seen = _features(examples, "domain").where("feature IS NOT NULL")
     counts = materialize(seen.groupBy("feature").agg(*named(**tallies)))
@@ -93,7 +93,8 @@ def fit_rates(
         return rated.withColumns(computed(rate=literal(unsteered)))
     shares = [weight / sum(weights) for weight in weights]
     if tokens is None:
-        tokens = min(sum(supply), *(max_rate * m / share for m, share in zip(supply, shares) if share))
+        limits = (max_rate * mass / share for mass, share in zip(supply, shares) if share)
+        tokens = min(sum(supply), *limits)
 
     rated = rated.withColumns(computed(rate=literal(float(min(tokens / sum(supply), max_rate)))))
     expected = [mass * min(tokens / sum(supply), max_rate) for mass in supply]

@@ -74,9 +74,8 @@ def build_graph(
 
     groups = -(-max(nodes.count(), 1) // start_group)
     hubs = (f"{deal * groups} + pmod(xxhash64({deal}, node), {groups})" for deal in (0, 1))
-    seated = nodes.selectExpr(
-        f"explode(array({', '.join(hubs)})) AS hub", "*", "true AS is_new", "double('inf') AS radius"
-    )
+    seated = nodes.selectExpr("*", f"explode(array({', '.join(hubs)})) AS hub")
+    seated = seated.withColumns(computed(is_new="true", radius="double('inf')"))
     links = materialize(_best_links(_introduce(seated, degree), degree))
     nodes = broadcast_if_small(nodes, _VECTOR_BYTES)
     for _ in range(max_passes):

@@ -210,7 +210,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _softmax(
     logits: np.ndarray, targets: np.ndarray, with_errors: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's log-probability of its target; `logits` become the gradient if that is asked."""
+    """Each column's log-probability of its target; `logits` become the gradient if asked."""
     chosen = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
     logits -= logits.max(0)
     logs = logits.take(chosen)

@@ -49,7 +49,8 @@ def remove_repeats(
     covered = lookup(segments.drop("text"), covers, _SEGMENT, "inner").where(
         "is_first = (doc_id = first_doc AND start = first_start)"
     )
-    spans = _merged(covered.selectExpr("doc_id", "start + a AS start", "start + b AS end"), "doc_id")
+    covered = covered.selectExpr("doc_id", "start + a AS start", "start + b AS end")
+    spans = _merged(covered, "doc_id")
     listed = named(spans="sort_array(collect_list(struct(int(start) AS start, int(end) AS end)))")
     removed = materialize(spans.unionByName(copies).groupBy("doc_id").agg(*listed))
 
@@ -96,7 +97,8 @@ def repeat_groups(
     patterns = pieces.groupBy(*piece).agg(
         *named(n_occurrences="count(*)", pattern="bit_xor(xxhash64(doc_id, shift))")
     )
-    whole = _merged(patterns, "head_doc", "n_occurrences", "pattern", piece_end="min_by(end, start)")
+    alike = ("head_doc", "n_occurrences", "pattern")
+    whole = _merged(patterns, *alike, piece_end="min_by(end, start)")
     heads = whole.selectExpr(
         "head_doc", "start", "piece_end AS end", "end - start AS length", "n_occurrences"
     )
@@ -256,7 +258,9 @@ def _members(segments: pa.RecordBatch, repeats: Repeats) -> list[np.ndarray]:
 def _covers(segments: pa.RecordBatch, repeats: Repeats) -> list[np.ndarray]:
     """What all but the earliest occurrences cover of a segment's first copy, and of its others."""
     rows, offsets, lengths, head_doc, head_start = _members(segments, repeats)
-    ids, starts, copies = (segments[name].to_numpy()[rows] for name in ("doc_id", "start", "copies"))
+    ids, starts, copies = (
+        segments[name].to_numpy()[rows] for name in ("doc_id", "start", "copies")
+    )
     found = []
     for is_first in (True, False):
         is_later = (ids != head_doc) | (starts + offsets != head_start) if is_first else copies > 1

@@ -73,7 +73,7 @@ def _sort_suffixes(
     return order, np.pad(common, 1)
 
 
-def _scan(common_with_next: list[int], before: list[int], origin: int) -> list[tuple[int, int, int]]:
+def _scan(common_with_next: list[int], before: list[int], origin: int) -> list[tuple[int, ...]]:
     """Walk one tree of intervals bottom-up with a stack, and list those that are left-diverse."""
     found = []
     stack = [[0, origin, _NOTHING]]

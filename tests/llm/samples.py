@@ -11,7 +11,7 @@ _SYLLABLES = "ka lo mi ne su ra te vo pé ün".split()
 _FUNCTION_WORDS = "the of and to a in is that".split()
 
 # Columns that the operators also use for results of their own.
-CLASHING = ("row", "kept", "count", "copies", "score", "start", "words", "lines", "listed_id", "key")
+CLASHING = "row kept count copies score start words lines listed_id key host node parts".split()
 
 
 def lower_words(text: str | None) -> list[str]:
@@ -41,7 +41,8 @@ def documents(spark: SparkSession, texts: dict[int, str | None]) -> DataFrame:
     """The texts as an odd table: with clashing columns, a row without an id, and a repeated row."""
     rows = list(texts.items())
     rows += [(None, prose(40, -1)), rows[0]] if rows else []
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string").coalesce(3))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    return with_clashing_columns(table.coalesce(3))
 
 
 def by_id(rows: DataFrame, *columns: str, key: str = "doc_id") -> dict:

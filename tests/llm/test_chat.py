@@ -43,10 +43,11 @@ def test_parts_become_ordered_placeholders_outside_the_loss(spark):
 
     image = {"type": "image", "uri": "a.png", "width": 57, "height": 28}
     asked = [text("See <"), None, text("|end|>"), image, {"type": "audio", "seconds": 1.5}]
-    answer = [text("Né"), {"type": "document", "uri": "c.pdf", "pages": 2}, text("ok"), {"type": "image"}]
+    paper = {"type": "document", "uri": "c.pdf", "pages": 2}
+    answer = [text("Né"), paper, text("ok"), {"type": "image"}]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", asked), (1, 2, "user", None)]
-    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{chat.PART}>")
-    row = chat.format_conversations(turns).first()
+    columns = f"conv_id long, turn long, role string, parts array<{chat.PART}>"
+    row = chat.format_conversations(spark.createDataFrame(rows, columns)).first()
     assert row.formatted == (
         "<|turn|>user<|content|>See <\\|end|><|image|><|audio|><|end|>\n"
         "<|turn|>assistant<|content|>Né<|document|>ok<|image|><|end|>\n"
@@ -66,23 +67,23 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 0, None, None)]
     rows += [(1, 1, "assistant", "é")] * 2 + [(None, 0, "user", "nobody's")]
     listing = "\n\nassistant\né\nassistant\né\nuser\na\nuser\nb\nuser\nlast\n"
-    digests = chat.digests(formatted(spark, rows))
-    assert by_id(digests, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", key="conv_id") == {
-        1: (6, hashlib.sha256(listing.encode()).hexdigest(), 2, hashlib.sha256("éé".encode()).hexdigest())
-    }
+    of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (listing, "éé"))
+    digests = chat.digests(formatted(spark, rows)).collect()
+    assert [row[:5] for row in digests] == [(1, 6, of_turns, 2, of_loss)]
 
 
 def test_a_giant_conversation_can_be_dealt_into_sections(spark):
     rows = [(1, turn, "user", str(turn)) for turn in [*range(25), None]]
     sections = by_id(formatted(spark, rows, turns_per_row=10), "formatted", key="section")
     assert len(sections) == 4
-    assert "".join(sections[n] for n in sorted(sections)) == formatted(spark, rows).first().formatted
+    whole = formatted(spark, rows).first().formatted
+    assert "".join(sections[n] for n in sorted(sections)) == whole
 
 
 def test_the_job_keeps_every_turn_of_the_sample(spark, sample):
     given = spark.read.parquet(f"{sample}/conversations.parquet").orderBy("conv_id", "turn")
-    found = by_id(chat.read_back(jobs.formatted_conversations(spark, sample)), "turns", key="conv_id")
-    assert [one for n in sorted(found) for one in found[n]] == given.select("role", "text").collect()
+    found = chat.read_back(jobs.formatted_conversations(spark, sample)).orderBy("conv_id").collect()
+    assert [turn for row in found for turn in row.turns] == given.select("role", "text").collect()
 
 
 def test_an_empty_table_gives_no_rows(spark):

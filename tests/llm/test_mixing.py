@@ -46,7 +46,7 @@ def test_targets_out_of_reach_give_the_nearest_mixture(spark):
 
 def test_odd_rows_are_mixed_and_drawn_with_all_their_columns(spark):
     texts = {1: "aa ab " * 15_000, 2: "ba bb " * 5000, 3: None, 4: ""}
-    labels = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (None, "a"), (9, "a"), (2, "other")]
+    labels = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (None, "a"), (9, "a"), (2, "z")]
     table = documents(spark, texts)
     plan = plan_mixture(table, spark.createDataFrame(labels, LABELLED), {"a": 0, "b": 1, "c": 1})
     assert by_id(plan, "n_tokens", "posteriors")[3] == (0, [0.5, 0.5, 0])

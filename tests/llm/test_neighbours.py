@@ -19,7 +19,8 @@ def nearest(vectors, query_id, k):
 
 def recall(vectors, found, query_ids, k=10):
     for row in found:
-        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12)
+        distance = math.dist(vectors[row.query_id], vectors[row.vec_id])
+        assert row.score == pytest.approx(distance, rel=1e-12)
     wanted = {(query_id, n) for query_id in query_ids for n in nearest(vectors, query_id, k)}
     return len(wanted & {(row.query_id, row.vec_id) for row in found}) / len(wanted)
 
@@ -34,12 +35,13 @@ def test_descent_mends_a_random_start_and_serves_outside_queries(spark, monkeypa
     monkeypatch.setattr(neighbours, "ENTRY_POINTS", 8)
     drawn = np.random.default_rng(1).normal(size=(1520, 8)).astype(np.float32)
     vectors, outside = dict(enumerate(drawn[:1500].tolist())), drawn[1500:].tolist()
-    graph = build_graph(spark.createDataFrame(list(vectors.items()), EMBEDDINGS), 10, start_group=16)
+    table = spark.createDataFrame(list(vectors.items()), EMBEDDINGS)
+    graph = build_graph(table, degree=10, start_group=16)
     edges = by_id(graph.edges, "neighbours", key="hub")
     assert np.mean([near in edges[n] for n in range(100) for near in nearest(vectors, n, 10)]) > 0.9
 
-    found = search_graph(graph, spark.createDataFrame(list(enumerate(outside, -20)), EMBEDDINGS), beam=40)
-    rows = found.collect()
+    queries = spark.createDataFrame(list(enumerate(outside, -20)), EMBEDDINGS)
+    rows = search_graph(graph, queries, beam=40).collect()
     recalls = [
         recall(vectors | {n: vector}, [row for row in rows if row.query_id == n], [n])
         for n, vector in enumerate(outside, -20)

@@ -37,7 +37,8 @@ def odd_texts():
         *(f"{prose(n % 30, n)} {passage[n % 7 :]} {prose(n % 20, -n)}" for n in range(100, 140)),
         *(f"{prose(n % 9, n)}\n{line}\n{prose(20, n % 5)}" for n in range(200, 240)),
         *(passage[:at] + "#" + passage[at:] for at in range(0, len(passage), 37)),
-        *[None, "", "a" * 99, "a" * 100, "a" * 101, "b" * 101, "é" * 400, "\x00" * 250, "xyz" * 300],
+        *[None, "", "a" * 99, "a" * 100, "a" * 101, "b" * 101],
+        *["é" * 400, "\x00" * 250, "xyz" * 300],
         *[ascii_text, ascii_text[:99], ascii_text[5:105], ascii_text[:99], ascii_text[::-1] * 2],
         *(prose(words, words) * 9 for words in (1, 2, 5, 9, 14, 30)),
         "".join(chance.choices("ab", [30, 1], k=3000)),
@@ -67,7 +68,7 @@ def test_the_job_is_exact_on_the_sample(spark, sample, sample_texts):
 def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     passage, other = prose(150, 1), prose(40, 2)
     size = len(passage.encode())
-    texts = {1: f"A{passage}B", 2: f"CC{passage}D{passage}", 3: f"{other}E", 4: f"F{other}", 5: None}
+    texts = {1: f"A{passage}B", 2: f"CC{passage}D{passage}", 3: f"{other}E", 4: f"F{other}"}
     groups = repeat_groups(documents(spark, texts))
     assert sorted(map(tuple, groups.collect())) == [
         (1, 1, size, 3, 1, 1),

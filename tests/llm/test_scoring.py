@@ -22,13 +22,14 @@ def by_counting(texts):
     is_held_out = {n: zlib.crc32(str(n).encode()) % 7 == 2 for n in texts}
     counts = Counter(token for n in texts if not is_held_out[n] for token in tokens[n])
     total = counts.total()
+    smoothed = total + len(counts) + 1
     return {
         n: (
             is_held_out[n],
             len(own),
             sum(token in counts for token in own),
             total,
-            pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)),
+            pytest.approx(sum(math.log10((counts[t] + 1) / smoothed) for t in own)),
         )
         for n, own in tokens.items()
     }

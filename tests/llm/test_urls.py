@@ -35,7 +35,7 @@ def test_scores_solve_the_pagerank_equations(spark):
     edges = [(chance.randrange(25), chance.choice([0, chance.randrange(size)])) for _ in range(120)]
     seeds = ["allow"] * 3 + ["block"] * 2 + [None] * 25
     links = spark.createDataFrame([(f"x://{a}/", f"x://{b}/") for a, b in edges], ["url", "href"])
-    seeded = spark.createDataFrame([(str(n), seed) for n, seed in enumerate(seeds)], ["host", "seed"])
+    seeded = spark.createDataFrame(list(zip(map(str, range(size)), seeds)), ["host", "seed"])
     found = by_id(propagate(links, seeded, damping), "trust", "distrust", key="host")
 
     linked = np.zeros((size, size))
