@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chandlery.functions import named
 from chandlery.operators.joins import lookup
-from chandlery.sources.scratch import materialize
+from chandlery.sources.scratch import materialize_narrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(_leaders(edges, seed=len(merges)))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize_narrow(_contract(edges, merges[-1]))
 
     leaders = merges.pop()
     for earlier in reversed(merges):
         followed = lookup(earlier, leaders.toDF("leader", "final"), "leader")
         leaders = followed.selectExpr("node", "coalesce(final, leader) AS leader")
-    leaders = materialize(leaders)
+    leaders = materialize_narrow(leaders)
     components = leaders.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
     return lookup(leaders, components, "leader").drop("leader")
 

@@ -47,6 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows of a few numbers each, in fewer files than the shuffle has partitions.
+
+    Those are sized for the wide tables, and would make many tiny files. Every core stays busy.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_files = max(partitions // 16, 2 * spark.sparkContext.defaultParallelism)
+    return materialize(rows.coalesce(n_files))
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread materializes in the block at its end, not when the application ends.
