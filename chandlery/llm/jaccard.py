@@ -20,7 +20,7 @@ from chandlery.llm.set_index import SetIndex, answers
 from chandlery.llm.shared_keys import shared_keys
 from chandlery.operators.components import connected_components
 from chandlery.operators.joins import lookup
-from chandlery.sources.scratch import materialize
+from chandlery.sources.scratch import materialize, materialize_narrow
 
 BLOCK_SHINGLES = 1 << 18
 # What a set weighs in a block beside its shingles, so that the number of sets is bounded too.
@@ -46,9 +46,10 @@ def jaccard_join(
     found = materialize(_join_blocks(_in_blocks(sets, block_shingles), percent))
 
     # Each meeting of blocks names one root per group; only the roots remain to be connected.
-    linked = materialize(found.groupBy("set_id").agg(*named(links="sum(links)", node="min(root)")))
+    linked = found.groupBy("set_id").agg(*named(links="sum(links)", node="min(root)"))
+    linked = materialize_narrow(linked)
     bridges = lookup(found, linked, "set_id").where("root <> node").select("root", "node")
-    components = connected_components(materialize(bridges.distinct()))
+    components = connected_components(materialize_narrow(bridges.distinct()))
     return lookup(members, lookup(linked, components, "node"), "set_id").selectExpr(
         "doc_id",
         "n_shingles",
@@ -60,7 +61,7 @@ def jaccard_join(
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The first document of each group that `jaccard_join` finds, with all its columns."""
     copies = jaccard_join(documents, width, percent).where("doc_id <> component_id")
-    return without(identified(documents), materialize(copies.select("doc_id")))
+    return without(identified(documents), materialize_narrow(copies.select("doc_id")))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +104,7 @@ def _equal_sets(texts: DataFrame, width: int) -> DataFrame:
     prints = texts.mapInArrow(fingerprint, "doc_id long, n_shingles long, digest binary")
     prints = materialize(prints.withColumns(computed(digest=digest)))
     classes = prints.groupBy("digest").agg(*named(set_id="min(doc_id)", copies="count(*)"))
-    return materialize(lookup(prints, classes, "digest").drop("digest"))
+    return materialize_narrow(lookup(prints, classes, "digest").drop("digest"))
 
 
 def _contenders(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
@@ -116,7 +117,7 @@ def _contenders(texts: DataFrame, members: DataFrame, width: int, percent: int)
         expected=distinct.selectExpr("sum(n_shingles)").first()[0] or 0,
     )
     counted = distinct.join(shared.groupBy("doc_id").count(), "doc_id")
-    return materialize(counted.where(f"100 * count >= {percent} * n_shingles").drop("count"))
+    return materialize_narrow(counted.where(f"100 * count >= {percent} * n_shingles").drop("count"))
 
 
 def _ordered_sets(texts: DataFrame, contenders: DataFrame, width: int, percent: int) -> DataFrame:
@@ -141,7 +142,7 @@ def _ordered_sets(texts: DataFrame, contenders: DataFrame, width: int, percent:
         .where(f"100L * size(held) >= {percent} * n_shingles")
     )
     usual = "filter(held, one -> 2 * one.count >= held[size(held) DIV 2].count)"
-    return materialize(
+    return materialize_narrow(
         ordered.selectExpr(
             "set_id",
             "n_shingles",
@@ -165,20 +166,20 @@ def _without_twins(
     )
     classes = shapes.groupBy("shape").agg(*named(first="min(set_id)", total="sum(copies)"))
     twins = lookup(shapes, classes, "shape").where("total > copies")
-    twins = materialize(twins.select("set_id", "first", "total"))
+    twins = materialize_narrow(twins.select("set_id", "first", "total"))
 
     def merged(rows: DataFrame) -> DataFrame:
         updated = computed(set_id="coalesce(first, set_id)", copies="coalesce(total, copies)")
         return rows.withColumns(updated).drop("first", "total")
 
     firsts = sets.join(twins, "set_id", "left").where("coalesce(first, set_id) = set_id")
-    return materialize(merged(firsts)), merged(lookup(members, twins, "set_id"))
+    return materialize_narrow(merged(firsts)), merged(lookup(members, twins, "set_id"))
 
 
 def _in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
     """Give each set a `block`: its family, or an even part of a family that is too large."""
     parts = f"ceil(sum(n_shingles + {_SET_WEIGHT}) / {block_shingles})"
-    large = materialize(sets.groupBy("family").agg(*named(parts=parts)).where("parts > 1"))
+    large = materialize_narrow(sets.groupBy("family").agg(*named(parts=parts)).where("parts > 1"))
     block = "xxhash64(family, pmod(xxhash64(set_id), coalesce(parts, 1)))"
     return lookup(sets, large, "family").withColumns(computed(block=block)).drop("family", "parts")
 
@@ -190,7 +191,7 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     shorter prefix of the smaller.
     """
     longest_prefix = f"int(size(shingles) - ({percent} * n_shingles + 99) DIV 100 + 1)"
-    prefixes = materialize(
+    prefixes = materialize_narrow(
         sets.selectExpr(
             "block",
             "n_shingles",

@@ -20,7 +20,7 @@ from chandlery.llm.line_segments import SEGMENT, Tolerance, finer_keys, segment_
 from chandlery.llm.shared_keys import shared_keys
 from chandlery.operators.joins import broadcast_if_small, lookup
 from chandlery.operators.ranking import top_k
-from chandlery.sources.scratch import materialize
+from chandlery.sources.scratch import materialize, materialize_narrow
 
 TILE_LINES = 1000
 _PAIRS_AT_ONCE = 1 << 20
@@ -46,7 +46,7 @@ def distinct_lines(
         .agg(*named(first="min(struct(doc_id, bigint(line_no) AS line_no))", copies="count(*)"))
         .select("first.*", "copies", "text")
     )
-    matches = materialize(_earliest_matches(distinct.drop("copies"), tolerance, tile_lines))
+    matches = materialize_narrow(_earliest_matches(distinct.drop("copies"), tolerance, tile_lines))
     return distinct.drop("text").join(broadcast_if_small(matches, "48"), _PLACE, "left")
 
 
@@ -69,11 +69,11 @@ def drop_repeated_lines(documents: DataFrame, tolerance: Tolerance = Tolerance()
 
 def _rewritten(documents: DataFrame, tolerance: Tolerance, how: str) -> DataFrame:
     originals = distinct_lines(documents, tolerance).where("resembles IS NULL")
-    kept = materialize(originals.groupBy("doc_id").agg(*named(kept="collect_list(int(line_no))")))
+    kept = originals.groupBy("doc_id").agg(*named(kept="collect_list(int(line_no))"))
     rows = identified(documents).selectExpr("doc_id", "struct(*) AS row")
     blank = f"transform(lines, (line, n) -> if(line RLIKE {literal(WORD)}, NULL, n))"
     return (
-        rows.join(kept, "doc_id", how)
+        rows.join(materialize_narrow(kept), "doc_id", how)
         .withColumns(computed(lines="split(row.text, '\\n')"))
         .withColumns(computed(kept=f"concat(coalesce(kept, array()), array_compact({blank}))"))
         .selectExpr(
@@ -92,9 +92,9 @@ def _earliest_matches(lines: DataFrame, tolerance: Tolerance, tile_lines: int) -
         return [keys, *(batch[name].to_numpy()[rows] for name in _PLACE), roles - SEGMENT]
 
     expected = lines.count() * (tolerance.max_edits + 1) ** 3 // 2
-    entries = materialize(shared_keys(lines, list_keys, [*_PLACE, "role"], expected))
+    entries = materialize_narrow(shared_keys(lines, list_keys, [*_PLACE, "role"], expected))
     earliest = top_k(entries, tile_lines, _PLACE, by=["key"]).where(f"rank = {tile_lines}")
-    limits = materialize(earliest.selectExpr("key", "struct(doc_id, line_no) AS last"))
+    limits = materialize_narrow(earliest.selectExpr("key", "struct(doc_id, line_no) AS last"))
     is_early = "coalesce(struct(doc_id, line_no) <= last, true)"
     entries = lookup(entries, limits, "key").withColumns(
         computed(role=f"role + {SEGMENT}", seeks="true", offers=is_early)
@@ -130,7 +130,7 @@ def _meet(
         "offers AND tile % columns = col AS offers)"
     )
     lot = "xxhash64(doc_id, line_no)"
-    seated = materialize(
+    seated = materialize_narrow(
         lookup(entries, grids, "key", "inner")
         .withColumns(computed(row=f"pmod({lot}, rows)", col=f"pmod({lot}, columns)"))
         .selectExpr("*", f"explode({tiles}) AS tile")

@@ -18,7 +18,7 @@ from chandlery.llm import arrays
 from chandlery.llm.corpus import identified
 from chandlery.operators.joins import broadcast_if_small, lookup
 from chandlery.operators.ranking import top_k
-from chandlery.sources.scratch import materialize
+from chandlery.sources.scratch import materialize, materialize_narrow
 
 ENTRY_POINTS = 256
 
@@ -76,19 +76,20 @@ def build_graph(
     hubs = (f"{deal * groups} + pmod(xxhash64({deal}, node), {groups})" for deal in (0, 1))
     seated = nodes.selectExpr("*", f"explode(array({', '.join(hubs)})) AS hub")
     seated = seated.withColumns(computed(is_new="true", radius="double('inf')"))
-    links = materialize(_best_links(_introduce(seated, degree), degree))
+    links = materialize_narrow(_best_links(_introduce(seated, degree), degree))
     nodes = broadcast_if_small(nodes, _VECTOR_BYTES)
     for _ in range(max_passes):
         radii = links.where(f"rank = {degree}").selectExpr("node", "distance AS radius")
         seated = lookup(_circles(links, degree), nodes, "node", "inner")
         seated = lookup(seated, broadcast_if_small(radii), "node").fillna(float("inf"), "radius")
         known = links.selectExpr("node", "neighbour", "distance", "false AS is_new")
-        links = materialize(_best_links(known.unionByName(_introduce(seated, degree)), degree))
+        offers = known.unionByName(_introduce(seated, degree))
+        links = materialize_narrow(_best_links(offers, degree))
         if (links.selectExpr("avg(int(is_new))").first()[0] or 0) <= min_change:
             break
 
     edges = _circles(links, degree).groupBy("hub").agg(*named(neighbours="collect_list(node)"))
-    edges = broadcast_if_small(materialize(edges), "32 + 8 * size(neighbours)")
+    edges = broadcast_if_small(materialize_narrow(edges), "32 + 8 * size(neighbours)")
     return NeighbourGraph(nodes, members, edges, tuple(node for (node,) in entries), dimensions)
 
 
@@ -112,7 +113,7 @@ def search_graph(
     while True:
         scored = lookup(lookup(reached, graph.nodes, "node", "inner"), asked, "query_id", "inner")
         seen = scored.selectExpr("query_id", "node", f"{_DISTANCE} AS score", f"{hop} AS hop")
-        beams = materialize(_narrow(seen if beams is None else _both(beams, seen), k, beam))
+        beams = materialize_narrow(_narrow(seen if beams is None else _both(beams, seen), k, beam))
         frontier = beams.where(f"hop = {hop} AND last_gain > {hop - patience}")
         if frontier.isEmpty():
             break

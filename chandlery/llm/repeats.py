@@ -19,7 +19,7 @@ from chandlery.llm.corpus import among, texts_of, without
 from chandlery.llm.shared_keys import shared_keys
 from chandlery.llm.suffix_array import Repeats, maximal_repeats
 from chandlery.operators.joins import broadcast_if_small, lookup
-from chandlery.sources.scratch import materialize
+from chandlery.sources.scratch import materialize, materialize_narrow
 
 ANCHOR_SEGMENTS = 2048
 _SUFFIX_BYTES_AT_ONCE = 4 << 20
@@ -43,7 +43,7 @@ def remove_repeats(
     `anchor_segments` bounds the segments that are sorted together, and changes no result.
     """
     texts = _as_bytes(documents)
-    copies = materialize(_later_copies(texts, min_length))
+    copies = materialize_narrow(_later_copies(texts, min_length))
     segments = _recurring_segments(without(texts, copies), min_length, anchor_segments)
     covers = _search(segments, min_length, _covers, "is_first boolean, a long, b long")
     covered = lookup(segments.drop("text"), covers, _SEGMENT, "inner").where(
@@ -52,7 +52,7 @@ def remove_repeats(
     covered = covered.selectExpr("doc_id", "start + a AS start", "start + b AS end")
     spans = _merged(covered, "doc_id")
     listed = named(spans="sort_array(collect_list(struct(int(start) AS start, int(end) AS end)))")
-    removed = materialize(spans.unionByName(copies).groupBy("doc_id").agg(*listed))
+    removed = materialize_narrow(spans.unionByName(copies).groupBy("doc_id").agg(*listed))
 
     gaps = (
         "zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(text)), "
@@ -83,7 +83,7 @@ def repeat_groups(
     segments = _recurring_segments(_as_bytes(documents), min_length, anchor_segments)
     columns = "offset long, length long, head_doc long, head_start long"
     members = _search(segments, min_length, _members, columns)
-    pieces = materialize(
+    pieces = materialize_narrow(
         lookup(segments.drop("text"), members, _SEGMENT, "inner").selectExpr(
             "head_doc",
             "head_start AS start",
@@ -136,12 +136,12 @@ def _recurring_segments(texts: DataFrame, min_length: int, anchor_segments: int)
         raise ValueError(f"a repeat must be at least 8 bytes long, not {min_length}")
     segments = materialize(_cut(texts, max(min_length // 3, 8), min_length))
     crowds = segments.select("anchor", "digest").distinct().groupBy("anchor").count()
-    crowded = materialize(crowds.where(f"count > {anchor_segments}").select("anchor"))
+    crowded = materialize_narrow(crowds.where(f"count > {anchor_segments}").select("anchor"))
     if crowded.isEmpty():
         return segments
     crowded = broadcast_if_small(crowded)
     to_cut = segments.join(crowded, "anchor", "left_semi").select("doc_id", "start", "text")
-    windows = materialize(_cut(materialize(to_cut), min_length, min_length))
+    windows = materialize_narrow(_cut(materialize(to_cut), min_length, min_length))
     return segments.join(crowded, "anchor", "left_anti").unionByName(windows)
 
 
@@ -162,7 +162,7 @@ def _cut(texts: DataFrame, anchor_length: int, window: int) -> DataFrame:
     shared = shared_keys(texts, list_anchors, ["doc_id", "start", "offset", "length"], expected)
     cut = "struct(int(offset) AS offset, int(length) AS length, key)"
     by_text = shared.where("length > 0").groupBy("doc_id", "start")
-    marked = materialize(by_text.agg(*named(cuts=f"sort_array(collect_list({cut}))")))
+    marked = materialize_narrow(by_text.agg(*named(cuts=f"sort_array(collect_list({cut}))")))
     pieces = "struct(cut.key, cut.offset, substring(text, cut.offset + 1, cut.length) AS text)"
     return (
         among(texts, marked)
@@ -241,7 +241,7 @@ def _search(segments: DataFrame, min_length: int, report: Report, columns: str)
         .select("anchor", "digest", "text", "first.*", "copies")
     )
     by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    return materialize(by_anchor.mapInArrow(search, schema))
+    return materialize_narrow(by_anchor.mapInArrow(search, schema))
 
 
 def _members(segments: pa.RecordBatch, repeats: Repeats) -> list[np.ndarray]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from chandlery.functions import computed, literal, literals, named
 from chandlery.operators.joins import broadcast_if_small, lookup
-from chandlery.sources.scratch import materialize
+from chandlery.sources.scratch import materialize, materialize_narrow
 
 ALLOW, BLOCK = "allow", "block"
 # Words that mark a host name as gambling, adult, pharmacy or advertising spam.
@@ -97,7 +97,7 @@ def propagate(
         *named(n_out="count_if(is_forward)", n_in="count_if(NOT is_forward)")
     )
     known = seeds.where("host IS NOT NULL").groupBy("host").agg(*named(seed="max(seed)"))
-    hosts = materialize(known.join(degrees, "host", "full"))
+    hosts = materialize_narrow(known.join(degrees, "host", "full"))
     n_hosts, n_trusted, n_blocked = hosts.selectExpr(
         "count(*)", f"count_if(seed = '{ALLOW}')", f"count_if(seed = '{BLOCK}')"
     ).first()
@@ -122,7 +122,7 @@ def propagate(
             for kind, seed in start.items()
         }
         moved = " + ".join(f"abs({now[kind]} - {kind})" for kind in start)
-        scores = materialize(
+        scores = materialize_narrow(
             scores.unionByName(passed, allowMissingColumns=True)
             .groupBy("host")
             .agg(*named(**own, **received))
