@@ -18,20 +18,20 @@ from chandlery.llm import arrays
 from chandlery.llm.corpus import identified
 from chandlery.operators.joins import broadcast_if_small, lookup
 from chandlery.operators.ranking import top_k
+from chandlery.operators.reshape import spread
 from chandlery.sources.scratch import materialize, materialize_narrow
 
 ENTRY_POINTS = 256
 
-_DISTANCE = (
-    "sqrt(aggregate(zip_with(query, vector, (a, b) -> double(a) - double(b)), 0D, "
-    "(total, gap) -> total + gap * gap))"
-)
-_VECTOR_BYTES = "48 + 8 * size(vector)"
+_VECTOR_BYTES = "32 + length(vector)"
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """An index over every usable row. Equal vectors are one node, named by their smallest id."""
+    """An index over every usable row. Equal vectors are one node, named by their smallest id.
+
+    A node's `vector` is packed as bytes, which joins and Arrow move in one piece.
+    """
 
     nodes: DataFrame
     members: DataFrame
@@ -67,7 +67,7 @@ def build_graph(
     vectors = usable_vectors(embeddings)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    vectors = vectors.where(f"size(vector) = {dimensions}")
+    vectors = _packed(vectors, dimensions)
     nodes = materialize(vectors.groupBy("vector").agg(*named(node="min(vec_id)")))
     members = lookup(vectors, nodes, "vector", "inner").select("node", "vec_id")
     entries = nodes.select("node").orderBy(F.xxhash64("node")).take(ENTRY_POINTS)
@@ -76,14 +76,14 @@ def build_graph(
     hubs = (f"{deal * groups} + pmod(xxhash64({deal}, node), {groups})" for deal in (0, 1))
     seated = nodes.selectExpr("*", f"explode(array({', '.join(hubs)})) AS hub")
     seated = seated.withColumns(computed(is_new="true", radius="double('inf')"))
-    links = materialize_narrow(_best_links(_introduce(seated, degree), degree))
+    links = materialize_narrow(_best_links(_introduce(seated, degree, dimensions), degree))
     nodes = broadcast_if_small(nodes, _VECTOR_BYTES)
     for _ in range(max_passes):
         radii = links.where(f"rank = {degree}").selectExpr("node", "distance AS radius")
         seated = lookup(_circles(links, degree), nodes, "node", "inner")
         seated = lookup(seated, broadcast_if_small(radii), "node").fillna(float("inf"), "radius")
         known = links.selectExpr("node", "neighbour", "distance", "false AS is_new")
-        offers = known.unionByName(_introduce(seated, degree))
+        offers = known.unionByName(_introduce(seated, degree, dimensions))
         links = materialize_narrow(_best_links(offers, degree))
         if (links.selectExpr("avg(int(is_new))").first()[0] or 0) <= min_change:
             break
@@ -103,22 +103,27 @@ def search_graph(
     and ties go to the smaller id. A walk starts at the entry points and at the query's own vector
     if that is indexed. It ends after `patience` hops that bring nothing new to its best `k`.
     """
-    asked = usable_vectors(queries).where(f"size(vector) = {graph.dimensions}")
+    asked = _packed(usable_vectors(queries), graph.dimensions)
     asked = broadcast_if_small(materialize(asked), _VECTOR_BYTES).toDF("query_id", "query")
     entries = f"explode(array({literals(graph.entries)})::array<bigint>) AS node"
     own = graph.nodes.join(asked, F.expr("vector = query")).select("query_id", "node")
     reached = asked.selectExpr("query_id", entries).unionByName(own)
+    reached = reached.withColumns(computed(radius="double('inf')"))
 
     beams, hop = None, 0
     while True:
-        scored = lookup(lookup(reached, graph.nodes, "node", "inner"), asked, "query_id", "inner")
-        seen = scored.selectExpr("query_id", "node", f"{_DISTANCE} AS score", f"{hop} AS hop")
-        beams = materialize_narrow(_narrow(seen if beams is None else _both(beams, seen), k, beam))
+        paired = lookup(lookup(reached, graph.nodes, "node", "inner"), asked, "query_id", "inner")
+        seen = _within_radius(paired, graph.dimensions).withColumns(computed(hop=str(hop)))
+        if beams is not None:
+            seen = seen.unionByName(beams.select(*seen.columns))
+        beams = materialize_narrow(_narrow(seen, k, max(beam, k + 1)))
         frontier = beams.where(f"hop = {hop} AND last_gain > {hop - patience}")
         if frontier.isEmpty():
             break
-        steps = lookup(frontier.selectExpr("query_id", "node AS hub"), graph.edges, "hub", "inner")
-        reached, hop = steps.selectExpr("query_id", "explode(neighbours) AS node"), hop + 1
+        frontier = frontier.selectExpr("query_id", "radius", "node AS hub")
+        steps = spread(lookup(frontier, graph.edges, "hub", "inner"), "query_id")
+        reached = steps.selectExpr("query_id", "radius", "explode(neighbours) AS node").distinct()
+        hop += 1
 
     first_members = top_k(graph.members, k + 1, ["vec_id"], by=["node"]).drop("rank")
     found = lookup(beams.where(f"rank <= {k + 1}").drop("rank"), first_members, "node", "inner")
@@ -126,17 +131,45 @@ def search_graph(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _both(beams: DataFrame, seen: DataFrame) -> DataFrame:
-    return beams.select(*seen.columns).unionByName(seen)
+def _packed(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The vectors of one length as the bytes of their floats or doubles, without negative zeros."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch["vector"].flatten().to_numpy() + 0.0
+            packed = arrays.binary_array(parts, dimensions * np.arange(len(batch) + 1))
+            yield pa.record_batch({"vec_id": batch["vec_id"], "vector": packed})
+
+    alike = vectors.where(f"size(vector) = {dimensions}")
+    return alike.mapInArrow(pack, "vec_id long, vector binary")
+
+
+def _unpacked(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    data, bounds = arrays.bytes_of(vectors)
+    return data.view(f"<f{bounds[1] // dimensions}").astype(np.float64).reshape(-1, dimensions)
+
+
+def _within_radius(paired: DataFrame, dimensions: int) -> DataFrame:
+    """The `score` of each query and node that are near enough for the node to enter the beam."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gaps = _unpacked(batch["query"], dimensions) - _unpacked(batch["vector"], dimensions)
+            scores = np.sqrt(np.square(gaps, out=gaps).sum(1))
+            scored = batch.select(["query_id", "node"]).append_column("score", scores)
+            yield scored.filter(scores <= batch["radius"].to_numpy())
+
+    return paired.mapInArrow(measure, "query_id long, node long, score double")
 
 
 def _narrow(seen: DataFrame, k: int, beam: int) -> DataFrame:
-    """Each query's nearest nodes, and the hop of its `last_gain` among the very nearest."""
+    """Each query's nearest nodes, their `radius`, and the hop of its `last_gain` at the top."""
     distinct = seen.repartition("query_id").groupBy("query_id", "node")
     distinct = distinct.agg(*named(score="min(score)", hop="min(hop)"))
-    nearest = top_k(distinct, max(beam, k + 1), ["score", "node"], by=["query_id"])
+    nearest = top_k(distinct, beam, ["score", "node"], by=["query_id"])
     last_gain = f"max(if(rank <= {k + 1}, hop, NULL)) {over(['query_id'])}"
-    return nearest.withColumns(computed(last_gain=last_gain))
+    radius = f"min(if(rank = {beam}, score, double('inf'))) {over(['query_id'])}"
+    return nearest.withColumns(computed(last_gain=last_gain, radius=radius))
 
 
 def _circles(links: DataFrame, degree: int) -> DataFrame:
@@ -153,7 +186,7 @@ def _best_links(offers: DataFrame, degree: int) -> DataFrame:
     return top_k(distinct, degree, ["distance", "neighbour"], by=["node"])
 
 
-def _introduce(seated: DataFrame, degree: int) -> DataFrame:
+def _introduce(seated: DataFrame, degree: int, dimensions: int) -> DataFrame:
     """Offer each node those of its hubs' other nodes that lie within its `radius`.
 
     Two nodes that both met the hub in an earlier pass have been compared before. A batch offers a
@@ -164,7 +197,7 @@ def _introduce(seated: DataFrame, degree: int) -> DataFrame:
         for batch in arrays.whole_groups(batches, "hub"):
             ids, radius = batch["node"].to_numpy(), batch["radius"].to_numpy()
             is_new = batch["is_new"].to_numpy(zero_copy_only=False)
-            vectors = batch["vector"].flatten().to_numpy().astype(float).reshape(len(ids), -1)
+            vectors = _unpacked(batch["vector"], dimensions)
             bounds = arrays.run_bounds(batch["hub"].to_numpy()).tolist()
             offers = [
                 _close_pairs(ids[hub], vectors[hub], radius[hub], is_new[hub], degree)
