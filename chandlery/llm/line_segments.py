@@ -86,6 +86,7 @@ def _hashed(lines: Lines, substrings: list) -> list[np.ndarray]:
     powers = np.full(len(lines.points), _BASE, np.uint64).cumprod()
     sums = (powers * lines.points).cumsum()
     hashes = (sums[end - 1] - sums[start - 1]) * powers[len(powers) - start]
+    hashes *= np.uint64(pow(_BASE, -len(powers), 1 << 64))
     return [mix(hashes + mix(index.view(np.uint64))), rows, roles]
 
 

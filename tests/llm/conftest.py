@@ -15,3 +15,9 @@ def sample_texts(sample):
     """The generated documents of the smallest sample, by id."""
     table = pq.read_table(f"{sample}/documents.parquet")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+@pytest.fixture
+def small_batches(configure):
+    """Hand even a tiny table to Python in many batches, as a large one would be."""
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "23"})

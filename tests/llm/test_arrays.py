@@ -36,6 +36,7 @@ def test_regrouped_batches_keep_every_group_whole(keys, size):
     assert sum(len(set(batch)) for batch in batches) == len(set(keys))
 
 
+@pytest.mark.usefixtures("small_batches")
 def test_every_occurrence_of_a_recurring_key_is_found(spark):
     texts = {n: "hot" if n % 3 == 0 else f"key{n % 401}" for n in range(600)}
 

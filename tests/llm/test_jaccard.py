@@ -62,6 +62,7 @@ def odd_texts():
 
 
 @pytest.mark.parametrize("width, percent, block", [(5, 75, 2500), (2, 50, 1 << 18)])
+@pytest.mark.usefixtures("small_batches")
 def test_groups_and_link_counts_are_exact(spark, width, percent, block):
     texts = odd_texts()
     found = jaccard_join(documents(spark, texts), width, percent, block)

@@ -59,6 +59,7 @@ def test_banded_distances_equal_the_full_table_within_the_band(band):
 
 
 @pytest.mark.parametrize("tolerance, tile", [(Tolerance(), 1000), (Tolerance(4, 3), 5)])
+@pytest.mark.usefixtures("small_batches")
 def test_each_line_names_the_earliest_line_that_it_matches(spark, tolerance, tile):
     texts, firsts = odd_texts(), {}
     for doc_id, text in texts.items():

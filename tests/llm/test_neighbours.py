@@ -49,6 +49,7 @@ def test_descent_mends_a_random_start_and_serves_outside_queries(spark, monkeypa
     assert np.mean(recalls) >= 0.9
 
 
+@pytest.mark.usefixtures("small_batches")
 def test_copies_tie_by_id_and_broken_vectors_take_no_part(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [*enumerate(broken, 100), *((n, [1.0, 0.0]) for n in range(10, 60)), (None, [1.0, 0.0])]

@@ -62,6 +62,7 @@ def test_every_placement_minimises_the_sum_of_squares():
 
 
 @pytest.mark.parametrize("max_gap", [0, 64])
+@pytest.mark.usefixtures("small_batches")
 def test_every_id_lies_in_exactly_one_piece(spark, ids_of, max_gap):
     rows = [(n, prose(n % 40, n)) for n in range(150)]
     rows += [(-1, None), (-2, ""), (-3, prose(20_000, 1)), (None, "no id"), rows[5]]

@@ -51,6 +51,7 @@ def odd_texts():
 
 
 @pytest.mark.parametrize("length, anchor_segments", [(100, 2048), (100, 3), (12, 40)])
+@pytest.mark.usefixtures("small_batches")
 def test_exactly_the_bytes_of_later_windows_are_removed(spark, length, anchor_segments):
     texts = odd_texts()
     found = remove_repeats(documents(spark, texts), length, anchor_segments)
@@ -65,6 +66,7 @@ def test_the_job_is_exact_on_the_sample(spark, sample, sample_texts):
     }
 
 
+@pytest.mark.usefixtures("small_batches")
 def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     passage, other = prose(150, 1), prose(40, 2)
     size = len(passage.encode())

@@ -71,6 +71,7 @@ def test_windows_and_lanes_give_the_likelihood_of_one_unbroken_pass():
     assert network.log_likelihoods(np.concatenate(texts), bounds) == pytest.approx(expected)
 
 
+@pytest.mark.usefixtures("small_batches")
 def test_counts_are_exact_for_broadcast_and_joined_words(spark, monkeypatch):
     monkeypatch.setattr(scoring, "BROADCAST_WORDS", 50)
     odd = [None, "", " \n", "É é A a", "x" * 5000, "x" * 5000, prose(20_000, 0)]
