@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from chandlery.costing.landed import landed_costs
-from chandlery.forecasting import demand, seasonal, stock, trend
+from chandlery.forecasting import demand, seasonal, stock, supply, trend
 from chandlery.forecasting.series import monthly_series
 from chandlery.layers.model import Layers
 from chandlery.layers.tables import DIM_CUSTOMERS, SILVER_PRODUCTS
 from chandlery.operators.joins import lookup
 from chandlery.sources.lake import Lake, observe
-from chandlery.sources.tables import ERP_IMPORTS, Table
+from chandlery.sources.tables import ERP_IMPORTS, ERP_LEAD_TIMES, ERP_PURCHASE_ORDERS, Table
 from chandlery.warehouse.lines import completed
 from chandlery.warehouse.model import BackOffice
 
@@ -144,6 +144,12 @@ def stock_cover(spark: SparkSession, source: str, months: int = stock.COVER_MONT
     return stock.stock_cover(completed(office.lines), office.products, months)
 
 
+def supplier_lead_times(spark: SparkSession, source: str) -> DataFrame:
+    """Compare each product's quoted and real delivery times, with order costs and open units."""
+    lake = Lake(spark, source)
+    return supply.supply_terms(*map(lake.read_if_present, (ERP_PURCHASE_ORDERS, ERP_LEAD_TIMES)))
+
+
 def stock_optimisation(
     spark: SparkSession, source: str, policy: Mapping[str, float] | None = None
 ) -> DataFrame:
@@ -153,6 +159,5 @@ def stock_optimisation(
     """
     office = BackOffice(spark, source)
     landed = landed_costs(office.lake.read(ERP_IMPORTS), office.products)
-    return stock.reorder_plan(
-        completed(office.lines), office.products, landed, stock.StockPolicy(**(policy or {}))
-    )
+    terms, chosen = supplier_lead_times(spark, source), stock.StockPolicy(**(policy or {}))
+    return stock.reorder_plan(completed(office.lines), office.products, landed, terms, chosen)

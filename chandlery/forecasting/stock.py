@@ -13,11 +13,12 @@ from chandlery.sources.scratch import materialize
 COVER_MONTHS = 3
 
 _ON_HAND = "greatest(stock, 0)"
+_MONTH_DAYS = 30
 
 
 @dataclass(frozen=True)
 class StockPolicy:
-    """What purchasing assumes. The sources record none of it, so these are planning figures."""
+    """What purchasing assumes. Lead times and ordering cost serve products without any record."""
 
     history_months: int = 12
     service_level: float = 0.95
@@ -69,34 +70,46 @@ def _demand(lines: DataFrame, history_months: int) -> DataFrame:
 
 
 def reorder_plan(
-    lines: DataFrame, products: DataFrame, landed: DataFrame, policy: StockPolicy = StockPolicy()
+    lines: DataFrame,
+    products: DataFrame,
+    landed: DataFrame,
+    supply: DataFrame,
+    policy: StockPolicy = StockPolicy(),
 ) -> DataFrame:
     """A reorder point and an order quantity for every product, and what to order now.
 
-    The reorder point covers the demand during the lead time plus a safety stock for the service
-    level. The order quantity is the economic one, which balances ordering against holding costs,
-    but no more than a year's demand; without a unit cost it is one month's demand. A product with
-    shipments in `landed` is costed at its last landed cost and takes the import lead time.
+    The reorder point covers the demand during the lead time plus a safety stock against the
+    scatter of both. The order quantity is the economic one, which balances ordering against
+    holding costs, but no more than a year's demand; without a unit cost it is one month's demand.
+    A product with shipments in `landed` is costed at its last landed cost. Lead time and ordering
+    cost are those observed in `supply`, else quoted or assumed. Open orders count as stock.
     """
     lead_times = f"{policy.domestic_lead_months}, {policy.import_lead_months}"
     known = (
         products.join(_demand(lines, policy.history_months), "product_id", "left")
         .join(landed, "product_id", "left")
+        .join(supply, "product_id", "left")
         .selectExpr(
             "product_id",
             "stock",
             "greatest(mean, 0) AS monthly_demand",
             "sqrt(greatest(variance, 0)) AS demand_std",
             "if(last_landed > 0, last_landed, if(unit_cost > 0, unit_cost, NULL)) AS unit_cost",
-            f"double(if(n_shipments IS NULL, {lead_times})) AS lead_months",
+            f"coalesce(coalesce(lead_days, quoted_days) / {_MONTH_DAYS}, "
+            f"if(n_shipments IS NULL, {lead_times})) AS lead_months",
+            f"coalesce(lead_days_std / {_MONTH_DAYS}, 0) AS lead_months_std",
+            f"coalesce(cost_per_order, {policy.cost_per_order}) AS cost_per_order",
+            "coalesce(on_order, 0) AS on_order",
         )
     )
     z_score = max(NormalDist().inv_cdf(policy.service_level), 0.0)
-    safety = f"if(monthly_demand > 0, ceil({literal(z_score)} * demand_std * sqrt(lead_months)), 0)"
+    scatter = "hypot(demand_std * sqrt(lead_months), monthly_demand * lead_months_std)"
+    safety = f"if(monthly_demand > 0, ceil({literal(z_score)} * {scatter}), 0)"
     yearly = "12 * monthly_demand"
     holding = f"unit_cost * {policy.yearly_holding_rate}"
-    economic = f"sqrt(try_divide(2 * {yearly} * {policy.cost_per_order}, {holding}))"
-    order_now = f"if({_ON_HAND} <= reorder_point, reorder_point + order_quantity - {_ON_HAND}, 0)"
+    economic = f"sqrt(try_divide(2 * {yearly} * cost_per_order, {holding}))"
+    secured = f"({_ON_HAND} + on_order)"
+    order_now = f"if({secured} <= reorder_point, reorder_point + order_quantity - {secured}, 0)"
     return (
         known.selectExpr("*", f"{safety} AS safety_stock")
         .selectExpr(

@@ -27,7 +27,7 @@ def register_files(lake: Lake, listed: Sequence[tuple[str, Entry]]) -> DataFrame
     rows = [(dataset, e.path, e.name, e.modified_ms, e.size) for dataset, e in listed]
     columns = pa.table([[row[n] for row in rows] for n in range(5)], schema.split()[::2])
     found = lake.spark.createDataFrame(columns, schema)
-    known = lake.read_or(FILE_REGISTER, lambda: found.selectExpr("0L AS file_id", "*").limit(0))
+    known = lake.read_if_present(FILE_REGISTER)
 
     taken = known.groupBy("modified_ms").agg(*named(last_id="max(file_id)"))
     serial = "row_number() OVER (PARTITION BY modified_ms ORDER BY path)"

@@ -34,6 +34,11 @@ def _save(rows: DataFrame, table: Table, path: str, mode: str, **options: str |
     writer.options(**options).parquet(path, mode=mode, partitionBy=table.partition_by)
 
 
+def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 class Lake:
     """The tables under `root`, each at `<name>.parquet`. Without a root, a new folder is used."""
 
@@ -68,6 +73,11 @@ class Lake:
             table.check(self.spark.read.parquet(self.path(table)).schema)
         return rows
 
+    def read_if_present(self, table: Table) -> DataFrame:
+        """`read`, but giving no rows for an optional table that is not there."""
+        is_there = files.exists(self.spark, self.path(table))
+        return self.read(table) if is_there else _no_rows(self.spark, table)
+
     def read_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if there is one, else what `derive` returns."""
         return self.read(table) if self.holds(table) else derive()
@@ -160,7 +170,7 @@ class BatchTable:
     def batch(self, number: int) -> DataFrame:
         """The rows of one batch; batch -1, the one before the first, has none."""
         if number < 0:
-            return self._no_rows()
+            return _no_rows(self.spark, self.table)
         return self.spark.read.schema(self.table.ddl).parquet(self._folder(number))
 
     def last_number(self) -> int:
@@ -172,13 +182,9 @@ class BatchTable:
         """The rows of all finished batches, or of those numbered below `before`."""
         before = self.last_number() + 1 if before is None else before
         if before == 0:
-            return self._no_rows()
+            return _no_rows(self.spark, self.table)
         rows = self.spark.read.schema(f"{self.table.ddl}, batch bigint").parquet(self.path)
         return rows.where(f"batch < {before}").drop("batch")
 
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.table.columns.items())
-        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"

@@ -151,3 +151,17 @@ ERP_IMPORTS = Table(
         "condicao_pagamento": "string",
     },
 )
+ERP_PURCHASE_ORDERS = Table(
+    "erp_purchase_orders",
+    {
+        "id_pedido": "bigint",
+        "id_produto": "string",
+        "quantidade": "int",
+        "data_pedido": "date",
+        "data_entrega": "date",
+        "custo_pedido_brl": "decimal(12,2)",
+    },
+)
+ERP_LEAD_TIMES = Table(
+    "erp_lead_times", {"row_no": "bigint", "id_produto": "string", "prazo_entrega_dias": "int"}
+)

@@ -61,6 +61,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "erp_products": maker.with_repeats([maker.erp_product(n) for n in range(25)]),
         "erp_customers": maker.with_repeats([maker.erp_customer(n) for n in range(40)]),
         "erp_imports": maker.with_repeats([maker.shipment(n) for n in range(60)]),
+        "erp_purchase_orders": [maker.purchase_order(n) for n in range(90)],
+        "erp_lead_times": [maker.quote(n) for n in range(30)],
     }
 
 
@@ -183,3 +185,14 @@ class _Maker(Random):
         amounts = [self.money() for _ in range(4)]
         product = self.mostly(f"P{self.hot(28)}", [None])
         return (f"I{number}", product, day, *amounts, rate, self.money(), "Algures", None)
+
+    def purchase_order(self, number):
+        placed = self.moment().date()
+        days = (placed, placed + timedelta(days=self.randint(-5, 60)))
+        product = self.mostly(f"P{self.hot(28)}", [None])
+        dated = (self.mostly(day, [None]) for day in days)
+        return (number, product, self.mostly(10, QUANTITIES), *dated, self.money())
+
+    def quote(self, number):
+        days = self.mostly(self.randint(5, 40), QUANTITIES)
+        return (number, self.mostly(f"P{self.hot(40)}", [None]), days)

@@ -25,6 +25,8 @@ SOURCES = (
     tables.ERP_PRODUCTS,
     tables.ERP_CUSTOMERS,
     tables.ERP_IMPORTS,
+    tables.ERP_PURCHASE_ORDERS,
+    tables.ERP_LEAD_TIMES,
 )
 STATES = [("SC", "Santa Catarina"), ("SP", "São Paulo"), ("BA", "Bahia"), ("PA", "Pará")]
 NOON = datetime(2025, 1, 2, 12, tzinfo=timezone.utc)

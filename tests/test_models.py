@@ -270,13 +270,20 @@ def test_the_reorder_plan_follows_the_textbook(spark, make_source):
             product("stocked", Decimal(10), 500),
             product("uncosted", None, 0),
             product("unsold", Decimal(10), 0),
+            product("watched", Decimal(10), 4),
         ],
         erp_order_lines=[
             line("imported", 1, 30),
             line("imported", 3, 60),
             *(line(name, month, 10) for name in ("stocked", "uncosted") for month in (1, 2, 3)),
+            *(line("watched", month, 10) for month in (1, 2, 3)),
         ],
         erp_imports=[("I1", "imported", "2024-01-01", *money, None, None)],
+        # Deliveries took 30, 60 and 90 days, and five units are still to come.
+        erp_purchase_orders=[
+            (n, "watched", 5, date(2024, 1, 1), day, Decimal("37.50"))
+            for n, day in enumerate([date(2024, 1, 31), date(2024, 3, 1), date(2024, 3, 31), None])
+        ],
     )
     safety = math.ceil(1.6449 * 30 * math.sqrt(2))
     economic = math.ceil(math.sqrt(2 * 360 * 150 / (0.25 * 40)))
@@ -286,4 +293,5 @@ def test_the_reorder_plan_follows_the_textbook(spark, make_source):
         ("stocked", 10, 5, 120, 0),
         ("uncosted", None, 5, 10, 15),
         ("unsold", 10, 0, 0, 0),
+        ("watched", 10, 20 + 17, 60, 20 + 17 + 60 - 4 - 5),
     ]
