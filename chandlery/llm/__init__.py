@@ -3,3 +3,10 @@
 Operators take and return DataFrames; `jobs` applies them to a folder of tables. Nothing else in
 the library depends on this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they run, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

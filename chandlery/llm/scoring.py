@@ -33,15 +33,15 @@ _FIXED_POINT = 1 << 24
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """Frequent `words` with their `counts`, most frequent first, and their spelling as symbols."""
+    """The `frequent` words with their counts, most frequent first, and how words are spelt."""
 
-    words: pa.Array
-    counts: np.ndarray
+    frequent: Broadcast
     symbols: int
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's symbol, and its count, which is 0 if it is not among the frequent ones."""
-        ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        frequent, counts = self.frequent.value
+        ranks = pc.index_in(words, frequent).fill_null(-1).to_numpy()
         data, bounds = arrays.bytes_of(words)
         last, second_last = data[bounds[1:] - 1], data[np.maximum(bounds[1:] - 2, bounds[:-1])]
         endings = self.symbols // 4
@@ -49,7 +49,7 @@ class _Vocabulary:
         first_ending = self.symbols - endings
         has_own = (ranks >= 0) & (ranks + 1 < first_ending)
         symbols = np.where(has_own, ranks + 1, first_ending + ending.view(np.int64))
-        return symbols.astype(np.uint16), np.append(self.counts, 0)[ranks]
+        return symbols.astype(np.uint16), np.append(counts, 0)[ranks]
 
 
 def score_documents(
@@ -76,7 +76,7 @@ def score_documents(
     n_words, n_distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     total, outcomes = n_words + n_ends, n_distinct + (n_ends > 0) + 1
 
-    vocabulary = context.broadcast(_frequent_words(counts, total, shape.symbols))
+    vocabulary = _Vocabulary(context.broadcast(_frequent_words(counts, total)), shape.symbols)
     masses = _symbol_masses(counts, vocabulary)
     masses[END] = n_ends + 1
     encoded = materialize(_encode(texts, vocabulary))
@@ -112,23 +112,23 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return by_batch.groupBy("word").agg(*named(n="sum(n)"))
 
 
-def _frequent_words(counts: DataFrame, total: int, symbols: int) -> _Vocabulary:
+def _frequent_words(counts: DataFrame, total: int) -> tuple[pa.Array, np.ndarray]:
     worthwhile = counts.where(
         f"n > {total // (16 * BROADCAST_WORDS)} AND octet_length(word) <= {BROADCAST_WORD_BYTES}"
     )
     top = worthwhile.orderBy(F.desc("n"), "word").limit(BROADCAST_WORDS).toArrow()
-    return _Vocabulary(top["word"].combine_chunks(), top["n"].to_numpy(), symbols)
+    return top["word"].combine_chunks(), top["n"].to_numpy()
 
 
-def _symbol_masses(counts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
+def _symbol_masses(counts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
     """Per symbol, the add-one counts of its words. Each ending also stands for an unseen word."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols = vocabulary.value.look_up(batch["word"])[0].astype(np.int64)
+            symbols = vocabulary.look_up(batch["word"])[0].astype(np.int64)
             yield pa.record_batch({"symbol": symbols, "n": batch["n"]})
 
-    size = vocabulary.value.symbols
+    size = vocabulary.symbols
     masses = (np.arange(size) >= size - size // 4).astype(np.float64)
     by_symbol = counts.mapInArrow(weigh, "symbol long, n long").groupBy("symbol")
     for symbol, mass in by_symbol.agg(F.sum(F.col("n") + 1)).collect():
@@ -136,13 +136,13 @@ def _symbol_masses(counts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
     return masses
 
 
-def _encode(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     """Each text as `symbols`, with the counts of its frequent words summed and the rest listed."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_pieces(batches, limit=_TEXT_BYTES // 2):
             words, lengths = arrays.lower_words(batch["text"])
-            symbols, counts = vocabulary.value.look_up(words)
+            symbols, counts = vocabulary.look_up(words)
             bounds, holders = arrays.bounds_of(lengths), arrays.owners(lengths)
             stream = np.insert(symbols, bounds[1:], END)
             rare_bounds = arrays.bounds_of(counts == 0)[bounds]

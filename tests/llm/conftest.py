@@ -1,14 +1,6 @@
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
-# The executors' Python must find the package wherever the tests are started from.
-os.environ["PYTHONPATH"] = os.pathsep.join(
-    filter(None, [str(Path(__file__).parents[2]), os.environ.get("PYTHONPATH")])
-)
-
 
 @pytest.fixture(scope="session")
 def sample_texts(sample):
