@@ -20,6 +20,7 @@ from chandlery.llm.set_index import SetIndex, answers
 from chandlery.llm.shared_keys import shared_keys
 from chandlery.operators.components import connected_components
 from chandlery.operators.joins import lookup
+from chandlery.operators.reshape import spread
 from chandlery.sources.scratch import materialize, materialize_narrow
 
 BLOCK_SHINGLES = 1 << 18
@@ -232,7 +233,7 @@ def _join_blocks(sets: DataFrame, percent: int) -> DataFrame:
             if meetings:
                 yield pa.concat_batches([_links(meeting, percent) for meeting in meetings])
 
-    in_order = seated.repartition("meeting").sortWithinPartitions("meeting", "set_id")
+    in_order = spread(seated, "meeting").sortWithinPartitions("meeting", "set_id")
     return in_order.mapInArrow(join, "set_id long, links long, root long")
 
 

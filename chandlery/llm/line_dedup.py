@@ -20,6 +20,7 @@ from chandlery.llm.line_segments import SEGMENT, Tolerance, finer_keys, segment_
 from chandlery.llm.shared_keys import shared_keys
 from chandlery.operators.joins import broadcast_if_small, lookup
 from chandlery.operators.ranking import top_k
+from chandlery.operators.reshape import spread
 from chandlery.sources.scratch import materialize, materialize_narrow
 
 TILE_LINES = 1000
@@ -151,7 +152,7 @@ def _meet(
             if refine:
                 yield from _refined(batch, answers, tolerance)
 
-    in_order = seats.repartition("tile").sortWithinPartitions("tile", *_PLACE)
+    in_order = spread(seats, "tile").sortWithinPartitions("tile", *_PLACE)
     place = "doc_id long, line_no long"
     schema = f"{place}, resembles struct<{place}>, key long, role long"
     return materialize(in_order.mapInArrow(verify, schema))
