@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from chandlery.functions import computed, named, over
 from chandlery.operators.reshape import spread
-from chandlery.sources.scratch import materialize
+from chandlery.sources.scratch import materialize, stored_bytes
 
 Order = Sequence[Column | str]
 
 # Up to this length Spark cuts lists before the shuffle by itself.
 _SHORT_LIST = 1000
 _PLACES_PER_ROW = 1024
+_ONE_SLICE_BYTES = 2 << 20
 
 
 def top_k(rows: DataFrame, k: int, order: Order, by: Sequence[str] = ()) -> DataFrame:
@@ -48,15 +49,20 @@ def running_totals(
 
     `order` must not repeat within a group, and `by` must hold no nulls. The rows are cut into
     even slices of the sort order; each slice is summed on its own and then shifted by the totals
-    of the slices before it. Only those totals, one row per slice, meet in a single task.
+    of the slices before it. Only those totals, one row per slice, meet in a single task. The rows
+    are stored first, because choosing the cuts reads them too; a small table needs no cuts.
     """
-    in_slices = rows.repartitionByRange(*by, *order)
-    sliced = materialize(in_slices.withColumns(computed(_slice="spark_partition_id()", **amounts)))
+    sliced = materialize(rows.withColumns(computed(_slice="0", **amounts)))
+    merges_tasks = rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    is_one_slice = merges_tasks == "true" and stored_bytes(sliced) <= _ONE_SLICE_BYTES
+    if not is_one_slice:
+        in_slices = sliced.repartitionByRange(*by, *order)
+        sliced = materialize(in_slices.withColumn("_slice", F.spark_partition_id()))
 
     one_slice = Window.partitionBy(*by, "_slice")
     so_far = one_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(name).over(so_far) for name in amounts}
-    if len(sliced.inputFiles()) == 1:
+    if is_one_slice:
         totals = {f"{name}_all": F.sum(name).over(one_slice) for name in amounts}
         return sliced.withColumns(sums | totals).drop("_slice")
 

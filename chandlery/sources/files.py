@@ -44,6 +44,12 @@ def entries(spark: SparkSession, folder: str) -> list[Entry]:
     ]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def folders_marked(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders directly under `parent` that hold a file called `marker`."""
     system, pattern = _locate(spark, f"{parent}/*/{marker}")

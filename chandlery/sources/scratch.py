@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,13 @@ def materialize_narrow(rows: DataFrame) -> DataFrame:
     return materialize(rows.coalesce(n_files))
 
 
+def stored_bytes(materialized: DataFrame) -> int:
+    """The size of the files behind what `materialize` returned."""
+    paths = materialized.inputFiles()
+    folder = unquote(paths[0].rpartition("/")[0]) if paths else None
+    return files.folder_bytes(materialized.sparkSession, folder) if folder else 0
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread materializes in the block at its end, not when the application ends.

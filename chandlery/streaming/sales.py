@@ -16,7 +16,7 @@ from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
 from chandlery.sources.keyed_log import KeyedLog
 from chandlery.sources.lake import BatchTable, Lake
-from chandlery.sources.scratch import materialize, short_lived_scratch
+from chandlery.sources.scratch import short_lived_scratch
 from chandlery.sources.tables import BRONZE_SALES, Table
 from chandlery.streaming.runner import Stream
 
@@ -156,7 +156,7 @@ def _alerts(opening: DataFrame, sales: DataFrame) -> DataFrame:
     # An opening row has no row number, so it sorts before its product's sales.
     entries = union_all([opening, sales])
     balances = running_totals(entries, ["row_no"], by=["product_id"], balance="profit")
-    turns = materialize(balances.where("sale_id IS NULL OR balance < 0 AND balance - profit >= 0"))
+    turns = balances.where("sale_id IS NULL OR balance < 0 AND balance - profit >= 0")
     raised = "coalesce(n_alerts, 1)"
     numbered = running_totals(turns, ["row_no"], by=["product_id"], alert_no=raised)
     alerts = numbered.where("sale_id IS NOT NULL")
