@@ -57,7 +57,7 @@ class PartVisitor:
 
     def visit_text(self, part: str) -> str:
         """The text itself."""
-        text = f"coalesce({part}.text, '')"
+        text = f"make_valid_utf8(coalesce({part}.text, ''))"
         tokens = f"ceil(octet_length({text}) / {self.bytes_per_token})"
         return self._flat("text", escape(text), "string(NULL)", tokens)
 
@@ -114,7 +114,7 @@ def format_conversations(
         "conv_id",
         f"{section} AS section",
         "turn",
-        "coalesce(role, '') AS role",
+        "make_valid_utf8(coalesce(role, '')) AS role",
         f"transform({_texts_joined('parts')}, part -> {visitor.visit('part')}) AS parts",
     )
     rendered = flat.withColumns(
@@ -163,11 +163,14 @@ def read_back(conversations: DataFrame) -> DataFrame:
     """Add, from `formatted` and `loss_spans` alone, the unescaped `turns` and the `loss_text`."""
     bodies = f"regexp_extract_all(formatted, {literal(_TURN_PATTERN)}, 1)"
     role, text = (unescape(f"substring_index(body, {literal(CONTENT)}, {end})") for end in (1, -1))
-    under_mask = unescape("substring(formatted, int(span.start) + 1, int(span.length))")
+    # With four bytes per code point, a span is found without scanning the text before it.
+    span_bytes = "substring(points, int(4 * span.start) + 1, int(4 * span.length))"
+    under_mask = unescape(f"decode(concat(X'0000FEFF', {span_bytes}), 'UTF-32')")
+    masked = f"concat_ws('', transform(loss_spans, span -> {under_mask}))"
     return conversations.withColumns(
         computed(
             turns=f"transform({bodies}, body -> struct({role} AS role, {text} AS text))",
-            loss_text=f"concat_ws('', transform(loss_spans, span -> {under_mask}))",
+            loss_text=let("points", "encode(formatted, 'UTF-32')", masked),
         )
     )
 

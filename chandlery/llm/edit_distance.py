@@ -10,6 +10,7 @@ from chandlery.llm.arrays import bounds_of, bytes_of
 
 MAX_EDITS = 15
 _COLUMNS = 32
+_LONG_LINE = 1024
 # Room around the lines, so that a band and a stretch of columns can be read past either end.
 _MARGIN = _COLUMNS + 3 * MAX_EDITS
 
@@ -48,7 +49,8 @@ def banded_distances(lines: Lines, first: np.ndarray, second: np.ndarray, band:
     full, lowest_row = word.type((1 << width) - 1), word.type(1 << (width - 1))
     windows = np.lib.stride_tricks.sliding_window_view(lines.points, _COLUMNS + width - 1)
 
-    surplus = lines.lengths[first] - lines.lengths[second]
+    starts, lengths = _differing_parts(lines, first, second)
+    surplus = lengths[0] - lengths[1]
     scores = np.abs(surplus)
     active = np.flatnonzero(scores <= band)
     # Rows above the matrix mirror the first column, which makes its top row count upwards.
@@ -56,8 +58,8 @@ def banded_distances(lines: Lines, first: np.ndarray, second: np.ndarray, band:
     rising = full ^ falling
     done = 0
     while len(active):
-        rows = np.ascontiguousarray(windows[lines.starts[first[active]] + done - band].T)
-        columns = np.ascontiguousarray(windows[lines.starts[second[active]] + done, :_COLUMNS].T)
+        rows = np.ascontiguousarray(windows[starts[0, active] + done - band].T)
+        columns = np.ascontiguousarray(windows[starts[1, active] + done, :_COLUMNS].T)
         if not done:
             rows[:band] = 0xFFFFFFFF
         matches = np.zeros(columns.shape, word)
@@ -71,10 +73,28 @@ def banded_distances(lines: Lines, first: np.ndarray, second: np.ndarray, band:
             falling = below & up
             matches[column] = level
 
-        left = lines.lengths[second[active]] - done
+        left = lengths[1, active] - done
         diagonal = (1 << (band + surplus[active])).astype(word)
         scores[active] += ((matches & diagonal == 0) & (np.arange(_COLUMNS)[:, None] < left)).sum(0)
         goes_on = (scores[active] <= band) & (left > _COLUMNS)
         active, rising, falling = active[goes_on], rising[goes_on], falling[goes_on]
         done += _COLUMNS
     return np.minimum(scores, band + 1)
+
+
+def _differing_parts(
+    lines: Lines, first: np.ndarray, second: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of both sides, long pairs without their common beginning and end."""
+    pairs = np.stack((first, second))
+    starts, lengths = lines.starts[pairs], lines.lengths[pairs]
+    for pair in np.flatnonzero(lengths.min(0) > _LONG_LINE).tolist():
+        a, b = (lines.points[starts[side, pair] :][: lengths[side, pair]] for side in (0, 1))
+        beginning = _agreement(a, b)
+        starts[:, pair] += beginning
+        lengths[:, pair] -= beginning + _agreement(a[beginning:][::-1], b[beginning:][::-1])
+    return starts, lengths
+
+
+def _agreement(a: np.ndarray, b: np.ndarray) -> int:
+    return int(np.append(a[: len(b)] != b[: len(a)], True).argmax())

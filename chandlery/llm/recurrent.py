@@ -83,7 +83,7 @@ class Network:
         starts, ends = lanes[np.argsort(lanes[:, 0] - lanes[:, 1])].T
         state = np.zeros((self.shape.hidden, len(starts)), self.weights.dtype)
         logs = np.zeros(len(stream), self.weights.dtype)
-        for places in _windows(starts, ends, self.shape.window):
+        for places in _windows(starts, ends, self.shape.window * len(starts)):
             is_real = places < ends[: places.shape[1]]
             inputs, targets = (stream.take(places - back, mode="wrap") for back in (1, 0))
             found, state = self.run(inputs, targets, state[:, : places.shape[1]])
@@ -98,7 +98,8 @@ class Network:
         state = np.zeros((self.shape.hidden, lanes), self.weights.dtype)
         gradient = Network(self.shape, np.zeros_like(self.weights))
         mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
-        for update, places in enumerate(_windows(starts, starts + length, self.shape.window), 1):
+        windows = _windows(starts, starts + length, self.shape.window * lanes)
+        for update, places in enumerate(windows, 1):
             inputs, targets = (stream.take(places - back, mode="wrap") for back in (1, 0))
             _, state = self.run(inputs, targets, state, gradient)
             mean += 0.1 * (gradient.weights - mean)
@@ -191,12 +192,13 @@ class Network:
             gradient.embedding[feature] = np.bincount(symbols, row, self.shape.symbols)
 
 
-def _windows(starts: np.ndarray, ends: np.ndarray, steps: int) -> Iterator[np.ndarray]:
-    """Places in the stream, steps by lanes, for the lanes (longest first) that have not ended."""
-    lengths = ends - starts
-    for done in range(0, lengths[0], steps):
-        now = np.arange(done, min(done + steps, lengths[0]))
-        yield now[:, None] + starts[lengths > done]
+def _windows(starts: np.ndarray, ends: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """About `size` places at a time, steps by lanes, of the lanes (longest first) not yet ended."""
+    lengths, done = ends - starts, 0
+    while len(lanes := starts[lengths > done]):
+        now = np.arange(done, min(done + size // len(lanes), lengths[0]))
+        done += len(now)
+        yield now[:, None] + lanes
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

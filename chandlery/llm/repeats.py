@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from chandlery.functions import computed, named, over
 from chandlery.llm import arrays
-from chandlery.llm.corpus import among, texts_of, without
+from chandlery.llm.corpus import among, let, texts_of, without
 from chandlery.llm.shared_keys import shared_keys
 from chandlery.llm.suffix_array import Repeats, maximal_repeats
 from chandlery.operators.joins import broadcast_if_small, lookup
@@ -56,7 +56,7 @@ def remove_repeats(
 
     gaps = (
         "zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(text)), "
-        "(a, b) -> string(substring(text, a + 1, b - a)))"
+        "(a, b) -> string(substring(whole, a + 1, b - a)))"
     )
     return (
         texts.join(removed, "doc_id", "left")
@@ -65,7 +65,7 @@ def remove_repeats(
             "doc_id",
             "bigint(length(text)) AS n_bytes",
             "spans",
-            f"binary(concat_ws('', {gaps})) AS kept",
+            f"binary(concat_ws('', {let('whole', 'text', gaps)})) AS kept",
         )
     )
 
@@ -163,11 +163,12 @@ def _cut(texts: DataFrame, anchor_length: int, window: int) -> DataFrame:
     cut = "struct(int(offset) AS offset, int(length) AS length, key)"
     by_text = shared.where("length > 0").groupBy("doc_id", "start")
     marked = materialize_narrow(by_text.agg(*named(cuts=f"sort_array(collect_list({cut}))")))
-    pieces = "struct(cut.key, cut.offset, substring(text, cut.offset + 1, cut.length) AS text)"
+    piece = "struct(cut.key, cut.offset, substring(whole, cut.offset + 1, cut.length) AS text)"
+    pieces = let("whole", "text", f"transform(cuts, cut -> {piece})")
     return (
         among(texts, marked)
         .join(marked, ["doc_id", "start"])
-        .selectExpr("doc_id", "start", f"inline(transform(cuts, cut -> {pieces}))")
+        .selectExpr("doc_id", "start", f"inline({pieces})")
         .selectExpr(
             f"xxhash64({anchor_length}, key) AS anchor",
             "doc_id",

@@ -3,7 +3,7 @@
 The most frequent words are symbols of their own. Every other word is spelled as the symbol of its
 ending, and takes its share of that symbol's probability from exact corpus counts, so the
 vocabulary has no limit. The network (`recurrent`) sees every training token once: replicas learn
-from different parts of the corpus and are averaged, in rounds that grow eightfold.
+from different parts of the corpus and are averaged, in waves that grow eightfold.
 """
 
 import math
@@ -166,7 +166,7 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
 
 
 def _train(network: Network, encoded: DataFrame, total: int, replica_tokens: int) -> Network:
-    """Documents draw lots for the rounds. The first is one replica's, so that all agree on it."""
+    """Documents draw lots for the waves. The first is one replica's, so that all agree on it."""
     drawn = encoded.selectExpr(
         "doc_id", "symbols", f"pmod(xxhash64(doc_id), {max(total, 1)}) AS lot"
     )

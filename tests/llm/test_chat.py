@@ -17,7 +17,7 @@ def formatted(spark, rows, **options):
 
 def test_any_text_and_role_come_back_unchanged(spark):
     chance = random.Random(1)
-    bits = [*CONTROLS, *"<[\\\\|\n é😀$", "INST]", "s>", "<<SYS>>"]
+    bits = [*CONTROLS, *"<[\\\\|\n é😀$\N{ZERO WIDTH NO-BREAK SPACE}", "INST]", "s>", "<<SYS>>"]
 
     def noise():
         return "".join(chance.choices(bits, k=chance.randint(0, 12)))
@@ -26,7 +26,7 @@ def test_any_text_and_role_come_back_unchanged(spark):
         n: [(chance.choice(["user", "assistant", noise()]), noise()) for _ in range(5)]
         for n in range(300)
     }
-    said[300] = [("assistant", "long " * 40_000), *said[0] * 100]
+    said[300] = [("assistant", "long " * 40_000), *said[0] * 4000]
     rows = [(n, turn, *one) for n, turns in said.items() for turn, one in enumerate(turns)]
     chance.shuffle(rows)
     for row in chat.read_back(formatted(spark, rows)).collect():

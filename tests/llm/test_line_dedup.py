@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from chandlery.llm import edit_distance
 from chandlery.llm.edit_distance import Lines, banded_distances
 from chandlery.llm.line_dedup import Tolerance, dedup_lines, distinct_lines, drop_repeated_lines
 from tests.llm.samples import WORDS, by_id, documents, prose
@@ -45,7 +46,8 @@ def odd_texts():
 
 
 @pytest.mark.parametrize("band", [0, 1, 2, 3, 4, 9, 15])
-def test_banded_distances_equal_the_full_table_within_the_band(band):
+def test_banded_distances_equal_the_full_table_within_the_band(band, monkeypatch):
+    monkeypatch.setattr(edit_distance, "_LONG_LINE", 70)
     chance = random.Random(band)
     originals = ["".join(chance.choices("ab\x00", k=chance.randint(0, 80))) for _ in range(400)]
     variants = [edited(line, chance.randint(0, 2 * band + 2), chance) for line in originals]
