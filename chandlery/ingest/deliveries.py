@@ -84,8 +84,10 @@ class PlainFiles(Deliveries):
         contents = self._scan(dataset, "binaryFile").selectExpr(
             "_metadata.file_name", f"{decoded('content')} AS content"
         )
-        found = contents.join(self._numbers(dataset), "file_name", "right")
-        return found.selectExpr(*FILE, "coalesce(content, '') AS content")
+        numbers = self._numbers(dataset)
+        # Spark's scan passes over empty files.
+        empty = numbers.join(contents, "file_name", "left_anti").selectExpr(*FILE, "'' AS content")
+        return lookup(contents, numbers, "file_name", "inner").select(*FILE, "content").union(empty)
 
     def lines(self, dataset: str, header: str, encoding: str) -> DataFrame:
         """As for a table, but a file is read in blocks, so it may have any size.

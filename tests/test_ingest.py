@@ -157,6 +157,10 @@ def test_every_file_of_a_folder_is_reported(spark, tmp_path):
     ]
 
 
+def test_an_empty_folder_loads_nothing(spark, tmp_path):
+    assert jobs.ingest_costs_json(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_json_array_larger_than_any_variant_loads(spark, tmp_path):
     records = [{"code": code, "note": "x" * 4096} for code in range(135 * 256)]
     drop(tmp_path, "customers/large.json", json.dumps(records), 1)
