@@ -24,6 +24,8 @@ from chandlery.operators.reshape import spread
 from chandlery.sources.scratch import materialize, materialize_narrow
 
 TILE_LINES = 1000
+# In a tile, a line counts once more for every so many bytes.
+_BYTES_PER_SEAT = 4096
 _PAIRS_AT_ONCE = 1 << 20
 _VERIFIED_AT_ONCE = 1 << 13
 _PLACE = ["doc_id", "line_no"]
@@ -90,12 +92,16 @@ def _rewritten(documents: DataFrame, tolerance: Tolerance, how: str) -> DataFram
 def _earliest_matches(lines: DataFrame, tolerance: Tolerance, tile_lines: int) -> DataFrame:
     def list_keys(batch: pa.RecordBatch) -> list[np.ndarray]:
         keys, rows, roles = segment_keys(Lines.of(batch["text"]), tolerance)
-        return [keys, *(batch[name].to_numpy()[rows] for name in _PLACE), roles - SEGMENT]
+        about = _weighed(batch).columns
+        # Counted from 0, roles take one byte in the shuffle.
+        return [keys, *(column.to_numpy()[rows] for column in about), roles - SEGMENT]
 
     expected = lines.count() * (tolerance.max_edits + 1) ** 3 // 2
-    entries = materialize_narrow(shared_keys(lines, list_keys, [*_PLACE, "role"], expected))
-    earliest = top_k(entries, tile_lines, _PLACE, by=["key"]).where(f"rank = {tile_lines}")
-    limits = materialize_narrow(earliest.selectExpr("key", "struct(doc_id, line_no) AS last"))
+    fields = [*_PLACE, "weight", "role"]
+    entries = materialize_narrow(shared_keys(lines, list_keys, fields, expected))
+    beyond = top_k(entries, tile_lines, _PLACE, by=["key"]).where(f"rank * weight >= {tile_lines}")
+    limits = beyond.groupBy("key").agg(*named(last="min(struct(doc_id, line_no))"))
+    limits = materialize_narrow(limits)
     is_early = "coalesce(struct(doc_id, line_no) <= last, true)"
     entries = lookup(entries, limits, "key").withColumns(
         computed(role=f"role + {SEGMENT}", seeks="true", offers=is_early)
@@ -116,9 +122,13 @@ def _meet(
 
     With `refine`, only a tile's worth of entries offer, and the others are listed under finer keys.
     """
+
+    def parts(kind: str) -> str:
+        return f"int(least(ceil(sum(if({kind}, weight, 0)) / {tile_lines}), count_if({kind})))"
+
     sizes = named(
-        rows=f"int(ceil(count_if(seeks) / {tile_lines}))",
-        columns="1" if refine else f"int(ceil(count_if(offers) / {tile_lines}))",
+        rows=parts("seeks"),
+        columns="1" if refine else parts("offers"),
         is_live=f"count(*) > 1 AND any(seeks) AND any(role = {SEGMENT})",
     )
     grids = entries.groupBy("key").agg(*sizes).where("is_live")
@@ -144,9 +154,9 @@ def _meet(
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(arrays.text_pieces(batches), "tile"):
             earliest = _match_in_tiles(batch, tolerance)
-            places = batch.select(_PLACE)
-            original = places.to_struct_array().take(pa.array(earliest, mask=earliest < 0))
-            answers = places.append_column("resembles", original)
+            places = batch.select(_PLACE).to_struct_array()
+            original = places.take(pa.array(earliest, mask=earliest < 0))
+            answers = _weighed(batch).append_column("resembles", original)
             nothing = pa.nulls(np.count_nonzero(earliest >= 0), pa.int64())
             yield _keyed(answers.filter(earliest >= 0), nothing, nothing)
             if refine:
@@ -154,10 +164,15 @@ def _meet(
 
     in_order = spread(seats, "tile").sortWithinPartitions("tile", *_PLACE)
     place = "doc_id long, line_no long"
-    schema = f"{place}, resembles struct<{place}>, key long, role long"
+    schema = f"{place}, weight long, resembles struct<{place}>, key long, role long"
     return materialize(in_order.mapInArrow(verify, schema))
 
 
+def _weighed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    sizes = np.diff(arrays.bytes_of(batch["text"])[1])
+    return batch.select(_PLACE).append_column("weight", 1 + sizes // _BYTES_PER_SEAT)
+
+
 def _keyed(answers: pa.RecordBatch, keys: pa.Array, roles: pa.Array) -> pa.RecordBatch:
     return answers.append_column("key", keys).append_column("role", roles)
 
