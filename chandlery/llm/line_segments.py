@@ -83,13 +83,21 @@ def _hashed(lines: Lines, substrings: list) -> list[np.ndarray]:
     """Polynomial hashes of all substrings, from one running sum over the code points."""
     rows, index, start, end, roles = np.hstack([np.empty((5, 0), np.int64), *substrings])
     start, end = lines.starts[rows] + start, lines.starts[rows] + end
-    powers = np.full(len(lines.points), _BASE, np.uint64).cumprod()
-    sums = (powers * lines.points).cumsum()
-    hashes = (sums[end - 1] - sums[start - 1]) * powers[len(powers) - start]
-    hashes *= np.uint64(pow(_BASE, -len(powers), 1 << 64))
+    sums = np.outer(*_powers(_BASE, len(lines.points))).ravel()[: len(lines.points)]
+    sums *= lines.points
+    np.cumsum(sums, out=sums)
+    # Dividing by the power at its start makes a hash the same wherever the substring lies.
+    high, low = _powers(pow(_BASE, -1, 1 << 64), len(lines.points))
+    hashes = (sums[end - 1] - sums[start - 1]) * high[start // len(low)] * low[start % len(low)]
     return [mix(hashes + mix(index.view(np.uint64))), rows, roles]
 
 
+def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables whose outer product holds `count` successive powers of a base."""
+    low = np.full(1024, base, np.uint64).cumprod()
+    return np.full(count // len(low) + 1, low[-1]).cumprod(), low
+
+
 def _telling_cuts(examples: Lines, segments: int) -> np.ndarray | None:
     """Cuts that share out the examples' differences evenly, if few pairs then share a segment."""
     length = int(np.bincount(examples.lengths).argmax())

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chandlery.llm.arrays import begins_run, bytes_of, run_bounds, text_pieces
+from chandlery.llm.arrays import begins_run, bounds_of, bytes_of, run_bounds, text_pieces
 
 BUCKET_KEYS = 1 << 20
 
@@ -40,9 +40,9 @@ def shared_keys(
                 yield _to_blocks(keys, values, buckets)
 
     def receive(blocks: pa.Table) -> pa.Table:
-        known, keys, *values = _from_blocks(blocks["block"].combine_chunks(), 2 + len(fields))
-        shared = known.astype(bool) | _repeats(keys)[0]
-        return pa.table([column[shared] for column in (keys, *values)], ["key", *fields])
+        planes = _from_blocks(blocks["block"].combine_chunks(), 2 + len(fields))
+        shared = planes[0].astype(bool) | _repeats(_numbers(planes[8:16])[0])[0]
+        return pa.table(list(_numbers(planes[8:, np.flatnonzero(shared)])), ["key", *fields])
 
     # In a fixed order, a task that is run again cuts the same batches and sends the same blocks.
     ordered = rows.sortWithinPartitions(*(name for name in rows.columns if name != "text"))
@@ -63,23 +63,41 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _to_blocks(keys: np.ndarray, values: Sequence[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """A block holds one whole entry, which of its bytes vary, and those bytes of every entry."""
     bucket = ((keys >> 32) * np.uint64(buckets)) >> 32
     keys = ((bucket << 32) | (keys & np.uint64(0xFFFFFFFF))).view(np.int64)
     repeated, surplus = _repeats(keys)
     bucket[surplus] = zlib.crc32(b"".join(column[-1].tobytes() for column in values)) % buckets
 
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    entries = np.stack([column[order] for column in (repeated, keys, *values)], 1, dtype="<i8")
-    bounds = run_bounds(bucket[order])
-    # Laid out by byte position, the high bytes form runs that shuffle compression removes.
-    blocks = [entries[a:b].view(np.uint8).T.tobytes() for a, b in zip(bounds, bounds[1:])]
+    columns = [np.ascontiguousarray(column, "<i8") for column in (repeated, keys, *values)]
+    common = np.array([np.bitwise_and.reduce(column) for column in columns])
+    varying = common ^ [np.bitwise_or.reduce(column) for column in columns]
+    planes = np.empty((np.count_nonzero(varying.view(np.uint8)), len(keys)), np.uint8)
+    for plane, byte in zip(planes, np.flatnonzero(varying.view(np.uint8))):
+        plane[:] = columns[byte // 8].view(np.uint8)[byte % 8 :: 8].take(order)
+
+    bounds = run_bounds(bucket[order]).tolist()
+    header = common.tobytes() + varying.tobytes()
+    blocks = [
+        (end - start).to_bytes(8, "little") + header + planes[:, start:end].tobytes()
+        for start, end in zip(bounds, bounds[1:])
+    ]
     return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].view(np.int64), "block": blocks})
 
 
 def _from_blocks(blocks: pa.Array, columns: int) -> np.ndarray:
+    """The entries of some blocks, as one row per byte position."""
     data, bounds = bytes_of(blocks)
     width = 8 * columns
-    entries = np.empty((len(data) // width, width), np.uint8)
-    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-        entries[start // width : end // width] = data[start:end].reshape(width, -1).T
-    return entries.view("<i8").T
+    ends = bounds_of(data[bounds[:-1, None] + np.arange(8)].view("<i8").ravel()).tolist()
+    planes = np.empty((width, ends[-1]), np.uint8)
+    for block, start, end in zip(np.split(data, bounds[1:-1]), ends, ends[1:]):
+        common, varying = block[8 : 8 + 2 * width].reshape(2, width)
+        planes[:, start:end] = common[:, None]
+        planes[varying > 0, start:end] = block[8 + 2 * width :].reshape(-1, end - start)
+    return planes
+
+
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(planes.T).view("<i8").T
