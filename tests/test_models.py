@@ -122,6 +122,16 @@ def test_tightly_bunched_customers_still_fill_all_segments(spark, make_source):
     assert set(rows_of(segments, "segment")) == {(n,) for n in range(1, 6)}
 
 
+def check_every_link_votes(owned, products, lists):
+    owns = np.array([[product in basket for product in products] for basket in owned.values()])
+    buyers, common = owns.sum(0), owns.T.astype(float) @ owns
+    excess = (common - np.outer(buyers, buyers) / len(owns)).clip(0) * (common >= 2)
+    scores = np.where(owns, -1, owns @ (excess / (buyers[:, None] + 5)) + buyers / len(owns))
+    for customer, best in zip(owned, -np.sort(-scores)[:, :10]):
+        if customer in lists:
+            assert [score for *_, score in lists[customer]] == pytest.approx(best)
+
+
 def test_personal_lists_beat_the_best_sellers(
     spark, larger_sample, other_future, sold, cutoff, target
 ):
@@ -146,6 +156,7 @@ def test_personal_lists_beat_the_best_sellers(
         baseline = [product for product in popular if product not in owned[customer]][:10]
         if new := later[customer] - owned[customer]:
             hits.append([bool(new & set(products)), bool(new & set(baseline))])
+    check_every_link_votes(owned, popular, lists)
     model, baseline = np.mean(hits, axis=0)
     assert model > 1.5 * baseline
     assert audit_of(target, "personal_recommendations") == pytest.approx(
