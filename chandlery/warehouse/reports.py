@@ -14,7 +14,7 @@ from chandlery.functions.measures import percent_change, ratio
 from chandlery.functions.money import to_money_total
 from chandlery.operators.distinct import distinct_counts, overlapping_distinct_counts
 from chandlery.operators.ranking import top_k
-from chandlery.operators.reshape import constant_rows, one_row_each, side_by_side, union_all
+from chandlery.operators.reshape import constant_rows, one_row_each, union_all
 from chandlery.operators.shares import with_share
 from chandlery.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def _with_share(groups: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     return with_share(groups, "net", "pct", within)
 
 
-_GROUP = ("number", "label", "label2")
+_GROUP = ("number", "key")
 _IDS = {"n_orders": "order_id", "n_customers": "customer_id", "n_products": "product_id"}
 
 _SUMS = {
@@ -122,36 +122,48 @@ def _sum_groups(lines: DataFrame, groupings: list[Grouping]) -> DataFrame:
     needed = {*attributes, *names, *_IDS.values(), "quantity", "net", "profit", "margin_pct"}
     lines = materialize(lines.select(*sorted(needed)))
 
-    def into(chosen: list[Grouping], rows: DataFrame) -> DataFrame:
+    def key(grouping: Grouping) -> str:
+        """An id stands for itself. The few broad groups go by hash, which is cheaper to compare."""
+        labels = f"{grouping.label}, {grouping.label} IS NULL, string({grouping.label2})"
+        return grouping.label if grouping in by_id else f"xxhash64({labels})"
+
+    def summed(chosen: list[Grouping], by: list[str]) -> DataFrame:
         memberships = (
-            {"number": literal(groupings.index(grouping))}
+            {"number": literal(groupings.index(grouping)), "key": f"string({key(grouping)})"}
             | {part: f"string({sql})" for part, sql in vars(grouping).items()}
             for grouping in chosen
         )
-        return rows.selectExpr("*", one_row_each(memberships))
-
-    def summed(rows: DataFrame) -> DataFrame:
-        figures = named(
-            quantity="sum(quantity)",
-            net=to_money_total("sum(net)"),
-            profit=to_money_total("sum(profit)"),
-            avg_ticket=ratio("sum(net)", "sum(n_nets)"),
-            avg_margin_pct=ratio("sum(margins)", "sum(n_margins)"),
-        )
-        return rows.groupBy(*_GROUP, "name").agg(*figures)
-
-    def cells(*by: str) -> DataFrame:
-        return lines.groupBy(*by).agg(*named(**_SUMS))
-
-    counts, sums = [], [into([one], cells(one.label, one.name)) for one in by_id]
-    if by_id:
-        counts.append(distinct_counts(into(by_id, lines), _GROUP, **_IDS))
+        cells = lines.groupBy(*by).agg(*named(**_SUMS)).selectExpr("*", one_row_each(memberships))
+        totals = named(**{name: f"sum({name})" for name in _SUMS})
+        return cells.groupBy(*_GROUP, "label", "label2", "name").agg(*totals)
+
+    parts = []
+    for one in by_id:
+        others = {name: column for name, column in _IDS.items() if column != one.label}
+        own = {name: f"bigint({one.label} IS NOT NULL)" for name in _IDS if name not in others}
+        group = named(number=literal(groupings.index(one)), key=one.label, **own)
+        parts.append(distinct_counts(lines, [one.label], **others).select(*group, *others))
+        parts.append(summed([one], [one.label, one.name]))
     if broad:
-        expand = partial(into, broad)
-        counts.append(overlapping_distinct_counts(lines, attributes, expand, _GROUP, **_IDS))
-        sums.append(expand(cells(*attributes)))
+        keys = {f"key{groupings.index(one)}": key(one) for one in broad}
+        each = one_row_each({"number": name.removeprefix("key"), "key": name} for name in keys)
+        keyed = lines.withColumns(computed(**keys))
+        counts = overlapping_distinct_counts(
+            keyed, list(keys), lambda rows: rows.selectExpr("*", each), _GROUP, **_IDS
+        )
+        parts += [counts.withColumns(computed(key="string(key)")), summed(broad, attributes)]
     if _EVERYTHING in groupings:
         nothing = {"number": groupings.index(_EVERYTHING), "label": "all"} | dict.fromkeys(_IDS, 0)
-        counts.append(constant_rows(lines.sparkSession, [nothing]))
-    groups = side_by_side(_GROUP, *counts, summed(union_all(sums)))
-    return groups.selectExpr("*", "double(NULL) AS pct")
+        total = constant_rows(lines.sparkSession, [nothing])
+        parts.append(total.withColumns(computed(key=f"string({key(_EVERYTHING)})")))
+
+    figures = named(
+        **{name: f"max({name})" for name in ("label", "label2", *_IDS, "name")},
+        quantity="sum(quantity)",
+        net=to_money_total("sum(net)"),
+        profit=to_money_total("sum(profit)"),
+        avg_ticket=ratio("sum(net)", "sum(n_nets)"),
+        avg_margin_pct=ratio("sum(margins)", "sum(n_margins)"),
+        pct="double(NULL)",
+    )
+    return union_all(parts).groupBy(*_GROUP).agg(*figures).drop("key")
