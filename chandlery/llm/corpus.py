@@ -11,6 +11,7 @@ LABELS = Table("labels")
 PAGES = Table("pages")
 CONVERSATIONS = Table("conversations")
 EMBEDDINGS = Table("embeddings")
+BENCHMARK = Table("benchmark")
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"

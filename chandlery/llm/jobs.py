@@ -11,16 +11,20 @@ from chandlery.llm import (
     chat,
     jaccard,
     line_dedup,
+    manifest,
+    minhash,
     mixing,
     neighbours,
     packing,
     quality,
     repeats,
     scoring,
+    search,
     urls,
 )
-from chandlery.llm.corpus import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, PAGES
+from chandlery.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, PAGES
 from chandlery.llm.recipe import HELD_OUT, LANGUAGE_WEIGHTS, URL_RULES, reviewed_languages
+from chandlery.llm.signatures import Scheme
 from chandlery.sources.lake import Lake
 
 
@@ -104,3 +108,23 @@ def quality_verdicts(spark: SparkSession, source: str, min_probability: float =
     """Judge every document by the weighed votes of the quality rules."""
     documents = Lake(spark, source).read(DOCUMENTS)
     return quality.judge_quality(documents, min_probability=min_probability)
+
+
+def near_duplicate_groups(
+    spark: SparkSession, source: str, width: int = 4, percent: int = 80, miss: float = Scheme.miss
+) -> DataFrame:
+    """Group the near duplicates that MinHash finds, and mark the one to keep of each group."""
+    documents = Lake(spark, source).read(DOCUMENTS)
+    return minhash.near_duplicates(documents, width, Scheme(percent, miss))
+
+
+def dataset_manifest(spark: SparkSession, source: str, copy: str | None = None) -> DataFrame:
+    """List every document's Merkle proof and, given the folder of a `copy`, verify that one."""
+    built = manifest.build_manifest(Lake(spark, source).read(DOCUMENTS))
+    return built.verify(Lake(spark, copy).read(DOCUMENTS)) if copy else built.proofs()
+
+
+def benchmark_matches(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """Rank the documents for every benchmark item, to find those that may give it away."""
+    lake = Lake(spark, source)
+    return search.rank_documents(lake.read(DOCUMENTS), lake.read(BENCHMARK), k)
