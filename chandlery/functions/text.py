@@ -1,6 +1,5 @@
 """Unicode-aware text expressions."""
 
-import codecs
 import unicodedata
 
 from chandlery.functions import literal
@@ -30,19 +29,6 @@ def substitute(text: str, pattern: str, replacement: str = "") -> str:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
-def decoded(data: str, encoding: str = "utf-8") -> str:
-    """Bytes in UTF-8 or any single-byte encoding as text; faulty ones become U+FFFD."""
-    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
-        return f"make_valid_utf8(string({data}))"
-    decoder = codecs.getincrementaldecoder(encoding)
-    meanings = [decoder("replace").decode(bytes([byte])) for byte in range(256)]
-    if any(len(meaning) != 1 for meaning in meanings) or meanings[10] != "\n":
-        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
-    changes = {chr(byte): meaning for byte, meaning in enumerate(meanings) if chr(byte) != meaning}
-    latin, wanted = literal("".join(changes)), literal("".join(changes.values()))
-    return f"translate(decode({data}, 'ISO-8859-1'), {latin}, {wanted})"
-
-
 def trim(text: str) -> str:
     """Remove Unicode white space from both ends; Spark's own `trim` only knows the plain space."""
     return f"btrim({text}, {literal(WHITE_SPACE)})"

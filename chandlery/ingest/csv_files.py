@@ -1,9 +1,11 @@
-"""Strict, line-by-line reading of CSV files.
+"""Strict, record-by-record reading of CSV files.
 
-Spark's own CSV reader repairs stray quotes and cannot number lines. Here every line is either
-read exactly as it was written or refused with a reason, and can be traced to its file.
+Spark's own CSV reader repairs stray quotes, cannot number records, and gives a whole file to one
+task if fields may span lines. Here every record is either read exactly as it was written or
+refused with a reason, and can be traced to its file.
 """
 
+import codecs
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -13,23 +15,36 @@ from pyspark.sql import DataFrame
 from chandlery.functions import literal
 from chandlery.functions.cleaning import is_finite
 from chandlery.functions.measures import only_if
-from chandlery.functions.text import matches
+from chandlery.functions.text import matches, substitute
+from chandlery.ingest.boundaries import CsvRecords
 from chandlery.ingest.deliveries import FILE, Deliveries
 
-_NUMBERS = {"int": r"^-?\d++\z", "bigint": r"^-?\d++\z", "double": r"^-?\d++(?:\.\d++)?\z"}
-
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a CSV file is written. The decimal mark is always the dot."""
+    """How a CSV file is written. The defaults are the strictest: one record to a line.
+
+    `encoding` is Python's name for it; `utf-16` and `utf-32` follow the file's byte order mark.
+    A `thousands_mark` may be left out of a number, but must else part all its groups of three.
+    If `multiline`, a quoted field may hold line breaks.
+    """
 
     separator: str = ","
     quote: str = '"'
     encoding: str = "utf-8"
+    decimal_mark: str = "."
+    thousands_mark: str = ""
+    multiline: bool = False
 
     def __post_init__(self) -> None:
-        if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:
+        codecs.lookup(self.encoding)
+        signs, marks = self.separator + self.quote, self.decimal_mark + self.thousands_mark
+        if len(self.separator) != 1 or len(self.quote) != 1 or len(set(signs) - set("\r\n")) < 2:
             raise ValueError("separator and quote must be two different characters")
+        if self.multiline and not signs.isascii():
+            raise ValueError("fields can span lines only if separator and quote are ASCII")
+        if len(self.decimal_mark) != 1 or not re.fullmatch(r"([^\d-])(?!\1)[^\d-]?", marks):
+            raise ValueError("the marks in numbers must differ, and be neither digit nor minus")
 
 
 def read_lines(
@@ -39,15 +54,28 @@ def read_lines(
     key: str,
     form: CsvFormat = CsvFormat(),
 ) -> DataFrame:
-    """The lines of a dataset's files as records; `Feed.read` describes the columns."""
+    """The records of a dataset's files; `Feed.read` describes the columns.
+
+    A file is sound if its first line, but for a byte order mark, names the fields.
+    """
+    header = form.separator.join(fields)
+    first_line = rf"^\x{{feff}}?{re.escape(header)}(?:\r?\n|\z)"
+    sound = matches(f"left(opening, {len(header) + 3})", first_line)
+    found_header = substitute("opening", r"(?s)\r?\n.*")
+    lines = only_if("sound", _records(form))
     texts = (f"{_text(place, form.quote)} AS text_{name}" for place, name in enumerate(fields))
+    values = (f"{_typed(f'text_{name}', kind, form)} AS {name}" for name, kind in fields.items())
     return (
-        files.lines(dataset, form.separator.join(fields), form.encoding)
+        files.pieces(dataset, CsvRecords(form.separator, form.quote, form.encoding, form.multiline))
+        .selectExpr("*", f"{sound} AS sound")
+        .selectExpr("*", f"{only_if('NOT sound', found_header)} AS header")
+        .selectExpr("* EXCEPT (opening, content)", f"posexplode_outer({lines}) AS (at, line)")
+        .selectExpr("*", "int(nullif(first + coalesce(at, 0), 0) + 1) AS record_no")
         # The header's row stays, without a number, so that a file without records is still seen.
-        .where("coalesce(index, 0) = 0 OR sound AND line <> ''")
-        .selectExpr("*", "if(index > 0, index + 1, NULL) AS record_no", f"{_cells(form)} AS cells")
+        .where("record_no IS NULL OR line <> ''")
+        .selectExpr("*", f"{_cells(form)} AS cells")
         .selectExpr("*", *texts)
-        .selectExpr("*", *(f"{_typed(name, kind)} AS {name}" for name, kind in fields.items()))
+        .selectExpr("*", *values)
         .selectExpr("*", f"{_fault(fields, key)} AS reason")
         .selectExpr(
             *FILE,
@@ -55,14 +83,30 @@ def read_lines(
             "record_no",
             f"struct({', '.join(fields)}) AS record",
             "reason",
-            "if(reason IS NOT NULL, line, NULL) AS raw",
+            "if(reason IS NOT NULL, coalesce(line, header), NULL) AS raw",
         )
     )
 
 
+def _patterns(*characters: str) -> list[str]:
+    return [rf"\x{{{ord(character):x}}}" for character in characters]
+
+
+def _records(form: CsvFormat) -> str:
+    """The records in `content`, without their line ends; they end where `CsvRecords` says."""
+    if not form.multiline:
+        line_end = literal(r"\r?\n")
+        return f"split(content, {line_end})"
+    gap, quote = _patterns(form.separator, form.quote)
+    in_quotes = rf"{quote}(?:[^{quote}]++|{quote}{quote})*+(?:{quote}|\z)"
+    field = rf"(?:{in_quotes})?+(?:[^{gap}\r\n]++|\r(?!\n))*+"
+    record = literal(rf"\G(?!\z)({field}(?:{gap}{field})*+)(?:\r?\n|\z)")
+    return f"regexp_extract_all(content, {record}, 1)"
+
+
 def _cells(form: CsvFormat) -> str:
     """The fields of a line, still in their quotes; null if a quote is out of place."""
-    gap, quote = (rf"\x{{{ord(mark):x}}}" for mark in (form.separator, form.quote))
+    gap, quote = _patterns(form.separator, form.quote)
     field = f"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|[^{quote}{gap}]*+)"
     well_formed = matches("line", rf"^{field}(?:{gap}{field})*+\z")
     next_field = literal(rf"\G({field}){gap}")
@@ -84,13 +128,23 @@ def _text(place: int, quote: str) -> str:
     END"""
 
 
-def _typed(name: str, kind: str) -> str:
-    text = f"text_{name}"
+def _typed(text: str, kind: str, form: CsvFormat) -> str:
+    """A field in its declared type; null if it is no such number, or would lose a decimal place."""
     if kind == "string":
         return text
-    number = f"try_cast({text} AS {kind})"
-    fits = is_finite(number) if kind == "double" else "true"
-    return only_if(f"{matches(text, _NUMBERS[kind])} AND {fits}", number)
+    point, *groups = _patterns(*form.decimal_mark, *form.thousands_mark)
+    whole = "|".join([*(rf"[1-9]\d?\d?(?:{mark}\d\d\d)++" for mark in groups), r"\d++"])
+    if kind == "double":
+        fraction = rf"(?:{point}\d++)?"
+    elif scale := re.fullmatch(r"decimal\(\d+,(\d+)\)", kind):
+        fraction = rf"(?:{point}(?=\d)\d{{0,{scale[1]}}}0*+)?"
+    else:
+        fraction = ""
+    marks = form.decimal_mark + form.thousands_mark
+    plain = text if marks == "." else f"translate({text}, {literal(marks)}, '.')"
+    number = f"try_cast({plain} AS {kind})"
+    is_number = matches(text, rf"^-?(?:{whole}){fraction}\z")
+    return only_if(f"{is_number} AND {is_finite(number) if kind == 'double' else 'true'}", number)
 
 
 def _fault(fields: Mapping[str, str], key: str) -> str:
@@ -98,6 +152,7 @@ def _fault(fields: Mapping[str, str], key: str) -> str:
     return f"""CASE
         WHEN NOT sound THEN 'wrong_header'
         WHEN record_no IS NULL THEN NULL
+        WHEN too_long THEN 'too_long'
         WHEN cells IS NULL THEN 'stray_quote'
         WHEN size(cells) <> {len(fields)} THEN 'wrong_field_count'
         WHEN {unread} THEN 'bad_number'

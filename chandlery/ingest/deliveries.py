@@ -1,143 +1,113 @@
 """Delivered files, whether they come as rows of a table or as plain files in folders."""
 
 import time
-from collections.abc import Collection
-from urllib.parse import unquote
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from chandlery.functions import literal, literals, named
-from chandlery.functions.text import decoded, substitute
+from chandlery.functions import literal, literals
+from chandlery.functions.text import matches
+from chandlery.ingest.boundaries import Syntax
 from chandlery.ingest.register import register_files
-from chandlery.operators.joins import lookup
-from chandlery.operators.reshape import union_all
+from chandlery.ingest.splitting import read_pieces
+from chandlery.operators.reshape import constant_rows, union_all
 from chandlery.sources import files
 from chandlery.sources.lake import Lake
+from chandlery.sources.listing import list_files
 from chandlery.sources.scratch import materialize
 
 # The columns that say which file a row belongs to.
 FILE = ("file_id", "dataset", "dropped_at")
 
+# What lies among deliveries without being one: the tables of the source folder, and Hadoop's
+# checksums and success markers.
+_TABLE = matches("path", r"^[^/]+\.parquet\z")
+_CHECKSUM = matches("path", r"(^|/)\.[^/]+\.crc\z")
+_MARKER = f"size = 0 AND substring_index(path, '/', -1) = '{files.SUCCESS}'"
+_IS_DELIVERY = f"NOT {_TABLE} AND (is_folder OR NOT ({_CHECKSUM} OR {_MARKER}))"
 
-class Deliveries:
-    """Files as rows of `landing_files`, each with its whole content."""
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
+@dataclass(frozen=True)
+class Deliveries:
+    """Files as `rows` of `landing_files`, each with its whole content, already decoded."""
 
-    def documents(self, dataset: str) -> DataFrame:
-        """One row per file of a dataset, with its `content`, or null if it never came."""
-        return self.rows.where(f"dataset = {literal(dataset)}").selectExpr(*FILE, "content")
+    rows: DataFrame
 
-    def strangers(self, datasets: list[str]) -> DataFrame:
-        """Like `documents`, for the files that belong to none of the datasets."""
-        others = self.rows.where(f"dataset NOT IN ({literals(datasets)})")
-        return others.selectExpr(*FILE, "content")
+    splits_files: ClassVar[bool] = False
 
-    def lines(self, dataset: str, header: str, encoding: str) -> DataFrame:
-        """Each `line` of a dataset's files with its `index`, from 0; a missing file has one row.
-
-        A file is `sound` if its first line, but for a byte order mark, is the header. A table
-        holds text that is already decoded, so `encoding` concerns plain files only.
-        """
-        line_end = literal(r"\r?\n")
-        return (
-            self.documents(dataset)
-            .selectExpr(*FILE, f"split(content, {line_end}) AS lines")
-            .selectExpr("*", f"{_is_header('lines[0]', header)} AS sound")
-            .selectExpr(*FILE, "sound", "posexplode_outer(lines) AS (index, line)")
+    def pieces(self, dataset: str, syntax: Syntax) -> DataFrame:
+        """A dataset's files as `read_pieces` describes them; one that never came has no content."""
+        return self._of(dataset).selectExpr(
+            *FILE,
+            "content AS opening",
+            "0L AS first",
+            "bigint(NULL) AS n_records",
+            "false AS too_long",
+            "content",
         )
 
+    def strangers(self, datasets: Sequence[str]) -> DataFrame:
+        """The files that belong to none of the datasets, and whether each `came`."""
+        others = self.rows.where(f"dataset NOT IN ({literals(datasets)})")
+        return others.selectExpr(*FILE, "content IS NOT NULL AS came")
 
-class PlainFiles(Deliveries):
-    """Files in a folder per dataset under `root`, or in `root` itself if there is one dataset.
+    def among(self, chosen: DataFrame) -> "Deliveries":
+        """Only the files whose `file_id` is listed."""
+        return replace(self, rows=self.rows.join(chosen, "file_id", "left_semi"))
 
-    Every file of such a folder is judged by its content, whatever its name or size; only hidden
-    markers such as `_SUCCESS` are passed over. A dataset without a folder counts as one missing
-    file, and CSV or JSON files that lie elsewhere belong to no dataset. Files get their ids from
-    the register in `lake`.
-    """
+    def without(self, unwanted: DataFrame) -> "Deliveries":
+        """Only the files whose `file_id` is not listed."""
+        return replace(self, rows=self.rows.join(unwanted, "file_id", "left_anti"))
 
-    def __init__(self, root: str, datasets: Collection[str], lake: Lake):
-        self.spark = lake.spark
-        folders = {unquote(e.name): e.path for e in files.entries(self.spark, root) if e.is_folder}
-        if len(datasets) > 1:
-            folders[""] = root
-        else:
-            folders = {dataset: folders.get(dataset, root) for dataset in datasets}
-        listed = [
-            (dataset, entry)
-            for dataset, folder in folders.items()
-            for entry in files.entries(self.spark, folder)
-            if _is_delivery(entry, is_expected=dataset in datasets)
-        ]
-        self.folders = {dataset: folders[dataset] for dataset, _ in listed if dataset in datasets}
-        absent = (name for name in datasets if name not in folders)
-        now = time.time_ns() // 1_000_000
-        listed += [(name, files.Entry(f"{root}/{name}", "", False, now, 0)) for name in absent]
-        self.numbers = materialize(register_files(lake, listed))
-        super().__init__(self.numbers.selectExpr("*", "if(file_name = '', NULL, '') AS content"))
-
-    def documents(self, dataset: str) -> DataFrame:
-        if dataset not in self.folders:
-            return super().documents(dataset)
-        contents = self._scan(dataset, "binaryFile").selectExpr(
-            "_metadata.file_name", f"{decoded('content')} AS content"
-        )
-        numbers = self._numbers(dataset)
-        # Spark's scan passes over empty files.
-        empty = numbers.join(contents, "file_name", "left_anti").selectExpr(*FILE, "'' AS content")
-        return lookup(contents, numbers, "file_name", "inner").select(*FILE, "content").union(empty)
+    def _of(self, dataset: str) -> DataFrame:
+        return self.rows.where(f"dataset = {literal(dataset)}")
 
-    def lines(self, dataset: str, header: str, encoding: str) -> DataFrame:
-        """As for a table, but a file is read in blocks, so it may have any size.
 
-        Lines are numbered within their block and then shifted by the lines of earlier blocks.
-        """
-        if dataset not in self.folders:
-            return super().lines(dataset, header, encoding)
-        text = self._scan(dataset, "text").selectExpr(
-            "_metadata.file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            substitute(decoded("binary(value)", encoding), r"\r\z") + " AS line",
-        )
-        # A second scan might cut the files at other places.
-        text = materialize(text)
-        first_header = f"min(if({_is_header('line', header)}, serial, NULL))"
-        in_file = "OVER (PARTITION BY file_name ORDER BY block)"
-        blocks = (
-            text.groupBy("file_name", "block")
-            .agg(*named(start="min(serial)", n="count(*)", header=first_header))
-            .selectExpr(
-                "file_name",
-                "block",
-                f"sum(n) {in_file} - n - start AS shift",
-                f"first(header <=> start) {in_file} AS sound",
-            )
-            .join(self._numbers(dataset), "file_name", "right")
-        )
-        blocks = materialize(blocks)
-        numbered = lookup(text, blocks, ["file_name", "block"], "inner").selectExpr(
-            *FILE, "sound", "int(serial + shift) AS index", "line"
-        )
-        empty = blocks.where("block IS NULL").selectExpr(*FILE, "false AS sound")
-        return union_all([numbered, empty])
+@dataclass(frozen=True)
+class PlainFiles(Deliveries):
+    """Files under `root`. Their `rows` hold each one's `path` there in place of its content.
 
-    def _scan(self, dataset: str, source_format: str) -> DataFrame:
-        return self.spark.read.load(self.folders[dataset], source_format, lineSep="\n")
+    The same list drives the scan and the report, so a file cannot be in one without the other.
+    """
 
-    def _numbers(self, dataset: str) -> DataFrame:
-        return self.numbers.where(f"dataset = {literal(dataset)}")
+    root: str
 
+    splits_files: ClassVar[bool] = True
 
-def _is_delivery(entry: files.Entry, is_expected: bool) -> bool:
-    is_data = entry.name.lower().endswith((".csv", ".json"))
-    is_hidden = entry.name.startswith((".", "_"))
-    counts = (is_data and is_expected) if is_hidden else (is_data or is_expected)
-    return counts and not entry.is_folder
+    @classmethod
+    def of_dataset(cls, root: str, dataset: str, lake: Lake) -> "PlainFiles":
+        """Every file under `root`, at any depth and by any name, with an id from `lake`."""
+        return cls._registered(root, literal(dataset), [], lake)
 
+    @classmethod
+    def by_folder(cls, root: str, datasets: Sequence[str], lake: Lake) -> "PlainFiles":
+        """Like `of_dataset`, where each folder directly under `root` is named after a dataset.
 
-def _is_header(line: str, header: str) -> str:
-    with_mark = "\N{ZERO WIDTH NO-BREAK SPACE}" + header
-    return f"{line} IN ({literals([header, with_mark])})"
+        One of the `datasets` that has no folder counts as one file that never came.
+        """
+        absent = [name for name in datasets if not files.exists(lake.spark, f"{root}/{name}")]
+        return cls._registered(root, "regexp_extract(path, '^([^/]*)/')", absent, lake)
+
+    @classmethod
+    def _registered(cls, root: str, dataset: str, absent: Sequence[str], lake: Lake) -> "PlainFiles":
+        root, now = files.qualified(lake.spark, root), time.time_ns() // 1_000_000
+        found = list_files(lake.spark, root, _IS_DELIVERY)
+        found = found.selectExpr("*", f"{dataset} AS dataset", "'' AS content")
+        if absent:
+            gaps = ({"dataset": name, "path": name, "size": 0, "modified_ms": now} for name in absent)
+            found = union_all([found, constant_rows(lake.spark, gaps)])
+        in_full = f"{literal(root)} || '/' || path AS path"
+        found = register_files(lake, found.selectExpr("* EXCEPT (path)", "path AS below", in_full))
+        dated = found.selectExpr("*", "timestamp_millis(modified_ms) AS dropped_at")
+        return cls(materialize(dated.selectExpr(*FILE, "below AS path", "size", "content")), root)
+
+    def pieces(self, dataset: str, syntax: Syntax) -> DataFrame:
+        came = self._of(dataset).where("content IS NOT NULL")
+        listed = came.selectExpr("file_id", "unix_millis(dropped_at) AS dropped_ms", "path", "size")
+        read = read_pieces(self.root, listed, syntax).selectExpr(
+            "*", f"{literal(dataset)} AS dataset", "timestamp_millis(dropped_ms) AS dropped_at"
+        )
+        missing = super().pieces(dataset, syntax).where("content IS NULL")
+        return read.select(*missing.columns).union(missing)

@@ -1,6 +1,6 @@
 """The four feeds, and reading their delivered files into records."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -11,6 +11,7 @@ from chandlery.ingest.csv_files import CsvFormat, read_lines
 from chandlery.ingest.deliveries import FILE, Deliveries
 from chandlery.ingest.json_files import read_elements
 from chandlery.operators.reshape import union_all
+from chandlery.session import concurrently
 from chandlery.sources import tables
 from chandlery.sources.tables import Table
 
@@ -61,7 +62,7 @@ class Feed:
         """The records of this feed's files; every file gives at least one row.
 
         `sound` says whether the file could be read, and is null if it never came. `record_no`
-        is a CSV line's number or a JSON element's place, and null in a row that stands for the
+        is a CSV record's number or a JSON element's place, and null in a row that stands for the
         file alone. A refused record or file has a `reason`, a refused record also its `raw`
         text. The typed values are in a column named after the dataset.
         """
@@ -69,9 +70,21 @@ class Feed:
         return records.withColumnRenamed("record", self.dataset)
 
     def written_as(self, form: CsvFormat) -> "Feed":
-        """The same CSV feed, read with another separator, quote or encoding."""
+        """The same CSV feed, read with other options."""
         return replace(self, parse=partial(read_lines, form=form))
 
+    def except_for(self, exceptions: Sequence[tuple[DataFrame, CsvFormat]]) -> "Feed":
+        """The same feed, but reading a file in the first format that lists its `file_id`."""
+
+        def parse(files: Deliveries, *declared: object) -> DataFrame:
+            parts = []
+            for listed, form in exceptions:
+                parts.append(read_lines(files.among(listed), *declared, form))
+                files = files.without(listed)
+            return union_all([self.parse(files, *declared), *parts])
+
+        return replace(self, parse=parse)
+
     def good_rows(self, records: DataFrame) -> DataFrame:
         """This feed's accepted records, as rows of its bronze table."""
         own = records.where(f"dataset = {literal(self.dataset)} AND {_IS_GOOD}")
@@ -85,14 +98,13 @@ COSTS = Feed("costs", tables.COST_FIELDS, "product_id", read_elements)
 FEEDS = (SALES, PRODUCTS, CUSTOMERS, COSTS)
 
 
-def read_all(files: Deliveries) -> DataFrame:
+def read_all(files: Deliveries, known: Sequence[Feed] = FEEDS) -> DataFrame:
     """The records of all files, as `Feed.read` gives them. A file of no known feed is refused."""
-    strangers = files.strangers([feed.dataset for feed in FEEDS]).selectExpr(
-        *FILE,
-        "if(content IS NOT NULL, false, NULL) AS sound",
-        "if(content IS NOT NULL, 'unknown_dataset', NULL) AS reason",
+    strangers = files.strangers([feed.dataset for feed in known]).selectExpr(
+        *FILE, "if(came, false, NULL) AS sound", "if(came, 'unknown_dataset', NULL) AS reason"
     )
-    return union_all([*(feed.read(files) for feed in FEEDS), strangers])
+    readings = (partial(feed.read, files) for feed in known)
+    return union_all([*concurrently(strangers.sparkSession, *readings), strangers])
 
 
 def refused(records: DataFrame) -> DataFrame:

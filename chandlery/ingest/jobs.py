@@ -1,16 +1,18 @@
 """Jobs that load delivered files into bronze tables under `target`.
 
-`source` holds the `landing_files` table or plain files; see `PlainFiles`. Every job also
+`source` holds the `landing_files` table or plain files; see `deliveries_in`. Every job also
 writes a quarantine and a load report, and no missing or broken file stops it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.ingest import feeds
+from chandlery.ingest import archive, feeds
 from chandlery.ingest.csv_files import CsvFormat
 from chandlery.ingest.load import ingest_all, ingest_feed, reload_failed
+from chandlery.ingest.spreadsheets import BRAZILIAN, load_sheets
 from chandlery.sources.lake import Lake
 
 
@@ -27,10 +29,14 @@ def ingest_sales_csv(
     separator: str = CsvFormat.separator,
     quote: str = CsvFormat.quote,
     encoding: str = CsvFormat.encoding,
+    decimal_mark: str = CsvFormat.decimal_mark,
+    thousands_mark: str = CsvFormat.thousands_mark,
+    multiline: bool = CsvFormat.multiline,
 ) -> DataFrame:
     """Load the sales files as typed rows that name their file and line."""
-    feed = feeds.SALES.written_as(CsvFormat(separator, quote, encoding))
-    return ingest_feed(source, feed, Lake(spark, target)).withColumnRenamed("record_no", "line_no")
+    form = CsvFormat(separator, quote, encoding, decimal_mark, thousands_mark, multiline)
+    rows = ingest_feed(source, feeds.SALES.written_as(form), Lake(spark, target))
+    return rows.withColumnRenamed("record_no", "line_no")
 
 
 def ingest_products_csv(
@@ -40,10 +46,14 @@ def ingest_products_csv(
     separator: str = CsvFormat.separator,
     quote: str = CsvFormat.quote,
     encoding: str = CsvFormat.encoding,
+    decimal_mark: str = CsvFormat.decimal_mark,
+    thousands_mark: str = CsvFormat.thousands_mark,
+    multiline: bool = CsvFormat.multiline,
 ) -> DataFrame:
     """Load the catalogue files, leaving names, prices and categories exactly as written."""
-    feed = feeds.PRODUCTS.written_as(CsvFormat(separator, quote, encoding))
-    return ingest_feed(source, feed, Lake(spark, target)).withColumnRenamed("record_no", "line_no")
+    form = CsvFormat(separator, quote, encoding, decimal_mark, thousands_mark, multiline)
+    rows = ingest_feed(source, feeds.PRODUCTS.written_as(form), Lake(spark, target))
+    return rows.withColumnRenamed("record_no", "line_no")
 
 
 def reload_failed_csv(
@@ -54,6 +64,9 @@ def reload_failed_csv(
     quote: str = CsvFormat.quote,
     encoding: str = CsvFormat.encoding,
     datasets: Sequence[str] = ("sales", "products"),
+    decimal_mark: str = CsvFormat.decimal_mark,
+    thousands_mark: str = CsvFormat.thousands_mark,
+    multiline: bool = CsvFormat.multiline,
 ) -> DataFrame:
     """Reload the CSV files that failed with other reader options, and account for every line.
 
@@ -63,7 +76,7 @@ def reload_failed_csv(
     wanted = [feed for feed in known if feed.dataset in datasets]
     if not wanted or len(wanted) < len(set(datasets)):
         raise ValueError(f"only sales and products come as CSV; got {list(datasets)}")
-    form = CsvFormat(separator, quote, encoding)
+    form = CsvFormat(separator, quote, encoding, decimal_mark, thousands_mark, multiline)
     records = reload_failed(source, wanted, form, Lake(spark, target))
     values = (
         f"if(reason IS NULL, {feed.dataset}.{name}, NULL) AS {name}"
@@ -101,3 +114,29 @@ def ingest_costs_json(spark: SparkSession, source: str, target: str | None = Non
         "product_id",
         "entry.*",
     )
+
+
+def load_archive(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load a whole archive of plain files, and account for every file and record in it."""
+    return archive.backfill(source, Lake(spark, target))
+
+
+def load_spreadsheets(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    separator: str = BRAZILIAN.separator,
+    quote: str = BRAZILIAN.quote,
+    encoding: str = BRAZILIAN.encoding,
+    decimal_mark: str = BRAZILIAN.decimal_mark,
+    thousands_mark: str = BRAZILIAN.thousands_mark,
+    multiline: bool = BRAZILIAN.multiline,
+    exceptions: Mapping[str, Mapping[str, object]] | None = None,
+) -> DataFrame:
+    """Load a folder of sales spreadsheets that were saved as regional CSV.
+
+    `exceptions` gives other options for the paths in which a regular expression is found.
+    """
+    form = CsvFormat(separator, quote, encoding, decimal_mark, thousands_mark, multiline)
+    others = [(pattern, replace(form, **options)) for pattern, options in (exceptions or {}).items()]
+    return load_sheets(source, Lake(spark, target), form, others)

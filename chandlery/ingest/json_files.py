@@ -12,8 +12,11 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from chandlery.functions.measures import only_if
 from chandlery.functions.text import matches
+from chandlery.ingest.boundaries import JsonElements
 from chandlery.ingest.deliveries import FILE, Deliveries
+from chandlery.operators.joins import broadcast_if_small
 from chandlery.session import switch_on
+from chandlery.sources.scratch import materialize
 
 # The variant types that a member of each declared type may have.
 _ACCEPTED = {"string": "^STRING", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
@@ -25,9 +28,18 @@ def read_elements(
     files: Deliveries, dataset: str, fields: Mapping[str, str], key: str
 ) -> DataFrame:
     """The elements of a dataset's files as records; `Feed.read` describes the columns."""
-    documents = files.documents(dataset)
+    pieces = files.pieces(dataset, JsonElements())
     # An object that repeats a member is still valid JSON; the last one counts.
-    switch_on(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys")
+    switch_on(pieces.sparkSession, "spark.sql.variant.allowDuplicateKeys")
+    is_complete = "coalesce(size(elements) = n_records, true) AND NOT too_long"
+    sound = only_if("content IS NOT NULL", f"elements IS NOT NULL AND {is_complete}")
+    each = f"posexplode_outer({only_if('sound', 'elements')}) AS (index, element)"
+    judged = _with_elements(pieces).selectExpr("*", f"{sound} AS sound")
+    elements = judged.selectExpr(*FILE, "sound", "first", each)
+    if not files.splits_files:
+        # Typing costs more than parsing, so the elements of a large file are spread first.
+        elements = elements.repartition("file_id", F.expr(f"index DIV {_ELEMENTS_TOGETHER}"))
+
     schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     fault = f"""CASE
         WHEN NOT sound THEN 'invalid_json'
@@ -35,23 +47,27 @@ def read_elements(
         WHEN startswith(to_json(element), '{{') THEN 'missing_key'
         ELSE 'not_an_object'
     END"""
-    return (
-        _with_elements(documents)
-        .selectExpr("*", "if(content IS NOT NULL, elements IS NOT NULL, NULL) AS sound")
-        .selectExpr(*FILE, "sound", "posexplode_outer(elements) AS (index, element)")
-        # Typing costs more than parsing, so the elements of a large file are spread first.
-        .repartition("file_id", F.expr(f"index DIV {_ELEMENTS_TOGETHER}"))
-        .selectExpr("*", f"{_typed('element', schema)} AS record")
+    records = (
+        elements.selectExpr("*", f"{_typed('element', schema)} AS record")
         .selectExpr("*", f"{fault} AS reason")
         .selectExpr(
             *FILE,
             "sound",
-            "index + 1 AS record_no",
+            "int(first + index + 1) AS record_no",
             "record",
             "reason",
             "if(sound AND reason IS NOT NULL, coalesce(to_json(element), 'null'), NULL) AS raw",
         )
     )
+    return _of_whole_files(records) if files.splits_files else records
+
+
+def _of_whole_files(records: DataFrame) -> DataFrame:
+    """A file is valid only if all its pieces are. Of any other, one row is left, to refuse it."""
+    records = materialize(records)
+    broken = materialize(records.where("NOT sound").distinct())
+    intact = records.join(broadcast_if_small(broken.select("file_id")), "file_id", "left_anti")
+    return intact.unionByName(broken)
 
 
 def _with_elements(documents: DataFrame) -> DataFrame:

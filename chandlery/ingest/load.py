@@ -1,15 +1,17 @@
 """Storing the records of delivered files in bronze and the quarantine."""
 
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from chandlery.functions import literal
 from chandlery.ingest import feeds
 from chandlery.ingest.csv_files import CsvFormat
 from chandlery.ingest.deliveries import Deliveries, PlainFiles
 from chandlery.ingest.feeds import DELIVERY_ORDER, FEEDS, LOAD_REPORT, QUARANTINE, Feed
-from chandlery.operators.joins import lookup
 from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
 from chandlery.sources import files
@@ -17,13 +19,36 @@ from chandlery.sources.lake import Lake
 from chandlery.sources.scratch import materialize
 from chandlery.sources.tables import LANDING_FILES, Table
 
+# The files that a reload could read, each with the options that did it, as JSON.
+RECOVERED_FILES = Table(
+    "recovered_files", {"file_id": "bigint", "dataset": "string", "options": "string"}
+)
+
 
 def deliveries_in(source: str, wanted: Sequence[Feed], lake: Lake) -> Deliveries:
-    """The rows of `landing_files` if `source` holds that table, else the plain files in it."""
-    given = Lake(lake.spark, source)
+    """The rows of `landing_files` if `source` holds that table, else the plain files in it.
+
+    These lie in a folder per feed. For a single feed, `source` may also be that folder itself.
+    """
+    given, names = Lake(lake.spark, source), [feed.dataset for feed in wanted]
     if files.exists(lake.spark, given.path(LANDING_FILES)):
         return Deliveries(given.read(LANDING_FILES))
-    return PlainFiles(given.root, [feed.dataset for feed in wanted], lake)
+    if len(names) > 1:
+        return PlainFiles.by_folder(given.root, names, lake)
+    has_folders = any(files.exists(lake.spark, f"{given.root}/{feed.dataset}") for feed in FEEDS)
+    folder = f"{given.root}/{names[0]}" if has_folders else given.root
+    return PlainFiles.of_dataset(folder, names[0], lake)
+
+
+def as_recovered(feed: Feed, lake: Lake) -> Feed:
+    """The feed, reading each file that was reloaded into the lake as that reload did."""
+    if not lake.holds(RECOVERED_FILES):
+        return feed
+    own = lake.read(RECOVERED_FILES).where(f"dataset = {literal(feed.dataset)}")
+    used = [options for (options,) in own.select("options").distinct().collect()]
+    return feed.except_for(
+        [(own.where(own["options"] == text), CsvFormat(**json.loads(text))) for text in used]
+    )
 
 
 def store_records(
@@ -45,42 +70,60 @@ def ingest_all(source: str, lake: Lake, register: Lake | None = None) -> dict[Ta
 
     Plain files are entered in the register of that lake, or of another that outlasts it.
     """
-    records = feeds.read_all(deliveries_in(source, FEEDS, register or lake))
-    return store_records(records, FEEDS, lake.write)
+    return store_all(deliveries_in(source, FEEDS, register or lake), lake, register)
+
+
+def store_all(
+    delivered: Deliveries, lake: Lake, register: Lake | None = None
+) -> dict[Table, DataFrame]:
+    """Replace the lake's bronze tables, quarantine and load report by those of the deliveries."""
+    known = [as_recovered(feed, register or lake) for feed in FEEDS]
+    return store_records(feeds.read_all(delivered, known), FEEDS, lake.write)
 
 
 def ingest_feed(source: str, feed: Feed, lake: Lake, register: Lake | None = None) -> DataFrame:
-    """Load one feed's delivered files into a lake and return its stored bronze rows.
+    """Load one feed's delivered files into a lake and return its stored bronze rows."""
+    delivered = deliveries_in(source, [feed], register or lake)
+    return store_feed(delivered, as_recovered(feed, register or lake), lake)
+
+
+def store_feed(delivered: Deliveries, feed: Feed, lake: Lake) -> DataFrame:
+    """Replace a feed's bronze table by the records of the deliveries, and return them.
 
     Its quarantine and load report go to `loads/<dataset>`, clear of those of the other feeds.
     """
-    records = feed.read(deliveries_in(source, [feed], register or lake))
     own = lake.within(f"loads/{feed.dataset}")
 
     def write(table: Table, rows: DataFrame) -> DataFrame:
         return (lake if table is feed.table else own).write(table, rows)
 
-    return store_records(records, [feed], write)[feed.table]
+    return store_records(feed.read(delivered), [feed], write)[feed.table]
 
 
 def reload_failed(source: str, wanted: Sequence[Feed], form: CsvFormat, lake: Lake) -> DataFrame:
     """Read in another format the CSV files that fail in the usual one, and return their records.
 
-    Good lines that bronze lacks are added to it. The quarantine and report go to `loads/reload`.
+    Good lines that bronze lacks are added to it, and later loads into the lake read their files
+    in this format too. The quarantine and report go to `loads/reload`.
     """
     delivered = deliveries_in(source, wanted, lake)
 
     def second_reading(feed: Feed) -> DataFrame:
         failed = feed.read(delivered).where("NOT sound").select("file_id")
-        return lookup(feed.written_as(form).read(delivered), failed, "file_id", "left_semi")
+        return feed.written_as(form).read(delivered.among(materialize(failed)))
+
+    def add(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+        lake.append(table, rows.join(lake.read_if_present(table), list(key), "left_anti"))
 
     def write(table: Table, rows: DataFrame) -> DataFrame:
         if table in (QUARANTINE, LOAD_REPORT):
             return lake.within("loads/reload").write(table, rows)
-        stored = lake.ensure(table, lambda: rows.limit(0))
-        lake.append(table, rows.join(stored, list(DELIVERY_ORDER), "left_anti"))
+        add(table, rows, DELIVERY_ORDER)
         return rows
 
     records = materialize(union_all(map(second_reading, wanted)))
+    options = f"{literal(json.dumps(asdict(form)))} AS options"
+    recovered = records.where("sound AND record_no IS NULL")
+    add(RECOVERED_FILES, recovered.selectExpr("file_id", "dataset", options), ["file_id"])
     store_records(records, wanted, write)
     return records

@@ -1,13 +1,9 @@
 """Ids for plain files that stay the same from run to run and follow the order of the drops."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chandlery.functions import named
 from chandlery.operators.joins import lookup
-from chandlery.sources.files import Entry
 from chandlery.sources.lake import Lake
 from chandlery.sources.tables import Table
 
@@ -17,24 +13,22 @@ FILE_REGISTER = Table("file_register", {"file_id": "bigint", **_IDENTITY})
 _IDS_PER_MILLISECOND = 1_000_000
 
 
-def register_files(lake: Lake, listed: Sequence[tuple[str, Entry]]) -> DataFrame:
-    """Each listed file of a `dataset` with its `file_name`, `dropped_at` and `file_id`.
+def register_files(lake: Lake, found: DataFrame) -> DataFrame:
+    """Add the `file_id` to files with a `dataset`, a full `path`, `modified_ms` and a `size`.
 
     An id is the millisecond of the drop followed by a serial number, so a later drop has a higher
     id in whichever folder and order it is applied. The lake's register remembers the serials.
     """
-    schema = "dataset string, path string, file_name string, modified_ms bigint, size bigint"
-    rows = [(dataset, e.path, e.name, e.modified_ms, e.size) for dataset, e in listed]
-    columns = pa.table([[row[n] for row in rows] for n in range(5)], schema.split()[::2])
-    found = lake.spark.createDataFrame(columns, schema)
     known = lake.read_if_present(FILE_REGISTER)
-
-    taken = known.groupBy("modified_ms").agg(*named(last_id="max(file_id)"))
-    serial = "row_number() OVER (PARTITION BY modified_ms ORDER BY path)"
-    new = lookup(found.join(known, list(_IDENTITY), "left_anti"), taken, "modified_ms").selectExpr(
-        f"coalesce(last_id, modified_ms * {_IDS_PER_MILLISECOND}) + {serial} AS file_id", *_IDENTITY
-    )
-    lake.append(FILE_REGISTER, new)
-    return found.join(lake.read(FILE_REGISTER), list(_IDENTITY)).selectExpr(
-        "file_id", "dataset", "file_name", "timestamp_millis(modified_ms) AS dropped_at"
-    )
+    last_serial = f"max(file_id) - modified_ms * {_IDS_PER_MILLISECOND}"
+    taken = known.groupBy("modified_ms").agg(*named(taken=last_serial))
+    serial = "coalesce(taken, 0) + row_number() OVER (PARTITION BY modified_ms ORDER BY path)"
+    file_id = f"""if(
+        serial < {_IDS_PER_MILLISECOND},
+        modified_ms * {_IDS_PER_MILLISECOND} + serial,
+        raise_error('too many files share the modification time ' || modified_ms)
+    )"""
+    new = lookup(found.join(known, list(_IDENTITY), "left_anti"), taken, "modified_ms")
+    numbered = new.selectExpr("*", f"{serial} AS serial")
+    lake.append(FILE_REGISTER, numbered.selectExpr(f"{file_id} AS file_id", *_IDENTITY))
+    return found.join(lake.read(FILE_REGISTER), list(_IDENTITY))

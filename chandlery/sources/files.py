@@ -1,22 +1,10 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 SUCCESS = "_SUCCESS"
 
 
-class Entry(NamedTuple):
-    """A file or folder. `name` is URL-encoded, as Spark's `_metadata.file_name` is."""
-
-    path: str
-    name: str
-    is_folder: bool
-    modified_ms: int
-    size: int
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = _locate(spark, path)
@@ -29,19 +17,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def entries(spark: SparkSession, folder: str) -> list[Entry]:
-    """What lies directly in a folder, empty files included; nothing if there is no such folder."""
-    system, location = _locate(spark, folder)
-    return [
-        Entry(
-            found.getPath().toString(),
-            found.getPath().toUri().getRawPath().rpartition("/")[2],
-            found.isDirectory(),
-            found.getModificationTime(),
-            found.getLen(),
-        )
-        for found in (system.listStatus(location) if system.exists(location) else [])
-    ]
+def bytes_per_task(spark: SparkSession) -> int:
+    """How much of its input files the session gives to one task."""
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return utilities.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:

@@ -17,15 +17,19 @@ def twin_files() -> dict[str, Path]:
 
 def twin_sql(name: str) -> str:
     """A twin as one statement, with the twins that it reads put in front."""
+    return with_twins(name, twin_files()[name].read_text(encoding="utf-8"))
+
+
+def with_twins(name: str, query: str) -> str:
+    """Any query, under a name of its own, with the twins that it reads put in front."""
     steps: dict[str, str] = {}
 
-    def add(step: str) -> None:
-        text = twin_files()[step].read_text(encoding="utf-8")
+    def add(step: str, text: str) -> None:
         for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if used in twin_files() and used != step and used not in steps:
-                add(used)
+                add(used, twin_files()[used].read_text(encoding="utf-8"))
         steps[step] = text
 
-    add(name)
+    add(name, query)
     definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
