@@ -1,5 +1,6 @@
 """Logistic regression by Newton's method, one pass over the examples per step."""
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from chandlery.functions import literal
 from chandlery.functions.measures import steady_sum
 
+log = logging.getLogger(__name__)
+
 MAX_STEPS = 25
 
 
@@ -37,4 +40,6 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> st
         weights += step
         if np.abs(step).max() < 0.01:
             break
+    else:
+        log.warning("after %d steps the weights still move by %.3g", MAX_STEPS, np.abs(step).max())
     return probability()

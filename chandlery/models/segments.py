@@ -4,6 +4,8 @@ The start is not random: the most scattered group is halved along its main axis
 enough groups (Su and Dy, 2007). Lloyd's iteration then runs over all customers.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -11,6 +13,8 @@ from chandlery.functions import computed, literal, named
 from chandlery.functions.measures import mean, steady_sum
 from chandlery.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 N_SEGMENTS = 5
 MAX_PASSES = 100
 # The iteration ends once no more than this share of the customers change segment.
@@ -41,6 +45,8 @@ def segment_customers(customers: DataFrame, n_segments: int = N_SEGMENTS) -> Dat
             centres = np.vstack([np.delete(means, widest, 0), *halves])
         elif moved.sum() <= SETTLED_SHARE * sizes.sum():
             break
+    else:
+        log.warning("after %d passes %d customers still change segment", MAX_PASSES, moved.sum())
     by_value = centres[np.argsort(-centres[:, _MEASURES.index("net")], kind="stable")]
     return points.withColumns(computed(segment=_nearest(by_value)))
 

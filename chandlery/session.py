@@ -1,5 +1,7 @@
 """Spark sessions: their settings, and running independent actions side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +20,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_switching = threading.Lock()
+_holders: Counter[tuple[int, str]] = Counter()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; `settings` add to the recommended ones or override them."""
@@ -33,14 +38,19 @@ def switch_on(spark: SparkSession, setting: str) -> None:
 
 @contextmanager
 def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Like `switch_on`, but only until the block ends."""
-    is_chosen = spark.conf.get(setting, None) is not None
-    switch_on(spark, setting)
+    """Like `switch_on`, but only until the last thread that is in such a block has left it."""
+    key = (id(spark), setting)
+    with _switching:
+        is_ours = _holders[key] > 0 or spark.conf.get(setting, None) is None
+        _holders[key] += is_ours
+        switch_on(spark, setting)
     try:
         yield
     finally:
-        if not is_chosen:
-            spark.conf.unset(setting)
+        with _switching:
+            _holders[key] -= is_ours
+            if is_ours and not _holders[key]:
+                spark.conf.unset(setting)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
