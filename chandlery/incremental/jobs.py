@@ -5,24 +5,38 @@ run keeps its files' records and its quarantine in a folder of its own under `de
 """
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chandlery.analytics.dashboard import DashboardSession
+from chandlery.analytics.facets import Selection
 from chandlery.incremental import merge, tables
+from chandlery.incremental.bulk import BulkSales
+from chandlery.incremental.changes import star_changes
 from chandlery.incremental.pair_counts import PairCounts
 from chandlery.ingest import feeds
 from chandlery.ingest.load import ingest_all, ingest_feed
 from chandlery.layers import gold, silver
 from chandlery.layers.model import Layers
-from chandlery.layers.tables import SALE_SUMMARY
+from chandlery.layers.tables import SALE_SUMMARY, STAR
+from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
+from chandlery.sources.catalog import buckets_for
 from chandlery.sources.lake import Lake
-from chandlery.sources.tables import STATE_NAMES, Table
+from chandlery.sources.tables import BRONZE_SALES, STATE_NAMES, Table
 
 UNDATED_SALES = Table("undated_sales")
 
+# How the board usually goes through the dashboard: everything, the last year, then one line of it.
+BOARD_TOUR = (
+    {},
+    {"year": [2024]},
+    {"year": [2024], "channel": ["ecommerce"], "category": ["Propulsão"]},
+)
+
 
 def _this_run(lake: Lake) -> Lake:
     run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -37,6 +51,17 @@ def _receive(lake: Lake, source: str, feed: feeds.Feed) -> DataFrame:
     return records
 
 
+def _refresh(lake: Lake, source: str, exchange_rate: Decimal) -> None:
+    layers, delivery = Layers(lake.spark, source), _this_run(lake)
+    delivered, _ = concurrently(
+        lake.spark,
+        lambda: ingest_all(source, delivery, register=lake),
+        lambda: layers.start(lake, *tables.REFRESHED),
+    )
+    delivery.write(UNDATED_SALES, silver.undated_sales(delivered[feeds.SALES.table]))
+    merge.refresh_star(lake, delivered, layers.lake.read(STATE_NAMES), exchange_rate)
+
+
 def incremental_gold_refresh(
     spark: SparkSession,
     source: str,
@@ -44,47 +69,88 @@ def incremental_gold_refresh(
     exchange_rate: Decimal = silver.EXCHANGE_RATE,
 ) -> DataFrame:
     """Apply all four delivered feeds to the stored star in one run, and return it joined."""
-    lake, layers = tables.open_for_update(spark, target), Layers(spark, source)
-    delivery = _this_run(lake)
-    delivered, *_ = concurrently(
-        spark,
-        lambda: ingest_all(source, delivery, register=lake),
-        lambda: lake.ensure(tables.FACT_SALES, lambda: layers.fact),
-        lambda: lake.ensure(tables.DIM_CUSTOMERS, lambda: layers.customers),
-        lambda: lake.ensure(tables.DIM_PRODUCTS, lambda: layers.products),
-        lambda: lake.ensure(tables.SILVER_PRODUCTS, lambda: layers.catalogue),
-        lambda: lake.ensure(tables.SILVER_COSTS, lambda: layers.costs),
-    )
-    delivery.write(UNDATED_SALES, silver.undated_sales(delivered[feeds.SALES.table]))
-    merge.refresh_star(lake, delivered, layers.lake.read(STATE_NAMES), exchange_rate)
+    lake = Lake(spark, target)
+    _refresh(lake, source, exchange_rate)
     star = Layers(spark, lake.root)
     joined = gold.with_dimensions(star.fact, star.customers, star.products)
     return joined.select(*SALE_SUMMARY, "state", "category", "unit_margin_pct").drop("quantity")
 
 
+def gold_publish(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    exchange_rate: Decimal = silver.EXCHANGE_RATE,
+    since: int | None = None,
+) -> DataFrame:
+    """Publish the refreshed star as one new version, and list the rows that it changed.
+
+    The latest version is compared with version `since`, or else with the one before it. Files that
+    bring nothing new publish nothing, so a repeated run gives the same list. The version in which
+    the star first appears counts as its start, not as a change.
+    """
+    lake = Lake(spark, target)
+    _refresh(lake, source, exchange_rate)
+    after = lake.as_of()
+    before = lake.as_of(max(after.version.number - 1, 0) if since is None else since)
+    is_first = since is None and not all(table.name in before.version.folders for table in STAR)
+    return star_changes(after if is_first else before, after)
+
+
+def dashboard_session(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    selections: Sequence[Selection] | None = None,
+    exchange_rate: Decimal = silver.EXCHANGE_RATE,
+) -> DataFrame:
+    """Answer some dashboard selections, refresh gold, and answer them again in the same session."""
+    lake, selections = Lake(spark, target), selections or BOARD_TOUR
+    Layers(spark, source).start(lake, *tables.REFRESHED)
+    with DashboardSession(spark, lake.root) as session:
+        pages = [session.answer(selection) for selection in selections]
+        _refresh(lake, source, exchange_rate)
+        pages += [session.answer(selection) for selection in selections]
+    return union_all(page.selectExpr(f"{n} AS request", "*") for n, page in enumerate(pages, 1))
+
+
 def incremental_sales_load(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Add the delivered sales that the stored fact lacks, and return the whole fact."""
-    lake, layers = tables.open_for_update(spark, target), Layers(spark, source)
-    delivered, *_ = concurrently(
+    lake, layers = Lake(spark, target), Layers(spark, source)
+    delivered, _ = concurrently(
         spark,
         lambda: _receive(lake, source, feeds.SALES),
-        lambda: lake.ensure(tables.FACT_SALES, lambda: layers.fact),
-        lambda: lake.ensure(tables.DIM_CUSTOMERS, lambda: layers.customers),
-        lambda: lake.ensure(tables.SILVER_COSTS, lambda: layers.costs),
+        lambda: layers.start(lake, tables.FACT_SALES, tables.DIM_CUSTOMERS, tables.SILVER_COSTS),
     )
     merge.insert_sales(lake, delivered)
     return lake.read(tables.FACT_SALES).select(*SALE_SUMMARY, "file_id")
 
 
+def bulk_sales_load(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    database: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add delivered sales to a bucketed SQL fact without shuffling any stored row; list them."""
+    layers = Layers(spark, source)
+    store = BulkSales(spark, target, database, buckets or buckets_for(layers.lake, BRONZE_SALES))
+    delivered, _ = concurrently(
+        spark, lambda: _receive(store.lake, source, feeds.SALES), lambda: store.start(layers)
+    )
+    return store.add(delivered).where("file_id IS NOT NULL").select(*SALE_SUMMARY, "file_id")
+
+
 def customer_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the delivered register updates into the customer dimension, and return all of it."""
-    lake, layers = tables.open_for_update(spark, target), Layers(spark, source)
+    lake, layers = Lake(spark, target), Layers(spark, source)
     delivered, _ = concurrently(
         spark,
         lambda: _receive(lake, source, feeds.CUSTOMERS),
-        lambda: lake.ensure(tables.DIM_CUSTOMERS, lambda: layers.customers),
+        lambda: layers.start(lake, tables.DIM_CUSTOMERS),
     )
     merge.upsert_customers(lake, delivered, layers.lake.read(STATE_NAMES))
     return merge.customer_changes(lake.read(tables.DIM_CUSTOMERS))
@@ -97,12 +163,11 @@ def cost_restatement(
     exchange_rate: Decimal = silver.EXCHANGE_RATE,
 ) -> DataFrame:
     """Merge the delivered import costs, restate the fact, and return the sales that changed."""
-    lake, layers = tables.open_for_update(spark, target), Layers(spark, source)
-    delivered, *_ = concurrently(
+    lake, layers = Lake(spark, target), Layers(spark, source)
+    delivered, _ = concurrently(
         spark,
         lambda: _receive(lake, source, feeds.COSTS),
-        lambda: lake.ensure(tables.FACT_SALES, lambda: layers.fact),
-        lambda: lake.ensure(tables.SILVER_COSTS, lambda: layers.costs),
+        lambda: layers.start(lake, tables.FACT_SALES, tables.SILVER_COSTS),
     )
     merge.restate_costs(lake, delivered, exchange_rate)
     return lake.read(tables.RESTATED_SALES)

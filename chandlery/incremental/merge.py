@@ -1,7 +1,13 @@
-"""Merging delivered sales, customers, products and costs into the stored star."""
+"""Merging delivered sales, customers, products and costs into the stored star.
+
+A merge starts from the delivered keys. It finds the records that outrank the stored ones, then
+the months in which those change a sale, and writes only these months and the new sales, once.
+All that it changes is published as one version, and a delivery that is known changes nothing.
+"""
 
 from collections.abc import Mapping
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +16,7 @@ from chandlery.incremental import tables
 from chandlery.ingest.feeds import COSTS, CUSTOMERS, DELIVERY_ORDER, PRODUCTS, SALES
 from chandlery.layers import gold, silver
 from chandlery.operators.dedup import last_per_key, sort_key
-from chandlery.operators.joins import absent_from, lookup
+from chandlery.operators.joins import having_keys, lookup
 from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
@@ -23,18 +29,16 @@ _DETAILS = f"struct({', '.join(tables.CUSTOMER_DETAILS)})"
 def unseen_sales(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered sales, cleaned and with their `file_id`, whose `sale_id` is not yet stored."""
     sales = silver.clean_sales(delivered, DELIVERY_ORDER, keep=["file_id"])
-    return absent_from(sales, stored, "sale_id", delivered.selectExpr("id AS sale_id"))
+    known = having_keys(stored, "sale_id", delivered.selectExpr("id AS sale_id"))
+    return sales.join(known.select("sale_id"), "sale_id", "left_anti")
 
 
 def insert_sales(lake: Lake, delivered: DataFrame) -> None:
     """Append the sales that the stored fact lacks. No stored file is rewritten."""
-    fact = gold.fact_sales(
-        unseen_sales(delivered, lake.read(tables.FACT_SALES)),
-        lake.read(tables.DIM_CUSTOMERS),
-        lake.read(tables.SILVER_COSTS),
-        keep=["file_id"],
-    )
-    lake.append(tables.FACT_SALES, fact)
+    with lake.draft() as draft:
+        sales = materialize(unseen_sales(delivered, draft.read(tables.FACT_SALES)))
+        if not sales.isEmpty():
+            draft.append(tables.FACT_SALES, _as_fact_rows(draft, sales))
 
 
 def upsert_customers(lake: Lake, delivered: DataFrame, states: DataFrame) -> None:
@@ -42,20 +46,9 @@ def upsert_customers(lake: Lake, delivered: DataFrame, states: DataFrame) -> Non
 
     A row remembers its record, so the order of loads does not matter, and its `original` details.
     """
-    lake.update({tables.DIM_CUSTOMERS: _merged_customers(lake, delivered, states)})
-
-
-def _merged_customers(lake: Lake, delivered: DataFrame, states: DataFrame) -> DataFrame:
-    updates = silver.clean_customers(delivered, states, DELIVERY_ORDER).drop("raw_location")
-    stored = lake.read(tables.DIM_CUSTOMERS).selectExpr(
-        "* EXCEPT (original)", f"if(file_id IS NULL, {_DETAILS}, original) AS first_seen"
-    )
-    return last_per_key(
-        union_all([stored, updates]),
-        "customer_id",
-        sort_key(DELIVERY_ORDER),
-        original="max(first_seen)",
-    )
+    with lake.draft() as draft:
+        newer = _newer_customers(draft, delivered, states)
+        _upsert(draft, tables.DIM_CUSTOMERS, "customer_id", newer, pending=True)
 
 
 def customer_changes(customers: DataFrame) -> DataFrame:
@@ -71,28 +64,27 @@ def customer_changes(customers: DataFrame) -> DataFrame:
 def restate_costs(
     lake: Lake, delivered: DataFrame, exchange_rate: Decimal = silver.EXCHANGE_RATE
 ) -> None:
-    """Store newer costs and recompute their products' sales, in one all-or-nothing update.
+    """Store newer costs and recompute their products' sales.
 
-    Only the years with such sales are rewritten. The sales whose cost changed are kept in
-    `restated_sales` until the next load that brings a newer cost.
+    The sales whose cost changed are kept in `restated_sales` until the next load that brings a
+    newer cost.
     """
-    costs = materialize(_merged_costs(lake, delivered, exchange_rate))
-    newer = costs.where("stored IS NULL").select("product_id", "unit_cost_brl")
-    if lake.holds(tables.RESTATED_SALES) and newer.isEmpty():
-        return
-
-    fact = lake.read(tables.FACT_SALES).withColumns(computed(old_cost="cost", old_profit="profit"))
-    cost = f"if(unit_cost_brl IS NULL, old_cost, {gold.SALE_COST})"
-    fact = gold.at_cost(lookup(fact, newer, "product_id"), cost)
-    restated = fact.where("unit_cost_brl IS NOT NULL AND NOT cost <=> old_cost")
-    restated = materialize(restated.select("year", *tables.RESTATED_SALES.columns))
-    lake.update(
-        {
-            tables.SILVER_COSTS: costs,
-            tables.FACT_SALES: fact.where(_in_years_of(restated)),
-            tables.RESTATED_SALES: restated,
-        }
-    )
+    with lake.draft() as draft:
+        costs = _newer_costs(draft, delivered, exchange_rate)
+        if draft.holds(tables.RESTATED_SALES) and costs.isEmpty():
+            return
+        fact = draft.read(tables.FACT_SALES)
+        restated = materialize(_repriced(fact, costs))
+        months = _months_of(restated)
+        rewritten = _at_costs(_in_months(fact, months), costs).select(*fact.columns)
+        concurrently(
+            lake.spark,
+            lambda: _upsert(draft, tables.SILVER_COSTS, "product_id", costs, pending=True),
+            lambda: draft.append(tables.FACT_SALES, rewritten, replacing=months),
+            lambda: draft.write(
+                tables.RESTATED_SALES, restated.select(*tables.RESTATED_SALES.columns)
+            ),
+        )
 
 
 def refresh_star(
@@ -103,53 +95,118 @@ def refresh_star(
 ) -> None:
     """Apply the bronze rows of all four feeds, so that the fact agrees with the final dimensions.
 
-    Dimensions, costs and the years of the fact in which a sale changes are replaced in one
-    all-or-nothing update. New sales are then appended, priced by what was just stored.
+    Customers and costs that their own loads left pending are carried through as well.
     """
-    customers, costs, catalogue = concurrently(
-        lake.spark,
-        lambda: materialize(_merged_customers(lake, delivered[CUSTOMERS.table], states)),
-        lambda: materialize(_merged_costs(lake, delivered[COSTS.table], exchange_rate)),
-        lambda: materialize(_merged_products(lake, delivered[PRODUCTS.table])),
-    )
-    stored = lake.read(tables.FACT_SALES).withColumnsRenamed(
-        {"channel": "old_channel", "cost": "old_cost"}
-    )
-    fact = gold.fact_sales(stored, customers, costs, keep=["file_id", "old_channel", "old_cost"])
-    changed = fact.where("channel <> old_channel OR NOT cost <=> old_cost")
-    lake.update(
-        {
-            tables.DIM_CUSTOMERS: customers,
-            tables.SILVER_COSTS: costs,
-            tables.SILVER_PRODUCTS: catalogue,
-            tables.DIM_PRODUCTS: gold.dim_products(catalogue, costs),
-            tables.FACT_SALES: fact.where(_in_years_of(changed)),
-        }
+    with lake.draft() as draft:
+        fact = draft.read(tables.FACT_SALES)
+        customers, costs, products, sales = concurrently(
+            lake.spark,
+            lambda: _newer_customers(draft, delivered[CUSTOMERS.table], states, with_pending=True),
+            lambda: _newer_costs(draft, delivered[COSTS.table], exchange_rate, with_pending=True),
+            lambda: _newer_products(draft, delivered[PRODUCTS.table]),
+            lambda: materialize(unseen_sales(delivered[SALES.table], fact)),
+        )
+        months, _, *product_changes = concurrently(
+            lake.spark,
+            lambda: _months_of(union_all([_rerouted(fact, customers), _repriced(fact, costs)])),
+            partial(_upsert, draft, tables.DIM_CUSTOMERS, "customer_id", customers),
+            partial(_upsert, draft, tables.SILVER_COSTS, "product_id", costs),
+            partial(_upsert, draft, tables.SILVER_PRODUCTS, "product_id", products),
+        )
+        writes = []
+        if any(product_changes):
+            final = map(draft.read, (tables.SILVER_PRODUCTS, tables.SILVER_COSTS))
+            writes.append(partial(draft.write, tables.DIM_PRODUCTS, gold.dim_products(*final)))
+        if months or not sales.isEmpty():
+            restated = _at_costs(_in_channels(_in_months(fact, months), customers), costs)
+            rows = restated.select(*fact.columns).unionByName(_as_fact_rows(draft, sales))
+            writes.append(partial(draft.append, tables.FACT_SALES, rows, replacing=months))
+        concurrently(lake.spark, *writes)
+
+
+def _newer(
+    stored: DataFrame, offers: DataFrame, key: str, with_pending: bool, **aggregates: str
+) -> DataFrame:
+    """The last offer for each key if it outranks the stored row, and any pending rows asked for."""
+    settled = "nullif(pending IS NOT TRUE, false)" if with_pending else "true"
+    stored = stored.withColumns(computed(settled=settled))
+    rivals = stored.where("settled").join(offers.select(key).distinct(), key, "left_semi")
+    # A settled row outranks the very record that it came from.
+    order = sort_key([*DELIVERY_ORDER, "settled"])
+    rows = union_all([rivals, stored.where("settled IS NULL"), offers])
+    return materialize(last_per_key(rows, key, order, **aggregates).where("settled IS NULL"))
+
+
+def _newer_customers(
+    lake: Lake, delivered: DataFrame, states: DataFrame, with_pending: bool = False
+) -> DataFrame:
+    offers = silver.clean_customers(delivered, states, DELIVERY_ORDER).drop("raw_location")
+    stored = lake.read(tables.DIM_CUSTOMERS).selectExpr(
+        "* EXCEPT (original)", f"if(file_id IS NULL, {_DETAILS}, original) AS first_seen"
     )
-    insert_sales(lake, delivered[SALES.table])
+    return _newer(stored, offers, "customer_id", with_pending, original="max(first_seen)")
 
 
-def _merged_costs(lake: Lake, delivered: DataFrame, exchange_rate: Decimal) -> DataFrame:
-    """Each product's newest cost; `stored` is null where that has just been delivered."""
+def _newer_costs(
+    lake: Lake, delivered: DataFrame, exchange_rate: Decimal, with_pending: bool = False
+) -> DataFrame:
     usd = silver.latest_usd_price("historic_data")
     offers = (
         delivered.selectExpr("product_id", f"{usd} AS unit_cost_usd", *DELIVERY_ORDER)
         .withColumns(computed(unit_cost_brl=silver.in_reais("unit_cost_usd", exchange_rate)))
         .where("unit_cost_brl IS NOT NULL")
     )
-    stored = lake.read(tables.SILVER_COSTS).selectExpr("*", "true AS stored")
-    # A stored cost outranks the very record that it came from.
-    order = sort_key([*DELIVERY_ORDER, "stored"])
-    return last_per_key(union_all([stored, offers]), "product_id", order)
+    return _newer(lake.read(tables.SILVER_COSTS), offers, "product_id", with_pending)
+
+
+def _newer_products(lake: Lake, delivered: DataFrame) -> DataFrame:
+    offers = silver.tidy_products(delivered, keep=DELIVERY_ORDER)
+    return _newer(lake.read(tables.SILVER_PRODUCTS), offers, "product_id", with_pending=False)
+
+
+def _upsert(lake: Lake, table: Table, key: str, newer: DataFrame, pending: bool = False) -> bool:
+    """Write a table with the newer rows in place of the old, and say whether there were any."""
+    if newer.isEmpty():
+        return False
+    newer = newer.withColumns(computed(pending=str(pending))).select(*table.columns)
+    lake.write(table, newer.unionByName(lake.read(table).join(newer, key, "left_anti")))
+    return True
+
+
+def _as_fact_rows(lake: Lake, sales: DataFrame) -> DataFrame:
+    customers, costs = lake.read(tables.DIM_CUSTOMERS), lake.read(tables.SILVER_COSTS)
+    return gold.fact_sales(sales, customers, costs, keep=["file_id"])
+
+
+def _at_costs(sales: DataFrame, costs: DataFrame) -> DataFrame:
+    """Sales at some newer costs, with their `old_cost` and `old_profit`."""
+    sales = sales.withColumns(computed(old_cost="cost", old_profit="profit"))
+    priced = lookup(sales, costs.select("product_id", "unit_cost_brl"), "product_id")
+    return gold.at_cost(priced, f"if(unit_cost_brl IS NULL, old_cost, {gold.SALE_COST})")
+
+
+def _in_channels(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales in the channels of some newer customers, with their `old_channel`."""
+    located = lookup(sales, customers.select("customer_id", "state"), "customer_id")
+    channel = f"if(state IS NULL, channel, {gold.SALE_CHANNEL})"
+    return located.withColumns(computed(old_channel="channel", channel=channel))
+
+
+def _repriced(fact: DataFrame, costs: DataFrame) -> DataFrame:
+    concerned = having_keys(fact, "product_id", costs)
+    return _at_costs(concerned, costs).where("NOT cost <=> old_cost")
+
+
+def _rerouted(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    concerned = having_keys(fact, "customer_id", customers)
+    return _in_channels(concerned, customers).where("channel <> old_channel")
 
 
-def _merged_products(lake: Lake, delivered: DataFrame) -> DataFrame:
-    updates = silver.tidy_products(delivered, keep=DELIVERY_ORDER)
-    rows = union_all([lake.read(tables.SILVER_PRODUCTS), updates])
-    return last_per_key(rows, "product_id", sort_key(DELIVERY_ORDER))
+def _months_of(sales: DataFrame) -> list[tuple[int, int]]:
+    """The years and months of some sales; a year has four digits, so they are few."""
+    return [(year, month) for year, month in sales.select("year", "month").distinct().collect()]
 
 
-def _in_years_of(sales: DataFrame) -> str:
-    """A condition that prunes the fact to the years of some sales; a year has four digits."""
-    years = [year for (year,) in sales.select("year").distinct().collect()]
-    return f"year IN ({literals(years)})" if years else "false"
+def _in_months(fact: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+    numbers = literals(100 * year + month for year, month in months)
+    return fact.where(f"100 * year + month IN ({numbers})" if months else "false")

@@ -1,17 +1,3 @@
-WITH records AS (
-    SELECT file_id, position, product_id,
-        try_cast(round(try_cast(usd_price::VARCHAR AS DECIMAL(14, 2)) * 5.10, 2) AS DECIMAL(14, 2)) AS brl,
-        if(regexp_full_match(start_date, '\d\d?/\d\d?/\d{4}') AND start_date[-4:] <> '0000',
-           try_strptime(start_date, '%d/%m/%Y'), NULL) AS day
-    FROM ingest_costs_json
-    WHERE isfinite(usd_price)
-    QUALIFY row_number() OVER (PARTITION BY file_id, position
-        ORDER BY day DESC NULLS LAST, entry_no DESC) = 1
-), newest AS (
-    SELECT product_id, brl FROM records
-    WHERE brl IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY file_id DESC, position DESC) = 1
-)
 SELECT sale_id, product_id, net, old_cost, old_profit,
     try_cast(quantity * brl::DECIMAL(24, 2) AS DECIMAL(14, 2)) AS cost,
     try_cast(net - cost AS DECIMAL(14, 2)) AS profit,
@@ -22,5 +8,5 @@ FROM (
     SELECT sale_id, product_id, quantity, net, cost AS old_cost, profit AS old_profit
     FROM gold_fact_sales
 )
-JOIN newest USING (product_id)
+JOIN delivered_costs USING (product_id)
 WHERE cost IS DISTINCT FROM old_cost

@@ -1,33 +1,26 @@
 """The stored tables that deliveries change, with the columns that say which delivery did so."""
 
-from pyspark.sql import SparkSession
-
 from chandlery.functions.money import MONEY
 from chandlery.layers import tables as layers
-from chandlery.sources.lake import Lake
 from chandlery.sources.tables import Table
 
 CUSTOMER_DETAILS = [name for name in layers.DIM_CUSTOMERS.columns if name != "customer_id"]
 _DETAILS = ",".join(f"{name}:{layers.DIM_CUSTOMERS.columns[name]}" for name in CUSTOMER_DETAILS)
 
+# A row is `pending` from the load of its own feed until a refresh carries it through the star.
+_DELIVERED = {"file_id": "bigint", "record_no": "int", "pending": "boolean"}
+
 FACT_SALES = layers.FACT_SALES.with_columns(file_id="bigint")
-SILVER_COSTS = layers.SILVER_COSTS.with_columns(file_id="bigint", record_no="int")
-DIM_CUSTOMERS = layers.DIM_CUSTOMERS.with_columns(
-    file_id="bigint", record_no="int", original=f"struct<{_DETAILS}>"
-)
-SILVER_PRODUCTS = layers.SILVER_PRODUCTS.with_columns(file_id="bigint", record_no="int")
+SILVER_COSTS = layers.SILVER_COSTS.with_columns(**_DELIVERED)
+DIM_CUSTOMERS = layers.DIM_CUSTOMERS.with_columns(**_DELIVERED, original=f"struct<{_DETAILS}>")
+SILVER_PRODUCTS = layers.SILVER_PRODUCTS.with_columns(**_DELIVERED)
 DIM_PRODUCTS = layers.DIM_PRODUCTS
 RESTATED_SALES = Table(
     "restated_sales",
     {"sale_id": "bigint", "product_id": "bigint"}
     | dict.fromkeys(("net", "old_cost", "old_profit", "cost", "profit", "margin_pct"), MONEY),
+    versioned=True,
 )
 
-
-def open_for_update(spark: SparkSession, target: str | None) -> Lake:
-    """The lake at `target`, after finishing any update that an earlier run left half done."""
-    lake = Lake(spark, target)
-    lake.resume(
-        [FACT_SALES, SILVER_COSTS, SILVER_PRODUCTS, DIM_CUSTOMERS, DIM_PRODUCTS, RESTATED_SALES]
-    )
-    return lake
+# All that a refresh of the star reads and may change.
+REFRESHED = (FACT_SALES, DIM_CUSTOMERS, DIM_PRODUCTS, SILVER_PRODUCTS, SILVER_COSTS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 
 from chandlery.layers import gold, silver, tables
 from chandlery.session import concurrently
-from chandlery.sources.lake import Lake, observe
+from chandlery.sources.lake import Lake
 from chandlery.sources.tables import Table
 
 
@@ -34,15 +34,19 @@ def write_silver(
 
 def write_fact(lake: Lake, fact: DataFrame) -> DataFrame:
     """Store the sales fact and report how many of its sales lose money."""
-    audit = Observation()
-    counted = observe(fact, audit, sales="count(*)", loss_making_sales="count_if(profit < 0)")
-    return lake.write(tables.FACT_SALES, counted, audit)
+    counts = {"sales": "count(*)", "loss_making_sales": "count_if(profit < 0)"}
+    return lake.write(tables.FACT_SALES, fact, **counts)
 
 
 def write_layers(
     lake: Lake, bronze: Bronze, exchange_rate: Decimal = silver.EXCHANGE_RATE
 ) -> dict[Table, DataFrame]:
-    """Replace the four silver tables, then the three gold tables from the stored silver ones."""
+    """Write the four silver tables, then gold from them, and publish all seven as one version."""
+    with lake.draft() as draft:
+        return _write_layers(draft, bronze, exchange_rate)
+
+
+def _write_layers(lake: Lake, bronze: Bronze, exchange_rate: Decimal) -> dict[Table, DataFrame]:
     order = bronze.order
     stored = {}
 

@@ -16,6 +16,7 @@ from chandlery.operators.joins import lookup
 # The state in which the physical store stands.
 STORE_STATE = "SC"
 
+SALE_CHANNEL = f"if(state = {literal(STORE_STATE)}, {literal(STORE)}, {literal(ONLINE)})"
 SALE_COST = to_money("quantity * unit_cost_brl")
 
 
@@ -37,14 +38,17 @@ def dim_products(products: DataFrame, costs: DataFrame) -> DataFrame:
 
 def with_channel(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `channel`. The feed has none, so buyers from the store's state count as store sales."""
-    channel = f"if(state = {literal(STORE_STATE)}, {literal(STORE)}, {literal(ONLINE)})"
     located = lookup(sales, customers.select("customer_id", "state"), "customer_id")
-    return located.selectExpr("* EXCEPT (state)", f"{channel} AS channel")
+    return located.selectExpr("* EXCEPT (state)", f"{SALE_CHANNEL} AS channel")
 
 
 def with_profit(sales: DataFrame, costs: DataFrame) -> DataFrame:
     """Set `net`, `cost`, `profit` and `margin_pct` from each product's latest unit cost."""
-    priced = lookup(sales, costs.select("product_id", "unit_cost_brl"), "product_id")
+    return at_unit_cost(lookup(sales, costs.select("product_id", "unit_cost_brl"), "product_id"))
+
+
+def at_unit_cost(priced: DataFrame) -> DataFrame:
+    """`with_profit` for sales that already have their `unit_cost_brl`."""
     undiscounted = priced.withColumns(computed(discount_value=to_money("0"), net="gross"))
     return at_cost(undiscounted, SALE_COST).drop("unit_cost_brl")
 

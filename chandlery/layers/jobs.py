@@ -4,10 +4,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.layers import gold, silver, tables
-from chandlery.layers.build import write_fact, write_silver
+from chandlery.layers import gold, lineage, silver, tables
+from chandlery.layers.build import Bronze, write_fact, write_silver
 from chandlery.layers.model import Layers
-from chandlery.session import concurrently
 from chandlery.sources import tables as sources
 from chandlery.sources.lake import Lake
 
@@ -69,13 +68,16 @@ def dashboard_frame(spark: SparkSession, source: str, target: str | None = None)
 
     Gold tables that `source` does not hold are first written under `target`.
     """
-    given, root = Lake(spark, source), Lake(spark, target).root
-    fact, customers, products = concurrently(
-        spark,
-        lambda: given.read_or(tables.FACT_SALES, lambda: gold_fact_sales(spark, source, root)),
-        lambda: given.read_or(
-            tables.DIM_CUSTOMERS, lambda: gold_dim_customers(spark, source, root)
-        ),
-        lambda: given.read_or(tables.DIM_PRODUCTS, lambda: gold_dim_products(spark, source, root)),
-    )
-    return gold.dashboard_frame(fact, customers, products)
+    given, lake = Layers(spark, source), Lake(spark, target)
+    absent = [table for table in tables.STAR if not given.lake.holds(table)]
+    given.copy_to(lake, *absent)
+    star = ((lake if table in absent else given.lake).read(table) for table in tables.STAR)
+    return gold.dashboard_frame(*star)
+
+
+def sale_lineage(
+    spark: SparkSession, source: str, exchange_rate: Decimal = silver.EXCHANGE_RATE
+) -> DataFrame:
+    """Trace every gold sale to the bronze records and the cost entry behind its figures."""
+    feeds = map(Lake(spark, source).read, (*sources.BRONZE_TABLES, sources.STATE_NAMES))
+    return lineage.sale_lineage(Bronze(*feeds), exchange_rate)

@@ -1,22 +1,25 @@
 """The silver and gold tables of a folder, whether or not they have been written there."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.layers import gold, silver, tables
+from chandlery.session import concurrently
 from chandlery.sources import tables as sources
 from chandlery.sources.lake import Lake
+from chandlery.sources.tables import Table
 
 
 class Layers:
     """What reports read. A stored table is used as it is; any other is derived from bronze.
 
     A derived table is only a plan, so Spark drops the columns and joins a report does not need.
+    All stored tables are of one `version`, by default the latest when the layers were opened.
     """
 
-    def __init__(self, spark: SparkSession, source: str):
-        self.lake = Lake(spark, source)
+    def __init__(self, spark: SparkSession, source: str, version: int | None = None):
+        self.lake = Lake(spark, source).as_of(version)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -55,6 +58,23 @@ class Layers:
         """The sales fact."""
         return self.lake.read_or(tables.FACT_SALES, self.build_fact)
 
+    def copy_to(self, lake: Lake, *wanted: Table) -> None:
+        """Write some of the tables to another lake, and publish them there as one version."""
+        builders = {
+            tables.FACT_SALES.name: lambda: self.fact,
+            tables.DIM_CUSTOMERS.name: lambda: self.customers,
+            tables.DIM_PRODUCTS.name: lambda: self.products,
+            tables.SILVER_PRODUCTS.name: lambda: self.catalogue,
+            tables.SILVER_COSTS.name: lambda: self.costs,
+        }
+        with lake.draft() as draft:
+            writes = (partial(draft.write, table, builders[table.name]()) for table in wanted)
+            concurrently(lake.spark, *writes)
+
+    def start(self, lake: Lake, *wanted: Table) -> None:
+        """`copy_to`, for only the tables that the other lake does not hold yet."""
+        self.copy_to(lake, *(table for table in wanted if not lake.holds(table)))
+
     def build_customers(self) -> DataFrame:
         """The customer dimension, made anew from the silver table."""
         if self.lake.holds(tables.SILVER_CUSTOMERS):

@@ -136,9 +136,14 @@ def priced_entries(history: str) -> str:
     return f"filter({entries}, entry -> {cleaning.is_finite('entry.usd')})"
 
 
+def latest_entry(history: str) -> str:
+    """The newest of a history's `priced_entries`; null if it has none."""
+    return f"array_max({priced_entries(history)})"
+
+
 def latest_usd_price(history: str) -> str:
     """The newest usable price of a history, in whole cents."""
-    return to_money(f"array_max({priced_entries(history)}).usd")
+    return to_money(f"{latest_entry(history)}.usd")
 
 
 def in_reais(usd: str, exchange_rate: Decimal = EXCHANGE_RATE) -> str:

@@ -1,8 +1,12 @@
-"""The stored silver and gold tables."""
+"""The stored silver and gold tables. All are versioned, and can be published together."""
+
+from functools import partial
 
 from chandlery.functions.money import MONEY
 from chandlery.sources.tables import Table
 
+_layer = partial(Table, versioned=True)
+
 _SALE = {"sale_id": "bigint", "sale_date": "date", "customer_id": "bigint", "product_id": "bigint"}
 _CALENDAR = {"year": "int", "month": "int", "quarter": "int", "weekday": "string"}
 _CUSTOMER = {
@@ -17,7 +21,7 @@ _CUSTOMER = {
 # Where a row came from: its place in a bronze table, or else in a delivered file.
 ORIGIN = {"row_no": "bigint", "file_id": "bigint", "record_no": "int"}
 
-SILVER_SALES = Table(
+SILVER_SALES = _layer(
     "silver_sales",
     {
         **_SALE,
@@ -28,16 +32,16 @@ SILVER_SALES = Table(
         **_CALENDAR,
     },
 )
-SILVER_PRODUCTS = Table(
+SILVER_PRODUCTS = _layer(
     "silver_products",
     {"product_id": "bigint", "product_name": "string", "list_price": MONEY, "category": "string"},
 )
-SILVER_CUSTOMERS = Table("silver_customers", {**ORIGIN, **_CUSTOMER, "raw_location": "string"})
-SILVER_COSTS = Table(
+SILVER_CUSTOMERS = _layer("silver_customers", {**ORIGIN, **_CUSTOMER, "raw_location": "string"})
+SILVER_COSTS = _layer(
     "silver_costs", {"product_id": "bigint", "unit_cost_usd": MONEY, "unit_cost_brl": MONEY}
 )
 
-FACT_SALES = Table(
+FACT_SALES = _layer(
     "gold_fact_sales",
     {
         **_SALE,
@@ -53,10 +57,12 @@ FACT_SALES = Table(
         "margin_pct": MONEY,
         **_CALENDAR,
     },
-    partition_by=("year",),
+    partition_by=("year", "month"),
+    cluster_by=("product_id", "customer_id", "sale_id"),
+    indexed=("customer_id", "sale_id"),
 )
-DIM_CUSTOMERS = Table("gold_dim_customers", _CUSTOMER)
-DIM_PRODUCTS = Table(
+DIM_CUSTOMERS = _layer("gold_dim_customers", _CUSTOMER)
+DIM_PRODUCTS = _layer(
     "gold_dim_products",
     {
         "product_id": "bigint",
@@ -68,5 +74,8 @@ DIM_PRODUCTS = Table(
     },
 )
 
+# The three tables of the gold star, with their keys.
+STAR = {FACT_SALES: "sale_id", DIM_CUSTOMERS: "customer_id", DIM_PRODUCTS: "product_id"}
+
 # What jobs that load the fact show of each sale.
 SALE_SUMMARY = (*_SALE, "channel", "quantity", "net", "cost", "profit", "margin_pct")

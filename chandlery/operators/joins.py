@@ -2,9 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 
+from chandlery.functions import literals
 from chandlery.session import switch_on
 
 BROADCAST_BYTES = 16 << 20
+# Among more keys than this, some would pass nearly every bloom filter by chance.
+LISTED_KEYS = 256
 _MORE_THAN_ANY_SHUFFLE_HAS = 1 << 24
 
 
@@ -38,6 +41,18 @@ def lookup(
     return facts.join(splittable(dimension), on, how)
 
 
+def having_keys(stored: DataFrame, key: str, offered: DataFrame) -> DataFrame:
+    """The rows of a large stored table whose key is among those `offered`, which are cheap to read.
+
+    A few keys become a filter that reaches the files, so that most of them stay unread.
+    """
+    keys = offered.select(key).dropna().distinct()
+    few = [value for (value,) in keys.take(LISTED_KEYS + 1)]
+    if len(few) > LISTED_KEYS:
+        return lookup(stored, keys, key, "left_semi")
+    return stored.where(f"{key} IN ({literals(few)})" if few else "false")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: str, offered: DataFrame) -> DataFrame:
     """The rows whose key a far larger stored table lacks.
 

@@ -35,6 +35,17 @@ def folders_marked(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
 
+def subfolders(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The folders so many levels below a folder, as paths from there."""
+    system, location = _locate(spark, folder)
+    inside = system.listStatus(location)
+    names = [found.getPath().getName() for found in inside if found.isDirectory()]
+    if depth == 1:
+        return names
+    below = {name: subfolders(spark, f"{folder}/{name}", depth - 1) for name in names}
+    return [f"{name}/{path}" for name, paths in below.items() for path in paths]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder if it is absent."""
     system, location = _locate(spark, path)
@@ -51,6 +62,22 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder that this application has just written its final name."""
+    system, location = _locate(spark, path)
+    system.rename(location, _locate(spark, new_path)[1])
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that this application made."""
     system, location = _locate(spark, path)

@@ -1,26 +1,26 @@
 """A folder of Parquet tables, and ways of changing them that are safe to interrupt.
 
-One job at a time may write to a table.
+A plain table lies at `<name>.parquet` and is replaced in place. A versioned one lies under
+`versions/<name>` and is published; see `sources.versions`. One job at a time may write to a lake.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from functools import partial
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from chandlery.functions import named, quoted
-from chandlery.session import concurrently
-from chandlery.sources import files
+from chandlery.sources import files, layout
 from chandlery.sources.scratch import fresh_folder
 from chandlery.sources.tables import Table
+from chandlery.sources.versions import History, Version
 
 log = logging.getLogger(__name__)
 
 AUDIT_FILE = "_audit.json"
-_STAGED, _PUBLISHED = "_STAGED", "_PUBLISHED"
 
 
 def observe(rows: DataFrame, audit: Observation | None, **counts: str) -> DataFrame:
@@ -28,10 +28,18 @@ def observe(rows: DataFrame, audit: Observation | None, **counts: str) -> DataFr
     return rows if audit is None else rows.observe(audit, *named(**counts))
 
 
+def own_attempt() -> dict[str, str]:
+    """The option that gives an append an attempt number of its own.
+
+    Under the default one, Hadoop would also commit whatever an append that was killed has left
+    in the table's temporary folder.
+    """
+    return {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
+
+
 def _save(rows: DataFrame, table: Table, path: str, mode: str, **options: str | int) -> None:
-    # Restarts go by the success marker, which some clusters switch off.
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.options(**options).parquet(path, mode=mode, partitionBy=table.partition_by)
+    writer = layout.in_order(rows, table).write.options(**layout.parquet_options(table), **options)
+    writer.parquet(path, mode=mode, partitionBy=table.partition_by)
 
 
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
@@ -40,114 +48,189 @@ def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
 
 
 class Lake:
-    """The tables under `root`, each at `<name>.parquet`. Without a root, a new folder is used."""
+    """The tables under `root`. Without a root, a new folder is used.
+
+    Each read of a versioned table follows the latest version, unless the lake is `as_of` one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, pinned: Version | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "output")
+        self.history = History(spark, f"{self.root}/versions/_published")
+        self._pinned = pinned
+
+    @property
+    def version(self) -> Version:
+        """The version that reads follow."""
+        return self._pinned or self.history.version()
+
+    def as_of(self, number: int | None = None) -> "Lake":
+        """The lake at one version, by default the present one, whatever is published later."""
+        version = self.version if number is None else self.history.version(number)
+        return Lake(self.spark, self.root, Version(version.number, dict(version.folders)))
+
+    @contextmanager
+    def draft(self) -> Iterator["Lake"]:
+        """A lake whose changes to versioned tables are published together when the block ends.
+
+        Until then only the draft sees them. If the block fails or changes nothing, or the job is
+        stopped, the published version stays as it is.
+        """
+        start = self.version
+        draft = _Draft(self.spark, self.root, Version(start.number + 1, dict(start.folders)))
+        yield draft
+        if draft.version.folders != start.folders:
+            self.history.publish(draft.version)
+            log.info("published version %d of %s", draft.version.number, self.root)
 
     def within(self, folder: str) -> "Lake":
         """The lake in a subfolder."""
         return Lake(self.spark, f"{self.root}/{folder}")
 
     def path(self, table: Table) -> str:
-        """Where a table lies."""
+        """Where a plain table lies. A versioned one is read from there until it is published."""
         return f"{self.root}/{table.name}.parquet"
 
     def holds(self, table: Table) -> bool:
         """Whether a write of the table has been completed here."""
-        return files.exists(self.spark, f"{self.path(table)}/{files.SUCCESS}")
+        marker = f"{self.path(table)}/{files.SUCCESS}"
+        return bool(self._folders(table)) or files.exists(self.spark, marker)
 
     def read(self, table: Table) -> DataFrame:
         """A table's declared columns, or all that its files hold if it declares none."""
-        if not table.columns:
-            return self.spark.read.parquet(self.path(table))
-        rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
-        return rows.selectExpr(*table.columns) if table.partition_by else rows
+        return self._read(table, self._folders(table))
 
     def read_checked(self, table: Table) -> DataFrame:
         """`read`, but raising `SchemaMismatch` where a missing column would pass for nulls."""
         rows = self.read(table)
         has_no_files = bool(table.partition_by) and rows.isEmpty()
         if not has_no_files:
-            table.check(self.spark.read.parquet(self.path(table)).schema)
+            table.check(self._read(Table(table.name), self._folders(table)).schema)
         return rows
 
     def read_if_present(self, table: Table) -> DataFrame:
         """`read`, but giving no rows for an optional table that is not there."""
-        is_there = files.exists(self.spark, self.path(table))
+        is_there = self._folders(table) or files.exists(self.spark, self.path(table))
         return self.read(table) if is_there else _no_rows(self.spark, table)
 
     def read_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if there is one, else what `derive` returns."""
         return self.read(table) if self.holds(table) else derive()
 
-    def write(self, table: Table, rows: DataFrame, audit: Observation | None = None) -> DataFrame:
+    def read_apart_from(self, other: "Lake", table: Table) -> DataFrame:
+        """The rows of a versioned table outside the files that it shares with another version."""
+        own, others = self._folders(table), other._folders(table)
+        apart = set(self._partitions(table, own)) - set(self._partitions(table, others))
+        return self._read(table, sorted(apart)) if apart else _no_rows(self.spark, table)
+
+    def write(
+        self, table: Table, rows: DataFrame, audit: Observation | None = None, **counts: str
+    ) -> DataFrame:
         """Replace a table and return its stored rows.
 
-        The counts that `audit` gathered are logged and kept in the table's `_audit.json`.
+        What `audit` gathered, or else the `counts` of the rows, is logged and kept with the table.
         """
-        path = self.path(table)
-        _save(rows, table, path, "overwrite", partitionOverwriteMode="static")
-        log.info("wrote %s", path)
+        rows = layout.in_ranges(rows, table)
+        if counts:
+            audit = Observation()
+            rows = observe(rows, audit, **counts)
+        with self._destination(table) as path:
+            _save(rows, table, path, "overwrite")
+            log.info("wrote %s", path)
         if audit is not None:
             self.report(table, audit.get)
         stored = self.spark.read.schema(rows.schema).parquet(path)
         return stored.selectExpr(*map(quoted, rows.columns)) if table.partition_by else stored
 
+    def append(self, table: Table, rows: DataFrame, replacing: Collection[tuple] = ()) -> None:
+        """Add rows to a table; no stored file is rewritten.
+
+        In a versioned table they may be `replacing` partitions, each given by its whole numbers.
+        """
+        rows = layout.in_ranges(rows, table)
+        if not table.versioned:
+            _save(rows, table, self.path(table), "append", **own_attempt())
+            return
+        pattern = "/".join(f"{name}={{}}" for name in table.partition_by)
+        replaced = {pattern.format(*values) for values in replacing}
+        with self.draft() as draft:
+            if draft.holds(table) and not draft._folders(table):
+                draft.write(table, draft.read(table))
+            kept = draft._folders(table)
+            if replaced:
+                every = self._partitions(table, kept)
+                kept = [folder for folder in every if folder.partition("/")[2] not in replaced]
+            with draft._destination(table, kept) as path:
+                _save(rows, table, path, "errorifexists")
+
     def report(self, table: Table, figures: Mapping[str, object]) -> None:
-        """Log figures about a stored table and keep them in its `_audit.json`."""
+        """Log figures about a stored table and keep them in `_audit.json` beside its files."""
         text = json.dumps(figures, default=str)
         log.info("%s: %s", table.name, text)
-        files.write_text(self.spark, f"{self.path(table)}/{AUDIT_FILE}", text)
+        files.write_text(self.spark, self._audit_path(table), text)
 
-    def ensure(self, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table, written first from what `build` returns if it is not there yet."""
-        if not self.holds(table):
-            self.write(table, build())
-        return self.read(table)
+    def audit(self, table: Table) -> dict[str, object]:
+        """The figures that were reported when the table was last written in full."""
+        return json.loads(files.read_text(self.spark, self._audit_path(table)))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table.
+    def superseded(self, table: Table, keep: int = 2) -> list[str]:
+        """The folders of a versioned table that none of the last `keep` versions uses.
 
-        Each append takes an attempt number of its own. Under the default one, Hadoop would also
-        commit whatever an append that was killed has left in the table's temporary folder.
+        The library deletes none of them. An operator may, while no job is writing to the lake.
         """
-        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
-        _save(rows, table, self.path(table), "append", **attempt)
+        latest, home = self.history.latest_number(), self._home(table)
+        recent = (self.as_of(number) for number in range(max(latest - keep, 0) + 1, latest + 1))
+        used = self._partitions(table, {name for lake in recent for name in lake._folders(table)})
+        written = self._partitions(table, files.subfolders(self.spark, home, 1))
+        return [f"{home}/{folder}" for folder in sorted(set(written) - set(used))]
+
+    def _home(self, table: Table) -> str:
+        return f"{self.root}/versions/{table.name}"
+
+    def _folders(self, table: Table) -> list[str]:
+        """The published folders of a table, below its home. One known only by name may have any."""
+        may_have_some = table.versioned or not table.columns
+        return self.version.folders.get(table.name, []) if may_have_some else []
+
+    def _partitions(self, table: Table, folders: Collection[str]) -> Iterator[str]:
+        """The same folders, with each whole write taken apart into its partitions."""
+        for folder in folders:
+            if table.partition_by and "/" not in folder:
+                path, depth = f"{self._home(table)}/{folder}", len(table.partition_by)
+                yield from (f"{folder}/{name}" for name in files.subfolders(self.spark, path, depth))
+            else:
+                yield folder
+
+    def _audit_path(self, table: Table) -> str:
+        return f"{self._home(table) if self._folders(table) else self.path(table)}/{AUDIT_FILE}"
+
+    def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.ddl) if table.columns else self.spark.read
+        if folders:
+            paths = (f"{self._home(table)}/{folder}" for folder in folders)
+            rows = reader.option("basePath", self._home(table)).parquet(*paths).drop("written")
+        else:
+            rows = reader.parquet(self.path(table))
+        return rows.selectExpr(*table.columns) if table.partition_by else rows
 
-    def update(self, changes: Mapping[Table, DataFrame]) -> None:
-        """Replace tables, all or none, by rows that were derived from those same tables.
+    @contextmanager
+    def _destination(self, table: Table, kept: Sequence[str] = ()) -> Iterator[str]:
+        """Where to write. Afterwards a versioned table consists of that and the `kept` folders."""
+        if not table.versioned:
+            yield self.path(table)
+            return
+        with self.draft() as draft:
+            folder = f"written=v{draft.version.number}-{uuid.uuid4().hex[:12]}"
+            yield f"{self._home(table)}/{folder}"
+            draft.version.folders[table.name] = [*kept, folder]
 
-        Of a partitioned table only the partitions that occur in its rows are replaced. The rows
-        are staged in full before any table is touched, so `resume` can finish the work.
-        """
-        staging = self.within(f"_staging/{uuid.uuid4().hex}")
-        writes = (
-            partial(staging.write, table, rows.selectExpr(*table.columns))
-            for table, rows in changes.items()
-        )
-        concurrently(self.spark, *writes)
-        files.write_text(self.spark, f"{staging.root}/{_STAGED}")
-        self._publish(staging, changes)
-        for table in changes:
-            files.remove_at_exit(self.spark, staging.path(table))
-
-    def resume(self, tables: Iterable[Table]) -> None:
-        """Finish an `update` that was stopped midway; `tables` are all that it may concern."""
-        parent = f"{self.root}/_staging"
-        staged = set(files.folders_marked(self.spark, parent, _STAGED))
-        for name in staged - set(files.folders_marked(self.spark, parent, _PUBLISHED)):
-            staging = self.within(f"_staging/{name}")
-            self._publish(staging, [table for table in tables if staging.holds(table)])
-
-    def _publish(self, staging: "Lake", tables: Iterable[Table]) -> None:
-        def copy(table: Table) -> None:
-            rows = staging.read(table)
-            _save(rows, table, self.path(table), "overwrite", partitionOverwriteMode="dynamic")
-
-        concurrently(self.spark, *(partial(copy, table) for table in tables))
-        files.write_text(self.spark, f"{staging.root}/{_PUBLISHED}")
+
+class _Draft(Lake):
+    """A lake at the version that is being written."""
+
+    @contextmanager
+    def draft(self) -> Iterator[Lake]:
+        yield self
 
 
 class BatchTable:

@@ -12,14 +12,20 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types, and how its files are partitioned.
+    """A table's name, its columns with their SQL types, and how its files are laid out.
 
-    Tables that no later job reads, such as reports, need not declare columns.
+    Tables that no later job reads, such as reports, need not declare columns. `sources.layout`
+    explains `cluster_by` and `indexed`, `sources.catalog` explains `bucket_by`, and
+    `sources.versions` explains what it means to be `versioned`.
     """
 
     name: str
     columns: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
+    indexed: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    versioned: bool = False
 
     @property
     def ddl(self) -> str:

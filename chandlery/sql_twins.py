@@ -1,7 +1,8 @@
 """SQL twins: what a job returns, stated a second time in plain DuckDB SQL to test the job against.
 
 Each package keeps its twins in a `sql` folder, one file per result. A twin reads the source
-tables as views of their own names, and may read other twins by their file names.
+tables as views of their own names, and may read other twins by their file names. `<<name>>`
+stands for a whole twin in that place, so that it reads whatever tables are defined around it.
 """
 
 import re
@@ -28,7 +29,7 @@ def with_twins(name: str, query: str) -> str:
         for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if used in twin_files() and used != step and used not in steps:
                 add(used, twin_files()[used].read_text(encoding="utf-8"))
-        steps[step] = text
+        steps[step] = re.sub(r"<<(\w+)>>", lambda inner: twin_sql(inner[1]), text)
 
     add(name, query)
     definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())

@@ -1,11 +1,15 @@
 """Jobs that load the warehouse under `target` from the exports in `source`, and report on it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.analytics import facets
+from chandlery.functions import literal
+from chandlery.layers.jobs import gold_fact_sales
+from chandlery.layers.tables import FACT_SALES
 from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
@@ -15,18 +19,23 @@ from chandlery.warehouse import customer_page as page
 from chandlery.warehouse import measures
 from chandlery.warehouse.lines import completed
 from chandlery.warehouse.load import Warehouse
+from chandlery.warehouse.lookups import Sought, StoredFact
 from chandlery.warehouse.model import BackOffice
 from chandlery.warehouse.reports import REPORTS, run_reports
-from chandlery.warehouse.tables import WIDE_VIEW
+from chandlery.warehouse.tables import FACT_LINES, WIDE_VIEW
 
 SLICER_CUBE = Table("slicer_cube")
 
 
 def warehouse_refresh(
-    spark: SparkSession, source: str, target: str | None = None, database: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    database: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Create the warehouse if absent, load it once, and list what it then holds."""
-    warehouse = Warehouse(spark, source, target, database)
+    warehouse = Warehouse(spark, source, target, database, buckets)
     warehouse.load()
     return warehouse.inventory()
 
@@ -73,6 +82,56 @@ def warehouse_fact_lines(spark: SparkSession, source: str, target: str | None =
     return warehouse.load_lines()
 
 
+def fact_lookup(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+    customer: str | None = None,
+    product: str | None = None,
+    order: str | None = None,
+    channel: str | None = None,
+    status: str | None = None,
+) -> DataFrame:
+    """Fetch from both stored sales facts the rows of a period, customer, product or order.
+
+    A fact that `source` does not hold is first written under `target`. Without any condition, the
+    month, customer, product and order with the `most` and with the `fewest` rows are fetched.
+    """
+    given, lake = Lake(spark, source), Lake(spark, target)
+
+    def holder(table: Table, store: Callable[..., DataFrame]) -> Lake:
+        if given.holds(table):
+            return given
+        store(spark, source, lake.root)
+        return lake
+
+    def fetch(name: str, fact: StoredFact) -> DataFrame:
+        def labelled(kind: str, pick: str, rows: DataFrame) -> DataFrame:
+            labels = {"fact": name, "lookup": kind, "pick": pick}
+            return rows.selectExpr(*(f"{literal(labels[key])} AS {key}" for key in labels), "*")
+
+        answer = labelled("conditions", "asked", fact.find(asked))
+        if asked != Sought():
+            return answer
+        picked = (
+            labelled(kind, pick, fact.find(Sought.one(kind, value)))
+            for kind, *values in fact.extremes()
+            for pick, value in zip(("most", "fewest"), values)
+        )
+        return union_all([answer.limit(0), *picked])
+
+    days = (day and date.fromisoformat(day) for day in (first_day, last_day))
+    asked = Sought(*days, customer, product, order, channel, status)
+    found = concurrently(
+        spark,
+        lambda: fetch("gold", StoredFact.gold(holder(FACT_SALES, gold_fact_sales))),
+        lambda: fetch("warehouse", StoredFact.warehouse(holder(FACT_LINES, warehouse_fact_lines))),
+    )
+    return union_all(found)
+
+
 def warehouse_wide_view(spark: SparkSession, source: str) -> DataFrame:
     """Register `warehouse_wide_view`, the lines with all their dimensions, for SQL users."""
     view = BackOffice(spark, source).wide

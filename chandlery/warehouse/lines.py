@@ -6,7 +6,6 @@ from chandlery.functions import computed, dates, literal
 from chandlery.functions.cleaning import COMPLETED, canonical_channel, canonical_status
 from chandlery.functions.money import margin_pct, to_money
 from chandlery.operators.joins import lookup
-from chandlery.warehouse.tables import FACT_LINES
 
 # Why an exported line cannot be loaded; null if it can.
 _REFUSAL = f"""CASE
@@ -55,12 +54,10 @@ def priced_lines(export: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def with_surrogate_keys(lines: DataFrame, channels: DataFrame) -> DataFrame:
-    """Priced lines as rows of the fact table, each with its own id and that of its channel."""
-    return (
-        lookup(lines, channels.select("channel", "channel_id"), "channel")
-        .withColumns(computed(fact_id="monotonically_increasing_id()"))
-        .selectExpr(*FACT_LINES.columns)
+def with_month(lines: DataFrame) -> DataFrame:
+    """Add the `year` and `month` under which priced lines are stored."""
+    return lines.withColumns(
+        computed(year="int(date_key DIV 10000)", month="int(date_key DIV 100 % 100)")
     )
 
 

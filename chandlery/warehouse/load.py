@@ -1,26 +1,25 @@
 """Creating the warehouse in Spark's catalog and loading it. Every step is safe to repeat."""
 
-import hashlib
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.functions import literal, quoted
+from chandlery.functions import literal
 from chandlery.functions.measures import money_total
 from chandlery.functions.money import to_money_total
+from chandlery.operators.buckets import hot_keys, slot_join, with_slots
+from chandlery.operators.joins import lookup
 from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
-from chandlery.sources import files
 from chandlery.sources import tables as sources
+from chandlery.sources.catalog import Database, buckets_for
 from chandlery.sources.lake import Lake
-from chandlery.sources.tables import Table
 from chandlery.warehouse import dimensions, lines, tables
 
 
-class Warehouse:
-    """A SQL database whose tables lie under `target`, loaded from the exports in `source`.
+class Warehouse(Database):
+    """The SQL star under `target`, loaded from the exports in `source`.
 
-    Unless it is given, the database's name is made from `target`, so two targets never mix.
+    Lines and customers share their buckets, so the view joins them where they lie. By default the
+    number of buckets follows from the size of the first export.
     """
 
     def __init__(
@@ -29,16 +28,12 @@ class Warehouse:
         source: str,
         target: str | None = None,
         database: str | None = None,
+        buckets: int | None = None,
     ):
-        self.spark = spark
         self.exports = Lake(spark, source)
-        # The catalog would look for a relative path under its own folder.
-        self.lake = Lake(spark, target and files.qualified(spark, str(target)))
-        digest = hashlib.sha256(self.lake.root.encode()).hexdigest()
-        self.database = quoted(database or f"warehouse_{digest[:12]}")
+        buckets = buckets or buckets_for(self.exports, sources.ERP_ORDER_LINES)
+        super().__init__(spark, target, database, buckets)
         self.view = f"{self.database}.{tables.WIDE_VIEW}"
-        location = literal(self.lake.root)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
 
     def load(self) -> None:
         """Load the dimensions, then the fact and its quarantine, and put the view over them."""
@@ -50,38 +45,40 @@ class Warehouse:
             self.load_products,
         )
         self.load_lines()
-        query = tables.WIDE_VIEW_QUERY.format(
-            lines=self._name(tables.FACT_LINES),
-            customers=self._name(tables.DIM_CUSTOMERS),
-            products=self._name(tables.DIM_PRODUCTS),
-        )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
+        joined, hot = self.name(tables.FACT_LINES), self.name(tables.HOT_KEYS)
+        for table, labels in (
+            (tables.DIM_CUSTOMERS, tables.CUSTOMER_LABELS),
+            (tables.DIM_PRODUCTS, tables.PRODUCT_LABELS),
+        ):
+            joined = f"({slot_join(joined, self.name(table), hot, table.bucket_by, labels)})"
+        columns = ", ".join(tables.WIDE_VIEW_COLUMNS)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT {columns} FROM {joined}")
 
     def load_calendar(self) -> DataFrame:
         """Insert the missing days of the preset years and of every year with an order."""
-        stored = self._create(tables.DIM_DATE)
+        stored = self.create(tables.DIM_DATE)
         days = dimensions.calendar(self.exports.read(sources.ERP_ORDER_LINES))
-        return self._insert(tables.DIM_DATE, days.join(stored, "date_key", "left_anti"))
+        return self.insert(tables.DIM_DATE, days.join(stored, "date_key", "left_anti"))
 
     def load_channels(self) -> DataFrame:
         """Insert the preset channels and those of the order lines, if absent. Ids never change."""
-        stored = self._create(tables.DIM_CHANNEL)
+        stored = self.create(tables.DIM_CHANNEL)
         export = self.exports.read(sources.ERP_ORDER_LINES)
-        return self._insert(tables.DIM_CHANNEL, dimensions.new_channels(export, stored))
+        return self.insert(tables.DIM_CHANNEL, dimensions.new_channels(export, stored))
 
     def load_customers(self) -> DataFrame:
         """Replace the customer dimension."""
-        self._create(tables.DIM_CUSTOMERS)
+        self.create(tables.DIM_CUSTOMERS)
         rows = dimensions.customers(
             self.exports.read(sources.ERP_CUSTOMERS), self.exports.read(sources.STATE_NAMES)
         )
-        return self._insert(tables.DIM_CUSTOMERS, rows, overwrite=True)
+        return self.insert(tables.DIM_CUSTOMERS, rows, overwrite=True)
 
     def load_products(self) -> DataFrame:
         """Replace the product dimension."""
-        self._create(tables.DIM_PRODUCTS)
+        self.create(tables.DIM_PRODUCTS)
         rows = dimensions.products(self.exports.read(sources.ERP_PRODUCTS))
-        return self._insert(tables.DIM_PRODUCTS, rows, overwrite=True)
+        return self.insert(tables.DIM_PRODUCTS, rows, overwrite=True)
 
     def load_lines(self) -> DataFrame:
         """Replace the fact and its quarantine. Channels and products must have been loaded.
@@ -89,20 +86,22 @@ class Warehouse:
         The export is complete each time and its lines have no key, so it replaces the fact.
         """
         export = self.exports.read(sources.ERP_ORDER_LINES)
-        priced = lines.priced_lines(export, self.read(tables.DIM_PRODUCTS))
-        outputs = {
-            tables.FACT_LINES: lines.with_surrogate_keys(priced, self.read(tables.DIM_CHANNEL)),
-            tables.QUARANTINE: lines.refused_lines(export),
-        }
-        for table in outputs:
-            self._create(table)
-        inserts = (partial(self._insert, *output, overwrite=True) for output in outputs.items())
-        fact, _ = concurrently(self.spark, *inserts)
-        return fact
-
-    def read(self, table: Table) -> DataFrame:
-        """The stored rows of a table."""
-        return self.spark.table(self._name(table))
+        for table in (tables.FACT_LINES, tables.HOT_KEYS, tables.QUARANTINE):
+            self.create(table)
+        ids = export.selectExpr("id_cliente AS customer_id", "id_produto AS product_id")
+        busiest = hot_keys(ids, tables.SLOTTED, self.buckets)
+        hot, _ = concurrently(
+            self.spark,
+            lambda: self.insert(tables.HOT_KEYS, busiest, overwrite=True),
+            lambda: self.insert(tables.QUARANTINE, lines.refused_lines(export), overwrite=True),
+        )
+        # Read as plain files, the products leave Spark free to split a hot one's lines.
+        priced = lines.priced_lines(export, self.lake.read(tables.DIM_PRODUCTS))
+        keyed = lookup(priced, self.read(tables.DIM_CHANNEL).drop("preset"), "channel")
+        placed = with_slots(lines.with_month(keyed), tables.SLOTTED, hot)
+        row_id = "monotonically_increasing_id()"
+        fact = self.insert(tables.FACT_LINES, placed, overwrite=True, fact_id=row_id)
+        return fact.drop(*tables.PLACEMENT)
 
     def inventory(self) -> DataFrame:
         """Each object's row count and, for the fact and the view, its total net."""
@@ -117,18 +116,3 @@ class Warehouse:
             )
             for name, rows in objects.items()
         )
-
-    def _name(self, table: Table) -> str:
-        return f"{self.database}.{table.name}"
-
-    def _create(self, table: Table) -> DataFrame:
-        files.make_folder(self.spark, self.lake.path(table))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}) "
-            f"USING parquet LOCATION {literal(self.lake.path(table))}"
-        )
-        return self.read(table)
-
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool = False) -> DataFrame:
-        rows.selectExpr(*table.columns).write.insertInto(self._name(table), overwrite)
-        return self.read(table)

@@ -4,11 +4,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.operators.joins import splittable
+from chandlery.operators.joins import lookup
 from chandlery.sources import tables as sources
 from chandlery.sources.lake import Lake
 from chandlery.warehouse import dimensions, tables
-from chandlery.warehouse.lines import priced_lines
+from chandlery.warehouse.lines import priced_lines, with_month
 
 
 class BackOffice:
@@ -37,17 +37,18 @@ class BackOffice:
     @cached_property
     def lines(self) -> DataFrame:
         """The order lines of every status. Only loaded ones have surrogate keys."""
-        return self.lake.read_or(
-            tables.FACT_LINES,
-            lambda: priced_lines(self.lake.read(sources.ERP_ORDER_LINES), self.products),
-        )
+        return self._monthly_lines.drop(*tables.PLACEMENT)
 
     @cached_property
     def wide(self) -> DataFrame:
         """The rows of the wide view."""
-        return self.lake.spark.sql(
-            tables.WIDE_VIEW_QUERY,
-            lines=self.lines,
-            customers=splittable(self.customers),
-            products=splittable(self.products),
-        )
+        customers = self.customers.select("customer_id", *tables.CUSTOMER_LABELS)
+        products = self.products.select("product_id", *tables.PRODUCT_LABELS)
+        lines = lookup(self._monthly_lines, customers, "customer_id")
+        return lookup(lines, products, "product_id").selectExpr(*tables.WIDE_VIEW_COLUMNS)
+
+    @cached_property
+    def _monthly_lines(self) -> DataFrame:
+        if self.lake.holds(tables.FACT_LINES):
+            return self.lake.read(tables.FACT_LINES)
+        return with_month(priced_lines(self.lake.read(sources.ERP_ORDER_LINES), self.products))

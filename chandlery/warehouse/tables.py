@@ -39,6 +39,7 @@ DIM_CUSTOMERS = Table(
         "registered_on": "date",
         "active": "boolean",
     },
+    bucket_by="customer_id",
 )
 DIM_PRODUCTS = Table(
     "warehouse_dim_products",
@@ -56,7 +57,12 @@ DIM_PRODUCTS = Table(
         "unit": "string",
         "active": "boolean",
     },
+    bucket_by="product_id",
 )
+
+SLOTTED = ("customer_id", "product_id")
+# The columns of the fact that only say where a line is stored.
+PLACEMENT = {**{f"{key}_slot": "string" for key in SLOTTED}, "year": "int", "month": "int"}
 FACT_LINES = Table(
     "warehouse_fact_lines",
     {
@@ -77,27 +83,40 @@ FACT_LINES = Table(
         "cost": MONEY,
         "profit": MONEY,
         "margin_pct": MONEY,
+        **PLACEMENT,
     },
+    partition_by=("year", "month"),
+    bucket_by="customer_id_slot",
+    cluster_by=("product_id", "customer_id"),
+    indexed=("order_id", "customer_id", "product_id"),
 )
+HOT_KEYS = Table("warehouse_hot_keys", {"name": "string", "id": "string"})
 QUARANTINE = Table("warehouse_quarantine", {**ERP_ORDER_LINES.columns, "reason": "string"})
 
 TABLES = (DIM_DATE, DIM_CHANNEL, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_LINES, QUARANTINE)
 
 WIDE_VIEW = "warehouse_wide_view"
 
+# What the view takes from each dimension.
+CUSTOMER_LABELS = ("full_name", "city", "state", "segment")
+PRODUCT_LABELS = ("product_name", "category", "subcategory")
+
 # The calendar's columns follow from the date key alone, so the view need not join it.
-_DAY = dates.date_of_key("line.date_key")
-WIDE_VIEW_QUERY = f"""
-    SELECT line.order_id, {_DAY} AS order_date, year({_DAY}) AS year, quarter({_DAY}) AS quarter,
-        month({_DAY}) AS month, {dates.month_name(_DAY)} AS month_name,
-        {dates.weekday_name(_DAY)} AS weekday_name,
-        {dates.in_high_season(f'month({_DAY})')} AS high_season,
-        line.customer_id, customer.full_name AS customer_name, customer.city, customer.state,
-        customer.segment,
-        line.product_id, product.product_name, product.category, product.subcategory,
-        line.channel, line.status, line.quantity, line.unit_price, line.discount_pct,
-        line.gross, line.net, line.cost, line.profit, line.margin_pct
-    FROM {{lines}} AS line
-    LEFT JOIN {{customers}} AS customer ON customer.customer_id = line.customer_id
-    LEFT JOIN {{products}} AS product ON product.product_id = line.product_id
-"""
+_DAY = dates.date_of_key("date_key")
+WIDE_VIEW_COLUMNS = (
+    "order_id",
+    f"{_DAY} AS order_date",
+    "year",
+    f"quarter({_DAY}) AS quarter",
+    "month",
+    f"{dates.month_name(_DAY)} AS month_name",
+    f"{dates.weekday_name(_DAY)} AS weekday_name",
+    f"{dates.in_high_season('month')} AS high_season",
+    "customer_id",
+    "full_name AS customer_name",
+    *CUSTOMER_LABELS[1:],
+    "product_id",
+    *PRODUCT_LABELS,
+    *("channel", "status", "quantity", "unit_price", "discount_pct"),
+    *("gross", "net", "cost", "profit", "margin_pct"),
+)

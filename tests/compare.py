@@ -47,5 +47,6 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _equal(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-6)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-6)
     return left == right

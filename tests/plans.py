@@ -1,10 +1,28 @@
-"""The physical plans behind the tables that a job writes on its way."""
+"""The physical plans of results, and of the tables that a job writes on its way."""
 
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def final_plan(rows):
+    """Run a query and return the plan that adaptive execution ended with."""
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows):
+    """Run a query without shuffles, and count the rows that its scans had to decode."""
+    rows.toArrow()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
 
 @contextmanager
 def written_plans():

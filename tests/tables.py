@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chandlery.sources import tables
-from chandlery.sources.lake import AUDIT_FILE
+from chandlery.sources.lake import Lake
 from tests.compare import run_twin
 
 SOURCES = (
@@ -112,4 +112,4 @@ def delivered_as_bronze(source):
 
 def audit_of(target: str, table_name: str) -> dict:
     """The figures that a job reported on a table."""
-    return json.loads(Path(target, f"{table_name}.parquet", AUDIT_FILE).read_text())
+    return Lake(SparkSession.active(), target).audit(tables.Table(table_name))

@@ -19,6 +19,7 @@ from chandlery.layers.tables import SALE_SUMMARY
 from chandlery.session import concurrently
 from chandlery.sources.lake import BatchTable, Lake
 from chandlery.sources.tables import Table
+from chandlery.sources.versions import History
 from tests.awkward import awkward_tables
 from tests.compare import assert_same, rows_of, run_twin
 from tests.stops import stopped_at
@@ -87,10 +88,8 @@ def test_customer_updates_apply_in_any_order(spark, make_source, target):
     assert rows_of(jobs.customer_upsert(spark, source(early, late))) == expected
 
     jobs.customer_upsert(spark, source(early), target)
-    with stopped_at(Lake, "_publish"):
+    with stopped_at(History, "publish"):
         jobs.customer_upsert(spark, source(late), target)
-    # The stop may as well have come while the table was being replaced.
-    shutil.rmtree(Lake(spark, target).path(tables.DIM_CUSTOMERS))
     assert rows_of(jobs.customer_upsert(spark, source(early), target)) == expected
 
 
@@ -109,10 +108,9 @@ def test_a_restatement_survives_a_stop_and_spares_other_years(spark, make_source
         landing_files=[delivery(1, "costs", [cost(1, 20), cost(1, None), cost(3, 1)])],
     )
     lake = Lake(spark, target)
-    with stopped_at(Lake, "_publish"):
+    with stopped_at(History, "publish", lambda _, version: version.number == 2):
         jobs.cost_restatement(spark, source, target)
-    untouched = Path(lake.path(tables.FACT_SALES), "year=2023")
-    files_before = set(untouched.iterdir())
+    untouched = {path for path in lake.read(tables.FACT_SALES).inputFiles() if "year=2023" in path}
 
     for _ in range(2):
         restated = jobs.cost_restatement(spark, source, target)
@@ -120,7 +118,8 @@ def test_a_restatement_survives_a_stop_and_spares_other_years(spark, make_source
         fact = rows_of(lake.read(tables.FACT_SALES), "sale_id", "cost")
         assert fact == [(1, 2 * 102), (2, 51), (3, 51), (4, Decimal("5.10"))]
         assert rows_of(lake.read(tables.SILVER_COSTS), "unit_cost_usd") == [(1,), (10,), (20,)]
-    assert set(untouched.iterdir()) == files_before
+    files_after = lake.read(tables.FACT_SALES).inputFiles()
+    assert untouched and untouched == {path for path in files_after if "year=2023" in path}
 
 
 def test_pair_gains_are_not_counted_twice(spark, awkward, target):
@@ -205,7 +204,7 @@ def test_the_refreshed_star_is_the_one_built_from_the_final_records(
     fact = run_twin("gold_fact_sales", bronze).select(SALE_SUMMARY).drop_columns("quantity")
 
     jobs.incremental_gold_refresh(spark, halves[0], target)
-    with stopped_at(Lake, "_publish"):
+    with stopped_at(History, "publish"):
         jobs.incremental_gold_refresh(spark, halves[1], target)
     assert_same(jobs.incremental_gold_refresh(spark, awkward, target), fact.join(labels, "sale_id"))
     products = Lake(spark, target).read(tables.DIM_PRODUCTS)

@@ -79,7 +79,8 @@ def test_bad_requests_are_refused_before_anything_is_written(spark, shop, target
 
 
 def test_validation_refuses_a_fact_without_its_columns(spark, target):
-    Lake(spark, target).write(FACT_SALES, spark.sql("SELECT 1L AS sale_id, 2024 AS year"))
+    keys = ", ".join(f"1L AS {name}" for name in FACT_SALES.cluster_by)
+    Lake(spark, target).write(FACT_SALES, spark.sql(f"SELECT {keys}, 2024 AS year, 1 AS month"))
     with pytest.raises(SchemaMismatch, match="net"):
         gold_validation(spark, target)
 

@@ -15,17 +15,7 @@ from chandlery.operators.ranking import top_k
 from chandlery.registry import all_jobs
 from chandlery.sources.scratch import materialize, shared_folder
 from tests.compare import assert_same, run_twin
-from tests.plans import written_plans
-
-NO_BROADCASTS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
-
-def final_plan(rows):
-    rows.toArrow()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.plans import NO_BROADCASTS, final_plan, written_plans
 
 
 def test_reports_read_only_what_they_need(spark, sample):
