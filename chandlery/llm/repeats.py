@@ -18,6 +18,7 @@ from chandlery.llm import arrays
 from chandlery.llm.corpus import among, let, texts_of, without
 from chandlery.llm.shared_keys import shared_keys
 from chandlery.llm.suffix_array import Repeats, maximal_repeats
+from chandlery.llm.whole_repeats import whole_repeats
 from chandlery.operators.joins import broadcast_if_small, lookup
 from chandlery.sources.scratch import materialize, materialize_narrow
 
@@ -38,9 +39,10 @@ def remove_repeats(
 
     Earlier means in a document with a smaller id, or further left in the same one. Returns per
     `doc_id` its `n_bytes` in UTF-8, the removed `spans` (`start` up to `end`, merged) and the
-    bytes `kept`, which may begin or end inside a character. A null text is empty. Rows without an
-    id are left out, rows that share one count once, and other columns are ignored.
-    `anchor_segments` bounds the segments that are sorted together, and changes no result.
+    bytes `kept`, which may begin or end inside a character. A null text is empty, and a very long
+    one is searched whole. Rows without an id are left out, rows that share one count once, and
+    other columns are ignored. `anchor_segments` bounds the segments that are sorted together, and
+    changes no result.
     """
     texts = _as_bytes(documents)
     copies = materialize_narrow(_later_copies(texts, min_length))
@@ -73,43 +75,27 @@ def remove_repeats(
 def repeat_groups(
     documents: DataFrame, min_length: int = 100, anchor_segments: int = ANCHOR_SEGMENTS
 ) -> DataFrame:
-    """All occurrences (`doc_id`, `start`) of each repeat of `min_length` bytes or more.
+    """All occurrences (`doc_id`, `start`) of each maximal repeat of `min_length` bytes or more.
 
-    A repeat is named by `first_doc`, `first_start` and `length`, and has `n_occurrences`. The
-    pieces that neighbouring segments find of it are joined again. It is interrupted only where it
-    passes through a string that has further occurrences; that string is a group of its own.
-    Odd rows are treated as in `remove_repeats`.
+    A repeat is maximal if it would lose an occurrence by growing at either end; repeats may nest
+    and overlap. It is named by `first_doc`, `first_start` and `length`, and has `n_occurrences`.
+    Odd rows are treated as in `remove_repeats`, and `anchor_segments` changes no result.
+
+    The segments show which stretches repeat and where a repeat may begin. The suffixes that begin
+    there are then sorted once more, each up to the end of its stretch, in `whole_repeats`.
     """
-    segments = _recurring_segments(_as_bytes(documents), min_length, anchor_segments)
-    columns = "offset long, length long, head_doc long, head_start long"
-    members = _search(segments, min_length, _members, columns)
-    pieces = materialize_narrow(
-        lookup(segments.drop("text"), members, _SEGMENT, "inner").selectExpr(
-            "head_doc",
-            "head_start AS start",
-            "head_start + length AS end",
-            "doc_id",
-            "start + offset - head_start AS shift",
-        )
-    )
-    # The pieces of one repeat have their occurrences at the same distances from the first.
-    piece = ["head_doc", "start", "end"]
-    patterns = pieces.groupBy(*piece).agg(
-        *named(n_occurrences="count(*)", pattern="bit_xor(xxhash64(doc_id, shift))")
-    )
-    alike = ("head_doc", "n_occurrences", "pattern")
-    whole = _merged(patterns, *alike, piece_end="min_by(end, start)")
-    heads = whole.selectExpr(
-        "head_doc", "start", "piece_end AS end", "end - start AS length", "n_occurrences"
+    texts = _as_bytes(documents)
+    segments = _recurring_segments(texts, min_length, anchor_segments)
+    pieces = _search(segments, min_length, _longest, "offset long, length long")
+    # A piece is given by the starts of its windows, so that only pieces without a gap merge.
+    pieces = lookup(segments.drop("text"), pieces, _SEGMENT, "inner").selectExpr(
+        "doc_id", "start + offset AS start", f"start + offset + length - {min_length - 1} AS end"
     )
-    return lookup(pieces, heads, piece, "inner").selectExpr(
-        "head_doc AS first_doc",
-        "start AS first_start",
-        "length",
-        "n_occurrences",
-        "doc_id",
-        "start + shift AS start",
+    stretches = _merged(pieces, "doc_id", starts="collect_list(start)")
+    openings = materialize_narrow(
+        stretches.selectExpr("doc_id", "explode(starts) AS start", f"end + {min_length - 1} AS end")
     )
+    return whole_repeats(texts.drop("start"), openings, min_length)
 
 
 def _as_bytes(documents: DataFrame) -> DataFrame:
@@ -256,6 +242,13 @@ def _members(segments: pa.RecordBatch, repeats: Repeats) -> list[np.ndarray]:
     return [rows, offsets, np.repeat(repeats.length, counts), ids[heads >> 32], heads & 0xFFFFFFFF]
 
 
+def _longest(segments: pa.RecordBatch, repeats: Repeats) -> list[np.ndarray]:
+    """Every place in a segment where a repeat begins, with the length of the longest."""
+    counts, longest = repeats.end - repeats.first, np.zeros(len(repeats.text), np.int64)
+    np.maximum.at(longest, arrays.ranges(repeats.first, counts), np.repeat(repeats.length, counts))
+    return [column[longest > 0] for column in (repeats.text, repeats.offset, longest)]
+
+
 def _covers(segments: pa.RecordBatch, repeats: Repeats) -> list[np.ndarray]:
     """What all but the earliest occurrences cover of a segment's first copy, and of its others."""
     rows, offsets, lengths, head_doc, head_start = _members(segments, repeats)

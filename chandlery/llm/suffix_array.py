@@ -12,7 +12,7 @@ import numpy as np
 from chandlery.llm.arrays import bounds_of, owners, ranges
 
 # Stands for the byte before the start of a text, which differs even from itself.
-_NOTHING = -1
+NOTHING = -1
 
 
 class Repeats(NamedTuple):
@@ -38,7 +38,7 @@ def maximal_repeats(
     order, common = _sort_suffixes(data, starts[text] + offset, lengths[text] - offset)
     text, offset = text[order], offset[order]
     common[common < min_length] = 0
-    before = np.where(offset > 0, data[starts[text] + offset - 1].astype(np.int16), _NOTHING)
+    before = np.where(offset > 0, data[starts[text] + offset - 1].astype(np.int16), NOTHING)
 
     # A whole text that has copies is a repeat too, unless an interval already stands for it.
     deepest = np.maximum(common[:-1], common[1:])
@@ -47,10 +47,10 @@ def maximal_repeats(
 
     # Only a tree with two different bytes before its suffixes can hold a maximal repeat.
     roots = np.flatnonzero(common == 0)
-    differs = (common[1:-1] > 0) & ((before[1:] != before[:-1]) | (before[1:] == _NOTHING))
+    differs = (common[1:-1] > 0) & ((before[1:] != before[:-1]) | (before[1:] == NOTHING))
     for tree in np.unique(np.searchsorted(roots, np.flatnonzero(differs), "right")).tolist():
         first, end = roots[tree - 1 : tree + 1].tolist()
-        found.append(_scan(common[first + 1 : end + 1].tolist(), before[first:end].tolist(), first))
+        found.append(scan(common[first + 1 : end + 1].tolist(), before[first:end].tolist(), first))
     return Repeats(text, offset, *np.concatenate(found).T)
 
 
@@ -73,19 +73,19 @@ def _sort_suffixes(
     return order, np.pad(common, 1)
 
 
-def _scan(common_with_next: list[int], before: list[int], origin: int) -> list[tuple[int, ...]]:
+def scan(common_with_next: list[int], before: list[int], origin: int) -> list[tuple[int, ...]]:
     """Walk one tree of intervals bottom-up with a stack, and list those that are left-diverse."""
     found = []
-    stack = [[0, origin, _NOTHING]]
+    stack = [[0, origin, NOTHING]]
     for at, (depth, byte) in enumerate(zip(common_with_next, before), origin):
         first = at
         while stack[-1][0] > depth:
             length, first, seen = stack.pop()
-            if seen != byte or byte == _NOTHING:
-                byte = _NOTHING
+            if seen != byte or byte == NOTHING:
+                byte = NOTHING
                 found.append((length, first, at + 1))
         if stack[-1][0] < depth:
             stack.append([depth, first, byte])
         elif stack[-1][2] != byte:
-            stack[-1][2] = _NOTHING
+            stack[-1][2] = NOTHING
     return found

@@ -29,6 +29,31 @@ def by_dictionary(texts, length):
     return result
 
 
+def maximal_groups(texts, length):
+    """Grow every repeated window byte by byte, and list it wherever both its sides differ."""
+    data = {n: (text or "").encode() for n, text in texts.items()}
+    windows, rows = defaultdict(list), []
+    for n in sorted(data):
+        for at in range(len(data[n]) - length + 1):
+            windows[data[n][at : at + length]].append((n, at))
+    growing = [(length, places) for places in windows.values()]
+    while growing:
+        size, places = growing.pop()
+        if len({data[n][at - 1] if at else (n,) for n, at in places}) < 2:
+            continue
+        branches = defaultdict(list)
+        for n, at in places:
+            branches[data[n][at + size : at + size + 1] or n].append((n, at))
+        if len(branches) > 1:
+            rows += [(*places[0], size, len(places), *place) for place in places]
+        growing += [(size + 1, branch) for branch in branches.values()]
+    return sorted(rows)
+
+
+def listed(groups):
+    return sorted(zip(*groups.toArrow().to_pydict().values()))
+
+
 def odd_texts():
     chance = random.Random(3)
     passage, line, long = prose(70, 1), prose(10, 2), prose(25_000, 3)
@@ -81,6 +106,36 @@ def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     ]
 
 
+def test_a_repeat_runs_on_through_a_part_that_has_more_occurrences(spark):
+    passage = "".join(random.Random(1).choices("abcdefgh", k=1100))
+    texts = {1: f"A{passage}B", 2: f"C{passage}D", 3: f"E{passage[400:700]}F"}
+    groups = {row[:4] for row in listed(repeat_groups(documents(spark, texts)))}
+    assert groups == {(1, 1, 1100, 2), (1, 401, 300, 3)}
+
+
+@pytest.mark.parametrize("length, anchor_segments", [(100, 2048), (100, 3), (40, 40)])
+@pytest.mark.usefixtures("small_batches")
+def test_nested_overlapping_and_periodic_groups_are_maximal_and_complete(
+    spark, length, anchor_segments
+):
+    texts = odd_texts()
+    groups = listed(repeat_groups(documents(spark, texts), length, anchor_segments))
+    assert groups == maximal_groups(texts, length)
+
+    # What `remove_repeats` takes out is exactly what the later occurrences cover.
+    removals = by_dictionary(texts, length)
+    covered = {n: np.zeros(size, bool) for n, (size, _, _) in removals.items()}
+    for *first, size, _, n, at in groups:
+        covered[n][at : at + size] |= [n, at] != first
+    for n, (_, spans, _) in removals.items():
+        edges = np.flatnonzero(np.diff(covered[n], prepend=False, append=False))
+        assert edges.tolist() == [edge for span in spans for edge in span]
+
+
+def test_the_passages_of_the_sample_are_its_maximal_repeats(spark, sample, sample_texts):
+    assert listed(jobs.repeated_passages(spark, sample)) == maximal_groups(sample_texts, 100)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, {})).count() == 0
     assert repeat_groups(documents(spark, {})).count() == 0
