@@ -21,7 +21,6 @@ from chandlery.llm.arrays import text_pieces
 from chandlery.llm.token_ids import Encoder, tokenizer_file
 
 ID_BYTES = 4
-MAX_WAITING_TOKENS = 1 << 23
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -55,7 +54,6 @@ class SumOfSquaresPacker:
         self.capacity = capacity
         self.counts = np.zeros(capacity + 1, np.int64)
         self.windows: list[list[list[Piece]]] = [[] for _ in range(capacity)]
-        self.waiting_tokens = 0
 
     def best_level(self, length: int) -> int:
         """The level to add a piece to, 0 meaning a new window; ties go to the fuller window."""
@@ -74,11 +72,9 @@ class SumOfSquaresPacker:
         self.counts[level] -= level > 0
         window.append(piece)
         if level + piece.length == self.capacity:
-            self.waiting_tokens -= level
             return window
         self.windows[level + piece.length].append(window)
         self.counts[level + piece.length] += 1
-        self.waiting_tokens += piece.length
         return None
 
     def close(self, max_gap: int) -> Iterator[list[Piece]]:
@@ -116,6 +112,7 @@ def pack_documents(
     Every input partition is a stream of its own, so nothing is shuffled. Documents are cut where
     they exceed a sequence, and at the end of a stream to fill gaps larger than `max_gap`; set
     that to `capacity` to keep them whole instead. `tokenizer` is the path of a `tokenizers` file.
+    A task holds only its open windows, which at the very worst have all the ids of its partition.
     """
     if capacity < 1 or max_gap < 0:
         raise ValueError("capacity must be positive and max_gap must not be negative")
@@ -138,8 +135,6 @@ def pack_documents(
                 whole = Piece(doc_id, int(stop - start) + 1, 0, ids[start:stop].tobytes() + end)
                 pieces = (whole.part(at, at + capacity) for at in range(0, whole.length, capacity))
                 full.extend(filter(None, map(packer.place, pieces)))
-            if packer.waiting_tokens > MAX_WAITING_TOKENS:
-                full.extend(packer.close(max_gap))
             yield from _numbered(full, numbers)
         yield from _numbered(list(packer.close(max_gap)), numbers)
 

@@ -58,7 +58,16 @@ def test_every_placement_minimises_the_sum_of_squares():
         levels = after(best, length)
         assert packer.counts.tolist() == [levels[level] for level in range(21)]
         assert (window is not None) == (best + length == 20)
-    assert packer.waiting_tokens == sum(levels.elements())
+    waiting = [piece.length for window in packer.close(20) for piece in window]
+    assert sum(waiting) == sum(levels.elements())
+
+
+def test_windows_stay_open_until_the_stream_ends_however_many_wait(spark):
+    words = "if(id < 9000, 999, 23)"
+    table = spark.range(18_000, numPartitions=1)
+    pieces = pack_documents(table.selectExpr("id AS doc_id", f"repeat(' a', {words}) AS text"))
+    figures = ("count(*)", "count(DISTINCT sequence_id)", "sum(length)")
+    assert pieces.selectExpr(*figures).first() == (18_000, 9000, 9000 * 1024)
 
 
 @pytest.mark.parametrize("max_gap", [0, 64])
