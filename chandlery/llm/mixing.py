@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 
 # Words are hashed into this many features, which bounds the size of the broadcast model.
 FEATURES = 1 << 15
-MAX_STEPS = 200
+# A step that takes less than this share off the residual has stalled.
+_STALLED = 0.01
 _STEPS_BETWEEN_WRITES = 20
 
 
@@ -81,16 +82,18 @@ def fit_rates(
 
     Each step sums the expected tokens in Spark and moves every rate against the gradient of the
     squared residuals, scaled by document and domain size, so that a step of one always converges.
-    It ends when the totals move by less than `tolerance`: at the targets, or as near as they get.
+    Every row also gets the `residual`: the tokens by which the domains miss their targets, as a
+    share of all. The descent has no step limit. It ends when the residual is within `tolerance`,
+    or, with a warning, when it has stalled and the totals move by less than that.
     """
-    if min(weights) < 0 or max_rate <= 0:
-        raise ValueError("weights must not be negative and max_rate must be positive")
+    if min(weights) < 0 or min(max_rate, tolerance) <= 0:
+        raise ValueError("weights must not be negative; max_rate and tolerance must be positive")
     rated = materialize(memberships.select("doc_id", "n_tokens", "posteriors"))
     supply = _expected_tokens(rated, "1", len(weights))
     weights = [weight if mass > 0 else 0 for weight, mass in zip(weights, supply)]
     if not any(weights):
         unsteered = 0.0 if any(supply) else min(1.0, float(max_rate))
-        return rated.withColumns(computed(rate=literal(unsteered)))
+        return rated.withColumns(computed(rate=literal(unsteered), residual="double(NULL)"))
     shares = [weight / sum(weights) for weight in weights]
     if tokens is None:
         limits = (max_rate * mass / share for mass, share in zip(supply, shares) if share)
@@ -99,17 +102,25 @@ def fit_rates(
     rated = rated.withColumns(computed(rate=literal(float(min(tokens / sum(supply), max_rate)))))
     expected = [mass * min(tokens / sum(supply), max_rate) for mass in supply]
     steps: list[list[float]] = []
-    for _ in range(MAX_STEPS):
+
+    def off_target(totals: Sequence[float]) -> float:
+        return sum(abs(share * tokens - now) for share, now in zip(shares, totals)) / (tokens or 1)
+
+    while True:
         if len(steps) == _STEPS_BETWEEN_WRITES:
             rated = materialize(rated.withColumns(computed(rate=_after(steps, max_rate))))
             steps = []
         residuals = [share * tokens - now for share, now in zip(shares, expected)]
         steps.append([short / mass if mass else 0.0 for short, mass in zip(residuals, supply)])
         before, expected = expected, _expected_tokens(rated, _after(steps, max_rate), len(weights))
-        if sum(abs(now - then) for now, then in zip(expected, before)) <= tolerance * tokens:
+        if (residual := off_target(expected)) <= tolerance:
+            break
+        moved = sum(abs(now - then) for now, then in zip(expected, before))
+        if moved <= tolerance * tokens and residual > (1 - _STALLED) * off_target(before):
+            log.warning("the mixture stays %.2f%% of its tokens off the targets", 100 * residual)
             break
     log.info("expected tokens by domain: %s, for shares %s of %.0f", expected, shares, tokens)
-    return rated.withColumns(computed(rate=_after(steps, max_rate)))
+    return rated.withColumns(computed(rate=_after(steps, max_rate), residual=literal(residual)))
 
 
 def plan_mixture(
@@ -123,6 +134,7 @@ def plan_mixture(
 ) -> DataFrame:
     """Per document its `n_tokens`, `posteriors` by domain, `rate` and the `copies` drawn of it.
 
+    `residual` says how far the whole mixture is off its targets; see `fit_rates`.
     The fraction of a rate is rounded by a hash of the id, so every run draws the same mixture.
     Null and empty texts have no tokens. With no usable label at all, every document is drawn
     once. Rows without an id are left out, rows that share one count once, labels that are null

@@ -1,12 +1,13 @@
 """Mixing: held-out accuracy of the classifier, and rates against targets worked out by hand."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from chandlery.llm import jobs
-from chandlery.llm.mixing import draw_mixture, fit_rates, plan_mixture
+from chandlery.llm.mixing import domain_posteriors, draw_mixture, fit_rates, plan_mixture
 from chandlery.llm.recipe import LANGUAGE_WEIGHTS
 from tests.llm.samples import by_id, documents, prose
 
@@ -38,10 +39,45 @@ def test_soft_memberships_are_solved_for_and_rates_stay_in_range(spark):
     assert min(row.rate for row in rated) == 0
 
 
-def test_targets_out_of_reach_give_the_nearest_mixture(spark):
+def test_targets_out_of_reach_give_the_nearest_mixture_and_say_so(spark, caplog):
     rows = [(1, 100, [1.0, 0.0, 0.0]), (2, 10, [0.0, 1.0, 0.0])]
     rated = fit_rates(spark.createDataFrame(rows, MEMBERSHIPS).coalesce(1), [1, 1, 5], 100, 2)
     assert by_id(rated, "rate") == pytest.approx({1: 0.5, 2: 2})
+    assert rated.first().residual == pytest.approx(0.3) and "30.00%" in caplog.text
+
+
+@pytest.mark.parametrize("weights, tokens", [([1, 1, 1], 150), ([8, 1, 1], 400)])
+def test_the_totals_are_those_of_an_exhaustive_least_squares_solve(spark, weights, tokens):
+    sizes = np.array([90, 40, 70, 20, 55])
+    posteriors = np.array([[8, 1, 1], [1, 9, 0], [0, 1, 9], [5, 5, 0], [2, 2, 6]]) / 10
+    masses, targets = (posteriors * sizes[:, None]).T, tokens * np.array(weights) / sum(weights)
+    scale = masses.sum(axis=1) ** -0.5
+
+    def solved(bounds):
+        """The best rates if some are held at a bound and the others are free."""
+        rates, free = np.nan_to_num(bounds), np.isnan(bounds)
+        short = scale * (targets - masses @ rates)
+        rates[free] = np.linalg.lstsq(scale[:, None] * masses[:, free], short)[0]
+        return masses @ rates.clip(0, 2)
+
+    trials = (solved(np.array(bounds)) for bounds in product([0, 2, np.nan], repeat=len(sizes)))
+    best = min(trials, key=lambda totals: np.linalg.norm(scale * (totals - targets)))
+    rows = list(zip(range(5), sizes.tolist(), posteriors.tolist()))
+    rated = fit_rates(spark.createDataFrame(rows, MEMBERSHIPS).coalesce(1), weights, tokens, 2)
+    assert expected_tokens(rated.collect()) == pytest.approx(best, abs=0.005 * tokens)
+
+
+def test_posteriors_are_those_of_a_plain_naive_bayes(spark):
+    texts = {1: "mar sol mar", 2: "sea sun sol", 3: "Mar, sun. SOL novo", 4: "sea"}
+    labels = spark.createDataFrame([(1, "pt"), (2, "en")], LABELLED)
+    found = by_id(domain_posteriors(documents(spark, texts), labels, ["pt", "en"]), "posteriors")
+    seen = [Counter(texts[n].split()) for n in (1, 2)]
+    for n, text in texts.items():
+        words = [word.strip(".,") for word in text.lower().split()]
+        counts = np.array([[own[word] for own in seen] for word in words if word != "novo"])
+        chances = 0.9 * counts / 3 + 0.1 * counts.sum(axis=1, keepdims=True) / 6
+        odds = chances.prod(axis=0) ** len(words) ** -0.5
+        assert found[n] == pytest.approx(odds / odds.sum())
 
 
 def test_odd_rows_are_mixed_and_drawn_with_all_their_columns(spark):
