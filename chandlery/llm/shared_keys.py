@@ -7,6 +7,7 @@ moving any text, leaves the joins that follow a small part of the corpus.
 import math
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,12 @@ from pyspark.sql import DataFrame
 from chandlery.llm.arrays import begins_run, bounds_of, bytes_of, run_bounds, text_pieces
 
 BUCKET_KEYS = 1 << 20
+# The most places to which one batch sends blocks. More would leave only a few keys to a block.
+FAN_OUT = 4096
+
+# What is known of an occurrence: nothing yet, that its key repeats, or also that another
+# occurrence is on its way to the key's bucket, so that this one need not go there.
+_UNKNOWN, _REPEATED, _SURPLUS = range(3)
 
 ListKeys = Callable[[pa.RecordBatch], Sequence[np.ndarray]]
 
@@ -29,15 +36,31 @@ def shared_keys(
     Equal keys stay equal, and about one unique key in 4,000 is listed by mistake.
 
     Keys travel in blocks, one per batch and bucket. A batch sends a key to its bucket only once,
-    so even the most frequent key burdens no task.
+    so even the most frequent key burdens no task. Beyond `FAN_OUT` buckets they travel in hops,
+    each of which settles one more digit of the bucket, so blocks stay full at any corpus size.
     """
-    buckets = max(1, math.ceil(expected / BUCKET_KEYS))
+    needed = max(1, math.ceil(expected / BUCKET_KEYS))
+    hops = next(n for n in count(1) if FAN_OUT**n >= needed)
+    base = next(n for n in count(1) if n**hops >= needed)
+    buckets = base**hops
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_pieces(batches):
-            keys, *values = list_keys(batch)
-            if len(keys):
-                yield _to_blocks(keys, values, buckets)
+            hashes, *values = list_keys(batch)
+            if len(hashes):
+                bucket = ((hashes >> 32) * np.uint64(buckets)) >> 32
+                keys = ((bucket << 32) | (hashes & np.uint64(0xFFFFFFFF))).view(np.int64)
+                origin = zlib.crc32(b"".join(column[-1].tobytes() for column in values)) % buckets
+                known = np.full(len(keys), _UNKNOWN)
+                yield _to_blocks([known, keys, *values], origin, buckets // base)
+
+    def relay(span: int) -> Callable[[pa.Table], pa.Table]:
+        def forward(blocks: pa.Table) -> pa.Table:
+            # Sorted, a task that is run again lets the same occurrences go on.
+            planes = _from_blocks(blocks["block"].combine_chunks().sort(), 2 + len(fields))
+            return pa.table(_to_blocks(list(_numbers(planes)), blocks["bucket"][0].as_py(), span))
+
+        return forward
 
     def receive(blocks: pa.Table) -> pa.Table:
         planes = _from_blocks(blocks["block"].combine_chunks(), 2 + len(fields))
@@ -47,6 +70,8 @@ def shared_keys(
     # In a fixed order, a task that is run again cuts the same batches and sends the same blocks.
     ordered = rows.sortWithinPartitions(*(name for name in rows.columns if name != "text"))
     blocks = ordered.mapInArrow(send, "bucket long, block binary")
+    for later_hops in reversed(range(hops - 1)):
+        blocks = blocks.groupBy("bucket").applyInArrow(relay(base**later_hops), blocks.schema)
     schema = ", ".join(f"{name} long" for name in ("key", *fields))
     return blocks.groupBy("bucket").applyInArrow(receive, schema)
 
@@ -62,15 +87,20 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, surplus
 
 
-def _to_blocks(keys: np.ndarray, values: Sequence[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """A block holds one whole entry, which of its bytes vary, and those bytes of every entry."""
-    bucket = ((keys >> 32) * np.uint64(buckets)) >> 32
-    keys = ((bucket << 32) | (keys & np.uint64(0xFFFFFFFF))).view(np.int64)
-    repeated, surplus = _repeats(keys)
-    bucket[surplus] = zlib.crc32(b"".join(column[-1].tobytes() for column in values)) % buckets
+def _to_blocks(entries: Sequence[np.ndarray], origin: int, span: int) -> pa.RecordBatch:
+    """Send entries from `origin` to within `span` of their buckets; it picks the place there.
 
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    columns = [np.ascontiguousarray(column, "<i8") for column in (repeated, keys, *values)]
+    A block holds one whole entry, which of its bytes vary, and those bytes of every entry.
+    """
+    known, keys, *values = entries
+    travelling = np.flatnonzero(known != _SURPLUS)
+    repeated, surplus = _repeats(keys[travelling])
+    known = known.copy()
+    known[travelling[repeated]], known[travelling[surplus]] = _REPEATED, _SURPLUS
+    bucket = np.where(known == _SURPLUS, origin, (keys >> 32) // span * span + origin % span)
+
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max())), kind="stable")
+    columns = [np.ascontiguousarray(column, "<i8") for column in (known, keys, *values)]
     common = np.array([np.bitwise_and.reduce(column) for column in columns])
     varying = common ^ [np.bitwise_or.reduce(column) for column in columns]
     planes = np.empty((np.count_nonzero(varying.view(np.uint8)), len(keys)), np.uint8)
@@ -83,7 +113,7 @@ def _to_blocks(keys: np.ndarray, values: Sequence[np.ndarray], buckets: int) ->
         (end - start).to_bytes(8, "little") + header + planes[:, start:end].tobytes()
         for start, end in zip(bounds, bounds[1:])
     ]
-    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].view(np.int64), "block": blocks})
+    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]], "block": blocks})
 
 
 def _from_blocks(blocks: pa.Array, columns: int) -> np.ndarray:
