@@ -29,14 +29,22 @@ _SET_WEIGHT = 64
 
 
 def jaccard_join(
-    documents: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per `doc_id`: `n_shingles`, `component_id` (the least id that links reach) and `n_links`.
 
     A document is the set of its runs of `width` words, with A-Z lower-cased; a shorter one is a
     single shingle. Two link if their intersection is at least `percent` of their union. A text
-    that is null or has no words links with nothing. Rows without an id are left out, rows that
-    share one count once, and other columns are ignored. `block_shingles` changes no result.
+    that is null or has no words links with nothing, and a very long one is used whole. Rows
+    without an id are left out, rows that share one count once, and other columns are ignored.
+    `block_shingles` changes no result.
+
+    Counting takes every pair of a crowd of near copies. Unless `count_links`, `n_links` is left
+    out, and a crowd that has been connected does not meet itself again.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent must lie between 1 and 100")
@@ -44,24 +52,23 @@ def jaccard_join(
     members = _equal_sets(texts, width)
     sets = _ordered_sets(texts, _contenders(texts, members, width, percent), width, percent)
     sets, members = _without_twins(sets, members, percent)
-    found = materialize(_join_blocks(_in_blocks(sets, block_shingles), percent))
-
-    # Each meeting of blocks names one root per group; only the roots remain to be connected.
-    linked = found.groupBy("set_id").agg(*named(links="sum(links)", node="min(root)"))
-    linked = materialize_narrow(linked)
-    bridges = lookup(found, linked, "set_id").where("root <> node").select("root", "node")
-    components = connected_components(materialize_narrow(bridges.distinct()))
-    return lookup(members, lookup(linked, components, "node"), "set_id").selectExpr(
+    if count_links:
+        placed = _in_blocks(sets, block_shingles).drop("parts")
+        found = _join_blocks(placed, percent)
+    else:
+        found = _join_sparing_crowds(sets, percent, block_shingles)
+    return lookup(members, _connected(materialize(found)), "set_id").selectExpr(
         "doc_id",
         "n_shingles",
-        "coalesce(component, node, set_id) AS component_id",
-        "copies - 1 + coalesce(links, 0) AS n_links",
+        "coalesce(component, set_id) AS component_id",
+        *(["copies - 1 + coalesce(links, 0) AS n_links"] if count_links else []),
     )
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The first document of each group that `jaccard_join` finds, with all its columns."""
-    copies = jaccard_join(documents, width, percent).where("doc_id <> component_id")
+    groups = jaccard_join(documents, width, percent, count_links=False)
+    copies = groups.where("doc_id <> component_id")
     return without(identified(documents), materialize_narrow(copies.select("doc_id")))
 
 
@@ -178,11 +185,11 @@ def _without_twins(
 
 
 def _in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Give each set a `block`: its family, or an even part of a family that is too large."""
+    """Give each set a `block`: its family, or one of the even `parts` of one that is too large."""
     parts = f"ceil(sum(n_shingles + {_SET_WEIGHT}) / {block_shingles})"
     large = materialize_narrow(sets.groupBy("family").agg(*named(parts=parts)).where("parts > 1"))
     block = "xxhash64(family, pmod(xxhash64(set_id), coalesce(parts, 1)))"
-    return lookup(sets, large, "family").withColumns(computed(block=block)).drop("family", "parts")
+    return lookup(sets, large, "family").withColumns(computed(block=block)).drop("family")
 
 
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
@@ -218,13 +225,74 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     return ordered.distinct()
 
 
-def _join_blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """Per meeting and set with a link there: the documents that it `links` with, and a `root`."""
-    sides = _meetings(sets, percent).selectExpr(
+def _connected(found: DataFrame) -> DataFrame:
+    """Each linked set with its `links` in all meetings and its `component`."""
+    # Each meeting of blocks names one root per group; only the roots remain to be connected.
+    linked = found.groupBy("set_id").agg(*named(links="sum(links)", node="min(root)"))
+    linked = materialize_narrow(linked)
+    bridges = lookup(found, linked, "set_id").where("root <> node").select("root", "node")
+    components = connected_components(materialize_narrow(bridges.distinct()))
+    return lookup(linked, components, "node").selectExpr(
+        "set_id", "links", "coalesce(component, node) AS component"
+    )
+
+
+def _join_blocks(placed: DataFrame, percent: int) -> DataFrame:
+    """Let every block meet itself and all others that it may link with."""
+    return _hold(_at_home(placed).unionByName(_away(placed, _meetings(placed, percent))), percent)
+
+
+def _join_sparing_crowds(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """Like `_join_blocks`, but leaving out meetings that could not join two groups.
+
+    Families that fill several blocks first meet within blocks, cut in two ways. That connects most
+    of a crowd, which then takes part as one camp: it meets other camps, but not itself.
+    """
+    placed = _in_blocks(sets, block_shingles)
+    parted, placed = placed.where("parts > 1"), placed.drop("parts")
+    if parted.isEmpty():
+        return _join_blocks(placed, percent)
+    crosswise = lookup(parted, sets.select("set_id", "family"), "set_id").withColumns(
+        computed(block="xxhash64(family, parts + pmod(xxhash64(family, set_id), parts))")
+    )
+    both_ways = parted.unionByName(crosswise.drop("family")).drop("parts")
+    early = materialize(_hold(_at_home(both_ways), percent))
+
+    grouped = _connected(early).join(sets.select("set_id", "n_shingles"), "set_id")
+    weight = f"sum(n_shingles + {_SET_WEIGHT})"
+    crowds = grouped.groupBy("component").agg(*named(parts=f"ceil({weight} / {block_shingles})"))
+    crowded = lookup(grouped, crowds.where("parts > 1"), "component", "inner").selectExpr(
+        "set_id",
+        "xxhash64('crowd', component) AS camp",
+        "xxhash64('crowd', component, pmod(xxhash64(set_id), parts)) AS crowd_block",
+    )
+    camped = materialize(
+        lookup(placed, materialize_narrow(crowded), "set_id")
+        .withColumns(computed(camp="coalesce(camp, block)", block="coalesce(crowd_block, block)"))
+        .drop("crowd_block")
+    )
+    meetings = _meetings(camped.withColumns(computed(block="camp")), percent)
+    for side in meetings.columns:
+        blocks = camped.selectExpr(f"camp AS {side}", "block").distinct()
+        meetings = lookup(meetings, blocks, side, "inner").drop(side)
+        meetings = meetings.withColumnRenamed("block", side)
+    seated = _at_home(camped.where("camp = block")).unionByName(_away(camped, meetings))
+    return early.union(_hold(seated.drop("camp"), percent))
+
+
+def _at_home(placed: DataFrame) -> DataFrame:
+    return placed.withColumns(computed(meeting="block", side="0")).drop("block")
+
+
+def _away(placed: DataFrame, meetings: DataFrame) -> DataFrame:
+    sides = meetings.selectExpr(
         "xxhash64(host, guest) AS meeting", "posexplode(array(host, guest)) AS (side, block)"
     )
-    at_home = sets.withColumns(computed(meeting="block", side="0"))
-    seated = at_home.unionByName(lookup(sets, sides, "block", "inner")).drop("block")
+    return lookup(placed, sides, "block", "inner").drop("block")
+
+
+def _hold(seated: DataFrame, percent: int) -> DataFrame:
+    """Per meeting and set with a link there: the documents that it `links` with, and a `root`."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, "meeting"):

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from chandlery.llm import jobs
+from chandlery.llm import jaccard, jobs
 from chandlery.llm.jaccard import drop_near_copies, jaccard_join
 from chandlery.llm.set_index import SetIndex, answers
 from tests.llm.samples import by_id, documents, lower_words, prose
@@ -69,6 +69,27 @@ def test_groups_and_link_counts_are_exact(spark, width, percent, block):
     assert by_id(found, *RESULT) == all_pairs(texts, width, percent)
 
 
+@pytest.mark.parametrize("block", [900, 2500])
+def test_groups_are_exact_when_crowds_do_not_meet_themselves(spark, block):
+    texts = odd_texts()
+    found = jaccard_join(documents(spark, texts), block_shingles=block, count_links=False)
+    assert by_id(found, *RESULT[:2]) == {n: own[:2] for n, own in all_pairs(texts).items()}
+
+
+def test_without_counting_a_crowd_of_twenty_blocks_attends_few_meetings(spark, monkeypatch):
+    def counting(seated, percent):
+        attendances.append(seated.count())
+        return hold(seated, percent)
+
+    attendances, hold, chance = [], jaccard._hold, random.Random(2)
+    monkeypatch.setattr(jaccard, "_hold", counting)
+    crowd = {n: edited(prose(300, 0), 2, chance) for n in range(900)}
+    groups = jaccard_join(documents(spark, crowd), block_shingles=15_000, count_links=False)
+    assert set(by_id(groups, "component_id").values()) == {0}
+    # The few copies that fell into another family meet every block of the crowd once.
+    assert attendances[0] <= 2 * len(crowd) and sum(attendances) < 6 * len(crowd)
+
+
 def test_the_job_is_exact_on_the_sample(spark, sample, sample_texts):
     assert by_id(jobs.near_copy_groups(spark, sample), *RESULT) == all_pairs(sample_texts)
 
