@@ -5,6 +5,7 @@ with one another and keeps the best. A query then walks the graph greedily, hold
 nearest nodes that it has seen. Graph and beams are tables, so neither has to fit in a task.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +19,11 @@ from chandlery.llm import arrays
 from chandlery.llm.corpus import identified
 from chandlery.operators.joins import broadcast_if_small, lookup
 from chandlery.operators.ranking import top_k
-from chandlery.operators.reshape import spread
+from chandlery.operators.reshape import spread, union_all
 from chandlery.sources.scratch import materialize, materialize_narrow
 
+log = logging.getLogger(__name__)
+
 ENTRY_POINTS = 256
 
 _VECTOR_BYTES = "32 + length(vector)"
@@ -52,6 +55,18 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """`search_graph` for vectors of any lengths. Each query is answered among those of its own.
+
+    Vectors of different lengths have no distance, so every length asked for gets its own graph.
+    """
+    lengths = usable_vectors(queries).selectExpr("size(vector)").distinct().collect()
+    alike = [f"size(embedding) = {length}" for (length,) in sorted(lengths)] or ["false"]
+    return union_all(
+        search_graph(build_graph(embeddings.where(own)), queries.where(own), k) for own in alike
+    )
+
+
 def build_graph(
     embeddings: DataFrame,
     degree: int = 24,
@@ -59,14 +74,16 @@ def build_graph(
     max_passes: int = 20,
     start_group: int = 512,
 ) -> NeighbourGraph:
-    """Link each of the `usable_vectors` of the most common length to `degree` near ones.
+    """Link each of the `usable_vectors`, which must have one length, to `degree` near ones.
 
     Nodes first meet in random groups of about `start_group`. Passes end once fewer than the share
     `min_change` of all links are new. Finished links lead both ways.
     """
     vectors = usable_vectors(embeddings)
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    lengths = vectors.selectExpr("min(size(vector))", "max(size(vector))").first()
+    shortest, dimensions = (length or 0 for length in lengths)
+    if shortest < dimensions:
+        raise ValueError(f"one graph cannot hold vectors of {shortest} and of {dimensions} parts")
     vectors = _packed(vectors, dimensions)
     nodes = materialize(vectors.groupBy("vector").agg(*named(node="min(vec_id)")))
     members = lookup(vectors, nodes, "vector", "inner").select("node", "vec_id")
@@ -77,7 +94,7 @@ def build_graph(
     seated = nodes.selectExpr("*", f"explode(array({', '.join(hubs)})) AS hub")
     seated = seated.withColumns(computed(is_new="true", radius="double('inf')"))
     links = materialize_narrow(_best_links(_introduce(seated, degree, dimensions), degree))
-    nodes = broadcast_if_small(nodes, _VECTOR_BYTES)
+    nodes, change = broadcast_if_small(nodes, _VECTOR_BYTES), 1.0
     for _ in range(max_passes):
         radii = links.where(f"rank = {degree}").selectExpr("node", "distance AS radius")
         seated = lookup(_circles(links, degree), nodes, "node", "inner")
@@ -85,8 +102,10 @@ def build_graph(
         known = links.selectExpr("node", "neighbour", "distance", "false AS is_new")
         offers = known.unionByName(_introduce(seated, degree, dimensions))
         links = materialize_narrow(_best_links(offers, degree))
-        if (links.selectExpr("avg(int(is_new))").first()[0] or 0) <= min_change:
+        if (change := links.selectExpr("avg(int(is_new))").first()[0] or 0) <= min_change:
             break
+    else:
+        log.warning("after %d passes %.0f%% of the links are still new", max_passes, 100 * change)
 
     edges = _circles(links, degree).groupBy("hub").agg(*named(neighbours="collect_list(node)"))
     edges = broadcast_if_small(materialize_narrow(edges), "32 + 8 * size(neighbours)")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from chandlery.llm import jobs, neighbours
-from chandlery.llm.neighbours import build_graph, search_graph
+from chandlery.llm.neighbours import build_graph, nearest_neighbours, search_graph
 from tests.llm.samples import by_id, with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
@@ -50,20 +50,24 @@ def test_descent_mends_a_random_start_and_serves_outside_queries(spark, monkeypa
 
 
 @pytest.mark.usefixtures("small_batches")
-def test_copies_tie_by_id_and_broken_vectors_take_no_part(spark):
-    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+def test_copies_tie_by_id_lengths_stay_apart_and_broken_vectors_take_no_part(spark):
+    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*enumerate(broken, 100), *((n, [1.0, 0.0]) for n in range(10, 60)), (None, [1.0, 0.0])]
     rows += [(1, [4.0, 4.0]), (1, [4.0, 4.0]), (2, [7.0, 8.0]), (3, [3e38, -3e38])]
+    rows += [(200, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 2.0])]
     table = with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS).coalesce(2))
-    found = search_graph(build_graph(table), table.where("vec_id IN (1, 11) OR vec_id > 58"), k=3)
+    with pytest.raises(ValueError, match="of 2 and of 3"):
+        build_graph(table)
+    found = nearest_neighbours(table, table.where("vec_id IN (1, 11) OR vec_id > 58"), k=3)
     assert sorted(map(tuple, found.collect())) == [
         *[(1, 1, 2, 5.0), (1, 2, 10, 5.0), (1, 3, 11, 5.0)],
         *[(11, 1, 10, 0.0), (11, 2, 12, 0.0), (11, 3, 13, 0.0)],
         *[(59, 1, 10, 0.0), (59, 2, 11, 0.0), (59, 3, 12, 0.0)],
+        (200, 1, 4, 2.0),
     ]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_nothing_is_found_where_there_is_no_other_row(spark, rows):
     table = spark.createDataFrame(rows, EMBEDDINGS).coalesce(1)
-    assert search_graph(build_graph(table), table).count() == 0
+    assert nearest_neighbours(table, table).count() == 0
