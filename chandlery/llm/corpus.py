@@ -12,6 +12,9 @@ PAGES = Table("pages")
 CONVERSATIONS = Table("conversations")
 EMBEDDINGS = Table("embeddings")
 BENCHMARK = Table("benchmark")
+# Optional lists, of any length, that add to the recipe's URL rules and seed hosts.
+LISTED_RULES = Table("url_rules", {"rule": "string", "verdict": "string"})
+LISTED_SEEDS = Table("seed_hosts", {"host": "string", "seed": "string"})
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"

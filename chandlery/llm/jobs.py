@@ -22,17 +22,32 @@ from chandlery.llm import (
     search,
     urls,
 )
-from chandlery.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, PAGES
-from chandlery.llm.recipe import HELD_OUT, LANGUAGE_WEIGHTS, URL_RULES, reviewed_languages
+from chandlery.llm.corpus import (
+    BENCHMARK,
+    CONVERSATIONS,
+    DOCUMENTS,
+    EMBEDDINGS,
+    LISTED_RULES,
+    LISTED_SEEDS,
+    PAGES,
+)
+from chandlery.llm.recipe import (
+    HELD_OUT,
+    LANGUAGE_WEIGHTS,
+    SPAM_WORDS,
+    URL_RULES,
+    reviewed_languages,
+)
 from chandlery.llm.signatures import Scheme
 from chandlery.sources.lake import Lake
 
 
 def near_copy_groups(
-    spark: SparkSession, source: str, width: int = 5, percent: int = 75
+    spark: SparkSession, source: str, width: int = 5, percent: int = 75, count_links: bool = True
 ) -> DataFrame:
     """Group the documents whose word shingles overlap, and count each one's links."""
-    return jaccard.jaccard_join(Lake(spark, source).read(DOCUMENTS), width, percent)
+    documents = Lake(spark, source).read(DOCUMENTS)
+    return jaccard.jaccard_join(documents, width, percent, count_links=count_links)
 
 
 def language_model_scores(spark: SparkSession, source: str, held_out: str = HELD_OUT) -> DataFrame:
@@ -56,9 +71,20 @@ def packed_pieces(
     return packing.with_checksums(pieces).drop("ids")
 
 
-def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Allow or block every page by the URL rules, or else by its host's place in the link graph."""
-    return urls.judge_urls(Lake(spark, source).read(PAGES), URL_RULES)
+def url_verdicts(spark: SparkSession, source: str, title_credits: bool = True) -> DataFrame:
+    """Allow or block every page by the URL rules, or else by its host's place in the link graph.
+
+    The folder's `url_rules` and `seed_hosts` count too, if it has them. With `title_credits`, a
+    page that repeats an earlier page's title counts as linking to it; see `urls.title_credits`.
+    """
+    lake = Lake(spark, source)
+    pages = lake.read(PAGES)
+    rules = urls.rule_table(spark, URL_RULES).union(lake.read_if_present(LISTED_RULES))
+    seeds = urls.seeds_by_name(pages, SPAM_WORDS).union(lake.read_if_present(LISTED_SEEDS))
+    links = urls.page_links(pages)
+    if title_credits:
+        links = links.union(urls.title_credits(pages))
+    return urls.judge_urls(pages, rules, seeds, links)
 
 
 def language_mixture(
@@ -101,7 +127,7 @@ def nearest_embeddings(
     """Index all embeddings, and find the nearest to those whose id is divisible by `every`."""
     embeddings = Lake(spark, source).read(EMBEDDINGS)
     queries = embeddings.where(f"vec_id % {every} = 0")
-    return neighbours.search_graph(neighbours.build_graph(embeddings), queries, k)
+    return neighbours.nearest_neighbours(embeddings, queries, k)
 
 
 def quality_verdicts(spark: SparkSession, source: str, min_probability: float = 0.5) -> DataFrame:
@@ -118,10 +144,16 @@ def near_duplicate_groups(
     return minhash.near_duplicates(documents, width, Scheme(percent, miss))
 
 
-def dataset_manifest(spark: SparkSession, source: str, copy: str | None = None) -> DataFrame:
-    """List every document's Merkle proof and, given the folder of a `copy`, verify that one."""
+def dataset_manifest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish the Merkle manifest of the documents under `target`, and list each one's proof."""
     built = manifest.build_manifest(Lake(spark, source).read(DOCUMENTS))
-    return built.verify(Lake(spark, copy).read(DOCUMENTS)) if copy else built.proofs()
+    return built.save(Lake(spark, target)).proofs()
+
+
+def verified_documents(spark: SparkSession, source: str, against: str | None = None) -> DataFrame:
+    """Verify the documents `against` the manifest in a folder, by default their own."""
+    published = manifest.Manifest.load(Lake(spark, against or source))
+    return published.verify(Lake(spark, source).read(DOCUMENTS))
 
 
 def benchmark_matches(spark: SparkSession, source: str, k: int = 10) -> DataFrame:

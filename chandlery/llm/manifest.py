@@ -8,18 +8,25 @@ handed down from the root, so only one row in `fanout` is ever shuffled with a p
 Digests are SHA-256 in lower-case hex, and are hashed as that text.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from chandlery.functions import computed, named, quoted
 from chandlery.operators.joins import lookup
 from chandlery.operators.ranking import running_totals
-from chandlery.operators.reshape import union_all
+from chandlery.operators.reshape import constant_rows, union_all
+from chandlery.session import concurrently
+from chandlery.sources.lake import Lake
 from chandlery.sources.scratch import materialize
+from chandlery.sources.tables import Table
 
 _PROOF = "array<struct<before: string, after: string>>"
+_SHARDS = Table("manifest_shards", versioned=True)
+_LAYOUT = Table("manifest_layout", versioned=True)
 
 
 @dataclass(frozen=True)
@@ -54,6 +61,23 @@ class Manifest:
     levels: Sequence[DataFrame]
     shards: DataFrame
 
+    @classmethod
+    def load(cls, lake: Lake) -> "Manifest":
+        """The manifest that was last saved in a lake, or at the version that it is `as_of`."""
+        lake = lake.as_of()
+        about = lake.read(_LAYOUT).first()
+        levels = [lake.read(_level_table(number)) for number in range(about.n_levels)]
+        return cls(Layout(**json.loads(about.layout)), levels, lake.read(_SHARDS))
+
+    def save(self, lake: Lake) -> "Manifest":
+        """Publish the manifest as one version of a lake, to verify copies without the original."""
+        about = {"layout": json.dumps(asdict(self.layout)), "n_levels": len(self.levels)}
+        tables = {_level_table(number): level for number, level in enumerate(self.levels)}
+        tables |= {_SHARDS: self.shards, _LAYOUT: constant_rows(lake.spark, [about])}
+        with lake.draft() as draft:
+            concurrently(lake.spark, *(partial(draft.write, *table) for table in tables.items()))
+        return self.load(draft)
+
     def root(self) -> str | None:
         """The digest of the whole dataset; one without rows has none."""
         first = self.shards.select("root").first()
@@ -131,6 +155,10 @@ def proof_digest(proof: str) -> str:
     return f"sha2(concat_ws('', transform({proof}, step -> step.before || step.after)), 256)"
 
 
+def _level_table(number: int) -> Table:
+    return Table(f"manifest_level_{number}", versioned=True)
+
+
 def _leaves(rows: DataFrame, layout: Layout) -> DataFrame:
     # The prefix keeps the empty shard apart from the null one, and after it.
     shard = f"coalesce('+' || CAST({quoted(layout.shard)} AS string COLLATE UTF8_BINARY), '')"
@@ -146,7 +174,8 @@ def _grow(leaves: DataFrame, fanout: int) -> list[DataFrame]:
     )
     levels = [materialize(numbered)]
     widest = levels[0].selectExpr("max(size)").first()[0] or 0
-    slots = {f"slot_{n}": f"max(if(position % {fanout} = {n}, digest, NULL))" for n in range(fanout)}
+    slot = f"position % {fanout}"
+    slots = {f"slot_{n}": f"max(if({slot} = {n}, digest, NULL))" for n in range(fanout)}
     parent = named(parent=f"position DIV {fanout}", parents=f"(size + {fanout - 1}) DIV {fanout}")
     while fanout ** (len(levels) - 1) < widest:
         runs = levels[-1].where("size > 1").groupBy("shard", *parent).agg(*named(**slots))

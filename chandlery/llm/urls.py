@@ -5,17 +5,16 @@ Distrust is the same from blocked hosts against the links (Krishnan and Raj, AIR
 answers for where it links to, not for who links to it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.functions import computed, literal, literals, named
 from chandlery.operators.joins import broadcast_if_small, lookup
+from chandlery.operators.reshape import union_all
 from chandlery.sources.scratch import materialize, materialize_narrow
 
 ALLOW, BLOCK = "allow", "block"
-# Words that mark a host name as gambling, adult, pharmacy or advertising spam.
-SPAM_WORDS = ("casino", "bets", "poker", "adult", "porn", "xxx", "pills", "viagra", "spam", "ads")
 
 _ABSOLUTE_LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?(//[^\s"'<>]+)"""
 _HOST_BYTES = "64 + octet_length(host)"
@@ -41,38 +40,65 @@ def page_links(pages: DataFrame) -> DataFrame:
     return links.selectExpr("url", "concat('https:', href) AS href")
 
 
-def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+def title_credits(pages: DataFrame) -> DataFrame:
+    """Like `page_links`, from each page to the one with the least id that has the same title.
+
+    A page that republishes another stands for its source as if it linked there. Use these where a
+    crawl has few links between hosts, and not where unrelated pages share titles such as "Home".
+    """
+    titled = pages.selectExpr(
+        "page_id", "url", "nullif(regexp_extract(html, '<title>([^<]*)', 1), '') AS title"
+    )
+    sources = titled.groupBy("title").agg(*named(href="min_by(url, struct(page_id, url))"))
+    return lookup(titled, sources, "title", "inner").select("url", "href")
+
+
+def rule_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
+    """A few verdicts by rule, as the table that `apply_rules` takes."""
+    pairs = literals(part for pair in rules.items() for part in pair)
+    return spark.sql(f"SELECT explode(map({pairs})::map<string, string>) AS (rule, verdict)")
+
+
+def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each `page_id` with its `host`, `path`, longest fitting `rule` and that one's `verdict`.
 
     A rule such as `example.net/en/` fits its host and all subdomains where the path begins with
-    its own. Of equally long rules the first in the alphabet wins.
+    its own. Of equally long rules the first in the alphabet wins, and one that is listed with both
+    verdicts blocks. There may be any number of rules: an address looks up only those of its own
+    beginnings that are as long as some rule of its domains.
     """
-    if set(rules.values()) - {ALLOW, BLOCK}:
+    rules = rules.where("rule IS NOT NULL")
+    if not rules.where(f"NOT coalesce(verdict IN ('{ALLOW}', '{BLOCK}'), false)").isEmpty():
         raise ValueError(f"a rule must {ALLOW} or {BLOCK}")
-    cases = []
-    for rule in sorted(rules, key=lambda rule: (-len(rule), rule)):
-        host, slash, path = rule.partition("/")
-        fits = (
-            f"endswith(concat('.', host), {literal(f'.{host}')}) "
-            f"AND startswith(path, {literal(slash + path)})"
-        )
-        cases.append(f"WHEN {fits} THEN array({literals([rule, rules[rule]])})")
-    fitting = f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS array<string>)"
-    return (
-        pages.select("page_id", *named(host=url_host("url"), path=url_path("url")))
-        .withColumns(computed(fitting=fitting))
-        .selectExpr("page_id", "host", "path", "fitting[0] AS rule", "fitting[1] AS verdict")
+    rules = materialize(rules.groupBy("rule").agg(*named(verdict="max(verdict)")))
+    shapes = rules.select(*named(domain="substring_index(rule, '/', 1)", size="length(rule)"))
+    deepest = shapes.selectExpr("max(size(split(domain, '[.]')))").first()[0] or 1
+    domains = f"transform(sequence(1, {deepest}), n -> substring_index(host, '.', -n))"
+
+    address = named(host=url_host("url"), path=url_path("url"))
+    located = materialize(pages.select("page_id", *address))
+    under = located.selectExpr("host", "path", f"explode(array_distinct({domains})) AS domain")
+    beginnings = lookup(under, shapes.distinct(), "domain", "inner").selectExpr(
+        "host", "path", "left(domain || path, size) AS rule"
+    )
+    longest = named(best="min(struct(-length(rule), rule, verdict))")
+    fitting = lookup(beginnings, rules, "rule", "inner").groupBy("host", "path").agg(*longest)
+    return lookup(located, fitting, ["host", "path"]).select(
+        "page_id", "host", "path", "best.rule", "best.verdict"
     )
 
 
-def seed_hosts(ruled: DataFrame) -> DataFrame:
-    """Each `host` of `apply_rules`, with the `seed` verdict of most of its pages or of its name."""
-    is_spam = f"arrays_overlap(split(host, '[^a-z]+'), array({literals(SPAM_WORDS)}))"
-    seed = (
-        f"CASE WHEN {is_spam} OR 2 * count_if(verdict = '{BLOCK}') > count(*) THEN '{BLOCK}' "
-        f"WHEN 2 * count_if(verdict = '{ALLOW}') > count(*) THEN '{ALLOW}' END"
-    )
-    return ruled.groupBy("host").agg(*named(seed=seed))
+def seeds_by_rules(ruled: DataFrame) -> DataFrame:
+    """Each `host` of `apply_rules`, with the verdict of most of its pages, if any, as `seed`."""
+    cases = (f"WHEN 2 * count_if(verdict = '{v}') > count(*) THEN '{v}'" for v in (ALLOW, BLOCK))
+    return ruled.groupBy("host").agg(*named(seed=f"CASE {' '.join(cases)} END"))
+
+
+def seeds_by_name(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """A blocked `seed` for each `host` of the pages whose name holds one of the words."""
+    hosts = pages.select(*named(host=url_host("url"), seed=literal(BLOCK)))
+    listed = f"array({literals(words)})::array<string>"
+    return hosts.where(f"arrays_overlap(split(host, '[^a-z]+'), {listed})").distinct()
 
 
 def propagate(
@@ -134,24 +160,38 @@ def propagate(
 
 def judge_urls(
     pages: DataFrame,
-    rules: Mapping[str, str],
+    rules: DataFrame,
+    seeds: DataFrame | None = None,
     links: DataFrame | None = None,
     min_distrust: float = 0.1,
     distrust_ratio: float = 2.0,
 ) -> DataFrame:
-    """The rows of `apply_rules` with a `verdict` for every page, and its host's scores.
+    """The rows of `apply_rules` with a `verdict` for every page, its `reason`, and host scores.
+
+    Where no `rule` fits, the host decides. It is blocked if it is a `blocked_seed`, or for its
+    `distrust` if that reaches `min_distrust` and exceeds its trust `distrust_ratio` times. Else
+    it is allowed: for its `trust` if only that saves it, or as `unsuspected`.
 
-    Where no rule fits, the host decides. It is blocked if it is a blocked seed, or if its distrust
-    reaches `min_distrust` and exceeds its trust `distrust_ratio` times. `links` default to the
-    `page_links`. A URL that is null or has no `://` has an empty host and path and is allowed.
+    Seeds are the `seeds_by_rules` and any further `seeds`, each a `host` and a `seed` verdict; a
+    host with both verdicts is blocked. `links` default to the `page_links`. A URL that is null or
+    has no `://` has an empty host and path and is allowed, and a very long one is judged whole.
     Every row is judged, even if it repeats or has no id; other columns are ignored.
     """
-    ruled = apply_rules(pages, rules)
-    scores = propagate(page_links(pages) if links is None else links, seed_hosts(ruled))
-    is_blocked = (
-        f"seed = '{BLOCK}' OR distrust >= {min_distrust} AND distrust > {distrust_ratio} * trust"
-    )
-    verdict = f"coalesce(verdict, if({is_blocked}, '{BLOCK}', '{ALLOW}'))"
-    return lookup(ruled, broadcast_if_small(scores, _HOST_BYTES), "host").selectExpr(
-        "page_id", "host", "path", "rule", f"{verdict} AS verdict", "trust", "distrust"
+    ruled = materialize(apply_rules(pages, rules))
+    given = [] if seeds is None else [seeds.select("host", "seed")]
+    links = page_links(pages) if links is None else links
+    scores = propagate(links, union_all([seeds_by_rules(ruled), *given]))
+    reason = f"""CASE
+        WHEN rule IS NOT NULL THEN 'rule'
+        WHEN seed = '{BLOCK}' THEN 'blocked_seed'
+        WHEN distrust < {min_distrust} THEN 'unsuspected'
+        WHEN distrust > {distrust_ratio} * trust THEN 'distrust'
+        ELSE 'trust'
+    END"""
+    verdict = f"coalesce(verdict, if(reason IN ('blocked_seed', 'distrust'), '{BLOCK}', '{ALLOW}'))"
+    return (
+        lookup(ruled, broadcast_if_small(scores, _HOST_BYTES), "host")
+        .withColumns(computed(reason=reason))
+        .withColumns(computed(verdict=verdict))
+        .select("page_id", "host", "path", "rule", "verdict", "reason", "trust", "distrust")
     )

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from chandlery.llm import jobs
-from chandlery.llm.manifest import Layout, build_manifest, folded, proof_digest
+from chandlery.llm.manifest import Layout, Manifest, build_manifest, folded, proof_digest
+from chandlery.sources.lake import Lake
 from tests.compare import rows_of
 from tests.llm.samples import prose, with_clashing_columns
 
@@ -76,10 +77,19 @@ def test_odd_rows_give_the_plain_manifest(spark, configure, fanout):
     assert proofs.where(f"NOT {folded('leaf', 'proof')} <=> root").isEmpty()
 
 
-def test_the_job_gives_the_plain_manifest_of_the_sample(spark, sample):
+def test_the_job_gives_the_plain_manifest_of_the_sample(spark, sample, target):
     rows = pq.read_table(f"{sample}/documents.parquet", columns=list(Layout.fields)).to_pylist()
-    checked = jobs.dataset_manifest(spark, sample, copy=sample).where("verified")
-    assert entries(checked) == plain_manifest([tuple(row.values()) for row in rows], 8)
+    expected = plain_manifest([tuple(row.values()) for row in rows], 8)
+    assert entries(jobs.dataset_manifest(spark, sample, target)) == expected
+    assert entries(jobs.verified_documents(spark, sample, target).where("verified")) == expected
+
+
+def test_each_saved_manifest_keeps_its_own_layout_and_height(spark, target):
+    rows, lake = [(n, "s", "en", 1, "Text") for n in range(5)], Lake(spark, target)
+    build_manifest(table(spark, rows), Layout(fanout=2)).save(lake)
+    build_manifest(table(spark, [])).save(lake)
+    assert Manifest.load(lake).root() is None
+    assert entries(Manifest.load(lake.as_of(1)).proofs()) == plain_manifest(rows, 2)
 
 
 def test_only_altered_and_missing_rows_fail(spark):

@@ -1,19 +1,26 @@
 """URL rules by hand, and propagation against a linear solve. All hosts are made up."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from chandlery.llm.recipe import URL_RULES
-from chandlery.llm.urls import apply_rules, judge_urls, propagate
+from chandlery.llm import jobs
+from chandlery.llm.recipe import SPAM_WORDS, URL_RULES
+from chandlery.llm.urls import apply_rules, judge_urls, propagate, rule_table
+from tests.compare import rows_of
 from tests.llm.samples import by_id, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
 
 
 def test_the_longest_fitting_rule_wins(spark):
+    long_host, long_path = "a." * 200_000 + "net", "/" * 400_000
     cases = {
+        f"x://{long_host}{long_path}": (long_host, long_path, "net/", "block"),
         "http://A.Example.NET/en/x?q=/": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
@@ -26,10 +33,22 @@ def test_the_longest_fitting_rule_wins(spark):
         None: ("", "", None, None),
     }
     pages = spark.createDataFrame([(n, url, None) for n, url in enumerate(cases)], PAGES)
-    found = by_id(apply_rules(pages, URL_RULES), "host", "path", "rule", "verdict", key="page_id")
+    ruled = apply_rules(pages, rule_table(spark, URL_RULES))
+    found = by_id(ruled, "host", "path", "rule", "verdict", key="page_id")
     assert found == dict(enumerate(cases.values()))
 
 
+def test_a_long_blocklist_is_a_table_like_any_other(spark):
+    listed = spark.range(200_000).selectExpr("'h' || id || '.test' AS rule", "'block' AS verdict")
+    exceptions = rule_table(spark, dict.fromkeys(["h7.test/ok", "h8.test", "a.h9.test"], "allow"))
+    urls = ["h7.test/okay", "w.h7.test/o", "h8.test", "b.a.h9.test/", "xh7.test/", "h200000.test/"]
+    pages = spark.createDataFrame([(n, f"x://{url}", None) for n, url in enumerate(urls)], PAGES)
+    ruled = rows_of(apply_rules(pages, listed.union(exceptions)), "page_id", "verdict")
+    assert [verdict for _, verdict in ruled] == ["allow", "block", "block", "allow", None, None]
+    with pytest.raises(ValueError, match="allow or block"):
+        apply_rules(pages, rule_table(spark, {"test/": "deny"}))
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     chance, size, damping = random.Random(1), 30, 0.4
     edges = [(chance.randrange(25), chance.choice([0, chance.randrange(size)])) for _ in range(120)]
@@ -58,10 +77,58 @@ def test_linking_to_spam_blocks_a_host_but_being_linked_from_it_does_not(spark):
         (5, "http://victim.test/", None),
         (None, None, '<a href="http://casino.test/">'),
     ]
-    judged = judge_urls(with_clashing_columns(spark.createDataFrame(rows, PAGES)), URL_RULES)
-    verdicts = [row.verdict for row in judged.orderBy("page_id").collect()]
-    assert verdicts == ["allow", "block", "block", "block", "allow", "allow", "allow"]
+    pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
+    seeds = spark.createDataFrame([("casino.test", "block")], ["host", "seed"])
+    judged = judge_urls(pages, rule_table(spark, URL_RULES), seeds)
+    assert rows_of(judged, "page_id", "verdict", "reason") == [
+        (None, "allow", "unsuspected"),
+        (1, "block", "blocked_seed"),
+        (2, "block", "distrust"),
+        (3, "block", "distrust"),
+        (4, "allow", "rule"),
+        *[(5, "allow", "unsuspected")] * 2,
+    ]
+
+
+def test_the_job_equals_a_plain_solve_of_the_sample(spark, larger_sample):
+    def longest_rule(host, path):
+        parts = {rule: rule.split("/", 1) for rule in URL_RULES}
+        fitting = [
+            rule
+            for rule, (domain, start) in parts.items()
+            if f".{host}".endswith(f".{domain}") and path.startswith(f"/{start}")
+        ]
+        return max(fitting, key=len, default=None)
+
+    pages = pq.read_table(f"{larger_sample}/pages.parquet").sort_by("page_id").to_pylist()
+    hosts, ruled, sources, edges = {}, {}, {}, set()
+    for page in pages:
+        host, path = re.search(r"://([^/?#]*)([^?#]*)", page["url"]).groups()
+        host = hosts[page["page_id"]] = host.lower()
+        ruled[page["page_id"]] = URL_RULES.get(longest_rule(host, path))
+        edges |= {(host, other) for other in re.findall(r'href="https?://([^/"]+)', page["html"])}
+        if title := re.search("<title>([^<]+)", page["html"]):
+            edges.add((host, sources.setdefault(title[1], host)))
+    sizes, votes = Counter(hosts.values()), Counter((hosts[n], ruled[n]) for n in hosts)
+    seeds = {host: verdict for (host, verdict), n in votes.items() if 2 * n > sizes[host]}
+    seeds |= {host: "block" for host in sizes if set(re.findall("[a-z]+", host)) & {*SPAM_WORDS}}
+
+    linked, scores = np.array([[a != b and (a, b) in edges for b in sizes] for a in sizes]), []
+    for kind, graph in (("allow", linked), ("block", linked.T)):
+        start = np.array([seeds.get(host) == kind for host in sizes])
+        walk = (graph / np.maximum(graph.sum(1, keepdims=True), 1)).T
+        shares = 0.15 * start * len(sizes) / max(start.sum(), 1)
+        scores.append(dict(zip(sizes, np.linalg.solve(np.eye(len(sizes)) - 0.85 * walk, shares))))
+    trust, distrust = scores
+    blocked = {host for host in sizes if distrust[host] >= max(0.1, 2 * trust[host])}
+    seeded = {host for host in seeds if seeds[host] == "block"}
+    assert blocked - seeded
+
+    for credits, hosts_out in ((True, blocked | seeded), (False, seeded)):
+        found = by_id(jobs.url_verdicts(spark, larger_sample, credits), "verdict", key="page_id")
+        by_host = {host: "block" if host in hosts_out else "allow" for host in sizes}
+        assert found == {n: ruled[n] or by_host[host] for n, host in hosts.items()}
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert judge_urls(spark.createDataFrame([], PAGES), {}).count() == 0
+    assert judge_urls(spark.createDataFrame([], PAGES), rule_table(spark, {})).count() == 0
