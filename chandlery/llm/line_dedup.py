@@ -58,16 +58,24 @@ def dedup_lines(documents: DataFrame, tolerance: Tolerance = Tolerance()) -> Dat
 
     Earlier means in a document with a smaller id or further up in the same one, whether or not
     that line stays itself. Lines without a word always stay, as do null and empty texts;
-    `n_removed` counts those that go. Rows without an id are left out, rows that share one count
-    once, and other columns are ignored.
+    `n_removed` counts those that go. Very long texts and lines are compared whole. Rows without an
+    id are left out, rows that share one count once, and other columns are ignored.
     """
     return _rewritten(documents.select("doc_id", "text"), tolerance, "left").drop("row")
 
 
-def drop_repeated_lines(documents: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The documents to which `dedup_lines` leaves a word, with the new text and all columns."""
-    updated = F.col("row").withField("text", F.col("text")).alias("row")
-    return _rewritten(documents, tolerance, "inner").select(updated).select("row.*")
+def drop_repeated_lines(
+    documents: DataFrame, tolerance: Tolerance = Tolerance(), min_rest: int = 1
+) -> DataFrame:
+    """The documents to which `dedup_lines` leaves a word, with the new text and all columns.
+
+    One that lost a line must be left with `min_rest` words.
+    """
+    enough = literal(rf"^(?:\s*+{WORD}+){{{min_rest}}}")
+    updated = F.col("row").withField("text", F.col("text"))
+    # As a generator, the test is not pushed down to where it would rewrite each text again.
+    kept = F.when(F.expr(f"n_removed = 0 OR text RLIKE {enough}"), F.array(updated))
+    return _rewritten(documents, tolerance, "inner").select(F.inline(kept))
 
 
 def _rewritten(documents: DataFrame, tolerance: Tolerance, how: str) -> DataFrame:
