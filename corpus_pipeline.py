@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes all that the one before it kept. Its result is written to the shared folder and
-read again, so a lost executor costs part of one stage at most. Odd rows are treated as each
-operator's docstring says: documents without an id or without enough words end at the first stage.
+read again, so a lost executor costs part of one stage at most. Every stage reads very long texts
+whole and gives no rows for an empty table. All but the last keep any further columns, whatever
+their names, leave out rows without an id, and count rows that share an id once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,30 +17,50 @@ from chandlery.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality rules, weighed against each other, take for good."""
+    """Keep the documents that the quality rules, weighed against each other, take for good.
+
+    Null and empty texts go, for having too few words. Equal texts stay or go together.
+    """
     return quality.keep_good(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents left without a word."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    """Remove the lines that nearly repeat an earlier one; of equal lines the first id's stays.
+
+    A document that is left without a word goes, as do null and empty texts. So does one that lost
+    lines and is now too short for the quality rules: that is the edited rest of a near copy.
+    Where there is a column `n_chars`, it is set to the new length.
+    """
+    cleaned = line_dedup.drop_repeated_lines(docs, min_rest=quality.MIN_WORDS)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares three quarters of its word shingles."""
+    """Keep the least id of each group that shares three quarters of its word shingles.
+
+    Null and empty texts belong to no group, and all stay.
+    """
     return jaccard.drop_near_copies(docs)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest mixture with the target weights that repeats no document."""
+    """Draw the largest mixture with the target weights that repeats no document.
+
+    Null and empty texts count towards no language. Equal texts have equal chances, and each is
+    drawn by a hash of its own id. If none of the documents is labelled, all stay.
+    """
     labelled = reviewed_languages(Lake(spark, sf_dir))
     plan = mixing.plan_mixture(docs, labelled, LANGUAGE_WEIGHTS, max_rate=1.0)
     return mixing.draw_mixture(docs, plan)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 1,024 ids."""
+    """Tokenize the documents and place their pieces in sequences of 1,024 ids.
+
+    A null or empty text is the end id alone. Every row is packed, even if it repeats or has no id.
+    """
     return packing.with_checksums(packing.pack_documents(docs))
 
 
