@@ -1,10 +1,13 @@
 """The stages in order: each one's decisions show in what the next one gets."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from chandlery.sources.scratch import materialize
-from tests.llm.samples import WORDS, by_id
+from tests.llm.samples import WORDS, by_id, documents, prose
 from tests.llm.test_jaccard import all_pairs
 
 
@@ -27,6 +30,40 @@ def test_every_stage_takes_effect(spark, sample):
     assert {piece.doc_id for piece in pack(spark, docs, sample).collect()} == set(texts["mixing"])
 
 
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Null, empty and very long texts, a tie, and a near copy, under ids that no label has."""
+    first, second = prose(150, 1), prose(150, 2)
+    texts = [None, "", prose(30_000, 3), first, first, second, f"{second}\n{prose(6, 4)}", "Short."]
+    return documents(spark, dict(enumerate(texts, -8))).selectExpr("*", "'en' AS lang")
+
+
+@pytest.mark.parametrize(
+    "name, surely_kept, surely_dropped",
+    [
+        ("quality_rules", {-5, -4, -3, -2}, {-8, -7, -1}),
+        ("line_dedup", {-6, -5, -3, -1}, {-8, -7, -4, -2}),
+        ("jaccard_join", {-8, -7, -6, -5, -3, -1}, {-4, -2}),
+        ("mixing", set(range(-8, 0)), set()),
+    ],
+)
+def test_each_filter_treats_odd_rows_as_it_says(
+    spark, sample, odd, name, surely_kept, surely_dropped
+):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, odd, sample)
+    assert kept.dtypes == odd.dtypes
+    rows = by_id(kept, "text", "kept")
+    assert rows.items() <= by_id(odd.distinct(), "text", "kept").items()
+    assert surely_kept <= rows.keys() and not rows.keys() & {None, *surely_dropped}
+
+
+def test_packing_takes_every_odd_row(spark, sample, odd):
+    pieces = corpus_pipeline.pack_sequences(spark, odd, sample).collect()
+    given = Counter(row.doc_id for row in odd.select("doc_id").collect())
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == given
+    assert {piece.length for piece in pieces if piece.doc_id in (-8, -7)} == {1}
+
+
 def test_empty_tables_give_no_sequences(spark, sample, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{sample}/{name}")[:0], tmp_path / name)
