@@ -17,7 +17,12 @@ from chandlery.sources.scratch import materialize
 
 FACETS = ("year", "month", "channel", "category")
 
-_BREAKDOWNS = {"total": "'all'", "month": "year_month", "channel": "channel", "category": "category"}
+_BREAKDOWNS = {
+    "total": "'all'",
+    "month": "year_month",
+    "channel": "channel",
+    "category": "category",
+}
 # Every customer in the dimension has an e-mail flag, and only a known product has a category.
 _RANKINGS = {
     "top_product": only_if("category IS NOT NULL", "product_id"),
@@ -33,8 +38,8 @@ def executive_page(frame: DataFrame, selection: Selection, length: int = 10) ->
     products and customers with the most revenue. One pass over the sales serves them all.
     """
     groups = [
-        *({"section": literal(name), "label": by, "id": "NULL"} for name, by in _BREAKDOWNS.items()),
-        *({"section": literal(name), "label": "NULL", "id": by} for name, by in _RANKINGS.items()),
+        *({"section": literal(key), "label": by, "id": "NULL"} for key, by in _BREAKDOWNS.items()),
+        *({"section": literal(key), "label": "NULL", "id": by} for key, by in _RANKINGS.items()),
     ]
     sales = filtered_rows(frame, selection, FACETS)
     members = sales.selectExpr(one_row_each(groups), "1 AS one", "net", "profit")
@@ -85,7 +90,7 @@ class DashboardSession:
         return self.spark.table(self.view)
 
     def answer(self, selection: Selection, length: int = 10) -> DataFrame:
-        """The `executive_page` as of now. It is stored, so it outlasts the load that it came from."""
+        """The `executive_page` as of now, stored so that it outlasts the load it came from."""
         return materialize(executive_page(self.frame(), selection, length))
 
     def close(self) -> None:

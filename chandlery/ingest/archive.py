@@ -50,6 +50,7 @@ def ledger(archive: PlainFiles, stored: Mapping[Table, DataFrame]) -> DataFrame:
         refused.selectExpr(*DELIVERY_ORDER, "'quarantined' AS outcome"),
         bare.selectExpr("file_id", "if(status = 'loaded', 'empty', 'failed') AS outcome"),
     ]
-    return lookup(union_all(outcomes), archive.rows.select("file_id", "path"), "file_id").selectExpr(
+    paths = archive.rows.select("file_id", "path")
+    return lookup(union_all(outcomes), paths, "file_id").selectExpr(
         "path", "coalesce(record_no, 0) AS position", "outcome", "record_id", "detail"
     )

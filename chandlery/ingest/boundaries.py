@@ -71,7 +71,8 @@ class CsvRecords:
         ends = np.flatnonzero(units == line_feed)
         if self.multiline:
             runs, _ = _odd_runs(units == self._code(self.quote))
-            before = np.where(runs > 0, units[runs - 1], line_feed if previous is None else previous)
+            previous = line_feed if previous is None else previous
+            before = np.where(runs > 0, units[runs - 1], previous)
             can_open = (before == line_feed) | (before == self._code(self.separator))
             flips = np.cumsum(can_open) + quoted
             settled = np.maximum.accumulate(np.where(can_open, 0, flips))

@@ -91,12 +91,12 @@ class PlainFiles(Deliveries):
         return cls._registered(root, "regexp_extract(path, '^([^/]*)/')", absent, lake)
 
     @classmethod
-    def _registered(cls, root: str, dataset: str, absent: Sequence[str], lake: Lake) -> "PlainFiles":
+    def _registered(cls, root: str, dataset: str, absent: list[str], lake: Lake) -> "PlainFiles":
         root, now = files.qualified(lake.spark, root), time.time_ns() // 1_000_000
         found = list_files(lake.spark, root, _IS_DELIVERY)
         found = found.selectExpr("*", f"{dataset} AS dataset", "'' AS content")
         if absent:
-            gaps = ({"dataset": name, "path": name, "size": 0, "modified_ms": now} for name in absent)
+            gaps = (dict(dataset=name, path=name, size=0, modified_ms=now) for name in absent)
             found = union_all([found, constant_rows(lake.spark, gaps)])
         in_full = f"{literal(root)} || '/' || path AS path"
         found = register_files(lake, found.selectExpr("* EXCEPT (path)", "path AS below", in_full))

@@ -138,5 +138,5 @@ def load_spreadsheets(
     `exceptions` gives other options for the paths in which a regular expression is found.
     """
     form = CsvFormat(separator, quote, encoding, decimal_mark, thousands_mark, multiline)
-    others = [(pattern, replace(form, **options)) for pattern, options in (exceptions or {}).items()]
+    others = [(pattern, replace(form, **own)) for pattern, own in (exceptions or {}).items()]
     return load_sheets(source, Lake(spark, target), form, others)

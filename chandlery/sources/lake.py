@@ -196,8 +196,9 @@ class Lake:
         """The same folders, with each whole write taken apart into its partitions."""
         for folder in folders:
             if table.partition_by and "/" not in folder:
-                path, depth = f"{self._home(table)}/{folder}", len(table.partition_by)
-                yield from (f"{folder}/{name}" for name in files.subfolders(self.spark, path, depth))
+                path = f"{self._home(table)}/{folder}"
+                for name in files.subfolders(self.spark, path, len(table.partition_by)):
+                    yield f"{folder}/{name}"
             else:
                 yield folder
 

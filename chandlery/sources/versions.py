@@ -57,7 +57,7 @@ class History:
         if not self._exists(version.number):
             # A folder cannot be renamed over another, so of two writers at most one succeeds.
             pending = f"{self.folder}/_{uuid.uuid4().hex}"
-            files.write_text(self.spark, f"{pending}/{_LIST}", json.dumps(version.folders, indent=1))
+            files.write_text(self.spark, f"{pending}/{_LIST}", json.dumps(version.folders))
             files.rename(self.spark, pending, f"{self.folder}/{version.number}")
         if self.version(version.number) != version:
             raise ConcurrentWrite(f"another job has published version {version.number}")

@@ -1,12 +1,14 @@
 """What the layout of the stored facts spares: rows that are not read, and shuffles not made."""
 
 import re
+import shutil
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from chandlery.functions import named
 from chandlery.incremental.bulk import SALES, BulkSales
 from chandlery.ingest import feeds
 from chandlery.layers.jobs import gold_fact_sales
@@ -39,7 +41,7 @@ def stored(spark, tmp_path_factory):
     """A warehouse that also holds a gold fact, with row groups as numerous as a large one's."""
     source = write_source(tmp_path_factory.mktemp("many"))
     given = Lake(spark, source)
-    sales = spark.range(N_SALES).selectExpr("id", *(f"{sql} AS {name}" for name, sql in SALE.items()))
+    sales = spark.range(N_SALES).select("id", *named(**SALE))
     ids = spark.range(20_000)
     contents = {
         tables.BRONZE_SALES: (sales, "id, id, customer, product, 1, 10, day, NULL"),
@@ -49,7 +51,8 @@ def stored(spark, tmp_path_factory):
     }
     for table, (rows, values) in contents.items():
         typed = zip(values.split(", "), table.columns.items(), strict=True)
-        given.write(table, rows.selectExpr(*(f"{v}::{kind} AS {name}" for v, (name, kind) in typed)))
+        columns = (f"({value})::{kind} AS {name}" for value, (name, kind) in typed)
+        given.write(table, rows.selectExpr(*columns))
 
     warehouse = Warehouse(spark, source, str(tmp_path_factory.mktemp("stored")))
     with pytest.MonkeyPatch.context() as patch:
@@ -81,7 +84,7 @@ def test_a_lookup_leaves_most_of_a_fact_unread(stored, open_fact):
     for sought, fits, share in cases:
         found = fact.find(sought)
         assert 0 < rows_scanned(found) < share * N_SALES, sought
-        assert rows_of(found, "order_id") == sorted((row["order_id"],) for row in whole if fits(row))
+        assert rows_of(found, "order_id") == sorted((r["order_id"],) for r in whole if fits(r))
 
 
 @pytest.mark.parametrize("open_fact", [StoredFact.gold, StoredFact.warehouse])
@@ -90,7 +93,7 @@ def test_conditions_combine_and_ids_match_exactly(stored, open_fact):
     period = {"first_day": date(2024, 2, 23), "last_day": date(2024, 3, 1)}
     in_period = [n for n in range(0, N_SALES, 3) if (n % 7, n % 23) in ((1, 22), (2, 0))]
     assert fact.find(Sought(**period, customer="0", status="concluida")).count() == len(in_period)
-    for unlike in ({"order": "007"}, {"order": "it's"}, {"channel": "fax"}, {"status": "devolvida"}):
+    for unlike in ({"order": "007"}, {"order": "it's"}, {"channel": "fax"}, {"status": "aberta"}):
         assert fact.find(Sought(**unlike)).isEmpty()
 
 
@@ -139,7 +142,7 @@ def test_a_bulk_load_moves_only_the_delivery_and_adds_each_sale_once(
     leftover = Path(target, f"{SALES.name}.parquet", "_temporary", "0", "task_1_0001_m_000000")
     leftover.mkdir(parents=True)
     stored_file = next(leftover.parents[2].glob("part-*"))
-    leftover.joinpath(stored_file.name.replace("part", "killed")).write_bytes(stored_file.read_bytes())
+    shutil.copyfile(stored_file, leftover / stored_file.name.replace("part", "killed"))
 
     reopened = BulkSales(spark, target, "bulk_after_a_stop")
     reopened.start(Layers(spark, awkward))
