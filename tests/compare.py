@@ -12,11 +12,16 @@ from chandlery.sql_twins import twin_sql
 
 def run_twin(name: str, source: str) -> pa.Table:
     """What the SQL twin of that name returns for the tables in a folder."""
+    return run_sql(twin_sql(name), source)
+
+
+def run_sql(query: str, source: str) -> pa.Table:
+    """What a DuckDB query returns for the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(source).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        return connection.sql(twin_sql(name)).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
