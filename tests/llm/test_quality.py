@@ -8,14 +8,26 @@ import pytest
 from chandlery.llm import jobs
 from chandlery.llm.quality import fit_label_model, judge_quality, keep_good
 from tests.compare import assert_same, run_twin
-from tests.llm.samples import by_id, documents, prose
+from tests.llm.samples import WORDS, by_id, documents, prose
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
-def test_base_signals_equal_plain_sql(spark, sample):
+def recounted(text):
+    words, lines = WORDS.findall(text), list(filter(WORDS.search, text.split("\n")))
+    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    counts = Counter(windows)
+    starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+    repeated = len({at + step for at in starts for step in range(8)})
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    failed = len(words) < 20 or 100 * repeated > 30 * len(words)
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
+
+
+def test_base_signals_equal_plain_sql_and_a_plain_recount(spark, sample, sample_texts):
     found = jobs.quality_verdicts(spark, sample).select("doc_id", *BASE)
     assert_same(found, run_twin("base_quality_signals", sample))
+    assert by_id(found, *BASE) == {n: recounted(text or "") for n, text in sample_texts.items()}
 
 
 def test_base_signals_of_odd_texts(spark):

@@ -40,6 +40,39 @@ def random_network():
     return Network(SMALL, np.random.default_rng(1).normal(size=size))
 
 
+def step_by_step(network, symbols):
+    """The log-likelihood of one text by the textbook equations, a symbol at a time."""
+
+    def log_softmax(logits):
+        return logits - np.log(np.exp(logits).sum())
+
+    state, previous, total = np.zeros(network.shape.hidden), END, 0.0
+    for symbol in symbols:
+        seen = np.split(network.from_input @ np.append(network.embedding[:, previous], 1), 3)
+        recalled = np.split(network.from_state @ state, 3)
+        update, reset = (1 / (1 + np.exp(-seen[n] - recalled[n])) for n in (0, 1))
+        state = update * state + (1 - update) * np.tanh(seen[2] + reset * recalled[2])
+        group, slot = divmod(symbol, network.shape.class_size)
+        total += log_softmax(network.to_class @ np.append(state, 1))[group]
+        total += log_softmax(network.to_symbol[group] @ np.append(state, 1))[slot]
+        previous = symbol
+    return total
+
+
+def test_scores_are_those_of_the_trained_network_run_step_by_step(spark, monkeypatch):
+    def keeping(*arguments):
+        trained.append(train(*arguments))
+        return trained[-1]
+
+    trained, train, chance = [], scoring._train, random.Random(4)
+    monkeypatch.setattr(scoring, "_train", keeping)
+    texts = {n: " ".join(chance.choices("abcde", [16, 8, 4, 2, 1], k=7 * n)) for n in range(20)}
+    found = by_id(scoring.score_documents(documents(spark, texts), shape=SMALL), "score")
+    for n, text in texts.items():
+        symbols = [*(" abcde".index(word) for word in text.split()), END]
+        assert found[n] == pytest.approx(step_by_step(*trained, symbols) / math.log(10), rel=1e-4)
+
+
 def test_gradients_equal_finite_differences():
     network, chance = random_network(), np.random.default_rng(2)
     inputs, targets = chance.integers(0, SMALL.symbols, (2, 6, 5))
@@ -65,8 +98,7 @@ def test_windows_and_lanes_give_the_likelihood_of_one_unbroken_pass():
     network, chance = random_network(), np.random.default_rng(3)
     lengths = [0, 700, *chance.integers(0, 9, 900)]
     texts = [np.append(chance.integers(1, SMALL.symbols, n), END) for n in lengths]
-    blank = np.zeros((SMALL.hidden, 1))
-    expected = [network.run(np.roll(t, 1)[:, None], t[:, None], blank)[0].sum() for t in texts]
+    expected = [step_by_step(network, text) for text in texts]
     bounds = np.cumsum([0, *map(len, texts)])
     assert network.log_likelihoods(np.concatenate(texts), bounds) == pytest.approx(expected)
 
