@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chandlery.functions import named
 from chandlery.incremental.merge import unseen_sales
-from chandlery.operators.joins import lookup
+from chandlery.operators.joins import having_keys, lookup
 from chandlery.recommend import pairs
 from chandlery.recommend.pairs import PAIR
 from chandlery.recommend.purchases import PURCHASE
@@ -14,7 +14,12 @@ from chandlery.sources.scratch import materialize
 from chandlery.sources.tables import Table
 
 COUNTED_SALES = Table("basket_sales", dict.fromkeys(["sale_id", *PURCHASE], "bigint"))
-PURCHASES = Table("basket_purchases", dict.fromkeys(PURCHASE, "bigint"))
+PURCHASES = Table(
+    "basket_purchases",
+    dict.fromkeys(PURCHASE, "bigint"),
+    cluster_by=tuple(PURCHASE),
+    indexed=tuple(PURCHASE),
+)
 PAIR_COUNTS = Table(
     "basket_pair_counts", dict.fromkeys([*PAIR, "customers_before", "customers_after"], "bigint")
 )
@@ -25,6 +30,7 @@ class PairCounts:
 
     Each load is a numbered batch that holds only the pairs which gained. Its counts are written
     last, so a stopped load is redone under the same number. Each minimum has a store of its own.
+    Purchases are indexed both ways, so a small load fetches only those that it concerns.
     """
 
     def __init__(self, lake: Lake, min_customers: int = 2, block: int = pairs.BLOCK):
@@ -53,14 +59,15 @@ class PairCounts:
             return
         self.sale_ids.merge(load)
         old = self.purchases.read(before=load)
-        owned = _sharing(old, sales, "customer_id")
+        owned = materialize(having_keys(old, "customer_id", sales))
         fresh = self.purchases.write(load, _purchases(sales).join(owned, PURCHASE, "left_anti"))
 
         # A pair that gains lies in a basket that grew, and all its buyers own a fresh product.
-        known = old.selectExpr("*", "false AS fresh").union(fresh.selectExpr("*", "true"))
-        grown, owners = _sharing(known, fresh, "customer_id"), _sharing(known, fresh, "product_id")
-        concerned = _sharing(_sharing(known, grown, "product_id"), owners, "customer_id")
-        self._store_gains(load, materialize(concerned))
+        grown = fresh.unionByName(_sharing(owned, fresh, "customer_id"))
+        owners = materialize(fresh.unionByName(having_keys(old, "product_id", fresh)))
+        concerned = _sharing(having_keys(old, "customer_id", owners), grown, "product_id")
+        known = concerned.selectExpr(*PURCHASE, "false AS fresh")
+        self._store_gains(load, materialize(known.union(fresh.selectExpr(*PURCHASE, "true"))))
 
     def current(self) -> DataFrame:
         """Every stored pair with its `common_customers`, just as a full recount gives them."""

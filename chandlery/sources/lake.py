@@ -247,7 +247,7 @@ class BatchTable:
 
     def write(self, number: int, rows: DataFrame, **options: str | int) -> DataFrame:
         """Store a batch and return its stored rows."""
-        declared = rows.selectExpr(*self.table.columns)
+        declared = layout.in_ranges(rows.selectExpr(*self.table.columns), self.table)
         _save(declared, self.table, self._folder(number), "overwrite", **options)
         return self.batch(number)
 
