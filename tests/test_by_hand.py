@@ -11,11 +11,18 @@ from functools import partial
 import pytest
 
 from chandlery.forecasting.jobs import seasonal_decomposition
-from chandlery.quality.jobs import CLEANING_REJECTS, cleaning_rejects
+from chandlery.layers.jobs import gold_fact_sales, sale_lineage
+from chandlery.quality.jobs import (
+    CLEANING_REJECTS,
+    cleaning_rejects,
+    cleaning_steps,
+    constraint_audit,
+)
 from chandlery.registry import all_jobs
 from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
-from tests.compare import rows_of
+from tests.awkward import awkward_tables
+from tests.compare import assert_same, rows_of, run_twin
 from tests.tables import history, sales, write_source
 
 _ = None
@@ -364,3 +371,69 @@ def test_a_straight_line_with_a_december_peak_splits_exactly(spark, make_source)
     assert [row[1:] for row in parts] == [
         (10 * n + 1 if 6 <= n < 18 else None, 11 if n % 12 == 11 else -1) for n in range(24)
     ]
+
+
+def test_each_cleaning_step_counts_what_it_drops(spark, make_source):
+    assert rows_of(cleaning_steps(spark, make_source(**SHOP))) == [
+        ("bronze_costs", 1, "repeated_key", 3, 3),
+        ("bronze_customers", 1, "repeated_key", 3, 3),
+        ("bronze_products", 1, "repeated_key", 5, 4),
+        ("bronze_sales", 1, "unreadable_date", 10, 9),
+        ("bronze_sales", 2, "repeated_key", 9, 8),
+    ]
+
+
+def test_each_constraint_counts_its_own_violations(spark, make_source):
+    source = make_source(
+        erp_customers=[*SHOP["erp_customers"][:2], *[("Z", "", _, _, _, _, _, _)] * 3],
+        erp_products=[
+            ("A", "é" * 150, "Velas", _, _, _, _, _, "S", _, _),
+            ("B", "é" * 151, _, _, _, _, _, _, "S", _, _),
+            ("C", _, _, _, _, _, _, _, _, _, _),
+        ],
+        erp_order_lines=[
+            ("1", "2024-12-31", "Z", "A", 1, Decimal(1), _, _, ""),
+            ("1", "2025-01-01", "x", _, _, Decimal(1), _, _, _),
+            ("2", "ontem", _, "D", _, _, _, _, "concluida"),
+            ("3", _, "x", "A", _, Decimal(1), _, _, "concluida"),
+        ],
+    )
+    failed = constraint_audit(spark, source).where("NOT passed")
+    assert rows_of(failed, "column_name", "rule", "n_rows", "n_violations") == [
+        ("categoria", "not_null", 3, 2),
+        ("data_venda", "reference", 4, 2),
+        ("id_cliente", "reference", 4, 2),
+        ("id_cliente", "unique", 5, 2),
+        ("id_produto", "reference", 4, 1),
+        ("nome_completo", "not_null", 5, 1),
+        ("nome_produto", "length", 3, 1),
+        ("nome_produto", "not_null", 3, 1),
+        ("preco_unitario", "not_null", 4, 1),
+        ("quantidade", "not_null", 4, 3),
+        ("sku", "unique", 3, 1),
+        ("status_venda", "not_null", 4, 1),
+    ]
+
+
+def test_a_sale_is_traced_to_its_first_records_and_latest_usable_price(spark, make_source):
+    traced = sale_lineage(spark, make_source(**SHOP)).where("sale_id IN (1, 4, 6, 7)")
+    assert rows_of(traced.drop("channel", "net", "raw_total")) == [
+        (1, 102, 1, "2023-12-04", 1, "Vila/SC", 1, 1, 1, 20.0),
+        (4, 51, 4, "2024-03-04", 2, "SP, Vila", 3, 2, 1, 10.0),
+        (6, _, 6, "2024-07-03", _, _, 4, 3, _, _),
+        (7, _, 7, "2024-07-01", _, _, _, _, _, _),
+    ]
+
+
+def test_the_traced_records_alone_give_the_same_fact(spark, awkward, make_source):
+    traced, rows = sale_lineage(spark, awkward).toArrow().to_pydict(), awkward_tables()
+    for name in ("sale", "customer", "product"):
+        named = set(traced[f"{name}_row_no"])
+        rows[f"bronze_{name}s"] = [row for row in rows[f"bronze_{name}s"] if row[0] in named]
+    entries = dict(zip(traced["cost_row_no"], traced["cost_entry_no"]))
+    rows["bronze_costs"] = [
+        (number, *record, [prices[entries[number] - 1]])
+        for number, *record, prices in rows["bronze_costs"]
+        if entries.get(number)
+    ]
+    assert_same(gold_fact_sales(spark, make_source(**rows)), run_twin("gold_fact_sales", awkward))
