@@ -37,6 +37,9 @@ def halves(make_source):
 def test_sales_load_the_same_in_parts_twice_and_after_a_stop(spark, awkward, halves, target):
     with stopped_at(Lake, "append", after=True):
         jobs.incremental_sales_load(spark, halves[0], target)
+    assert Lake(spark, target).read(tables.FACT_SALES).where("file_id IS NOT NULL").isEmpty()
+    with stopped_at(History, "publish", after=True):
+        jobs.incremental_sales_load(spark, halves[0], target)
     jobs.incremental_sales_load(spark, halves[1], target)
     result = jobs.incremental_sales_load(spark, awkward, target)
     assert_same(result, run_twin("incremental_sales_load", awkward))
@@ -90,6 +93,7 @@ def test_customer_updates_apply_in_any_order(spark, make_source, target):
     jobs.customer_upsert(spark, source(early), target)
     with stopped_at(History, "publish"):
         jobs.customer_upsert(spark, source(late), target)
+    assert rows_of(jobs.customer_upsert(spark, source(late), target)) == expected
     assert rows_of(jobs.customer_upsert(spark, source(early), target)) == expected
 
 
