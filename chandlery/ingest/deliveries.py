@@ -7,7 +7,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from chandlery.functions import literal, literals
+from chandlery.functions import computed, literal, literals
 from chandlery.functions.text import matches
 from chandlery.ingest.boundaries import Syntax
 from chandlery.ingest.register import register_files
@@ -27,6 +27,7 @@ _TABLE = matches("path", r"^[^/]+\.parquet\z")
 _CHECKSUM = matches("path", r"(^|/)\.[^/]+\.crc\z")
 _MARKER = f"size = 0 AND substring_index(path, '/', -1) = '{files.SUCCESS}'"
 _IS_DELIVERY = f"NOT {_TABLE} AND (is_folder OR NOT ({_CHECKSUM} OR {_MARKER}))"
+_LAKE_FOLDERS = ("bronze", "deliveries", "loads", "reports", "versions")
 
 
 @dataclass(frozen=True)
@@ -93,13 +94,16 @@ class PlainFiles(Deliveries):
     @classmethod
     def _registered(cls, root: str, dataset: str, absent: list[str], lake: Lake) -> "PlainFiles":
         root, now = files.qualified(lake.spark, root), time.time_ns() // 1_000_000
-        found = list_files(lake.spark, root, _IS_DELIVERY)
+        in_full = f"{literal(root)} || '/' || path"
+        # The lake may lie among the deliveries, or in the very same folder.
+        home = files.qualified(lake.spark, lake.root)
+        own = literals([home, *(f"{home}/{name}" for name in _LAKE_FOLDERS)])
+        found = list_files(lake.spark, root, f"{_IS_DELIVERY} AND {in_full} NOT IN ({own})")
         found = found.selectExpr("*", f"{dataset} AS dataset", "'' AS content")
         if absent:
             gaps = (dict(dataset=name, path=name, size=0, modified_ms=now) for name in absent)
             found = union_all([found, constant_rows(lake.spark, gaps)])
-        in_full = f"{literal(root)} || '/' || path AS path"
-        found = register_files(lake, found.selectExpr("* EXCEPT (path)", "path AS below", in_full))
+        found = register_files(lake, found.withColumns(computed(below="path", path=in_full)))
         dated = found.selectExpr("*", "timestamp_millis(modified_ms) AS dropped_at")
         return cls(materialize(dated.selectExpr(*FILE, "below AS path", "size", "content")), root)
 

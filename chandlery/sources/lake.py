@@ -147,6 +147,8 @@ class Lake:
 
         In a versioned table they may be `replacing` partitions, each given by its whole numbers.
         """
+        if replacing and not table.versioned:
+            raise ValueError(f"{table.name} is not versioned, so it can only be replaced whole")
         rows = layout.in_ranges(rows, table)
         if not table.versioned:
             _save(rows, table, self.path(table), "append", **own_attempt())

@@ -85,6 +85,14 @@ def test_an_archive_is_accounted_for_once_and_left_unchanged(spark, tmp_path, ta
     assert {path: path.stat().st_mtime_ns for path in root.rglob("*")} == before
 
 
+@pytest.mark.parametrize("target", ["", "lake"])
+def test_a_lake_among_its_deliveries_is_not_taken_for_one(spark, tmp_path, target):
+    drop(tmp_path, "sales/a.csv", SALES_HEADER, 1)
+    for _ in range(2):
+        ledger = jobs.load_archive(spark, str(tmp_path), str(tmp_path / target))
+    assert rows_of(ledger, "path", "outcome") == [("sales/a.csv", "empty")]
+
+
 def test_a_large_array_is_read_in_pieces_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(splitting, "BLOCK_BYTES", 1 << 20)
     drop(tmp_path, "large.json", json.dumps([{"code": n} for n in range(400_000)]), 1)
