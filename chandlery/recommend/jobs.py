@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.analytics.customers import customer_frequency
 from chandlery.layers.model import Layers
-from chandlery.recommend import baskets, collaborative, kits, popularity, profiles, related
+from chandlery.recommend import (
+    baskets,
+    collaborative,
+    kits,
+    popularity,
+    profiles,
+    related,
+    resellers,
+)
 from chandlery.recommend.purchases import Purchases
 from chandlery.recommend.similar import NeighbourSearch
 from chandlery.session import concurrently
@@ -83,6 +91,17 @@ def basket_pairs(spark: SparkSession, source: str, min_customers: int = 2) -> Da
     return baskets.basket_pairs(layers.sales, layers.catalogue, min_customers)
 
 
+def reseller_pairs(
+    spark: SparkSession,
+    source: str,
+    min_products: int = resellers.RESELLER_PRODUCTS,
+    min_resellers: int = 2,
+) -> DataFrame:
+    """Find the pairs of products that resellers stock together, for wholesale packs."""
+    purchases = Purchases(Layers(spark, source).sales).rows()
+    return resellers.reseller_pairs(purchases, min_products, min_resellers)
+
+
 def cooccurrence_matrix(
     spark: SparkSession, source: str, size: int = 10, wide: bool = False
 ) -> DataFrame:
