@@ -39,13 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     steps skip columns and tells Spark their true size when it chooses a join. Nothing reads the
     shuffles behind them again, so Spark frees that disk space at once.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
-    with switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
-        rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
-    _short_lived.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, fresh_folder(rows.sparkSession, "scratch"))
 
 
 def materialize_narrow(rows: DataFrame) -> DataFrame:
@@ -53,10 +47,23 @@ def materialize_narrow(rows: DataFrame) -> DataFrame:
 
     Those are sized for the wide tables, and would make many tiny files. Every core stays busy.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_files = max(partitions // 16, 2 * spark.sparkContext.defaultParallelism)
-    return materialize(rows.coalesce(n_files))
+    return materialize(_in_few_files(rows))
+
+
+class LatestPass:
+    """The state of an iteration. However long that runs, at most two passes take up space."""
+
+    def __init__(self):
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`materialize_narrow` a pass, and remove the one before; nothing may read that again."""
+        path = fresh_folder(rows.sparkSession, "scratch")
+        stored = _store(_in_few_files(rows), path)
+        if self._path:
+            files.remove_scratch(rows.sparkSession, self._path)
+        self._path = path
+        return stored
 
 
 def stored_bytes(materialized: DataFrame) -> int:
@@ -80,3 +87,18 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         _short_lived.reset(token)
         for path in made:
             files.remove_scratch(spark, path)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
+        rows.write.parquet(path)
+    files.remove_at_exit(spark, path)
+    _short_lived.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(partitions // 16, 2 * spark.sparkContext.defaultParallelism))
