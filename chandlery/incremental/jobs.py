@@ -4,8 +4,9 @@ A table that `target` does not hold yet is first built from the bronze tables in
 run keeps its files' records and its quarantine in a folder of its own under `deliveries`.
 """
 
+import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.analytics.dashboard import DashboardSession
 from chandlery.analytics.facets import Selection
-from chandlery.incremental import merge, tables
+from chandlery.functions import computed, named
+from chandlery.incremental import audit, compaction, merge, tables
 from chandlery.incremental.bulk import BulkSales
 from chandlery.incremental.changes import star_changes
 from chandlery.incremental.pair_counts import PairCounts
@@ -28,7 +30,10 @@ from chandlery.sources.catalog import buckets_for
 from chandlery.sources.lake import Lake
 from chandlery.sources.tables import BRONZE_SALES, STATE_NAMES, Table
 
+log = logging.getLogger(__name__)
+
 UNDATED_SALES = Table("undated_sales")
+REFRESH_AUDIT = Table("refresh_audit")
 
 # How the board usually goes through the dashboard: everything, the last year, then one line of it.
 BOARD_TOUR = (
@@ -51,15 +56,20 @@ def _receive(lake: Lake, source: str, feed: feeds.Feed) -> DataFrame:
     return records
 
 
-def _refresh(lake: Lake, source: str, exchange_rate: Decimal) -> None:
-    layers, delivery = Layers(lake.spark, source), _this_run(lake)
+def _receive_all(lake: Lake, source: str) -> Mapping[Table, DataFrame]:
+    delivery = _this_run(lake)
     delivered, _ = concurrently(
         lake.spark,
         lambda: ingest_all(source, delivery, register=lake),
-        lambda: layers.start(lake, *tables.REFRESHED),
+        lambda: Layers(lake.spark, source).start(lake, *tables.REFRESHED),
     )
     delivery.write(UNDATED_SALES, silver.undated_sales(delivered[feeds.SALES.table]))
-    merge.refresh_star(lake, delivered, layers.lake.read(STATE_NAMES), exchange_rate)
+    return delivered
+
+
+def _refresh(lake: Lake, source: str, exchange_rate: Decimal) -> None:
+    states = Lake(lake.spark, source).read(STATE_NAMES)
+    merge.refresh_star(lake, _receive_all(lake, source), states, exchange_rate)
 
 
 def incremental_gold_refresh(
@@ -97,6 +107,30 @@ def gold_publish(
     return star_changes(after if is_first else before, after)
 
 
+def audited_gold_refresh(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    limits: Mapping[str, float] | None = None,
+    exchange_rate: Decimal = silver.EXCHANGE_RATE,
+) -> DataFrame:
+    """Refresh the star out of sight, publish it only if it passes its checks, and list them.
+
+    `limits` replace the percentages that checks tolerate, by name. After a refusal readers keep
+    the published star, and the next run tries the same deliveries again.
+    """
+    lake, checks = Lake(spark, target), audit.checks_with(limits or {})
+    delivered, states = _receive_all(lake, source), Lake(spark, source).read(STATE_NAMES)
+    with lake.draft() as draft:
+        published = lake.as_of(draft.version.number - 1)
+        merge.refresh_star(draft, delivered, states, exchange_rate)
+        report = _this_run(lake).write(REFRESH_AUDIT, audit.audit_refresh(published, draft, checks))
+        if failed := [row.check_name for row in report.where("NOT passed").collect()]:
+            log.warning("the refresh of %s is refused: %s", lake.root, ", ".join(failed))
+            draft.discard()
+    return report
+
+
 def dashboard_session(
     spark: SparkSession,
     source: str,
@@ -128,6 +162,23 @@ def incremental_sales_load(
     return lake.read(tables.FACT_SALES).select(*SALE_SUMMARY, "file_id")
 
 
+def gold_compaction(
+    spark: SparkSession, source: str, target: str | None = None, max_writes: int = 1
+) -> DataFrame:
+    """The weekly load: add delivered sales, sort scattered months anew, and list every month.
+
+    A month is scattered once its sales lie in more than `max_writes` writes.
+    """
+    lake = Lake(spark, target)
+    incremental_sales_load(spark, source, lake.root)
+    compacted = compaction.compact(lake, tables.FACT_SALES, max_writes)
+    totals = named(n_sales="count(*)", n_delivered="count(file_id)", net="sum(net)")
+    months = lake.read(tables.FACT_SALES).groupBy("year", "month").agg(*totals)
+    return months.withColumns(
+        computed(compacted=compaction.in_partitions(tables.FACT_SALES, compacted))
+    )
+
+
 def bulk_sales_load(
     spark: SparkSession,
     source: str,

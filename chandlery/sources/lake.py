@@ -7,6 +7,7 @@ A plain table lies at `<name>.parquet` and is replaced in place. A versioned one
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -70,14 +71,14 @@ class Lake:
         return Lake(self.spark, self.root, Version(version.number, dict(version.folders)))
 
     @contextmanager
-    def draft(self) -> Iterator["Lake"]:
+    def draft(self) -> Iterator["Draft"]:
         """A lake whose changes to versioned tables are published together when the block ends.
 
         Until then only the draft sees them. If the block fails or changes nothing, or the job is
         stopped, the published version stays as it is.
         """
         start = self.version
-        draft = _Draft(self.spark, self.root, Version(start.number + 1, dict(start.folders)))
+        draft = Draft(self.spark, self.root, Version(start.number + 1, dict(start.folders)))
         yield draft
         if draft.version.folders != start.folders:
             self.history.publish(draft.version)
@@ -175,6 +176,12 @@ class Lake:
         """The figures that were reported when the table was last written in full."""
         return json.loads(files.read_text(self.spark, self._audit_path(table)))
 
+    def writes_by_partition(self, table: Table) -> Counter[tuple[int, ...]]:
+        """For each partition of a versioned table, in how many separate writes its rows lie."""
+        folders = self._partitions(table, self._folders(table))
+        levels = (folder.split("/")[1:] for folder in folders)
+        return Counter(tuple(int(level.partition("=")[2]) for level in path) for path in levels)
+
     def superseded(self, table: Table, keep: int = 2) -> list[str]:
         """The folders of a versioned table that none of the last `keep` versions uses.
 
@@ -228,13 +235,18 @@ class Lake:
             draft.version.folders[table.name] = [*kept, folder]
 
 
-class _Draft(Lake):
+class Draft(Lake):
     """A lake at the version that is being written."""
 
     @contextmanager
-    def draft(self) -> Iterator[Lake]:
+    def draft(self) -> Iterator["Draft"]:
         yield self
 
+    def discard(self) -> None:
+        """Forget all changes so far. Their files stay unlisted, and `superseded` names them."""
+        self.version.folders.clear()
+        self.version.folders.update(self.history.version(self.version.number - 1).folders)
+
 
 class BatchTable:
     """A table with one folder per numbered batch, so a batch done again replaces its own rows.

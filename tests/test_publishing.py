@@ -1,5 +1,6 @@
 """Versions of the star: who sees what and when, what is written, and the dashboard on top."""
 
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -7,11 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from chandlery.analytics.dashboard import DashboardSession
+from chandlery.functions import computed
 from chandlery.incremental import jobs
+from chandlery.incremental.audit import audit_refresh
 from chandlery.incremental.changes import star_changes
+from chandlery.incremental.compaction import compact
 from chandlery.incremental.tables import REFRESHED
 from chandlery.layers.model import Layers
 from chandlery.layers.tables import DIM_PRODUCTS, FACT_SALES
+from chandlery.operators.reshape import union_all
 from chandlery.sources import files
 from chandlery.sources.lake import Lake
 from chandlery.sources.tables import Table
@@ -131,6 +136,53 @@ def test_a_session_reads_gold_once_and_follows_a_refresh(spark, shop, target):
         DashboardSession(spark, shop).answer({})
 
 
+def test_a_refused_refresh_stays_unseen_and_loses_no_delivery(spark, shop, target):
+    lake = Lake(spark, target)
+    with pytest.raises(ValueError, match="unknown checks"):
+        jobs.audited_gold_refresh(spark, shop, target, limits={"typo": 1})
+
+    # At a mistyped rate the new cost turns one of the four stored sales into a loss.
+    refused = jobs.audited_gold_refresh(spark, shop, target, exchange_rate=Decimal(51))
+    assert rows_of(refused.where("NOT passed")) == [("turned_to_loss", 4, 1, 10, False, False)]
+    assert lake.version.number == 1
+    assert figures(Layers(spark, target)) == (296, [("SP",), ("SP",)], [(51,), (51,)])
+    assert len(lake.superseded(FACT_SALES)) == 3
+
+    accepted = jobs.audited_gold_refresh(spark, shop, target, limits={"turned_to_loss": 0})
+    assert set(rows_of(accepted, "n_sales", "n_failed", "accepted")) == {(1, 0, True), (4, 0, True)}
+    assert rows_of(star_changes(lake.as_of(1), lake.as_of(2))) == CHANGES
+
+
+def test_the_audit_counts_every_kind_of_damage(spark, shop, target):
+    lake = Lake(spark, target)
+    Layers(spark, shop).start(lake, *REFRESHED)
+    before, fact = lake.as_of(), lake.read(FACT_SALES)
+    stray = computed(sale_id="7L", customer_id="8L", product_id="9L", net="-net")
+    damaged = [
+        fact.where("sale_id = 1"),
+        fact.where("sale_id = 2").withColumns(computed(net="-net")),
+        fact.where("sale_id = 3").withColumns(computed(profit="-profit")),
+        fact.where("sale_id = 4").withColumns(stray | computed(cost="nullif(cost, cost)")),
+    ]
+    lake.write(FACT_SALES, union_all(damaged))
+    assert rows_of(audit_refresh(before, lake.as_of()), "n_failed", "passed") == [(1, False)] * 7
+
+
+def test_compaction_rewrites_only_scattered_partitions_and_changes_no_row(spark, target):
+    lake, table = Lake(spark, target), replace(NUMBERS, cluster_by=("id",))
+    for ids in [(7, 2), (1, 4), (5,), (3, 9)]:
+        lake.append(table, numbers(spark, *ids))
+    before = lake.as_of()
+    assert lake.writes_by_partition(table) == {(0,): 2, (1,): 4}
+
+    assert compact(lake, table, max_writes=2) == [(1,)]
+    assert rows_of(lake.read(table)) == rows_of(before.read(table))
+    (written,) = lake.read_apart_from(before, table).inputFiles()
+    assert [row.id for row in spark.read.parquet(written).collect()] == [1, 3, 5, 7, 9]
+    assert compact(lake, table, max_writes=2) == []
+    assert lake.version.number == before.version.number + 1
+
+
 def test_of_two_writers_the_second_is_refused(spark, target):
     lake = Lake(spark, target)
     with pytest.raises(ConcurrentWrite), lake.draft() as slow:
