@@ -9,6 +9,7 @@ from different parts of the corpus and are averaged, in waves that grow eightfol
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ from chandlery.sources.scratch import materialize
 
 # At most so many words of at most so many bytes are broadcast; all others are joined.
 BROADCAST_WORDS, BROADCAST_WORD_BYTES = 1 << 18, 32
-REPLICA_TOKENS = 1 << 22
+REPLICA_TOKENS, MAX_REPLICAS, TREE_FAN_IN = 1 << 22, 4096, 32
 _TEXT_BYTES = 8 << 20
 _FIXED_POINT = 1 << 24
+_WEIGHT_SUMS = "replica int, n long, weights array<long>"
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,7 @@ def score_documents(
     held_out: str = "false",
     shape: Shape = Shape(),
     replica_tokens: int = REPLICA_TOKENS,
+    max_replicas: int = MAX_REPLICAS,
 ) -> DataFrame:
     """Per `doc_id`, the `score`: the model's log10 probability of the whole text.
 
@@ -65,6 +68,9 @@ def score_documents(
     from. Beside the score stand `n_tokens`, `n_known` (those seen in training), `train_tokens`,
     `perplexity`, and `base_score`, from add-one word frequencies alone. Rows without an id are
     left out, rows that share one count once, and other columns are ignored.
+
+    A wave has a replica for every `replica_tokens`, but at most `max_replicas`. Beyond that, each
+    streams through a longer share, so every token is still learnt from.
     """
     if not 4 <= shape.symbols <= 1 << 16:
         raise ValueError(f"a network has from 4 to 65,536 symbols, not {shape.symbols}")
@@ -81,7 +87,7 @@ def score_documents(
     masses[END] = n_ends + 1
     encoded = materialize(_encode(texts, vocabulary))
     network = Network.untrained(shape, masses)
-    network = _train(network, encoded.where("NOT held_out"), total, replica_tokens)
+    network = _train(network, encoded.where("NOT held_out"), total, replica_tokens, max_replicas)
 
     rare = encoded.selectExpr("doc_id", "explode(rare_words) AS word")
     rare_counts = (
@@ -165,7 +171,9 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     )
 
 
-def _train(network: Network, encoded: DataFrame, total: int, replica_tokens: int) -> Network:
+def _train(
+    network: Network, encoded: DataFrame, total: int, replica_tokens: int, max_replicas: int
+) -> Network:
     """Documents draw lots for the waves. The first is one replica's, so that all agree on it."""
     drawn = encoded.selectExpr(
         "doc_id", "symbols", f"pmod(xxhash64(doc_id), {max(total, 1)}) AS lot"
@@ -174,32 +182,65 @@ def _train(network: Network, encoded: DataFrame, total: int, replica_tokens: int
     while done < total:
         share = min(share, total - done)
         part = drawn.where(f"lot >= {done} AND lot < {done + share}")
-        network = _train_replicas(network, part, math.ceil(share / replica_tokens), rate)
+        replicas = min(math.ceil(share / replica_tokens), max_replicas)
+        learnt = _train_replicas(network, part, replicas, rate, 2 * replica_tokens)
+        network = _average(learnt, replicas, network)
         done, share, rate = done + share, 8 * share, max(rate / 2, 0.005)
     return network
 
 
-def _train_replicas(network: Network, part: DataFrame, replicas: int, rate: float) -> Network:
+def _train_replicas(
+    network: Network, part: DataFrame, replicas: int, rate: float, stretch_tokens: int
+) -> DataFrame:
+    """The weights of each replica that has documents, after it has streamed through them all."""
     shape, weights = network.shape, network.weights
 
-    def learn(rows: pa.Table) -> pa.Table:
-        in_order = rows.sort_by([("lot", "ascending"), ("doc_id", "ascending")])
-        stream = arrays.bytes_of(in_order["symbols"].combine_chunks())[0].view(np.uint16)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is None:
+            return
         replica = Network(shape, weights.copy())
-        replica.train(stream, rate)
+        for stream in _stretches(chain([first], batches), stretch_tokens):
+            replica.train(stream, rate)
         # Whole numbers add up to the same in any order.
         rounded = np.rint(replica.weights.astype(np.float64) * _FIXED_POINT).astype(np.int64)
-        return pa.table({"place": np.arange(len(weights)), "weight": rounded})
+        yield pa.record_batch({"replica": first["replica"][:1], "n": [1], "weights": [rounded]})
 
     dealt = part.withColumns(computed(replica=f"pmod(hash(doc_id), {replicas})"))
-    # A replica is little data but much work, so its partition must not be merged with others.
-    spread = dealt.repartition(4 * replicas, "replica").groupBy("replica")
-    learnt = spread.applyInArrow(learn, "place long, weight long")
-    mean = learnt.groupBy("place").agg(*named(weight="sum(weight) / count(*)")).toArrow()
-    if not len(mean):
-        return network
-    averaged = mean.sort_by("place")["weight"].to_numpy() / _FIXED_POINT
-    return Network(shape, averaged.astype(np.float32))
+    in_order = dealt.repartitionById(replicas, "replica").sortWithinPartitions("lot", "doc_id")
+    return in_order.mapInArrow(learn, _WEIGHT_SUMS)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[np.ndarray]:
+    """The symbols of whole documents end to end, about so many at a time."""
+    waiting, size = [], 0
+    for batch in arrays.text_pieces(batches, "symbols", tokens):
+        waiting.append(arrays.bytes_of(batch["symbols"])[0].view(np.uint16))
+        size += len(waiting[-1])
+        if size >= tokens:
+            yield np.concatenate(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
+def _average(sums: DataFrame, replicas: int, start: Network) -> Network:
+    """The mean of the replicas, added up in a tree; `start` if none had documents."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = rows["weights"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).sum(0)
+        n = pc.sum(rows["n"]).as_py()
+        return pa.table({"replica": rows["replica"][:1], "n": [n], "weights": [total]})
+
+    while replicas > 1:
+        branches = sums.withColumns(computed(replica=f"int(replica div {TREE_FAN_IN})"))
+        sums = branches.groupBy("replica").applyInArrow(add, _WEIGHT_SUMS)
+        replicas = math.ceil(replicas / TREE_FAN_IN)
+    root = sums.toArrow()
+    if not len(root):
+        return start
+    mean = root["weights"][0].values.to_numpy() / root["n"][0].as_py() / _FIXED_POINT
+    return Network(start.shape, mean.astype(np.float32))
 
 
 def _symbol_scores(encoded: DataFrame, network: Network, masses: np.ndarray) -> DataFrame:

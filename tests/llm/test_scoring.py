@@ -124,6 +124,26 @@ def test_averaged_replicas_learn_word_order(spark):
     assert found[-1][0] > 0.1 * found[-1][1] > found[-2][0]
 
 
+@pytest.mark.usefixtures("small_batches")
+def test_few_replicas_stream_every_token_and_are_averaged_in_a_tree(spark, monkeypatch):
+    class Tally(Network):
+        """Counts its tokens, and its longest stretch, in place of learning."""
+
+        def train(self, stream, rate):
+            self.weights[0] += len(stream)
+            self.weights[1] = max(self.weights[1], len(stream))
+
+    monkeypatch.setattr(scoring, "Network", Tally)
+    monkeypatch.setattr(scoring, "TREE_FAN_IN", 2)
+    start = Network(SMALL, np.zeros_like(random_network().weights))
+    ten_symbols = "binary(repeat('ab', 10)) AS symbols"
+    part = spark.range(1000).selectExpr("id AS doc_id", "id AS lot", ten_symbols)
+    learnt = scoring._train_replicas(start, part, replicas=5, rate=0.1, stretch_tokens=100)
+    tokens, longest = scoring._average(learnt, 5, start).weights[:2]
+    assert 5 * tokens == 10_000
+    assert 100 <= longest <= 150
+
+
 def test_the_model_beats_word_frequencies_on_held_out_documents(spark, larger_sample):
     held_out = jobs.language_model_scores(spark, larger_sample).where("held_out")
     assert held_out.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.15
