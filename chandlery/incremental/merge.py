@@ -1,7 +1,7 @@
 """Merging delivered sales, customers, products and costs into the stored star.
 
 A merge starts from the delivered keys. It finds the records that outrank the stored ones, then
-the months in which those change a sale, and writes only these months and the new sales, once.
+the files in which those change a sale, and writes only these files' sales and the new ones, once.
 All that it changes is published as one version, and a delivery that is known changes nothing.
 """
 
@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chandlery.functions import computed, literals
+from chandlery.functions import computed
 from chandlery.incremental import tables
 from chandlery.ingest.feeds import COSTS, CUSTOMERS, DELIVERY_ORDER, PRODUCTS, SALES
 from chandlery.layers import gold, silver
@@ -73,14 +73,14 @@ def restate_costs(
         costs = _newer_costs(draft, delivered, exchange_rate)
         if draft.holds(tables.RESTATED_SALES) and costs.isEmpty():
             return
-        fact = draft.read(tables.FACT_SALES)
-        restated = materialize(_repriced(fact, costs))
-        months = _months_of(restated)
-        rewritten = _at_costs(_in_months(fact, months), costs).select(*fact.columns)
+        restated = materialize(_repriced(draft.located(tables.FACT_SALES), costs))
+        places = draft.places_of(tables.FACT_SALES, restated)
+        outdated = draft.read_places(tables.FACT_SALES, places)
+        rewritten = _at_costs(outdated, costs).select(*outdated.columns)
         concurrently(
             lake.spark,
             lambda: _upsert(draft, tables.SILVER_COSTS, "product_id", costs, pending=True),
-            lambda: draft.append(tables.FACT_SALES, rewritten, replacing=months),
+            lambda: draft.rewrite(tables.FACT_SALES, places, rewritten),
             lambda: draft.write(
                 tables.RESTATED_SALES, restated.select(*tables.RESTATED_SALES.columns)
             ),
@@ -98,7 +98,7 @@ def refresh_star(
     Customers and costs that their own loads left pending are carried through as well.
     """
     with lake.draft() as draft:
-        fact = draft.read(tables.FACT_SALES)
+        fact = draft.located(tables.FACT_SALES)
         customers, costs, products, sales = concurrently(
             lake.spark,
             lambda: _newer_customers(draft, delivered[CUSTOMERS.table], states, with_pending=True),
@@ -106,9 +106,11 @@ def refresh_star(
             lambda: _newer_products(draft, delivered[PRODUCTS.table]),
             lambda: materialize(unseen_sales(delivered[SALES.table], fact)),
         )
-        months, _, *product_changes = concurrently(
+        places, _, *product_changes = concurrently(
             lake.spark,
-            lambda: _months_of(union_all([_rerouted(fact, customers), _repriced(fact, costs)])),
+            lambda: draft.places_of(
+                tables.FACT_SALES, union_all([_rerouted(fact, customers), _repriced(fact, costs)])
+            ),
             partial(_upsert, draft, tables.DIM_CUSTOMERS, "customer_id", customers),
             partial(_upsert, draft, tables.SILVER_COSTS, "product_id", costs),
             partial(_upsert, draft, tables.SILVER_PRODUCTS, "product_id", products),
@@ -117,10 +119,11 @@ def refresh_star(
         if any(product_changes):
             final = map(draft.read, (tables.SILVER_PRODUCTS, tables.SILVER_COSTS))
             writes.append(partial(draft.write, tables.DIM_PRODUCTS, gold.dim_products(*final)))
-        if months or not sales.isEmpty():
-            restated = _at_costs(_in_channels(_in_months(fact, months), customers), costs)
-            rows = restated.select(*fact.columns).unionByName(_as_fact_rows(draft, sales))
-            writes.append(partial(draft.append, tables.FACT_SALES, rows, replacing=months))
+        if places or not sales.isEmpty():
+            outdated = draft.read_places(tables.FACT_SALES, places)
+            restated = _at_costs(_in_channels(outdated, customers), costs)
+            rows = restated.select(*outdated.columns).unionByName(_as_fact_rows(draft, sales))
+            writes.append(partial(draft.rewrite, tables.FACT_SALES, places, rows))
         concurrently(lake.spark, *writes)
 
 
@@ -200,13 +203,3 @@ def _repriced(fact: DataFrame, costs: DataFrame) -> DataFrame:
 def _rerouted(fact: DataFrame, customers: DataFrame) -> DataFrame:
     concerned = having_keys(fact, "customer_id", customers)
     return _in_channels(concerned, customers).where("channel <> old_channel")
-
-
-def _months_of(sales: DataFrame) -> list[tuple[int, int]]:
-    """The years and months of some sales; a year has four digits, so they are few."""
-    return [(year, month) for year, month in sales.select("year", "month").distinct().collect()]
-
-
-def _in_months(fact: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
-    numbers = literals(100 * year + month for year, month in months)
-    return fact.where(f"100 * year + month IN ({numbers})" if months else "false")

@@ -29,6 +29,12 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many entries a folder has beside its success marker."""
+    system, location = _locate(spark, folder)
+    return len(system.listStatus(location)) - exists(spark, f"{folder}/{SUCCESS}")
+
+
 def folders_marked(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders directly under `parent` that hold a file called `marker`."""
     system, pattern = _locate(spark, f"{parent}/*/{marker}")

@@ -10,10 +10,11 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from chandlery.functions import named, quoted
+from chandlery.functions import literals, named, quoted
 from chandlery.sources import files, layout
 from chandlery.sources.scratch import fresh_folder
 from chandlery.sources.tables import Table
@@ -22,6 +23,11 @@ from chandlery.sources.versions import History, Version
 log = logging.getLogger(__name__)
 
 AUDIT_FILE = "_audit.json"
+# Every read of a table names its retired files, so beyond this many whole folders are replaced.
+MAX_RETIRED = 20_000
+
+# SQL for the file that a row of a versioned table lies in, as a path below the table's home.
+_STORED_IN = "'written=' || substring_index(_metadata.file_path, '/written=', -1)"
 
 
 def observe(rows: DataFrame, audit: Observation | None, **counts: str) -> DataFrame:
@@ -43,6 +49,11 @@ def _save(rows: DataFrame, table: Table, path: str, mode: str, **options: str |
     writer.parquet(path, mode=mode, partitionBy=table.partition_by)
 
 
+def _may_be_versioned(table: Table) -> bool:
+    """A table that is known only by name may be of either kind."""
+    return table.versioned or not table.columns
+
+
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
     nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
@@ -68,7 +79,7 @@ class Lake:
     def as_of(self, number: int | None = None) -> "Lake":
         """The lake at one version, by default the present one, whatever is published later."""
         version = self.version if number is None else self.history.version(number)
-        return Lake(self.spark, self.root, Version(version.number, dict(version.folders)))
+        return Lake(self.spark, self.root, version.copy(version.number))
 
     @contextmanager
     def draft(self) -> Iterator["Draft"]:
@@ -78,12 +89,17 @@ class Lake:
         stopped, the published version stays as it is.
         """
         start = self.version
-        draft = Draft(self.spark, self.root, Version(start.number + 1, dict(start.folders)))
+        draft = Draft(self.spark, self.root, start.copy(start.number + 1))
         yield draft
         if draft.version.folders != start.folders:
             self.history.publish(draft.version)
             log.info("published version %d of %s", draft.version.number, self.root)
 
+    def restore(self, number: int) -> None:
+        """Undo all that followed a version by publishing it again. No row is read or written."""
+        with self.draft() as draft:
+            draft.reset(number)
+
     def within(self, folder: str) -> "Lake":
         """The lake in a subfolder."""
         return Lake(self.spark, f"{self.root}/{folder}")
@@ -99,7 +115,8 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         """A table's declared columns, or all that its files hold if it declares none."""
-        return self._read(table, self._folders(table))
+        lake = self.as_of() if _may_be_versioned(table) else self
+        return lake._read(table, lake._folders(table))
 
     def read_checked(self, table: Table) -> DataFrame:
         """`read`, but raising `SchemaMismatch` where a missing column would pass for nulls."""
@@ -120,9 +137,14 @@ class Lake:
 
     def read_apart_from(self, other: "Lake", table: Table) -> DataFrame:
         """The rows of a versioned table outside the files that it shares with another version."""
-        own, others = self._folders(table), other._folders(table)
-        apart = set(self._partitions(table, own)) - set(self._partitions(table, others))
-        return self._read(table, sorted(apart)) if apart else _no_rows(self.spark, table)
+        own, others = (set(self._partitions(table, lake._folders(table))) for lake in (self, other))
+        only_here = set(other._retired(table)) - set(self._retired(table))
+        apart = (own - others) | {path for path in only_here if dirname(path) in own}
+        return self.read_places(table, sorted(apart))
+
+    def read_places(self, table: Table, places: Sequence[str]) -> DataFrame:
+        """The rows in some files or folders of a versioned table; see `Draft.places_of`."""
+        return self._read(table, places) if places else _no_rows(self.spark, table)
 
     def write(
         self, table: Table, rows: DataFrame, audit: Observation | None = None, **counts: str
@@ -150,21 +172,15 @@ class Lake:
         """
         if replacing and not table.versioned:
             raise ValueError(f"{table.name} is not versioned, so it can only be replaced whole")
-        rows = layout.in_ranges(rows, table)
         if not table.versioned:
-            _save(rows, table, self.path(table), "append", **own_attempt())
+            _save(layout.in_ranges(rows, table), table, self.path(table), "append", **own_attempt())
             return
         pattern = "/".join(f"{name}={{}}" for name in table.partition_by)
         replaced = {pattern.format(*values) for values in replacing}
         with self.draft() as draft:
-            if draft.holds(table) and not draft._folders(table):
-                draft.write(table, draft.read(table))
-            kept = draft._folders(table)
-            if replaced:
-                every = self._partitions(table, kept)
-                kept = [folder for folder in every if folder.partition("/")[2] not in replaced]
-            with draft._destination(table, kept) as path:
-                _save(rows, table, path, "errorifexists")
+            every = self._partitions(table, draft._taken_over(table)) if replaced else ()
+            places = [folder for folder in every if folder.partition("/")[2] in replaced]
+            draft.rewrite(table, places, rows)
 
     def report(self, table: Table, figures: Mapping[str, object]) -> None:
         """Log figures about a stored table and keep them in `_audit.json` beside its files."""
@@ -183,23 +199,29 @@ class Lake:
         return Counter(tuple(int(level.partition("=")[2]) for level in path) for path in levels)
 
     def superseded(self, table: Table, keep: int = 2) -> list[str]:
-        """The folders of a versioned table that none of the last `keep` versions uses.
+        """The folders and files of a versioned table that none of the last `keep` versions uses.
 
         The library deletes none of them. An operator may, while no job is writing to the lake.
         """
         latest, home = self.history.latest_number(), self._home(table)
-        recent = (self.as_of(number) for number in range(max(latest - keep, 0) + 1, latest + 1))
-        used = self._partitions(table, {name for lake in recent for name in lake._folders(table)})
-        written = self._partitions(table, files.subfolders(self.spark, home, 1))
-        return [f"{home}/{folder}" for folder in sorted(set(written) - set(used))]
+        recent = [self.as_of(number) for number in range(max(latest - keep, 0) + 1, latest + 1)]
+        unused = set(self._partitions(table, files.subfolders(self.spark, home, 1)))
+        unused.update(path for lake in recent for path in lake._retired(table))
+        for lake in recent:
+            used = set(self._partitions(table, lake._folders(table)))
+            inside = {path for path in unused if dirname(path) in used}
+            unused -= used | inside.difference(lake._retired(table))
+        return [f"{home}/{place}" for place in sorted(unused)]
 
     def _home(self, table: Table) -> str:
         return f"{self.root}/versions/{table.name}"
 
     def _folders(self, table: Table) -> list[str]:
-        """The published folders of a table, below its home. One known only by name may have any."""
-        may_have_some = table.versioned or not table.columns
-        return self.version.folders.get(table.name, []) if may_have_some else []
+        """The published folders of a table, below its home."""
+        return self.version.folders.get(table.name, []) if _may_be_versioned(table) else []
+
+    def _retired(self, table: Table) -> list[str]:
+        return self.version.retired.get(table.name, [])
 
     def _partitions(self, table: Table, folders: Collection[str]) -> Iterator[str]:
         """The same folders, with each whole write taken apart into its partitions."""
@@ -214,14 +236,17 @@ class Lake:
     def _audit_path(self, table: Table) -> str:
         return f"{self._home(table) if self._folders(table) else self.path(table)}/{AUDIT_FILE}"
 
-    def _read(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def _read(self, table: Table, places: Sequence[str], *added: str) -> DataFrame:
         reader = self.spark.read.schema(table.ddl) if table.columns else self.spark.read
-        if folders:
-            paths = (f"{self._home(table)}/{folder}" for folder in folders)
-            rows = reader.option("basePath", self._home(table)).parquet(*paths).drop("written")
-        else:
+        if not places:
             rows = reader.parquet(self.path(table))
-        return rows.selectExpr(*table.columns) if table.partition_by else rows
+            return rows.selectExpr(*table.columns) if table.partition_by else rows
+        paths = (f"{self._home(table)}/{place}" for place in places)
+        rows = reader.option("basePath", self._home(table)).parquet(*paths)
+        if retired := self._retired(table):
+            # Spark applies this to its list of files, so a retired one is never opened.
+            rows = rows.where(f"{_STORED_IN} NOT IN ({literals(retired)})")
+        return rows.selectExpr(*(table.columns or ["* EXCEPT (written)"]), *added)
 
     @contextmanager
     def _destination(self, table: Table, kept: Sequence[str] = ()) -> Iterator[str]:
@@ -233,6 +258,7 @@ class Lake:
             folder = f"written=v{draft.version.number}-{uuid.uuid4().hex[:12]}"
             yield f"{self._home(table)}/{folder}"
             draft.version.folders[table.name] = [*kept, folder]
+            draft.version.retired.pop(table.name, None)
 
 
 class Draft(Lake):
@@ -244,8 +270,46 @@ class Draft(Lake):
 
     def discard(self) -> None:
         """Forget all changes so far. Their files stay unlisted, and `superseded` names them."""
-        self.version.folders.clear()
-        self.version.folders.update(self.history.version(self.version.number - 1).folders)
+        self.reset(self.version.number - 1)
+
+    def reset(self, number: int) -> None:
+        """Make all versioned tables what they were in a published version."""
+        self._pinned = self.history.version(number).copy(self.version.number)
+
+    def located(self, table: Table) -> DataFrame:
+        """The rows of a versioned table, each with the file that it is `stored_in`."""
+        return self._read(table, self._taken_over(table), f"{_STORED_IN} AS stored_in")
+
+    def places_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The files that hold some `located` rows or, if too many would retire, their folders."""
+        room = max(MAX_RETIRED - len(self._retired(table)), 0)
+        places = rows.select("stored_in").distinct().take(room + 1)
+        if len(places) > room:
+            places = rows.selectExpr("regexp_extract(stored_in, '(.*)/')").distinct().collect()
+        return sorted(place for (place,) in places)
+
+    def rewrite(self, table: Table, places: Collection[str], rows: DataFrame) -> None:
+        """Store rows in a versioned table instead of all that some files or folders of it hold."""
+        kept, gone = self._taken_over(table), {*self._retired(table), *places}
+        if places:
+            hit, home = Counter(map(dirname, gone)), self._home(table)
+
+            def is_left(folder: str) -> bool:
+                n_files = files.count_files(self.spark, f"{home}/{folder}") if hit[folder] else 1
+                return folder not in gone and hit[folder] < n_files
+
+            kept = list(filter(is_left, self._partitions(table, kept)))
+        with self._destination(table, kept) as path:
+            _save(layout.in_ranges(rows, table), table, path, "errorifexists")
+        remaining = set(kept)
+        if retired := sorted(path for path in gone if dirname(path) in remaining):
+            self.version.retired[table.name] = retired
+
+    def _taken_over(self, table: Table) -> list[str]:
+        """The folders of a versioned table, after a plain one of its name has been copied in."""
+        if self.holds(table) and not self._folders(table):
+            self.write(table, self.read(table))
+        return self._folders(table)
 
 
 class BatchTable:

@@ -1,8 +1,9 @@
 """The numbered versions of a lake's published tables.
 
 Rows are written once, to a new folder that is never changed again. A version is a short list of
-the folders that make up each table, and is published by giving that list its number. A reader
-who follows one list sees whole tables that belong together, for as long as they like.
+the folders that make up each table, less any files that later writes have replaced. It is published
+by giving that list its number. A reader who follows one list sees whole tables that belong
+together, for as long as they like.
 """
 
 import json
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from chandlery.sources import files
 
-_LIST = "tables.json"
+_LIST, _RETIRED = "tables.json", "retired.json"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -22,10 +23,18 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """The `folders` of each table, by name. Version 0 is the lake before anything is published."""
+    """The `folders` of each table, by name, and the `retired` files in them that no longer count.
+
+    Version 0 is the lake before anything is published.
+    """
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
+    retired: dict[str, list[str]] = field(default_factory=dict)
+
+    def copy(self, number: int) -> "Version":
+        """The same tables under a number, in lists that can be changed apart from these."""
+        return Version(number, dict(self.folders), dict(self.retired))
 
 
 class History:
@@ -49,8 +58,7 @@ class History:
         number = self.latest_number() if number is None else number
         if number and not self._exists(number):
             raise ValueError(f"version {number} has not been published in {self.folder}")
-        listed = files.read_text(self.spark, f"{self.folder}/{number}/{_LIST}") if number else "{}"
-        return Version(number, json.loads(listed))
+        return Version(number, self._listed(number, _LIST), self._listed(number, _RETIRED))
 
     def publish(self, version: Version) -> None:
         """Make a version the latest in one step, unless its number has been taken meanwhile."""
@@ -58,9 +66,16 @@ class History:
             # A folder cannot be renamed over another, so of two writers at most one succeeds.
             pending = f"{self.folder}/_{uuid.uuid4().hex}"
             files.write_text(self.spark, f"{pending}/{_LIST}", json.dumps(version.folders))
+            if version.retired:
+                files.write_text(self.spark, f"{pending}/{_RETIRED}", json.dumps(version.retired))
             files.rename(self.spark, pending, f"{self.folder}/{version.number}")
         if self.version(version.number) != version:
             raise ConcurrentWrite(f"another job has published version {version.number}")
 
+    def _listed(self, number: int, name: str) -> dict[str, list[str]]:
+        path = f"{self.folder}/{number}/{name}"
+        is_there = number and files.exists(self.spark, path)
+        return json.loads(files.read_text(self.spark, path)) if is_there else {}
+
     def _exists(self, number: int) -> bool:
         return files.exists(self.spark, f"{self.folder}/{number}/{_LIST}")
