@@ -9,7 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.ingest import archive, feeds
+from chandlery.ingest import archive, feeds, sync
 from chandlery.ingest.csv_files import CsvFormat
 from chandlery.ingest.load import ingest_all, ingest_feed, reload_failed
 from chandlery.ingest.spreadsheets import BRAZILIAN, load_sheets
@@ -121,6 +121,13 @@ def load_archive(spark: SparkSession, source: str, target: str | None = None) ->
     return archive.backfill(source, Lake(spark, target))
 
 
+def sync_archive(
+    spark: SparkSession, source: str, target: str | None = None, wave_bytes: int = sync.WAVE_BYTES
+) -> DataFrame:
+    """Load only the new and changed files of an archive, in resumable waves; list every file."""
+    return sync.synchronise(source, Lake(spark, target), wave_bytes)
+
+
 def load_spreadsheets(
     spark: SparkSession,
     source: str,
