@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
@@ -59,6 +59,15 @@ def materialize_narrow(rows: DataFrame) -> DataFrame:
     return materialize(rows.coalesce(n_files))
 
 
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of a job of many steps, and remove what it stored on its way."""
+    with short_lived_scratch(spark):
+        result = materialize(compute())
+        path = _short_lived.get().pop()
+    _short_lived.get([]).append(path)
+    return result
+
+
 def stored_bytes(materialized: DataFrame) -> int:
     """The size of the files behind what `materialize` returned."""
     paths = materialized.inputFiles()
