@@ -22,7 +22,7 @@ from chandlery.llm.signatures import Scheme
 from chandlery.operators.components import connected_components
 from chandlery.operators.joins import lookup
 from chandlery.operators.reshape import spread
-from chandlery.sources.scratch import materialize
+from chandlery.sources.scratch import materialize, materialize_only
 
 BLOCK_BYTES = 2 << 20
 # What a set weighs in a block beside its text, so that the number of sets is bounded too.
@@ -45,11 +45,24 @@ def near_duplicates(
 
     A text that is null or has no words links with nothing. Very long texts are used whole. Rows
     without an id are left out, rows that share one count once, other columns are ignored, and an
-    empty table gives no rows. `block_bytes` sizes the meetings and changes no result.
+    empty table gives no rows. `block_bytes` sizes the meetings and changes no result. Only the
+    result stays in the shared folder; signatures and meetings are removed when it is stored.
     """
     if width < 1:
         raise ValueError(f"a shingle must have at least one word, not {width}")
-    texts = texts_of(documents)
+    group = partial(_groups, texts_of(documents), width, scheme, block_bytes)
+    return materialize_only(documents.sparkSession, group)
+
+
+def drop_near_duplicates(
+    documents: DataFrame, width: int = 5, scheme: Scheme = Scheme()
+) -> DataFrame:
+    """The documents that `near_duplicates` keeps, with all their columns."""
+    copies = near_duplicates(documents, width, scheme).where("NOT kept")
+    return without(identified(documents), copies)
+
+
+def _groups(texts: DataFrame, width: int, scheme: Scheme, block_bytes: int) -> DataFrame:
     sketches = materialize(_sketches(texts, width, scheme))
     members = materialize(_equal_sets(sketches))
     distinct = without(sketches, members.where("doc_id <> set_id")).where("n_shingles > 0")
@@ -72,14 +85,6 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(
-    documents: DataFrame, width: int = 5, scheme: Scheme = Scheme()
-) -> DataFrame:
-    """The documents that `near_duplicates` keeps, with all their columns."""
-    copies = near_duplicates(documents, width, scheme).where("NOT kept")
-    return without(identified(documents), materialize(copies.select("doc_id")))
-
-
 def _sketches(texts: DataFrame, width: int, scheme: Scheme) -> DataFrame:
     """All that is needed of a text until a candidate survives."""
 
