@@ -156,6 +156,13 @@ def verified_documents(spark: SparkSession, source: str, against: str | None = N
     return published.verify(Lake(spark, source).read(DOCUMENTS))
 
 
+def manifest_changes(spark: SparkSession, source: str, since: int | None = None) -> DataFrame:
+    """List the documents changed `since` a version of the manifest in a folder, or by its last."""
+    lake = Lake(spark, source).as_of()
+    earlier = lake.as_of(max(lake.version.number - 1, 1) if since is None else since)
+    return manifest.Manifest.load(earlier).changes_to(manifest.Manifest.load(lake))
+
+
 def benchmark_matches(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """Rank the documents for every benchmark item, to find those that may give it away."""
     lake = Lake(spark, source)

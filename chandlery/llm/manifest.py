@@ -10,7 +10,7 @@ Digests are SHA-256 in lower-case hex, and are hashed as that text.
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -90,6 +90,49 @@ class Manifest:
         """
         return self._proven(self.levels[0])
 
+    def proofs_of(self, keys: DataFrame) -> DataFrame:
+        """The `proofs` of the rows whose key, null included, is listed; only their ways are joined.
+
+        A key counts once however often it is listed, and one that the manifest lacks gives no row.
+        """
+        leaves, fanout = self.levels[0], self.layout.fanout
+        wanted = materialize(keys.select(*named(wanted=quoted(self.layout.key))))
+        is_wanted = leaves["key"].eqNullSafe(wanted["wanted"])
+        ways = [materialize(lookup(leaves, wanted, is_wanted, "left_semi"))]
+        for height, nodes in enumerate(self.levels[1:], 1):
+            above = ways[0].selectExpr("shard", f"position DIV {fanout**height} AS position")
+            ways.append(nodes.join(above.distinct(), ["shard", "position"], "left_semi"))
+        return replace(self, levels=ways).proofs()
+
+    def changes_to(self, newer: "Manifest") -> DataFrame:
+        """Each key that a newer manifest has `added`, `removed` or `altered`, without the datasets.
+
+        `n_added` and `n_removed` count its rows, so a further copy of a row is a change too. The
+        trees are compared from the top, and nothing below a node that both share is shuffled.
+        Nodes after an inserted or removed row differ, though only that row is reported.
+        """
+        if json.dumps(asdict(self.layout)) != json.dumps(asdict(newer.layout)):
+            raise ValueError("manifests of different layouts cannot be compared")
+        differing = None
+        for height in reversed(range(max(len(self.levels), len(newer.levels)))):
+            nodes = union_all(
+                levels[height].selectExpr(
+                    "*", f"{side}L AS side", f"position DIV {self.layout.fanout} AS parent"
+                )
+                for side, levels in ((-1, self.levels), (1, newer.levels))
+                if height < len(levels)
+            )
+            if differing is not None:
+                parents = differing.selectExpr("shard", "position AS parent", "side")
+                below = nodes.where("size > 1").join(parents, parents.columns, "left_semi")
+                nodes = below.unionByName(nodes.where("size = 1"))
+            alike = nodes.groupBy("shard", "position" if height else "key", "digest")
+            differing = materialize(alike.agg(*named(side="sum(side)")).where("side <> 0"))
+        counts = named(n_added="sum(greatest(side, 0))", n_removed="sum(greatest(-side, 0))")
+        change = "if(n_removed = 0, 'added', if(n_added = 0, 'removed', 'altered')) AS change"
+        key = f"key AS {quoted(self.layout.key)}"
+        return differing.groupBy("key").agg(*counts).selectExpr(key, change, "n_added", "n_removed")
+
     def verify(self, rows: DataFrame) -> DataFrame:
         """The `proofs` with the `folded_root` of what the given rows now hold, and `verified`.
 

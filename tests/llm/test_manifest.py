@@ -1,6 +1,7 @@
 """Merkle manifests against trees built in plain Python. All rows, tampered or not, are made up."""
 
 import hashlib
+from collections import Counter
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -113,9 +114,40 @@ def test_only_altered_and_missing_rows_fail(spark):
     assert rows_of(built.unknown(table(spark, shown)), "doc_id") == [(None,), (3,), (9,)]
 
 
+def test_a_few_proofs_equal_those_of_the_whole_manifest(spark):
+    keys = [None, -99, -99, 7, 501, 9999]
+    wanted = with_clashing_columns(spark.createDataFrame([(key,) for key in keys], "doc_id long"))
+    proofs = build_manifest(table(spark, odd_rows())).proofs_of(wanted)
+    expected = [entry for entry in plain_manifest(odd_rows(), 8) if entry[4] in map(str, keys)]
+    assert entries(proofs) == expected and len(expected) == 7
+
+
+def test_changes_between_versions_equal_a_comparison_of_all_rows(spark, target):
+    old, lake = odd_rows(), Lake(spark, target)
+    new = [row for row in old if row[2] != "Z" and row != old[200]]
+    new[100] = (*new[100][:4], "edited")
+    new[101] = (*new[101][:2], "de", *new[101][3:])
+    new += [old[0], (None, "s", "pt", 0, ""), *((600 + n, "s", "en", 1, "x") for n in range(400))]
+    built = [build_manifest(table(spark, rows)).save(lake) for rows in (old, new)]
+    assert len(built[0].levels) < len(built[1].levels)
+
+    def surplus(these, those):
+        return Counter(row[0] for row in (Counter(these) - Counter(those)).elements())
+
+    added, removed = surplus(new, old), surplus(old, new)
+    kinds = {(True, False): "added", (False, True): "removed", (True, True): "altered"}
+    expected = {(n, kinds[n in added, n in removed], added[n], removed[n]) for n in added | removed}
+    assert set(rows_of(jobs.manifest_changes(spark, target))) == expected
+    assert {change for _, change, *_ in expected} == set(kinds.values())
+    with pytest.raises(ValueError, match="layouts"):
+        built[0].changes_to(Manifest(Layout(fanout=2), built[1].levels, built[1].shards))
+
+
 def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     row = (7, None, "en", 2, "é")
     expected = digest("1:7", "-", "2:en", "1:2", "2:é")
     assert rows_of(build_manifest(table(spark, [row])).proofs()) == [(7, *[expected] * 3, [])]
     nothing = build_manifest(table(spark, []))
     assert nothing.root() is None and nothing.verify(table(spark, [row])).isEmpty()
+    assert nothing.proofs_of(table(spark, [row])).isEmpty()
+    assert nothing.changes_to(nothing).isEmpty()
