@@ -4,14 +4,20 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from chandlery.llm import jobs
+from chandlery.llm.automaton import TermAutomaton
 from chandlery.llm.search import Bm25, rank_documents
 from tests.compare import assert_same, rows_of, run_twin
 from tests.llm.samples import documents, prose
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+# Few characters, so that terms overlap, nest and repeat; all lie at the edges of the term classes.
+TEXTS = st.lists(st.text("aAbz09Éé /:@[`{\0\n\x7f\x80\x85\xa0😀", max_size=12), max_size=5)
 
 
 def terms(text):
@@ -54,6 +60,21 @@ def test_rankings_equal_plain_scoring(spark, small_batches, k, formula, block_by
     assert rows_of(found) == plain_ranking(texts, items, k, *formula)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(TEXTS.filter(len), TEXTS)
+def test_the_automaton_counts_whole_terms_as_a_pattern_does(texts, items):
+    automaton = TermAutomaton([item.encode() for item in items])
+    sought = list(dict.fromkeys(term for item in items for term in terms(item)))
+    hits = automaton.scan(pa.array(texts))
+    assert hits.lengths.tolist() == [terms(text).total() for text in texts]
+    assert list(zip(*hits[1:])) == [
+        (number, place, own[term])
+        for number, own in enumerate(map(terms, texts))
+        for place, term in enumerate(sought)
+        if term in own
+    ]
+
+
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark, small_batches):
     texts = {n: "same words" if n % 3 else f"other {n}" for n in range(900, 0, -1)}
     found = rank_documents(documents(spark, texts), item_table(spark, {1: "words"}), 4)
