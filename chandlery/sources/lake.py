@@ -10,7 +10,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from posixpath import dirname
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -244,8 +244,10 @@ class Lake:
         paths = (f"{self._home(table)}/{place}" for place in places)
         rows = reader.option("basePath", self._home(table)).parquet(*paths)
         if retired := self._retired(table):
-            # Spark applies this to its list of files, so a retired one is never opened.
-            rows = rows.where(f"{_STORED_IN} NOT IN ({literals(retired)})")
+            # Spark applies this to its list of files, so a retired one is never opened. It then
+            # tests every row again, where the bare name spares it the dearer work on the path.
+            other_name = f"_metadata.file_name NOT IN ({literals(map(basename, retired))})"
+            rows = rows.where(f"{other_name} OR {_STORED_IN} NOT IN ({literals(retired)})")
         return rows.selectExpr(*(table.columns or ["* EXCEPT (written)"]), *added)
 
     @contextmanager
