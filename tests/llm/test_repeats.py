@@ -8,10 +8,11 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from chandlery.llm import jobs
+from chandlery.llm import jobs, whole_repeats
 from chandlery.llm.repeats import remove_repeats, repeat_groups
 from chandlery.llm.suffix_array import maximal_repeats
 from tests.llm.samples import by_id, documents, prose
+from tests.plans import NO_BROADCASTS, final_plan
 
 
 def by_dictionary(texts, length):
@@ -132,6 +133,21 @@ def test_nested_overlapping_and_periodic_groups_are_maximal_and_complete(
         assert edges.tolist() == [edge for span in spans for edge in span]
 
 
+def test_the_occurrences_of_nested_repeats_are_not_shuffled(spark, configure):
+    configure(NO_BROADCASTS)
+    texts = {1: "A" + "xyz" * 200}
+    groups = repeat_groups(documents(spark, texts))
+    assert "Exchange" not in final_plan(groups).partition("MapInArrow")[0]
+    assert listed(groups) == maximal_groups(texts, 100)
+
+
+def test_a_suffix_with_too_many_places_to_carry_keeps_all_its_occurrences(spark, monkeypatch):
+    monkeypatch.setattr(whole_repeats, "CARRIED_PLACES", 3)
+    passage, sequel = prose(40, 1), prose(30, 2)
+    texts = dict(enumerate([passage] * 6 + [passage + sequel] * 2 + ["ab" * 70] * 4 + ["ab" * 80]))
+    assert listed(repeat_groups(documents(spark, texts))) == maximal_groups(texts, 100)
+
+
 def test_the_passages_of_the_sample_are_its_maximal_repeats(spark, sample, sample_texts):
     assert listed(jobs.repeated_passages(spark, sample)) == maximal_groups(sample_texts, 100)
 
