@@ -17,6 +17,7 @@ from chandlery.forecasting.seasonal import seasonal_forecast
 from chandlery.layers.model import Layers
 from chandlery.models import churn
 from chandlery.models.jobs import SEGMENT_PROFILES, churn_scores, customer_segments
+from chandlery.recommend import collaborative
 from chandlery.recommend.collaborative import Recommender
 from chandlery.recommend.jobs import collaborative_recommendations
 from chandlery.sources.lake import Lake
@@ -165,6 +166,22 @@ def test_personal_lists_beat_the_best_sellers(
     assert rows_of(collaborative_recommendations(spark, other_future)) == rows
 
 
+@pytest.mark.parametrize("n_strongest, local_basket", [(1, 8), (12, 100)])
+def test_links_beyond_the_heads_still_vote(spark, monkeypatch, n_strongest, local_basket):
+    monkeypatch.setattr(collaborative, "FEW_LINKS", n_strongest)
+    monkeypatch.setattr(collaborative, "STRONGEST_LINKS", n_strongest)
+    monkeypatch.setattr(collaborative, "LOCAL_BASKET", local_basket)
+    chance = np.random.default_rng(1)
+    owned = {n: set((80 * chance.random(4 + n % 9) ** 2).astype(int).tolist()) for n in range(300)}
+    rows = [(customer, product) for customer, basket in owned.items() for product in basket]
+    found = Recommender(frame(spark, rows, "customer_id long, product_id long")).personal_lists()
+    lists = defaultdict(list)
+    for customer, *entry in rows_of(found):
+        lists[customer].append(entry)
+    assert lists.keys() == {customer for customer, basket in owned.items() if len(basket) >= 3}
+    check_every_link_votes(owned, sorted({product for _, product in rows}), lists)
+
+
 def test_personal_lists_can_learn_from_all_sales(spark, make_source):
     baskets = {1: [1, 2, 3], 2: [1, 2, 9], 3: [1, 9], 4: [5], 5: [5], 6: [5]}
     bought = [(customer, product) for customer, basket in baskets.items() for product in basket]
