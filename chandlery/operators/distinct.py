@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from chandlery.functions import named
+from chandlery.operators.reshape import spread
 
 
 def distinct_counts(rows: DataFrame, by: Sequence[str], **ids: str) -> DataFrame:
     """Per group, the number of distinct non-null values of each id column."""
-    return _count(_sightings(rows, by, ids), by, ids)
+    return _count(_sightings(rows, by, ids).distinct(), by, ids)
 
 
 def overlapping_distinct_counts(
@@ -27,14 +28,20 @@ def overlapping_distinct_counts(
     `into_groups` repeats a row for each group that its `attributes` put it in. All that is known
     of an id is first brought to one task, so those repeats are never shuffled. Even a hot id
     brings only one row per combination of the attributes.
+
+    The number of tasks follows the number of repeats, so a task's memory does not grow with the
+    data. That takes a count of the rows, so they should be stored.
     """
-    by_id = _sightings(rows, attributes, ids).repartition("kind", "id")
+    sightings, n_sightings = _sightings(rows, attributes, ids), rows.count() * len(ids)
+    n_repeats = n_sightings * into_groups(sightings.limit(1)).count()
+    sightings = spread(sightings, *sightings.columns, n_rows=n_sightings).distinct()
+    by_id = spread(sightings, "kind", "id", n_rows=n_repeats)
     return _count(into_groups(by_id).select(*by, "kind", "id").distinct(), by, ids)
 
 
 def _sightings(rows: DataFrame, by: Sequence[str], ids: dict[str, str]) -> DataFrame:
     each_id = f"posexplode(array({', '.join(ids.values())})) AS (kind, id)"
-    return rows.selectExpr(*by, each_id).distinct()
+    return rows.selectExpr(*by, each_id)
 
 
 def _count(sightings: DataFrame, by: Sequence[str], ids: dict[str, str]) -> DataFrame:

@@ -17,6 +17,7 @@ from chandlery.functions.measures import (
 from chandlery.functions.money import to_money_total
 from chandlery.operators.distinct import overlapping_distinct_counts
 from chandlery.operators.reshape import side_by_side, union_all, with_row
+from chandlery.sources.scratch import materialize
 
 SLICERS = ("year", "month", "channel", "category")
 OVERALL = "all"
@@ -82,8 +83,9 @@ def slicer_cube(lines: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame
         return levels.withColumns(computed(**values))
 
     ids = {"n_orders": "order_id", "n_customers": "customer_id"}
-    counts = overlapping_distinct_counts(lines, slicers, at_every_level, cell, **ids)
     sums = {name: f"sum({name})" for name in ("net", "profit", "quantity")}
+    lines = materialize(lines.select(*dict.fromkeys([*slicers, *ids.values(), *sums])))
+    counts = overlapping_distinct_counts(lines, slicers, at_every_level, cell, **ids)
     finest = lines.groupBy(*slicers).agg(*named(**sums, n_priced="count(net)"))
     totals = at_every_level(finest).groupBy(*cell).agg(*named(**sums, n_priced="sum(n_priced)"))
     names = ", ".join(only_if(test, literal(name)) for name, test in in_force.items())
