@@ -5,25 +5,27 @@ where it is, and two tables of one database join without any shuffle. See `opera
 """
 
 import hashlib
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.functions import computed, literal, quoted
+from chandlery.operators.reshape import tasks_for
 from chandlery.sources import files, layout
 from chandlery.sources.lake import Lake, own_attempt
 from chandlery.sources.tables import Table
 
-BUCKET_BYTES = 1 << 30
 _FEWEST_BUCKETS, _MOST_BUCKETS = 4, 1 << 16
 
 
 def buckets_for(lake: Lake, table: Table) -> int:
-    """How many buckets suit a fact that is made from a plain table."""
-    is_there = files.exists(lake.spark, lake.path(table))
-    size = files.folder_bytes(lake.spark, lake.path(table)) if is_there else 0
-    return min(max(math.ceil(size / BUCKET_BYTES), _FEWEST_BUCKETS), _MOST_BUCKETS)
+    """How many buckets suit a fact that is made from a plain table.
+
+    One task sorts a whole bucket, so they go by rows: the size of compressed files says little
+    about the memory that their rows take.
+    """
+    n_rows = lake.read_if_present(table).count()
+    return min(max(tasks_for(n_rows), _FEWEST_BUCKETS), _MOST_BUCKETS)
 
 
 class Database:
