@@ -19,7 +19,7 @@ class Warehouse(Database):
     """The SQL star under `target`, loaded from the exports in `source`.
 
     Lines and customers share their buckets, so the view joins them where they lie. By default the
-    number of buckets follows from the size of the first export.
+    number of buckets follows from the lines of the first export, about a million to a bucket.
     """
 
     def __init__(
