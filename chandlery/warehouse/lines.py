@@ -6,6 +6,10 @@ from chandlery.functions import computed, dates, literal
 from chandlery.functions.cleaning import COMPLETED, canonical_channel, canonical_status
 from chandlery.functions.money import margin_pct, to_money
 from chandlery.operators.joins import lookup
+from chandlery.operators.reshape import spread
+
+# With all its text columns, an exported line takes the memory of several ordinary rows.
+_LINE_WEIGHT = 4
 
 # Why an exported line cannot be loaded; null if it can.
 _REFUSAL = f"""CASE
@@ -26,8 +30,11 @@ def priced_lines(export: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct line that can be loaded, with every amount in whole cents before its use.
 
     The export has no line numbers, so only rows equal in all raw columns count as repeats.
+    They are dropped in tasks of bounded size that hold whole orders, so that summing the lines by
+    order takes no further shuffle.
     """
-    accepted = export.where(f"{_REFUSAL} IS NULL").distinct()
+    loadable = export.where(f"{_REFUSAL} IS NULL")
+    accepted = spread(loadable, "id_venda", n_rows=_LINE_WEIGHT * export.count()).distinct()
     lines = accepted.selectExpr(
         "id_venda AS order_id",
         f"{dates.parse_sale_date('data_venda')} AS order_date",

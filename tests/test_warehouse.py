@@ -1,14 +1,17 @@
 """Loading the warehouse repeatedly, and the options of its reports."""
 
+import re
 from decimal import Decimal
 
 import pytest
 
+from chandlery.operators import reshape
 from chandlery.sources.lake import Lake
 from chandlery.sources.tables import Table
 from chandlery.warehouse import jobs, tables
 from chandlery.warehouse.load import Warehouse
 from tests.compare import assert_same, rows_of, run_twin
+from tests.plans import NO_BROADCASTS, final_plan
 from tests.stops import stopped_at
 
 
@@ -87,3 +90,15 @@ def test_measures_follow_the_chosen_grouping(spark, awkward):
 
     company = jobs.time_intelligence(spark, awkward, by=[])
     assert rows_of(company, "net") == rows_of(cube.where("level = 'year+month'"), "net")
+
+
+def test_orders_are_shuffled_once_into_tasks_of_bounded_size(
+    spark, make_source, configure, monkeypatch
+):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(reshape, "TASK_ROWS", 8)
+    source = make_source(erp_order_lines=[line(str(n % 70)) for n in range(200)])
+    stats = jobs.cancellation_stats(spark, source)
+    by_order = r"Exchange hashpartitioning\([^)]*(?:id_venda|order_id)[^)]* (\d+)\)"
+    assert re.findall(by_order, final_plan(stats)) == ["100"]
+    assert rows_of(stats, "period", "n_orders") == [("2024-03", 70), ("all", 70)]
