@@ -12,7 +12,7 @@ from chandlery.functions.text import matches
 from chandlery.layers.silver import priced_entries
 from chandlery.operators.joins import lookup
 from chandlery.operators.ranking import ranked
-from chandlery.operators.reshape import one_row_each
+from chandlery.operators.reshape import one_row_each, side_by_side
 
 
 def profile_table(
@@ -21,13 +21,13 @@ def profile_table(
     """One row per column of any table: its type, nulls, exact distinct count and an example.
 
     The example is from the first row by `order`, or from any row. Nested columns get no
-    distinct count.
+    distinct count. Each other column is counted on its own: counted together, every distinct
+    value would be held in a key as wide as the table, and those of all columns in the same task.
     """
     fields = [field for field in rows.schema if field.name not in skip]
 
     def figures(field: StructField) -> dict[str, str]:
         column, kind = quoted(field.name), field.dataType
-        is_plain = isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
         return {
             "table_name": literal(table_name),
             "column_name": literal(field.name),
@@ -36,16 +36,25 @@ def profile_table(
             "n_columns": literal(len(fields)),
             "n_null": f"count(*) - count({column})",
             "null_pct": percent(f"count(*) - count({column})", "count(*)"),
-            "n_distinct": f"count(DISTINCT {column})" if is_plain else "bigint(NULL)",
+            "n_distinct": "bigint(NULL)",
         }
 
+    def variety(field: StructField) -> DataFrame:
+        count = f"count(DISTINCT {quoted(field.name)})"
+        return rows.select(*named(column_name=literal(field.name), n_distinct=count))
+
+    def is_plain(field: StructField) -> bool:
+        kind = field.dataType
+        return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
+
     def example(field: StructField) -> dict[str, str]:
         return {"column_name": literal(field.name), "example": f"string({quoted(field.name)})"}
 
     profile = rows.selectExpr(one_row_each(map(figures, fields)))
     first_row = (rows.orderBy(*order) if order else rows).limit(1)
     examples = first_row.selectExpr(one_row_each(map(example, fields)))
-    return profile.join(examples, "column_name", "left").selectExpr(*profile.columns, "example")
+    parts = (profile, examples, *map(variety, filter(is_plain, fields)))
+    return side_by_side(["column_name"], *parts).selectExpr(*profile.columns, "example")
 
 
 def pattern_census(rows: DataFrame, patterns: Mapping[str, Mapping[str, str]]) -> DataFrame:
