@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from chandlery.analytics.facets import Selection, filtered_rows
 from chandlery.functions import literal, named
-from chandlery.functions.measures import mean, money_total, only_if, or_zero, percent
+from chandlery.functions.measures import money_total, only_if, or_zero, percent, ratio, total
 from chandlery.layers import gold
 from chandlery.layers.tables import STAR
 from chandlery.operators.ranking import top_k
-from chandlery.operators.reshape import one_row_each, with_row
+from chandlery.operators.reshape import one_row_each, union_all, with_row
 from chandlery.sources.lake import Lake
 from chandlery.sources.scratch import materialize
 
@@ -35,25 +35,27 @@ def executive_page(frame: DataFrame, selection: Selection, length: int = 10) ->
     """The figures of the selected sales of a `dashboard_frame`, by `section` and `label`.
 
     The sections are the `total`, each `month`, `channel` and `category`, and the `length` known
-    products and customers with the most revenue. One pass over the sales serves them all.
+    products and customers with the most revenue. The first four are added up from the few cells
+    of a month, channel and category, so that no sale is repeated for them.
     """
-    groups = [
-        *({"section": literal(key), "label": by, "id": "NULL"} for key, by in _BREAKDOWNS.items()),
-        *({"section": literal(key), "label": "NULL", "id": by} for key, by in _RANKINGS.items()),
-    ]
     sales = filtered_rows(frame, selection, FACETS)
-    members = sales.selectExpr(one_row_each(groups), "1 AS one", "net", "profit")
+    sums = named(n_sales="count(*)", n_priced="count(net)", net="sum(net)", profit="sum(profit)")
+    groups = ({"section": literal(key), "label": by} for key, by in _BREAKDOWNS.items())
+    cells = sales.groupBy("year_month", "channel", "category").agg(*sums)
+    parts = [cells.selectExpr("*", one_row_each(groups)).dropna(subset="label")]
+    for section, by in _RANKINGS.items():
+        known = sales.groupBy(*named(id=by)).agg(*sums).dropna(subset="id")
+        best = top_k(known, length, [F.expr("coalesce(net, 0)").desc(), "id"])
+        parts.append(best.selectExpr("*", f"{literal(section)} AS section", "string(id) AS label"))
     figures = named(
-        n_sales="count(one)",
+        n_sales=total("n_sales"),
         net=money_total("net"),
         profit=money_total("profit"),
         margin_pct=or_zero(percent("sum(profit)", "sum(net)")),
-        avg_ticket=or_zero(mean("net")),
+        avg_ticket=or_zero(ratio("sum(net)", "sum(n_priced)")),
     )
-    members = with_row(members.dropna("all", subset=["label", "id"]), section="total", label="all")
-    summed = members.groupBy("section", "label", "id").agg(*figures)
-    listed = top_k(summed, length, [F.desc("net"), "id"], by=["section", "label"])
-    return listed.withColumn("label", F.expr("coalesce(label, string(id))")).drop("id", "rank")
+    members = with_row(union_all(parts), section="total", label="all")
+    return members.groupBy("section", "label").agg(*figures)
 
 
 class DashboardSession:
