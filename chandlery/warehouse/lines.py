@@ -26,15 +26,20 @@ def refused_lines(export: DataFrame) -> DataFrame:
     return refused.selectExpr("*", f"{_REFUSAL} AS reason")
 
 
+def in_whole_orders(export: DataFrame) -> DataFrame:
+    """The export, dealt by order to tasks of bounded size.
+
+    Dropping its repeats and summing its lines by order then take no further shuffle.
+    """
+    return spread(export, "id_venda", n_rows=_LINE_WEIGHT * export.count())
+
+
 def priced_lines(export: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct line that can be loaded, with every amount in whole cents before its use.
 
     The export has no line numbers, so only rows equal in all raw columns count as repeats.
-    They are dropped in tasks of bounded size that hold whole orders, so that summing the lines by
-    order takes no further shuffle.
     """
-    loadable = export.where(f"{_REFUSAL} IS NULL")
-    accepted = spread(loadable, "id_venda", n_rows=_LINE_WEIGHT * export.count()).distinct()
+    accepted = export.where(f"{_REFUSAL} IS NULL").distinct()
     lines = accepted.selectExpr(
         "id_venda AS order_id",
         f"{dates.parse_sale_date('data_venda')} AS order_date",

@@ -8,7 +8,7 @@ from chandlery.operators.joins import lookup
 from chandlery.sources import tables as sources
 from chandlery.sources.lake import Lake
 from chandlery.warehouse import dimensions, tables
-from chandlery.warehouse.lines import priced_lines, with_month
+from chandlery.warehouse.lines import in_whole_orders, priced_lines, with_month
 
 
 class BackOffice:
@@ -51,4 +51,5 @@ class BackOffice:
     def _monthly_lines(self) -> DataFrame:
         if self.lake.holds(tables.FACT_LINES):
             return self.lake.read(tables.FACT_LINES)
-        return with_month(priced_lines(self.lake.read(sources.ERP_ORDER_LINES), self.products))
+        export = in_whole_orders(self.lake.read(sources.ERP_ORDER_LINES))
+        return with_month(priced_lines(export, self.products))
