@@ -6,7 +6,7 @@ from chandlery.functions import computed, dates, literal
 from chandlery.functions.cleaning import COMPLETED, canonical_channel, canonical_status
 from chandlery.functions.money import margin_pct, to_money
 from chandlery.operators.joins import lookup
-from chandlery.operators.reshape import spread
+from chandlery.operators.reshape import spread, tasks_for
 
 # With all its text columns, an exported line takes the memory of several ordinary rows.
 _LINE_WEIGHT = 4
@@ -34,6 +34,15 @@ def in_whole_orders(export: DataFrame) -> DataFrame:
     return spread(export, "id_venda", n_rows=_LINE_WEIGHT * export.count())
 
 
+def in_bounded_tasks(export: DataFrame) -> DataFrame:
+    """The export in tasks of bounded size, with equal lines together, unless one task can hold it.
+
+    Its repeats are then dropped in those tasks, not in ones that grow with the export's files.
+    """
+    n_rows = _LINE_WEIGHT * export.count()
+    return spread(export, *export.columns, n_rows=n_rows) if tasks_for(n_rows) > 1 else export
+
+
 def priced_lines(export: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct line that can be loaded, with every amount in whole cents before its use.
 

@@ -96,7 +96,8 @@ class Warehouse(Database):
             lambda: self.insert(tables.QUARANTINE, lines.refused_lines(export), overwrite=True),
         )
         # Read as plain files, the products leave Spark free to split a hot one's lines.
-        priced = lines.priced_lines(export, self.lake.read(tables.DIM_PRODUCTS))
+        products = self.lake.read(tables.DIM_PRODUCTS)
+        priced = lines.priced_lines(lines.in_bounded_tasks(export), products)
         keyed = lookup(priced, self.read(tables.DIM_CHANNEL).drop("preset"), "channel")
         placed = with_slots(lines.with_month(keyed), tables.SLOTTED, hot)
         row_id = "monotonically_increasing_id()"
