@@ -16,6 +16,11 @@ def distinct_counts(rows: DataFrame, by: Sequence[str], **ids: str) -> DataFrame
     return _count(_sightings(rows, by, ids).distinct(), by, ids)
 
 
+def bounded_distinct_counts(rows: DataFrame, by: Sequence[str], **ids: str) -> DataFrame:
+    """`distinct_counts` in tasks of bounded size. The rows are counted, so should be stored."""
+    return _count(_once_each(_sightings(rows, by, ids), rows.count() * len(ids)), by, ids)
+
+
 def overlapping_distinct_counts(
     rows: DataFrame,
     attributes: Sequence[str],
@@ -34,8 +39,7 @@ def overlapping_distinct_counts(
     """
     sightings, n_sightings = _sightings(rows, attributes, ids), rows.count() * len(ids)
     n_repeats = n_sightings * into_groups(sightings.limit(1)).count()
-    sightings = spread(sightings, *sightings.columns, n_rows=n_sightings).distinct()
-    by_id = spread(sightings, "kind", "id", n_rows=n_repeats)
+    by_id = spread(_once_each(sightings, n_sightings), "kind", "id", n_rows=n_repeats)
     return _count(into_groups(by_id).select(*by, "kind", "id").distinct(), by, ids)
 
 
@@ -44,6 +48,12 @@ def _sightings(rows: DataFrame, by: Sequence[str], ids: dict[str, str]) -> DataF
     return rows.selectExpr(*by, each_id)
 
 
+def _once_each(rows: DataFrame, n_rows: int) -> DataFrame:
+    # Dealt by the columns themselves, the rows would be shuffled again if one of those is constant.
+    dealt = spread(rows.selectExpr("*", "hash(*) AS _lot"), "_lot", n_rows=n_rows)
+    return dealt.distinct().drop("_lot")
+
+
 def _count(sightings: DataFrame, by: Sequence[str], ids: dict[str, str]) -> DataFrame:
     counts = {name: f"count_if(kind = {kind} AND id IS NOT NULL)" for kind, name in enumerate(ids)}
     return sightings.groupBy(*by).agg(*named(**counts))

@@ -12,7 +12,7 @@ from chandlery.functions import computed, literal, named
 from chandlery.functions.dates import year_month
 from chandlery.functions.measures import percent_change, ratio
 from chandlery.functions.money import to_money_total
-from chandlery.operators.distinct import distinct_counts, overlapping_distinct_counts
+from chandlery.operators.distinct import bounded_distinct_counts, overlapping_distinct_counts
 from chandlery.operators.ranking import top_k
 from chandlery.operators.reshape import constant_rows, one_row_each, union_all
 from chandlery.operators.shares import with_share
@@ -142,7 +142,7 @@ def _sum_groups(lines: DataFrame, groupings: list[Grouping]) -> DataFrame:
         others = {name: column for name, column in _IDS.items() if column != one.label}
         own = {name: f"bigint({one.label} IS NOT NULL)" for name in _IDS if name not in others}
         group = named(number=literal(groupings.index(one)), key=one.label, **own)
-        parts.append(distinct_counts(lines, [one.label], **others).select(*group, *others))
+        parts.append(bounded_distinct_counts(lines, [one.label], **others).select(*group, *others))
         parts.append(summed([one], [one.label, one.name]))
     if broad:
         keys = {f"key{groupings.index(one)}": key(one) for one in broad}

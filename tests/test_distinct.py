@@ -17,3 +17,13 @@ def test_tasks_follow_the_number_of_repeated_rows(spark, monkeypatch):
     counts = overlapping_distinct_counts(rows, ["side"], into_groups, ["cell"], n_buyers="buyer")
     assert re.search(r"hashpartitioning\(kind#\d+, id#\d+L, 100\)", final_plan(counts))
     assert rows_of(counts) == [(0, 150), (1, 150), (2, 300), (3, 300), (4, 300), (5, 300)]
+
+
+def test_a_constant_attribute_does_not_undo_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "TASK_ROWS", 50)
+    rows = spark.range(1000).selectExpr("7 AS everything", "id % 300 AS buyer")
+    by = ["everything"]
+    counts = overlapping_distinct_counts(rows, by, lambda rows: rows, by, n_buyers="buyer")
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), ", final_plan(counts))
+    assert [tasks for keys, tasks in shuffles if re.search("id#|_lot#", keys)] == ["20", "20"]
+    assert rows_of(counts) == [(7, 300)]
