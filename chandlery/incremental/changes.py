@@ -8,6 +8,7 @@ from chandlery.functions.money import to_money_total
 from chandlery.layers.tables import STAR
 from chandlery.operators.reshape import union_all
 from chandlery.sources.lake import Lake
+from chandlery.sources.slim import restored, slimmed
 from chandlery.sources.tables import Table
 
 
@@ -21,20 +22,27 @@ def star_changes(before: Lake, after: Lake) -> DataFrame:
 
 
 def _table_changes(table: Table, key: str, before: Lake, after: Lake) -> DataFrame:
-    old = before.read_apart_from(after, table).selectExpr(key, "struct(*) AS old")
-    new = after.read_apart_from(before, table).selectExpr(key, "struct(*) AS new")
+    old, new = before.read_apart_from(after, table), after.read_apart_from(before, table)
     change = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))"
     names = (only_if(f"NOT old.{name} <=> new.{name}", literal(name)) for name in table.columns)
     differing = only_if(f"{change} = 'updated'", f"concat_ws(',', {', '.join(names)})")
     gain = f"{or_zero('new.profit')} - {or_zero('old.profit')}"
-    return (
-        old.join(new, key, "full")
-        .where("NOT old <=> new")
-        .selectExpr(
-            f"{literal(table.name)} AS table_name",
-            f"{key} AS record_id",
-            f"{change} AS change",
-            f"{differing} AS changed_columns",
-            f"{to_money_total(gain if 'profit' in table.columns else 'NULL')} AS profit_change",
-        )
+    return _unequal(table, key, old, new).selectExpr(
+        f"{literal(table.name)} AS table_name",
+        f"{key} AS record_id",
+        f"{change} AS change",
+        f"{differing} AS changed_columns",
+        f"{to_money_total(gain if 'profit' in table.columns else 'NULL')} AS profit_change",
     )
+
+
+def _unequal(table: Table, key: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each key whose `old` and `new` row differ, with both as structs. They meet as slim rows."""
+    old = slimmed(old, table).selectExpr(key, f"struct(* EXCEPT ({key})) AS old")
+    new = slimmed(new, table).selectExpr(key, f"struct(* EXCEPT ({key})) AS new")
+    pairs = old.join(new, key, "full").where("NOT old <=> new")
+    for side, other in (("old", "new"), ("new", "old")):
+        whole = only_if(f"{side} IS NOT NULL", f"struct({', '.join(table.columns)})")
+        unpacked = restored(pairs.selectExpr("*", f"{side}.*"), table)
+        pairs = unpacked.selectExpr(key, other, f"{whole} AS {side}")
+    return pairs

@@ -69,7 +69,7 @@ def _write_layers(lake: Lake, bronze: Bronze, exchange_rate: Decimal) -> dict[Ta
     )
     fact, products = concurrently(
         lake.spark,
-        lambda: write_fact(lake, gold.fact_sales(sales, customers, costs)),
+        lambda: write_fact(lake, gold.whole_fact(sales, customers, costs)),
         lambda: lake.write(tables.DIM_PRODUCTS, gold.dim_products(catalogue, costs)),
     )
     return stored | {

@@ -11,7 +11,7 @@ from chandlery.functions.text import trim
 from chandlery.layers.silver import ROW_ORDER
 from chandlery.layers.tables import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from chandlery.operators.dedup import first_per_key, sort_key
-from chandlery.operators.joins import lookup
+from chandlery.operators.joins import lookup, with_membership
 
 # The state in which the physical store stands.
 STORE_STATE = "SC"
@@ -70,6 +70,17 @@ def fact_sales(
     return enriched.selectExpr(*FACT_SALES.columns, *keep)
 
 
+def whole_fact(sales: DataFrame, customers: DataFrame, costs: DataFrame) -> DataFrame:
+    """`fact_sales` for a fact that is about to be stored whole.
+
+    The store's customers are worked out at once, which spares all sales the shuffle by customer.
+    """
+    nearby = customers.where(f"state = {literal(STORE_STATE)}")
+    flagged = with_membership(sales, nearby, "customer_id", "in_store")
+    channel = computed(channel=f"if(in_store, {literal(STORE)}, {literal(ONLINE)})")
+    return with_profit(flagged, costs).withColumns(channel).selectExpr(*FACT_SALES.columns)
+
+
 def with_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every fact row with its customer's and its product's columns, null where unknown."""
     return lookup(lookup(fact, customers, "customer_id"), products, "product_id")

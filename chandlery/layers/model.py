@@ -56,12 +56,15 @@ class Layers:
     @cached_property
     def fact(self) -> DataFrame:
         """The sales fact."""
-        return self.lake.read_or(tables.FACT_SALES, self.build_fact)
+        return self.lake.read_or(
+            tables.FACT_SALES,
+            lambda: gold.fact_sales(self._silver_sales(), self.customers, self.costs),
+        )
 
     def copy_to(self, lake: Lake, *wanted: Table) -> None:
         """Write some of the tables to another lake, and publish them there as one version."""
         builders = {
-            tables.FACT_SALES.name: lambda: self.fact,
+            tables.FACT_SALES.name: lambda: self.lake.read_or(tables.FACT_SALES, self.build_fact),
             tables.DIM_CUSTOMERS.name: lambda: self.customers,
             tables.DIM_PRODUCTS.name: lambda: self.products,
             tables.SILVER_PRODUCTS.name: lambda: self.catalogue,
@@ -88,8 +91,8 @@ class Layers:
         return gold.dim_products(self.catalogue, self.costs)
 
     def build_fact(self) -> DataFrame:
-        """The sales fact, made anew from the silver tables."""
-        return gold.fact_sales(self._silver_sales(), self.customers, self.costs)
+        """The sales fact, made anew from the silver tables in order to be stored."""
+        return gold.whole_fact(self._silver_sales(), self.customers, self.costs)
 
     def _silver_sales(self) -> DataFrame:
         return self.lake.read_or(

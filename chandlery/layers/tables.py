@@ -2,7 +2,9 @@
 
 from functools import partial
 
-from chandlery.functions.money import MONEY
+from chandlery.functions import dates, literal
+from chandlery.functions.cleaning import COMPLETED
+from chandlery.functions.money import MONEY, margin_pct, to_money
 from chandlery.sources.tables import Table
 
 _layer = partial(Table, versioned=True)
@@ -60,6 +62,17 @@ FACT_SALES = _layer(
     partition_by=("year", "month"),
     cluster_by=("product_id", "customer_id", "sale_id"),
     indexed=("customer_id", "sale_id"),
+    implied={
+        "status": literal(COMPLETED),
+        "discount_pct": "CAST(0 AS decimal(5,2))",
+        "discount_value": to_money("0"),
+        "net": "gross",
+        "profit": to_money("net - cost"),
+        "margin_pct": margin_pct("profit", "net"),
+        "quarter": "quarter(sale_date)",
+        "weekday": dates.weekday_name("sale_date", dates.ENGLISH_WEEKDAYS),
+    },
+    compression="zstd",
 )
 DIM_CUSTOMERS = _layer("gold_dim_customers", _CUSTOMER)
 DIM_PRODUCTS = _layer(

@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 
-from chandlery.functions import literals
+from chandlery.functions import literals, named
 from chandlery.session import switch_on
+from chandlery.sources.scratch import materialize
 
 BROADCAST_BYTES = 16 << 20
 # Among more keys than this, some would pass nearly every bloom filter by chance.
@@ -41,6 +42,20 @@ def lookup(
     return facts.join(splittable(dimension), on, how)
 
 
+def with_membership(facts: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a flag that says whether a fact's integer `key` is among those of the `members`.
+
+    These are packed into exact bitmaps, up to 64 to a row, so that millions can be broadcast and
+    the facts stay where they are. Bitmaps that measure too large are joined by a shuffle.
+    """
+    word, bit = f"shiftright({key}, 6) AS _word", f"shiftleft(1L, int({key} & 63))"
+    bits = members.selectExpr(word, f"{bit} AS _bits")
+    bitmaps = materialize(bits.groupBy("_word").agg(*named(_bits="bit_or(_bits)")))
+    found = lookup(facts.selectExpr("*", word), broadcast_if_small(bitmaps), "_word")
+    is_member = f"(coalesce(_bits & {bit}, 0) <> 0) AS {name}"
+    return found.selectExpr("* EXCEPT (_word, _bits)", is_member)
+
+
 def having_keys(stored: DataFrame, key: str, offered: DataFrame) -> DataFrame:
     """The rows of a large stored table whose key is among those `offered`, which are cheap to read.
 

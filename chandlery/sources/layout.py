@@ -8,6 +8,8 @@ follow no order, each row group has a bloom filter.
 
 from pyspark.sql import DataFrame
 
+from chandlery.functions import quoted
+from chandlery.sources.slim import restored, slimmed
 from chandlery.sources.tables import Table
 
 ROW_GROUP_ROWS = 1 << 18
@@ -18,7 +20,8 @@ def in_ranges(rows: DataFrame, table: Table) -> DataFrame:
     """Deal the rows to tasks in even ranges of the table's order; a hot key spans several."""
     if not table.cluster_by:
         return rows
-    return rows.repartitionByRange(*table.partition_by, *table.cluster_by)
+    dealt = slimmed(rows, table).repartitionByRange(*table.partition_by, *table.cluster_by)
+    return restored(dealt, table).select(*map(quoted, rows.columns))
 
 
 def in_order(rows: DataFrame, table: Table) -> DataFrame:
@@ -33,6 +36,8 @@ def parquet_options(table: Table) -> dict[str, str]:
     # Restarts go by the success marker, which some clusters switch off.
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     options["partitionOverwriteMode"] = "static"
+    if table.compression:
+        options["compression"] = table.compression
     if table.indexed:
         options["parquet.block.row.count.limit"] = str(ROW_GROUP_ROWS)
         options["parquet.bloom.filter.max.bytes"] = str(2 * ROW_GROUP_ROWS)

@@ -15,8 +15,9 @@ class Table:
     """A table's name, its columns with their SQL types, and how its files are laid out.
 
     Tables that no later job reads, such as reports, need not declare columns. `sources.layout`
-    explains `cluster_by` and `indexed`, `sources.catalog` explains `bucket_by`, and
-    `sources.versions` explains what it means to be `versioned`.
+    explains `cluster_by` and `indexed`, `sources.catalog` explains `bucket_by`,
+    `sources.versions` explains what it means to be `versioned`, and `sources.slim` explains
+    `implied`. Without a `compression` of their own, the files get the session's.
     """
 
     name: str
@@ -26,6 +27,8 @@ class Table:
     indexed: tuple[str, ...] = ()
     bucket_by: str | None = None
     versioned: bool = False
+    implied: Mapping[str, str] = field(default_factory=dict)
+    compression: str | None = None
 
     @property
     def ddl(self) -> str:

@@ -24,6 +24,24 @@ def rows_scanned(rows):
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def shuffles(rows):
+    """Run a query and return each shuffle that it made, as its description and number of rows."""
+    rows.toArrow()
+    found, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        waiting += [children.apply(n) for n in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif name == "Exchange":
+            described = f"{node.outputPartitioning().toString()} {node.schema().catalogString()}"
+            found.append((described, node.metrics().apply("shuffleRecordsWritten").value()))
+    return found
+
+
 @contextmanager
 def written_plans():
     """Collect the plan of every write in the block, scratch tables included."""
