@@ -82,7 +82,9 @@ def incremental_gold_refresh(
     lake = Lake(spark, target)
     _refresh(lake, source, exchange_rate)
     star = Layers(spark, lake.root)
-    joined = gold.with_dimensions(star.fact, star.customers, star.products)
+    customers = star.customers.select("customer_id", "state")
+    products = star.products.select("product_id", "category", "unit_margin_pct")
+    joined = gold.with_dimensions(star.fact, customers, products, stored=True)
     return joined.select(*SALE_SUMMARY, "state", "category", "unit_margin_pct").drop("quantity")
 
 

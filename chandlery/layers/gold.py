@@ -12,6 +12,7 @@ from chandlery.layers.silver import ROW_ORDER
 from chandlery.layers.tables import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from chandlery.operators.dedup import first_per_key, sort_key
 from chandlery.operators.joins import lookup, with_membership
+from chandlery.operators.split_lookup import lookup_stored
 
 # The state in which the physical store stands.
 STORE_STATE = "SC"
@@ -81,8 +82,15 @@ def whole_fact(sales: DataFrame, customers: DataFrame, costs: DataFrame) -> Data
     return with_profit(flagged, costs).withColumns(channel).selectExpr(*FACT_SALES.columns)
 
 
-def with_dimensions(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every fact row with its customer's and its product's columns, null where unknown."""
+def with_dimensions(
+    fact: DataFrame, customers: DataFrame, products: DataFrame, stored: bool = False
+) -> DataFrame:
+    """Every fact row with its customer's and its product's columns, null where unknown.
+
+    Tables that are `stored` are measured first, so that only sales with rare keys are shuffled.
+    """
+    if stored:
+        return lookup_stored(fact, customer_id=customers, product_id=products)
     return lookup(lookup(fact, customers, "customer_id"), products, "product_id")
 
 

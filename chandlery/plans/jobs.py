@@ -87,6 +87,7 @@ def files_to_gold(
         order=feeds.DELIVERY_ORDER,
     )
     star = write_layers(lake, bronze, exchange_rate)
-    return gold.with_dimensions(
-        star[tables.FACT_SALES], star[tables.DIM_CUSTOMERS], star[tables.DIM_PRODUCTS]
-    ).select(*tables.SALE_SUMMARY, "state", "category")
+    customers = star[tables.DIM_CUSTOMERS].select("customer_id", "state")
+    products = star[tables.DIM_PRODUCTS].select("product_id", "category")
+    joined = gold.with_dimensions(star[tables.FACT_SALES], customers, products, stored=True)
+    return joined.select(*tables.SALE_SUMMARY, "state", "category")
