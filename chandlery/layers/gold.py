@@ -94,9 +94,12 @@ def with_dimensions(
     return lookup(lookup(fact, customers, "customer_id"), products, "product_id")
 
 
-def dashboard_frame(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def dashboard_frame(
+    fact: DataFrame, customers: DataFrame, products: DataFrame, stored: bool = False
+) -> DataFrame:
     """The star as one table with display labels. Channel and status are tidied on the way."""
-    return with_dimensions(fact, customers, products).selectExpr(
+    shown = customers.drop("email"), products.drop("unit_cost_brl")
+    return with_dimensions(fact, *shown, stored).selectExpr(
         "sale_id",
         "sale_date",
         "year",

@@ -72,7 +72,7 @@ def dashboard_frame(spark: SparkSession, source: str, target: str | None = None)
     absent = [table for table in tables.STAR if not given.lake.holds(table)]
     given.copy_to(lake, *absent)
     star = ((lake if table in absent else given.lake).read(table) for table in tables.STAR)
-    return gold.dashboard_frame(*star)
+    return gold.dashboard_frame(*star, stored=True)
 
 
 def sale_lineage(
