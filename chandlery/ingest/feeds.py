@@ -56,7 +56,7 @@ class Feed:
     def table(self) -> Table:
         """The bronze table of the feed's delivered records."""
         columns = {"file_id": "bigint", "record_no": "int", **self.fields}
-        return Table(f"bronze/{self.dataset}", columns)
+        return Table(f"bronze/{self.dataset}", columns, compression="zstd")
 
     def read(self, files: Deliveries) -> DataFrame:
         """The records of this feed's files; every file gives at least one row.
