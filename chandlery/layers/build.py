@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Observation
 
 from chandlery.layers import gold, silver, tables
+from chandlery.operators.reshape import sized_for
 from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
 from chandlery.sources.tables import Table
@@ -41,8 +42,11 @@ def write_fact(lake: Lake, fact: DataFrame) -> DataFrame:
 def write_layers(
     lake: Lake, bronze: Bronze, exchange_rate: Decimal = silver.EXCHANGE_RATE
 ) -> dict[Table, DataFrame]:
-    """Write the four silver tables, then gold from them, and publish all seven as one version."""
-    with lake.draft() as draft:
+    """Write the four silver tables, then gold from them, and publish all seven as one version.
+
+    The bronze sales are counted, so they should be stored.
+    """
+    with lake.draft() as draft, sized_for(lake.spark, bronze.sales.count()):
         return _write_layers(draft, bronze, exchange_rate)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chandlery.layers import gold, lineage, silver, tables
 from chandlery.layers.build import Bronze, write_fact, write_silver
 from chandlery.layers.model import Layers
+from chandlery.operators.reshape import sized_for
 from chandlery.sources import tables as sources
 from chandlery.sources.lake import Lake
 
@@ -14,7 +15,8 @@ from chandlery.sources.lake import Lake
 def silver_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Clean the sales feed, dropping rows with unreadable dates and resent sales."""
     bronze = Lake(spark, source).read(sources.BRONZE_SALES)
-    return write_silver(Lake(spark, target), tables.SILVER_SALES, silver.clean_sales, bronze)
+    with sized_for(spark, bronze.count()):
+        return write_silver(Lake(spark, target), tables.SILVER_SALES, silver.clean_sales, bronze)
 
 
 def silver_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -50,7 +52,9 @@ def silver_costs(
 
 def gold_fact_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the sales fact from the silver tables, with channel, cost, profit and margin."""
-    return write_fact(Lake(spark, target), Layers(spark, source).build_fact())
+    layers = Layers(spark, source)
+    with sized_for(spark, layers.fact_source().count()):
+        return write_fact(Lake(spark, target), layers.build_fact())
 
 
 def gold_dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

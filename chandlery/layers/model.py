@@ -5,6 +5,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.layers import gold, silver, tables
+from chandlery.operators.reshape import sized_for
 from chandlery.session import concurrently
 from chandlery.sources import tables as sources
 from chandlery.sources.lake import Lake
@@ -70,7 +71,10 @@ class Layers:
             tables.SILVER_PRODUCTS.name: lambda: self.catalogue,
             tables.SILVER_COSTS.name: lambda: self.costs,
         }
-        with lake.draft() as draft:
+        n_sales = 0
+        if tables.FACT_SALES in wanted:
+            n_sales = self.lake.read_or(tables.FACT_SALES, self.fact_source).count()
+        with lake.draft() as draft, sized_for(lake.spark, n_sales):
             writes = (partial(draft.write, table, builders[table.name]()) for table in wanted)
             concurrently(lake.spark, *writes)
 
@@ -94,6 +98,10 @@ class Layers:
         """The sales fact, made anew from the silver tables in order to be stored."""
         return gold.whole_fact(self._silver_sales(), self.customers, self.costs)
 
+    def fact_source(self) -> DataFrame:
+        """The stored sales, silver or else bronze, from which `build_fact` starts."""
+        return self.lake.read_or(tables.SILVER_SALES, lambda: self.lake.read(sources.BRONZE_SALES))
+
     def _silver_sales(self) -> DataFrame:
         return self.lake.read_or(
             tables.SILVER_SALES, lambda: silver.clean_sales(self.lake.read(sources.BRONZE_SALES))

@@ -1,14 +1,22 @@
 """Turning one row into several, so that one pass over a table can serve many groupings."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.functions import literal, literals, named, quoted
+from chandlery.session import partitions_at_least, switched_on
 
 # So many rows take a few hundred MB in a task that sorts or groups them.
 TASK_ROWS = 1 << 20
+# Spark sizes tasks by compressed bytes, and its defaults hold many times `TASK_ROWS` narrow rows.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 
 def one_row_each(variants: Iterable[Mapping[str, str]]) -> str:
@@ -41,6 +49,21 @@ def spread(rows: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
     return rows.repartition(max(usual, tasks_for(n_rows)), *keys)
 
 
+@contextmanager
+def sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Give the actions in the block more tasks as their `n_rows` grow, instead of larger ones.
+
+    Unlike `spread`, this leaves the shuffles to Spark, which still sums a hot key's rows before it
+    moves them and splits them in a join. What the session's owner has set stays as it is.
+    """
+    with ExitStack() as settings:
+        if tasks_for(n_rows) > 1:
+            settings.enter_context(partitions_at_least(spark, tasks_for(n_rows)))
+            for setting, size in _TASK_BYTES.items():
+                settings.enter_context(switched_on(spark, setting, size))
+        yield
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """A few fixed rows, made inside the JVM."""
     rows = list(rows)

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _switching = threading.Lock()
 _holders: Counter[tuple[int, str]] = Counter()
 
@@ -37,15 +39,18 @@ def switch_on(spark: SparkSession, setting: str, value: str = "true") -> None:
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Like `switch_on`, but only until the last thread that is in such a block has left it."""
+def switched_on(spark: SparkSession, setting: str, value: str = "true") -> Iterator[bool]:
+    """Like `switch_on`, but only until the last thread that is in such a block has left it.
+
+    The block is told whether the setting was left to the library.
+    """
     key = (id(spark), setting)
     with _switching:
         is_ours = _holders[key] > 0 or spark.conf.get(setting, None) is None
         _holders[key] += is_ours
-        switch_on(spark, setting)
+        switch_on(spark, setting, value)
     try:
-        yield
+        yield is_ours
     finally:
         with _switching:
             _holders[key] -= is_ours
@@ -53,6 +58,20 @@ def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
                 spark.conf.unset(setting)
 
 
+@contextmanager
+def partitions_at_least(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Start the block's shuffles with so many partitions, if the session would give them fewer.
+
+    Blocks that overlap share the highest number. See `switched_on`.
+    """
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    with switched_on(spark, _FIRST_PARTITIONS, usual) as is_ours:
+        with _switching:
+            if is_ours and n_partitions > int(spark.conf.get(_FIRST_PARTITIONS)):
+                spark.conf.set(_FIRST_PARTITIONS, str(n_partitions))
+        yield
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

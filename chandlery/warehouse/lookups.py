@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from chandlery.functions import dates, literal, named
 from chandlery.layers.tables import FACT_SALES
-from chandlery.operators.reshape import one_row_each
+from chandlery.operators.reshape import one_row_each, sized_for
 from chandlery.sources.lake import Lake
 from chandlery.warehouse.tables import FACT_LINES
 
@@ -89,7 +89,8 @@ class StoredFact:
         picks = named(
             most="min(struct(-count, value)).value", fewest="min(struct(count, value)).value"
         )
-        return [tuple(row) for row in counts.groupBy("kind").agg(*picks).collect()]
+        with sized_for(self.rows.sparkSession, len(values) * self.rows.count()):
+            return [tuple(row) for row in counts.groupBy("kind").agg(*picks).collect()]
 
     @property
     def _ids(self) -> dict[str, str]:

@@ -1,5 +1,6 @@
 """The physical plans of results, and of the tables that a job writes on its way."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -58,3 +59,25 @@ def written_plans():
         for method in ("parquet", "insertInto"):
             patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
         yield plans
+
+
+@contextmanager
+def shuffle_widths(spark):
+    """Collect the keys and the partition count of each shuffle that the block's actions plan."""
+    widths = []
+
+    def recording(action):
+        def record(owner, *arguments, **options):
+            rows = owner._df if isinstance(owner, DataFrameWriter) else owner
+            plan = re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
+            found = re.findall(r"Exchange \w+partitioning\((.*), (\d+)\), ", plan)
+            widths.extend((keys, int(width)) for keys, width in found)
+            return action(owner, *arguments, **options)
+
+        return record
+
+    actions = {"parquet": DataFrameWriter, "insertInto": DataFrameWriter}
+    with pytest.MonkeyPatch.context() as patch:
+        for method, owner in {**actions, "collect": type(spark.range(0))}.items():
+            patch.setattr(owner, method, recording(getattr(owner, method)))
+        yield widths
