@@ -7,7 +7,7 @@ from chandlery.functions.measures import money_total
 from chandlery.functions.money import to_money_total
 from chandlery.operators.buckets import hot_keys, slot_join, with_slots
 from chandlery.operators.joins import lookup
-from chandlery.operators.reshape import union_all
+from chandlery.operators.reshape import sized_for, union_all
 from chandlery.session import concurrently
 from chandlery.sources import tables as sources
 from chandlery.sources.catalog import Database, buckets_for
@@ -69,16 +69,17 @@ class Warehouse(Database):
     def load_customers(self) -> DataFrame:
         """Replace the customer dimension."""
         self.create(tables.DIM_CUSTOMERS)
-        rows = dimensions.customers(
-            self.exports.read(sources.ERP_CUSTOMERS), self.exports.read(sources.STATE_NAMES)
-        )
-        return self.insert(tables.DIM_CUSTOMERS, rows, overwrite=True)
+        export = self.exports.read(sources.ERP_CUSTOMERS)
+        rows = dimensions.customers(export, self.exports.read(sources.STATE_NAMES))
+        with sized_for(self.spark, export.count()):
+            return self.insert(tables.DIM_CUSTOMERS, rows, overwrite=True)
 
     def load_products(self) -> DataFrame:
         """Replace the product dimension."""
         self.create(tables.DIM_PRODUCTS)
-        rows = dimensions.products(self.exports.read(sources.ERP_PRODUCTS))
-        return self.insert(tables.DIM_PRODUCTS, rows, overwrite=True)
+        export = self.exports.read(sources.ERP_PRODUCTS)
+        with sized_for(self.spark, export.count()):
+            return self.insert(tables.DIM_PRODUCTS, dimensions.products(export), overwrite=True)
 
     def load_lines(self) -> DataFrame:
         """Replace the fact and its quarantine. Channels and products must have been loaded.
@@ -86,6 +87,10 @@ class Warehouse(Database):
         The export is complete each time and its lines have no key, so it replaces the fact.
         """
         export = self.exports.read(sources.ERP_ORDER_LINES)
+        with sized_for(self.spark, export.count()):
+            return self._replace_lines(export)
+
+    def _replace_lines(self, export: DataFrame) -> DataFrame:
         for table in (tables.FACT_LINES, tables.HOT_KEYS, tables.QUARANTINE):
             self.create(table)
         ids = export.selectExpr("id_cliente AS customer_id", "id_produto AS product_id")

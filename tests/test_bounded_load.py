@@ -2,11 +2,16 @@
 
 import re
 
+import pytest
+
 from chandlery.operators import reshape
-from chandlery.sources.tables import ERP_ORDER_LINES
+from chandlery.sources.tables import ERP_CUSTOMERS, ERP_ORDER_LINES, ERP_PRODUCTS
 from chandlery.warehouse.load import Warehouse
 from tests.compare import assert_same, run_twin
-from tests.plans import written_plans
+from tests.plans import shuffle_widths, written_plans
+
+PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def test_repeated_lines_are_dropped_in_tasks_of_bounded_size(spark, awkward, target, monkeypatch):
@@ -17,3 +22,54 @@ def test_repeated_lines_are_dropped_in_tasks_of_bounded_size(spark, awkward, tar
         warehouse.load()
     assert re.search(r"hashpartitioning\(id_venda#.*status_venda#\d+, 16\)", "".join(plans))
     assert_same(spark.table(warehouse.view), run_twin("warehouse_wide_view", awkward))
+
+
+def test_lines_meet_their_products_in_tasks_of_bounded_size(
+    spark, awkward, target, monkeypatch, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = Warehouse(spark, awkward, target)
+    warehouse.load_channels()
+    warehouse.load_products()
+    monkeypatch.setattr(reshape, "TASK_ROWS", warehouse.exports.read(ERP_ORDER_LINES).count() / 16)
+    with shuffle_widths(spark) as widths:
+        fact = warehouse.load_lines()
+    assert {width for keys, width in widths if keys == "product_id"} == {16}
+    assert_same(fact.drop("fact_id"), run_twin("priced_order_lines", awkward))
+
+
+@pytest.mark.parametrize(
+    "load, export, key",
+    [
+        (Warehouse.load_customers, ERP_CUSTOMERS, "id_cliente"),
+        (Warehouse.load_products, ERP_PRODUCTS, "id_produto"),
+    ],
+)
+def test_dimensions_drop_their_repeats_in_tasks_of_bounded_size(
+    spark, awkward, target, monkeypatch, load, export, key
+):
+    warehouse = Warehouse(spark, awkward, target)
+    monkeypatch.setattr(reshape, "TASK_ROWS", warehouse.exports.read(export).count() / 16)
+    with shuffle_widths(spark) as widths:
+        load(warehouse)
+    assert {width for keys, width in widths if keys == key} == {16}
+
+
+def test_sizes_only_rise_and_end_with_the_last_block(spark):
+    with pytest.raises(KeyError), reshape.sized_for(spark, 2 * reshape.TASK_ROWS):
+        assert spark.conf.get(PARTITIONS) == spark.conf.get("spark.sql.shuffle.partitions")
+        with reshape.sized_for(spark, 50 * reshape.TASK_ROWS):
+            with reshape.sized_for(spark, 20 * reshape.TASK_ROWS):
+                assert spark.conf.get(PARTITIONS) == "50"
+        assert spark.conf.get(PARTITIONS) == "50"
+        raise KeyError
+    assert spark.conf.get(PARTITIONS, None) is None
+
+
+def test_sizes_that_the_owner_chose_stay(spark):
+    own = spark.newSession()
+    own.conf.set(PARTITIONS, "7")
+    own.conf.set(SPLIT_SIZE, "1g")
+    with reshape.sized_for(own, 50 * reshape.TASK_ROWS):
+        assert (own.conf.get(PARTITIONS), own.conf.get(SPLIT_SIZE)) == ("7", "1g")
+    assert (own.conf.get(PARTITIONS), own.conf.get(SPLIT_SIZE)) == ("7", "1g")
