@@ -85,7 +85,8 @@ class DashboardSession:
             raise ValueError(f"no gold star has been published in {latest.root}")
         if folders != self._loaded:
             self.close()
-            star = gold.dashboard_frame(*map(latest.read, STAR), stored=True)
+            labels = [name for name in gold.FRAME_LABELS if name in _LOADED]
+            star = gold.dashboard_frame(*map(latest.read, STAR), stored=True, labels=labels)
             star.select(*_LOADED).createTempView(self.view)
             self.spark.catalog.cacheTable(self.view)
             self._loaded = folders

@@ -20,6 +20,12 @@ STORE_STATE = "SC"
 SALE_CHANNEL = f"if(state = {literal(STORE_STATE)}, {literal(STORE)}, {literal(ONLINE)})"
 SALE_COST = to_money("quantity * unit_cost_brl")
 
+# What dashboards can show of a sale's customer and product.
+FRAME_LABELS = (
+    *("full_name", "email_valid", "city", "state"),
+    *("product_name", "category", "list_price", "unit_margin_pct"),
+)
+
 
 def dim_customers(customers: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
     """Exactly one row per customer: the first silver row, taken whole."""
@@ -95,10 +101,19 @@ def with_dimensions(
 
 
 def dashboard_frame(
-    fact: DataFrame, customers: DataFrame, products: DataFrame, stored: bool = False
+    fact: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    stored: bool = False,
+    labels: Sequence[str] = FRAME_LABELS,
 ) -> DataFrame:
-    """The star as one table with display labels. Channel and status are tidied on the way."""
-    shown = customers.drop("email"), products.drop("unit_cost_brl")
+    """The star as one table with display labels. Channel and status are tidied on the way.
+
+    Name only the `labels` that are needed: the size of a stored dimension, which decides how it
+    is joined, is measured before Spark can drop the columns that nobody selects.
+    """
+    unused = [name for name in FRAME_LABELS if name not in labels]
+    shown = customers.drop("email", *unused), products.drop("unit_cost_brl", *unused)
     return with_dimensions(fact, *shown, stored).selectExpr(
         "sale_id",
         "sale_date",
@@ -114,12 +129,5 @@ def dashboard_frame(
         "quantity",
         "net",
         "profit",
-        "full_name",
-        "email_valid",
-        "city",
-        "state",
-        "product_name",
-        "category",
-        "list_price",
-        "unit_margin_pct",
+        *labels,
     )

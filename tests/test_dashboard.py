@@ -1,8 +1,13 @@
-"""The executive page of a selection."""
+"""The executive page of a selection, and the load of gold that serves it."""
 
-from chandlery.analytics.dashboard import executive_page
+from chandlery.analytics.dashboard import DashboardSession, executive_page
+from chandlery.layers.model import Layers
+from chandlery.layers.tables import STAR
+from chandlery.operators import joins
+from chandlery.sources.lake import Lake
+from tests import tables
 from tests.compare import rows_of
-from tests.plans import final_plan
+from tests.plans import final_plan, written_plans
 
 
 def test_sales_are_summed_before_they_are_repeated_for_the_sections(spark):
@@ -24,3 +29,27 @@ def test_sales_are_summed_before_they_are_repeated_for_the_sections(spark):
         ("top_product", "0", 4, 0),
         ("total", "all", 12, -48),
     ]
+
+
+def test_labels_that_no_page_shows_cost_no_further_scan_of_the_fact(
+    spark, make_source, target, monkeypatch
+):
+    keys = [(1, 1, 1), (1, 2, 2), (2, 2, None), (3, None, 2), (4, 99, 99)]
+    source = make_source(
+        bronze_sales=tables.sales(*((*ids, 1, 9.0, "2024-01-05") for ids in keys)),
+        bronze_products=[(n, "Boia " * 40, "200", n % 3, "Ancoragem") for n in range(4)],
+        bronze_customers=[(n, "ana " * 40, "Vila/SC", n % 3, None) for n in range(4)],
+    )
+    Layers(spark, source).start(Lake(spark, target), *STAR)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 400)
+    with DashboardSession(spark, target) as session, written_plans() as stored_on_the_way:
+        frame = session.frame()
+        assert stored_on_the_way == []
+        assert "Union" not in final_plan(frame)
+        assert set(frame.select("customer_id", "email_valid", "category").collect()) == {
+            (1, False, "Ancoragem"),
+            (2, False, None),
+            (None, None, "Ancoragem"),
+            (99, None, None),
+        }
+        assert frame.count() == 4
