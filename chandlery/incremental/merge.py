@@ -16,7 +16,7 @@ from chandlery.incremental import tables
 from chandlery.ingest.feeds import COSTS, CUSTOMERS, DELIVERY_ORDER, PRODUCTS, SALES
 from chandlery.layers import gold, silver
 from chandlery.operators.dedup import last_per_key, sort_key
-from chandlery.operators.joins import having_keys, lookup
+from chandlery.operators.joins import LISTED_KEYS, broadcast_if_small, having_keys, lookup
 from chandlery.operators.reshape import union_all
 from chandlery.session import concurrently
 from chandlery.sources.lake import Lake
@@ -73,7 +73,8 @@ def restate_costs(
         costs = _newer_costs(draft, delivered, exchange_rate)
         if draft.holds(tables.RESTATED_SALES) and costs.isEmpty():
             return
-        restated = materialize(_repriced(draft.located(tables.FACT_SALES), costs))
+        concerned = having_keys(draft.located(tables.FACT_SALES), "product_id", costs)
+        restated = materialize(_repriced(concerned, costs).where("repriced"))
         places = draft.places_of(tables.FACT_SALES, restated)
         outdated = draft.read_places(tables.FACT_SALES, places)
         rewritten = _at_costs(outdated, costs).select(*outdated.columns)
@@ -108,9 +109,7 @@ def refresh_star(
         )
         places, _, *product_changes = concurrently(
             lake.spark,
-            lambda: draft.places_of(
-                tables.FACT_SALES, union_all([_rerouted(fact, customers), _repriced(fact, costs)])
-            ),
+            lambda: draft.places_of(tables.FACT_SALES, _changed_sales(fact, customers, costs)),
             partial(_upsert, draft, tables.DIM_CUSTOMERS, "customer_id", customers),
             partial(_upsert, draft, tables.SILVER_COSTS, "product_id", costs),
             partial(_upsert, draft, tables.SILVER_PRODUCTS, "product_id", products),
@@ -195,11 +194,25 @@ def _in_channels(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return located.withColumns(computed(old_channel="channel", channel=channel))
 
 
-def _repriced(fact: DataFrame, costs: DataFrame) -> DataFrame:
-    concerned = having_keys(fact, "product_id", costs)
-    return _at_costs(concerned, costs).where("NOT cost <=> old_cost")
+def _repriced(sales: DataFrame, costs: DataFrame) -> DataFrame:
+    return _at_costs(sales, costs).withColumns(computed(repriced="NOT cost <=> old_cost"))
+
+
+def _rerouted(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    return _in_channels(sales, customers).withColumns(computed(rerouted="channel <> old_channel"))
 
 
-def _rerouted(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    concerned = having_keys(fact, "customer_id", customers)
-    return _in_channels(concerned, customers).where("channel <> old_channel")
+def _changed_sales(fact: DataFrame, customers: DataFrame, costs: DataFrame) -> DataFrame:
+    """The stored sales that get another channel or cost, each at least once.
+
+    A few keys are sought one column at a time, because only then can files be skipped. Many keys
+    of either kind take a scan of the whole fact, which serves the other kind as well.
+    """
+    states = customers.select("customer_id", "state")
+    prices = costs.select("product_id", "unit_cost_brl")
+    newer = {"customer_id": states, "product_id": prices}
+    if all(len(rows.take(LISTED_KEYS + 1)) <= LISTED_KEYS for rows in newer.values()):
+        fact = union_all(having_keys(fact, key, rows) for key, rows in newer.items())
+    else:
+        states, prices = broadcast_if_small(states), broadcast_if_small(prices)
+    return _rerouted(_repriced(fact, prices), states).where("repriced OR rerouted")
