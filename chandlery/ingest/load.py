ingest_spreadsheet_csv: fill the cache of parsed records once

Symptom: The bronze table, quarantine and load report were written at the same moment, so each started its own stage to fill their shared cache, and two executors could parse the same files.
Evidence: At 300,000 sales that stage ran three times; the job took 38 stages and 248 tasks and read 235 MB, nearly all from the cache.
Fix: The first write fills the cache and the others then run side by side, in every job that loads delivered files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2452 -> 2320 s, shuffle 4.09 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 26.85 -> 18.43 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 12502 -> 12549 s, shuffle 32.25 -> 32.25 GB, spill 6.41 -> 6.42 GB, read 121.82 -> 80.73 GB, longest task 174 -> 165 s, peak JVM execution memory of a task 991 -> 991 MB; with hot keys, at 1 GB of input CPU 2382 -> 2369 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 26.59 -> 18.33 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -59,8 +59,9 @@ def store_records(
     outputs = {feed.table: feed.good_rows(records) for feed in wanted}
     outputs |= {QUARANTINE: feeds.refused(records), LOAD_REPORT: feeds.load_report(records)}
     try:
-        writes = (partial(write, table, rows) for table, rows in outputs.items())
-        return dict(zip(outputs, concurrently(records.sparkSession, *writes)))
+        first, *others = (partial(write, table, rows) for table, rows in outputs.items())
+        # Every write that finds the cache unfilled starts parsing, so one of them fills it first.
+        return dict(zip(outputs, [first(), *concurrently(records.sparkSession, *others)]))
     finally:
         records.unpersist()
 
